@@ -1,0 +1,184 @@
+"""Write many checked CSV tables, all with columns of their own, as CSV, Parquet and XLSX in one pass."""
+
+import json
+from collections.abc import Callable, Collection, Iterator
+from contextlib import ExitStack, contextmanager
+from itertools import chain
+from typing import BinaryIO
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gazette.files import Folder
+from gazette.functions.csv_fields import split_record
+from gazette.functions.values import TRUE_WORDS
+from gazette.operators.headers import is_header
+from gazette.operators.skew import DeliveryLookup
+from gazette.sinks.named_files import arrange, as_lines, part_name, write_each
+from gazette.sinks.workbook import MAX_ROWS, workbook_writer
+from gazette.workspace import stage
+
+# A table that fits a workbook is one file per format. A larger one is split and gets no workbook.
+ROWS_PER_PART = MAX_ROWS
+ROW_GROUP_BYTES = 64 << 20
+
+ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+WRITTEN = """stem string, files array<string>, row_count bigint, columns array<struct<
+    name string, type string, null_count bigint, min_number double, max_number double, text_length bigint>>"""
+
+
+def write_tables(
+    headers: DataFrame, records: DataFrame, output_dir: str, formats: Collection[str], rows_per_part: int
+) -> DataFrame:
+    """Write each table to ``<stem>.<format>`` and return the files and column statistics of each part.
+
+    ``headers`` has one row per table with ``stem``, ``is_split``, ``header_text`` and ``columns`` (name and
+    type). ``records`` has ``stem``, ``is_split``, ``record_no`` and ``record_text``, all known to convert.
+    """
+    folder = Folder.at(records.sparkSession, output_dir)
+    part = F.when(F.col("is_split"), part_name(F.col("record_no"), rows_per_part)).alias("part")
+    parts = records.where("is_split").select("stem", part).distinct()
+    # The columns travel once per part, on its header, and only raw text is shuffled for the records.
+    columns = F.to_json(F.arrays_zip("columns.name", "columns.type"))
+    openers = headers.join(parts, "stem", "left").select(
+        "stem", "part", F.col("header_text").alias("record_text"), columns.alias("columns")
+    )
+    rows = openers.unionByName(records.select("stem", part, "record_no", "record_text"), allowMissingColumns=True)
+    by_file = rows.withColumn("file", F.concat("stem", F.lit("."), F.concat_ws("/", F.lit(""), "part"))).drop("stem", "part")
+    arranged = arrange(by_file, "record_no").drop("record_no")
+    if set(formats) != {"csv"}:
+        arranged = arranged.withColumn("fields", split_record(F.col("record_text")))
+    written = write_each(arranged, lambda file, pieces: _write_part(folder, formats, file, pieces), WRITTEN)
+    return stage(written, "written")
+
+
+def write_deliveries(
+    layouts: DataFrame, records: DataFrame, output_dir: str, formats: Collection[str], rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Write the files of ``faultless_layouts`` to ``<delivery_id>/data.<format>``; see ``write_tables``."""
+    tables = DeliveryLookup(
+        layouts.select(
+            *["delivery_id", "header_text", "columns"],
+            F.concat(F.col("delivery_id").cast("string"), F.lit("/data")).alias("stem"),
+            (F.col("object_count") + 1 > rows_per_part).alias("is_split"),
+        )
+    )
+    written = write_tables(tables.table, tables.join(records.where(~is_header())), output_dir, formats, rows_per_part)
+    return written.withColumn("delivery_id", F.substring_index("stem", "/", 1).cast("bigint"))
+
+
+def column_statistics(written: DataFrame) -> DataFrame:
+    """One row per column of each written delivery, over all its parts."""
+    return (
+        written.select("delivery_id", "row_count", F.posexplode("columns").alias("index", "column"))
+        .groupBy(
+            "delivery_id",
+            (F.col("index") + 1).alias("position"),
+            F.col("column.name").alias("column_name"),
+            F.col("column.type").alias("column_type"),
+        )
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("column.null_count").alias("null_count"),
+            F.min("column.min_number").alias("min_number"),
+            F.max("column.max_number").alias("max_number"),
+            F.sum("column.text_length").alias("text_length"),
+        )
+    )
+
+
+def _write_part(folder: Folder, formats: Collection[str], file: str, pieces: Iterator[pa.RecordBatch]) -> dict:
+    """Write one table or part in every format. ``file`` is ``<stem>.`` or ``<stem>./<part>``."""
+    stem, _, part = file.rpartition(".")
+    names = {ending: f"{stem}.{ending}{part}.{ending}" if part else f"{stem}.{ending}" for ending in formats}
+    if part:
+        names.pop("xlsx", None)
+    first = next(pieces)
+    columns = [
+        column | {"null_count": 0, "text_length": 0 if column["type"] == "string" else None}
+        for column in json.loads(first["columns"][0].as_py())
+    ]
+    schema = pa.schema((column["name"], ARROW_TYPES[column["type"]]) for column in columns)
+    row_count = 0
+    with ExitStack() as opened:
+        streams = {ending: opened.enter_context(folder.create(name)) for ending, name in names.items()}
+        typed_writers = []
+        if "csv" in streams:
+            streams["csv"].write(as_lines(first["record_text"][:1]))
+        if "parquet" in streams:
+            typed_writers.append(opened.enter_context(_parquet_writer(streams["parquet"], schema)))
+        if "xlsx" in streams:
+            typed_writers.append(opened.enter_context(workbook_writer(streams["xlsx"], schema.names)))
+        for piece in filter(len, chain([first[1:]], pieces)):
+            row_count += len(piece)
+            if "csv" in streams:
+                streams["csv"].write(as_lines(piece["record_text"]))
+            if "fields" in piece.column_names:
+                batch = _typed_batch(piece["fields"], schema)
+                _add_statistics(columns, batch)
+                for write in typed_writers:
+                    write(batch)
+    return {"stem": stem, "files": list(names.values()), "row_count": row_count, "columns": columns}
+
+
+@contextmanager
+def _parquet_writer(stream: BinaryIO, schema: pa.Schema) -> Iterator[Callable[[pa.RecordBatch], None]]:
+    """Yield a function that appends batches, gathering them into row groups of a useful size."""
+    pending = []
+
+    def flush() -> None:
+        writer.write_table(pa.Table.from_batches(pending))
+        pending.clear()
+
+    def append(batch: pa.RecordBatch) -> None:
+        pending.append(batch)
+        if sum(waiting.nbytes for waiting in pending) >= ROW_GROUP_BYTES:
+            flush()
+
+    with pq.ParquetWriter(stream, schema, store_schema=False) as writer:
+        yield append
+        if pending:
+            flush()
+
+
+def _typed_batch(fields: pa.ListArray, schema: pa.Schema) -> pa.RecordBatch:
+    """Turn records into typed columns. Spark has checked every cell, so plain casts are enough."""
+    cells = fields.flatten().cast(pa.string())
+    rows = len(fields)
+    by_column = np.arange(len(cells)).reshape(rows, len(schema)).T.ravel()
+    is_empty = pc.binary_length(cells).to_numpy() == 0
+    texts = cells.take(pa.array(by_column, mask=is_empty[by_column]))
+    bare = pc.ascii_trim(texts, " +")
+
+    def typed(index: int, arrow_type: pa.DataType) -> pa.Array:
+        values = (texts if arrow_type == pa.string() else bare).slice(index * rows, rows)
+        if arrow_type == pa.bool_():
+            return pc.match_substring_regex(values, f"^(?:{TRUE_WORDS})$", ignore_case=True)
+        return values.cast(arrow_type)
+
+    return pa.record_batch([typed(index, field.type) for index, field in enumerate(schema)], schema=schema)
+
+
+def _add_statistics(columns: list[dict], batch: pa.RecordBatch) -> None:
+    for column, values in zip(columns, batch.columns):
+        column["null_count"] += values.null_count
+        if values.null_count == len(values):
+            continue
+        if column["type"] == "string":
+            column["text_length"] += pc.sum(pc.utf8_length(values)).as_py()
+        elif column["type"] in ("bigint", "double"):
+            low, high = map(float, pc.min_max(values).as_py().values())
+            column["min_number"] = min(low, column.get("min_number", low))
+            column["max_number"] = max(high, column.get("max_number", high))

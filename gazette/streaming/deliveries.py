@@ -1,0 +1,115 @@
+"""Streams of delivery requests and of their CSV records."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gazette.functions.text import joined
+from gazette.operators import reconcile, record_tallies, sheets
+from gazette.operators.contracts import resolve_contracts
+from gazette.operators.requests import by_topic, describe_requests, fitting, request_violations, tally_targets
+from gazette.operators.skew import DeliveryLookup
+from gazette.schemas import RESOURCE_KEY
+from gazette.sources.tables import Source, open_tables
+from gazette.streaming.runner import Pace, UpsertTable, run_stream
+from gazette.workspace import output_folder, stage
+
+
+def stream_delivery_activity(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Count the requests per day and kind of content; a late one counts on its own day.
+
+    Streams cannot count distinct values, so state is kept per topic as well and summed on reading.
+    """
+    output_dir = output_folder(spark, output_dir, "activity")
+    requests = describe_requests(open_tables(spark, data_dir).stream("deliveries", pace.files_per_batch))
+    data, metadata = F.col("has_data"), F.col("replaces_metadata")
+    content = F.when(data & metadata, "both").when(data, "data").when(metadata, "metadata").otherwise("none")
+    per_topic = requests.groupBy("day", content.alias("content"), "topic").agg(
+        F.count("*").alias("deliveries"), F.min("submitted_at").alias("first_at"), F.max("submitted_at").alias("last_at")
+    )
+    activity = UpsertTable(spark, f"{output_dir}/activity", ["day", "content", "topic"])
+    run_stream(per_topic, activity.upsert, output_dir, pace)
+    return activity.read().groupBy("day", "content").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("topics"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+
+
+def stream_catalog_updates(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the table ``catalog`` and its dates up to date as requests for data arrive.
+
+    State holds each resource's first and last day, so a late request never moves ``modified`` back.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-catalog")
+    descriptive = reconcile.descriptive_fields()
+    fields = {name: descriptive[name] for name in ("identifier", "publication_status", "issued", "modified")}
+    tally = {name: F.col(name) for name in ("deliveries", "last_delivery_id")}
+    no_tally = {"deliveries": F.lit(0).cast("bigint"), "last_delivery_id": F.lit(None).cast("bigint")}
+    catalog = UpsertTable(spark, f"{output_dir}/catalog", RESOURCE_KEY)
+    catalog.initialize(reconcile.select_fields(reconcile.line_up(tables.catalog_entries, tables.datasheets), fields | no_tally))
+
+    def apply(targets: DataFrame, batch: int) -> None:
+        delivered = fitting(targets, tables.datasheets)
+        lined_up = reconcile.line_up(tables.catalog_entries, tables.datasheets, delivered)
+        catalog.upsert(reconcile.select_fields(lined_up.where(reconcile.is_delivered()), fields | tally), batch)
+
+    requests = describe_requests(tables.stream("deliveries", pace.files_per_batch))
+    run_stream(tally_targets(requests), lambda rows, batch: apply(stage(rows, "targets"), batch), output_dir, pace)
+    return catalog.read()
+
+
+def stream_datasheet_upserts(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Apply incoming sheets to the table ``datasheets`` as requests arrive; invalid ones go to ``quarantine``.
+
+    Each batch adds a tally of its offers per topic. The winner is chosen again from all tallies of the
+    topics that it touched, so it depends on the order of submission and never on that of arrival.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-sheets")
+    accepted, incoming = by_topic(tables.datasheets), tables.incoming_sheets
+    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["delivery_id", "rule"])
+    tallies = UpsertTable(spark, f"{output_dir}/offers", ["topic", "batch"])
+    collection = UpsertTable(spark, f"{output_dir}/datasheets", ["topic"])
+    unchanged = accepted.withColumn("delivery_id", F.lit(None).cast("bigint"))
+    collection.initialize(unchanged.withColumn("offers", F.lit(0).cast("bigint")))
+
+    def apply(requests: DataFrame, batch: int) -> None:
+        brought = incoming.join(requests, "delivery_id", "left_semi")
+        found = request_violations(requests, brought, accepted).drop("topic")
+        set_aside = quarantine.upsert(found.union(sheets.sheet_violations(brought, tables.offices).drop("sheets")), batch)
+        offered = sheets.tally_offers(requests.join(set_aside, "delivery_id", "left_anti"))
+        touched = tallies.upsert(offered.withColumn("batch", F.lit(batch)), batch).select("topic")
+        winners = sheets.winning_offers(sheets.combine_tallies(tallies.read(touched)), tables.datasheets)
+        collection.upsert(sheets.fetch_sheets(winners.select("topic", "delivery_id", "offers"), incoming, tables.datasheets), batch)
+
+    run_stream(describe_requests(tables.stream("deliveries", pace.files_per_batch)), apply, output_dir, pace)
+    labels = joined("issues.issue_label").alias("issue_labels")
+    return collection.read().select("topic", "delivery_id", "title", "publication_status", labels, "offers")
+
+
+def stream_csv_validation(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep running fault counts per delivery in the table ``status`` while its records are still arriving.
+
+    No record waits for its header; see ``gazette.operators.record_tallies``.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-records")
+    contracts = resolve_contracts(tables.requests, tables.incoming_sheets, by_topic(tables.datasheets))
+    declared = DeliveryLookup(contracts.select("delivery_id", "declared"))
+    tallies = UpsertTable(spark, f"{output_dir}/tallies", [*record_tallies.TALLY_KEY, "batch"])
+    status = UpsertTable(spark, f"{output_dir}/status", ["delivery_id"])
+
+    def apply(records: DataFrame, batch: int) -> None:
+        new = record_tallies.tally_records(records, declared).withColumn("batch", F.lit(batch))
+        touched = tallies.upsert(new, batch).select("delivery_id")
+        status.upsert(record_tallies.delivery_status(tallies.read(touched)), batch)
+
+    run_stream(tables.stream("csv_records", pace.files_per_batch), apply, output_dir, pace)
+    return status.read()

@@ -1,0 +1,29 @@
+"""The stream of uploads and of their public read-backs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from gazette.operators.releases import FILE_KEY, pair_copies, verification_status
+from gazette.sources.tables import Source, open_tables
+from gazette.streaming.runner import Pace, UpsertTable, run_stream
+from gazette.workspace import output_folder
+
+
+def stream_release_readback(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Pair each upload with its read-back, whichever comes first, and keep each release's ``status``.
+
+    State holds two digests per file and no content. A stream-stream join would have to keep whole rows
+    and could not report a file that is still waiting.
+    """
+    output_dir = output_folder(spark, output_dir, "live-readback")
+    pairs = UpsertTable(spark, f"{output_dir}/files", FILE_KEY)
+    status = UpsertTable(spark, f"{output_dir}/status", ["release_id"])
+
+    def apply(changed: DataFrame, batch: int) -> None:
+        touched = pairs.upsert(changed, batch).select("release_id")
+        status.upsert(verification_status(pairs.read(touched)), batch)
+
+    files = open_tables(spark, data_dir).stream("release_files", pace.files_per_batch)
+    run_stream(pair_copies(files), apply, output_dir, pace)
+    return status.read()

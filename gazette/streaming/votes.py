@@ -1,0 +1,41 @@
+"""The stream of result files on a polling day."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gazette.operators.vote_conversion import POLLING, RECEIPT_ORDER, CheckedVoteFiles
+from gazette.operators.vote_totals import sender_totals
+from gazette.sources.tables import Source, open_tables
+from gazette.sources.vote_files import read_vote_documents
+from gazette.streaming.runner import Pace, UpsertTable, run_stream
+from gazette.operators.skew import spread
+from gazette.workspace import concurrently, output_folder
+
+FIGURES = ["municipalities", "counted", "ballots", "yes_votes", "no_votes"]
+
+
+def stream_vote_files(
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Check result files as they arrive and keep the totals of each vote in the table ``results``.
+
+    A sender's polling day is one row, holding the at most 999 votes of one file. Rows replace each other
+    by time of receipt, so an older file that arrives late changes nothing. Rejected files go to ``quarantine``.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-votes")
+    results = UpsertTable(spark, f"{output_dir}/results", POLLING, RECEIPT_ORDER)
+    quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["file_id"])
+
+    def apply(files: DataFrame, batch: int) -> None:
+        checked = CheckedVoteFiles(read_vote_documents(spread(files), namespaces=tables.vote_namespaces))
+        votes = F.sort_array(F.collect_list(F.struct("geschaeft_id", *FIGURES))).alias("votes")
+
+        def replace_days() -> None:
+            days = sender_totals(checked.results()).groupBy(*POLLING).agg(votes)
+            results.upsert(days.join(checked.current, POLLING), batch)
+
+        concurrently(spark, replace_days, lambda: quarantine.upsert(checked.quarantine(files), batch))
+
+    run_stream(tables.stream("vote_files", pace.files_per_batch), apply, output_dir, pace)
+    votes = results.read().select(*POLLING, "file_id", F.inline("votes"))
+    return votes.select(*POLLING, "geschaeft_id", "file_id", *FIGURES)
