@@ -1,28 +1,31 @@
 """Strict access to JSON objects, telling absent from null and the number 1 from the text "1"."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gazette.functions.text import ColumnOrName, column
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-def parse_object(content: ColumnOrName) -> Column:
-    """UTF-8 bytes or text as a variant, null unless they are exactly one JSON object."""
+def parse_object(content: ColumnOrName, fields: Sequence[str]) -> Column:
+    """The named fields of UTF-8 bytes or text as variants; null unless the content is exactly one JSON object."""
     text = F.try_validate_utf8(column(content).cast("string"))
     # The parser ignores whatever follows its first value. Inside a list, what follows must be our own
     # marker: the text's digest, which the text itself cannot hold.
     marker = F.sha2(text, 256)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    is_sole_object = text.rlike(r"\A[ \t\r\n]*+\{") & (F.try_variant_get(pair, "$[1]", "string") == marker)
-    return F.when(is_sole_object, F.try_parse_json(text))
+    schema = ", ".join(f"{name} variant" for name in fields)
+    pair = F.from_json(F.format_string('[%s,{"_end":"%s"}]', text, marker), f"array<struct<{schema}, _end string>>", STRICT)
+    return F.when(text.rlike(r"\A[ \t\r\n]*+\{") & (F.get(pair, 1)["_end"] == marker), F.get(pair, 0))
 
 
-def written_value(document: ColumnOrName, name: str) -> Column:
+def written_value(field: ColumnOrName) -> Column:
     """A field in JSON notation, such as ``null``, ``1`` or ``"1"``; null if it is absent."""
-    return F.to_json(F.try_variant_get(document, f"$.{name}", "variant"))
+    return F.to_json(field)
 
 
-def string_value(document: ColumnOrName, name: str) -> Column:
+def string_value(field: ColumnOrName) -> Column:
     """A field's text, null unless it is a JSON string."""
-    is_string = written_value(document, name).startswith('"')
-    return F.when(is_string, F.try_variant_get(document, f"$.{name}", "string"))
+    return F.when(written_value(field).startswith('"'), column(field).cast("string"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gazette.files import Folder
 from gazette.functions.csv_fields import split_record
-from gazette.functions.values import TRUE_WORDS
+from gazette.functions.values import TRUE_WORDS, UNSUPPORTED
 from gazette.operators.headers import is_header
 from gazette.operators.skew import DeliveryLookup
 from gazette.sinks.named_files import arrange, as_lines, part_name, write_each
@@ -33,6 +33,8 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    # Such a column passes the checks only if all its cells are empty.
+    UNSUPPORTED: pa.string(),
 }
 
 WRITTEN = """stem string, files array<string>, row_count bigint, columns array<struct<

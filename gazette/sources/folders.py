@@ -86,7 +86,7 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     )
     records = _join_quoted_lines(lines, ["split", "in_split"])
     counted = numbered(records, ["delivery_id"], ["line_no"], "record_no")
-    return stage(counted.select("delivery_id", (F.col("record_no") - 1).alias("record_no"), "record_text"), "records")
+    return counted.select("delivery_id", (F.col("record_no") - 1).alias("record_no"), "record_text")
 
 
 def _join_quoted_lines(lines: DataFrame, order: list[str]) -> DataFrame:
