@@ -11,22 +11,12 @@ from pyspark.sql import SparkSession
 from gazette.functions.values import PORTAL_ZONE
 from gazette.jobs import JOBS
 from gazette.session import build_session
-from gazette.sources.folders import read_csv_folder, read_sheet_folder, read_vote_folder
+from gazette.sources.raw import RAW_INPUTS, read_raw_tables
 from gazette.sources.tables import Tables
-from gazette.sources.transfers import load_accepted_sheets, load_catalog, load_offices
+from gazette.sources.transfers import load_catalog
 from gazette.sources.vote_files import ECH_NAMESPACES, NAMESPACES
 from gazette.streaming.runner import Pace
-from gazette.workspace import stage
-
-# Options that read a table from raw files: the table, its reader, and what the path names.
-RAW_INPUTS = {
-    "csv_folder": ("csv_records", read_csv_folder, "CSV files named <delivery_id>.csv"),
-    "sheet_folder": ("sheet_files", read_sheet_folder, "the editors' tree organisation/topic/file"),
-    "vote_folder": ("vote_files", read_vote_folder, "result files, in one numbered folder per sender"),
-    "sheets_xml": ("datasheets", load_accepted_sheets, "a transfer with the accepted sheets"),
-    "catalog_xml": ("catalog_entries", load_catalog, "a transfer with the catalog"),
-    "offices_xml": ("offices", load_offices, "a transfer with the offices"),
-}
+from gazette.workspace import temporary_staging
 
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
@@ -48,28 +38,32 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         parser.add_argument("--interval", help="keep running and look for input this often, such as '30 seconds'")
 
 
+def _add_input_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--input", default=".", help="the folder with the input tables, by default the current one")
+    raw = parser.add_argument_group("raw input, in place of a table")
+    for option, source in RAW_INPUTS.items():
+        raw.add_argument(f"--{option.replace('_', '-')}", metavar="PATH", help=source.meaning)
+    raw.add_argument("--no-catalog", action="store_true", help="declare that there is no catalog yet")
+    raw.add_argument("--ech", action="store_true", help="result files use the namespaces of eCH-0252")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="gazette", description="Check, convert and publish open-data deliveries.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         options = jobs.add_parser(name, help=description.splitlines()[0], description=description)
-        options.add_argument("--input", required=True, help="the folder with the input tables")
-        options.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
+        _add_input_options(options)
         _add_job_options(options, job)
-        raw = options.add_argument_group("raw input, in place of a table")
-        for option, (_, _, meaning) in RAW_INPUTS.items():
-            raw.add_argument(f"--{option.replace('_', '-')}", metavar="PATH", help=meaning)
-        raw.add_argument("--no-catalog", action="store_true", help="declare that there is no catalog yet")
-        raw.add_argument("--ech", action="store_true", help="result files use the namespaces of eCH-0252")
+        options.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
     return parser
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    replacements = {"catalog_entries": load_catalog(spark, None)} if options.no_catalog else {}
-    for option, (table, read, _) in RAW_INPUTS.items():
-        if path := getattr(options, option):
-            replacements[table] = stage(read(spark, path), table)
+    paths = {option: path for option in RAW_INPUTS if (path := getattr(options, option))}
+    replacements = read_raw_tables(spark, **paths)
+    if options.no_catalog:
+        replacements["catalog_entries"] = load_catalog(spark, None)
     return Tables(spark, options.input, ECH_NAMESPACES if options.ech else NAMESPACES, **replacements)
 
 
@@ -81,8 +75,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "pace" in takes:
         given["pace"] = Pace(options.files_per_batch, options.interval)
     spark = SparkSession.getActiveSession() or build_session()
-    result = job(spark, _tables(spark, options), **given)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show(truncate=40)
+    with temporary_staging(spark):
+        result = job(spark, _tables(spark, options), **given)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show(truncate=40)

@@ -1,4 +1,8 @@
-"""Access to single files on the shared file system, usable inside and outside tasks."""
+"""Access to single files on the shared file system, usable inside and outside tasks.
+
+A name always stands for one file, so that it can be replaced in one step. Content that is too large for
+one task is kept as numbered parts in a new folder, and the file of that name only points there.
+"""
 
 import hashlib
 import posixpath
@@ -12,7 +16,11 @@ from urllib.parse import quote
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 20
+
+PARTS_FOLDER = "parts"
+PARTS_POINTER = f"This content is split into the files of the folder {PARTS_FOLDER}/%s\n"
+_PARTS_POINTER_PATTERN = re.compile((PARTS_POINTER % "([0-9a-f]{32})").encode())
 
 
 class Folder:
@@ -30,22 +38,32 @@ class Folder:
         file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
         return cls(file_system.makeQualified(location).toString())
 
+    @classmethod
+    def around(cls, spark: SparkSession, path: str) -> tuple["Folder", str]:
+        """The folder that holds the file at ``path``, and the file's name in it."""
+        parent, name = posixpath.split(str(path))
+        return cls.at(spark, parent or "."), name
+
     def exists(self, name: str) -> bool:
         return self._fs.get_file_info(self._path(name)).type != fs.FileType.NotFound
 
+    def size(self, name: str) -> int | None:
+        return self._fs.get_file_info(self._path(name)).size
+
     def entries(self, below: str = "", recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
         """The visible files and folders in a subfolder, sorted, each with its name from this folder."""
         found = self._fs.get_file_info(fs.FileSelector(self._path(below), recursive=recursive))
         named = ((info.path.removeprefix(f"{self._root}/"), info) for info in found)
         return sorted((entry for entry in named if "/." not in f"/{entry[0]}"), key=lambda entry: entry[0])
 
+    def locate(self, name: str) -> str:
+        """The path from which Spark reads a file's content: its own, or that of its folder of parts."""
+        return f"{self.uri}/{self._parts_folder(name) or name}"
+
     def parts(self, name: str) -> list[str]:
-        """The name itself if it is a file, or the numbered parts of one that was too large for one task."""
-        if self._fs.get_file_info(self._path(name)).is_file:
-            return [name]
-        if parts := [part for part, _ in self.entries(name)]:
-            return parts
-        raise FileNotFoundError(f"{self.uri}/{name}")
+        """The names of the parts that a file points to, in order; none if it holds its content itself."""
+        folder = self._parts_folder(name)
+        return [part for part, _ in self.entries(folder)] if folder else []
 
     def open(self, name: str) -> BinaryIO:
         return self._fs.open_input_stream(self._path(name), compression=None)
@@ -55,6 +73,9 @@ class Folder:
             while block := stream.read(BLOCK_BYTES):
                 yield block
 
+    def read_text(self, name: str) -> str:
+        return b"".join(self.blocks(name)).decode()
+
     def sha256(self, name: str) -> str:
         digest = hashlib.sha256()
         for block in self.blocks(name):
@@ -72,7 +93,7 @@ class Folder:
         parent = posixpath.dirname(target)
         draft = f"{parent}/.{uuid.uuid4().hex}.draft"
         self._fs.create_dir(parent)
-        stream = self._fs.open_output_stream(draft, compression=None)
+        stream = self._fs.open_output_stream(draft, compression=None, buffer_size=BLOCK_BYTES)
         try:
             with stream:
                 yield stream
@@ -81,13 +102,25 @@ class Folder:
             self._fs.delete_file(draft)
             raise
 
-    def read_text(self, name: str) -> str:
-        return b"".join(self.blocks(name)).decode()
-
     def write_text(self, name: str, text: str) -> None:
         with self.create(name) as stream:
             stream.write(text.encode())
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a subfolder with a new name, yield its URI, and remove it again."""
+        name = f"gazette-temporary-{uuid.uuid4().hex}"
+        self._fs.create_dir(self._path(name))
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._fs.delete_dir(self._path(name))
+
+    def _parts_folder(self, name: str) -> str | None:
+        with self.open(name) as stream:
+            pointer = _PARTS_POINTER_PATTERN.fullmatch(stream.read(2 * len(PARTS_POINTER)))
+        return pointer and posixpath.join(posixpath.dirname(name), PARTS_FOLDER, pointer[1].decode())
+
     def _path(self, name: str) -> str:
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} leaves the folder {self.uri}")

@@ -7,30 +7,41 @@ Deliveries all differ and their faults must be seen, so records are split with e
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gazette.functions.text import matches, replace_each
+from gazette.functions.text import ColumnOrName, column, matches, replace_each
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
-FIELD = f'(?:"{QUOTED_TEXT}"|[^";]*+)'
+PLAIN_TEXT = '[^";]*+'
+FIELD = f'(?:"{QUOTED_TEXT}"|{PLAIN_TEXT})'
+RECORD = f"{FIELD}(?:;{FIELD})*+"
 
 
-def without_byte_order_mark(text: Column) -> Column:
+def without_byte_order_mark(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
 
 
-def split_record(text: Column) -> Column:
-    """The unquoted fields of a record, with '' for an empty one; null if its quoting is bad."""
+def split_escaped(text: ColumnOrName) -> Column:
+    """The fields of a record without their outer quotes, '' for an empty one; null if quoting or UTF-8 is bad.
 
-    def unquote(field: Column) -> Column:
-        inside = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), replace_each(inside, {'""': '"'})).otherwise(field)
+    A quote inside a field is still doubled. Leaving that to ``unescape`` needs no lambda here, which
+    keeps the whole path from the scan to the cells in generated code.
+    """
+    text = column(text)
+    each_field = F.lit(f'"?+((?<="){QUOTED_TEXT}|{PLAIN_TEXT})"?+;')
+    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(";")), each_field, 1)
+    fields = F.when(~text.contains('"'), F.split(text, ";")).when(matches(text, RECORD), with_quotes)
+    return F.when(F.is_valid_utf8(text), fields)
 
-    written_fields = F.regexp_extract_all(F.concat(text, F.lit(";")), F.lit(f"({FIELD});"), 1)
-    return F.when(~text.contains('"'), F.split(text, ";")).when(
-        matches(text, f"{FIELD}(?:;{FIELD})*+"), F.transform(written_fields, unquote)
-    )
+
+def unescape(field: ColumnOrName) -> Column:
+    return replace_each(field, {'""': '"'})
+
+
+def split_record(text: ColumnOrName) -> Column:
+    """The texts of a record's fields; null if its quoting is bad."""
+    return F.transform(split_escaped(text), unescape)
 
 
 def quote_if_needed(text: Column) -> Column:
@@ -43,9 +54,8 @@ def join_record(fields: list[Column]) -> Column:
     return F.array_join(F.array(*fields), ";", "")
 
 
-def canonical_record(text: Column) -> Column:
+def canonical_record(text: ColumnOrName) -> Column:
     """A record without needless quotes: two are equal exactly if their fields are. Bad quoting stays."""
-    fields = F.transform(
-        split_record(text), lambda field: F.when(field.rlike('[;"]'), quote_if_needed(field)).otherwise(field)
-    )
-    return F.coalesce(F.when(text.contains('"'), F.array_join(fields, ";")), text)
+    text = column(text)
+    bare = F.regexp_replace(text, rf'\G(?:"({PLAIN_TEXT})"|({FIELD}))(;|\z)', "$1$2$3")
+    return F.when(text.contains('"') & matches(text, RECORD), bare).otherwise(text)

@@ -17,7 +17,8 @@ def parse_object(content: ColumnOrName, fields: Sequence[str]) -> Column:
     # marker: the text's digest, which the text itself cannot hold.
     marker = F.sha2(text, 256)
     schema = ", ".join(f"{name} variant" for name in fields)
-    pair = F.from_json(F.format_string('[%s,{"_end":"%s"}]', text, marker), f"array<struct<{schema}, _end string>>", STRICT)
+    listed = F.format_string('[%s,{"_end":"%s"}]', text, marker)
+    pair = F.from_json(listed, f"array<struct<{schema}, _end string>>", STRICT)
     return F.when(text.rlike(r"\A[ \t\r\n]*+\{") & (F.get(pair, 1)["_end"] == marker), F.get(pair, 0))
 
 

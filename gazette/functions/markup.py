@@ -4,6 +4,7 @@
 leave out exactly the elements whose content is null.
 """
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,7 +19,10 @@ TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 ATTRIBUTE_ESCAPES = TEXT_ESCAPES | {'"': "&quot;", "\n": "&#10;", "\t": "&#9;"}
 
 # Characters that XML 1.0 cannot hold, not even as character references.
-FORBIDDEN = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
+FORBIDDEN = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
+
+# Stands for such a character by its code point. Our reader restores it, and other parsers skip it.
+CHARACTER_INSTRUCTION = "<?char %d?>"
 
 
 def escape(text: ColumnOrName) -> Column:
@@ -52,11 +56,6 @@ def repeated(values: ColumnOrName, render: Callable[[Column], Column]) -> Column
     return siblings(F.transform(values, render))
 
 
-def spell_out_forbidden(markup: Column, template: str) -> Column:
-    """Replace each character that XML cannot hold by ``template`` formatted with its code point."""
-
-    def spelled(piece: Column) -> Column:
-        return F.when(piece.rlike(FORBIDDEN), F.format_string(template, F.ascii(piece))).otherwise(piece)
-
-    pieces = F.split(markup, f"(?={FORBIDDEN})|(?<={FORBIDDEN})")
-    return F.when(markup.rlike(FORBIDDEN), repeated(pieces, spelled)).otherwise(markup)
+def encode_xml(markup: str) -> bytes:
+    """Markup as UTF-8, with each character that XML cannot hold replaced by the instruction for it."""
+    return FORBIDDEN.sub(lambda match: CHARACTER_INSTRUCTION % ord(match[0]), markup).encode()

@@ -1,6 +1,6 @@
 """Named rules as columns. A rule is a condition that is true where it is broken; null passes."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -21,9 +21,9 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
-def first_where(values: ColumnOrName, condition: Callable[[Column], Column]) -> Column:
-    """The first element of a list that meets the condition, or null."""
-    return F.get(F.filter(values, condition), 0)
+def first_with(structs: str, field: str, value: Column) -> Column:
+    """The first struct of a list whose ``field`` has this value, or null."""
+    return F.get(structs, F.array_position(f"{structs}.{field}", value).cast("int") - 1)
 
 
 def first_broken(rules: Rules, otherwise: Column | str | None = None) -> Column:

@@ -60,5 +60,11 @@ def size_of(values: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(values), F.lit(0))
 
 
+def has_repeats(values: ColumnOrName) -> Column:
+    """Whether a value other than null occurs twice in a list."""
+    filled = F.array_compact(values)
+    return F.size(filled) > F.size(F.array_distinct(filled))
+
+
 def or_empty(values: ColumnOrName) -> Column:
     return F.coalesce(values, F.array())

@@ -33,6 +33,7 @@ BOOLEAN = f"(?i:{TRUE_WORDS}|{FALSE_WORDS})"
 DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 TIME = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 OFFSET = "(?:Z|[+-](?:(?:0[0-9]|1[0-7]):[0-5][0-9]|18:00))"
+INSTANT = f"{DATE}T{TIME}{OFFSET}"
 
 
 def cast_matching(text: ColumnOrName, pattern: str, spark_type: str) -> Column:
@@ -68,7 +69,7 @@ def to_datetime(text: ColumnOrName) -> Column:
 
 def to_instant(text: ColumnOrName) -> Column:
     """A moment given in whole seconds with ``Z`` or an explicit offset."""
-    return cast_matching(text, f"{DATE}T{TIME}{OFFSET}", "timestamp")
+    return cast_matching(text, INSTANT, "timestamp")
 
 
 CONVERSIONS = {
@@ -90,14 +91,6 @@ def convert(text: Column, spark_type: str) -> Column:
     return text if spark_type == "string" else CONVERSIONS[spark_type](F.trim(text))
 
 
-def fails_to_convert(text: Column, type_name: Column) -> Column:
-    """Whether a cell is not a value of the type named on its row. A null cell fits every type."""
-    failed = F.when(F.isnull(text) | (type_name == "string"), False)
-    for spark_type in CONVERSIONS:
-        failed = failed.when(type_name == spark_type, F.isnull(convert(text, spark_type)))
-    return failed.otherwise(True)
-
-
 def wall_clock(instant: ColumnOrName, zone: str) -> Column:
     """What a clock in ``zone`` shows at an instant, in whole seconds."""
     seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))

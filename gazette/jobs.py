@@ -9,8 +9,18 @@ from gazette.plans import audits, catalog, data_review, exports, intake, metadat
 from gazette.streaming import delivery_streams, release_streams, vote_streams
 
 MODULES = [
-    *[publication, intake, data_review, metadata, catalog, exports, audits, votes, vote_analysis],
-    *[delivery_streams, vote_streams, release_streams],
+    publication,
+    intake,
+    data_review,
+    metadata,
+    catalog,
+    exports,
+    audits,
+    votes,
+    vote_analysis,
+    delivery_streams,
+    vote_streams,
+    release_streams,
 ]
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

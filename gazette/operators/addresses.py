@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazette.files import PARTS_FOLDER
 from gazette.functions.rules import first_broken, is_true
 from gazette.functions.urls import decode, encode_file_name, encode_segment
 from gazette.operators.requests import SUBMISSION_ORDER
@@ -48,22 +49,42 @@ def published_url(distributions: Column, file_format: Column) -> Column:
     return F.get(distributions["download_url"], index)
 
 
+def name_in(url: Column) -> Column:
+    """The file name at the end of a download link; null if it cannot be decoded."""
+    return decode(F.regexp_extract(url, r"\A[^?#]*/([^/?#]*)", 1), plus_is_space=True)
+
+
 def file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
     """The three file names of each data delivery. A published name is reused so that links stay valid."""
-    file_format, url, name = F.col("format"), F.col("url"), F.col("file_name")
-    last_segment = F.regexp_extract(url, r"\A[^?#]*/([^/?#]*)", 1)
-    derived = F.concat(file_stem(), F.lit("."), file_format)
+
+    def published(file_format: Column) -> Column:
+        url = published_url(F.col("distributions"), file_format)
+        return F.when(F.isnotnull(url), F.struct(name_in(url).alias("name")))
+
+    stored, name = F.get("published", F.col("index")), F.col("file_name")
+    derived = F.concat("stem", F.lit("."), "format")
     safe = ~name.isin("", ".", "..") & ~name.rlike(r"[/\\]")
+    published_names = entries.select(*RESOURCE_KEY, F.transform(F.lit(FORMATS), published).alias("published"))
     return (
         requests.where("has_data")
-        .join(entries.select(*RESOURCE_KEY, "distributions"), RESOURCE_KEY, "left")
-        .withColumn("format", F.explode(F.lit(FORMATS)))
-        .withColumn("url", published_url(F.col("distributions"), file_format))
-        .withColumn("file_name", F.when(F.isnull(url), derived).otherwise(decode(last_segment, plus_is_space=True)))
-        .select("delivery_id", file_format, name, F.isnotnull(url).alias("reused"), (~is_true(safe)).alias("unsafe"))
+        .withColumn("stem", file_stem())
+        .join(published_names, RESOURCE_KEY, "left")
+        .select("*", F.posexplode(F.lit(FORMATS)).alias("index", "format"))
+        .withColumn("file_name", F.when(F.isnull(stored), derived).otherwise(stored["name"]))
+        .select("delivery_id", "format", name, F.isnotnull(stored).alias("reused"), (~is_true(safe)).alias("unsafe"))
     )
 
 
+def shared_names(entries: DataFrame) -> DataFrame:
+    """Each entry's download names that other entries have too, with the number of ``resources`` that do."""
+    links = F.arrays_zip("distributions.format", "distributions.download_url")
+    produced = F.filter(links, lambda link: link["format"].isin(FORMATS))
+    names = F.array_distinct(F.transform(produced["download_url"], name_in))
+    claims = entries.select(F.explode(names).alias("file_name"), *RESOURCE_KEY).where(F.col("file_name") != "")
+    shared = claims.groupBy("file_name").agg(F.count("*").alias("resources")).where(F.col("resources") > 1)
+    return claims.join(shared, "file_name")
+
+
 def fresh_distributions(identifier: Column, stored: Column, settings: Settings) -> Column:
     """One distribution per format for a delivered resource, each keeping its published download link."""
 
@@ -81,25 +102,20 @@ def fresh_distributions(identifier: Column, stored: Column, settings: Settings)
     return F.transform(F.lit(FORMATS), distribution)
 
 
-def assign_downloads(written: DataFrame, names: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give each staged data file its ``public_name``, with a ``problem`` where it cannot have it.
+def assign_downloads(files: DataFrame, names: DataFrame, requests: DataFrame) -> DataFrame:
+    """Give each of the ``written_files`` its ``public_name``, with a ``problem`` where it cannot have it.
 
     Where resources share a name, the latest delivery takes it, as if they had been published in turn.
+    Parts keep the path by which their pointer refers to them.
     """
     name, submission = F.col("file_name"), F.struct(*SUBMISSION_ORDER)
-    ending = r"\A[^/]*/[^./]*\.([a-z]+)(.*)"
-    files = (
-        written.select("delivery_id", F.explode("files").alias("staged_name"))
-        .withColumn("format", F.regexp_extract("staged_name", ending, 1))
-        .join(names, ["delivery_id", "format"])
-        .join(requests.select(*SUBMISSION_ORDER), "delivery_id")
-    )
-    owners = files.groupBy(name).agg(F.max(submission).alias("owner"))
+    named = files.join(names, ["delivery_id", "format"]).join(requests.select(*SUBMISSION_ORDER), "delivery_id")
+    owners = named.groupBy(name).agg(F.max(submission).alias("owner"))
     problems = {
-        "unstorable_name": (F.octet_length(name) > MAX_NAME_BYTES) | name.contains("\0"),
+        "unstorable_name": (F.octet_length(name) > MAX_NAME_BYTES) | name.contains("\0") | (name == PARTS_FOLDER),
         "name_taken": submission != F.col("owner"),
     }
-    public_name = F.concat(name, F.regexp_extract("staged_name", ending, 2))
-    return files.join(owners, "file_name").select(
-        "delivery_id", "staged_name", public_name.alias("public_name"), first_broken(problems).alias("problem")
+    public_name = F.when(F.col("is_part"), F.regexp_replace("stored_name", r"\A[^/]*/", "")).otherwise(name)
+    return named.join(owners, "file_name").select(
+        *files.columns, public_name.alias("public_name"), first_broken(problems).alias("problem")
     )

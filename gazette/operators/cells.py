@@ -1,28 +1,17 @@
-"""The records and cells of delivered files, checked against their contracts.
+"""The cells of delivered files: their values, and the ways in which they can break their column's rules.
 
-All deliveries are handled in one plan, however much their columns differ: each record is joined to its
-file's layout, and a cell finds its type and rules there by position.
+A row of cells has the ``column`` from its file's layout and its ``text``, which is null if empty.
 """
 
-from collections.abc import Sequence
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.csv_fields import split_record
+from gazette.functions.csv_fields import unescape
 from gazette.functions.rules import first_broken
-from gazette.functions.text import matches, unless_empty
-from gazette.functions.values import convert, fails_to_convert
-from gazette.operators.headers import check_headers, is_header, lay_out_columns
-from gazette.operators.skew import DeliveryLookup, spread
-
-RECORD_KEY = ["delivery_id", "record_no"]
-KEY_VALUE = ["delivery_id", "key_no", "key_value"]
-
-# Why a record can be bad, the most basic reason first.
-REASONS = ["header", "malformed", "type", "mandatory", "domain", "repeated_key"]
+from gazette.functions.text import matches
+from gazette.functions.values import CONVERSIONS
 
+# The column that holds the values of each type.
 VALUE_COLUMNS = {
     "string": "text_value",
     "bigint": "long_value",
@@ -33,169 +22,78 @@ VALUE_COLUMNS = {
 }
 
 
-def cell_fails() -> Column:
-    """Whether a cell does not convert to its column's type."""
-    return fails_to_convert(F.col("text"), F.col("column.type"))
+def is_well_formed() -> Column:
+    """Whether a record has as many ``fields`` as its file has ``columns``."""
+    return F.array_size("fields") == F.array_size("columns")
+
+
+def explode_cells(records: DataFrame, keep_malformed: bool = False) -> DataFrame:
+    """One row per field of each well-formed record, with its ``position``, ``column`` and ``text``.
+
+    With ``keep_malformed``, any other record stays as one row without a position.
+    """
+    explode = F.posexplode_outer if keep_malformed else F.posexplode
+    index = F.col("position")
+    field = F.get("fields", index)
+    return (
+        records.select("*", explode(F.when(is_well_formed(), F.col("columns"))).alias("position", "column"))
+        .withColumns({"position": index + 1, "text": F.when(field != "", unescape(field))})
+        .drop("fields", "columns")
+    )
+
+
+def with_values(cells: DataFrame, for_rules: bool = False) -> DataFrame:
+    """Add the ``VALUE_COLUMNS``, of which a cell fills the one of its type if it converts.
+
+    With ``for_rules`` it also fills the one that its value rule needs, so that no text is parsed twice.
+    """
+    wanted = {spark_type: F.col("column.type") == spark_type for spark_type in VALUE_COLUMNS}
+    if for_rules:
+        kind = F.col("column.rule.value_kind")
+        wanted["double"] |= (kind == "number") & F.isnull("long_value")
+        wanted["date"] |= kind == "date"
+
+    def value(spark_type: str) -> Column:
+        return F.when(wanted[spark_type], F.col("text") if spark_type == "string" else CONVERSIONS[spark_type]("bare"))
+
+    later = {name: value(spark_type) for spark_type, name in VALUE_COLUMNS.items() if spark_type != "bigint"}
+    with_integers = cells.withColumn("bare", F.trim("text")).withColumn("long_value", value("bigint"))
+    return with_integers.withColumns(later).drop("bare")
+
+
+def fails_to_convert() -> Column:
+    """Whether a cell of ``with_values`` has a text but no value of its type. A null cell fits every type."""
+    failed = F.when(F.isnull("text"), False)
+    for spark_type, name in VALUE_COLUMNS.items():
+        failed = failed.when(F.col("column.type") == spark_type, F.isnull(name))
+    return failed.otherwise(True)
 
 
 def missing_value() -> Column:
     """How a cell of a mandatory column is missing, ``empty`` or ``spaces``; null if it is not."""
-    problem = first_broken({"empty": F.isnull("text"), "spaces": matches("text", r"\p{Zs}++")})
-    return F.when(F.col("column.mandatory"), problem)
+    text = F.col("text")
+    # No space separator sorts among the visible ASCII characters, which spares most cells the pattern.
+    only_spaces = ~text.between("!", "~") & matches(text, r"\p{Zs}++")
+    return F.when(F.col("column.mandatory"), first_broken({"empty": F.isnull(text), "spaces": only_spaces}))
 
 
-def with_domain_fault(cells: DataFrame) -> DataFrame:
-    """Add ``domain_fault``, the way in which a cell breaks its value model's rule, or null."""
-    text, number, rule = F.col("text"), F.col("number"), F.col("column.rule")
+def domain_fault() -> Column:
+    """How a cell of ``with_values(for_rules=True)`` breaks its value model's rule; null if it does not."""
+    text, rule = F.col("text"), F.col("column.rule")
     kind, low, high = rule["value_kind"], rule["min_value"], rule["max_value"]
+    number = F.coalesce("double_value", F.col("long_value").cast("double"))
     # Doubles decide unless they tie with a limit, where only the exact digits can.
-    exact = F.trim(text).try_cast("decimal(38,22)")
+    exact = text.try_cast("decimal(38,22)")
     number_fault = first_broken(
         {
             "not_number": F.isnull(number),
-            "below_min": (number < low) | ((number == low) & (exact < low)),
-            "above_max": (number > high) | ((number == high) & (exact > high)),
+            "below_min": (number <= low) & F.coalesce(exact < low, F.lit(True)),
+            "above_max": (number >= high) & F.coalesce(exact > high, F.lit(True)),
         }
     )
-    fault = (
+    return (
         F.when(F.isnull(text), F.when(rule["mandatory"], "missing"))
         .when(kind == "number", number_fault)
-        .when((kind == "date") & F.isnull(convert(text, "date")), "not_date")
+        .when((kind == "date") & F.isnull("date_value"), "not_date")
         .when((kind == "text") & (F.length(text) > rule["max_length"]), "too_long")
     )
-    parsed = cells.withColumn("number", F.when(kind == "number", convert(text, "double")))
-    return parsed.withColumn("domain_fault", fault).drop("number")
-
-
-def typed_cells(cells: DataFrame) -> DataFrame:
-    """Each cell with its value in the column for its type, and ``failed`` if it has text but no value."""
-    text, type_name = F.col("text"), F.col("column.type")
-    values = [
-        F.when(type_name == spark_type, convert(text, spark_type)).alias(name)
-        for spark_type, name in VALUE_COLUMNS.items()
-    ]
-    failed = F.isnotnull(text)
-    for name in VALUE_COLUMNS.values():
-        failed &= F.isnull(name)
-    return cells.select(*RECORD_KEY, "position", *values, "text").withColumn("failed", failed).drop("text")
-
-
-def count_data_records(records: DataFrame) -> DataFrame:
-    """``(delivery_id, object_count)`` for every delivery with a record; reads no record text."""
-    return records.groupBy("delivery_id").agg(F.count_if(~is_header()).alias("object_count"))
-
-
-def explode_cells(rows: DataFrame, keep_malformed: bool = False) -> DataFrame:
-    """One row per field, with its ``position``, its ``column`` and its ``text``, which is null if empty.
-
-    With ``keep_malformed``, a record whose ``fields`` are null stays as one row without a position.
-    """
-    explode = F.posexplode_outer if keep_malformed else F.posexplode
-    # Exploding an expression, not the bare column, keeps Spark from splitting each record again in a filter.
-    fields = F.when(F.array_size("fields") == F.array_size("columns"), F.col("fields"))
-    index = F.col("position")
-    cells = rows.select("*", explode(fields).alias("position", "text")).drop("fields")
-    return cells.withColumns({"position": index + 1, "text": unless_empty("text"), "column": F.get("columns", index)})
-
-
-class DeliveredFiles:
-    """Raw CSV records together with the layout of each data delivery."""
-
-    def __init__(self, records: DataFrame, layouts: DataFrame):
-        self.records = records
-        self.lookup = DeliveryLookup(layouts)
-        self.layouts = self.lookup.table
-
-    @classmethod
-    def under(cls, contracts: DataFrame, records: DataFrame) -> "DeliveredFiles":
-        """Lay out the files of ``resolve_contracts``. Domains and keys need ``with_value_models`` too."""
-        return cls(records, lay_out_columns(check_headers(contracts, records)))
-
-    def restricted_to(self, layouts: DataFrame) -> "DeliveredFiles":
-        """The same records with a selection of the layouts, so that other files are not even split."""
-        return DeliveredFiles(self.records, layouts)
-
-    @cached_property
-    def _data_records(self) -> DataFrame:
-        return spread(self.records).where(~is_header())
-
-    def rows(self, only: Column | None = None) -> DataFrame:
-        """The data records under a sound header, with their ``fields`` and their file's layout."""
-        sound = F.isnotnull("columns")
-        split = self._data_records.withColumn("fields", split_record(F.col("record_text")))
-        return self.lookup.join(split, sound if only is None else sound & only)
-
-    def cells(self, only: Column | None = None) -> DataFrame:
-        """The fields of all well-formed records, optionally for the layouts that meet ``only``."""
-        return explode_cells(self.rows(only))
-
-    @cached_property
-    def key_values(self) -> DataFrame:
-        """One row per well-formed record and unique key whose cells are all filled."""
-        fields, columns = F.col("fields"), F.col("columns")
-
-        def comparable(position: Column) -> Column:
-            text = F.get(fields, position)
-            as_number = F.when(F.get(columns, position)["type"] == "bigint", convert(text, "bigint"))
-            return F.coalesce(as_number.cast("string"), text)
-
-        keys = F.when(F.array_size(fields) == F.array_size(columns), F.col("keys"))
-        keyed = self.rows(F.size("keys") > 0).select(*RECORD_KEY, "fields", "columns", F.inline(keys))
-        return keyed.where(F.forall("positions", lambda position: F.get(fields, position) != "")).select(
-            *RECORD_KEY,
-            "key_no",
-            F.transform("positions", comparable).alias("key_value"),
-            F.array_join(F.transform("positions", lambda position: F.get(fields, position)), "|").alias("key_text"),
-        )
-
-    def repeated_keys(self) -> DataFrame:
-        """One row per key value that several records of one delivery share."""
-        return (
-            self.key_values.groupBy(*KEY_VALUE)
-            .agg(
-                F.min("record_no").alias("first_record_no"),
-                F.max("record_no").alias("last_record_no"),
-                F.count("*").alias("occurrences"),
-                F.min_by("key_text", "record_no").alias("key_text"),
-            )
-            .where(F.col("occurrences") > 1)
-        )
-
-    def record_faults(self, reasons: Sequence[str] = ("malformed", "type", "mandatory", "domain")) -> DataFrame:
-        """The faults of the given kinds that a record shows on its own, found in one pass without a shuffle."""
-        cells = explode_cells(self.rows(), keep_malformed=True)
-        if "domain" in reasons:
-            cells = with_domain_fault(cells)
-        checks = {
-            "malformed": F.when(F.isnull("position"), "malformed"),
-            "type": F.when(cell_fails(), "wrong_type"),
-            "mandatory": missing_value(),
-            "domain": F.col("domain_fault"),
-        }
-        rules = {reason: checks[reason] for reason in reasons}
-        judged = cells.select(*RECORD_KEY, "column", "text", F.posexplode(F.array(*rules.values())).alias("_at", "rule"))
-        return judged.where(F.isnotnull("rule")).select(
-            *RECORD_KEY,
-            F.get(F.lit(list(rules)), F.col("_at")).alias("reason"),
-            "rule",
-            F.col("column.name").alias("column_name"),
-            F.col("text").alias("value"),
-        )
-
-    def sort_out_records(self) -> DataFrame:
-        """Every data record of a data delivery with the first ``reason`` why it is bad, or null."""
-        first_uses = self.repeated_keys().select(*KEY_VALUE, "first_record_no")
-        repeats = self.key_values.join(first_uses, KEY_VALUE).where(F.col("record_no") > F.col("first_record_no"))
-        reasons = F.lit(REASONS)
-        worst = (
-            self.record_faults()
-            .select(*RECORD_KEY, "reason")
-            .union(repeats.select(*RECORD_KEY, F.lit("repeated_key")))
-            .groupBy(*RECORD_KEY)
-            .agg(F.min(F.array_position(reasons, F.col("reason")).cast("int")).alias("_rank"))
-        )
-        reason = F.when(F.col("_unsound"), "header").otherwise(F.try_element_at(reasons, "_rank"))
-        records = self.lookup.join(self._data_records).select(
-            *RECORD_KEY, "record_text", F.isnull("columns").alias("_unsound")
-        )
-        return records.join(worst, RECORD_KEY, "left").select(*RECORD_KEY, reason.alias("reason"), "record_text")

@@ -8,21 +8,20 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from gazette import schemas
-from gazette.functions.rules import first_broken
-from gazette.functions.text import is_blank, unless_blank
-from gazette.transfer import CLASSES, element_name, entry_type, is_list, parse_text, schema_of
+from gazette.functions.rules import any_of, each_fault, first_broken
+from gazette.functions.text import is_blank, or_empty, unless_blank
+from gazette.sources.transfers import sheet_elements
+from gazette.transfer import STRUCTURE, TEXT, Element, elements_of, parse_text
 
 SHEET_MODEL, CATALOG_MODEL = "datasheet", "catalog"
-STRUCTURE = "structure"
 
 # The elements that each class must have, by model.
 _SHEET_ROOT = ["identifier", "title", "description", "publicationStatus", "creatorRef", "contactPoint"]
-_CATALOG_ENTRY = ["topic", "kind", "identifier", "title", "description", "publicationStatus", "resourceUri", "creator"]
+_CATALOG_ENTRY = ["identifier", "title", "description", "publicationStatus", "resourceUri", "creator"]
 _PARTS = {"transfer": ["datasection"], "DatasetAttribute": ["name", "dataType"], "ContactPoint": ["email"]}
 REQUIRED = {
     SHEET_MODEL: {
@@ -36,7 +35,7 @@ REQUIRED = {
         "Dataset": _CATALOG_ENTRY,
         "DatasetIssue": _CATALOG_ENTRY,
         "Office": ["officeUri", "name"],
-        "Distribution": ["distributionUri", "accessUrl", "downloadUrl", "format"],
+        "Distribution": ["distributionUri", "accessURL", "downloadURL", "format"],
     },
 }
 CODE_LISTS = {
@@ -55,15 +54,11 @@ class Placement(NamedTuple):
     repeatable: bool = False
 
 
-def _placements(owners: str, schema: T.StructType) -> Iterator[Placement]:
-    for field in schema:
-        name, entry = element_name(field.name), entry_type(field)
-        is_struct = isinstance(entry, T.StructType)
-        content = STRUCTURE if is_struct else entry.simpleString()
-        yield from (Placement(owner, name, content, is_list(field)) for owner in owners.split("|"))
-        if is_struct:
-            yield from (Placement(name, wrapper) for wrapper in CLASSES[field.name].split("|"))
-            yield from _placements(CLASSES[field.name], entry)
+def _placements(owners: list[str], elements: list[Element]) -> Iterator[Placement]:
+    for element in elements:
+        yield from (Placement(owner, element.name, element.content, element.repeats) for owner in owners)
+        yield from (Placement(element.name, wrapper) for wrapper in element.classes)
+        yield from _placements(element.classes, element.children)
 
 
 def _nested(*paths: str) -> Iterator[Placement]:
@@ -78,39 +73,47 @@ def models() -> dict[str, set[Placement]]:
     """Both metadata models, derived from the schemas that the transfers are read into."""
     envelope = {
         *_nested("/transfer/headersection/models", "transfer/datasection"),
-        Placement("models", "model", "string", repeatable=True),
-        Placement("headersection", "sender", "string"),
+        Placement("models", "model", TEXT, repeatable=True),
+        Placement("headersection", "sender", TEXT),
     }
     sheets = {
         *_nested("datasection/Metadata*/Dataset*", "Metadata/DatasetSeries*"),
-        *_placements("Dataset|DatasetSeries", schema_of(schemas.SHEET, without=["is_series"])),
+        *_placements(["Dataset", "DatasetSeries"], sheet_elements()),
     }
     catalog = {
         *_nested("datasection/Publication/Catalog/datasets*/Dataset", "Catalog/datasetSeries*/DatasetSeries"),
         *_nested("DatasetSeries/issues*/DatasetIssue"),
-        *_placements("Catalog", schema_of(schemas.CATALOG_HEADER)),
-        *_placements("Dataset|DatasetSeries|DatasetIssue", schema_of(schemas.CATALOG_ENTRY)),
+        *_placements(["Catalog"], elements_of(schemas.CATALOG_HEADER)),
+        *_placements(["Dataset", "DatasetSeries", "DatasetIssue"], elements_of(schemas.CATALOG_ENTRY)),
     }
     return {SHEET_MODEL: envelope | sheets, CATALOG_MODEL: envelope | catalog}
 
 
+def _allowed_elements() -> pa.Table:
+    """The few hundred placements of both models, each with what the model demands of its element."""
+    return pa.Table.from_pylist(
+        [
+            {
+                "model": model,
+                **placement._asdict(),
+                "mandatory": placement.name in REQUIRED[model].get(placement.parent, []),
+                "required": REQUIRED[model].get(placement.name),
+                "codes": CODE_LISTS.get(placement.name),
+            }
+            for model, placements in models().items()
+            for placement in sorted(placements)
+        ]
+    )
+
+
 def conformance_violations(elements: DataFrame) -> DataFrame:
     """The faults in the rows of ``read_element_rows``, whose ``model`` column names the model to meet."""
-    rows = [
-        {"model": model, **placement._asdict(), "required": REQUIRED[model].get(placement.name, [])}
-        | {"mandatory": placement.name in REQUIRED[model].get(placement.parent, [])}
-        | {"codes": CODE_LISTS.get(placement.name)}
-        for model, placements in models().items()
-        for placement in sorted(placements)
-    ]
-    allowed = elements.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
     text, content = F.col("text"), F.col("content")
-    unparsed = F.lit(False)
-    for data_type in (T.DateType(), T.BooleanType(), T.IntegerType(), T.LongType()):
-        unparsed |= (content == data_type.simpleString()) & F.isnull(parse_text(text, data_type))
-    own_fault = first_broken(
+    typed = ("date", "boolean", "int", "bigint")
+    unparsed = any_of((content == name) & F.isnull(parse_text(text, name)) for name in typed)
+    own_rule = first_broken(
         {
-            "unreadable": F.isnull("name"),
+            "unreadable": F.col("name") == "",
             "unexpected_element": F.isnull(content),
             "repeated_element": ~F.col("repeatable") & (F.col("occurrence") > 1),
             "stray_text": (content == STRUCTURE) & ~is_blank(text),
@@ -118,14 +121,16 @@ def conformance_violations(elements: DataFrame) -> DataFrame:
             "invalid_value": unparsed | ~F.array_contains("codes", text),
         }
     )
-    own = F.struct(own_fault.alias("rule"), unless_blank(text).alias("value"))
-    missing = F.transform(
-        F.coalesce(F.array_except("required", "children"), F.array()),
-        lambda name: F.struct(F.lit("missing_element").alias("rule"), name.alias("value")),
-    )
-    place = [name for name in elements.columns if name not in ("parent", "name", "occurrence", "text", "children")]
-    return (
-        elements.join(F.broadcast(allowed), ["model", "parent", "name"], "left")
-        .select(*place, F.concat("parent", F.lit("/"), "name").alias("element"), F.inline(F.array_prepend(missing, own)))
-        .where(F.isnotnull("rule"))
-    )
+
+    def fault(rule: Column, value: Column) -> Column:
+        return F.when(F.isnotnull(rule), F.struct(rule.alias("rule"), value.alias("value")))
+
+    missing = F.array_except("required", "children")
+    lacks = F.transform(or_empty(missing), lambda name: fault(F.lit("missing_element"), name))
+    faults = F.array_prepend(lacks, fault(own_rule, unless_blank(text)))
+    allowed = F.broadcast(elements.sparkSession.createDataFrame(_allowed_elements()))
+    judged = elements.join(allowed, ["model", "parent", "name"], "left")
+    faulty = judged.where(F.isnotnull(own_rule) | (F.array_size(missing) > 0)).withColumn("faults", faults)
+    place = elements.drop("parent", "name", "occurrence", "text", "children").columns
+    element = F.concat("parent", F.lit("/"), "name").alias("element")
+    return each_fault(faulty, "faults").select(*place, element, "fault.*")

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.rules import first_where, is_true, violations
-from gazette.functions.text import size_of, unless_blank
+from gazette.functions.rules import any_of, first_broken, first_with, is_true, violations
+from gazette.functions.text import is_blank, or_empty, size_of, unless_blank
 from gazette.functions.values import UNSUPPORTED, column_type
 from gazette.operators.requests import sole_sheets
 from gazette.schemas import RESOURCE_KEY
 
+# The declared types of which no value can meet a value rule of each kind.
+CONFLICTING_TYPES = {"number": ["date", "timestamp_ntz"], "date": ["bigint", "double", "boolean", "timestamp_ntz"]}
+
 
 def _declaration(model: Column, attributes: Column) -> Column:
     """What a sheet or issue declares itself, with nulls for what it leaves open."""
@@ -20,6 +23,30 @@ def _declaration(model: Column, attributes: Column) -> Column:
     )
 
 
+def _with_declarations(requests: DataFrame, incoming: DataFrame, accepted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Add what the ``root`` and the target ``issue`` of each delivery's sheet in force declare."""
+    root = _declaration(F.col("model"), F.col("attributes"))
+    issues = F.arrays_zip(F.col("issues.issue_label").alias("label"), "issues.model", "issues.attributes")
+
+    own = sole_sheets(incoming.select("delivery_id", root.alias("own_root"), issues.alias("own_issues")))
+    own_issue = first_with("own_issues", "label", F.col("label"))
+    own_declaration = _declaration(own_issue["model"], own_issue["attributes"])
+    # Accepted issues are joined by label, so a busy series does not hand its whole list to every delivery.
+    accepted_issues = accepted.select(*on, F.inline(issues)).select(*on, "label", root.alias("issue"))
+
+    uses_own = F.col("replaces_metadata") | F.isnull("root")
+    in_force = {
+        "root": F.when(uses_own, F.col("own_root")).otherwise(F.col("root")),
+        "issue": F.when(F.col("is_series"), F.when(uses_own, own_declaration).otherwise(F.col("issue"))),
+    }
+    return (
+        requests.join(accepted.select(*on, root.alias("root")), list(on), "left")
+        .join(accepted_issues, [*on, "label"], "left")
+        .join(own, "delivery_id", "left")
+        .withColumns(in_force)
+    )
+
+
 def resolve_contracts(
     requests: DataFrame, incoming: DataFrame, accepted: DataFrame, on: Sequence[str] = ("topic",)
 ) -> DataFrame:
@@ -29,41 +56,20 @@ def resolve_contracts(
     otherwise by the row of ``accepted`` that matches it ``on`` the given columns. An issue's own model
     and attributes go before those of its series.
     """
-    root = _declaration(F.col("model"), F.col("attributes"))
-    issues = F.transform(
-        F.arrays_zip(*(F.col(f"issues.{name}").alias(name) for name in ("issue_label", "model", "attributes"))),
-        lambda issue: F.struct(
-            issue["issue_label"].alias("label"), _declaration(issue["model"], issue["attributes"]).alias("issue")
-        ),
-    )
-    own = sole_sheets(incoming.select("delivery_id", root.alias("own_root"), issues.alias("own_issues")))
-    # Accepted issues are joined by label, so a busy series does not hand its whole list to every delivery.
-    bound = (
-        requests.where("has_data")
-        .join(accepted.select(*on, root.alias("root")), list(on), "left")
-        .join(own, "delivery_id", "left")
-        .join(accepted.select(*on, F.inline(issues)), [*on, "label"], "left")
-    )
 
-    uses_own = F.col("replaces_metadata") | F.isnull("root")
-    own_issue = first_where("own_issues", lambda issue: issue["label"] == F.col("label"))["issue"]
-    in_force = bound.withColumns(
-        {
-            "root": F.when(uses_own, F.col("own_root")).otherwise(F.col("root")),
-            "issue": F.when(F.col("is_series"), F.when(uses_own, own_issue).otherwise(F.col("issue"))),
-        }
-    )
-    declared = F.transform(
-        F.coalesce("issue.attributes", "root.attributes"),
-        lambda attribute: F.struct(
+    def column(attribute: Column) -> Column:
+        return F.struct(
             attribute["name"].alias("name"),
             column_type(attribute["data_type"]).alias("type"),
             is_true(attribute["mandatory"]).alias("mandatory"),
-        ),
-    )
-    model = F.coalesce("issue.model", "root.model")
-    return in_force.select(
-        "delivery_id", *RESOURCE_KEY, "submitted_at", model.alias("model"), declared.alias("declared")
+        )
+
+    return (
+        _with_declarations(requests.where("has_data"), incoming, accepted, on)
+        .withColumn("model", F.coalesce("issue.model", "root.model"))
+        .withColumn("declared", F.transform(F.coalesce("issue.attributes", "root.attributes"), column))
+        .withColumn("has_unsupported_type", F.array_contains("declared.type", UNSUPPORTED))
+        .select("delivery_id", *RESOURCE_KEY, "submitted_at", "model", "declared", "has_unsupported_type")
     )
 
 
@@ -75,8 +81,39 @@ def with_value_models(contracts: DataFrame, value_models: DataFrame) -> DataFram
 
 def contract_violations(contracts: DataFrame) -> DataFrame:
     """``(delivery_id, rule)`` for contracts that no file could meet."""
-    return violations(
-        contracts,
-        ["delivery_id"],
-        {"unsupported_type": F.array_contains("declared.type", UNSUPPORTED), "unknown_model": ~F.col("model_known")},
+    rules = {"unsupported_type": F.col("has_unsupported_type"), "unknown_model": ~F.col("model_known")}
+    return violations(contracts, ["delivery_id"], rules)
+
+
+def model_disagreements(resources: DataFrame, value_models: DataFrame) -> DataFrame:
+    """Where a resource's declared attributes and its value model describe different tables.
+
+    Each column gets its first broken ``rule``. Of equal names on either side, the first counts.
+    """
+    attribute, limits, name = F.col("attribute"), F.col("limits"), F.col("column_name")
+    key_names = F.flatten(F.array_compact("unique_keys"))
+    names = F.array_distinct(F.concat(*map(or_empty, ["attributes.name", "field_rules.name", key_names])))
+    # An unknown model is a single finding, about no column.
+    compared = F.when(~F.col("model_known"), F.array(F.lit(None))).when(size_of("attributes") > 0, names)
+    conflicts = (
+        (limits["value_kind"] == kind) & column_type(attribute["data_type"]).isin(types)
+        for kind, types in CONFLICTING_TYPES.items()
+    )
+    column_rule = first_broken(
+        {
+            "key_without_column": F.isnull(attribute) & F.array_contains(key_names, name),
+            "rule_without_column": F.isnull(attribute),
+            "column_without_rule": F.isnull(limits),
+            "type_conflict": any_of(conflicts),
+            "mandatory_differs": is_true(attribute["mandatory"]) != is_true(limits["mandatory"]),
+        }
+    )
+    rule = F.when(~F.col("model_known"), "unknown_model").when(F.isnotnull(name), column_rule)
+    return (
+        with_value_models(resources.where(~is_blank("model")), value_models)
+        .withColumn("column_name", F.explode(compared))
+        .withColumn("attribute", first_with("attributes", "name", name))
+        .withColumn("limits", first_with("field_rules", "name", name))
+        .select(*RESOURCE_KEY, "model", name, rule.alias("rule"))
+        .where(F.isnotnull("rule"))
     )

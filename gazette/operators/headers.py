@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.csv_fields import split_record, without_byte_order_mark
-from gazette.functions.rules import each_fault, first_broken, first_where, is_true
+from gazette.functions.csv_fields import split_escaped, split_record, without_byte_order_mark
+from gazette.functions.rules import each_fault, first_broken, first_with, is_true
 from gazette.functions.text import is_blank
 from gazette.operators.skew import DeliveryLookup, spread
+from gazette.workspace import stage
 
 HEADER_RECORD = 0
 
@@ -23,11 +24,14 @@ def read_headers(records: DataFrame) -> DataFrame:
     )
 
 
+def record_content() -> Column:
+    """A record's text without the byte order mark that may open a file."""
+    return F.when(is_header(), without_byte_order_mark("record_text")).otherwise(F.col("record_text"))
+
+
 def scan_records(records: DataFrame) -> DataFrame:
-    """Every record with its ``fields`` and a ``status`` that says whether it fits its file's header."""
-    text = F.col("record_text")
-    fields = split_record(F.when(is_header(), without_byte_order_mark(text)).otherwise(text))
-    widths = records.groupBy("delivery_id").agg(F.max(F.when(is_header(), F.array_size(fields))).alias("width"))
+    """Every record with its escaped ``fields`` and a ``status`` that says whether it fits its file's header."""
+    widths = read_headers(records).select("delivery_id", F.array_size("names").alias("width"))
     status = first_broken(
         {
             "bad_quotes": F.isnull("fields"),
@@ -36,7 +40,8 @@ def scan_records(records: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    split = DeliveryLookup(widths).join(spread(records)).withColumn("fields", fields)
+    joined = DeliveryLookup(stage(widths, "widths")).join(spread(records), how="left")
+    split = joined.withColumn("fields", split_escaped(record_content()))
     return split.select("delivery_id", "record_no", status.alias("status"), "fields")
 
 
@@ -74,8 +79,8 @@ def lay_out_columns(checked: DataFrame) -> DataFrame:
     """Add ``columns``, the name, type and mandatory flag of each field; null unless the header is sound.
 
     If the contracts carry their value models, each column also gets its ``rule``, and ``keys`` lists the
-    unique keys that the file can be held to, as zero-based field positions. Matching names here, once
-    per file, leaves only lookups by position for the records.
+    unique keys that the file can be held to, with the field index of each of their cells. Matching names
+    here, once per file, leaves only lookups by position for the records.
     """
     has_models = "field_rules" in checked.columns
 
@@ -87,16 +92,18 @@ def lay_out_columns(checked: DataFrame) -> DataFrame:
             is_true(declared["mandatory"]).alias("mandatory"),
         ]
         if has_models:
-            parts.append(first_where("field_rules", lambda rule: rule["name"] == name).alias("rule"))
+            parts.append(first_with("field_rules", "name", name).alias("rule"))
         return F.struct(*parts)
 
-    def key(key_names: Column, index: Column) -> Column:
-        positions = F.transform(key_names, lambda name: (F.array_position("names", name) - 1).cast("int"))
-        return F.struct((index + 1).alias("key_no"), positions.alias("positions"))
+    def key_cell(name: Column) -> Column:
+        index = F.coalesce(F.array_position("names", name), F.lit(0)).cast("int") - 1
+        return F.struct(index.alias("index"), is_true(F.get("declared", index)["type"] == "bigint").alias("is_integer"))
+
+    def key(names: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("key_no"), F.transform(names, key_cell).alias("cells"))
 
     layouts = checked.withColumn("columns", F.when(F.size("header_faults") == 0, F.transform("names", column)))
     if has_models:
-        keys = F.filter(F.transform("unique_keys", key), lambda key: F.array_min(key["positions"]) >= 0)
-        complete = F.filter(keys, lambda key: F.forall(key["positions"], F.isnotnull))
+        complete = F.filter(F.transform("unique_keys", key), lambda found: F.array_min(found["cells"]["index"]) >= 0)
         layouts = layouts.withColumn("keys", complete).drop("field_rules", "unique_keys")
-    return layouts.drop("names")
+    return layouts.drop("names", "declared")

@@ -17,29 +17,33 @@ PEER_GROUPS = 4
 NEUTRAL_VOTES = 0.5
 
 
+def _leans(past: DataFrame) -> DataFrame:
+    """By how much each municipality's ``share`` tends to exceed the mean of its vote."""
+    levels = past.groupBy(*VOTE_KEY).agg(F.avg("share").alias("level"))
+    lean = F.sum(F.col("share") - F.col("level")) / (F.count("*") + NEUTRAL_VOTES)
+    return past.join(levels, VOTE_KEY).groupBy(*MUNICIPALITY).agg(lean.alias("lean"))
+
+
 def project_pending(results: DataFrame) -> DataFrame:
     """Predict the yes share of the municipalities that had not reported by noon UTC on the latest day.
 
     A share is modelled as the level of the vote plus the lean of the municipality. Leans are learned
     from earlier days; the level is the mean of the early reports once their own leans are taken out.
     """
-    yes, answers, share = F.col("ja_stimmen"), F.col("answers"), F.col("share")
-    noon = F.unix_date("abstimmungstag").cast("bigint") * SECONDS_PER_DAY + SECONDS_PER_DAY // 2
+    yes, answers, share, lean = F.col("ja_stimmen"), F.col("answers"), F.col("share"), F.col("lean")
     counted = results.withColumn("answers", yes + F.col("nein_stimmen")).where(F.col(COUNTED) & (answers > 0))
+    noon = F.unix_date("abstimmungstag").cast("bigint") * SECONDS_PER_DAY + SECONDS_PER_DAY // 2
+    is_early = is_true(F.unix_seconds("freigegeben_am") < noon)
+    shares = without_copies(counted, yes, answers, (yes / answers).alias("share"), is_early.alias("early"))
+
     last_days = counted.groupBy("sender_id").agg(F.max("abstimmungstag").alias("abstimmungstag"))
-    rows = without_copies(
-        counted, yes, answers, (yes / answers).alias("share"), is_true(F.unix_seconds("freigegeben_am") < noon).alias("early")
-    )
-    past = rows.join(last_days, last_days.columns, "left_anti")
-    today = rows.join(last_days, last_days.columns, "left_semi")
+    past = shares.join(last_days, last_days.columns, "left_anti")
+    today = shares.join(last_days, last_days.columns, "left_semi")
+    leaning = stage(today.join(_leans(past), MUNICIPALITY, "left").fillna(0.0, ["lean"]), "leans")
 
-    levels = past.groupBy(*VOTE_KEY).agg(F.avg(share).alias("level"))
-    lean = F.sum(share - F.col("level")) / (F.count("*") + NEUTRAL_VOTES)
-    leans = past.join(levels, VOTE_KEY).groupBy(*MUNICIPALITY).agg(lean.alias("lean"))
-    leaning = stage(today.join(leans, MUNICIPALITY, "left").fillna(0.0, ["lean"]), "leans")
     early = leaning.where("early").groupBy(*VOTE_KEY)
-    estimates = early.agg((F.sum(yes) / F.sum(answers)).alias("early_share"), F.avg(share - F.col("lean")).alias("level"))
-    predicted = F.least(F.greatest(F.col("level") + F.col("lean"), F.lit(0.0)), F.lit(1.0))
+    estimates = early.agg((F.sum(yes) / F.sum(answers)).alias("early_share"), F.avg(share - lean).alias("level"))
+    predicted = F.least(F.greatest(F.col("level") + lean, F.lit(0.0)), F.lit(1.0))
     pending = leaning.where(~F.col("early")).join(estimates, VOTE_KEY)
     return pending.select(*RESULT_KEY, "early_share", share.alias("actual_share"), predicted.alias("predicted_share"))
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.values import convert
-from gazette.operators.cells import DeliveredFiles, cell_fails
+from gazette.operators.cells import fails_to_convert, with_values
+from gazette.operators.delivered_files import DeliveredFiles
 
 COLUMN_KEY = ["delivery_id", "position"]
 
@@ -27,12 +28,12 @@ def profile_columns(files: DeliveredFiles) -> DataFrame:
     """
     text, count = F.col("text"), F.col("count")
     column_type = F.struct(F.col("type")).alias("column")
-    values = files.cells().groupBy(*COLUMN_KEY, "column.type", "text").count().select("*", column_type)
+    values = with_values(files.cells().groupBy(*COLUMN_KEY, "column.type", "text").count().select("*", column_type))
     top = F.min(F.when(F.isnotnull(text), F.struct((-count).alias("rank"), text)))
     counts = {
         "cell_count": F.sum(count),
         "null_count": F.sum(F.when(F.isnull(text), count)),
-        "failed_count": F.sum(F.when(cell_fails(), count)),
+        "failed_count": F.sum(F.when(fails_to_convert(), count)),
         "distinct_count": F.count(text),
     }
     profiles = values.groupBy(*COLUMN_KEY).agg(
@@ -115,7 +116,12 @@ def integer_totals(files: DeliveredFiles) -> DataFrame:
         .join(sums, ["delivery_id", "column_name"], "left")
         .fillna(0, ["value_count"])
         .select(
-            *["topic", "label", "column_name", "delivery_id", "value_count", "total"],
+            "topic",
+            "label",
+            "column_name",
+            "delivery_id",
+            "value_count",
+            "total",
             F.lag("label").over(issues).alias("previous_label"),
             (F.col("total") - F.lag("total").over(issues)).alias("change"),
         )

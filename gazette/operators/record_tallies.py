@@ -8,8 +8,8 @@ fields is right, so records are tallied by their number of fields and the choice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.csv_fields import split_record
-from gazette.operators.cells import cell_fails, explode_cells, missing_value
+from gazette.functions.csv_fields import split_escaped
+from gazette.operators.cells import explode_cells, fails_to_convert, missing_value, with_values
 from gazette.operators.headers import check_headers, is_header
 from gazette.operators.skew import DeliveryLookup, spread
 
@@ -18,12 +18,14 @@ TALLY_KEY = ["delivery_id", "is_header", "field_count"]
 
 def tally_records(records: DataFrame, declared: DeliveryLookup) -> DataFrame:
     """Tallies for some records. A header gives one whose ``field_count`` is null unless it is sound."""
-    split = spread(records).where(~is_header()).withColumn("fields", split_record(F.col("record_text")))
-    rows = declared.join(split).withColumns({"columns": F.col("declared"), "field_count": F.array_size("fields")})
     failed, missing = F.col("failed"), F.col("missing")
     data = (
-        explode_cells(rows, keep_malformed=True)
-        .withColumns({"is_header": F.lit(False), "failed": cell_fails(), "missing": F.isnotnull(missing_value())})
+        declared.join(spread(records).where(~is_header()))
+        .withColumns({"columns": F.col("declared"), "fields": split_escaped("record_text")})
+        .withColumns({"is_header": F.lit(False), "field_count": F.array_size("fields")})
+        .transform(explode_cells, keep_malformed=True)
+        .transform(with_values)
+        .withColumns({"failed": fails_to_convert(), "missing": F.isnotnull(missing_value())})
         .groupBy(*TALLY_KEY)
         .agg(
             F.count_if(F.coalesce("position", F.lit(1)) == 1).alias("records"),

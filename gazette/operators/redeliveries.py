@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.csv_fields import canonical_record, without_byte_order_mark
-from gazette.operators.headers import is_header
+from gazette.functions.csv_fields import canonical_record
+from gazette.operators.headers import is_header, record_content
 from gazette.operators.requests import SUBMISSION_ORDER
 from gazette.operators.skew import DeliveryLookup, spread, successions
 from gazette.schemas import RESOURCE_KEY
+from gazette.workspace import stage
 
 
 def diff_redeliveries(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -18,16 +19,15 @@ def diff_redeliveries(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     pairs = successions(requests.where("has_data"), RESOURCE_KEY, SUBMISSION_ORDER, "delivery_id", "previous_id")
     successors = pairs.select(F.col("previous_id").alias("delivery_id"), F.col("delivery_id").alias("next_id"))
-    neighbours = DeliveryLookup(pairs.join(successors, "delivery_id", "full"))
+    neighbours = DeliveryLookup(stage(pairs.join(successors, "delivery_id", "full"), "neighbours"))
 
-    text = F.col("record_text")
-    content = canonical_record(F.when(is_header(), without_byte_order_mark(text)).otherwise(text))
     new, old, header = F.col("new"), F.col("old"), F.col("is_header")
     frequencies = (
         neighbours.join(spread(records))
+        .withColumn("content", record_content())
         .select(
             is_header().alias("is_header"),
-            content.alias("content"),
+            canonical_record("content").alias("content"),
             F.array(F.when(F.isnotnull("previous_id"), F.col("delivery_id")), "next_id").alias("comparisons"),
         )
         .select("*", F.posexplode("comparisons").alias("side", "delivery_id"))
@@ -42,4 +42,5 @@ def diff_redeliveries(requests: DataFrame, records: DataFrame) -> DataFrame:
         F.some(header & (new != old)).alias("header_changed"),
     )
     redeliveries = neighbours.table.where(F.isnotnull("previous_id")).select("delivery_id", "previous_id")
-    return redeliveries.join(changes, "delivery_id", "left").fillna(dict.fromkeys(counts, 0) | {"header_changed": False})
+    unchanged = dict.fromkeys(counts, 0) | {"header_changed": False}
+    return redeliveries.join(changes, "delivery_id", "left").fillna(unchanged)

@@ -15,12 +15,8 @@ UNREVIEWED = "in_review"
 
 OWN_LISTS = ["attributes", "temporal_coverage"]
 SERIES_FIELDS = ["creator_ref", "access_level", "contact_point", "themes", "keywords"]
-SHARED_FIELDS = [
-    *["identifier", "title", "description", "publication_status", "issued", "modified"],
-    *OPTIONAL_TEXTS,
-    *OWN_LISTS,
-    "accrual_periodicity",
-]
+BASIC_FIELDS = ["identifier", "title", "description", "publication_status", "issued", "modified"]
+SHARED_FIELDS = [*BASIC_FIELDS, *OPTIONAL_TEXTS, *OWN_LISTS, "accrual_periodicity"]
 RESOURCE_FIELDS = [*SHARED_FIELDS, "is_current_issue", *SERIES_FIELDS]
 
 
@@ -117,7 +113,8 @@ def _comparable_resources(sheets: DataFrame) -> DataFrame:
     """Each resource's own values, with null lists and structs spelled out so that equality is deep."""
     label = F.col("issue.issue_label")
     first_of_label = (
-        sheets.select("identifier", F.col("issues.issue_label").alias("labels"), F.posexplode("issues").alias("index", "issue"))
+        sheets.withColumn("labels", F.col("issues.issue_label"))
+        .select("identifier", "labels", F.posexplode("issues").alias("index", "issue"))
         .where(F.array_position("labels", label) == F.col("index") + 1)
         .select(F.lit(ISSUE).alias("kind"), F.col("identifier").alias("topic"), label.alias("label"), "issue.*")
     )
@@ -160,11 +157,10 @@ def schema_drift(sheets: DataFrame) -> DataFrame:
         return F.when(position > 0, column_type(F.get(side, position - 1)["data_type"])).alias(f"{side}_type")
 
     index = F.col("index")
-    lists = by_topic(sheets).select(
-        "topic", "attributes", F.col("issues.issue_label").alias("labels"), F.col("issues.attributes").alias("own_attributes")
-    )
     steps = (
-        lists.select("*", F.posexplode("labels").alias("index", "label"))
+        by_topic(sheets)
+        .withColumns({"labels": F.col("issues.issue_label"), "own_attributes": F.col("issues.attributes")})
+        .select("*", F.posexplode("labels").alias("index", "label"))
         .where(index > 0)
         .select(
             "topic",

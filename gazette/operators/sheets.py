@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.rules import each_fault, first_broken, is_true, rule_names
-from gazette.functions.text import is_blank
+from gazette.functions.text import has_repeats, is_blank
 from gazette.operators.requests import SUBMISSION_ORDER, by_topic, sole_sheets
 from gazette.operators.skew import numbered
 from gazette.schemas import DATASET, ISSUE, SERIES, STATUSES
@@ -27,7 +27,6 @@ def with_broken_rules(sheets: DataFrame, offices: DataFrame) -> DataFrame:
     def has_blank(texts: str) -> Column:
         return F.exists(texts, lambda text: is_blank(text))
 
-    labels = F.array_compact("issues.issue_label")
     rules = {
         "identifier": is_blank("identifier"),
         "title": is_blank("title"),
@@ -35,7 +34,7 @@ def with_broken_rules(sheets: DataFrame, offices: DataFrame) -> DataFrame:
         "status": unknown_status(F.col("publication_status")) | F.exists("issues.publication_status", unknown_status),
         "creator": F.isnull("_office"),
         "issue_key": has_blank("issues.identifier") | has_blank("issues.issue_label"),
-        "repeated_label": F.size(labels) > F.size(F.array_distinct(labels)),
+        "repeated_label": has_repeats("issues.issue_label"),
         "coverage": has_reversed(F.col("temporal_coverage")) | F.exists("issues.temporal_coverage", has_reversed),
     }
     known = offices.select(F.col("identifier").alias("_office"))
@@ -49,6 +48,12 @@ def sheet_violations(incoming: DataFrame, offices: DataFrame) -> DataFrame:
     return broken.groupBy("delivery_id", F.col("fault").alias("rule")).agg(F.count("*").cast("int").alias("sheets"))
 
 
+def unknown_creators(sheets: DataFrame, offices: DataFrame) -> DataFrame:
+    """The accepted sheets whose creator is no office, as happens when one is renamed or closed."""
+    known = offices.select(F.col("identifier").alias("creator_ref"))
+    return by_topic(sheets).join(known, "creator_ref", "left_anti").select("topic", "creator_ref", "publication_status")
+
+
 def offers(requests: DataFrame, incoming: DataFrame, datasheets: DataFrame) -> DataFrame:
     """The requests that bring exactly one sheet, for their own topic and of the topic's kind."""
     brought = sole_sheets(incoming.select("delivery_id", F.col("identifier").alias("topic"), "is_series"))

@@ -1,14 +1,19 @@
 """Joins and per-group ordering that hold up when one key owns a large share of all rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.workspace import stage
 
+# The largest table that is broadcast, measured uncompressed.
 BROADCAST_BYTES = 64 << 20
-BLOCK_ROWS = 100_000
+
+# The most rows of one key that a join or a window hands to a single task.
+TASK_ROWS = 100_000
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -18,27 +23,28 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 class DeliveryLookup:
-    """A table with one row per delivery, staged and measured for joining to the delivered records.
+    """A table with one row per delivery, measured for joining to the delivered records.
 
     Up to ``broadcast_bytes`` of uncompressed content it is broadcast, and the records stay where they
     are. Beyond that, records meet it in blocks of consecutive record numbers, so that a delivery of
     any size is shared among tasks and only large deliveries have their row repeated.
+    The table is read more than once and should be staged.
     """
 
-    def __init__(self, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES, block_rows: int = BLOCK_ROWS):
-        self.table = stage(table, "deliveries")
-        size = self.table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()[0][0]
-        self._is_small = (size or 0) <= broadcast_bytes
-        self._block_rows = block_rows
+    def __init__(self, table: DataFrame, broadcast_bytes: int | None = None, block_rows: int | None = None):
+        self.table = table
+        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+        self._is_small = (size or 0) <= (broadcast_bytes or BROADCAST_BYTES)
+        self._block_rows = block_rows or TASK_ROWS
 
-    def join(self, records: DataFrame, only: Column | None = None) -> DataFrame:
+    def join(self, records: DataFrame, only: Column | None = None, how: str = "inner") -> DataFrame:
         """Add the table's columns to the records of its deliveries, or of those that meet ``only``."""
         table = self.table if only is None else self.table.where(only)
         if self._is_small:
-            return records.join(F.broadcast(table), "delivery_id")
+            return records.join(F.broadcast(table), "delivery_id", how)
         records = records.withColumn("_block", F.floor(F.col("record_no") / self._block_rows))
         blocks = records.select("delivery_id", "_block").distinct().join(table.hint("merge"), "delivery_id")
-        return records.join(blocks.hint("shuffle_hash"), ["delivery_id", "_block"]).drop("_block")
+        return records.join(blocks.hint("shuffle_hash"), ["delivery_id", "_block"], how).drop("_block")
 
 
 def last_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,37 +53,46 @@ def last_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*by).agg(F.max_by(others, F.struct(*order)).alias("_last")).select(*by, "_last.*")
 
 
-def running_sums(rows: DataFrame, by: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
-    """Add each amount's running sum within its group, never putting a whole group in one task.
+def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+
+
+def running_sums(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], group_bound: int | None = None, **amounts: Column
+) -> DataFrame:
+    """Add each amount's running sum within its group, never putting a large group in one task.
 
-    The rows are cut into sorted slices of similar size and summed within each. A group that began in
-    an earlier slice carries in what it had there. Only the first group of a slice can do so, which
-    bounds the carried table by the number of slices. With no ``by``, all rows form one group.
-    ``by`` must not be null, and ``order`` must be unique within a group.
+    If no group exceeds ``TASK_ROWS``, this is a window. Otherwise the rows are cut into sorted slices of
+    similar size and summed within each, and a group that began in an earlier slice carries in what it
+    had there. Only the first group of a slice can do so, which bounds the carried table by the number
+    of slices. ``by`` must not be null, and ``order`` must be unique within a group.
+    The groups are counted first, unless the caller knows a ``group_bound`` for their size.
     """
+    so_far = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if (largest_group(rows, by) if group_bound is None else group_bound) <= TASK_ROWS:
+        return rows.withColumns({name: F.sum(amount).over(so_far.partitionBy(*by)) for name, amount in amounts.items()})
+
     ranges = rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
     sliced = stage(ranges.withColumns(amounts), "slices")
-    part = [*by, "_slice"]
+    piece = [*by, "_slice"]
     earlier_slices = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*part)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(*part, *(F.sum(name).over(earlier_slices).alias(f"_carried_{name}") for name in amounts))
-        .dropna(subset=[f"_carried_{name}" for name in amounts])
+        sliced.groupBy(*piece)
+        .agg(*(F.sum(F.sum(name)).over(earlier_slices).alias(f"_carried_{name}") for name in amounts))
+        .dropna()
+    )
+    totals = (
+        (F.sum(name).over(so_far.partitionBy(*piece)) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name)
+        for name in amounts
     )
-    so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [(F.sum(name).over(so_far) + F.coalesce(f"_carried_{name}", F.lit(0))).alias(name) for name in amounts]
-    return sliced.join(F.broadcast(carried), part, "left").select(*rows.columns, *totals)
+    return sliced.join(F.broadcast(carried), piece, "left").select(*rows.columns, *totals)
 
 
-def numbered(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def numbered(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, group_bound: int | None = None
+) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but for groups of any size."""
-    return running_sums(rows, by, order, **{name: F.lit(1)})
-
-
-def ranked(rows: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """Add each row's rank from 1 by a unique key. Only the keys are sorted, not the rows."""
-    return rows.join(numbered(rows.select(*key), [], key, name), list(key))
+    return running_sums(rows, by, order, group_bound, **{name: F.lit(1)})
 
 
 def successions(rows: DataFrame, by: Sequence[str], order: Sequence[str], key: str, previous: str) -> DataFrame:
@@ -85,3 +100,23 @@ def successions(rows: DataFrame, by: Sequence[str], order: Sequence[str], key: s
     steps = numbered(rows.select(*dict.fromkeys([*by, *order, key])), by, order, "_step")
     before = steps.select(*by, (F.col("_step") + 1).alias("_step"), F.col(key).alias(previous))
     return steps.join(before, [*by, "_step"]).select(key, previous)
+
+
+def positions(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Add each row's ``position`` from 1 in the order of all its columns, and count the rows.
+
+    Rows must differ. They are sorted into slices and numbered within each; only the size of each slice
+    is collected, to learn where the next one begins.
+    """
+    places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    sliced = stage(keys.sort(*keys.columns).withColumns(places), "sorted")
+    slices = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
+    *starts, total = accumulate((size for _, _, size in slices), initial=0)
+    shifts = pa.table(
+        {
+            "_slice": pa.array([number for number, _, _ in slices], pa.int32()),
+            "_shift": pa.array([start + 1 - first_id for (_, first_id, _), start in zip(slices, starts)], pa.int64()),
+        }
+    )
+    shifted = sliced.join(F.broadcast(keys.sparkSession.createDataFrame(shifts)), "_slice")
+    return shifted.select(*keys.columns, (F.col("_id") + F.col("_shift")).alias("position")), total

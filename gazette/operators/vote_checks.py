@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.rules import any_of, first_broken, is_true, rule_names
-from gazette.functions.text import WHITE_SPACE, ColumnOrName, matches
-from gazette.functions.values import cast_matching, to_date, to_instant
+from gazette.functions.text import ColumnOrName, has_repeats, matches
+from gazette.functions.values import INSTANT, cast_matching, to_date, to_instant
 from gazette.operators.vote_rows import (
+    ANSWER_COUNTS,
     BALLOT_COUNTS,
     CARD_COUNTS,
     COUNT,
@@ -16,72 +17,60 @@ from gazette.operators.vote_rows import (
     PERCENTAGE,
     TEXT_FIELDS,
     TURNOUT,
+    exported_votes,
     federal,
+    first_value,
     german,
-    is_exported,
-    to_count,
-    value,
-    vote_value,
 )
+from gazette.sources.vote_files import count_of
 
 ENTRY_COUNT = "[1-9][0-9]{0,2}"
-PADDING = rf"\A[{WHITE_SPACE}]|[{WHITE_SPACE}]\z|[\t\r\n]| {{2}}"
 
-OPTIONAL_FIELDS = {
-    *["hauptgeschaeft_id", "bund_id", "kurztitel", "stimmen_ohne_antwort", TURNOUT],
-    *MARGINALS,
-    *CARD_COUNTS,
-    *INSTANTS,
-}
+# XML cannot hold this character, so it can join texts that one pattern then judges together.
+SEPARATOR = "\0"
+PADDING = rf"(?<![^{SEPARATOR}]) | (?![^ {SEPARATOR}])|[\t\r\n]"
+
+OPTIONAL_COUNTS = [*MARGINALS, *CARD_COUNTS, "stimmen_ohne_antwort"]
+OPTIONAL_FIELDS = ["hauptgeschaeft_id", "bund_id", "kurztitel", *INSTANTS, TURNOUT, *OPTIONAL_COUNTS]
 
-# The form or code list of each field that has one.
+# Each form or code list, and the fields that must have it.
 FORMS = {
-    "ebene_code": "CH|CT|MU",
-    "geschaeftstyp_code": "1|2|3",
-    "auszaehlkreis_code": "MU",
-    "gemeinde_bfs_nr": "[0-9]++",
-    "fully_counted_code": "true|false|1|0",
-    TURNOUT: PERCENTAGE,
-    **dict.fromkeys(COUNTS, COUNT),
+    "CH|CT|MU": ["ebene_code"],
+    "1|2|3": ["geschaeftstyp_code"],
+    "MU": ["auszaehlkreis_code"],
+    "[0-9]++": ["gemeinde_bfs_nr"],
+    "true|false|1|0": ["fully_counted_code"],
+    INSTANT: INSTANTS,
+    PERCENTAGE: [TURNOUT],
+    COUNT: COUNTS,
 }
 
 
-def _not_once(occurrences: ColumnOrName) -> Column:
-    return F.array_size(occurrences) != 1
-
-
-def _repeats(owners: Column, name: str) -> Column:
-    """Whether two votes or circles have the same untrimmed id."""
-    ids = F.array_compact(F.transform(owners[name], lambda occurrences: F.get(occurrences, 0)))
-    return F.size(ids) > F.size(F.array_distinct(ids))
+def _not_all_one(counts: ColumnOrName) -> Column:
+    return F.size(F.array_remove(counts, 1)) > 0
 
 
 def with_file_faults(documents: DataFrame) -> DataFrame:
     """Add ``file_faults``, the rules that a file breaks as a whole. A fault of its frame stands alone."""
-    votes, circles = F.flatten("entries.votes"), F.flatten("entries.circles")
-    day = value("polling_day")
-    declared = cast_matching(value("declared_entries"), ENTRY_COUNT, "int")
-    ids = F.flatten(F.concat(votes["geschaeft_id"], votes["hauptgeschaeft_id"], circles["gemeinde_bfs_nr"]))
+    votes, circles, day = F.flatten("entries.votes"), F.flatten("entries.circles"), F.col("polling_day")
+    declared = cast_matching("declared_entries", ENTRY_COUNT, "int")
+    ids = F.flatten(F.concat("entries.untrimmed_vote_ids", "entries.untrimmed_circle_ids"))
+    odd_entry = F.exists("entries", lambda entry: (F.size(entry["votes"]) != 1) | (F.size(entry["circles"]) == 0))
     frame = first_broken(
-        {"unreadable": ~F.col("well_formed"), "root": F.isnull("tag"), "base_count": _not_once("bases")}
+        {"unreadable": ~F.col("well_formed"), "root": ~F.col("has_root"), "base_count": F.col("base_count") != 1}
     )
     content = {
-        "polling_day": _not_once("polling_day") | F.isnull(to_date(day)),
-        "entry_count": _not_once("declared_entries") | ~declared.eqNullSafe(F.size("entries")),
+        "polling_day": (F.col(count_of("polling_day")) != 1) | F.isnull(to_date(day)),
+        "entry_count": (F.col(count_of("declared_entries")) != 1) | ~F.equal_null(declared, F.size("entries")),
         "no_results": F.size(circles) == 0,
-        "no_exported_vote": ~is_true(F.exists("entries", is_exported)),
-        "vote_day": F.exists(votes, lambda vote: ~is_true(value(vote["polling_day"]) == day)),
-        "repeated_vote": _repeats(votes, "geschaeft_id"),
-        "repeated_circle": F.exists("entries.circles", lambda of_vote: _repeats(of_vote, "gemeinde_bfs_nr")),
-        "padded_id": F.exists(ids, lambda text: text.rlike(PADDING)),
-        "structure": any_of(
-            [
-                F.exists("entries", lambda entry: _not_once(entry["votes"]) | (F.size(entry["circles"]) == 0)),
-                F.exists(circles, lambda circle: _not_once(circle["descriptions"]) | _not_once(circle["results"])),
-            ]
-        ),
-        "german_title": F.exists(votes, lambda vote: _not_once(german(vote["titles"]))),
-        "federal_id": F.exists(votes, lambda vote: F.size(federal(vote["other_ids"])) > 1),
+        "no_exported_vote": exported_votes() == 0,
+        "vote_day": F.exists(votes["polling_day"], lambda vote_day: ~is_true(vote_day == day)),
+        "repeated_vote": has_repeats(votes["untrimmed_id"]),
+        "repeated_circle": F.exists("entries.circles", lambda of_vote: has_repeats(of_vote["untrimmed_id"])),
+        "padded_id": F.array_join(ids, SEPARATOR).rlike(PADDING),
+        "structure": odd_entry | _not_all_one(F.concat(circles["description_count"], circles["result_count"])),
+        "german_title": F.exists(votes["titles"], lambda titles: F.size(german(titles)) != 1),
+        "federal_id": F.exists(votes["other_ids"], lambda other_ids: F.size(federal(other_ids)) > 1),
     }
     faults = F.when(F.isnotnull(frame), F.array(frame)).otherwise(F.array_compact(rule_names(content)))
     return documents.withColumn("file_faults", faults)
@@ -90,93 +79,94 @@ def with_file_faults(documents: DataFrame) -> DataFrame:
 def with_parent_faults(documents: DataFrame) -> DataFrame:
     """Add ``parent_faults``: the votes that need a proposal in the same file and do not name one."""
 
-    def link(entry: Column, index: Column) -> Column:
-        return F.struct(
-            (index + 1).alias("vote_no"),
-            vote_value(entry, "geschaeft_id").alias("vote_id"),
-            vote_value(entry, "hauptgeschaeft_id").alias("parent_id"),
-            vote_value(entry, "geschaeftstyp_code").alias("subtype"),
+    def judged(entry: Column, index: Column) -> Column:
+        vote, parent = entry["geschaeft_id"], entry["hauptgeschaeft_id"]
+        problem = first_broken(
+            {
+                "missing": entry["geschaeftstyp_code"].isin("2", "3") & F.isnull(parent),
+                "self": parent == vote,
+                "unknown": F.array_contains("unknown_parents", parent),
+                "not_proposal": F.array_contains("improper_parents", parent),
+            }
         )
+        place = (index + 1).alias("vote_no")
+        return F.struct(place, vote.alias("vote_id"), parent.alias("parent_id"), problem.alias("problem"))
 
-    def judged(vote: Column) -> Column:
-        parent = vote["parent_id"]
-        problems = {
-            "missing": vote["subtype"].isin("2", "3") & F.isnull(parent),
-            "self": parent == vote["vote_id"],
-            "unknown": F.array_contains("_unknown", parent),
-            "not_proposal": F.array_contains("_not_proposals", parent),
-        }
-        return vote.dropFields("subtype").withField("problem", first_broken(problems))
-
-    proposals = F.filter("_links", lambda vote: vote["subtype"] == "1")
+    proposals = F.filter("entries", lambda entry: entry["geschaeftstyp_code"] == "1")
     # Set differences leave only the faulty references to search, usually none.
     suspects = {
-        "_unknown": F.array_except("_links.parent_id", "_links.vote_id"),
-        "_not_proposals": F.array_except("_links.parent_id", proposals["vote_id"]),
+        "unknown_parents": F.array_except("entries.hauptgeschaeft_id", "entries.geschaeft_id"),
+        "improper_parents": F.array_except("entries.hauptgeschaeft_id", proposals["geschaeft_id"]),
     }
-    faults = F.filter(F.transform("_links", judged), lambda vote: F.isnotnull(vote["problem"]))
-    linked = documents.withColumn("_links", F.transform("entries", link)).withColumns(suspects)
-    return linked.withColumn("parent_faults", faults).drop("_links", *suspects)
-
-
-def _field_rule(name: str) -> Column:
-    rules = {"repeated": F.col(f"occurrences.{name}") > 1}
-    if name not in OPTIONAL_FIELDS:
-        rules["missing"] = F.isnull(name)
-    if name in FORMS:
-        rules["invalid"] = ~matches(name, FORMS[name])
-    elif name in INSTANTS:
-        rules["invalid"] = F.isnotnull(name) & F.isnull(to_instant(name))
-    return first_broken(rules)
-
-
-def with_field_faults(rows: DataFrame) -> DataFrame:
-    """Add ``field_faults`` to the rows of ``first_values``; it is null where every field passes."""
-    fields = F.arrays_zip(
-        F.lit(TEXT_FIELDS).alias("field_name"),
-        F.col("_rules").alias("rule"),
-        F.array(*TEXT_FIELDS).alias("field_value"),
-    )
-    faults = F.when(F.isnotnull(F.array_max("_rules")), F.filter(fields, lambda field: F.isnotnull(field["rule"])))
-    judged = rows.withColumn("_rules", F.array(*(_field_rule(name) for name in TEXT_FIELDS)))
-    return judged.withColumn("field_faults", faults).drop("_rules")
-
-
-def with_balance_faults(rows: DataFrame) -> DataFrame:
-    """Add ``balance_faults`` to the rows of ``first_values``. A sum with an unusable count is not judged."""
-    received, invalid, empty, valid = (to_count(name) for name in BALLOT_COUNTS)
-    unanswered = to_count(F.coalesce("stimmen_ohne_antwort", F.lit("0")))
-    differences = {
-        "ballots": received - invalid - empty - valid,
-        "answers": valid - to_count("yes_votes") - to_count("no_votes") - unanswered,
-    }
-    # The pattern catches an excess too small for a double to show.
-    over_hundred = (cast_matching(TURNOUT, PERCENTAGE, "double") > 100) | matches(TURNOUT, r"0*100\.0*[1-9][0-9]*")
+    faults = F.filter(F.transform("entries", judged), lambda vote: F.isnotnull(vote["problem"]))
+    return documents.withColumns(suspects).withColumn("parent_faults", faults).drop(*suspects)
+
+
+def _all_fields_pass() -> Column:
+    """The field rules as one pattern over a whole circle, which spares most circles the search for a fault."""
+    forms = {name: form for form, names in FORMS.items() for name in names}
 
-    def fault(rule: str, broken: Column, difference: Column) -> Column:
-        return F.when(broken, F.struct(F.lit(rule).alias("rule"), difference.alias("difference")))
+    def slot(name: str) -> str:
+        form = forms.get(name, f"[^{SEPARATOR}]++")
+        return rf"(?>(?:{form}){'?' if name in OPTIONAL_FIELDS else ''}(?:{SEPARATOR}|\z))"
 
-    sums = (fault(rule, F.col(f"_{rule}") != 0, F.col(f"_{rule}")) for rule in differences)
-    faults = F.array_compact(F.array(*sums, fault("turnout", over_hundred, F.lit(None).cast("bigint"))))
-    measured = rows.withColumns({f"_{rule}": difference for rule, difference in differences.items()})
-    return measured.select(*rows.columns, faults.alias("balance_faults"))
+    has_forms = matches(F.array_join(F.array(*TEXT_FIELDS), SEPARATOR, ""), "".join(map(slot, TEXT_FIELDS)))
+    return has_forms & (F.col("failed_fields") == 0) & (F.greatest(*map(count_of, TEXT_FIELDS)) <= 1)
 
 
-def repeated_federal_ids(documents: DataFrame) -> DataFrame:
-    """One warning per file that uses a federal id more than once. Needs ``with_federal_repeats``."""
-    return documents.where(F.col("repeats") > 0).select("file_id", "message_id", "first_repeated_id", "repeats")
+def with_field_faults(circles: DataFrame) -> DataFrame:
+    """Add ``field_faults`` to the rows of ``with_parsed_values``: each failing field with its first broken rule."""
+
+    def judged(name: Column, index: Column) -> Column:
+        text = F.get("texts", index)
+        misshapen = any_of(name.isin(names) & ~matches(text, form) for form, names in FORMS.items())
+        unreal = name.isin(INSTANTS) & F.isnotnull(text) & F.isnull(to_instant(text))
+        rules = {
+            "repeated": F.get("occurrences", index) > 1,
+            "missing": F.isnull(text) & ~name.isin(OPTIONAL_FIELDS),
+            "invalid": misshapen | unreal,
+        }
+        return F.struct(name.alias("field_name"), first_broken(rules).alias("rule"), text.alias("field_value"))
+
+    lists = {"texts": F.array(*TEXT_FIELDS), "occurrences": F.array(*map(count_of, TEXT_FIELDS))}
+    faults = F.filter(F.transform(F.lit(TEXT_FIELDS), judged), lambda field: F.isnotnull(field["rule"]))
+    return circles.withColumns(lists).withColumn("field_faults", F.when(~_all_fields_pass(), faults)).drop(*lists)
+
+
+def with_balance_faults(circles: DataFrame) -> DataFrame:
+    """Add ``balance_faults`` to the rows of ``with_parsed_values``. A sum with an unusable count is not judged."""
+    received, invalid, empty, valid = (F.col(f"parsed.{name}") for name in BALLOT_COUNTS)
+    yes, no, unanswered = (F.col(f"parsed.{name}") for name in ANSWER_COUNTS)
+    ballots = received - invalid - empty - valid
+    answers = valid - yes - no - F.when(F.isnull("stimmen_ohne_antwort"), 0).otherwise(unanswered)
+    # The pattern catches an excess too small for a double to show.
+    over_hundred = (F.col(f"parsed.{TURNOUT}") > 100) | matches(TURNOUT, r"0*100\.0*[1-9][0-9]*")
+
+    def fault(rule: str, is_broken: Column, difference: Column) -> Column:
+        return F.when(is_broken, F.struct(F.lit(rule).alias("rule"), difference.alias("difference")))
+
+    faults = F.array(
+        fault("ballots", ballots != 0, ballots),
+        fault("answers", answers != 0, answers),
+        fault("turnout", over_hundred, F.lit(None).cast("bigint")),
+    )
+    return circles.withColumn("balance_faults", F.array_compact(faults))
 
 
 def with_federal_repeats(documents: DataFrame) -> DataFrame:
     """Add the number of ``repeats`` among a file's federal ids, and the ``first_repeated_id``."""
     identifications = federal(F.flatten(F.flatten("entries.votes")["other_ids"]))
-    ids = F.array_compact(F.transform(identifications["id"], lambda occurrences: value(occurrences)))
+    ids = F.array_compact(F.transform(identifications["id"], first_value))
     # A list and its first occurrences agree exactly up to the first repeat.
-    distinct = F.array_distinct("_ids")
-    departures = F.zip_with("_ids", distinct, lambda used, first: F.when(~used.eqNullSafe(first), used))
+    distinct = F.array_distinct("federal_ids")
+    departures = F.zip_with("federal_ids", distinct, lambda used, first: F.when(~F.equal_null(used, first), used))
     warning = {
-        "message_id": value("message_id"),
         "first_repeated_id": F.get(F.array_compact(departures), 0),
-        "repeats": F.array_size("_ids") - F.array_size(distinct),
+        "repeats": F.array_size("federal_ids") - F.array_size(distinct),
     }
-    return documents.withColumn("_ids", ids).withColumns(warning).drop("_ids")
+    return documents.withColumn("federal_ids", ids).withColumns(warning).drop("federal_ids")
+
+
+def federal_id_warnings(files: DataFrame) -> DataFrame:
+    """One warning for each file of ``with_federal_repeats`` that uses a federal id more than once."""
+    return files.where(F.col("repeats") > 0).select("file_id", "message_id", "first_repeated_id", "repeats")

@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import first_broken
 from gazette.functions.text import size_of
-from gazette.operators import vote_checks
+from gazette.operators import vote_checks, vote_rows
 from gazette.operators.skew import last_per_group, successions
-from gazette.operators.vote_rows import (
-    CIRCLE_KEY,
-    LEVELS,
-    TEXT_FIELDS,
-    explode_circles,
-    first_values,
-    parsed_values,
-    published_results,
-)
-from gazette.operators.vote_totals import answers
+from gazette.operators.vote_rows import CIRCLE_FIELDS, CIRCLE_KEY, LEVELS, VOTE_FIELDS, published_results
+from gazette.operators.vote_totals import COUNTED, answers
 from gazette.workspace import stage
 
 POLLING = ["sender_id", "abstimmungstag"]
@@ -36,20 +28,21 @@ class CheckedVoteFiles:
     """
 
     def __init__(self, documents: DataFrame):
-        of_file = ["file_faults", "parent_faults", "message_id", "first_repeated_id", "repeats"]
-        is_first_row = (F.coalesce("vote_no", F.lit(1)) == 1) & (F.coalesce("circle_no", F.lit(1)) == 1)
+        findings = ["file_faults", "parent_faults", "message_id", "first_repeated_id", "repeats"]
         checked = (
             documents.transform(vote_checks.with_file_faults)
             .transform(vote_checks.with_parent_faults)
             .transform(vote_checks.with_federal_repeats)
-            .transform(explode_circles, keep_empty=True)
-            .transform(first_values)
+            .transform(vote_rows.explode_circles, ["sender_id", "received_at", *findings], keep_empty=True)
+            .transform(vote_rows.with_parsed_values)
             .transform(vote_checks.with_field_faults)
             .transform(vote_checks.with_balance_faults)
-            .withColumns(parsed_values() | {name: F.when(is_first_row, F.col(name)) for name in of_file})
         )
-        columns = [*CIRCLE_KEY, *POLLING, "received_at", *TEXT_FIELDS, *of_file, "field_faults", "balance_faults"]
-        self._rows = stage(checked.select(*columns), "vote-rows")
+        # What was found about a file as a whole is kept on its first row only.
+        is_first_row = F.greatest("vote_no", "circle_no", F.lit(1)) == 1
+        of_file = ["sender_id", "received_at", *(F.when(is_first_row, F.col(name)).alias(name) for name in findings)]
+        of_circle = [*VOTE_FIELDS, *CIRCLE_FIELDS, "parsed.*", "field_faults", "balance_faults"]
+        self._rows = stage(checked.select(*CIRCLE_KEY, *of_file, *of_circle), "vote-rows")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -110,14 +103,14 @@ class CheckedVoteFiles:
         return files.join(found.groupBy("file_id").agg(listed.alias("violations")), "file_id")
 
     def warnings(self) -> DataFrame:
-        return vote_checks.repeated_federal_ids(self._rows)
+        return vote_checks.federal_id_warnings(self._rows)
 
     def changes(self) -> DataFrame:
         """How each accepted file differs from the one before it for the same sender and polling day."""
         key = ["file_id", "geschaeft_id", "gemeinde_bfs_nr", "previous_file_id"]
         yes, no = answers()
         counts = {"ballots": F.col("stimmzettel_eingegangen"), "yes": yes, "no": no}
-        figures = F.struct(*(count.alias(name) for name, count in counts.items()), "vollstaendig_ausgezaehlt")
+        figures = F.struct(*(count.alias(name) for name, count in counts.items()), COUNTED)
         results = published_results(self._rows)
         pairs = successions(self.accepted, POLLING, RECEIPT_ORDER, "file_id", "previous_file_id")
 
@@ -125,7 +118,7 @@ class CheckedVoteFiles:
             paired = results.withColumnRenamed("file_id", file_column).join(pairs, file_column)
             return paired.select(*key, figures.alias(name))
 
-        kinds = {"added": F.isnull("old"), "removed": F.isnull("new"), "corrected": F.col("old.vollstaendig_ausgezaehlt")}
+        kinds = {"added": F.isnull("old"), "removed": F.isnull("new"), "corrected": F.col(f"old.{COUNTED}")}
         zero = F.lit(0)
         return (
             side("new", "file_id")

@@ -1,12 +1,15 @@
 """From parsed vote files to one row per vote and counting circle: first raw, then typed, then labelled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.functions.rules import any_of, translated
+from gazette.functions.rules import translated
 from gazette.functions.text import ColumnOrName, trimmed, unless_empty
 from gazette.functions.values import cast_matching, to_date, to_instant
 from gazette.schemas import VOTE_RESULT
+from gazette.sources.vote_files import count_of
 
 CIRCLE_KEY = ["file_id", "vote_no", "circle_no"]
 
@@ -27,127 +30,133 @@ MARGINALS = {
 }
 CARD_COUNTS = ["stimmrechtsausweise_urne", "stimmrechtsausweise_brieflich"]
 BALLOT_COUNTS = ["stimmzettel_eingegangen", "stimmzettel_ungueltig", "stimmzettel_leer", "stimmzettel_gueltig"]
-COUNTS = ["stimmberechtigte", *MARGINALS, *CARD_COUNTS, *BALLOT_COUNTS, "yes_votes", "no_votes", "stimmen_ohne_antwort"]
+ANSWER_COUNTS = ["yes_votes", "no_votes", "stimmen_ohne_antwort"]
+COUNTS = ["stimmberechtigte", *MARGINALS, *CARD_COUNTS, *BALLOT_COUNTS, *ANSWER_COUNTS]
 INSTANTS = ["freigegeben_am", "gesperrt_am"]
 TURNOUT = "stimmbeteiligung_prozent"
 
-VOTE_FIELDS = [
-    *["geschaeft_id", "hauptgeschaeft_id", "bund_id", "ebene_code", "einflussbereich_id"],
-    *["titel", "kurztitel", "geschaeftstyp_code"],
-]
+VOTE_IDS = ["geschaeft_id", "hauptgeschaeft_id", "bund_id"]
+VOTE_FIELDS = [*VOTE_IDS, "ebene_code", "einflussbereich_id", "titel", "kurztitel", "geschaeftstyp_code"]
 CIRCLE_FIELDS = ["auszaehlkreis_code", "gemeinde_bfs_nr", "gemeinde_name", "fully_counted_code"]
 TEXT_FIELDS = [*VOTE_FIELDS, *CIRCLE_FIELDS, *INSTANTS, TURNOUT, *COUNTS]
 
 
-def value(occurrences: ColumnOrName) -> Column:
+def first_value(texts: ColumnOrName) -> Column:
     """The trimmed text of an element's first occurrence, null if it is absent or empty."""
-    return unless_empty(trimmed(F.get(occurrences, 0)))
+    return unless_empty(trimmed(F.get(texts, 0)))
 
 
 def to_count(text: ColumnOrName) -> Column:
     return cast_matching(text, COUNT, "bigint")
 
 
-def vote_value(entry: Column, name: str) -> Column:
-    """A value of the vote in one entry of a file."""
-    return value(F.flatten(entry["votes"][name]))
-
-
 def federal(other_ids: Column) -> Column:
-    return F.filter(other_ids, lambda other: value(other["name"]) == "idBund")
+    return F.filter(other_ids, lambda other: other["name"] == "idBund")
 
 
 def german(titles: Column) -> Column:
-    return F.filter(titles, lambda title: value(title["language"]) == "de")
+    return F.filter(titles, lambda title: title["language"] == "de")
 
 
-def is_exported(entry: Column) -> Column:
-    return vote_value(entry, "ebene_code").isin(*LEVELS)
+def exported_votes() -> Column:
+    """How many of a file's votes are federal or cantonal."""
+    return F.array_size(F.filter("entries.ebene_code", lambda level: level.isin(*LEVELS)))
 
 
 def file_headers(documents: DataFrame) -> DataFrame:
     """The header and the control figures of each file, all null if it is not readable."""
-    texts = ["message_id", "message_date", "test_flag", "polling_day", "declared_entries"]
     return documents.select(
         "file_id",
-        F.isnotnull("tag").alias("readable"),
-        *(value(name).alias(name) for name in texts),
-        F.array_size("bases").alias("base_count"),
+        F.col("has_root").alias("readable"),
+        "message_id",
+        "message_date",
+        "test_flag",
+        "polling_day",
+        "declared_entries",
+        "base_count",
         F.array_size("entries").alias("vote_count"),
         F.array_size(F.flatten("entries.circles")).alias("circle_count"),
-        F.array_size(F.filter("entries", is_exported)).alias("exported_votes"),
+        exported_votes().alias("exported_votes"),
     )
 
 
-def _marginal_entries(name: str) -> Column:
+def _marginal(name: str) -> tuple[Column, Column]:
+    """The first of a circle's subtotal entries that gives this marginal, and how many do."""
     dimension, code, other = MARGINALS[name]
-    return F.filter("subtotals", lambda entry: (F.size(entry[other]) == 0) & (value(entry[dimension]) == code))
+    kinds = F.arrays_zip(f"subtotals.{dimension}", f"subtotals.{count_of(other)}")
+    wanted = F.struct(F.lit(code).alias(dimension), F.lit(0).alias(count_of(other)))
+    first = F.get("subtotals", F.array_position(kinds, wanted).cast("int") - 1)
+    return first, F.array_size("subtotals") - F.array_size(F.array_remove(kinds, wanted))
 
 
-def explode_circles(documents: DataFrame, *, keep_empty: bool = False) -> DataFrame:
-    """One row per circle, where each of ``TEXT_FIELDS`` lists the raw occurrences of that field.
+def explode_circles(documents: DataFrame, keep: Sequence[str] = (), *, keep_empty: bool = False) -> DataFrame:
+    """One row per circle, with the value and the ``count_of`` each of ``TEXT_FIELDS``.
 
-    Other columns of the file stay. With ``keep_empty``, a file or vote without circles keeps one row.
+    ``keep`` names further columns of the file. With ``keep_empty``, a file or vote without circles keeps one row.
     """
-    votes = F.col("entry.votes")
+    votes = F.col("votes")
     titles = german(F.flatten(votes["titles"]))
-    selected = {"bund_id": federal(F.flatten(votes["other_ids"]))["id"], "titel": titles["title"], "kurztitel": titles["short"]}
-    of_vote = [F.flatten(selected[name] if name in selected else votes[name]).alias(name) for name in VOTE_FIELDS]
-    of_file = [name for name in documents.columns if name not in ("entries", "tag")]
-    circles = (
-        documents.select(*of_file, F.posexplode_outer("entries").alias("index", "entry"))
-        .select(*of_file, (F.col("index") + 1).alias("vote_no"), *of_vote, "entry.circles")
-        .select(*of_file, "vote_no", *VOTE_FIELDS, F.posexplode_outer("circles").alias("index", "circle"))
-        .select(*of_file, "vote_no", (F.col("index") + 1).alias("circle_no"), *VOTE_FIELDS, "circle.*")
-    )
-
-    def voters(entry: Column) -> Column:
-        """An entry without a count is an occurrence too, though an empty one."""
-        return F.when(F.size(entry["voters"]) > 0, entry["voters"]).otherwise(F.array(F.lit("")))
-
-    subtotals = {name: F.flatten(F.transform(_marginal_entries(name), voters)) for name in MARGINALS}
-    return (circles if keep_empty else circles.where(F.isnotnull("circle_no"))).withColumns(subtotals)
+    chosen = {
+        "bund_id": F.flatten(federal(F.flatten(votes["other_ids"]))["id"]),
+        "titel": F.flatten(titles["title"]),
+        "kurztitel": F.flatten(titles["short"]),
+    }
+    of_vote = {"vote_no": F.col("index") + 1}
+    for name, texts in chosen.items():
+        of_vote |= {name: first_value(texts), count_of(name): F.array_size(texts)}
 
+    of_circle = {"circle_no": F.col("index") + 1}
+    for name in MARGINALS:
+        first, entries = _marginal(name)
+        of_circle |= {name: first["voters"], count_of(name): F.greatest(entries, first[count_of("voters")])}
 
-def first_values(circles: DataFrame) -> DataFrame:
-    """Reduce each text field to its value, keeping its number of ``occurrences`` in a struct."""
-    occurrences = F.struct(*(F.array_size(name).alias(name) for name in TEXT_FIELDS))
-    return circles.withColumns({"occurrences": occurrences} | {name: value(name) for name in TEXT_FIELDS})
+    from_file = ["file_id", "polling_day", *keep]
+    from_vote = [*from_file, "vote_no", *VOTE_FIELDS, *map(count_of, VOTE_FIELDS)]
+    circles = (
+        documents.select(*from_file, F.posexplode_outer("entries").alias("index", "entry"))
+        .select(*from_file, "index", "entry.*")
+        .withColumns(of_vote)
+        .select(*from_vote, F.posexplode_outer("circles").alias("index", "circle"))
+        .select("*", "circle.*")
+        .withColumns(of_circle)
+        .drop("index", "circle")
+    )
+    return circles if keep_empty else circles.where(F.isnotnull("circle_no"))
 
 
 def voter_subtotals(circles: DataFrame) -> DataFrame:
     """The four marginal subtotals as numbers. Cross-classified cells are counted but never added up."""
     names = dict(zip(MARGINALS, ["resident", "abroad", "male", "female"]))
-    crossed = F.filter("subtotals", lambda entry: (F.size(entry["voter_type"]) > 0) & (F.size(entry["sex"]) > 0))
+    crossed = F.filter("subtotals", lambda entry: F.least(entry[count_of("voter_type")], entry[count_of("sex")]) > 0)
     return circles.select(
         *CIRCLE_KEY,
-        *(to_count(value(field)).alias(name) for field, name in names.items()),
+        *(to_count(field).alias(name) for field, name in names.items()),
         F.size(crossed).alias("cross_cells"),
-        any_of(F.size(field) > 1 for field in MARGINALS).alias("ambiguous"),
+        (F.greatest(*(entries for _, entries in map(_marginal, MARGINALS))) > 1).alias("ambiguous"),
     )
 
 
-def parsed_values() -> dict[str, Column]:
-    """The strictly parsed day, counts, turnout and instants of a row of ``first_values``."""
-    return {
-        "abstimmungstag": to_date(value("polling_day")),
-        **{name: to_count(name) for name in COUNTS},
+def with_parsed_values(circles: DataFrame) -> DataFrame:
+    """Add the struct ``parsed`` with the day, counts, turnout and instants, each null unless strictly valid.
+
+    ``failed_fields`` says how many of them had a text but gave no value.
+    """
+    others = {
+        "abstimmungstag": to_date("polling_day"),
         TURNOUT: cast_matching(TURNOUT, PERCENTAGE, "double"),
         **{name: to_instant(name) for name in INSTANTS},
     }
-
-
-def typed_rows(rows: DataFrame) -> DataFrame:
-    """The parsed values of each circle, and in ``failed_fields`` how many texts gave no value."""
-    parsed = parsed_values()
-
-    def filled(values: list[ColumnOrName]) -> Column:
-        return sum(F.isnotnull(value).cast("int") for value in values)
-
-    texts = filled([value("polling_day"), *COUNTS, TURNOUT, *INSTANTS])
-    typed = rows.withColumns(parsed | {"texts": texts})
-    failed = (F.col("texts") - filled(list(parsed))).alias("failed_fields")
-    return typed.select(*CIRCLE_KEY, "geschaeft_id", "gemeinde_bfs_nr", *parsed, failed)
+    day, *rest = (value.alias(name) for name, value in others.items())
+    counts = (F.get("counts", index).alias(name) for index, name in enumerate(COUNTS))
+
+    texts = F.size(F.array_compact(F.array("polling_day", *COUNTS, TURNOUT, *INSTANTS)))
+    values = F.size(F.array_compact("counts")) + sum(F.isnotnull(f"parsed.{name}").cast("int") for name in others)
+    return (
+        circles.withColumn("counts", F.transform(F.array(*COUNTS), to_count))
+        .withColumn("parsed", F.struct(day, *counts, *rest))
+        .withColumn("failed_fields", texts - values)
+        .drop("counts")
+    )
 
 
 def published_results(typed: DataFrame) -> DataFrame:

@@ -85,6 +85,7 @@ def federal_totals(results: DataFrame) -> DataFrame:
 def group_outcomes(results: DataFrame) -> DataFrame:
     """Decide each group of proposal, counter-proposal and tie-break question."""
     yes, no = answers()
+    kind, margin = F.col("geschaeftstyp"), F.col("margin")
     kinds = {"proposal_margin": PROPOSAL, "counter_margin": COUNTER_PROPOSAL, "tie_break_margin": TIE_BREAK}
     proposal, counter = is_true(F.col("proposal_margin") > 0), is_true(F.col("counter_margin") > 0)
     tie_break = F.col("tie_break_margin")
@@ -93,7 +94,7 @@ def group_outcomes(results: DataFrame) -> DataFrame:
     return (
         without_copies(results, "geschaeftsgruppe_id", "geschaeftstyp", (or_zero(yes) - or_zero(no)).alias("margin"))
         .groupBy("sender_id", "abstimmungstag", "geschaeftsgruppe_id")
-        .agg(*(F.sum(F.when(F.col("geschaeftstyp") == kind, F.col("margin"))).alias(name) for name, kind in kinds.items()))
+        .agg(*(F.sum(F.when(kind == wanted, margin)).alias(name) for name, wanted in kinds.items()))
         .dropna(how="all", subset=["counter_margin", "tie_break_margin"])
         .withColumn("outcome", outcome.otherwise("neither"))
     )

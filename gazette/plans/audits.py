@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gazette import manifest
-from gazette.operators import releases
+from gazette.operators import lineage, releases
 from gazette.operators.dcat_links import link_violations
 from gazette.sources.rdf import read_nodes
 from gazette.sources.tables import Source, open_tables
@@ -13,7 +13,8 @@ from gazette.workspace import stage
 def check_release_readback(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether the published copy of every release file equals the staged one."""
     pairs = releases.pair_copies(open_tables(spark, data_dir).release_files)
-    return pairs.select(*releases.FILE_KEY, releases.readback_status().alias("status"), "staged_sha256", "public_sha256")
+    status = releases.readback_status().alias("status")
+    return pairs.select(*releases.FILE_KEY, status, "staged_sha256", "public_sha256")
 
 
 def check_release_manifests(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -34,4 +35,4 @@ def check_dcat_links(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def release_lineage(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every release traced back through those it was built on, to the first one known."""
-    return releases.trace_lineage(releases.release_sources(open_tables(spark, data_dir).release_files))
+    return lineage.trace_lineage(lineage.release_sources(open_tables(spark, data_dir).release_files))

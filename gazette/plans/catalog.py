@@ -33,8 +33,16 @@ def provisional_issues(spark: SparkSession, data_dir: Source) -> DataFrame:
         .join(delivered, RESOURCE_KEY)
         .join(stored, RESOURCE_KEY, "left")
         .select(
-            *["topic", "label", "identifier", "title", "description", "publication_status", "is_current_issue"],
-            *["issued", "modified", "model"],
+            "topic",
+            "label",
+            "identifier",
+            "title",
+            "description",
+            "publication_status",
+            "is_current_issue",
+            "issued",
+            "modified",
+            "model",
             joined("attributes.name").alias("attribute_names"),
             "deliveries",
             is_true("in_catalog").alias("in_catalog"),
@@ -75,7 +83,8 @@ def carry_forward_licences(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The fields that only the catalog knows: licence and origin always, quality until new data arrives."""
     tables = open_tables(spark, data_dir)
     delivered = delivered_resources(tables.requests, tables.datasheets)
-    known = reconcile.join_series_terms(reconcile.known_resources(tables.catalog_entries, delivered), tables.catalog_entries)
+    entries = tables.catalog_entries
+    known = reconcile.join_series_terms(reconcile.known_resources(entries, delivered), entries)
     carried = reconcile.carried_fields()
     quality = carried.pop("quality_summary")
     fields = {
@@ -130,6 +139,11 @@ def resolve_file_names(spark: SparkSession, data_dir: Source) -> DataFrame:
     return addresses.file_names(tables.requests, tables.catalog_entries)
 
 
+def shared_download_names(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The download names that several entries share, so that a delivery for one would replace the other's file."""
+    return addresses.shared_names(open_tables(spark, data_dir).catalog_entries)
+
+
 def upsert_distributions(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The distributions of each dataset and issue: exactly three if it was delivered, else the stored ones."""
     tables = open_tables(spark, data_dir)
@@ -141,7 +155,10 @@ def upsert_distributions(spark: SparkSession, data_dir: Source) -> DataFrame:
         .select(
             *RESOURCE_KEY,
             (F.col("index") + 1).alias("position"),
-            *["file.format", "file.distribution_uri", "file.access_url", "file.download_url"],
+            "file.format",
+            "file.distribution_uri",
+            "file.access_url",
+            "file.download_url",
         )
     )
 
@@ -158,6 +175,18 @@ def series_representative(spark: SparkSession, data_dir: Source) -> DataFrame:
     )
 
 
+def published_resources(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """What the public sees: published datasets, and the published issues of published series, old ones included."""
+    return catalog.public_entries(open_tables(spark, data_dir).catalog_entries).select(
+        *RESOURCE_KEY,
+        "identifier",
+        "title",
+        is_true("is_current_issue").alias("is_current_issue"),
+        "modified",
+        "landing_page",
+    )
+
+
 def catalog_header(spark: SparkSession, data_dir: Source, run_date: datetime.date = DEFAULT_RUN_DATE) -> DataFrame:
     """One row with the catalog's date, publisher, agents and public counts."""
     tables = open_tables(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.operators import profiles
-from gazette.operators.cells import DeliveredFiles
+from gazette.operators.delivered_files import DeliveredFiles
 from gazette.operators.redeliveries import diff_redeliveries
 from gazette.operators.requests import SUBMISSION_ORDER
 from gazette.operators.resources import issue_resources

@@ -8,17 +8,17 @@ from gazette.functions.text import joined
 from gazette.operators import conformance, dcat
 from gazette.operators.addresses import office_uri
 from gazette.operators.catalog import public_entries
-from gazette.operators.skew import numbered
+from gazette.operators.skew import positions
 from gazette.operators.views import check_views
 from gazette.schemas import RESOURCE_KEY
 from gazette.sinks.rdf import export_dcat
-from gazette.sinks.transfers import write_catalog, write_offices, write_sheets
+from gazette.sinks.transfers import CATALOG_FILE, OFFICES_FILE, SHEETS_FILE, write_catalog, write_offices, write_sheets
 from gazette.sinks.versions import write_version
 from gazette.sinks.views import write_view_script
 from gazette.sources.tables import Source, open_tables
-from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices
+from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices, read_pages
 from gazette.sources.xml_elements import read_element_rows
-from gazette.workspace import concurrently, output_folder
+from gazette.workspace import concurrently, output_folder, stage
 
 
 def dcat_datasets(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -30,8 +30,18 @@ def dcat_datasets(spark: SparkSession, data_dir: Source) -> DataFrame:
 
     return dcat.dataset_records(public_entries(tables.catalog_entries), tables.settings).select(
         *RESOURCE_KEY,
-        *["export_id", "resource_uri", "title", "description", "issued", "modified"],
-        *["creator_name", "contact_name", "contact_email", "landing_page", "frequency_uri", "publisher_uri"],
+        "export_id",
+        "resource_uri",
+        "title",
+        "description",
+        "issued",
+        "modified",
+        "creator_name",
+        "contact_name",
+        "contact_email",
+        "landing_page",
+        "frequency_uri",
+        "publisher_uri",
         *(joined(name).alias(name) for name in ("theme_uris", "keywords")),
         joined(F.transform("periods", shown)).alias("periods"),
     )
@@ -76,56 +86,66 @@ def build_public_views(spark: SparkSession, data_dir: Source, output_dir: str |
 def exchange_catalog_xml(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Write the catalog to ``published-catalog.xtf`` and load it again, as another portal would."""
     tables = open_tables(spark, data_dir)
-    path = f"{output_folder(spark, output_dir, 'catalog')}/published-catalog.xtf"
+    path = f"{output_folder(spark, output_dir, 'catalog')}/{CATALOG_FILE}"
     written = write_catalog(tables.catalog_entries, tables.offices, tables.settings, path)
-    lists = {"keywords": "keywords", "attribute_names": "attributes.name", "download_urls": "distributions.download_url"}
     return load_catalog(spark, path if written else None).select(
         *RESOURCE_KEY,
-        *["sequence_no", "identifier", "title", "publication_status", "issued", "modified", "license_uri"],
+        "sequence_no",
+        "identifier",
+        "title",
+        "publication_status",
+        "issued",
+        "modified",
+        "license_uri",
         F.col("creator.name").alias("creator_name"),
         "structure_summary.object_count",
-        *(joined(values).alias(name) for name, values in lists.items()),
+        joined("keywords").alias("keywords"),
+        joined("attributes.name").alias("attribute_names"),
+        joined("distributions.download_url").alias("download_urls"),
     )
 
 
 def load_office_list(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Write the offices to ``offices.xtf``, load that file, and number its agents."""
     tables = open_tables(spark, data_dir)
-    path = f"{output_folder(spark, output_dir, 'offices')}/offices.xtf"
+    path = f"{output_folder(spark, output_dir, 'offices')}/{OFFICES_FILE}"
     write_offices(tables.offices, path)
-    return numbered(load_offices(spark, path), [], ["identifier"], "agent_no").select(
+    offices, _ = positions(stage(load_offices(spark, path), "offices"))
+    return offices.select(
         "identifier",
-        F.col("agent_no").cast("int"),
+        F.col("position").cast("int").alias("agent_no"),
         office_uri(F.col("identifier"), tables.settings).alias("office_uri"),
-        *["name", "abbreviation", "phone_number", "email", "office_at_web"],
+        "name",
+        "abbreviation",
+        "phone_number",
+        "email",
+        "office_at_web",
     )
 
 
 def validate_transfer_files(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Every departure from the metadata models, in the editors' sheet files and in both exported transfers.
 
-    ``origin`` is ``repository`` or ``export``; ``element_no`` counts a file's elements in document order.
+    ``origin`` is ``repository`` or ``export``; ``element_no`` counts a file's elements level by level.
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "transfers")
-    paths = {
-        conformance.SHEET_MODEL: f"{output_dir}/datasheets.xtf",
-        conformance.CATALOG_MODEL: f"{output_dir}/published-catalog.xtf",
-    }
     _, entry_count = concurrently(
         spark,
-        lambda: write_sheets(tables.datasheets, paths[conformance.SHEET_MODEL]),
-        lambda: write_catalog(tables.catalog_entries, tables.offices, tables.settings, paths[conformance.CATALOG_MODEL]),
+        lambda: write_sheets(tables.datasheets, f"{output_dir}/{SHEETS_FILE}"),
+        lambda: write_catalog(tables.catalog_entries, tables.offices, tables.settings, f"{output_dir}/{CATALOG_FILE}"),
     )
-    if not entry_count:
-        del paths[conformance.CATALOG_MODEL]
 
     def elements(origin: str, model: str, files: DataFrame) -> DataFrame:
         labelled = files.select(F.lit(origin).alias("origin"), F.lit(model).alias("model"), "file_path", "file_text")
         return read_element_rows(labelled, "file_text")
 
-    found = elements("repository", conformance.SHEET_MODEL, tables.sheet_files.where(F.col("file_path").rlike(SHEET_FILE)))
-    for model, path in paths.items():
-        name = F.regexp_extract("path", r"[^/]+\.xtf(?:/[^/]+)?\z", 0).alias("file_path")
-        pages = spark.read.format("binaryFile").load(path).select(name, F.col("content").alias("file_text"))
-        found = found.union(elements("export", model, pages))
+    def pages(name: str) -> DataFrame:
+        page_name = F.concat(F.lit(name), F.regexp_extract("path", r"/part-[0-9]+\.xtf\z", 0))
+        return read_pages(spark, f"{output_dir}/{name}").select(page_name, "content").toDF("file_path", "file_text")
+
+    sheet_files = tables.sheet_files.where(F.col("file_path").rlike(SHEET_FILE))
+    found = elements("repository", conformance.SHEET_MODEL, sheet_files)
+    found = found.union(elements("export", conformance.SHEET_MODEL, pages(SHEETS_FILE)))
+    if entry_count:
+        found = found.union(elements("export", conformance.CATALOG_MODEL, pages(CATALOG_FILE)))
     return conformance.conformance_violations(found)

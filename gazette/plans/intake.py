@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazette.functions.csv_fields import unescape
 from gazette.operators import cells, headers
-from gazette.operators.cells import RECORD_KEY, DeliveredFiles
 from gazette.operators.contracts import resolve_contracts, with_value_models
+from gazette.operators.delivered_files import RECORD_KEY, DeliveredFiles, count_data_records
 from gazette.operators.requests import SUBMISSION_ORDER, by_topic, delivered_resources
 from gazette.operators.skew import last_per_group
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY
-from gazette.sinks.tables import ROWS_PER_PART, column_statistics, write_deliveries
+from gazette.sinks.deliveries import column_statistics, workbook_statistics, write_deliveries
 from gazette.sinks.versions import write_version
+from gazette.sinks.workbook import MAX_ROWS
 from gazette.sources.tables import Source, Tables, open_tables
 from gazette.workspace import concurrently, output_folder, stage
 
@@ -49,7 +51,7 @@ def scan_delivered_csv(spark: SparkSession, data_dir: Source) -> DataFrame:
         *RECORD_KEY,
         "status",
         F.array_size("fields").alias("field_count"),
-        F.array_join("fields", "|").alias("field_values"),
+        unescape(F.array_join("fields", "|")).alias("field_values"),
     )
 
 
@@ -61,7 +63,9 @@ def check_csv_headers(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def type_delivered_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every cell converted to its declared type, with those marked that cannot be."""
-    return cells.typed_cells(delivered_files(open_tables(spark, data_dir)).cells())
+    typed = cells.with_values(delivered_files(open_tables(spark, data_dir)).cells())
+    failed = cells.fails_to_convert().alias("failed")
+    return typed.select(*RECORD_KEY, "position", *cells.VALUE_COLUMNS.values(), failed)
 
 
 def check_mandatory_values(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -82,14 +86,15 @@ def check_value_domains(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The single and composite key values that occur more than once within a delivery."""
-    return delivered_files(open_tables(spark, data_dir), with_models=True).repeated_keys().drop("key_value")
+    files = delivered_files(open_tables(spark, data_dir), with_models=True)
+    return files.repeated_keys(with_text=True).drop("key_value")
 
 
 def count_rows_and_columns(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The size of each dataset and issue: that of its latest delivery, else the one in the catalog."""
     tables = open_tables(spark, data_dir)
     delivered = delivered_resources(tables.requests, tables.datasheets)
-    sizes = cells.count_data_records(tables.csv_records).join(headers.read_headers(tables.csv_records), "delivery_id", "left")
+    sizes = count_data_records(tables.csv_records).join(headers.read_headers(tables.csv_records), "delivery_id", "left")
     latest = delivered.withColumnRenamed("last_delivery_id", "delivery_id").join(sizes, "delivery_id", "left")
     counted = F.struct(
         F.coalesce("object_count", F.lit(0)).alias("object_count"), F.array_size("names").alias("attribute_count")
@@ -111,12 +116,12 @@ def convert_csv_deliveries(spark: SparkSession, data_dir: Source, output_dir: st
     output_dir = output_folder(spark, output_dir, "converted")
     files = delivered_files(open_tables(spark, data_dir), with_models=True)
     violations = write_version(data_violations(files), f"{output_dir}/violations")
-    written = write_deliveries(faultless_layouts(files, violations), files.records, f"{output_dir}/tables", ["csv", "parquet"])
-    return column_statistics(written)
+    faultless = faultless_layouts(files, violations)
+    return column_statistics(write_deliveries(faultless, files.records, f"{output_dir}/tables", ["csv", "parquet"]))
 
 
 def export_workbooks(
-    spark: SparkSession, data_dir: Source, output_dir: str | None = None, max_rows: int = ROWS_PER_PART
+    spark: SparkSession, data_dir: Source, output_dir: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Write the latest usable delivery of each resource to ``<delivery_id>/data.xlsx``, and count its cells.
 
@@ -125,20 +130,11 @@ def export_workbooks(
     files = delivered_files(open_tables(spark, data_dir))
     usable = faultless_layouts(files, files.record_faults(["malformed", "type"]))
     latest = last_per_group(usable, RESOURCE_KEY, SUBMISSION_ORDER)
-    written = write_deliveries(latest, files.records, output_folder(spark, output_dir, "workbooks"), ["xlsx"], max_rows)
-    kinds = {
-        "text_cells": ["string"],
-        "number_cells": ["bigint", "double"],
-        "boolean_cells": ["boolean"],
-        "date_cells": ["date", "timestamp_ntz"],
-    }
-    filled, sheet_rows = F.col("row_count") - F.col("null_count"), F.max("row_count") + 1
-    workbooks = column_statistics(written).groupBy("delivery_id").agg(
-        F.when(sheet_rows > max_rows, "too_large").otherwise("written").alias("status"),
-        sheet_rows.alias("sheet_rows"),
-        F.max("position").alias("sheet_columns"),
-        *(F.sum(F.when(F.col("column_type").isin(types), filled).otherwise(0)).alias(name) for name, types in kinds.items()),
+    output_dir = output_folder(spark, output_dir, "workbooks")
+    written = write_deliveries(
+        latest, files.records, output_dir, ["xlsx"], records_per_part=max_rows - 1, write_parts=False
     )
+    workbooks = workbook_statistics(written, max_rows)
     return workbooks.join(files.layouts, "delivery_id").select(*RESOURCE_KEY, *workbooks.columns)
 
 

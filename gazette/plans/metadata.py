@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.functions.text import joined, size_of
-from gazette.operators import inventory, resources, sheets, themes
+from gazette.operators import contracts, inventory, resources, sheets, themes
 from gazette.operators.requests import by_topic, request_violations, sole_sheets
 from gazette.schemas import OPTIONAL_TEXTS, RESOURCE_KEY
-from gazette.sinks.transfers import write_sheets
+from gazette.sinks.transfers import SHEETS_FILE, write_sheets
 from gazette.sinks.versions import write_version
 from gazette.sources.tables import Source, Tables, open_tables
-from gazette.sources.transfers import load_sheets, read_sheet_files
+from gazette.sources.transfers import load_sheets, read_roots, read_sheet_files
+from gazette.sources.xml import Value
 from gazette.workspace import concurrently, output_folder, stage
 
 LISTS = {"keywords": "keywords", "attribute_names": "attributes.name", "issue_labels": "issues.issue_label"}
@@ -40,8 +41,14 @@ def scan_datasheet_files(spark: SparkSession, data_dir: Source, output_dir: str
         lambda: write_version(roots.where(~F.col("well_formed")).select("file_path"), f"{output_dir}/unreadable"),
     )
     return scanned.select(
-        *["file_path", "position", "is_series", "identifier", "title", "description"],
-        *["publication_status", "creator_ref"],
+        "file_path",
+        "position",
+        "is_series",
+        "identifier",
+        "title",
+        "description",
+        "publication_status",
+        "creator_ref",
         F.col("contact_point.email").alias("contact_email"),
         "modified",
         *shown_lists(*LISTS),
@@ -51,7 +58,8 @@ def scan_datasheet_files(spark: SparkSession, data_dir: Source, output_dir: str
 
 def check_sheet_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether each topic folder holds exactly one sheet, with one root that is named after the folder."""
-    return inventory.check_folders(read_sheet_files(open_tables(spark, data_dir).sheet_files, ["identifier"]))
+    roots = read_roots(open_tables(spark, data_dir).sheet_files, {"identifier": Value("identifier")})
+    return inventory.check_folders(roots)
 
 
 def check_delivery_requests(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -67,12 +75,33 @@ def check_incoming_sheets(spark: SparkSession, data_dir: Source) -> DataFrame:
     return sheets.sheet_violations(tables.incoming_sheets, tables.offices)
 
 
+def check_creator_refs(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The accepted sheets whose creator is not, or no longer, in the list of offices."""
+    tables = open_tables(spark, data_dir)
+    return sheets.unknown_creators(tables.datasheets, tables.offices)
+
+
+def check_model_agreement(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """The columns on which a resource's sheet and its value model disagree.
+
+    Such a resource has rules that are never applied or that no file can meet. This shows it before any delivery.
+    """
+    tables = open_tables(spark, data_dir)
+    return contracts.model_disagreements(resources.documented_resources(tables.datasheets), tables.value_models)
+
+
 def merge_datasheets(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Upsert the delivered sheets, each as a whole, into a new version of the table ``datasheets``."""
     path = f"{output_folder(spark, output_dir, 'merged')}/datasheets"
     merged = write_version(_merged(open_tables(spark, data_dir)), path)
     return by_topic(merged).select(
-        *["topic", "action", "delivery_id", "is_series", "title", "publication_status", "survey_method"],
+        "topic",
+        "action",
+        "delivery_id",
+        "is_series",
+        "title",
+        "publication_status",
+        "survey_method",
         *shown_lists(*LISTS),
     )
 
@@ -95,7 +124,13 @@ def datasheet_version_history(spark: SparkSession, data_dir: Source, output_dir:
     tables = open_tables(spark, data_dir)
     history = sheets.version_history(_offers(tables), tables.incoming_sheets, tables.datasheets)
     return write_version(history, f"{output_folder(spark, output_dir, 'history')}/sheet_history").select(
-        *["topic", "version_no", "delivery_id", "valid_from", "valid_to", "title", "publication_status"],
+        "topic",
+        "version_no",
+        "delivery_id",
+        "valid_from",
+        "valid_to",
+        "title",
+        "publication_status",
         size_of("issues").alias("issue_count"),
     )
 
@@ -111,8 +146,16 @@ def flatten_sheet_resources(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Datasets, series and issues in one table, with each issue completed from its series."""
     return resources.documented_resources(open_tables(spark, data_dir).datasheets).select(
         *RESOURCE_KEY,
-        *["identifier", "title", "description", "publication_status", "is_current_issue", "issued", "modified"],
-        *["creator_ref", "access_level", "accrual_periodicity"],
+        "identifier",
+        "title",
+        "description",
+        "publication_status",
+        "is_current_issue",
+        "issued",
+        "modified",
+        "creator_ref",
+        "access_level",
+        "accrual_periodicity",
         *OPTIONAL_TEXTS,
     )
 
@@ -150,10 +193,17 @@ def export_datasheet_files(
     spark: SparkSession, data_dir: Source, output_dir: str | None = None, topics: list[str] | None = None
 ) -> DataFrame:
     """Write the accepted sheets, or those of some topics, to ``datasheets.xtf`` and read them back."""
-    path = f"{output_folder(spark, output_dir, 'sheets')}/datasheets.xtf"
+    path = f"{output_folder(spark, output_dir, 'sheets')}/{SHEETS_FILE}"
     write_sheets(open_tables(spark, data_dir).datasheets, path, topics)
     return load_sheets(spark, path).select(
-        *["identifier", "basket_no", "basket_id", "object_id", "is_series", "title", "description", "modified"],
+        "identifier",
+        "basket_no",
+        "basket_id",
+        "object_id",
+        "is_series",
+        "title",
+        "description",
+        "modified",
         *shown_lists(*LISTS),
         size_of(F.flatten("issues.attributes")).alias("issue_attribute_count"),
     )

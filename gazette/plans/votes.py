@@ -8,7 +8,7 @@ from gazette.operators import vote_archive, vote_checks, vote_rows
 from gazette.operators.vote_conversion import POLLING, CheckedVoteFiles
 from gazette.operators.vote_rows import CIRCLE_KEY
 from gazette.sinks.versions import has_version, read_latest, write_version
-from gazette.sinks.vote_csv import write_vote_files
+from gazette.sinks.vote_csv import export_archive, write_vote_files
 from gazette.sources.tables import Source, open_tables
 from gazette.workspace import concurrently, output_folder, stage
 
@@ -22,6 +22,10 @@ def _circles(spark: SparkSession, data_dir: Source) -> DataFrame:
     return vote_rows.explode_circles(open_tables(spark, data_dir).vote_documents())
 
 
+def _parsed_circles(spark: SparkSession, data_dir: Source) -> DataFrame:
+    return vote_rows.with_parsed_values(_circles(spark, data_dir))
+
+
 def _checked(spark: SparkSession, data_dir: Source) -> CheckedVoteFiles:
     return CheckedVoteFiles(open_tables(spark, data_dir).vote_documents())
 
@@ -33,7 +37,7 @@ def scan_vote_headers(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def flatten_vote_results(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One row of raw texts per counting circle, together with those of its vote."""
-    return vote_rows.first_values(_circles(spark, data_dir)).select(*CIRCLE_KEY, *vote_rows.TEXT_FIELDS)
+    return _circles(spark, data_dir).select(*CIRCLE_KEY, *vote_rows.TEXT_FIELDS)
 
 
 def pick_voter_subtotals(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -43,7 +47,8 @@ def pick_voter_subtotals(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def type_vote_results(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each circle's day, counts, turnout and timestamps, parsed strictly."""
-    return vote_rows.typed_rows(vote_rows.first_values(_circles(spark, data_dir)))
+    circles = _parsed_circles(spark, data_dir)
+    return circles.select(*CIRCLE_KEY, "geschaeft_id", "gemeinde_bfs_nr", "parsed.*", "failed_fields")
 
 
 def check_vote_files(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -60,19 +65,19 @@ def check_parent_votes(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 def check_vote_fields(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The result fields that are missing, repeated or not of their form."""
-    checked = vote_checks.with_field_faults(vote_rows.first_values(_circles(spark, data_dir)))
+    checked = vote_checks.with_field_faults(_parsed_circles(spark, data_dir))
     return each_fault(checked, "field_faults").select(*CIRCLE_KEY, "fault.*")
 
 
 def check_ballot_balance(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The circles whose ballots or answers do not add up, or whose turnout exceeds 100 percent."""
-    checked = vote_checks.with_balance_faults(vote_rows.first_values(_circles(spark, data_dir)))
+    checked = vote_checks.with_balance_faults(_parsed_circles(spark, data_dir))
     return each_fault(checked, "balance_faults").select(*CIRCLE_KEY, "fault.*")
 
 
 def repeated_federal_ids(spark: SparkSession, data_dir: Source) -> DataFrame:
     """One warning per file in which a federal id is used more than once. It rejects nothing."""
-    return vote_checks.repeated_federal_ids(vote_checks.with_federal_repeats(_frames(spark, data_dir)))
+    return vote_checks.federal_id_warnings(vote_checks.with_federal_repeats(_frames(spark, data_dir)))
 
 
 def convert_vote_files(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
@@ -139,4 +144,4 @@ def publish_vote_dataset(spark: SparkSession, data_dir: Source, output_dir: str
 
 def export_vote_csv(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Write the archive as one sorted CSV file per sender and polling day, and return every record."""
-    return write_vote_files(open_tables(spark, data_dir).vote_archive, output_folder(spark, output_dir, "vote-csv"))
+    return export_archive(open_tables(spark, data_dir).vote_archive, output_folder(spark, output_dir, "vote-csv"))

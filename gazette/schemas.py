@@ -1,5 +1,7 @@
 """The fixed schemas of the portal's tables, as DDL."""
 
+from pyspark.sql.types import StructType
+
 RESOURCE_KEY = ["kind", "topic", "label"]
 DATASET, SERIES, ISSUE = "D", "S", "I"
 
@@ -36,7 +38,7 @@ CATALOG_ENTRY = f"""topic string, kind string, label string, {_DESCRIPTION},
     quality_summary struct<status string, errors string, validated_at string, report_url string>,
     distributions array<{DISTRIBUTION}>, publisher {AGENT}"""
 
-CATALOG_HEADER = f"""catalog_uri string, title string, description string, modified date,
+CATALOG_HEADER = f"""catalog_uri string, title string, description string, homepage string, modified date,
     publisher {AGENT}, agents array<{AGENT}>"""
 
 OFFICE = """identifier string, name string, abbreviation string, phone_number string, email string,
@@ -96,3 +98,7 @@ TABLES = {
     "vote_files": "file_id bigint, sender_id bigint, file_name string, received_at timestamp, file_text string",
     "vote_archive": "sender_id bigint, " + ", ".join(f"{name} {ddl}" for name, ddl in VOTE_RESULT.items()),
 }
+
+
+def column_names(ddl: str) -> list[str]:
+    return StructType.fromDDL(ddl).names

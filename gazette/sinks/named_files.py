@@ -2,12 +2,14 @@
 
 Spark's writers choose their own file names and need one schema for all files. Here rows are shuffled
 and sorted by file, and each task streams its files to the shared file system. No task writes more than
-a bounded number of rows to one file: beyond that the name becomes a folder of numbered parts, each a
-complete file of the same format.
+a bounded number of rows to one file. Beyond that a file is split into parts, each complete in itself.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+import posixpath
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -16,42 +18,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Writes one file from its name and its sorted rows, and returns one row that describes it.
-FileWriter = Callable[[str, Iterator[pa.RecordBatch]], dict]
+from gazette.files import PARTS_FOLDER, PARTS_POINTER, Folder
+from gazette.functions.text import ColumnOrName, column
 
+# The part number of a file that is not split. Real parts count from 1.
+WHOLE = 0
 
-def part_name(row_index: Column, rows_per_part: int) -> Column:
-    """The name, without an ending, of the part that holds a row. Names sort in the order of their rows."""
-    return F.format_string("part-%012d", F.floor(row_index / rows_per_part))
+# Writes one file or part from its key and its sorted rows, and returns what it has to report.
+GroupWriter = Callable[[dict, Iterator[pa.RecordBatch]], dict]
 
 
-def arrange(rows: DataFrame, *order: str) -> DataFrame:
-    """Bring the rows of each ``file`` together and into order."""
-    return rows.repartition("file").sortWithinPartitions("file", *order)
+def part_of(row_no: ColumnOrName, rows_per_part: int) -> Column:
+    """The part that holds a row, where both count from 1."""
+    return F.greatest(F.ceil(column(row_no) / rows_per_part), F.lit(1))
 
 
-def write_each(arranged: DataFrame, write: FileWriter, ddl: str) -> DataFrame:
-    """One row per file from ``write``. The files are written when the result is computed."""
-    schema = StructType.fromDDL(ddl)
+class NamedFiles:
+    """The files of one run below a folder.
+
+    Parts go to folders that no other run uses, so a reader sees either all old parts or all new ones.
+    """
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        self._run = uuid.uuid4()
+
+    def stored_name(self, name: str, part: int) -> str:
+        if part == WHOLE:
+            return name
+        part_name = f"part-{part:012}{posixpath.splitext(name)[1]}"
+        return posixpath.join(posixpath.dirname(name), PARTS_FOLDER, self._parts_id(name), part_name)
+
+    def point_to_parts(self, name: str) -> None:
+        """Make the parts the content of ``name``, once all of them are written."""
+        self.folder.write_text(name, PARTS_POINTER % self._parts_id(name))
+
+    def point_each_to_parts(self, names: DataFrame) -> None:
+        if not names.isEmpty():
+            names.distinct().foreach(lambda row: self.point_to_parts(*row))
+
+    def _parts_id(self, name: str) -> str:
+        return uuid.uuid5(self._run, name).hex
+
+
+def write_groups(arranged: DataFrame, key: Sequence[str], write: GroupWriter, report_ddl: str = "") -> DataFrame:
+    """Hand each run of rows with the same ``key`` to ``write``, and return the keys with its reports.
+
+    The rows must be partitioned and sorted by the key. Files are written when the result is computed.
+    """
+    schema = StructType([*arranged.select(*key).schema, *(StructType.fromDDL(report_ddl) if report_ddl else [])])
     arrow_schema = to_arrow_schema(schema)
 
+    def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, pa.RecordBatch]]:
+        for batch in batches:
+            ends = {end for name in key for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+            for start, end in pairwise([0, *sorted(ends)]):
+                yield {name: batch[name][start].as_py() for name in key}, batch.slice(start, end - start)
+
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = groupby(_runs(batches), key=lambda run: run[0])
-        written = [write(name, (rows for _, rows in runs)) for name, runs in files]
-        yield pa.RecordBatch.from_pylist(written, arrow_schema)
+        groups = groupby(runs(batches), itemgetter(0))
+        reports = [group | write(group, map(itemgetter(1), pieces)) for group, pieces in groups]
+        yield pa.RecordBatch.from_pylist(reports, arrow_schema)
 
     return arranged.mapInArrow(write_partition, schema)
 
 
-def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
-    """Cut batches wherever the file changes."""
-    for batch in batches:
-        runs = pc.run_end_encode(batch["file"])
-        ends = runs.run_ends.to_pylist()
-        for name, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-            yield name, batch.slice(start, end - start)
-
-
-def as_lines(texts: pa.Array) -> bytes:
-    """Texts as UTF-8, each followed by a line feed."""
-    return ("\n".join(texts.to_numpy(zero_copy_only=False)) + "\n").encode() if len(texts) else b""
+def as_lines(texts: pa.Array) -> str:
+    """The texts one after another, each followed by a line feed."""
+    return "\n".join([*texts.to_numpy(zero_copy_only=False), ""])

@@ -1,27 +1,31 @@
 """Vote results in the portal's CSV format: one sorted file per sender and polling day."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazette.files import Folder
 from gazette.functions.csv_fields import join_record, quote_if_needed
 from gazette.functions.values import wall_clock
 from gazette.operators.headers import HEADER_RECORD
-from gazette.operators.skew import numbered
+from gazette.operators.skew import TASK_ROWS, largest_group, numbered
+from gazette.operators.vote_conversion import POLLING
 from gazette.schemas import VOTE_RESULT
-from gazette.sinks.tables import ROWS_PER_PART, write_tables
+from gazette.sinks.named_files import WHOLE, NamedFiles, part_of, write_groups
+from gazette.sinks.table_files import RECORDS_PER_PART, table_writer
 from gazette.workspace import stage
 
 FILE_PREFIX = "abstimmungsresultate_"
+RECORD_ORDER = ["geschaeft_id", "gemeinde_bfs_nr"]
+ALL_COLUMNS = tuple(VOTE_RESULT)
 
 # Instants are printed at this offset all year round, and percentages without trailing zeros.
 OFFSET = "+01:00"
 PERCENTAGE_FORMAT = "0.################"
 
-# How the columns that a delivery could not declare as they are go into Parquet.
-FILE_TYPES = {"decimal(5,2)": "double", "timestamp": "string"}
-
 
 def _field(name: str) -> Column:
     value = F.col(name)
@@ -36,34 +40,78 @@ def _field(name: str) -> Column:
             return value.cast("string")
 
 
+def _with_record_text(results: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return results.withColumn("record_text", join_record([_field(name) for name in columns]))
+
+
+def _base_name() -> Column:
+    return F.concat(F.lit(FILE_PREFIX), F.col("abstimmungstag").cast("string"))
+
+
+def _numbered_in_parts(records: DataFrame, largest_day: int, records_per_part: int) -> DataFrame:
+    """Add ``record_no`` and ``part``, splitting only the days that have too many records."""
+    records = stage(numbered(records, POLLING, RECORD_ORDER, "record_no", largest_day), "vote-records")
+    if largest_day <= records_per_part:
+        return records.withColumn("part", F.lit(WHOLE))
+    too_large = records.where(F.col("record_no") == records_per_part + 1).select(*POLLING, F.lit(True).alias("split"))
+    part = F.when(F.col("split"), part_of("record_no", records_per_part)).otherwise(WHOLE)
+    return records.join(stage(too_large, "large-days"), POLLING, "left").withColumn("part", part)
+
+
+def _write(records: DataFrame, output_dir: str, columns: Sequence[str], formats: Collection[str]) -> None:
+    files = NamedFiles(Folder.at(records.sparkSession, output_dir))
+    typed_columns = [] if set(formats) == {"csv"} else list(columns)
+
+    def write(key: dict, pieces: Iterator[pa.RecordBatch]) -> dict:
+        names = {file_format: f"{key['stem']}.{file_format}" for file_format in formats}
+        stored = {file_format: files.stored_name(name, key["part"]) for file_format, name in names.items()}
+        first = next(pieces)
+        with table_writer(files.folder, stored, ";".join(columns), first.select(typed_columns).schema) as append:
+            for piece in chain([first], pieces):
+                append(piece["record_text"], piece.select(typed_columns))
+        return {"names": list(names.values())}
+
+    stem = F.concat_ws("/", "sender_id", _base_name()).alias("stem")
+    arranged = (
+        records.repartition(*POLLING, "part")
+        .sortWithinPartitions(*POLLING, "part", *RECORD_ORDER)
+        .select(stem, "part", "record_text", *typed_columns)
+    )
+    written = stage(write_groups(arranged, ["stem", "part"], write, "names array<string>"), "written")
+    files.point_each_to_parts(written.where(F.col("part") != WHOLE).select(F.explode("names")))
+
+
 def write_vote_files(
     results: DataFrame,
     output_dir: str,
-    columns: Sequence[str] = tuple(VOTE_RESULT),
+    columns: Sequence[str] = ALL_COLUMNS,
     formats: Collection[str] = ("csv",),
-    rows_per_part: int = ROWS_PER_PART,
-) -> DataFrame:
-    """Write ``<sender_id>/abstimmungsresultate_<day>.csv``, replacing the files of these days and no others.
+    records_per_part: int = RECORDS_PER_PART,
+) -> None:
+    """Write ``<sender_id>/abstimmungsresultate_<day>.<format>``, replacing these days' files and no others.
 
-    Copies of a result are written once. Returns every record, headers included, as
-    ``(sender_id, file_name, record_no, record_text)``.
+    Results must not repeat. They are shuffled once, unless a day is so large that it has to be split.
     """
-    file_key, order = ["sender_id", "abstimmungstag"], ["geschaeft_id", "gemeinde_bfs_nr"]
-    texts = results.select(*file_key, *order, join_record([_field(name) for name in columns]).alias("record_text"))
-    records = stage(numbered(texts.distinct(), file_key, order, "record_no").drop(*order), "vote-records")
-
-    base_name = F.concat(F.lit(FILE_PREFIX), F.col("abstimmungstag").cast("string"))
-    types = [FILE_TYPES.get(VOTE_RESULT[name], VOTE_RESULT[name]) for name in columns]
-    oversized = records.where(F.col("record_no") == rows_per_part).select(*file_key, F.lit(True).alias("is_split"))
-    placed = records.join(oversized, file_key, "left").withColumns(
-        {"is_split": F.isnotnull("is_split"), "stem": F.concat_ws("/", "sender_id", base_name)}
-    )
-    header = F.lit(";".join(columns))
-    layout = F.arrays_zip(F.lit(list(columns)).alias("name"), F.lit(types).alias("type"))
-    is_first = F.col("record_no") == 1
-    headers = placed.where(is_first).select("stem", header.alias("header_text"), layout.alias("columns"))
-    write_tables(headers, placed, output_dir, formats, rows_per_part)
-
-    header_records = records.where(is_first).withColumns({"record_no": F.lit(HEADER_RECORD), "record_text": header})
-    file_name = F.concat(base_name, F.lit(".csv")).alias("file_name")
-    return records.union(header_records).select("sender_id", file_name, "record_no", "record_text")
+    records = _with_record_text(results.select("sender_id", *columns), columns)
+    if (largest_day := largest_group(results, POLLING)) > records_per_part:
+        _write(_numbered_in_parts(records, largest_day, records_per_part), output_dir, columns, formats)
+    else:
+        _write(records.withColumn("part", F.lit(WHOLE)), output_dir, columns, formats)
+
+
+def export_archive(archive: DataFrame, output_dir: str, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+    """Write the CSV files of an archive, with copies of a result once, and return all their records.
+
+    The result has ``(sender_id, file_name, record_no, record_text)``, where record 0 is the header.
+    """
+    largest_day = largest_group(archive, POLLING)
+    # With small days, this one shuffle also serves to drop the copies and to number the records.
+    shared_out = archive.repartition(*POLLING, *(RECORD_ORDER if largest_day > TASK_ROWS else []))
+    texts = _with_record_text(shared_out, ALL_COLUMNS).select(*POLLING, *RECORD_ORDER, "record_text")
+    records = _numbered_in_parts(texts.distinct(), largest_day, records_per_part)
+    _write(records, output_dir, ALL_COLUMNS, ["csv"])
+
+    header = {"record_no": F.lit(HEADER_RECORD), "record_text": F.lit(";".join(ALL_COLUMNS))}
+    headers = records.where(F.col("record_no") == 1).withColumns(header)
+    file_name = F.concat(_base_name(), F.lit(".csv")).alias("file_name")
+    return records.union(headers).select("sender_id", file_name, "record_no", "record_text")

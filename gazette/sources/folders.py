@@ -1,46 +1,48 @@
-"""Folders of raw files, read into the same shapes as the tables of sheet files, vote files and records."""
+"""Folders of raw documents, read into the shapes of the portal's tables."""
 
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazette import schemas
 from gazette.files import Folder
-from gazette.functions.csv_fields import FIELD, QUOTED_TEXT
-from gazette.functions.text import matches
-from gazette.operators.skew import numbered, running_sums
-from gazette.sources.transfers import SHEET_FILE
+from gazette.sources.transfers import SHEET_FILE, read_sheet_files
+from gazette.sources.value_models import MODEL_FILE, read_value_models
 from gazette.workspace import stage
 
 FILES_PER_TASK = 1000
+XML_FILE = r"(?i)\.xml\z"
 
 
 def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
-    """``(file_path, modified_at, file_text)`` for every file below ``path``, empty ones included.
+    """``(file_path, modified_at, file_text)`` for every file below ``path``.
 
-    Only files whose path holds the pattern ``wanted`` are opened, as bytes. Tasks list the top-level
-    folders and then share the files out, so one large folder is not read by one task.
+    Unlike with Spark's file sources, empty files are included, because they are faults to report. Only files
+    whose path holds the pattern ``wanted`` are opened, as bytes. Tasks list the top-level folders and then
+    share the files out, so one large folder is not read by one task.
     """
     folder = Folder.at(spark, path)
-    top_folders = [name for name, info in folder.entries() if not info.is_file]
 
     def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for below in (name for batch in batches for name in batch["below"].to_pylist()):
-            files = [(name, info.mtime_ns) for name, info in folder.entries(below, bool(below)) if info.is_file]
-            if files:
-                yield pa.record_batch([list(values) for values in zip(*files)], names=["file_path", "nanos"])
+            found = folder.entries(below, recursive=bool(below))
+            if files := [{"file_path": name, "micros": info.mtime_ns // 1000} for name, info in found if info.is_file]:
+                yield pa.RecordBatch.from_pylist(files)
 
     @F.arrow_udf("binary")
     def content(names: pa.Array) -> pa.Array:
         return pa.array([name and b"".join(folder.blocks(name)) for name in names.to_pylist()], pa.binary())
 
+    top_folders = [(name,) for name, info in folder.entries() if not info.is_file]
+    starts = spark.createDataFrame([("",), *top_folders], "below string")
+    listed = stage(starts.mapInArrow(list_files, "file_path string, micros bigint"), "listing")
+    tasks = max(spark.sparkContext.defaultParallelism, listed.count() // FILES_PER_TASK)
     name = F.col("file_path")
-    starts = spark.createDataFrame([(below,) for below in ["", *top_folders]], "below string")
-    listed = stage(starts.mapInArrow(list_files, "file_path string, nanos bigint"), "listing")
-    return listed.repartition(max(spark.sparkContext.defaultParallelism, listed.count() // FILES_PER_TASK), name).select(
+    return listed.repartition(tasks, name).select(
         name,
-        F.timestamp_micros(F.expr("nanos div 1000")).alias("modified_at"),
+        F.timestamp_micros("micros").alias("modified_at"),
         content(F.when(name.rlike(wanted), name)).alias("file_text"),
     )
 
@@ -50,77 +52,35 @@ def read_sheet_folder(spark: SparkSession, path: str) -> DataFrame:
     return read_files(spark, path, SHEET_FILE).select("file_path", "file_text")
 
 
+def read_model_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The table models anywhere below ``path`` as rows of ``value_models``."""
+    return read_value_models(read_files(spark, path, MODEL_FILE).dropna())
+
+
+def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Sheet files named ``<delivery_id>.xtf`` or ``.xml`` as rows of ``incoming_sheets``.
+
+    A file that is damaged or has a false date gives no sheet, which rejects its delivery.
+    """
+    delivery_id = F.regexp_extract("file_path", r"\A([0-9]+)\.[^.]+\z", 1).try_cast("bigint")
+    sheets = read_sheet_files(read_sheet_folder(spark, path)).withColumn("delivery_id", delivery_id)
+    usable = sheets.where(F.isnotnull("delivery_id") & ~F.col("has_false_date"))
+    return usable.select(*schemas.column_names(schemas.TABLES["incoming_sheets"]))
+
+
 def read_vote_folder(spark: SparkSession, path: str) -> DataFrame:
     """XML files as rows of ``vote_files``.
 
     A file's id is a hash of its path and its sender the number of its top folder, or 0 without one.
     It counts as received when it was last modified.
     """
-    xml_file, name = r"(?i)\.xml\z", F.col("file_path")
+    name = F.col("file_path")
     sender = F.regexp_extract(name, r"\A([0-9]+)/", 1).try_cast("bigint")
-    return read_files(spark, path, xml_file).where(name.rlike(xml_file)).select(
+    files = read_files(spark, path, XML_FILE).where(name.rlike(XML_FILE))
+    return files.select(
         F.shiftrightunsigned(F.xxhash64(name), 1).alias("file_id"),
         F.coalesce(sender, F.lit(0)).alias("sender_id"),
         name.alias("file_name"),
         F.col("modified_at").alias("received_at"),
         "file_text",
     )
-
-
-def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 files named ``<delivery_id>.csv`` as rows of ``csv_records``, numbered from 0.
-
-    Spark's multi-line CSV mode gives each file to one task. Here files are split at line ends, and the
-    lines of a quoted field are put together afterwards, so a file of any size is read in parallel.
-    """
-    delivery_id = F.regexp_extract("_metadata.file_name", r"\A([0-9]+)\.csv\z", 1).try_cast("bigint")
-    lines = (
-        spark.read.text(str(path), lineSep="\n", pathGlobFilter="*.csv")
-        .select(
-            delivery_id.alias("delivery_id"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("in_split"),
-            F.col("value").alias("line"),
-        )
-        .where(F.isnotnull("delivery_id"))
-    )
-    records = _join_quoted_lines(lines, ["split", "in_split"])
-    counted = numbered(records, ["delivery_id"], ["line_no"], "record_no")
-    return counted.select("delivery_id", (F.col("record_no") - 1).alias("record_no"), "record_text")
-
-
-def _join_quoted_lines(lines: DataFrame, order: list[str]) -> DataFrame:
-    """``(delivery_id, line_no, record_text)`` from ordered lines.
-
-    A mark is a line that cannot lie wholly inside a quoted field. A record of several lines runs from a
-    mark that opens a field to the very next mark, if that closes it. Any other line is a record alone,
-    so a quote that is never closed spoils only its own line.
-    """
-    opening, closing = f'(?:{FIELD};)*+"{QUOTED_TEXT}', f'{QUOTED_TEXT}"'
-    is_mark = ~matches("line", f"{QUOTED_TEXT}|{closing};{opening}")
-    counted = running_sums(lines, ["delivery_id"], order, line_no=F.lit(1), mark_no=is_mark.cast("int"))
-    lines = stage(counted.drop(*order).withColumn("is_mark", is_mark), "lines")
-
-    mark, mark_no = ["delivery_id", "mark_no"], F.col("mark_no")
-    openers = lines.where(F.col("is_mark") & matches("line", opening)).select(*mark)
-    closers = lines.where(F.col("is_mark") & matches("line", f"{closing}(?:;{FIELD})*+\r?"))
-    candidates = openers.join(closers.withColumn("mark_no", mark_no - 1), mark, "left_semi")
-    # A line that could both close and open does whichever comes first, so in a run of
-    # consecutive candidates every other one counts.
-    runs = numbered(candidates, ["delivery_id"], ["mark_no"], "n").withColumn("run", mark_no - F.col("n"))
-    firsts = runs.groupBy("delivery_id", "run").agg(F.min("mark_no").alias("first"))
-    spans = runs.join(firsts, ["delivery_id", "run"]).where((mark_no - F.col("first")) % 2 == 0)
-
-    def member(offset: int, marked: bool) -> Column:
-        return F.struct((mark_no + offset).alias("mark_no"), F.lit(marked).alias("is_mark"))
-
-    members = spans.select(
-        "delivery_id", mark_no.alias("span"), F.inline(F.array(member(0, True), member(0, False), member(1, True)))
-    )
-    placed = lines.join(members, [*mark, "is_mark"], "left")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
-    joined = placed.where(F.isnotnull("span")).groupBy("delivery_id", "span")
-    whole = placed.where(F.isnull("span")).select("delivery_id", "line_no", "line").union(
-        joined.agg(F.min("line_no"), F.array_join(in_order["line"], "\n")).drop("span")
-    )
-    return whole.select("delivery_id", "line_no", F.regexp_replace("line", r"\r\z", "").alias("record_text"))

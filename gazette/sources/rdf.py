@@ -1,36 +1,30 @@
 """The nodes of DCAT documents in RDF/XML, as far as the links between them go."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.sources.xml import Group, read_documents, read_elements
+from gazette.sources.xml import Attribute, Each, First, Name, read_documents
 
-LINK = {"resource": "@resource"}
-NODES = Group(
-    "Catalog|Dataset|Organization",
-    {"about": "@about", "publishers": Group("publisher", LINK), "links": Group("dataset", LINK)},
-)
-
-
-def _uri(occurrences: Column | str) -> Column:
-    return F.coalesce(F.get(occurrences, 0), F.lit(""))
-
-
-def _as_nodes(raw: DataFrame) -> DataFrame:
-    links = {name: F.transform(f"{name}.resource", lambda found: _uri(found)) for name in ("publishers", "links")}
-    return raw.withColumns({"about": _uri("about")} | links)
+LINK = {"resource": Attribute("resource")}
+NODE = {
+    "tag": Name(),
+    "about": Attribute("about"),
+    "publishers": Each("publisher", LINK),
+    "links": Each("dataset", LINK),
+}
 
 
 def read_nodes(files: DataFrame, content: str) -> DataFrame:
     """One row per child of each document's root, with ``tag``, ``about``, ``publishers`` and ``links``.
 
-    A document without nodes keeps one row, which says whether it was ``well_formed``.
+    An absent URI is ''. A document without nodes keeps one row, which says whether it was ``well_formed``.
     """
-    documents = read_documents(files, content, Group("*", {"nodes": NODES})).drop("tag")
-    return _as_nodes(documents.select("*", F.inline_outer("nodes")).drop("nodes"))
-
-
-def read_exported_nodes(spark: SparkSession, path: str) -> DataFrame:
-    """The same rows for a written export of any size, with the name of each page in ``file``."""
-    nodes = read_elements(spark, path, Group(f"RDF/{NODES.path}", NODES.fields))
-    return _as_nodes(nodes).withColumn("well_formed", F.lit(True))
+    root = First("*", {"nodes": Each("Catalog|Dataset|Organization", NODE)})
+    documents = read_documents(files, content, root, with_attributes=True)
+    nothing = F.lit("")
+    uris = {
+        name: F.transform(f"{name}.resource", lambda resource: F.coalesce(resource, nothing))
+        for name in ("publishers", "links")
+    }
+    nodes = documents.select("*", F.inline_outer("nodes")).drop("nodes", "has_root")
+    return nodes.withColumns(uris | {"about": F.coalesce("about", nothing)})

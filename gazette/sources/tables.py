@@ -41,7 +41,11 @@ class Tables:
     vote_archive = _table("vote_archive")
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, vote_namespaces: dict[str, str] = NAMESPACES, **replacements: DataFrame
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        vote_namespaces: dict[str, str] = NAMESPACES,
+        **replacements: DataFrame,
     ):
         if unknown := replacements.keys() - schemas.TABLES.keys():
             raise ValueError(f"Unknown tables: {sorted(unknown)}")

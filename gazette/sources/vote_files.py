@@ -1,8 +1,8 @@
-"""Vote-result XML as one nested row per file."""
+"""Vote-result XML as one nested row per file: the file lists its ``entries``, and each entry its ``circles``."""
 
 from pyspark.sql import DataFrame
 
-from gazette.sources.xml import Group, read_documents
+from gazette.sources.xml import Count, Each, First, Layout, Value, read_documents
 
 # The namespaces of a result delivery: its own, that of its header and that of a domain of influence.
 NAMESPACES = {
@@ -18,62 +18,90 @@ ECH_NAMESPACES = {
     "domain": "http://www.ech.ch/xmlns/eCH-0155/5",
 }
 
+
+def count_of(name: str) -> str:
+    """The name of the field that says how often the element behind a value occurs."""
+    return f"{name}_count"
+
+
+def _counted(**paths: str) -> Layout:
+    """Values whose elements may occur only once, each with its number of occurrences."""
+    values = {name: Value(path) for name, path in paths.items()}
+    return values | {count_of(name): Count(path) for name, path in paths.items()}
+
+
+DELIVERY = {
+    "message_id": Value("deliveryHeader/header:messageId"),
+    "message_date": Value("deliveryHeader/header:messageDate"),
+    "test_flag": Value("deliveryHeader/header:testDeliveryFlag"),
+    "base_count": Count("voteBaseDelivery"),
+    **_counted(polling_day="voteBaseDelivery/pollingDay", declared_entries="voteBaseDelivery/numberOfEntries"),
+}
+
 VOTE = {
-    "geschaeft_id": "voteIdentification",
-    "hauptgeschaeft_id": "mainVoteIdentification",
-    "polling_day": "pollingDay",
-    "geschaeftstyp_code": "voteSubType",
-    "ebene_code": "domainOfInfluence/domain:domainOfInfluenceType",
-    "einflussbereich_id": "domainOfInfluence/domain:domainOfInfluenceIdentification",
-    "other_ids": Group("otherIdentification", {"name": "idName", "id": "id"}),
-    "titles": Group("voteTitleInformation", {"language": "language", "title": "voteTitle", "short": "voteTitleShort"}),
+    "untrimmed_id": First("voteIdentification"),
+    "polling_day": Value("pollingDay"),
+    "other_ids": Each("otherIdentification", {"name": Value("idName"), "id": Each("id")}),
+    "titles": Each(
+        "voteTitleInformation",
+        {"language": Value("language"), "title": Each("voteTitle"), "short": Each("voteTitleShort")},
+    ),
+}
+
+ENTRY = {
+    "votes": Each("vote", VOTE),
+    "untrimmed_vote_ids": Each("vote/voteIdentification|mainVoteIdentification"),
+    "untrimmed_circle_ids": Each("countingCircleInfo/countingCircle/countingCircleId"),
+    **_counted(
+        geschaeft_id="vote/voteIdentification",
+        hauptgeschaeft_id="vote/mainVoteIdentification",
+        geschaeftstyp_code="vote/voteSubType",
+        ebene_code="vote/domainOfInfluence/domain:domainOfInfluenceType",
+        einflussbereich_id="vote/domainOfInfluence/domain:domainOfInfluenceIdentification",
+    ),
 }
 
 CIRCLE = {
-    "descriptions": Group("countingCircle", {}),
-    "results": Group("resultData", {}),
-    "gemeinde_bfs_nr": "countingCircle/countingCircleId",
+    "untrimmed_id": First("countingCircle/countingCircleId"),
+    "description_count": Count("countingCircle"),
+    "result_count": Count("resultData"),
 }
 
 RESULT = {
-    "gemeinde_name": "countingCircle/countingCircleName",
-    "auszaehlkreis_code": "countingCircle/domainOfInfluenceType",
-    "fully_counted_code": "resultData/fullyCountedTrue",
-    "freigegeben_am": "resultData/releasedTimeStamp",
-    "gesperrt_am": "resultData/lockoutTimeStamp",
-    "stimmbeteiligung_prozent": "resultData/voterTurnout",
-    "stimmberechtigte": "resultData/countOfVotersInformation/countOfVotersTotal",
-    "subtotals": Group(
+    "subtotals": Each(
         "resultData/countOfVotersInformation/subtotalInfo",
-        {"voter_type": "voterType", "sex": "sex", "voters": "countOfVoters"},
+        _counted(voter_type="voterType", sex="sex", voters="countOfVoters"),
+    ),
+    **_counted(
+        gemeinde_bfs_nr="countingCircle/countingCircleId",
+        gemeinde_name="countingCircle/countingCircleName",
+        auszaehlkreis_code="countingCircle/domainOfInfluenceType",
+        fully_counted_code="resultData/fullyCountedTrue",
+        freigegeben_am="resultData/releasedTimeStamp",
+        gesperrt_am="resultData/lockoutTimeStamp",
+        stimmbeteiligung_prozent="resultData/voterTurnout",
+        stimmberechtigte="resultData/countOfVotersInformation/countOfVotersTotal",
+        stimmrechtsausweise_urne="resultData/votingCardInformationType/countOfVotingCardsReceivedInBallotbox",
+        stimmrechtsausweise_brieflich="resultData/votingCardInformationType/countOfVotingCardsReceivedByMail",
+        stimmzettel_eingegangen="resultData/receivedVotes",
+        stimmzettel_ungueltig="resultData/receivedInvalidVotes",
+        stimmzettel_leer="resultData/receivedEmptyVotes",
+        stimmzettel_gueltig="resultData/receivedValidVotes",
+        yes_votes="resultData/countOfYesVotes",
+        no_votes="resultData/countOfNoVotes",
+        stimmen_ohne_antwort="resultData/countOfVotesWithoutAnswer",
     ),
-    "stimmrechtsausweise_urne": "resultData/votingCardInformationType/countOfVotingCardsReceivedInBallotbox",
-    "stimmrechtsausweise_brieflich": "resultData/votingCardInformationType/countOfVotingCardsReceivedByMail",
-    "stimmzettel_eingegangen": "resultData/receivedVotes",
-    "stimmzettel_ungueltig": "resultData/receivedInvalidVotes",
-    "stimmzettel_leer": "resultData/receivedEmptyVotes",
-    "stimmzettel_gueltig": "resultData/receivedValidVotes",
-    "yes_votes": "resultData/countOfYesVotes",
-    "no_votes": "resultData/countOfNoVotes",
-    "stimmen_ohne_antwort": "resultData/countOfVotesWithoutAnswer",
 }
 
 
 def read_vote_documents(
     files: DataFrame, *, with_results: bool = True, namespaces: dict[str, str] = NAMESPACES
 ) -> DataFrame:
-    """Parse the ``file_text`` of each file; every field is the list of all its raw occurrences.
+    """Parse the ``file_text`` of each file. A file with a DOCTYPE counts as not well-formed.
 
     Checks of the file as a whole need no counts, and run faster with ``with_results`` off.
     """
-    circles = Group("countingCircleInfo", CIRCLE | RESULT if with_results else CIRCLE)
-    delivery = {
-        "message_id": "deliveryHeader/header:messageId",
-        "message_date": "deliveryHeader/header:messageDate",
-        "test_flag": "deliveryHeader/header:testDeliveryFlag",
-        "bases": Group("voteBaseDelivery", {}),
-        "polling_day": "voteBaseDelivery/pollingDay",
-        "declared_entries": "voteBaseDelivery/numberOfEntries",
-        "entries": Group("voteBaseDelivery/voteInfo", {"votes": Group("vote", VOTE), "circles": circles}),
-    }
-    return read_documents(files, "file_text", Group("delivery", delivery), namespaces=namespaces, allow_doctype=False)
+    circles = Each("countingCircleInfo", CIRCLE | RESULT if with_results else CIRCLE)
+    entries = Each("voteBaseDelivery/voteInfo", ENTRY | {"circles": circles})
+    root = First("delivery", DELIVERY | {"entries": entries})
+    return read_documents(files, "file_text", root, namespaces=namespaces, allow_doctype=False)

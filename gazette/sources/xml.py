@@ -1,237 +1,130 @@
 """Turn XML into nested columns, leaving every decision about the content to Spark.
 
 Spark's XML reader ignores namespace URIs, keeps only the last of repeated elements and tolerates
-damaged documents, and each of these is a fault that must be reported. This reader returns for every
-requested path the list of all its matches, untrimmed and in document order.
+damaged documents, and each of these is a fault that must be reported. So tasks parse the documents
+and gather the fields that a ``Layout`` asks for.
+
+The steps of a path are separated by ``/``. A step may list alternatives with ``|``, and ``*`` is any name.
 """
 
-import xml.etree.ElementTree as ET
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
-from typing import BinaryIO
+from typing import Protocol
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from gazette.functions.text import WHITE_SPACE
+from gazette.sources.xml_forest import Forest, Nodes, parse, sized_batches
+
 
-from gazette.files import Folder
+class Field(Protocol):
+    def read(self, nodes: Nodes) -> pa.Array:
+        """One value for each of the nodes."""
 
-DOCUMENTS_PER_BATCH = 64
-ELEMENTS_PER_BATCH = 512
 
-# Stands for a character that XML cannot hold; other parsers skip it.
-CHARACTER_INSTRUCTION = "<?char %d?>"
+Layout = dict[str, Field]
 
 
 @dataclass(frozen=True)
-class Group:
-    """Elements that are read as structs of ``fields``, with the element's local name in ``tag``."""
+class Each:
+    """All matches of a path in document order: their untrimmed texts, or structs of ``fields``."""
 
     path: str
-    fields: "Layout"
+    fields: Layout | None = None
 
+    def read(self, nodes: Nodes) -> pa.Array:
+        matches, offsets = nodes.find(self.path)
+        if self.fields is None:
+            return pa.ListArray.from_arrays(offsets, matches.texts())
+        columns = [field.read(matches) for field in self.fields.values()]
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, list(self.fields)))
 
-# Field names and their paths. Steps are separated by ``/`` and may list alternatives with ``|``.
-# A plain path gives the matching elements' texts, and ``@name`` an attribute of the element itself.
-Layout = dict[str, str | Group]
 
+@dataclass(frozen=True)
+class First:
+    """The first entry that ``Each`` would give, or null."""
 
-def struct_type(layout: Layout) -> T.StructType:
-    fields = [T.StructField("tag", T.StringType())]
-    for name, field in layout.items():
-        entry = struct_type(field.fields) if isinstance(field, Group) else T.StringType()
-        fields.append(T.StructField(name, T.ArrayType(entry)))
-    return T.StructType(fields)
+    path: str
+    fields: Layout | None = None
 
+    def read(self, nodes: Nodes) -> pa.Array:
+        lists = Each(self.path, self.fields).read(nodes)
+        offsets = lists.offsets.to_numpy()
+        return lists.values.take(pa.array(offsets[:-1], mask=offsets[:-1] == offsets[1:]))
 
-def read_documents(
-    files: DataFrame,
-    content: str,
-    root: Group,
-    *,
-    namespaces: dict[str, str] | None = None,
-    allow_doctype: bool = True,
-) -> DataFrame:
-    """Replace the text or bytes in column ``content`` by ``well_formed`` and the fields of ``root``.
 
-    ``tag`` and all fields are null unless the document is well-formed and its root element matches
-    the path of ``root``, where ``*`` matches any. With ``namespaces``, steps match by namespace URI
-    and local name, '' being the prefix of unprefixed steps; without, by local name alone.
-    Nothing external is ever fetched.
-    """
-    parsed = T.StructType([T.StructField("well_formed", T.BooleanType()), *struct_type(root.fields)])
-    schema = T.StructType([*files.drop(content).schema, *parsed])
-    arrow_type = pa.struct(to_arrow_schema(parsed))
-    nothing = (None,) * (len(parsed) - 1)
+@dataclass(frozen=True)
+class Value:
+    """The text of the first match, trimmed unless told otherwise; null if it is absent or empty."""
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        picker = _Picker({"root": root}, namespaces)
+    path: str
+    trim: bool = True
 
-        def row(document: str | bytes | None) -> tuple:
-            element = parse(document, allow_doctype)
-            matched = [] if element is None else picker.pick([element])[0]
-            return (element is not None, *(matched[0] if matched else nothing))
+    def read(self, nodes: Nodes) -> pa.Array:
+        texts = pc.ascii_trim(First(self.path).read(nodes), WHITE_SPACE if self.trim else "")
+        return pc.if_else(pc.binary_length(texts).cast(pa.bool_()), texts, pa.nulls(len(texts), texts.type))
 
-        for batch in batches:
-            for start in range(0, batch.num_rows, DOCUMENTS_PER_BATCH):
-                piece = batch.slice(start, DOCUMENTS_PER_BATCH)
-                rows = pa.array([row(document.as_py()) for document in piece[content]], arrow_type)
-                yield pa.record_batch(piece.drop_columns(content).columns + rows.flatten(), names=schema.names)
 
-    return files.mapInArrow(read, schema)
+@dataclass(frozen=True)
+class Count:
+    """The number of matches."""
+
+    path: str
+
+    def read(self, nodes: Nodes) -> pa.Array:
+        return pa.array(np.diff(nodes.find(self.path)[1]))
+
+
+@dataclass(frozen=True)
+class Attribute:
+    """The element's attribute with this local name, or null. Needs ``with_attributes``."""
 
+    name: str
 
-def document_files(spark: SparkSession, path: str) -> tuple[Folder, DataFrame]:
-    """The parent folder of a document, and one partition per ``file`` of it: itself or each of its pages."""
-    parent, _, name = Folder.at(spark, path).uri.rpartition("/")
-    folder = Folder(parent)
-    names = folder.parts(name)
-    file = F.get(F.lit(names), F.col("id").cast("int"))
-    return folder, spark.range(0, len(names), numPartitions=len(names)).select(file.alias("file"))
+    def read(self, nodes: Nodes) -> pa.Array:
+        return nodes.attribute(self.name)
 
 
-def read_elements(spark: SparkSession, path: str, rows: Group, expect: str | None = None) -> DataFrame:
-    """One row per element whose path ends like ``rows.path``, by local names, with the name of its ``file``.
+@dataclass(frozen=True)
+class Name:
+    """The element's own local name."""
+
+    def read(self, nodes: Nodes) -> pa.Array:
+        return nodes.names()
+
 
-    ``path`` is an XML file or a folder of pages. Each is streamed by a task of its own and never held in
-    memory. A missing file raises at once. A damaged one fails the job, as does one that has no element
-    with the local name ``expect``.
+def read_documents(
+    files: DataFrame,
+    content: str,
+    root: First,
+    *,
+    namespaces: dict[str, str] | None = None,
+    allow_doctype: bool = True,
+    with_attributes: bool = False,
+) -> DataFrame:
+    """Replace the text or bytes in column ``content`` by ``well_formed``, ``has_root`` and the fields of ``root``.
+
+    The path of ``root`` starts with the document's root element, and all fields are null where it has no
+    match. With ``namespaces``, steps match by namespace URI and local name, '' being the prefix of
+    unprefixed steps. Without, they match by local name alone.
     """
-    folder, files = document_files(spark, path)
-    schema = T.StructType([*files.schema, *struct_type(rows.fields)])
-    arrow_type = pa.struct(to_arrow_schema(schema))
+
+    def gather(documents: list[str | bytes | None]) -> pa.RecordBatch:
+        forest = Forest((parse(document, allow_doctype) for document in documents), with_attributes)
+        found = root.read(Nodes(forest, forest.documents, namespaces))
+        well_formed = pa.array(forest.sizes[forest.documents] > 0)
+        names = ["well_formed", "has_root", *root.fields]
+        return pa.record_batch([well_formed, found.is_valid(), *found.flatten()], names)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        picker = _Picker(rows.fields, None)
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with folder.open(name) as stream:
-                elements = _stream_elements(stream, rows.path, expect)
-                records = ((name, *picker.record(element)) for element in elements)
-                while some := list(islice(records, ELEMENTS_PER_BATCH)):
-                    yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
+        for batch in sized_batches(batches, content):
+            gathered = gather(batch[content].to_pylist())
+            yield pa.record_batch(batch.drop_columns(content).columns + gathered.columns, schema.names)
 
+    schema = StructType([*files.drop(content).schema, *from_arrow_schema(gather([]).schema)])
     return files.mapInArrow(read, schema)
-
-
-def parse(document: str | bytes | None, allow_doctype: bool = True) -> ET.Element | None:
-    """The root element, or None if the document is missing or not well-formed."""
-    if document is None:
-        return None
-    needs_guard = not allow_doctype and (isinstance(document, bytes) or "<!DOCTYPE" in document)
-    builder = (_DoctypeRefusing if needs_guard else ET.TreeBuilder)(insert_pis=True)
-    try:
-        return ET.fromstring(document, ET.XMLParser(target=builder))
-    except (ET.ParseError, ValueError, LookupError):
-        return None
-
-
-def local_name(tag: object) -> str:
-    """The name without its namespace; '' for a processing instruction."""
-    return tag.rpartition("}")[2] if isinstance(tag, str) else ""
-
-
-def own_text(element: ET.Element) -> str:
-    """The text directly in an element, whatever else interrupts it."""
-    pieces = [element.text or ""]
-    for child in element:
-        if child.tag is ET.ProcessingInstruction:
-            target, _, code = child.text.partition(" ")
-            if target == "char" and code in _SPELLED_OUT:
-                pieces.append(_SPELLED_OUT[code])
-        pieces.append(child.tail or "")
-    return "".join(pieces)
-
-
-_SPELLED_OUT = {str(code): chr(code) for code in (*range(0x20), 0xFFFE, 0xFFFF)}
-
-
-class _DoctypeRefusing(ET.TreeBuilder):
-    def doctype(self, name: str, public_id: str, system_id: str) -> None:
-        raise ET.ParseError("DOCTYPE is not allowed")
-
-
-def _stream_elements(stream: BinaryIO, path: str, expect: str | None) -> Iterator[ET.Element]:
-    """Yield the matching elements as they end, detaching each so that the tree does not grow."""
-    *outer, names = (set(step.split("|")) for step in path.split("/"))
-    parser = ET.XMLParser(target=ET.TreeBuilder(insert_pis=True))
-    ancestors = []
-    for event, element in ET.iterparse(stream, ("start", "end"), parser):
-        if event == "start":
-            ancestors.append(element)
-            continue
-        ancestors.pop()
-        name = local_name(element.tag)
-        if name == expect:
-            expect = None
-        if name not in names or len(ancestors) < max(len(outer), 1):
-            continue
-        if all(local_name(above.tag) in step for above, step in zip(reversed(ancestors), reversed(outer))):
-            yield element
-            ancestors[-1].remove(element)
-    if expect:
-        raise ET.ParseError(f"the document has no {expect} element")
-
-
-class _Step(dict):
-    """A place in a layout: the field that it fills, if any, and the steps below it by tag."""
-
-    slot: int | None = None
-    group: "_Picker | None" = None
-
-    def __missing__(self, tag: object) -> "_Step | None":
-        self[tag] = self.get(local_name(tag), self.get("*"))
-        return self[tag]
-
-
-class _Picker:
-    """Collects all fields of a layout in one walk over an element's descendants."""
-
-    def __init__(self, layout: Layout, namespaces: dict[str, str] | None):
-        self.slots = range(len(layout))
-        self.steps = _Step()
-        self.attributes = {}
-        for slot, field in enumerate(layout.values()):
-            path = field.path if isinstance(field, Group) else field
-            if path.startswith("@"):
-                self.attributes[path[1:]] = slot
-                continue
-            step = self.steps
-            for alternatives in path.split("/"):
-                tags = [self._qualified(name, namespaces) for name in alternatives.split("|")]
-                parent, step = step, step.get(tags[0], _Step())
-                parent.update(dict.fromkeys(tags, step))
-            step.slot = slot
-            step.group = _Picker(field.fields, namespaces) if isinstance(field, Group) else None
-
-    @staticmethod
-    def _qualified(name: str, namespaces: dict[str, str] | None) -> str:
-        prefix, _, local = name.rpartition(":")
-        return f"{{{namespaces[prefix]}}}{local}" if namespaces else name
-
-    def record(self, element: ET.Element) -> tuple:
-        found = self.pick(element)
-        if self.attributes:
-            for key, value in element.items():
-                if (slot := self.attributes.get(local_name(key))) is not None:
-                    found[slot].append(value)
-        return (local_name(element.tag), *found)
-
-    def pick(self, elements: Iterable[ET.Element]) -> list[list]:
-        found = [[] for _ in self.slots]
-        self._walk(elements, self.steps, found)
-        return found
-
-    def _walk(self, elements: Iterable[ET.Element], steps: _Step, found: list[list]) -> None:
-        for element in elements:
-            step = steps[element.tag]
-            if step is None:
-                continue
-            if step.group:
-                found[step.slot].append(step.group.record(element))
-            elif step.slot is not None:
-                found[step.slot].append(own_text(element) if len(element) else element.text or "")
-            if step:
-                self._walk(element, step, found)

@@ -1,57 +1,63 @@
 """XML documents as one row per element, for checks that must also see what no schema expects."""
 
-import xml.etree.ElementTree as ET
 from collections.abc import Iterable, Iterator
-from itertools import count, islice
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gazette.sources.xml import local_name, own_text, parse
+from gazette.sources.xml_forest import Forest, Nodes, parse, sized_batches
 
-ROWS_PER_BATCH = 20_000
-ELEMENT = """element_no int, object_id string, parent string, name string, occurrence int, text string,
+ELEMENT = """element_no bigint, object_id string, parent string, name string, occurrence bigint, text string,
     children array<string>"""
 
 
 def read_element_rows(files: DataFrame, content: str) -> DataFrame:
-    """Replace column ``content`` by its elements in document order, all by local name.
+    """Replace column ``content`` by its elements, all by local name and numbered level by level.
 
     ``occurrence`` numbers equally named siblings, and ``object_id`` is the nearest transfer id on the way
-    to the root. A document that is not well-formed gives one row of nulls.
+    to the root. A document that is not well-formed gives one row with an empty name.
     """
-    element_type = StructType.fromDDL(ELEMENT)
-    schema = StructType([*files.drop(content).schema, *element_type])
-    arrow_type = pa.struct(to_arrow_schema(schema))
-    unreadable = [(None,) * len(element_type)]
-
-    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            for document, others in zip(batch[content], batch.drop_columns(content).to_pylist()):
-                root = parse(document.as_py())
-                for row in unreadable if root is None else _walk(root):
-                    yield (*others.values(), *row)
+    schema = StructType([*files.drop(content).schema, *StructType.fromDDL(ELEMENT)])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = rows(batches)
-        while some := list(islice(remaining, ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
+        for batch in sized_batches(batches, content):
+            forest = Forest(map(parse, batch[content].to_pylist()), with_attributes=True)
+            elements = _elements(forest)
+            others = batch.drop_columns(content).take(elements["document"])
+            yield pa.record_batch(others.columns + elements.drop_columns("document").columns, schema.names)
 
     return files.mapInArrow(read, schema)
 
 
-def _walk(root: ET.Element) -> Iterator[tuple]:
-    numbers = count(1)
-    pending = [(root, None, "", local_name(root.tag), 1)]
-    while pending:
-        element, object_id, parent, name, occurrence = pending.pop()
-        object_id = next((value for key, value in element.items() if local_name(key) == "tid"), object_id)
-        seen, children = {}, []
-        for child in element:
-            if child_name := local_name(child.tag):
-                seen[child_name] = seen.get(child_name, 0) + 1
-                children.append((child, object_id, name, child_name, seen[child_name]))
-        pending += reversed(children)
-        yield next(numbers), object_id, parent, name, occurrence, own_text(element), list(seen)
+def _elements(forest: Forest) -> pa.RecordBatch:
+    index = np.arange(len(forest.sizes))
+    nodes = Nodes(forest, index)
+    names, ids = nodes.names(), nodes.attribute("tid")
+    children, their_parents = nodes.children
+    parents = index.copy()
+    parents[children] = their_parents
+
+    identified = np.where(ids.is_valid(), index, parents)
+    while not np.array_equal(identified, further := identified[identified]):
+        identified = further
+
+    document = forest.documents.searchsorted(index, side="right") - 1
+    siblings = pd.Series(index).groupby([parents, names.dictionary_encode().indices.to_numpy()], sort=False)
+    elements = pa.record_batch(
+        {
+            "document": document,
+            "element_no": index - forest.documents[document],
+            "object_id": ids.take(identified),
+            "parent": names.take(parents),
+            "name": names,
+            "occurrence": siblings.cumcount().to_numpy() + 1,
+            "text": nodes.texts(),
+            "children": pa.ListArray.from_arrays(np.append(0, np.cumsum(forest.sizes)), names.take(children)),
+        }
+    )
+    is_empty_document = (parents == index) & (forest.sizes == 0)
+    return elements.filter(pc.or_(pc.not_equal(names, ""), is_empty_document))

@@ -26,11 +26,15 @@ def stream_delivery_activity(
     data, metadata = F.col("has_data"), F.col("replaces_metadata")
     content = F.when(data & metadata, "both").when(data, "data").when(metadata, "metadata").otherwise("none")
     per_topic = requests.groupBy("day", content.alias("content"), "topic").agg(
-        F.count("*").alias("deliveries"), F.min("submitted_at").alias("first_at"), F.max("submitted_at").alias("last_at")
+        F.count("*").alias("deliveries"),
+        F.min("submitted_at").alias("first_at"),
+        F.max("submitted_at").alias("last_at"),
     )
     activity = UpsertTable(spark, f"{output_dir}/activity", ["day", "content", "topic"])
     run_stream(per_topic, activity.upsert, output_dir, pace)
-    return activity.read().groupBy("day", "content").agg(
+
+    per_day = activity.read().groupBy("day", "content")
+    return per_day.agg(
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("topics"),
         F.min("first_at").alias("first_at"),
@@ -46,21 +50,20 @@ def stream_catalog_updates(
     State holds each resource's first and last day, so a late request never moves ``modified`` back.
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-catalog")
-    descriptive = reconcile.descriptive_fields()
-    fields = {name: descriptive[name] for name in ("identifier", "publication_status", "issued", "modified")}
-    tally = {name: F.col(name) for name in ("deliveries", "last_delivery_id")}
-    no_tally = {"deliveries": F.lit(0).cast("bigint"), "last_delivery_id": F.lit(None).cast("bigint")}
+    entries, accepted = tables.catalog_entries, tables.datasheets
+    tally = {"deliveries": F.coalesce("deliveries", F.lit(0)), "last_delivery_id": F.col("last_delivery_id")}
+    fields = reconcile.descriptive_fields() | tally
     catalog = UpsertTable(spark, f"{output_dir}/catalog", RESOURCE_KEY)
-    catalog.initialize(reconcile.select_fields(reconcile.line_up(tables.catalog_entries, tables.datasheets), fields | no_tally))
+    catalog.initialize(reconcile.select_fields(reconcile.line_up(entries, accepted), fields))
 
     def apply(targets: DataFrame, batch: int) -> None:
-        delivered = fitting(targets, tables.datasheets)
-        lined_up = reconcile.line_up(tables.catalog_entries, tables.datasheets, delivered)
-        catalog.upsert(reconcile.select_fields(lined_up.where(reconcile.is_delivered()), fields | tally), batch)
+        delivered = fitting(stage(targets, "targets"), accepted)
+        changed = reconcile.line_up(entries, accepted, delivered).where(reconcile.is_delivered())
+        catalog.upsert(reconcile.select_fields(changed, fields), batch)
 
     requests = describe_requests(tables.stream("deliveries", pace.files_per_batch))
-    run_stream(tally_targets(requests), lambda rows, batch: apply(stage(rows, "targets"), batch), output_dir, pace)
-    return catalog.read()
+    run_stream(tally_targets(requests), apply, output_dir, pace)
+    return catalog.read().select(*RESOURCE_KEY, "identifier", "publication_status", "issued", "modified", *tally)
 
 
 def stream_datasheet_upserts(
@@ -72,21 +75,24 @@ def stream_datasheet_upserts(
     topics that it touched, so it depends on the order of submission and never on that of arrival.
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-sheets")
-    accepted, incoming = by_topic(tables.datasheets), tables.incoming_sheets
+    accepted, incoming = tables.datasheets, tables.incoming_sheets
     quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["delivery_id", "rule"])
     tallies = UpsertTable(spark, f"{output_dir}/offers", ["topic", "batch"])
     collection = UpsertTable(spark, f"{output_dir}/datasheets", ["topic"])
-    unchanged = accepted.withColumn("delivery_id", F.lit(None).cast("bigint"))
-    collection.initialize(unchanged.withColumn("offers", F.lit(0).cast("bigint")))
+    no_offers = {"delivery_id": F.lit(None).cast("bigint"), "offers": F.lit(0).cast("bigint")}
+    collection.initialize(by_topic(accepted).withColumns(no_offers))
 
     def apply(requests: DataFrame, batch: int) -> None:
         brought = incoming.join(requests, "delivery_id", "left_semi")
-        found = request_violations(requests, brought, accepted).drop("topic")
-        set_aside = quarantine.upsert(found.union(sheets.sheet_violations(brought, tables.offices).drop("sheets")), batch)
+        bad_requests = request_violations(requests, brought, by_topic(accepted)).drop("topic")
+        bad_sheets = sheets.sheet_violations(brought, tables.offices).drop("sheets")
+        set_aside = quarantine.upsert(bad_requests.union(bad_sheets), batch)
+
         offered = sheets.tally_offers(requests.join(set_aside, "delivery_id", "left_anti"))
         touched = tallies.upsert(offered.withColumn("batch", F.lit(batch)), batch).select("topic")
-        winners = sheets.winning_offers(sheets.combine_tallies(tallies.read(touched)), tables.datasheets)
-        collection.upsert(sheets.fetch_sheets(winners.select("topic", "delivery_id", "offers"), incoming, tables.datasheets), batch)
+        winners = sheets.winning_offers(sheets.combine_tallies(tallies.read(touched)), accepted)
+        choices = winners.select("topic", "delivery_id", "offers")
+        collection.upsert(sheets.fetch_sheets(choices, incoming, accepted), batch)
 
     run_stream(describe_requests(tables.stream("deliveries", pace.files_per_batch)), apply, output_dir, pace)
     labels = joined("issues.issue_label").alias("issue_labels")
@@ -102,7 +108,7 @@ def stream_csv_validation(
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-records")
     contracts = resolve_contracts(tables.requests, tables.incoming_sheets, by_topic(tables.datasheets))
-    declared = DeliveryLookup(contracts.select("delivery_id", "declared"))
+    declared = DeliveryLookup(stage(contracts.select("delivery_id", "declared"), "declared"))
     tallies = UpsertTable(spark, f"{output_dir}/tallies", [*record_tallies.TALLY_KEY, "batch"])
     status = UpsertTable(spark, f"{output_dir}/status", ["delivery_id"])
 

@@ -1,5 +1,7 @@
 """What all streaming jobs share: a table that takes upserts, and the way in which a stream is run."""
 
+import json
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 
 from gazette.files import Folder
 from gazette.operators.skew import last_per_group
-from gazette.sinks.versions import read_latest, write_version
+from gazette.workspace import temporary_staging
 
 # The batch number under which a table gets the rows that it has before any input arrives.
 INITIAL_BATCH = -1
 BATCHES_PER_SNAPSHOT = 32
+CONTENTS_FILE = "contents.json"
 
 
 @dataclass(frozen=True)
@@ -24,11 +27,11 @@ class Pace:
 
 
 class UpsertTable:
-    """A keyed Parquet table that a stream updates at a cost that follows the batch, not the table.
+    """A keyed Parquet table to which a stream writes only what each batch changes.
 
-    A batch appends the rows that it changes, and readers take the last row of each key: by ``order``,
-    then by batch. A batch that runs again after a stop appends equal rows, which changes nothing.
-    Now and then the state is saved as a snapshot, so that readers need only the batches since.
+    Every batch adds a folder, and readers take the last row of each key: by ``order``, then by batch. A batch
+    that runs again after a stop adds equal rows, which changes nothing. A small file lists the folders that
+    count, so a half-written one is never read. Now and then a snapshot takes the place of them all.
     """
 
     def __init__(
@@ -41,44 +44,58 @@ class UpsertTable:
     ):
         self._spark = spark
         self._folder = Folder.at(spark, path)
-        self._changes, self._snapshot = f"{path}/changes", f"{path}/snapshot"
         self._key, self._order = list(key), [*order, "_batch"]
         self._batches_per_snapshot = batches_per_snapshot
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its first rows; an existing one is left as it is."""
-        if not self._folder.exists("SCHEMA"):
+        if not self._folder.exists(CONTENTS_FILE):
             self.upsert(rows, INITIAL_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store the rows of a batch and return them as stored, more than once if it ran before."""
-        rows.write.mode("append").parquet(f"{self._changes}/_batch={batch}")
-        self._folder.write_text("SCHEMA", rows.schema.toNullable().toDDL())
-        if batch > 0 and batch % self._batches_per_snapshot == 0:
-            write_version(self._latest(), self._snapshot)
-            self._folder.write_text("SNAPSHOT_BATCH", str(batch))
-        return self._spark.read.schema(rows.schema).parquet(f"{self._changes}/_batch={batch}")
+        """Store the rows of a batch, at most one per key, and return them as stored."""
+        changes = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
+        schema, added = changes.schema.toNullable().toDDL(), self._store(changes, f"batch-{batch}")
+        folders = [*self._contents()["folders"], added] if self._folder.exists(CONTENTS_FILE) else [added]
+        if len(folders) > self._batches_per_snapshot:
+            latest = last_per_group(self._load(schema, folders), self._key, self._order)
+            folders = [self._store(latest, f"snapshot-{batch}")]
+        self._folder.write_text(CONTENTS_FILE, json.dumps({"schema": schema, "folders": folders}))
+        return self._load(schema, [added]).drop("_batch")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that agree with a row of ``matching`` in its key columns."""
-        return self._latest(matching).drop("_batch")
-
-    def _latest(self, matching: DataFrame | None = None) -> DataFrame:
-        rows = self._spark.read.schema(f"{self._folder.read_text('SCHEMA')}, _batch bigint").parquet(self._changes)
-        if self._folder.exists("SNAPSHOT_BATCH"):
-            since = rows.where(F.col("_batch") > int(self._folder.read_text("SNAPSHOT_BATCH")))
-            rows = read_latest(self._spark, self._snapshot).unionByName(since)
+        contents = self._contents()
+        rows = self._load(**contents)
         if matching is not None:
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
-        return last_per_group(rows, self._key, self._order)
+        if len(contents["folders"]) > 1:
+            rows = last_per_group(rows, self._key, self._order).select(*rows.columns)
+        return rows.drop("_batch")
+
+    def _contents(self) -> dict:
+        return json.loads(self._folder.read_text(CONTENTS_FILE))
+
+    def _store(self, rows: DataFrame, name: str) -> str:
+        folder = f"{name}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self._folder.uri}/{folder}")
+        return folder
+
+    def _load(self, schema: str, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(schema).parquet(*(f"{self._folder.uri}/{folder}" for folder in folders))
 
 
 def run_stream(changes: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, pace: Pace) -> None:
     """Hand each batch of ``changes`` to ``apply``, resuming from the checkpoint in ``output_dir``.
 
     There is no watermark, because input counts however late it is. A batch that was interrupted is
-    handed over again with the same number and content.
+    handed over again with the same number and content. Whatever a batch stages is removed after it.
     """
+
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with temporary_staging(rows.sparkSession):
+            apply(rows, batch)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)
     writer.start(checkpointLocation=f"{output_dir}/checkpoint").awaitTermination()

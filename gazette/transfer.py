@@ -5,119 +5,161 @@ element, and a struct is wrapped in one more element that names its class.
 """
 
 import re
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gazette.functions import markup
-from gazette.functions.rules import any_of
 from gazette.functions.text import unless_empty
 from gazette.functions.values import INTEGER, cast_matching, to_date
-from gazette.sources.xml import Group, Layout
+from gazette.sources.xml import Each, First, Layout, Value
 
 # The class of each structured field. Where several are read, the first is written.
 CLASSES = {
-    "attributes": "DatasetAttribute",
-    "temporal_coverage": "TemporalCoverage|ClosedTemporalCoverage",
-    "contact_point": "ContactPoint",
-    "issues": "DatasetIssue",
-    "creator": "Office",
-    "publisher": "Office",
-    "agents": "Office",
-    "themes": "ThemeAssignment",
-    "access_rights": "AccessRights",
-    "accrual_periodicity": "AccrualPeriodicity",
-    "structure_summary": "StructureSummary",
-    "quality_summary": "QualitySummary",
-    "distributions": "Distribution",
+    "attributes": ["DatasetAttribute"],
+    "temporal_coverage": ["TemporalCoverage", "ClosedTemporalCoverage"],
+    "contact_point": ["ContactPoint"],
+    "issues": ["DatasetIssue"],
+    "creator": ["Office"],
+    "publisher": ["Office"],
+    "agents": ["Office"],
+    "themes": ["ThemeAssignment"],
+    "access_rights": ["AccessRights"],
+    "accrual_periodicity": ["AccrualPeriodicity"],
+    "structure_summary": ["StructureSummary"],
+    "quality_summary": ["QualitySummary"],
+    "distributions": ["Distribution"],
 }
+
+# The elements whose name is not that of their field.
+ELEMENT_NAMES = {
+    "label": "issueLabel",
+    "themes.code": "localTheme",
+    "themes.uri": "themeUri",
+    "access_rights.code": "localAccessLevel",
+    "access_rights.uri": "accessRightsUri",
+    "accrual_periodicity.code": "localFrequency",
+    "accrual_periodicity.uri": "frequencyUri",
+    "distributions.access_url": "accessURL",
+    "distributions.download_url": "downloadURL",
+}
+
+TEXT, STRUCTURE = "string", "structure"
 XML_BOOLEAN = "true|false|1|0"
 
 # Gives a field by name, of a row (``F.col``) or of a struct.
 Getter = Callable[[str], Column]
 
 
-def element_name(field_name: str) -> str:
-    return re.sub("_(.)", lambda match: match[1].upper(), field_name)
+@dataclass(frozen=True)
+class Element:
+    """The element for one field. ``content`` is the Spark type of its text, or ``STRUCTURE``."""
+
+    field: str
+    name: str
+    repeats: bool
+    content: str
+    children: list["Element"]
 
+    @property
+    def classes(self) -> list[str]:
+        return CLASSES[self.field] if self.children else []
 
-def entry_type(field: T.StructField) -> T.DataType:
-    """The type of one occurrence of a field's element."""
-    return field.dataType.elementType if is_list(field) else field.dataType
+    @property
+    def path(self) -> str:
+        """The path to the element's text or to its children."""
+        return f"{self.name}/{'|'.join(self.classes)}" if self.children else self.name
 
 
-def is_list(field: T.StructField) -> bool:
-    return isinstance(field.dataType, T.ArrayType)
+def elements_of(schema: str | T.StructType, without: Collection[str] = (), owner: str = "") -> list[Element]:
+    """The elements for the fields of a schema, which may be given as DDL."""
 
+    def element(field: T.StructField) -> Element:
+        repeats = isinstance(field.dataType, T.ArrayType)
+        entry = field.dataType.elementType if repeats else field.dataType
+        camel_case = re.sub("_(.)", lambda match: match[1].upper(), field.name)
+        name = ELEMENT_NAMES.get(owner + field.name, camel_case)
+        if isinstance(entry, T.StructType):
+            return Element(field.name, name, repeats, STRUCTURE, elements_of(entry, owner=f"{field.name}."))
+        return Element(field.name, name, repeats, entry.simpleString(), [])
 
-def schema_of(ddl: str, without: Collection[str] = ()) -> T.StructType:
-    return T.StructType([field for field in T.StructType.fromDDL(ddl) if field.name not in without])
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return [element(field) for field in fields if field.name not in without]
 
 
-def layout_of(schema: T.StructType) -> Layout:
-    """The paths from which the XML reader collects the fields of ``schema``."""
+def layout_of(elements: list[Element], keep_empty: Collection[str] = ()) -> Layout:
+    """What the XML reader gathers: the fields in their nested shape, but every value still as text.
+
+    Of a repeated single element the first counts. An empty one is null unless its field is in ``keep_empty``.
+    """
     layout = {}
-    for field in schema:
-        name, entry = element_name(field.name), entry_type(field)
-        is_struct = isinstance(entry, T.StructType)
-        layout[field.name] = Group(f"{name}/{CLASSES[field.name]}", layout_of(entry)) if is_struct else name
+    for element in elements:
+        fields = layout_of(element.children) if element.children else None
+        if element.repeats:
+            layout[element.field] = Each(element.path, fields)
+        elif fields or element.field in keep_empty:
+            layout[element.field] = First(element.path, fields)
+        else:
+            layout[element.field] = Value(element.path, trim=False)
     return layout
 
 
-def parse_text(text: Column, data_type: T.DataType) -> Column:
+def paths_to(content: str, elements: list[Element]) -> Iterator[str]:
+    """The paths of all elements with that content, at any depth."""
+    for element in elements:
+        if element.content == content:
+            yield element.path
+        yield from (f"{element.path}/{inner}" for inner in paths_to(content, element.children))
+
+
+def parse_text(text: Column, content: str) -> Column:
     """An element's untrimmed text as a value, null if it is empty or not of that type."""
-    if isinstance(data_type, T.StringType):
+    if content == TEXT:
         return unless_empty(text)
-    if isinstance(data_type, T.DateType):
+    if content == "date":
         return to_date(text)
-    pattern = XML_BOOLEAN if isinstance(data_type, T.BooleanType) else INTEGER
-    return cast_matching(text, pattern, data_type.simpleString())
+    return cast_matching(text, XML_BOOLEAN if content == "boolean" else INTEGER, content)
 
 
-def parse_fields(raw: Getter, schema: T.StructType, keep_empty: Collection[str] = ()) -> list[Column]:
-    """Typed fields from what the XML reader collected. Of a repeated single field, the first counts."""
+def _needs_parsing(element: Element) -> bool:
+    if element.children:
+        return any(map(_needs_parsing, element.children))
+    return element.repeats or element.content != TEXT
 
-    def parse(field: T.StructField) -> Column:
-        entry = entry_type(field)
 
-        def one(occurrence: Column) -> Column:
-            if isinstance(entry, T.StructType):
-                return F.when(F.isnotnull(occurrence), F.struct(*parse_fields(occurrence.getField, entry)))
-            return occurrence if field.name in keep_empty else parse_text(occurrence, entry)
-
-        return F.transform(raw(field.name), one) if is_list(field) else one(F.get(raw(field.name), 0))
-
-    return [parse(field).alias(field.name) for field in schema]
+def parse_fields(gathered: Getter, elements: list[Element]) -> dict[str, Column]:
+    """The typed values of those fields that ``layout_of`` does not already give as they should be."""
 
+    def parse(element: Element) -> Column:
+        def one(occurrence: Column) -> Column:
+            if not element.children:
+                return parse_text(occurrence, element.content)
+            parsed = occurrence
+            for name, value in parse_fields(occurrence.getField, element.children).items():
+                parsed = parsed.withField(name, value)
+            return parsed
 
-def has_false_date(raw: Getter, schema: T.StructType) -> Column:
-    """Whether any date that the XML reader collected, at any depth, is not a real day."""
-
-    def check(field: T.StructField) -> Column:
-        if isinstance(entry := entry_type(field), T.StructType):
-            return F.exists(raw(field.name), lambda inner: has_false_date(inner.getField, entry))
-        return F.exists(raw(field.name), lambda text: (text != "") & F.isnull(to_date(text)))
-
-    return any_of(check(field) for field in schema if ":date" in field.simpleString())
+        return F.transform(gathered(element.field), one) if element.repeats else one(gathered(element.field))
 
+    return {element.field: parse(element) for element in elements if _needs_parsing(element)}
 
-def render_fields(value: Getter, schema: T.StructType) -> Column:
-    """The elements for all fields. A null field is left out; a null list entry keeps its place, empty."""
 
-    def render(field: T.StructField) -> Column:
-        name, entry = element_name(field.name), entry_type(field)
+def render_fields(value: Getter, elements: list[Element]) -> Column:
+    """The markup for all fields. A null field is left out; a null list entry keeps its place, empty."""
 
+    def render(element: Element) -> Column:
         def content(item: Column) -> Column:
-            if isinstance(entry, T.StructType):
-                wrapped = markup.element(CLASSES[field.name].split("|")[0], render_fields(item.getField, entry))
-                return wrapped if is_list(field) else F.when(F.isnotnull(item), wrapped)
-            text = markup.escape(item) if isinstance(entry, T.StringType) else item.cast("string")
-            return F.coalesce(text, F.lit("")) if is_list(field) else text
+            if element.children:
+                wrapped = markup.element(element.classes[0], render_fields(item.getField, element.children))
+                return wrapped if element.repeats else F.when(F.isnotnull(item), wrapped)
+            text = markup.escape(item) if element.content == TEXT else item.cast("string")
+            return markup.siblings(text) if element.repeats else text
 
-        if is_list(field):
-            return markup.repeated(value(field.name), lambda item: markup.element(name, content(item)))
-        return markup.element(name, content(value(field.name)))
+        if element.repeats:
+            return markup.repeated(value(element.field), lambda item: markup.element(element.name, content(item)))
+        return markup.element(element.name, content(value(element.field)))
 
-    return markup.siblings(*map(render, schema))
+    return markup.siblings(*map(render, elements))

@@ -2,13 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from gazette.files import Folder
+
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -21,14 +27,15 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/gazette/{purpose}-{uuid.uuid4().hex}"
+def _unused_name(purpose: str) -> str:
+    return f"gazette-{purpose}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
     """The folder that a job was told to write to, or a new one in the shared folder."""
-    return new_folder(spark, purpose) if output_dir is None else str(output_dir).rstrip("/")
+    if output_dir is None:
+        return f"{shared_folder(spark)}/{_unused_name(purpose)}"
+    return str(output_dir).rstrip("/")
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -38,13 +45,27 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     and gives the planner a true size for choosing joins.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, purpose)
+    path = f"{_staging_folder.get() or shared_folder(spark)}/{_unused_name(purpose)}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Stage into a new folder that is removed when the block ends.
+
+    The DataFrame that a job returns may still read staged tables, so use it inside the block.
+    """
+    with Folder.at(spark, shared_folder(spark)).temporary_subfolder() as folder:
+        outer = _staging_folder.set(folder)
+        try:
+            yield
+        finally:
+            _staging_folder.reset(outer)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -93,7 +93,9 @@ class _Dice(random.Random):
 
     def entry(self, kind: str, topic: str, label: str) -> dict:
         def term() -> dict | None:
-            return self.sometimes({"code": "air", "uri": "https://t.example/a"}, None, {"code": " "}, {"uri": ""}, odds=0.2)
+            return self.sometimes(
+                {"code": "air", "uri": "https://t.example/a"}, None, {"code": " "}, {"uri": ""}, odds=0.2
+            )
 
         def distribution() -> dict | None:
             name = f"f{self.randrange(400)}"
@@ -106,14 +108,18 @@ class _Dice(random.Random):
             "topic": topic,
             "label": label,
             "identifier": self.sometimes(stored["identifier"], "a.b", "a-b", "ä", ""),
-            "resource_uri": self.sometimes(stored["resource_uri"], build.SETTINGS["catalogUri"], "http:///x", odds=0.05),
+            "resource_uri": self.sometimes(
+                stored["resource_uri"], build.SETTINGS["catalogUri"], "http:///x", odds=0.05
+            ),
             "title": self.sometimes("Stored", *TEXTS, odds=0.4),
             "publication_status": self.choice(STATUSES),
             "is_current_issue": self.choice([True, False, None]),
             "landing_page": self.sometimes(None, *TEXTS),
             "license_uri": self.choice(TEXTS),
             "origin": self.choice(TEXTS),
-            "creator": self.sometimes(stored["creator"], None, {}, {"office_uri": "mailto:a@b", "name": "Gone"}, odds=0.3),
+            "creator": self.sometimes(
+                stored["creator"], None, {}, {"office_uri": "mailto:a@b", "name": "Gone"}, odds=0.3
+            ),
             "contact_point": self.contact(),
             "keywords": self.list_of(lambda: self.choice([*TEXTS, "WALD "])),
             "themes": self.list_of(term),
@@ -185,7 +191,11 @@ def _deliveries(dice: _Dice, kinds: dict[str, bool], accepted: dict[str, dict])
         if request["metadata_file"] and is_series == kinds[topic] and brought["identifier"]:
             latest[topic] = brought
     dice.shuffle(records)
-    return {"deliveries": deliveries, "incoming_sheets": incoming, "csv_records": records + build.records(-1, "a", "b;c")}
+    return {
+        "deliveries": deliveries,
+        "incoming_sheets": incoming,
+        "csv_records": records + build.records(-1, "a", "b;c"),
+    }
 
 
 def _sheet_files(dice: _Dice, kinds: dict[str, bool]) -> list[dict]:
@@ -217,14 +227,19 @@ def _rdf(dice: _Dice) -> str:
 
 def _release_files(dice: _Dice) -> list[dict]:
     def damaged(text: str) -> str | bytes | None:
-        return dice.sometimes(text, None, "", text[:-1], text + " x", f"[{text}]", f"{text}, 1", b"\xff" + text.encode())
+        return dice.sometimes(
+            text, None, "", text[:-1], text + " x", f"[{text}]", f"{text}, 1", b"\xff" + text.encode()
+        )
 
     rows = []
     for number in range(80):
         name = f"r{number}"
         named = {"datasheets": f"datasheets-{name}.xtf", "catalog": f"published-catalog-{name}.xtf"}
         named["views"] = f"catalog-{name}.db"
-        fields = {"schemaVersion": dice.sometimes(1, 1.0, "1", True, 2), "releaseId": dice.sometimes(name, 7, "-")} | named
+        fields = {
+            "schemaVersion": dice.sometimes(1, 1.0, "1", True, 2),
+            "releaseId": dice.sometimes(name, 7, "-"),
+        } | named
         manifest = {key: dice.sometimes(value, None, [value]) for key, value in fields.items() if dice.random() > 0.05}
         files = {"current.json": damaged(json.dumps(manifest)), "opendata.rdf": damaged(_rdf(dice))}
         files |= {file: dice.sometimes("data", "", None) for file in [*named.values(), "Z.csv"]}
@@ -252,13 +267,17 @@ def _vote_files(dice: _Dice) -> list[dict]:
     ]
     texts = [text for text, _, _ in vote_xml.DAMAGED.values()] + dice.choices(variants, k=40)
     dice.shuffle(texts)
-    return [vote_xml.vote_file(number, text, dice.randint(1, 8), dice.randint(9, 11)) for number, text in enumerate(texts)]
+    return [
+        vote_xml.vote_file(number, text, dice.randint(1, 8), dice.randint(9, 11)) for number, text in enumerate(texts)
+    ]
 
 
 def _vote_archive(dice: _Dice) -> list[dict]:
     rows = []
     days = [date(2026, month, 14) for month in range(1, 7)]
-    keys = [(s, day, vote, town) for s in (1, 2, 9) for day in days for vote in "abC" for town in ("999", "1000", "01000")]
+    keys = [
+        (s, day, vote, town) for s in (1, 2, 9) for day in days for vote in "abC" for town in ("999", "1000", "01000")
+    ]
     for sender, day, vote, town in dice.sample(keys, 130):
         counts = ["ja_stimmen", "nein_stimmen", "stichfrage_hauptvorlage_stimmen", "stichfrage_gegenvorschlag_stimmen"]
         counts += ["stimmen_ohne_antwort", "stimmrechtsausweise_urne", "stimmrechtsausweise_brieflich"]

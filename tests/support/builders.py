@@ -154,7 +154,8 @@ def sheet_xml(*sheets: dict) -> str:
     for fields in sheets:
         tag = "d:DatasetSeries" if fields["is_series"] else "d:Dataset"
         roots += f"<{tag}>{_elements({name: value for name, value in fields.items() if name != 'is_series'})}</{tag}>"
-    return f'<transfer xmlns="urn:t" xmlns:d="urn:d"><datasection><d:Metadata>{roots}</d:Metadata></datasection></transfer>'
+    basket = f"<d:Metadata>{roots}</d:Metadata>"
+    return f'<transfer xmlns="urn:t" xmlns:d="urn:d"><datasection>{basket}</datasection></transfer>'
 
 
 def sheet_file(fields: dict, organisation: str = "org") -> dict:

@@ -65,7 +65,9 @@ def scanned_sheets(data_dir):
                 "position": position,
                 "contact_email": root.findtext("contactPoint/ContactPoint/email") or None,
                 "keywords": "|".join(keyword.text or "" for keyword in root.findall("keywords")),
-                "attribute_names": "|".join(a.findtext("name", "") for a in root.findall("attributes/DatasetAttribute")),
+                "attribute_names": "|".join(
+                    a.findtext("name", "") for a in root.findall("attributes/DatasetAttribute")
+                ),
                 "issue_labels": labels_of(sheet),
                 "coverage_count": len(sheet["temporal_coverage"]),
             }
@@ -94,7 +96,12 @@ def folders(data_dir):
     for (organisation, folder), verdict in verdicts.items():
         documents = contents[organisation, folder]
         verdict = "repeated_topic" if verdict == "ok" and passing[folder] > 1 else verdict
-        yield {"organisation": organisation, "folder": folder, "sheet_count": len(documents), "verdict": verdict}, documents
+        yield {
+            "organisation": organisation,
+            "folder": folder,
+            "sheet_count": len(documents),
+            "verdict": verdict,
+        }, documents
 
 
 def taken_sheets(data_dir):
@@ -150,7 +157,11 @@ def synchronised(data_dir):
             dates = {"issued": first_of("issued", entry, old), "modified": first_of("modified", entry, old, new)}
             action, sheet = "replaced", new | dates
         shown = ["is_series", "title", "publication_status", "survey_method", "issued", "modified"]
-        yield {"topic": topic, "action": action, "issue_labels": labels_of(sheet)} | {name: sheet[name] for name in shown}
+        yield {
+            "topic": topic,
+            "action": action,
+            "issue_labels": labels_of(sheet),
+        } | {name: sheet[name] for name in shown}
 
 
 def published(data_dir):
@@ -179,7 +190,8 @@ def published(data_dir):
 def replayed(data_dir):
     """Preview the first delivery of every topic, apply those that pass, then the second, and so on."""
     expected = Expected(data_dir)
-    steps = "SELECT *, row_number() OVER (PARTITION BY topic ORDER BY submitted_at, delivery_id) AS step FROM deliveries"
+    step_no = "row_number() OVER (PARTITION BY topic ORDER BY submitted_at, delivery_id)"
+    steps = f"SELECT *, {step_no} AS step FROM deliveries"
     history = expected.sql(steps).to_pylist()
     incoming = {sheet["delivery_id"]: sheet for sheet in read_table(data_dir, "incoming_sheets")}
     sheets = {sheet["identifier"]: sheet for sheet in read_table(data_dir, "datasheets")}
@@ -220,6 +232,8 @@ def broken_links(document):
 
 def link_faults(data_dir):
     files = read_table(data_dir, "release_files")
-    staged = {f["release_id"]: f["file_bytes"] for f in files if (f["area"], f["file_name"]) == ("staged", "opendata.rdf")}
+    staged = {
+        f["release_id"]: f["file_bytes"] for f in files if (f["area"], f["file_name"]) == ("staged", "opendata.rdf")
+    }
     for release_id, content in staged.items():
         yield from ({"release_id": release_id, "rule": rule, "uri": uri} for rule, uri in broken_links(parse(content)))

@@ -39,7 +39,9 @@ def vote(vote_id: str, level: str, subtype: int, circles: list[str], parent: str
     return (
         f"<voteInfo><vote><voteIdentification>{vote_id}</voteIdentification>"
         + (f"<mainVoteIdentification>{parent}</mainVoteIdentification>" if parent else "")
-        + "".join(f"<otherIdentification><idName>{k}</idName><id>{v}</id></otherIdentification>" for k, v in ids.items())
+        + "".join(
+            f"<otherIdentification><idName>{k}</idName><id>{v}</id></otherIdentification>" for k, v in ids.items()
+        )
         + f"<pollingDay>2026-06-14</pollingDay><voteSubType>{subtype}</voteSubType>"
         f"<domainOfInfluence><d:domainOfInfluenceType>{level}</d:domainOfInfluenceType>"
         "<d:domainOfInfluenceIdentification>01</d:domainOfInfluenceIdentification></domainOfInfluence>"
@@ -103,8 +105,12 @@ DAMAGED = {
     "own parent": (document(*PUBLISHED, vote("G1", "MU", 2, [circle("7")], "G1")), "parents", "self"),
     "unknown parent": (document(*PUBLISHED, vote("G1", "MU", 2, [circle("7")], "10")), "parents", "unknown"),
     "parent no proposal": (document(*PUBLISHED, vote("G1", "MU", 3, [circle("7")], "011")), "parents", "not_proposal"),
-    "two ids": (_municipal("<pollingDay>", "<voteIdentification>x</voteIdentification><pollingDay>"), "fields", "repeated"),
-    "two counts": (_municipal("</resultData>", "<countOfNoVotes>1</countOfNoVotes></resultData>"), "fields", "repeated"),
+    "two ids": (
+        _municipal("<pollingDay>", "<voteIdentification>x</voteIdentification><pollingDay>"), "fields", "repeated"
+    ),
+    "two counts": (
+        _municipal("</resultData>", "<countOfNoVotes>1</countOfNoVotes></resultData>"), "fields", "repeated"
+    ),
     "subtotal twice": (_municipal("<sex> 2 <", "<sex>1<"), "fields", "repeated"),
     "missing count": (_municipal("Total>80", "Total>"), "fields", "missing"),
     "negative count": (_municipal("Total>80", "Total>-80"), "fields", "invalid"),

@@ -173,7 +173,10 @@ def field_rule(name, elements, circle):
 def balance_faults(texts):
     sums = {
         "ballots": [texts[f"stimmzettel_{name}"] for name in ("eingegangen", "ungueltig", "leer", "gueltig")],
-        "answers": [*map(texts.get, ["stimmzettel_gueltig", "yes_votes", "no_votes"]), texts["stimmen_ohne_antwort"] or "0"],
+        "answers": [
+            *map(texts.get, ["stimmzettel_gueltig", "yes_votes", "no_votes"]),
+            texts["stimmen_ohne_antwort"] or "0",
+        ],
     }
     for rule, operands in sums.items():
         whole, *parts = numbers = [count(text) for text in operands]
@@ -244,7 +247,9 @@ def examine(file):
             fault = {"vote_no": vote_no, "vote_id": vote[0], "parent_id": vote[1], "problem": problem}
             found["check_parent_votes"].append(key | fault)
         for circle_no, circle in enumerate(find(info, "countingCircleInfo"), 1):
-            examine_circle(found, key | {"vote_no": vote_no, "circle_no": circle_no}, header["polling_day"], info, circle)
+            examine_circle(
+                found, key | {"vote_no": vote_no, "circle_no": circle_no}, header["polling_day"], info, circle
+            )
     return found
 
 

@@ -6,7 +6,7 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import PythonException
+from pyspark.errors import SparkRuntimeException
 
 from gazette.operators.catalog import public_entries
 from gazette.plans import exports, metadata
@@ -17,7 +17,7 @@ from gazette.sinks.views import register_views
 from gazette.sources.tables import Tables
 from gazette.sources.transfers import load_accepted_sheets, load_catalog
 from tests.support import builders as build
-from tests.support.compare import assert_same_rows, rows_of, values_of
+from tests.support.compare import assert_same_rows, parts_of, rows_of, values_of
 
 RESOURCE, ABOUT = (f"{{{rdf.NAMESPACES['rdf']}}}{name}" for name in ("resource", "about"))
 
@@ -40,7 +40,7 @@ def test_every_field_of_the_sheets_survives_the_transfer(spark, awkward_dir, tmp
     sheets, path = Tables(spark, awkward_dir).datasheets, tmp_path / "sheets.xtf"
     write_sheets(sheets, str(path), page_size=page_size)
     assert_same_content(load_accepted_sheets(spark, path), sheets)
-    pages = sorted(path.iterdir()) if page_size == 7 else [path]
+    pages = parts_of(path) if page_size == 7 else [path]
     order = [element.text for page in pages for element in ET.parse(page).findall(".//{*}Metadata/*/{*}identifier")]
     assert order == sorted(order)
 
@@ -64,7 +64,9 @@ def test_the_catalog_transfer_nests_issues_and_lists_agents(spark, tmp_path):
     roots = [wrapper[0] for wrapper in catalog if wrapper.tag.endswith(("}datasets", "}datasetSeries"))]
     numbers = [(root.get("sequence"), [i.get("sequence") for i in root.findall("{*}issues/*")]) for root in roots]
     assert numbers == [(None, ["101"]), ("103", ["102"]), ("104", [])]
-    assert [name.text for name in catalog.findall("{*}agents/*/{*}name")] == [office["name"] for office in build.OFFICES]
+    assert [name.text for name in catalog.findall("{*}agents/*/{*}name")] == [
+        office["name"] for office in build.OFFICES
+    ]
     assert catalog.findtext("{*}publisher/*/{*}officeUri") == f"{build.BASE}/agent/stats"
 
 
@@ -74,7 +76,7 @@ def test_only_a_catalog_declared_absent_loads_as_empty(spark, tmp_path):
         load_catalog(spark, tmp_path / "published-catalog.xtf")
     for name, content in {"cut": "<transfer><Catalog/>", "other": "<transfer/>", "empty": ""}.items():
         (tmp_path / name).write_text(content)
-        with pytest.raises(PythonException, match="ParseError"):
+        with pytest.raises((SparkRuntimeException, ValueError), match="not the expected transfer"):
             load_catalog(spark, tmp_path / name).count()
 
 
@@ -83,7 +85,10 @@ def test_the_dcat_document_describes_public_entries_only(spark, tmp_path):
         "keywords": ["b & c", " ", "a"],
         "themes": [{"uri": "https://t.example/2"}, {"code": "unmapped"}, {"uri": "https://t.example/1"}],
         "temporal_coverage": [{"reference_date": date(2024, 5, 1)}],
-        "distributions": [build.distribution("z", "other", download_url="https://f.example/?a=1&b"), build.distribution("z", "csv")],
+        "distributions": [
+            build.distribution("z", "other", download_url="https://f.example/?a=1&b"),
+            build.distribution("z", "csv"),
+        ],
     }
     entries = [
         build.entry("D", "z.data", **details),
@@ -112,15 +117,20 @@ def test_the_dcat_document_describes_public_entries_only(spark, tmp_path):
 
 def test_the_pages_of_a_large_dcat_export_hold_every_dataset_in_order(spark, sample_dir, tmp_path):
     tables, path = Tables(spark, sample_dir), tmp_path / "opendata.rdf"
-    datasets = rdf.export_dcat(public_entries(tables.catalog_entries), tables.settings, str(path), f"{tmp_path}/held", 50)
-    written = [node.get(ABOUT) for page in sorted(path.iterdir()) for node in ET.parse(page).findall("{*}Dataset")]
+    datasets = rdf.export_dcat(
+        public_entries(tables.catalog_entries), tables.settings, str(path), f"{tmp_path}/held", 50
+    )
+    written = [node.get(ABOUT) for page in parts_of(path) for node in ET.parse(page).findall("{*}Dataset")]
     assert list(enumerate(written, 1)) == values_of(datasets, "position", "resource_uri")
 
 
 def test_views_with_reachable_files_answer_sql(spark, tmp_path):
     entries = [build.entry("D", topic) for topic in ("b.here", "a.elsewhere", "1.bad")]
     exports.build_public_views(spark, build.write_tables(tmp_path / "in", catalog_entries=entries), tmp_path)
-    assert [line.split("`")[1] for line in (tmp_path / "views.sql").read_text().splitlines()[1:]] == ["a_elsewhere", "b_here"]
+    assert [line.split("`")[1] for line in (tmp_path / "views.sql").read_text().splitlines()[1:]] == [
+        "a_elsewhere",
+        "b_here",
+    ]
     pq.write_table(pa.table({"n": [1, 2]}), tmp_path / "b.here.parquet")
     assert register_views(spark, tmp_path / "views.sql", {build.DOWNLOADS: tmp_path}) == ["b_here"]
     assert values_of(spark.sql("SELECT sum(n) FROM opendata.b_here")) == [(3,)]

@@ -4,15 +4,17 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gazette.operators.skew import DeliveryLookup, numbered, running_sums, successions
+from gazette.operators import skew
+from gazette.operators.skew import DeliveryLookup, numbered, positions, running_sums, successions
 from tests.support.compare import assert_same_rows, values_of
 
 ROWS = 6000
 
 
 @pytest.fixture
-def rows(spark, spark_conf):
-    """Rows of which half are in one group, with small shuffles left uncombined as large ones would be."""
+def rows(spark, spark_conf, monkeypatch):
+    """Rows of which half are in one group that is too large for a task, with shuffles left uncombined."""
+    monkeypatch.setattr(skew, "TASK_ROWS", ROWS // 10)
     spark_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     number = F.col("id")
     group = F.when(number % 2 == 0, 7).otherwise(number % 300)
@@ -23,7 +25,7 @@ def largest_task(result) -> int:
     return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
-@pytest.mark.parametrize("by", [["group"], []])
+@pytest.mark.parametrize("by", [["group"], ["id"]], ids=["in slices", "in a window"])
 def test_running_sums_equal_a_window_without_gathering_a_group(rows, by):
     result = running_sums(rows, by, ["time", "id"], place=F.lit(1), total=F.col("time"))
     window = Window.partitionBy(*by).orderBy("time", "id")
@@ -32,7 +34,17 @@ def test_running_sums_equal_a_window_without_gathering_a_group(rows, by):
 
 
 def test_nothing_can_be_numbered(rows):
-    assert numbered(rows.where("id < 0"), [], ["id"], "place").count() == 0
+    assert numbered(rows.where("id < 0"), ["group"], ["id"], "place").count() == 0
+    ordered, size = positions(rows.where("id < 0"))
+    assert ordered.count() == size == 0
+
+
+def test_positions_equal_a_rank_without_gathering_the_rows(rows):
+    keys = rows.select("time", "id")
+    ordered, size = positions(keys)
+    assert_same_rows(ordered, keys.withColumn("position", F.rank().over(Window.orderBy("time", "id"))))
+    assert size == ROWS
+    assert largest_task(ordered) < ROWS / 2
 
 
 def test_successions_equal_lag(rows):

@@ -9,11 +9,11 @@ import pytest
 
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.plans import intake
-from gazette.sinks.tables import write_deliveries
+from gazette.sinks.deliveries import write_deliveries
 from gazette.sinks.versions import read_latest
 from gazette.sources.tables import Tables
 from tests.support import builders as build
-from tests.support.compare import Expected, assert_same_rows, values_of
+from tests.support.compare import Expected, assert_same_rows, parts_of, values_of
 
 TYPES = {"code": "TEXT", "n": "integer", "x": "Real", "ok": "BOOLEAN", "day": "DATE", "at (local)": "DATETIME"}
 LINES = [
@@ -31,7 +31,11 @@ def data(spark, tmp_path_factory):
         tmp_path_factory.mktemp("tables"),
         datasheets=[build.sheet(topic, attributes=attributes) for topic in ("a.full", "a.bad", "a.empty")],
         deliveries=[build.delivery(1, "a.full"), build.delivery(2, "a.bad"), build.delivery(3, "a.empty")],
-        csv_records=[*reversed(build.records(1, *LINES)), *build.records(2, LINES[0], "x;1.5;;;;"), *build.records(3, LINES[0])],
+        csv_records=[
+            *reversed(build.records(1, *LINES)),
+            *build.records(2, LINES[0], "x;1.5;;;;"),
+            *build.records(3, LINES[0]),
+        ],
     )
 
 
@@ -84,23 +88,28 @@ def test_a_workbook_holds_typed_cells_in_record_order(spark, data, tmp_path):
 
 def test_a_table_too_large_for_a_workbook_is_reported_and_not_cut(spark, data, tmp_path):
     report = intake.export_workbooks(spark, data, tmp_path, max_rows=3)
-    assert values_of(report, "delivery_id", "status", "sheet_rows", "number_cells") == [(1, "too_large", 4, 4), (3, "written", 1, 0)]
+    assert values_of(report, "delivery_id", "status", "sheet_rows", "number_cells") == [
+        (1, "too_large", 4, 4),
+        (3, "written", 1, 0),
+    ]
     assert [path.parent.name for path in tmp_path.glob("*/*")] == ["3"]
 
 
 def test_a_large_table_is_written_as_complete_parts(spark, data, tmp_path):
     files = intake.delivered_files(Tables(spark, data), with_models=True)
     layouts = faultless_layouts(files, data_violations(files))
-    write_deliveries(layouts, files.records, tmp_path / "parts", ["csv", "parquet"], rows_per_part=2)
+    write_deliveries(layouts, files.records, tmp_path / "parts", ["csv", "parquet"], records_per_part=2)
     write_deliveries(layouts, files.records, tmp_path / "whole", ["parquet"])
-    parts = [path.read_bytes().decode() for path in sorted((tmp_path / "parts/1/data.csv").iterdir())]
-    assert parts == ["".join(f"{LINES[no]}\n" for no in numbers) for numbers in ([0, 1], [0, 2, 3])]
-    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}/1/data.parquet") for name in ("parts", "whole")))
+    parts = [path.read_bytes().decode() for path in parts_of(tmp_path / "parts/1/data.csv")]
+    assert parts == ["".join(f"{LINES[no]}\n" for no in numbers) for numbers in ([0, 1, 2], [0, 3])]
+    in_parts = spark.read.parquet(*map(str, parts_of(tmp_path / "parts/1/data.parquet")))
+    assert_same_rows(in_parts, spark.read.parquet(f"{tmp_path}/whole/1/data.parquet"))
 
 
 def test_good_and_bad_records_are_exactly_the_data_records(spark, awkward_dir, tmp_path):
     for _ in range(2):
         intake.quarantine_bad_records(spark, awkward_dir, tmp_path)
     good, bad = (read_latest(spark, f"{tmp_path}/{name}") for name in ("good_records", "quarantine"))
-    data_records = "SELECT r.* FROM csv_records r JOIN deliveries USING (delivery_id) WHERE record_no > 0 AND data_file NOTNULL"
+    data_records = """SELECT r.* FROM csv_records r JOIN deliveries USING (delivery_id)
+        WHERE record_no > 0 AND data_file IS NOT NULL"""
     assert_same_rows(good.union(bad.drop("reason")), Expected(awkward_dir).sql(data_records))

@@ -11,7 +11,7 @@ from gazette.sinks.versions import read_latest
 from gazette.sinks.vote_csv import write_vote_files
 from gazette.sources.tables import Tables
 from tests.support import builders as build
-from tests.support.compare import assert_same_rows, values_of
+from tests.support.compare import assert_same_rows, parts_of, values_of
 from tests.support.vote_xml import DAMAGED, GOOD, PUBLISHED, TITLE, document, vote_file
 
 DAY = date(2026, 6, 14)
@@ -24,7 +24,9 @@ def read_csv(path) -> list[dict]:
 
 
 def convert(spark, tmp_path, name, *files):
-    return votes.convert_vote_files(spark, build.write_tables(tmp_path / name, vote_files=list(files)), tmp_path / "out")
+    return votes.convert_vote_files(
+        spark, build.write_tables(tmp_path / name, vote_files=list(files)), tmp_path / "out"
+    )
 
 
 def test_a_file_becomes_sorted_csv_without_its_municipal_vote(spark, tmp_path):
@@ -63,8 +65,13 @@ def test_a_rerun_replaces_its_day_and_no_other(spark, tmp_path):
 def test_rejected_files_are_quarantined_with_their_text(spark, tmp_path):
     damaged = DAMAGED["ballots do not add up"][0]
     data = build.write_tables(tmp_path / "in", vote_files=[vote_file(1, GOOD), vote_file(2, damaged, hour=12)])
-    assert values_of(votes.vote_file_verdicts(spark, data, tmp_path), "file_id", "verdict") == [(1, "current"), (2, "balance")]
-    assert values_of(read_latest(spark, f"{tmp_path}/quarantine"), "file_text", "violations.rule") == [(damaged, ["ballots"])]
+    assert values_of(votes.vote_file_verdicts(spark, data, tmp_path), "file_id", "verdict") == [
+        (1, "current"),
+        (2, "balance"),
+    ]
+    assert values_of(read_latest(spark, f"{tmp_path}/quarantine"), "file_text", "violations.rule") == [
+        (damaged, ["ballots"])
+    ]
 
 
 def test_merging_the_same_files_again_leaves_the_archive_unchanged(spark, tmp_path):
@@ -86,7 +93,9 @@ def test_only_days_within_the_dataset_model_are_handed_on(spark, tmp_path):
     table = pq.read_table(tmp_path / f"dataset/1/{NAME}.parquet")
     assert table.shape == (7, 29)
     assert table.column_names == list(read_csv(tmp_path / f"dataset/1/{NAME}.csv")[0])
-    assert values_of(read_latest(spark, f"{tmp_path}/violations"), "sender_id", "out_of_range") == [(2, ["stimmberechtigte"])]
+    assert values_of(read_latest(spark, f"{tmp_path}/violations"), "sender_id", "out_of_range") == [
+        (2, ["stimmberechtigte"])
+    ]
 
 
 def test_exported_files_hold_exactly_the_returned_records(spark, awkward_dir, tmp_path):
@@ -100,8 +109,8 @@ def test_exported_files_hold_exactly_the_returned_records(spark, awkward_dir, tm
 def test_a_very_large_day_is_written_in_ordered_parts(spark, tmp_path):
     rows = [build.archived(1, DAY, "a", str(town)) for town in range(12)] + [build.archived(2, DAY, "a", "1")]
     archive = Tables(spark, build.write_tables(tmp_path / "in", vote_archive=rows)).vote_archive
-    write_vote_files(archive, tmp_path / "out", rows_per_part=5)
-    parts = sorted((tmp_path / f"out/1/{NAME}.csv").iterdir())
+    write_vote_files(archive, tmp_path / "out", records_per_part=5)
+    parts = parts_of(tmp_path / f"out/1/{NAME}.csv")
     assert len(parts) == 3
     assert [row["gemeinde_bfs_nr"] for part in parts for row in read_csv(part)] == sorted(map(str, range(12)))
-    assert (tmp_path / f"out/2/{NAME}.csv").is_file()
+    assert len(read_csv(tmp_path / f"out/2/{NAME}.csv")) == 1
