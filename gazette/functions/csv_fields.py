@@ -19,7 +19,8 @@ RECORD = f"{FIELD}(?:;{FIELD})*+"
 
 
 def without_byte_order_mark(text: ColumnOrName) -> Column:
-    return F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
+    text = column(text)
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def split_escaped(text: ColumnOrName) -> Column:

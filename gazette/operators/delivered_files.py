@@ -135,7 +135,9 @@ class DeliveredFiles:
     def sort_out_records(self) -> DataFrame:
         """Every data record of a data delivery with the first ``reason`` why it is bad, or null."""
         first_uses = stage(self.repeated_keys().select(*KEY_VALUE, "first_record_no"), "repeated-keys")
-        repeats = self._key_values().join(first_uses, KEY_VALUE).where(F.col("record_no") > F.col("first_record_no"))
+        affected = self.restricted_to(self.layouts.join(first_uses.select("delivery_id").distinct(), "delivery_id"))
+        uses = affected._key_values().join(first_uses, KEY_VALUE)
+        repeats = uses.where(F.col("record_no") > F.col("first_record_no"))
         reasons = F.lit(REASONS)
         first_reason = F.element_at(reasons, F.min(F.array_position(reasons, F.col("reason")).cast("int")))
         bad_records = (

@@ -30,7 +30,10 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     rebuilt = stage(_join_spans(lines.join(spans, "delivery_id", "left_semi"), spans), "joined-lines")
     counted = numbered(rebuilt, ["delivery_id"], ["line_no"], "place")
     records = simple.union(counted.select("delivery_id", F.col("place") - 1, "line"))
-    text = F.regexp_replace("line", r"\r\z", "")
+    # Cut as bytes, because a pattern would quietly repair a line that is not UTF-8.
+    line = F.col("line")
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    text = F.when(line.endswith("\r"), shortened).otherwise(line)
     return records.select("delivery_id", F.col("line_no").alias("record_no"), text.alias("record_text"))
 
 

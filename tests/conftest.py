@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # Far from both UTC and the portal, so that any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", conf)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*, 2]", conf)
     session.sparkContext.setLogLevel("OFF")
     return session
 

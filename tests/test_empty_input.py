@@ -4,13 +4,15 @@ import pytest
 
 from gazette.jobs import JOBS
 from tests.support.builders import write_tables
+from tests.support.side_by_side import started_jobs
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), offices=[])
+def results(request, spark, tmp_path_factory):
+    with started_jobs(request, spark, write_tables(tmp_path_factory.mktemp("empty"), offices=[])) as running:
+        yield running
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, job):
-    assert len(JOBS[job](spark, empty_dir).collect()) == (1 if job == "catalog_header" else 0)
+def test_job_runs_on_empty_tables(results, job):
+    assert len(results[job].result()) == (1 if job == "catalog_header" else 0)

@@ -70,6 +70,37 @@ def test_the_catalog_transfer_nests_issues_and_lists_agents(spark, tmp_path):
     assert catalog.findtext("{*}publisher/*/{*}officeUri") == f"{build.BASE}/agent/stats"
 
 
+def test_a_catalog_from_elsewhere_gets_its_keys_from_its_nesting(spark, tmp_path):
+    (tmp_path / "seed.xtf").write_text(
+        """<t:transfer xmlns:t="urn:t" xmlns="urn:c"><t:datasection><Publication><Catalog>
+            <datasets><Dataset>
+                <identifier>x.data</identifier>
+                <themes><ThemeAssignment><localTheme>air</localTheme><themeUri>u</themeUri></ThemeAssignment></themes>
+                <distributions><Distribution><downloadURL>d</downloadURL></Distribution></distributions>
+            </Dataset></datasets>
+            <datasetSeries><DatasetSeries>
+                <identifier>x.series</identifier>
+                <issues><DatasetIssue><identifier>x.25</identifier><issueLabel>25</issueLabel></DatasetIssue></issues>
+            </DatasetSeries></datasetSeries>
+        </Catalog></Publication></t:datasection></t:transfer>"""
+    )
+    entries = load_catalog(spark, tmp_path / "seed.xtf")
+    assert values_of(entries, "kind", "topic", "label", "identifier", "themes", "distributions.download_url") == [
+        ("D", "x.data", "", "x.data", [{"code": "air", "uri": "u"}], ["d"]),
+        ("I", "x.series", "25", "x.25", [], []),
+        ("S", "x.series", "", "x.series", [], []),
+    ]
+
+
+def test_a_document_replaces_one_of_any_other_number_of_pages(spark, awkward_dir, tmp_path):
+    sheets, path = Tables(spark, awkward_dir).datasheets, tmp_path / "sheets.xtf"
+    for size in (1, 6, 3, 2):
+        topics = [topic for (topic,) in values_of(sheets, "identifier")[:size]]
+        write_sheets(sheets, str(path), topics, page_size=2)
+        pages = map(ET.parse, parts_of(path) or [path])
+        assert [name.text for page in pages for name in page.findall(".//{*}Metadata/*/{*}identifier")] == topics
+
+
 def test_only_a_catalog_declared_absent_loads_as_empty(spark, tmp_path):
     assert exports.exchange_catalog_xml(spark, build.write_tables(tmp_path / "in"), tmp_path).isEmpty()
     with pytest.raises(FileNotFoundError):
