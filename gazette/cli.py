@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from zoneinfo import ZoneInfo
@@ -56,6 +57,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_input_options(options)
         _add_job_options(options, job)
         options.add_argument("--result", help="write the job's result to this new Parquet folder instead of showing it")
+        options.add_argument("--fail-if", metavar="CONDITION", help="exit with 1 if a result row meets this SQL")
     return parser
 
 
@@ -67,13 +69,16 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return Tables(spark, options.input, ECH_NAMESPACES if options.ech else NAMESPACES, **replacements)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job and return the exit status."""
     options = build_parser().parse_args(arguments)
     job = JOBS[options.job]
     takes = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in takes}
     if "pace" in takes:
         given["pace"] = Pace(options.files_per_batch, options.interval)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gazette").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
     with temporary_staging(spark):
         result = job(spark, _tables(spark, options), **given)
@@ -81,3 +86,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
             result.write.parquet(options.result)
         else:
             result.show(truncate=40)
+        return 1 if options.fail_if and not result.where(options.fail_if).isEmpty() else 0

@@ -7,6 +7,7 @@ from gazette.files import PARTS_FOLDER
 from gazette.functions.rules import first_broken, is_true
 from gazette.functions.urls import decode, encode_file_name, encode_segment
 from gazette.operators.requests import SUBMISSION_ORDER
+from gazette.operators.skew import join_summary
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY, SERIES
 from gazette.settings import Settings
 
@@ -82,7 +83,7 @@ def shared_names(entries: DataFrame) -> DataFrame:
     names = F.array_distinct(F.transform(produced["download_url"], name_in))
     claims = entries.select(F.explode(names).alias("file_name"), *RESOURCE_KEY).where(F.col("file_name") != "")
     shared = claims.groupBy("file_name").agg(F.count("*").alias("resources")).where(F.col("resources") > 1)
-    return claims.join(shared, "file_name")
+    return join_summary(claims, shared, ["file_name"])
 
 
 def fresh_distributions(identifier: Column, stored: Column, settings: Settings) -> Column:
@@ -116,6 +117,6 @@ def assign_downloads(files: DataFrame, names: DataFrame, requests: DataFrame) ->
         "name_taken": submission != F.col("owner"),
     }
     public_name = F.when(F.col("is_part"), F.regexp_replace("stored_name", r"\A[^/]*/", "")).otherwise(name)
-    return named.join(owners, "file_name").select(
+    return join_summary(named, owners, ["file_name"]).select(
         *files.columns, public_name.alias("public_name"), first_broken(problems).alias("problem")
     )

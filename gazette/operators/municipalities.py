@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import is_true
 from gazette.functions.values import SECONDS_PER_DAY
+from gazette.operators.skew import join_summary
 from gazette.operators.vote_rows import PROPOSAL
 from gazette.operators.vote_totals import COUNTED, MUNICIPALITY, RESULT_KEY, VOTE_KEY, or_zero, without_copies
 from gazette.workspace import stage
@@ -21,7 +22,7 @@ def _leans(past: DataFrame) -> DataFrame:
     """By how much each municipality's ``share`` tends to exceed the mean of its vote."""
     levels = past.groupBy(*VOTE_KEY).agg(F.avg("share").alias("level"))
     lean = F.sum(F.col("share") - F.col("level")) / (F.count("*") + NEUTRAL_VOTES)
-    return past.join(levels, VOTE_KEY).groupBy(*MUNICIPALITY).agg(lean.alias("lean"))
+    return join_summary(past, levels, VOTE_KEY).groupBy(*MUNICIPALITY).agg(lean.alias("lean"))
 
 
 def project_pending(results: DataFrame) -> DataFrame:
@@ -34,9 +35,10 @@ def project_pending(results: DataFrame) -> DataFrame:
     counted = results.withColumn("answers", yes + F.col("nein_stimmen")).where(F.col(COUNTED) & (answers > 0))
     noon = F.unix_date("abstimmungstag").cast("bigint") * SECONDS_PER_DAY + SECONDS_PER_DAY // 2
     is_early = is_true(F.unix_seconds("freigegeben_am") < noon)
-    shares = without_copies(counted, yes, answers, (yes / answers).alias("share"), is_early.alias("early"))
+    figures = [yes, answers, (yes / answers).alias("share"), is_early.alias("early")]
+    shares = stage(without_copies(counted, *figures), "shares")
 
-    last_days = counted.groupBy("sender_id").agg(F.max("abstimmungstag").alias("abstimmungstag"))
+    last_days = shares.groupBy("sender_id").agg(F.max("abstimmungstag").alias("abstimmungstag"))
     past = shares.join(last_days, last_days.columns, "left_anti")
     today = shares.join(last_days, last_days.columns, "left_semi")
     leaning = stage(today.join(_leans(past), MUNICIPALITY, "left").fillna(0.0, ["lean"]), "leans")
@@ -44,7 +46,7 @@ def project_pending(results: DataFrame) -> DataFrame:
     early = leaning.where("early").groupBy(*VOTE_KEY)
     estimates = early.agg((F.sum(yes) / F.sum(answers)).alias("early_share"), F.avg(share - lean).alias("level"))
     predicted = F.least(F.greatest(F.col("level") + lean, F.lit(0.0)), F.lit(1.0))
-    pending = leaning.where(~F.col("early")).join(estimates, VOTE_KEY)
+    pending = join_summary(leaning.where(~F.col("early")), estimates, VOTE_KEY)
     return pending.select(*RESULT_KEY, "early_share", share.alias("actual_share"), predicted.alias("predicted_share"))
 
 

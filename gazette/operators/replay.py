@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import is_true
 from gazette.operators.requests import SUBMISSION_ORDER, by_topic
-from gazette.operators.skew import running_sums
+from gazette.operators.skew import join_summary, running_sums
 from gazette.operators.verdicts import ACCEPTED, Examiner, with_verdicts
 from gazette.workspace import stage
 
@@ -22,7 +22,7 @@ SHEET_VERSION = ["topic", "sheet_no"]
 def _judge_by_own_sheet(requests: DataFrame, accepted: DataFrame, examiner: Examiner) -> DataFrame:
     """All requests, with a ``verdict`` for those that are bound by their own sheet and null for the rest."""
     known = accepted.select("topic", F.lit(True).alias("known"))
-    marked = requests.join(known, "topic", "left")
+    marked = stage(requests.join(known, "topic", "left"), "requests")
     may_use_own = F.col("replaces_metadata") | F.isnull("known")
     _, violations = examiner.examine(marked.where(may_use_own), accepted)
     tentative = stage(with_verdicts(marked, violations), "verdicts")
@@ -37,7 +37,7 @@ def _judge_by_own_sheet(requests: DataFrame, accepted: DataFrame, examiner: Exam
     uses_own = F.col("replaces_metadata") | (F.isnull("known") & ~follows_founder)
     changes_kind = follows_founder & (F.col("is_series") != F.col("founded_as_series"))
     final = F.when(uses_own, F.when(changes_kind, "request").otherwise(verdict))
-    return tentative.join(founders, "topic", "left").select(*requests.columns, final.alias("verdict"))
+    return join_summary(tentative, founders, ["topic"], "left").select(*requests.columns, final.alias("verdict"))
 
 
 def replay(requests: DataFrame, datasheets: DataFrame, examiner: Examiner) -> DataFrame:

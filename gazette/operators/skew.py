@@ -47,6 +47,15 @@ class DeliveryLookup:
         return records.join(blocks.hint("shuffle_hash"), ["delivery_id", "_block"], how).drop("_block")
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate that has one row for each value of ``on``, any of which may be hot.
+
+    Joined directly, the rows would have to follow the aggregate's partitioning, all of a key to one task.
+    Staged, it is broadcast if its true size allows, and otherwise adaptive execution splits the hot key.
+    """
+    return rows.join(stage(summary, "summary"), list(on), how)
+
+
 def last_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group. Every task keeps one candidate per group before the shuffle."""
     others = F.struct(*(name for name in rows.columns if name not in by))

@@ -33,7 +33,7 @@ def suggest(training: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     is_prior, count = F.col("word") == "", F.col("count")
     labelled = training.select(main_theme().alias("theme"), words).where(F.isnotnull("theme"))
     counts = stage(labelled.groupBy("word", "theme").count(), "theme-counts")
-    vocabulary = counts.where(~is_prior).select("word").distinct()
+    vocabulary = stage(counts.where(~is_prior).select("word").distinct(), "vocabulary")
     slots = SMOOTHING * max(vocabulary.count(), 1)
     defaults = counts.groupBy("theme").agg(
         F.log(SMOOTHING / (F.sum(F.when(is_prior, 0).otherwise(count)) + slots)).alias("default")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gazette.operators.skew import join_summary
 from gazette.operators.vote_conversion import POLLING
 from gazette.operators.vote_rows import INSTANTS
 from gazette.operators.vote_totals import COUNTED, RESULT_KEY, without_copies
@@ -29,7 +30,7 @@ DATASET_MAX_LENGTHS = {
 def replace_polling_days(archive: DataFrame, results: DataFrame) -> DataFrame:
     """The archive in which ``results`` replace all rows of their senders' polling days."""
     typed = results.select("sender_id", *(F.col(name).cast(ddl) for name, ddl in VOTE_RESULT.items()))
-    kept = archive.join(results.select(*POLLING).distinct(), POLLING, "left_anti").distinct()
+    kept = join_summary(archive, results.select(*POLLING).distinct(), POLLING, "left_anti").distinct()
     return kept.unionByName(typed)
 
 

@@ -149,8 +149,11 @@ def with_parsed_values(circles: DataFrame) -> DataFrame:
     day, *rest = (value.alias(name) for name, value in others.items())
     counts = (F.get("counts", index).alias(name) for index, name in enumerate(COUNTS))
 
-    texts = F.size(F.array_compact(F.array("polling_day", *COUNTS, TURNOUT, *INSTANTS)))
-    values = F.size(F.array_compact("counts")) + sum(F.isnotnull(f"parsed.{name}").cast("int") for name in others)
+    def filled(*names: str) -> Column:
+        return F.size(F.array_remove(F.array(*map(F.isnull, names)), True))
+
+    texts = filled("polling_day", TURNOUT, *INSTANTS, *COUNTS)
+    values = filled(*(f"parsed.{name}" for name in [*others, *COUNTS]))
     return (
         circles.withColumn("counts", F.transform(F.array(*COUNTS), to_count))
         .withColumn("parsed", F.struct(day, *counts, *rest))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import is_true
 from gazette.functions.text import ColumnOrName, column
+from gazette.operators.skew import join_summary
 from gazette.operators.vote_rows import COUNTER_PROPOSAL, PROPOSAL, TIE_BREAK
+from gazette.workspace import stage
 
 VOTE_KEY = ["sender_id", "abstimmungstag", "geschaeft_id"]
 RESULT_KEY = [*VOTE_KEY, "gemeinde_bfs_nr"]
@@ -106,13 +108,15 @@ def turnout_series(results: DataFrame) -> DataFrame:
     Windows run over daily sums, so a partition has at most one row per calendar day.
     """
     usable = results.where(F.col(COUNTED) & (F.col("stimmberechtigte") > 0))
-    rows = without_copies(usable, "stimmzettel_eingegangen", "stimmberechtigte")
-    turnout = percent(F.sum("stimmzettel_eingegangen"), F.sum("stimmberechtigte"))
-    municipalities = rows.groupBy(*MUNICIPALITY, "abstimmungstag").agg(turnout.alias("turnout_percent"))
-    senders = rows.groupBy("sender_id", "abstimmungstag").agg(turnout.alias("sender_percent"))
+    counts = ["stimmzettel_eingegangen", "stimmberechtigte"]
+    municipal_day, sender_day = [*MUNICIPALITY, "abstimmungstag"], ["sender_id", "abstimmungstag"]
+    sums = without_copies(usable, *counts).groupBy(*municipal_day).agg(*(F.sum(name).alias(name) for name in counts))
+    municipalities = stage(sums, "daily-sums").withColumn("turnout_percent", percent(*counts))
+    senders = municipalities.groupBy(*sender_day).agg(percent(*map(F.sum, counts)).alias("sender_percent"))
     days = Window.partitionBy(*MUNICIPALITY).orderBy("abstimmungstag")
-    return municipalities.join(senders, ["sender_id", "abstimmungstag"]).select(
-        *municipalities.columns,
+    return join_summary(municipalities, senders, sender_day).select(
+        *municipal_day,
+        "turnout_percent",
         "sender_percent",
         F.lag("turnout_percent").over(days).alias("previous_percent"),
         F.avg("turnout_percent").over(days.rowsBetween(1 - RECENT_DAYS, 0)).alias("recent_mean_percent"),

@@ -10,6 +10,10 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # One topic or delivery can dominate a join; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams keep their state for good, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A publication runs hundreds of generated classes, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Rule sets have thousands of expressions, and recording a call site for each slows planning.

@@ -4,6 +4,7 @@ Overwriting in place shows readers half a table and loses the old one if the job
 becomes the table only once it is complete, and nothing is ever deleted.
 """
 
+import logging
 import uuid
 from datetime import datetime, timezone
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazette.files import Folder
 
+logger = logging.getLogger(__name__)
+
 POINTER = "LATEST"
 
 
@@ -20,6 +23,7 @@ def write_version(rows: DataFrame, path: str) -> DataFrame:
     version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     rows.write.parquet(f"{path}/{version}")
     Folder.at(spark, path).write_text(POINTER, version)
+    logger.info("Wrote version %s of %s", version, path)
     return spark.read.schema(rows.schema).parquet(f"{path}/{version}")
 
 

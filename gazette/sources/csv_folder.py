@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.csv_fields import FIELD, QUOTED_TEXT
 from gazette.functions.text import matches
-from gazette.operators.skew import numbered
+from gazette.operators.skew import join_summary, numbered
 from gazette.workspace import stage
 
 LINE_KEY = ["delivery_id", "line_no"]
@@ -26,8 +26,9 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = _numbered_lines(spark, path)
     spans = stage(_multi_line_records(lines), "spans")
-    simple = lines.join(spans, "delivery_id", "left_anti")
-    rebuilt = stage(_join_spans(lines.join(spans, "delivery_id", "left_semi"), spans), "joined-lines")
+    affected = stage(spans.select("delivery_id").distinct(), "affected-files")
+    simple = lines.join(affected, "delivery_id", "left_anti")
+    rebuilt = stage(_join_spans(lines.join(affected, "delivery_id"), spans), "joined-lines")
     counted = numbered(rebuilt, ["delivery_id"], ["line_no"], "place")
     records = simple.union(counted.select("delivery_id", F.col("place") - 1, "line"))
     # Cut as bytes, because a pattern would quietly repair a line that is not UTF-8.
@@ -62,7 +63,7 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
     is_mark = F.col("line").contains('"') & ~matches("line", f"{QUOTED_TEXT}|{CLOSING};{OPENING}")
     roles = {"opens": matches("line", OPENING), "closes": matches("line", f"{CLOSING}(?:;{FIELD})*+\r?")}
     marks = stage(lines.where(is_mark).withColumns(roles).drop("line"), "marks")
-    relevant = marks.join(marks.where("opens").select("delivery_id").distinct(), "delivery_id")
+    relevant = join_summary(marks, marks.where("opens").select("delivery_id").distinct(), ["delivery_id"])
     in_order = numbered(relevant, ["delivery_id"], ["line_no"], "mark_no")
 
     mark_no, line_no = F.col("mark_no"), F.col("line_no")
@@ -74,7 +75,7 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
     # consecutive candidates every other one counts.
     runs = numbered(candidates, ["delivery_id"], ["mark_no"], "place").withColumn("run", mark_no - F.col("place"))
     starts = runs.groupBy("delivery_id", "run").agg(F.min("mark_no").alias("start"))
-    chosen = runs.join(starts, ["delivery_id", "run"]).where((mark_no - F.col("start")) % 2 == 0)
+    chosen = join_summary(runs, starts, ["delivery_id", "run"]).where((mark_no - F.col("start")) % 2 == 0)
     return chosen.select("delivery_id", "first_line", "last_line")
 
 

@@ -1,6 +1,7 @@
 """What all streaming jobs share: a table that takes upserts, and the way in which a stream is run."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -9,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.files import Folder
-from gazette.operators.skew import last_per_group
+from gazette.operators.skew import join_summary, last_per_group
 from gazette.workspace import temporary_staging
 
+logger = logging.getLogger(__name__)
+
 # The batch number under which a table gets the rows that it has before any input arrives.
 INITIAL_BATCH = -1
 BATCHES_PER_SNAPSHOT = 32
@@ -68,7 +71,7 @@ class UpsertTable:
         contents = self._contents()
         rows = self._load(**contents)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = join_summary(rows, matching.distinct(), matching.columns, "left_semi")
         if len(contents["folders"]) > 1:
             rows = last_per_group(rows, self._key, self._order).select(*rows.columns)
         return rows.drop("_batch")
@@ -95,6 +98,7 @@ def run_stream(changes: DataFrame, apply: Callable[[DataFrame, int], None], outp
     def apply_and_tidy(rows: DataFrame, batch: int) -> None:
         with temporary_staging(rows.sparkSession):
             apply(rows, batch)
+        logger.info("Applied batch %d to %s", batch, output_dir)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").foreachBatch(apply_and_tidy).trigger(**trigger)

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gazette.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -46,6 +49,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{_staging_folder.get() or shared_folder(spark)}/{_unused_name(purpose)}"
+    logger.debug("Staging %s", path)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

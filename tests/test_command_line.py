@@ -18,8 +18,8 @@ OFFICES = """<transfer><datasection><Office>
 </Office></datasection></transfer>"""
 
 
-def run(folder, job: str, *switches: str, **paths: str) -> None:
-    main([job, *switches, *(f"--{option.replace('_', '-')}={folder / name}" for option, name in paths.items())])
+def run(folder, job: str, *switches: str, **paths: str) -> int:
+    return main([job, *switches, *(f"--{option.replace('_', '-')}={folder / name}" for option, name in paths.items())])
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -29,6 +29,12 @@ def test_every_job_explains_itself(name, capsys):
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_a_condition_on_the_result_sets_the_exit_status(spark, tmp_path):
+    build.write_tables(tmp_path / "in", datasheets=[build.sheet("x.a", creator_ref="closed")])
+    assert run(tmp_path, "check_creator_refs", "--fail-if=true", input="in") == 1
+    assert run(tmp_path, "check_creator_refs", "--fail-if=publication_status = 'draft'", input="in") == 0
+
+
 def test_vote_files_in_the_standard_namespaces_are_converted(spark, tmp_path):
     text = vote_xml.GOOD
     for prefix, namespace in NAMESPACES.items():

@@ -70,6 +70,12 @@ def test_the_catalog_transfer_nests_issues_and_lists_agents(spark, tmp_path):
     assert catalog.findtext("{*}publisher/*/{*}officeUri") == f"{build.BASE}/agent/stats"
 
 
+def test_entries_with_irregular_keys_survive_the_transfer(spark, tmp_path):
+    keys = [("D", "a", "x"), ("I", "a", ""), ("K", "a", ""), ("S", "a", ""), ("S", "a", "x")]
+    data = build.write_tables(tmp_path, catalog_entries=[build.entry(*key, identifier="other") for key in keys])
+    assert values_of(exports.exchange_catalog_xml(spark, data), "kind", "topic", "label") == keys
+
+
 def test_a_catalog_from_elsewhere_gets_its_keys_from_its_nesting(spark, tmp_path):
     (tmp_path / "seed.xtf").write_text(
         """<t:transfer xmlns:t="urn:t" xmlns="urn:c"><t:datasection><Publication><Catalog>

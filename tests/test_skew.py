@@ -1,11 +1,13 @@
 """The operators that must share a dominant key among tasks."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gazette.operators import skew
-from gazette.operators.skew import DeliveryLookup, numbered, positions, running_sums, successions
+from gazette.operators.skew import DeliveryLookup, join_summary, numbered, positions, running_sums, successions
 from tests.support.compare import assert_same_rows, values_of
 
 ROWS = 6000
@@ -18,11 +20,12 @@ def rows(spark, spark_conf, monkeypatch):
     spark_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     number = F.col("id")
     group = F.when(number % 2 == 0, 7).otherwise(number % 300)
-    return spark.range(ROWS).select("id", group.alias("group"), (F.hash(number) % 5).alias("time"))
+    return spark.range(0, ROWS, numPartitions=8).select("id", group.alias("group"), (F.hash(number) % 5).alias("time"))
 
 
 def largest_task(result) -> int:
-    return result.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
 
 
 @pytest.mark.parametrize("by", [["group"], ["id"]], ids=["in slices", "in a window"])
@@ -52,6 +55,20 @@ def test_successions_equal_lag(rows):
     assert_same_rows(successions(rows, ["group"], ["time", "id"], "id", "before"), rows.select("id", before).dropna())
 
 
+def test_a_hot_key_meets_its_summary_in_several_tasks(rows, spark_conf):
+    spark_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+        }
+    )
+    sizes = rows.groupBy("group").count()
+    assert_same_rows(join_summary(rows, sizes, ["group"]), rows.join(sizes, "group"))
+    assert largest_task(join_summary(rows, sizes, ["group"])) < ROWS / 2 <= largest_task(rows.join(sizes, "group"))
+
+
 def test_a_lookup_beyond_the_limit_is_joined_in_blocks(spark, rows):
     records = rows.select(F.col("group").alias("delivery_id"), F.col("id").alias("record_no"))
     table = spark.range(5, 400).select(F.col("id").alias("delivery_id"), (F.col("id") * 2).alias("twice"))
