@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import is_true
 from gazette.functions.text import joined, size_of
-from gazette.operators import addresses, catalog, reconcile, resources
+from gazette.operators import addresses, catalog, changes, reconcile, resources
 from gazette.operators.requests import delivered_resources
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY, SERIES
 from gazette.sinks.versions import write_version
@@ -58,6 +58,17 @@ def reconcile_resources(spark: SparkSession, data_dir: Source, output_dir: str |
     return write_version(merged, f"{output_folder(spark, output_dir, 'reconciled')}/resources")
 
 
+def diff_catalog(spark: SparkSession, data_dir: Source) -> DataFrame:
+    """What the accepted sheets and the data deliveries would change in the catalog, per resource and field.
+
+    The whole next catalog is assembled, except for row and column counts: no delivered file is opened.
+    """
+    tables = open_tables(spark, data_dir)
+    stored = tables.catalog_entries
+    assembled = reconcile.next_catalog(stored, tables.datasheets, tables.offices, tables.settings, _delivered(tables))
+    return changes.diff_entries(stored, assembled)
+
+
 def retain_withdrawn_resources(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Each entry's contact, lists and codes: refreshed from its sheet, or kept if it has been withdrawn."""
     tables = open_tables(spark, data_dir)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.functions.text import joined, size_of
-from gazette.operators import contracts, inventory, resources, sheets, themes
+from gazette.operators import changes, contracts, inventory, resources, sheets, themes
 from gazette.operators.requests import by_topic, request_violations, sole_sheets
 from gazette.schemas import OPTIONAL_TEXTS, RESOURCE_KEY
-from gazette.sinks.transfers import SHEETS_FILE, write_sheets
+from gazette.sinks.transfers import SHEETS_FILE, write_sheet_files, write_sheets
 from gazette.sinks.versions import write_version
 from gazette.sources.tables import Source, Tables, open_tables
 from gazette.sources.transfers import load_sheets, read_roots, read_sheet_files
@@ -22,6 +22,10 @@ def shown_lists(*names: str) -> list[Column]:
     return [joined(LISTS[name]).alias(name) for name in names]
 
 
+def _root_identifiers(tables: Tables) -> DataFrame:
+    return read_roots(tables.sheet_files, {"identifier": Value("identifier")})
+
+
 def _offers(tables: Tables) -> DataFrame:
     return sheets.offers(tables.requests, tables.incoming_sheets, tables.datasheets)
 
@@ -58,8 +62,7 @@ def scan_datasheet_files(spark: SparkSession, data_dir: Source, output_dir: str
 
 def check_sheet_inventory(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Whether each topic folder holds exactly one sheet, with one root that is named after the folder."""
-    roots = read_roots(open_tables(spark, data_dir).sheet_files, {"identifier": Value("identifier")})
-    return inventory.check_folders(roots)
+    return inventory.check_folders(_root_identifiers(open_tables(spark, data_dir)))
 
 
 def check_delivery_requests(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -139,7 +142,7 @@ def diff_releases(spark: SparkSession, data_dir: Source) -> DataFrame:
     """What the deliveries would change in the accepted metadata, per resource and field."""
     tables = open_tables(spark, data_dir)
     changed = sheets.winning_sheets(_offers(tables), tables.incoming_sheets, tables.datasheets)
-    return resources.diff_sheets(tables.datasheets.join(changed, "identifier", "left_semi"), changed)
+    return changes.diff_sheets(tables.datasheets.join(changed, "identifier", "left_semi"), changed)
 
 
 def flatten_sheet_resources(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -209,6 +212,18 @@ def export_datasheet_files(
     )
 
 
+def export_sheet_tree(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
+    """Write each accepted sheet as a file of its own, laid out like the editors' tree, and say where.
+
+    Copied over that tree, the files bring uploaded changes and the system's dates back to the editors.
+    """
+    tables = open_tables(spark, data_dir)
+    places = stage(inventory.places_in_tree(tables.datasheets, _root_identifiers(tables)), "places")
+    placed = by_topic(tables.datasheets).join(places.where(F.isnotnull("file_path")), "topic")
+    write_sheet_files(placed, output_folder(spark, output_dir, "sheet-tree"))
+    return places
+
+
 def suggest_themes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """A theme for the sheet of each new topic, learned from the texts of the accepted sheets."""
     tables = open_tables(spark, data_dir)

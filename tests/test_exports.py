@@ -14,8 +14,9 @@ from gazette.sinks import rdf
 from gazette.sinks.transfers import write_catalog, write_sheets
 from gazette.sinks.versions import read_latest
 from gazette.sinks.views import register_views
+from gazette.sources.folders import read_sheet_folder
 from gazette.sources.tables import Tables
-from gazette.sources.transfers import load_accepted_sheets, load_catalog
+from gazette.sources.transfers import load_accepted_sheets, load_catalog, read_sheet_files
 from tests.support import builders as build
 from tests.support.compare import assert_same_rows, parts_of, rows_of, values_of
 
@@ -57,6 +58,23 @@ def test_chosen_topics_can_be_exported_alone(spark, awkward_dir):
     assert values_of(exported, "basket_no", "identifier") == [(1, "t.10"), (2, "t.9")]
 
 
+def test_each_sheet_is_written_back_to_its_place_in_the_tree(spark, tmp_path):
+    sheets = [
+        build.sheet(topic, keywords=[" a & b "]) for topic in ("x.known", "x.new", "x.broken", "../x.up", "nodot")
+    ]
+    tree = [build.sheet_file(sheets[0] | {"title": "Edited"}), {"file_path": "org/x.broken/a.xml", "file_text": "<"}]
+    data = build.write_tables(tmp_path / "in", datasheets=sheets, sheet_files=tree)
+    assert values_of(metadata.export_sheet_tree(spark, data, tmp_path / "out")) == [
+        ("../x.up", "unusable_name", None),
+        ("nodot", "unusable_name", None),
+        ("x.broken", "faulty_folder", None),
+        ("x.known", "existing", "org/x.known/meta.xtf"),
+        ("x.new", "new", "stats/x.new/meta.xtf"),
+    ]
+    accepted = Tables(spark, data).datasheets.where("identifier IN ('x.known', 'x.new')")
+    assert_same_content(read_sheet_files(read_sheet_folder(spark, tmp_path / "out")).select(accepted.columns), accepted)
+
+
 def test_the_catalog_transfer_nests_issues_and_lists_agents(spark, tmp_path):
     entries = [build.entry("S", "b"), build.entry("I", "b", "1"), build.entry("D", "c"), build.entry("I", "a", "lone")]
     exports.exchange_catalog_xml(spark, build.write_tables(tmp_path / "in", catalog_entries=entries), tmp_path)
