@@ -37,6 +37,7 @@ def split_escaped(text: ColumnOrName) -> Column:
 
 
 def unescape(field: ColumnOrName) -> Column:
+    """The text of a field from ``split_escaped``."""
     return replace_each(field, {'""': '"'})
 
 

@@ -37,6 +37,7 @@ INSTANT = f"{DATE}T{TIME}{OFFSET}"
 
 
 def cast_matching(text: ColumnOrName, pattern: str, spark_type: str) -> Column:
+    """The text as ``spark_type`` if all of it matches the pattern and the cast succeeds, else null."""
     text = column(text)
     return F.when(matches(text, pattern), text.try_cast(spark_type))
 

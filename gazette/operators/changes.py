@@ -49,6 +49,7 @@ def _own_values(sheets: DataFrame) -> DataFrame:
 
 
 def diff_sheets(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Compare two collections of sheets by what each resource states itself."""
     return diff_resources(_own_values(old), _own_values(new), RESOURCE_FIELDS)
 
 

@@ -32,6 +32,7 @@ def _default_title(label: Column) -> Column:
 
 
 def root_resources(sheets: DataFrame) -> DataFrame:
+    """The datasets and series, as their sheets state them."""
     return _as_resource(sheets, kind=root_kind(), label=F.lit(""))
 
 
@@ -68,6 +69,7 @@ def issue_resources(sheets: DataFrame) -> DataFrame:
 
 
 def documented_resources(sheets: DataFrame) -> DataFrame:
+    """All roots and issues of the sheets, without a join or a shuffle."""
     return root_resources(sheets).unionByName(issue_resources(sheets))
 
 

@@ -63,6 +63,7 @@ def last_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) ->
 
 
 def largest_group(rows: DataFrame, by: Sequence[str]) -> int:
+    """The number of rows in the largest group."""
     return rows.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
 
 

@@ -28,12 +28,18 @@ DATASET_MAX_LENGTHS = {
 
 
 def replace_polling_days(archive: DataFrame, results: DataFrame) -> DataFrame:
-    """The archive in which ``results`` replace all rows of their senders' polling days."""
+    """The archive, with copies once, in which ``results`` replace all rows of their senders' polling days."""
     typed = results.select("sender_id", *(F.col(name).cast(ddl) for name, ddl in VOTE_RESULT.items()))
     kept = join_summary(archive, results.select(*POLLING).distinct(), POLLING, "left_anti").distinct()
     return kept.unionByName(typed)
 
 
+def on_days_of(archive: DataFrame, files: DataFrame) -> DataFrame:
+    """The archive's rows of the files' polling days. The calendar bounds these, so they can be a pushed filter."""
+    days = [day for (day,) in files.select("abstimmungstag").distinct().collect()]
+    return archive.where(F.col("abstimmungstag").isin(days))
+
+
 def describe_merge(archive: DataFrame, new_days: DataFrame, merged: DataFrame) -> DataFrame:
     """What happened to each sender and polling day of the merged archive."""
     old = without_copies(archive).groupBy(*POLLING).agg(F.count("*").alias("old_rows"))

@@ -54,7 +54,8 @@ def with_file_faults(documents: DataFrame) -> DataFrame:
     """Add ``file_faults``, the rules that a file breaks as a whole. A fault of its frame stands alone."""
     votes, circles, day = F.flatten("entries.votes"), F.flatten("entries.circles"), F.col("polling_day")
     declared = cast_matching("declared_entries", ENTRY_COUNT, "int")
-    ids = F.flatten(F.concat("entries.untrimmed_vote_ids", "entries.untrimmed_circle_ids"))
+    vote_ids, circle_ids = "entries.untrimmed_vote_ids", "entries.untrimmed_circle_ids"
+    ids = F.flatten(F.concat(vote_ids, "entries.untrimmed_parent_ids", circle_ids))
     odd_entry = F.exists("entries", lambda entry: (F.size(entry["votes"]) != 1) | (F.size(entry["circles"]) == 0))
     frame = first_broken(
         {"unreadable": ~F.col("well_formed"), "root": ~F.col("has_root"), "base_count": F.col("base_count") != 1}
@@ -65,8 +66,8 @@ def with_file_faults(documents: DataFrame) -> DataFrame:
         "no_results": F.size(circles) == 0,
         "no_exported_vote": exported_votes() == 0,
         "vote_day": F.exists(votes["polling_day"], lambda vote_day: ~is_true(vote_day == day)),
-        "repeated_vote": has_repeats(votes["untrimmed_id"]),
-        "repeated_circle": F.exists("entries.circles", lambda of_vote: has_repeats(of_vote["untrimmed_id"])),
+        "repeated_vote": has_repeats(F.flatten(vote_ids)),
+        "repeated_circle": F.exists(circle_ids, has_repeats),
         "padded_id": F.array_join(ids, SEPARATOR).rlike(PADDING),
         "structure": odd_entry | _not_all_one(F.concat(circles["description_count"], circles["result_count"])),
         "german_title": F.exists(votes["titles"], lambda titles: F.size(german(titles)) != 1),

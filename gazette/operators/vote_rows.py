@@ -51,10 +51,12 @@ def to_count(text: ColumnOrName) -> Column:
 
 
 def federal(other_ids: Column) -> Column:
+    """Those of a vote's other identifications that are federal ids."""
     return F.filter(other_ids, lambda other: other["name"] == "idBund")
 
 
 def german(titles: Column) -> Column:
+    """Those of a vote's titles that are in the published language."""
     return F.filter(titles, lambda title: title["language"] == "de")
 
 

@@ -19,11 +19,13 @@ from gazette.workspace import concurrently, output_folder, stage
 
 
 def contracts_of(tables: Tables, *, with_models: bool = False) -> DataFrame:
+    """The contract of each data delivery, optionally with its value model."""
     contracts = resolve_contracts(tables.requests, tables.incoming_sheets, by_topic(tables.datasheets))
     return with_value_models(contracts, tables.value_models) if with_models else contracts
 
 
 def delivered_files(tables: Tables, *, with_models: bool = False) -> DeliveredFiles:
+    """The delivered records under their contracts. Domains and keys can be checked only ``with_models``."""
     return DeliveredFiles.under(contracts_of(tables, with_models=with_models), tables.csv_records)
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gazette import schemas
 from gazette.functions.rules import each_fault
 from gazette.operators import vote_archive, vote_checks, vote_rows
 from gazette.operators.vote_conversion import POLLING, CheckedVoteFiles
 from gazette.operators.vote_rows import CIRCLE_KEY
-from gazette.sinks.versions import has_version, read_latest, write_version
+from gazette.sinks.versions import has_version, read_latest, replace_partitions, write_version
 from gazette.sinks.vote_csv import export_archive, write_vote_files
 from gazette.sources.tables import Source, open_tables
 from gazette.workspace import concurrently, output_folder, stage
@@ -114,15 +115,18 @@ def vote_redelivery_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
 def upsert_vote_archive(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Merge the converted results into the table ``vote_archive``, replacing whole polling days.
 
-    The first run starts from the input archive and later ones from the last version written. The new
-    version takes effect all at once, so a stopped run changes nothing.
+    The first run takes over the input archive. Later ones rewrite only the days for which they bring results.
+    All of these take effect at once, so a stopped run changes nothing.
     """
-    tables = open_tables(spark, data_dir)
+    tables, schema = open_tables(spark, data_dir), schemas.TABLES["vote_archive"]
     path = f"{output_folder(spark, output_dir, 'archive')}/vote_archive"
-    archive = read_latest(spark, path) if has_version(spark, path) else tables.vote_archive
     checked = _checked(spark, tables)
-    merged = write_version(vote_archive.replace_polling_days(archive, checked.results()), path)
-    return vote_archive.describe_merge(archive, checked.current, merged)
+    before = affected = tables.vote_archive
+    if has_version(spark, path):
+        before = read_latest(spark, path, schema)
+        affected = vote_archive.on_days_of(before, checked.current)
+    replace_partitions(vote_archive.replace_polling_days(affected, checked.results()), path, "abstimmungstag")
+    return vote_archive.describe_merge(before, checked.current, read_latest(spark, path, schema))
 
 
 def publish_vote_dataset(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:

@@ -44,6 +44,7 @@ class NamedFiles:
         self._run = uuid.uuid4()
 
     def stored_name(self, name: str, part: int) -> str:
+        """The name under which a file, or one of its parts, is written."""
         if part == WHOLE:
             return name
         part_name = f"part-{part:012}{posixpath.splitext(name)[1]}"
@@ -54,6 +55,7 @@ class NamedFiles:
         self.folder.write_text(name, PARTS_POINTER % self._parts_id(name))
 
     def point_each_to_parts(self, names: DataFrame) -> None:
+        """Run ``point_to_parts`` in tasks, for the names in a table of one column."""
         if not names.isEmpty():
             names.distinct().foreach(lambda row: self.point_to_parts(*row))
 

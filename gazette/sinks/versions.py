@@ -1,14 +1,17 @@
 """Tables that are replaced by writing a new version beside the old ones.
 
-Overwriting in place shows readers half a table and loses the old one if the job stops. Here a version
-becomes the table only once it is complete, and nothing is ever deleted.
+Overwriting in place shows readers half a table and loses the old one if the job stops. Here the file
+``LATEST`` lists the folders that make up the table. It changes only once they are complete, and nothing is
+ever deleted.
 """
 
 import logging
+import posixpath
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gazette.files import Folder
 
@@ -19,17 +22,43 @@ POINTER = "LATEST"
 
 def write_version(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
-    spark = rows.sparkSession
-    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    spark, version = rows.sparkSession, _new_version()
     rows.write.parquet(f"{path}/{version}")
-    Folder.at(spark, path).write_text(POINTER, version)
-    logger.info("Wrote version %s of %s", version, path)
+    _switch(Folder.at(spark, path), [version])
     return spark.read.schema(rows.schema).parquet(f"{path}/{version}")
 
 
+def replace_partitions(rows: DataFrame, path: str, by: str) -> None:
+    """Replace, all at once, the table's rows for each value of ``by`` that occurs in ``rows``.
+
+    The folders of other values are neither read nor written. ``by`` should have few values, such as days.
+    """
+    folder, version = Folder.at(rows.sparkSession, path), _new_version()
+    rows.withColumn("part", F.col(by)).hint("rebalance", "part").write.partitionBy("part").parquet(f"{path}/{version}")
+    written = [name for name, info in folder.entries(version) if not info.is_file]
+    kept = _listed(folder) if folder.exists(POINTER) else []
+    by_value = {posixpath.basename(name): name for name in [*kept, *written]}
+    _switch(folder, list(by_value.values()))
+
+
 def has_version(spark: SparkSession, path: str) -> bool:
     return Folder.at(spark, path).exists(POINTER)
 
 
-def read_latest(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/{Folder.at(spark, path).read_text(POINTER)}")
+def read_latest(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The table at ``path``. A partitioned one needs its ``schema`` as long as it is empty."""
+    folders = [f"{path}/{name}" for name in _listed(Folder.at(spark, path))]
+    return spark.read.load(folders, format="parquet", schema=schema)
+
+
+def _new_version() -> str:
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
+def _listed(table: Folder) -> list[str]:
+    return table.read_text(POINTER).splitlines()
+
+
+def _switch(table: Folder, folders: list[str]) -> None:
+    table.write_text(POINTER, "".join(f"{name}\n" for name in folders))
+    logger.info("Wrote a new version of %s", table.uri)

@@ -68,6 +68,7 @@ class Tables:
         return describe_requests(self.deliveries)
 
     def vote_documents(self, with_results: bool = True) -> DataFrame:
+        """The vote files parsed into one nested row each."""
         return read_vote_documents(self.vote_files, with_results=with_results, namespaces=self.vote_namespaces)
 
     def read(self, name: str) -> DataFrame:

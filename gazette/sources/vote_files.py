@@ -39,7 +39,6 @@ DELIVERY = {
 }
 
 VOTE = {
-    "untrimmed_id": First("voteIdentification"),
     "polling_day": Value("pollingDay"),
     "other_ids": Each("otherIdentification", {"name": Value("idName"), "id": Each("id")}),
     "titles": Each(
@@ -50,7 +49,8 @@ VOTE = {
 
 ENTRY = {
     "votes": Each("vote", VOTE),
-    "untrimmed_vote_ids": Each("vote/voteIdentification|mainVoteIdentification"),
+    "untrimmed_vote_ids": Each("vote/voteIdentification"),
+    "untrimmed_parent_ids": Each("vote/mainVoteIdentification"),
     "untrimmed_circle_ids": Each("countingCircleInfo/countingCircle/countingCircleId"),
     **_counted(
         geschaeft_id="vote/voteIdentification",
@@ -61,11 +61,7 @@ ENTRY = {
     ),
 }
 
-CIRCLE = {
-    "untrimmed_id": First("countingCircle/countingCircleId"),
-    "description_count": Count("countingCircle"),
-    "result_count": Count("resultData"),
-}
+CIRCLE = {"description_count": Count("countingCircle"), "result_count": Count("resultData")}
 
 RESULT = {
     "subtotals": Each(

@@ -23,6 +23,8 @@ from gazette.sources.xml_forest import Forest, Nodes, parse, sized_batches
 
 
 class Field(Protocol):
+    """Something to gather from every element that a path has reached."""
+
     def read(self, nodes: Nodes) -> pa.Array:
         """One value for each of the nodes."""
 

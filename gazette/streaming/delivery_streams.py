@@ -10,7 +10,7 @@ from gazette.operators.requests import by_topic, describe_requests, fitting, req
 from gazette.operators.skew import DeliveryLookup
 from gazette.schemas import RESOURCE_KEY
 from gazette.sources.tables import Source, open_tables
-from gazette.streaming.runner import Pace, UpsertTable, run_stream
+from gazette.streaming.runner import Pace, UpsertTable, in_range_of, run_stream
 from gazette.workspace import output_folder, stage
 
 
@@ -83,13 +83,13 @@ def stream_datasheet_upserts(
     collection.initialize(by_topic(accepted).withColumns(no_offers))
 
     def apply(requests: DataFrame, batch: int) -> None:
-        brought = incoming.join(requests, "delivery_id", "left_semi")
+        brought = in_range_of(incoming, requests, "delivery_id").join(requests, "delivery_id", "left_semi")
         bad_requests = request_violations(requests, brought, by_topic(accepted)).drop("topic")
         bad_sheets = sheets.sheet_violations(brought, tables.offices).drop("sheets")
         set_aside = quarantine.upsert(bad_requests.union(bad_sheets), batch)
 
         offered = sheets.tally_offers(requests.join(set_aside, "delivery_id", "left_anti"))
-        touched = tallies.upsert(offered.withColumn("batch", F.lit(batch)), batch).select("topic")
+        touched = tallies.upsert(offered.withColumn("batch", F.lit(batch)), batch)
         winners = sheets.winning_offers(sheets.combine_tallies(tallies.read(touched)), accepted)
         choices = winners.select("topic", "delivery_id", "offers")
         collection.upsert(sheets.fetch_sheets(choices, incoming, accepted), batch)
@@ -108,13 +108,14 @@ def stream_csv_validation(
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "live-records")
     contracts = resolve_contracts(tables.requests, tables.incoming_sheets, by_topic(tables.datasheets))
-    declared = DeliveryLookup(stage(contracts.select("delivery_id", "declared"), "declared"))
+    declared = stage(contracts.select("delivery_id", "declared").sortWithinPartitions("delivery_id"), "declared")
     tallies = UpsertTable(spark, f"{output_dir}/tallies", [*record_tallies.TALLY_KEY, "batch"])
     status = UpsertTable(spark, f"{output_dir}/status", ["delivery_id"])
 
     def apply(records: DataFrame, batch: int) -> None:
-        new = record_tallies.tally_records(records, declared).withColumn("batch", F.lit(batch))
-        touched = tallies.upsert(new, batch).select("delivery_id")
+        lookup = DeliveryLookup(in_range_of(declared, records, "delivery_id"))
+        new = record_tallies.tally_records(records, lookup).withColumn("batch", F.lit(batch))
+        touched = tallies.upsert(new, batch)
         status.upsert(record_tallies.delivery_status(tallies.read(touched)), batch)
 
     run_stream(tables.stream("csv_records", pace.files_per_batch), apply, output_dir, pace)

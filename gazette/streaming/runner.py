@@ -29,6 +29,15 @@ class Pace:
     interval: str | None = None
 
 
+def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a table whose ``key`` lies between the lowest and the highest of a batch.
+
+    Where keys grow with time, Parquet statistics then let the scan skip most of a large table.
+    """
+    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+
+
 class UpsertTable:
     """A keyed Parquet table to which a stream writes only what each batch changes.
 
@@ -62,16 +71,17 @@ class UpsertTable:
         folders = [*self._contents()["folders"], added] if self._folder.exists(CONTENTS_FILE) else [added]
         if len(folders) > self._batches_per_snapshot:
             latest = last_per_group(self._load(schema, folders), self._key, self._order)
-            folders = [self._store(latest, f"snapshot-{batch}")]
+            folders = [self._store(latest.sort(*self._key), f"snapshot-{batch}")]
         self._folder.write_text(CONTENTS_FILE, json.dumps({"schema": schema, "folders": folders}))
         return self._load(schema, [added]).drop("_batch")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that agree with a row of ``matching`` in its key columns."""
+        """The table's rows, or those whose first key column has a value that it has in ``matching``."""
         contents = self._contents()
         rows = self._load(**contents)
         if matching is not None:
-            rows = join_summary(rows, matching.distinct(), matching.columns, "left_semi")
+            key = self._key[0]
+            rows = join_summary(in_range_of(rows, matching, key), matching.select(key).distinct(), [key], "left_semi")
         if len(contents["folders"]) > 1:
             rows = last_per_group(rows, self._key, self._order).select(*rows.columns)
         return rows.drop("_batch")

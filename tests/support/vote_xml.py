@@ -95,6 +95,7 @@ DAMAGED = {
     "no circles": (document(vote("1", "CH", 1, [])), "file", "no_results"),
     "other day": (_municipal(">2026-06-14<", ">2026-06-15<"), "file", "vote_day"),
     "vote twice": (_municipal(">G1<", ">K1<"), "file", "repeated_vote"),
+    "id twice": (_municipal("</vote>", "<voteIdentification>G1</voteIdentification></vote>"), "file", "repeated_vote"),
     "circle twice": (_municipal("</voteInfo>", circle("7") + "</voteInfo>"), "file", "repeated_circle"),
     "padded id": (_municipal(">G1<", ">G1 <"), "file", "padded_id"),
     "no result": (_municipal("resultData", "other"), "file", "structure"),

@@ -86,6 +86,17 @@ def test_merging_the_same_files_again_leaves_the_archive_unchanged(spark, tmp_pa
     assert values_of(versions[1].groupBy("sender_id").count()) == [(1, 7), (2, 1)]
 
 
+def test_a_later_merge_rewrites_only_its_own_days(spark, tmp_path):
+    old = [build.archived(1, date(2020, 1, 1), "untouched", "1"), build.archived(2, DAY, "stays", "1")]
+    files = []
+    for name, delivered in {"first": [], "second": [vote_file(1, GOOD)]}.items():
+        data = build.write_tables(tmp_path / name, vote_files=delivered, vote_archive=old)
+        actions = votes.upsert_vote_archive(spark, data, tmp_path)
+        files.append(set(read_latest(spark, f"{tmp_path}/vote_archive").inputFiles()))
+    assert values_of(actions, "sender_id", "action", "result_rows") == [(1, "added", 7), (1, "kept", 1), (2, "kept", 1)]
+    assert ["2020-01-01" in file for file in files[0] & files[1]] == [True]
+
+
 def test_only_days_within_the_dataset_model_are_handed_on(spark, tmp_path):
     files = [vote_file(1, GOOD), vote_file(2, GOOD.replace("Total>80", "Total>1000000", 1), sender_id=2)]
     votes.publish_vote_dataset(spark, build.write_tables(tmp_path / "in", vote_files=files), tmp_path)
