@@ -66,5 +66,12 @@ def has_repeats(values: ColumnOrName) -> Column:
     return F.size(filled) > F.size(F.array_distinct(filled))
 
 
+def first_repeat(values: ColumnOrName) -> Column:
+    """The position from 1 of the first value that equals an earlier one, or 0. The list must hold no nulls."""
+    # A list and its first occurrences agree exactly up to the first repeat.
+    departures = F.zip_with(values, F.array_distinct(values), lambda value, first: ~F.equal_null(value, first))
+    return F.array_position(departures, True).cast("int")
+
+
 def or_empty(values: ColumnOrName) -> Column:
     return F.coalesce(values, F.array())

@@ -8,7 +8,9 @@ from pyspark.sql import types as T
 
 from gazette.functions.rules import first_broken, rule_names
 from gazette.functions.text import or_empty
+from gazette.operators.requests import by_topic
 from gazette.operators.resources import RESOURCE_FIELDS, root_resources
+from gazette.operators.skew import last_per_group
 from gazette.schemas import ISSUE, RESOURCE_KEY
 
 
@@ -38,14 +40,15 @@ def diff_resources(old: DataFrame, new: DataFrame, fields: Sequence[str]) -> Dat
 
 def _own_values(sheets: DataFrame) -> DataFrame:
     """Each resource as its sheet states it, without inheritance. Of issues with equal labels the first counts."""
-    label = F.col("issue.issue_label")
     issues = (
-        sheets.withColumn("labels", F.col("issues.issue_label"))
-        .select("identifier", "labels", F.posexplode("issues").alias("index", "issue"))
-        .where(F.array_position("labels", label) == F.col("index") + 1)
-        .select(F.lit(ISSUE).alias("kind"), F.col("identifier").alias("topic"), label.alias("label"), "issue.*")
+        by_topic(sheets)
+        .select("topic", F.posexplode("issues").alias("index", "issue"))
+        .select(F.lit(ISSUE).alias("kind"), "topic", (-F.col("index")).alias("precedence"), "issue.*")
+        .withColumnRenamed("issue_label", "label")
+        .where(F.isnotnull("label"))
     )
-    return root_resources(sheets).unionByName(issues.drop("issue_label"), allowMissingColumns=True)
+    stated = root_resources(sheets).unionByName(issues, allowMissingColumns=True)
+    return last_per_group(stated, RESOURCE_KEY, ["precedence"])
 
 
 def diff_sheets(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.csv_fields import split_escaped, split_record, without_byte_order_mark
 from gazette.functions.rules import each_fault, first_broken, first_with, is_true
-from gazette.functions.text import is_blank
+from gazette.functions.text import first_repeat, is_blank, unless_blank
 from gazette.operators.skew import DeliveryLookup, spread
 from gazette.workspace import stage
 
@@ -52,21 +52,24 @@ def _fault(rule: str, position: Column) -> Column:
 def check_headers(contracts: DataFrame, records: DataFrame) -> DataFrame:
     """Add each delivery's header and its ``header_faults``: the broken rules and where each breaks first."""
     names = F.col("names")
-    marks = {
-        "blank_name": F.transform(names, lambda name: is_blank(name)),
-        "repeated_name": F.transform(
-            "folded", lambda name, index: ~is_blank(name) & (F.array_position("folded", name) <= index)
-        ),
-        # The shorter list is padded with nulls, which differ from any name.
-        "mismatch": F.zip_with(names, "declared.name", lambda name, declared: ~is_true(name == declared)),
-    }
-    placed = F.array(*(_fault(rule, F.array_position(marked, True)) for rule, marked in marks.items()))
+    # The shorter list is padded with nulls, which differ from any name.
+    differences = F.zip_with(names, "declared.name", lambda name, declared: ~is_true(name == declared))
+    placed = F.array(
+        _fault("blank_name", F.array_position(F.transform(names, is_blank), True)),
+        _fault("repeated_name", first_repeat("folded")),
+        _fault("mismatch", F.array_position(differences, True)),
+    )
     faults = (
         F.when(F.isnull("header_text"), F.array(_fault("no_header", F.lit(None))))
         .when(F.isnull(names), F.array(_fault("bad_quotes", F.lit(None))))
         .otherwise(F.filter(placed, lambda fault: fault["position"] > 0))
     )
-    headers = read_headers(records).withColumn("folded", F.transform(names, lambda name: F.lower(name)))
+
+    def fold(name: Column, index: Column) -> Column:
+        """The name in lower case. A blank one repeats nothing, so it becomes a unique text in upper case."""
+        return F.coalesce(F.lower(unless_blank(name)), F.format_string("BLANK %d", index))
+
+    headers = read_headers(records).withColumn("folded", F.transform(names, fold))
     return contracts.join(headers, "delivery_id", "left").withColumn("header_faults", faults).drop("folded")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.rules import any_of, first_broken, is_true, rule_names
-from gazette.functions.text import ColumnOrName, has_repeats, matches
+from gazette.functions.text import ColumnOrName, first_repeat, has_repeats, matches
 from gazette.functions.values import INSTANT, cast_matching, to_date, to_instant
 from gazette.operators.vote_rows import (
     ANSWER_COUNTS,
@@ -80,27 +80,30 @@ def with_file_faults(documents: DataFrame) -> DataFrame:
 def with_parent_faults(documents: DataFrame) -> DataFrame:
     """Add ``parent_faults``: the votes that need a proposal in the same file and do not name one."""
 
-    def judged(entry: Column, index: Column) -> Column:
-        vote, parent = entry["geschaeft_id"], entry["hauptgeschaeft_id"]
-        problem = first_broken(
-            {
-                "missing": entry["geschaeftstyp_code"].isin("2", "3") & F.isnull(parent),
-                "self": parent == vote,
-                "unknown": F.array_contains("unknown_parents", parent),
-                "not_proposal": F.array_contains("improper_parents", parent),
-            }
-        )
-        place = (index + 1).alias("vote_no")
-        return F.struct(place, vote.alias("vote_id"), parent.alias("parent_id"), problem.alias("problem"))
-
+    def faulty_votes(suspects: Column) -> Column:
+        def judged(entry: Column, index: Column) -> Column:
+            vote, parent = entry["geschaeft_id"], entry["hauptgeschaeft_id"]
+            problem = first_broken(
+                {
+                    "missing": entry["geschaeftstyp_code"].isin("2", "3") & F.isnull(parent),
+                    "self": parent == vote,
+                    "unknown": F.array_contains(suspects["unknown"], parent),
+                    "not_proposal": F.array_contains(suspects["improper"], parent),
+                }
+            )
+            place = (index + 1).alias("vote_no")
+            return F.struct(place, vote.alias("vote_id"), parent.alias("parent_id"), problem.alias("problem"))
+
+        return F.filter(F.transform("entries", judged), lambda vote: F.isnotnull(vote["problem"]))
+
+    # Set differences leave only the faulty references to search, usually none. Handing them to a lambda
+    # has them computed once per file; as plain columns they would be inlined and computed for every vote.
     proposals = F.filter("entries", lambda entry: entry["geschaeftstyp_code"] == "1")
-    # Set differences leave only the faulty references to search, usually none.
-    suspects = {
-        "unknown_parents": F.array_except("entries.hauptgeschaeft_id", "entries.geschaeft_id"),
-        "improper_parents": F.array_except("entries.hauptgeschaeft_id", proposals["geschaeft_id"]),
-    }
-    faults = F.filter(F.transform("entries", judged), lambda vote: F.isnotnull(vote["problem"]))
-    return documents.withColumns(suspects).withColumn("parent_faults", faults).drop(*suspects)
+    suspects = F.struct(
+        F.array_except("entries.hauptgeschaeft_id", "entries.geschaeft_id").alias("unknown"),
+        F.array_except("entries.hauptgeschaeft_id", proposals["geschaeft_id"]).alias("improper"),
+    )
+    return documents.withColumn("parent_faults", F.flatten(F.transform(F.array(suspects), faulty_votes)))
 
 
 def _all_fields_pass() -> Column:
@@ -158,12 +161,9 @@ def with_federal_repeats(documents: DataFrame) -> DataFrame:
     """Add the number of ``repeats`` among a file's federal ids, and the ``first_repeated_id``."""
     identifications = federal(F.flatten(F.flatten("entries.votes")["other_ids"]))
     ids = F.array_compact(F.transform(identifications["id"], first_value))
-    # A list and its first occurrences agree exactly up to the first repeat.
-    distinct = F.array_distinct("federal_ids")
-    departures = F.zip_with("federal_ids", distinct, lambda used, first: F.when(~F.equal_null(used, first), used))
     warning = {
-        "first_repeated_id": F.get(F.array_compact(departures), 0),
-        "repeats": F.array_size("federal_ids") - F.array_size(distinct),
+        "first_repeated_id": F.get("federal_ids", first_repeat("federal_ids") - 1),
+        "repeats": F.array_size("federal_ids") - F.array_size(F.array_distinct("federal_ids")),
     }
     return documents.withColumn("federal_ids", ids).withColumns(warning).drop("federal_ids")
 

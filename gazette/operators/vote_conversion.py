@@ -20,29 +20,35 @@ RECEIPT_ORDER = ["received_at", "file_id"]
 STAGES = {"file": "file_faults", "parents": "parent_faults", "fields": "field_faults", "balance": "balance_faults"}
 
 
+def check_circles(documents: DataFrame) -> DataFrame:
+    """Run all four checks and type the values in a single pass, giving one row per circle.
+
+    What is found about a file as a whole is on its first row. A file without circles keeps one row for that.
+    """
+    of_file = ["sender_id", "received_at"]
+    findings = ["file_faults", "parent_faults", "message_id", "first_repeated_id", "repeats"]
+    of_circle = [*VOTE_FIELDS, *CIRCLE_FIELDS, "parsed.*", "field_faults", "balance_faults"]
+    return (
+        documents.transform(vote_checks.with_file_faults)
+        .transform(vote_checks.with_parent_faults)
+        .transform(vote_checks.with_federal_repeats)
+        .transform(vote_rows.explode_circles, keep=of_file, keep_once=findings, keep_empty=True)
+        .transform(vote_rows.with_parsed_values)
+        .transform(vote_checks.with_field_faults)
+        .transform(vote_checks.with_balance_faults)
+        .select(*CIRCLE_KEY, *of_file, *findings, *of_circle)
+    )
+
+
 class CheckedVoteFiles:
-    """Vote files that were parsed, checked and typed in a single pass, staged as one row per circle.
+    """Vote files whose XML is parsed only once, with everything else read from the staged ``check_circles``.
 
     Municipal votes are checked like all others, so a fault in one rejects its file even though
     its results are never published.
     """
 
     def __init__(self, documents: DataFrame):
-        findings = ["file_faults", "parent_faults", "message_id", "first_repeated_id", "repeats"]
-        checked = (
-            documents.transform(vote_checks.with_file_faults)
-            .transform(vote_checks.with_parent_faults)
-            .transform(vote_checks.with_federal_repeats)
-            .transform(vote_rows.explode_circles, ["sender_id", "received_at", *findings], keep_empty=True)
-            .transform(vote_rows.with_parsed_values)
-            .transform(vote_checks.with_field_faults)
-            .transform(vote_checks.with_balance_faults)
-        )
-        # What was found about a file as a whole is kept on its first row only.
-        is_first_row = F.greatest("vote_no", "circle_no", F.lit(1)) == 1
-        of_file = ["sender_id", "received_at", *(F.when(is_first_row, F.col(name)).alias(name) for name in findings)]
-        of_circle = [*VOTE_FIELDS, *CIRCLE_FIELDS, "parsed.*", "field_faults", "balance_faults"]
-        self._rows = stage(checked.select(*CIRCLE_KEY, *of_file, *of_circle), "vote-rows")
+        self._rows = stage(check_circles(documents), "vote-rows")
 
     @cached_property
     def files(self) -> DataFrame:

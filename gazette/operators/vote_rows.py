@@ -91,11 +91,8 @@ def _marginal(name: str) -> tuple[Column, Column]:
     return first, F.array_size("subtotals") - F.array_size(F.array_remove(kinds, wanted))
 
 
-def explode_circles(documents: DataFrame, keep: Sequence[str] = (), *, keep_empty: bool = False) -> DataFrame:
-    """One row per circle, with the value and the ``count_of`` each of ``TEXT_FIELDS``.
-
-    ``keep`` names further columns of the file. With ``keep_empty``, a file or vote without circles keeps one row.
-    """
+def _vote_values() -> dict[str, Column]:
+    """The federal id and the German titles of an entry, each with its number of occurrences."""
     votes = F.col("votes")
     titles = german(F.flatten(votes["titles"]))
     chosen = {
@@ -103,24 +100,38 @@ def explode_circles(documents: DataFrame, keep: Sequence[str] = (), *, keep_empt
         "titel": F.flatten(titles["title"]),
         "kurztitel": F.flatten(titles["short"]),
     }
-    of_vote = {"vote_no": F.col("index") + 1}
-    for name, texts in chosen.items():
-        of_vote |= {name: first_value(texts), count_of(name): F.array_size(texts)}
+    values = {name: first_value(texts) for name, texts in chosen.items()}
+    return values | {count_of(name): F.array_size(texts) for name, texts in chosen.items()}
 
-    of_circle = {"circle_no": F.col("index") + 1}
+
+def _marginal_values() -> dict[str, Column]:
+    """The marginal subtotals of a circle, each with its number of occurrences."""
+    values = {}
     for name in MARGINALS:
         first, entries = _marginal(name)
-        of_circle |= {name: first["voters"], count_of(name): F.greatest(entries, first[count_of("voters")])}
+        values |= {name: first["voters"], count_of(name): F.greatest(entries, first[count_of("voters")])}
+    return values
+
 
-    from_file = ["file_id", "polling_day", *keep]
+def explode_circles(
+    documents: DataFrame, *, keep: Sequence[str] = (), keep_once: Sequence[str] = (), keep_empty: bool = False
+) -> DataFrame:
+    """One row per circle, with the value and the ``count_of`` each of ``TEXT_FIELDS``.
+
+    ``keep`` names further columns of the file for all its rows, and ``keep_once`` for its first row alone.
+    With ``keep_empty``, a file or vote without circles keeps one row.
+    """
+    number = F.col("index") + 1
+    only_on_first = {name: F.when(F.coalesce("index", F.lit(0)) == 0, F.col(name)) for name in keep_once}
+    from_file = ["file_id", "polling_day", *keep, *keep_once]
     from_vote = [*from_file, "vote_no", *VOTE_FIELDS, *map(count_of, VOTE_FIELDS)]
     circles = (
         documents.select(*from_file, F.posexplode_outer("entries").alias("index", "entry"))
         .select(*from_file, "index", "entry.*")
-        .withColumns(of_vote)
+        .withColumns({"vote_no": number} | _vote_values() | only_on_first)
         .select(*from_vote, F.posexplode_outer("circles").alias("index", "circle"))
         .select("*", "circle.*")
-        .withColumns(of_circle)
+        .withColumns({"circle_no": number} | _marginal_values() | only_on_first)
         .drop("index", "circle")
     )
     return circles if keep_empty else circles.where(F.isnotnull("circle_no"))
@@ -151,11 +162,8 @@ def with_parsed_values(circles: DataFrame) -> DataFrame:
     day, *rest = (value.alias(name) for name, value in others.items())
     counts = (F.get("counts", index).alias(name) for index, name in enumerate(COUNTS))
 
-    def filled(*names: str) -> Column:
-        return F.size(F.array_remove(F.array(*map(F.isnull, names)), True))
-
-    texts = filled("polling_day", TURNOUT, *INSTANTS, *COUNTS)
-    values = filled(*(f"parsed.{name}" for name in [*others, *COUNTS]))
+    texts = F.size(F.array_compact(F.array("polling_day", TURNOUT, *INSTANTS, *COUNTS)))
+    values = F.size(F.array_compact("counts")) + sum(F.isnotnull(f"parsed.{name}").cast("int") for name in others)
     return (
         circles.withColumn("counts", F.transform(F.array(*COUNTS), to_count))
         .withColumn("parsed", F.struct(day, *counts, *rest))

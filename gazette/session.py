@@ -10,6 +10,8 @@ RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     # One topic or delivery can dominate a join; splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot never compiles a larger method, so Spark does better to split such a stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep their state for good, so it must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -9,6 +9,7 @@ import pytest
 from gazette.jobs import JOBS
 from gazette.operators.delivered_files import count_data_records
 from gazette.operators.headers import read_headers
+from gazette.operators.vote_conversion import check_circles
 from gazette.plans.intake import delivered_files
 from gazette.sources.tables import Tables
 
@@ -33,10 +34,11 @@ def test_cells_are_checked_in_one_scan_without_python_or_a_shuffle_by_key(files)
     assert not re.search("hashpartitioning|Python|Arrow|lambdafunction", plan)
 
 
-def test_the_code_that_checks_cells_is_small_enough_to_be_compiled(files, spark_conf):
+def test_the_code_that_checks_cells_and_circles_is_small_enough_to_be_compiled(spark, sample_dir, files, spark_conf):
     spark_conf({"spark.sql.adaptive.enabled": "false"})
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(files.record_faults(), "codegen"))
-    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
+    for checked in (files.record_faults(), check_circles(Tables(spark, sample_dir).vote_documents())):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(checked, "codegen"))
+        assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
 def test_key_values_are_counted_before_they_are_shuffled(files):
