@@ -1,6 +1,6 @@
 """The cells of delivered files: their values, and the ways in which they can break their column's rules.
 
-A row of cells has the ``column`` from its file's layout and its ``text``, which is null if empty.
+A cell is a row with its ``text``, which is null if empty, beside all that ``lay_out_columns`` says of its column.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,16 +28,15 @@ def is_well_formed() -> Column:
 
 
 def explode_cells(records: DataFrame, keep_malformed: bool = False) -> DataFrame:
-    """One row per field of each well-formed record, with its ``position``, ``column`` and ``text``.
+    """One row per field of each well-formed record.
 
-    With ``keep_malformed``, any other record stays as one row without a position.
+    With ``keep_malformed``, any other record stays as one row without a ``position``.
     """
-    explode = F.posexplode_outer if keep_malformed else F.posexplode
-    index = F.col("position")
-    field = F.get("fields", index)
+    inline = F.inline_outer if keep_malformed else F.inline
+    field = F.get("fields", F.col("position") - 1)
     return (
-        records.select("*", explode(F.when(is_well_formed(), F.col("columns"))).alias("position", "column"))
-        .withColumns({"position": index + 1, "text": F.when(field != "", unescape(field))})
+        records.select("*", inline(F.when(is_well_formed(), F.col("columns"))))
+        .withColumn("text", F.when(field != "", unescape(field)))
         .drop("fields", "columns")
     )
 
@@ -47,25 +46,24 @@ def with_values(cells: DataFrame, for_rules: bool = False) -> DataFrame:
 
     With ``for_rules`` it also fills the one that its value rule needs, so that no text is parsed twice.
     """
-    wanted = {spark_type: F.col("column.type") == spark_type for spark_type in VALUE_COLUMNS}
+    wanted = {spark_type: F.col("column_type") == spark_type for spark_type in VALUE_COLUMNS}
     if for_rules:
-        kind = F.col("column.rule.value_kind")
-        wanted["double"] |= (kind == "number") & F.isnull("long_value")
-        wanted["date"] |= kind == "date"
+        wanted["double"] |= (F.col("value_kind") == "number") & F.isnull("long_value")
+        wanted["date"] |= F.col("value_kind") == "date"
 
     def value(spark_type: str) -> Column:
         return F.when(wanted[spark_type], F.col("text") if spark_type == "string" else CONVERSIONS[spark_type]("bare"))
 
-    later = {name: value(spark_type) for spark_type, name in VALUE_COLUMNS.items() if spark_type != "bigint"}
+    others = {name: value(spark_type) for spark_type, name in VALUE_COLUMNS.items() if spark_type != "bigint"}
     with_integers = cells.withColumn("bare", F.trim("text")).withColumn("long_value", value("bigint"))
-    return with_integers.withColumns(later).drop("bare")
+    return with_integers.withColumns(others).drop("bare")
 
 
 def fails_to_convert() -> Column:
     """Whether a cell of ``with_values`` has a text but no value of its type. A null cell fits every type."""
     failed = F.when(F.isnull("text"), False)
     for spark_type, name in VALUE_COLUMNS.items():
-        failed = failed.when(F.col("column.type") == spark_type, F.isnull(name))
+        failed = failed.when(F.col("column_type") == spark_type, F.isnull(name))
     return failed.otherwise(True)
 
 
@@ -74,26 +72,25 @@ def missing_value() -> Column:
     text = F.col("text")
     # No space separator sorts among the visible ASCII characters, which spares most cells the pattern.
     only_spaces = ~text.between("!", "~") & matches(text, r"\p{Zs}++")
-    return F.when(F.col("column.mandatory"), first_broken({"empty": F.isnull(text), "spaces": only_spaces}))
+    return F.when(F.col("mandatory"), first_broken({"empty": F.isnull(text), "spaces": only_spaces}))
 
 
 def domain_fault() -> Column:
     """How a cell of ``with_values(for_rules=True)`` breaks its value model's rule; null if it does not."""
-    text, rule = F.col("text"), F.col("column.rule")
-    kind, low, high = rule["value_kind"], rule["min_value"], rule["max_value"]
+    text, kind = F.col("text"), F.col("value_kind")
     number = F.coalesce("double_value", F.col("long_value").cast("double"))
-    # Doubles decide unless they tie with a limit, where only the exact digits can.
+    # Doubles settle a value that lies inside the range. At a limit, only the exact digits can.
     exact = text.try_cast("decimal(38,22)")
     number_fault = first_broken(
         {
             "not_number": F.isnull(number),
-            "below_min": (number <= low) & F.coalesce(exact < low, F.lit(True)),
-            "above_max": (number >= high) & F.coalesce(exact > high, F.lit(True)),
+            "below_min": (number <= F.col("low")) & F.coalesce(exact < F.col("limits.min_value"), F.lit(True)),
+            "above_max": (number >= F.col("high")) & F.coalesce(exact > F.col("limits.max_value"), F.lit(True)),
         }
     )
     return (
-        F.when(F.isnull(text), F.when(rule["mandatory"], "missing"))
+        F.when(F.isnull(text), F.when(F.col("limits.mandatory"), "missing"))
         .when(kind == "number", number_fault)
         .when((kind == "date") & F.isnull("date_value"), "not_date")
-        .when((kind == "text") & (F.length(text) > rule["max_length"]), "too_long")
+        .when((kind == "text") & (F.length(text) > F.col("limits.max_length")), "too_long")
     )

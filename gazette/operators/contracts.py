@@ -57,10 +57,11 @@ def resolve_contracts(
     and attributes go before those of its series.
     """
 
-    def column(attribute: Column) -> Column:
+    def column(attribute: Column, index: Column) -> Column:
         return F.struct(
-            attribute["name"].alias("name"),
-            column_type(attribute["data_type"]).alias("type"),
+            (index + 1).alias("position"),
+            attribute["name"].alias("column_name"),
+            column_type(attribute["data_type"]).alias("column_type"),
             is_true(attribute["mandatory"]).alias("mandatory"),
         )
 
@@ -68,7 +69,7 @@ def resolve_contracts(
         _with_declarations(requests.where("has_data"), incoming, accepted, on)
         .withColumn("model", F.coalesce("issue.model", "root.model"))
         .withColumn("declared", F.transform(F.coalesce("issue.attributes", "root.attributes"), column))
-        .withColumn("has_unsupported_type", F.array_contains("declared.type", UNSUPPORTED))
+        .withColumn("has_unsupported_type", F.array_contains("declared.column_type", UNSUPPORTED))
         .select("delivery_id", *RESOURCE_KEY, "submitted_at", "model", "declared", "has_unsupported_type")
     )
 

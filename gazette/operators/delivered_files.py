@@ -121,13 +121,13 @@ class DeliveredFiles:
         return (
             cells.explode_cells(self._split_records(), keep_malformed=True)
             .transform(cells.with_values, for_rules="domain" in reasons)
-            .select(*RECORD_KEY, "column", "text", F.posexplode(rules).alias("check", "rule"))
+            .select(*RECORD_KEY, "column_name", "text", F.posexplode(rules).alias("check", "rule"))
             .where(F.isnotnull("rule"))
             .select(
                 *RECORD_KEY,
                 F.get(F.lit(list(reasons)), F.col("check")).alias("reason"),
                 "rule",
-                F.col("column.name").alias("column_name"),
+                "column_name",
                 F.col("text").alias("value"),
             )
         )

@@ -53,7 +53,7 @@ def check_headers(contracts: DataFrame, records: DataFrame) -> DataFrame:
     """Add each delivery's header and its ``header_faults``: the broken rules and where each breaks first."""
     names = F.col("names")
     # The shorter list is padded with nulls, which differ from any name.
-    differences = F.zip_with(names, "declared.name", lambda name, declared: ~is_true(name == declared))
+    differences = F.zip_with(names, "declared.column_name", lambda name, declared: ~is_true(name == declared))
     placed = F.array(
         _fault("blank_name", F.array_position(F.transform(names, is_blank), True)),
         _fault("repeated_name", first_repeat("folded")),
@@ -78,35 +78,44 @@ def header_violations(checked: DataFrame) -> DataFrame:
     return each_fault(checked, "header_faults").select("delivery_id", "fault.*")
 
 
+def _with_rule(column: Column, rule: Column) -> Column:
+    """A column with its field rule. What every cell needs of that is unnested, with the range as doubles."""
+    return (
+        column.withField("value_kind", rule["value_kind"])
+        .withField("low", rule["min_value"].cast("double"))
+        .withField("high", rule["max_value"].cast("double"))
+        .withField("limits", rule.dropFields("name", "value_kind"))
+    )
+
+
 def lay_out_columns(checked: DataFrame) -> DataFrame:
-    """Add ``columns``, the name, type and mandatory flag of each field; null unless the header is sound.
+    """Add ``columns``, the position, name, type and mandatory flag of each field; null unless the header is sound.
 
-    If the contracts carry their value models, each column also gets its ``rule``, and ``keys`` lists the
+    If the contracts carry their value models, each column also gets its rule, and ``keys`` lists the
     unique keys that the file can be held to, with the field index of each of their cells. Matching names
     here, once per file, leaves only lookups by position for the records.
     """
-    has_models = "field_rules" in checked.columns
 
     def column(name: Column, index: Column) -> Column:
         declared = F.get("declared", index)
-        parts = [
-            name.alias("name"),
-            F.coalesce(declared["type"], F.lit("string")).alias("type"),
+        return F.struct(
+            (index + 1).alias("position"),
+            name.alias("column_name"),
+            F.coalesce(declared["column_type"], F.lit("string")).alias("column_type"),
             is_true(declared["mandatory"]).alias("mandatory"),
-        ]
-        if has_models:
-            parts.append(first_with("field_rules", "name", name).alias("rule"))
-        return F.struct(*parts)
+        )
 
     def key_cell(name: Column) -> Column:
         index = F.coalesce(F.array_position("names", name), F.lit(0)).cast("int") - 1
-        return F.struct(index.alias("index"), is_true(F.get("declared", index)["type"] == "bigint").alias("is_integer"))
+        is_integer = is_true(F.get("declared", index)["column_type"] == "bigint")
+        return F.struct(index.alias("index"), is_integer.alias("is_integer"))
 
     def key(names: Column, index: Column) -> Column:
         return F.struct((index + 1).alias("key_no"), F.transform(names, key_cell).alias("cells"))
 
-    layouts = checked.withColumn("columns", F.when(F.size("header_faults") == 0, F.transform("names", column)))
-    if has_models:
-        complete = F.filter(F.transform("unique_keys", key), lambda found: F.array_min(found["cells"]["index"]) >= 0)
-        layouts = layouts.withColumn("keys", complete).drop("field_rules", "unique_keys")
-    return layouts.drop("names", "declared")
+    layout = {"columns": F.when(F.size("header_faults") == 0, F.transform("names", column))}
+    if "field_rules" in checked.columns:
+        rules = F.transform("names", lambda name: first_with("field_rules", "name", name))
+        keys = F.filter(F.transform("unique_keys", key), lambda found: F.array_min(found["cells"]["index"]) >= 0)
+        layout = {"columns": F.zip_with(layout["columns"], rules, _with_rule), "keys": keys}
+    return checked.withColumns(layout).drop("names", "declared", "field_rules", "unique_keys")

@@ -27,8 +27,7 @@ def profile_columns(files: DeliveredFiles) -> DataFrame:
     Cells are counted by value first, so each different value is converted and measured only once.
     """
     text, count = F.col("text"), F.col("count")
-    column_type = F.struct(F.col("type")).alias("column")
-    values = with_values(files.cells().groupBy(*COLUMN_KEY, "column.type", "text").count().select("*", column_type))
+    values = with_values(files.cells().groupBy(*COLUMN_KEY, "column_type", "text").count())
     top = F.min(F.when(F.isnotnull(text), F.struct((-count).alias("rank"), text)))
     counts = {
         "cell_count": F.sum(count),
@@ -42,14 +41,12 @@ def profile_columns(files: DeliveredFiles) -> DataFrame:
         top["text"].alias("top_value"),
         (-top["rank"]).alias("top_count"),
     )
-    names = files.layouts.select("delivery_id", F.posexplode("columns.name").alias("position", "column_name"))
-    columns = names.withColumn("position", F.col("position") + 1)
+    columns = files.layouts.select("delivery_id", F.inline("columns")).select(*COLUMN_KEY, "column_name")
     return columns.join(profiles, COLUMN_KEY, "left").fillna(0, list(counts))
 
 
 def _values(files: DeliveredFiles) -> DataFrame:
-    cells = files.cells().where(F.isnotnull("text"))
-    return cells.select("delivery_id", "topic", F.col("column.name").alias("column_name"), "column.type", "text")
+    return files.cells().where(F.isnotnull("text"))
 
 
 def estimate_distincts(files: DeliveredFiles) -> DataFrame:
@@ -62,7 +59,7 @@ def estimate_distincts(files: DeliveredFiles) -> DataFrame:
 
 def estimate_quantiles(files: DeliveredFiles) -> DataFrame:
     """Per topic and numeric column name the exact extremes and estimated quantiles."""
-    type_name, text = F.col("type"), F.col("text")
+    type_name, text = F.col("column_type"), F.col("text")
     integer = convert(text, "bigint").cast("double")
     number = F.when(type_name == "bigint", integer).when(type_name == "double", convert(text, "double"))
     quantiles = F.percentile_approx("number", list(QUANTILES.values()), QUANTILE_ACCURACY)
@@ -87,7 +84,7 @@ def frequent_values(files: DeliveredFiles, share: float = FREQUENT_SHARE) -> Dat
     Tasks exchange a sketch of bounded size per name, never the values themselves.
     """
     top = F.call_function("approx_top_k", F.col("text"), F.lit(int(2 / share)), F.lit(FREQUENCY_COUNTERS))
-    pools = _values(files).where(F.col("type") == "string").groupBy("column_name")
+    pools = _values(files).where(F.col("column_type") == "string").groupBy("column_name")
     return (
         pools.agg(F.count("*").alias("value_count"), top.alias("top"))
         .select("column_name", "value_count", F.inline("top").alias("cell_text", "approx_count"))
@@ -101,19 +98,18 @@ def integer_totals(files: DeliveredFiles) -> DataFrame:
 
     ``files`` holds one delivery per documented issue, so a window partition is no longer than one sheet.
     """
-    is_integer = F.col("column.type") == "bigint"
+    is_integer = F.col("column_type") == "bigint"
     number = convert(F.col("text"), "bigint").cast("decimal(38,0)")
     sums = (
         files.cells()
         .where(is_integer)
-        .groupBy("delivery_id", F.col("column.name").alias("column_name"))
+        .groupBy("delivery_id", "column_name")
         .agg(F.count("text").alias("value_count"), F.sum(number).alias("total"))
     )
-    columns = files.layouts.withColumn("column", F.explode("columns")).where(is_integer)
+    columns = files.layouts.select("*", F.inline("columns")).where(is_integer)
     issues = Window.partitionBy("topic", "column_name").orderBy("label")
     return (
-        columns.withColumn("column_name", F.col("column.name"))
-        .join(sums, ["delivery_id", "column_name"], "left")
+        columns.join(sums, ["delivery_id", "column_name"], "left")
         .fillna(0, ["value_count"])
         .select(
             "topic",

@@ -35,15 +35,8 @@ def resolve_delivery_contracts(spark: SparkSession, data_dir: Source) -> DataFra
     A delivery for which no columns are declared gets one row at position 0.
     """
     contracts = contracts_of(open_tables(spark, data_dir), with_models=True)
-    return contracts.select("*", F.posexplode_outer("declared").alias("index", "column")).select(
-        "delivery_id",
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("position"),
-        "model",
-        "model_known",
-        F.col("column.name").alias("column_name"),
-        F.col("column.type").alias("column_type"),
-        "column.mandatory",
-    )
+    columns = contracts.select("*", F.inline_outer("declared")).fillna(0, ["position"])
+    return columns.select("delivery_id", "position", "model", "model_known", "column_name", "column_type", "mandatory")
 
 
 def scan_delivered_csv(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -73,9 +66,7 @@ def type_delivered_values(spark: SparkSession, data_dir: Source) -> DataFrame:
 def check_mandatory_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """The cells of mandatory columns that are empty or hold only spaces."""
     files = delivered_files(open_tables(spark, data_dir))
-    judged = files.cells().select(
-        *RECORD_KEY, F.col("column.name").alias("column_name"), cells.missing_value().alias("problem")
-    )
+    judged = files.cells().select(*RECORD_KEY, "column_name", cells.missing_value().alias("problem"))
     return judged.where(F.isnotnull("problem"))
 
 
