@@ -48,10 +48,11 @@ def sheet_violations(incoming: DataFrame, offices: DataFrame) -> DataFrame:
     return broken.groupBy("delivery_id", F.col("fault").alias("rule")).agg(F.count("*").cast("int").alias("sheets"))
 
 
-def unknown_creators(sheets: DataFrame, offices: DataFrame) -> DataFrame:
-    """The accepted sheets whose creator is no office, as happens when one is renamed or closed."""
-    known = offices.select(F.col("identifier").alias("creator_ref"))
-    return by_topic(sheets).join(known, "creator_ref", "left_anti").select("topic", "creator_ref", "publication_status")
+def check_creators(sheets: DataFrame, offices: DataFrame) -> DataFrame:
+    """Whether each accepted sheet's creator is ``known``. It no longer is once its office is renamed or closed."""
+    known = offices.select(F.col("identifier").alias("creator_ref"), F.lit(True).alias("known"))
+    with_office = by_topic(sheets).join(known, "creator_ref", "left")
+    return with_office.select("topic", "creator_ref", "publication_status", is_true("known").alias("known"))
 
 
 def offers(requests: DataFrame, incoming: DataFrame, datasheets: DataFrame) -> DataFrame:

@@ -79,9 +79,9 @@ def check_incoming_sheets(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def check_creator_refs(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The accepted sheets whose creator is not, or no longer, in the list of offices."""
+    """Whether the creator of each accepted sheet is still in the list of offices."""
     tables = open_tables(spark, data_dir)
-    return sheets.unknown_creators(tables.datasheets, tables.offices)
+    return sheets.check_creators(tables.datasheets, tables.offices)
 
 
 def check_model_agreement(spark: SparkSession, data_dir: Source) -> DataFrame:

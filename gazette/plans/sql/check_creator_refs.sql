@@ -1,3 +1,2 @@
-SELECT identifier AS topic, creator_ref, publication_status
+SELECT identifier AS topic, creator_ref, publication_status, creator_ref IN (SELECT identifier FROM offices) AS known
 FROM datasheets
-WHERE creator_ref NOT IN (SELECT identifier FROM offices)

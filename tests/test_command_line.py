@@ -31,7 +31,7 @@ def test_every_job_explains_itself(name, capsys):
 
 def test_a_condition_on_the_result_sets_the_exit_status(spark, tmp_path):
     build.write_tables(tmp_path / "in", datasheets=[build.sheet("x.a", creator_ref="closed")])
-    assert run(tmp_path, "check_creator_refs", "--fail-if=true", input="in") == 1
+    assert run(tmp_path, "check_creator_refs", "--fail-if=NOT known", input="in") == 1
     assert run(tmp_path, "check_creator_refs", "--fail-if=publication_status = 'draft'", input="in") == 0
 
 
