@@ -24,8 +24,8 @@ from gazette.functions.text import ColumnOrName, column
 # The part number of a file that is not split. Real parts count from 1.
 WHOLE = 0
 
-# Writes one file or part from its key and its sorted rows, and returns what it has to report.
-GroupWriter = Callable[[dict, Iterator[pa.RecordBatch]], dict]
+# Writes one file or part from its key and its sorted rows, and returns what it has to report, if anything.
+GroupWriter = Callable[[dict, Iterator[pa.RecordBatch]], dict | None]
 
 
 def part_of(row_no: ColumnOrName, rows_per_part: int) -> Column:
@@ -57,7 +57,7 @@ class NamedFiles:
     def point_each_to_parts(self, names: DataFrame) -> None:
         """Run ``point_to_parts`` in tasks, for the names in a table of one column."""
         if not names.isEmpty():
-            names.distinct().foreach(lambda row: self.point_to_parts(*row))
+            write_now(names.toDF("name").distinct(), ["name"], lambda key, _: self.point_to_parts(key["name"]))
 
     def _parts_id(self, name: str) -> str:
         return uuid.uuid5(self._run, name).hex
@@ -79,12 +79,17 @@ def write_groups(arranged: DataFrame, key: Sequence[str], write: GroupWriter, re
 
     def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(runs(batches), itemgetter(0))
-        reports = [group | write(group, map(itemgetter(1), pieces)) for group, pieces in groups]
+        reports = [group | (write(group, map(itemgetter(1), pieces)) or {}) for group, pieces in groups]
         yield pa.RecordBatch.from_pylist(reports, arrow_schema)
 
     return arranged.mapInArrow(write_partition, schema)
 
 
+def write_now(arranged: DataFrame, key: Sequence[str], write: GroupWriter) -> None:
+    """Run ``write_groups`` for a writer that has nothing to report."""
+    write_groups(arranged, key, write).write.format("noop").mode("append").save()
+
+
 def as_lines(texts: pa.Array) -> str:
     """The texts one after another, each followed by a line feed."""
     return "\n".join([*texts.to_numpy(zero_copy_only=False), ""])
