@@ -66,7 +66,8 @@ def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     replacements = read_raw_tables(spark, **paths)
     if options.no_catalog:
         replacements["catalog_entries"] = load_catalog(spark, None)
-    return Tables(spark, options.input, ECH_NAMESPACES if options.ech else NAMESPACES, **replacements)
+    namespaces = ECH_NAMESPACES if options.ech else NAMESPACES
+    return Tables(spark, options.input, namespaces, options.csv_folder, **replacements)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

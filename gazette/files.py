@@ -73,8 +73,11 @@ class Folder:
             while block := stream.read(BLOCK_BYTES):
                 yield block
 
+    def read_bytes(self, name: str) -> bytes:
+        return b"".join(self.blocks(name))
+
     def read_text(self, name: str) -> str:
-        return b"".join(self.blocks(name)).decode()
+        return self.read_bytes(name).decode()
 
     def sha256(self, name: str) -> str:
         digest = hashlib.sha256()
@@ -106,6 +109,15 @@ class Folder:
         with self.create(name) as stream:
             stream.write(text.encode())
 
+    def copy_from(self, source: "Folder", source_name: str, name: str) -> str:
+        """Copy a file of another folder here, and return the SHA-256 of what was read."""
+        digest = hashlib.sha256()
+        with self.create(name) as stream:
+            for block in source.blocks(source_name):
+                digest.update(block)
+                stream.write(block)
+        return digest.hexdigest()
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a subfolder with a new name, yield its URI, and remove it again."""

@@ -106,11 +106,13 @@ def convert_csv_deliveries(spark: SparkSession, data_dir: Source, output_dir: st
     Tables go to ``tables/<delivery_id>/``, where a rerun replaces them. A delivery with any violation
     gets no table and is listed in ``violations``.
     """
-    output_dir = output_folder(spark, output_dir, "converted")
-    files = delivered_files(open_tables(spark, data_dir), with_models=True)
-    violations = write_version(data_violations(files), f"{output_dir}/violations")
-    faultless = faultless_layouts(files, violations)
-    return column_statistics(write_deliveries(faultless, files.records, f"{output_dir}/tables", ["csv", "parquet"]))
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "converted")
+    files = delivered_files(tables, with_models=True)
+    faultless = faultless_layouts(files, write_version(data_violations(files), f"{output_dir}/violations"))
+    written = write_deliveries(
+        faultless, files.records, f"{output_dir}/tables", ["csv", "parquet"], csv_folder=tables.csv_folder
+    )
+    return column_statistics(written)
 
 
 def export_workbooks(

@@ -40,7 +40,7 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """``(delivery_id, line_no, line)``. Lines are counted within their split, so none has to be sorted."""
-    delivery_id = F.regexp_extract("_metadata.file_name", r"\A([0-9]+)\.csv\z", 1).try_cast("bigint")
+    delivery_id = F.regexp_extract("_metadata.file_name", r"\A(0|[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
     found = spark.read.text(str(path), lineSep="\n", pathGlobFilter="*.csv").select(
         delivery_id.alias("delivery_id"),
         F.col("_metadata.file_block_start").alias("split"),

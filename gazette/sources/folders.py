@@ -13,6 +13,7 @@ from gazette.sources.value_models import MODEL_FILE, read_value_models
 from gazette.workspace import stage
 
 FILES_PER_TASK = 1000
+LISTING = "file_path string, micros bigint"
 XML_FILE = r"(?i)\.xml\z"
 
 
@@ -31,19 +32,20 @@ def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
             if files := [{"file_path": name, "micros": info.mtime_ns // 1000} for name, info in found if info.is_file]:
                 yield pa.RecordBatch.from_pylist(files)
 
-    @F.arrow_udf("binary")
-    def content(names: pa.Array) -> pa.Array:
-        return pa.array([name and b"".join(folder.blocks(name)) for name in names.to_pylist()], pa.binary())
+    def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
+            content = folder.read_bytes(file["file_path"][0].as_py()) if file["is_wanted"][0].as_py() else None
+            yield file.drop_columns("is_wanted").append_column("file_text", pa.array([content], pa.binary()))
 
     top_folders = [(name,) for name, info in folder.entries() if not info.is_file]
     starts = spark.createDataFrame([("",), *top_folders], "below string")
-    listed = stage(starts.mapInArrow(list_files, "file_path string, micros bigint"), "listing")
+    listed = stage(starts.mapInArrow(list_files, LISTING), "listing")
     tasks = max(spark.sparkContext.defaultParallelism, listed.count() // FILES_PER_TASK)
-    name = F.col("file_path")
-    return listed.repartition(tasks, name).select(
-        name,
-        F.timestamp_micros("micros").alias("modified_at"),
-        content(F.when(name.rlike(wanted), name)).alias("file_text"),
+    return (
+        listed.repartition(tasks, "file_path")
+        .withColumn("is_wanted", F.col("file_path").rlike(wanted))
+        .mapInArrow(open_files, f"{LISTING}, file_text binary")
+        .select("file_path", F.timestamp_micros("micros").alias("modified_at"), "file_text")
     )
 
 

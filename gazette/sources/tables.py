@@ -24,7 +24,7 @@ class Tables:
     """The tables in ``data_dir``, each opened on first use.
 
     Keyword arguments replace single tables, for example with the state of a release or with rows
-    read from a folder of raw files.
+    read from a folder of raw files. ``csv_folder`` names the raw files behind ``csv_records``, if there are any.
     """
 
     offices = _table("offices")
@@ -45,6 +45,7 @@ class Tables:
         spark: SparkSession,
         data_dir: str,
         vote_namespaces: dict[str, str] = NAMESPACES,
+        csv_folder: str | None = None,
         **replacements: DataFrame,
     ):
         if unknown := replacements.keys() - schemas.TABLES.keys():
@@ -52,11 +53,13 @@ class Tables:
         self.spark = spark
         self.data_dir = str(data_dir)
         self.vote_namespaces = vote_namespaces
+        self.csv_folder = csv_folder
         self._replacements = replacements
         vars(self).update(replacements)
 
     def replacing(self, **replacements: DataFrame) -> "Tables":
-        return Tables(self.spark, self.data_dir, self.vote_namespaces, **(self._replacements | replacements))
+        replacements = self._replacements | replacements
+        return Tables(self.spark, self.data_dir, self.vote_namespaces, self.csv_folder, **replacements)
 
     @cached_property
     def settings(self) -> Settings:

@@ -96,12 +96,8 @@ def folders(data_dir):
     for (organisation, folder), verdict in verdicts.items():
         documents = contents[organisation, folder]
         verdict = "repeated_topic" if verdict == "ok" and passing[folder] > 1 else verdict
-        yield {
-            "organisation": organisation,
-            "folder": folder,
-            "sheet_count": len(documents),
-            "verdict": verdict,
-        }, documents
+        row = {"organisation": organisation, "folder": folder, "sheet_count": len(documents), "verdict": verdict}
+        yield row, documents
 
 
 def taken_sheets(data_dir):
@@ -157,11 +153,8 @@ def synchronised(data_dir):
             dates = {"issued": first_of("issued", entry, old), "modified": first_of("modified", entry, old, new)}
             action, sheet = "replaced", new | dates
         shown = ["is_series", "title", "publication_status", "survey_method", "issued", "modified"]
-        yield {
-            "topic": topic,
-            "action": action,
-            "issue_labels": labels_of(sheet),
-        } | {name: sheet[name] for name in shown}
+        fields = {name: sheet[name] for name in shown}
+        yield {"topic": topic, "action": action, "issue_labels": labels_of(sheet)} | fields
 
 
 def published(data_dir):

@@ -62,7 +62,7 @@ def test_uploads_are_published_from_raw_files(spark, tmp_path):
         "tree/org/x.tree/limits.ili": MODEL,
         "uploads/1.csv": 'id;name\n1;"two\nlines"\n',
         "uploads/2.csv": "id;name\n10;a\n10;b\n",
-        "uploads/3.csv": "id;name\n10;a\n",
+        "uploads/3.csv": "\N{BYTE ORDER MARK}id;name\r\n10;a",
         "uploads/3.xtf": build.sheet_xml(uploaded),
         "uploads/4.csv": "id;name\n",
     }
@@ -85,7 +85,7 @@ def test_uploads_are_published_from_raw_files(spark, tmp_path):
         upload_folder="uploads",
     )
 
-    published = {path.name: path.read_text() for path in tmp_path.glob("portal/downloads/*.csv")}
+    published = {path.name: path.read_bytes().decode() for path in tmp_path.glob("portal/downloads/*.csv")}
     assert published == {"x.tree.csv": files["uploads/1.csv"], "x.uploaded.csv": files["uploads/3.csv"]}
     violations = Portal(spark, tmp_path / "portal").table("first", "reports/violations")
     assert set(values_of(violations, "delivery_id", "rule")) == {

@@ -72,9 +72,8 @@ def test_uris_and_file_names_are_encoded_differently(check):
 
 
 def test_undecodable_urls_give_null(check):
-    cases = {"a+%C3%BC": "a+ü", "%EF%BF%BD": chr(0xFFFD)} | dict.fromkeys(
-        ["%", "%2", "%+1", "%FF", "%C3x", "%ED%A0%80"]
-    )
+    undecodable = ["%", "%2", "%+1", "%FF", "%C3x", "%ED%A0%80"]
+    cases = {"a+%C3%BC": "a+ü", "%EF%BF%BD": chr(0xFFFD)} | dict.fromkeys(undecodable)
     check(lambda given: urls.decode(given, plus_is_space=False), cases)
 
 
