@@ -36,11 +36,11 @@ def project_pending(results: DataFrame) -> DataFrame:
     noon = F.unix_date("abstimmungstag").cast("bigint") * SECONDS_PER_DAY + SECONDS_PER_DAY // 2
     is_early = is_true(F.unix_seconds("freigegeben_am") < noon)
     figures = [yes, answers, (yes / answers).alias("share"), is_early.alias("early")]
-    shares = stage(without_copies(counted, *figures), "shares")
+    last_days = counted.groupBy("sender_id").agg(F.max("abstimmungstag").alias("last_day"))
+    shares = stage(join_summary(without_copies(counted, *figures), last_days, ["sender_id"]), "shares")
 
-    last_days = shares.groupBy("sender_id").agg(F.max("abstimmungstag").alias("abstimmungstag"))
-    past = shares.join(last_days, last_days.columns, "left_anti")
-    today = shares.join(last_days, last_days.columns, "left_semi")
+    is_today = F.col("abstimmungstag") == F.col("last_day")
+    past, today = shares.where(~is_today), shares.where(is_today)
     leaning = stage(today.join(_leans(past), MUNICIPALITY, "left").fillna(0.0, ["lean"]), "leans")
 
     early = leaning.where("early").groupBy(*VOTE_KEY)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import is_true
 from gazette.operators.requests import SUBMISSION_ORDER, by_topic
-from gazette.operators.skew import join_summary, running_sums
+from gazette.operators.skew import join_summary, largest_group, running_sums
 from gazette.operators.verdicts import ACCEPTED, Examiner, with_verdicts
 from gazette.workspace import stage
 
@@ -48,6 +48,7 @@ def replay(requests: DataFrame, datasheets: DataFrame, examiner: Examiner) -> Da
         _judge_by_own_sheet(requests, accepted, examiner),
         ["topic"],
         SUBMISSION_ORDER,
+        group_bound=largest_group(requests, ["topic"]),
         step=F.lit(1),
         sheet_no=changes_sheet.cast("int"),
     )

@@ -52,6 +52,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
 
     Joined directly, the rows would have to follow the aggregate's partitioning, all of a key to one task.
     Staged, it is broadcast if its true size allows, and otherwise adaptive execution splits the hot key.
+    By default it does not if the next step groups by that key again, so stage the result before such a step.
     """
     return rows.join(stage(summary, "summary"), list(on), how)
 

@@ -30,7 +30,7 @@ DATASET_MAX_LENGTHS = {
 def replace_polling_days(archive: DataFrame, results: DataFrame) -> DataFrame:
     """The archive, with copies once, in which ``results`` replace all rows of their senders' polling days."""
     typed = results.select("sender_id", *(F.col(name).cast(ddl) for name, ddl in VOTE_RESULT.items()))
-    kept = join_summary(archive, results.select(*POLLING).distinct(), POLLING, "left_anti").distinct()
+    kept = join_summary(archive.distinct(), results.select(*POLLING).distinct(), POLLING, "left_anti")
     return kept.unionByName(typed)
 
 

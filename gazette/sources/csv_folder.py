@@ -64,7 +64,7 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
     roles = {"opens": matches("line", OPENING), "closes": matches("line", f"{CLOSING}(?:;{FIELD})*+\r?")}
     marks = stage(lines.where(is_mark).withColumns(roles).drop("line"), "marks")
     relevant = join_summary(marks, marks.where("opens").select("delivery_id").distinct(), ["delivery_id"])
-    in_order = numbered(relevant, ["delivery_id"], ["line_no"], "mark_no")
+    in_order = numbered(stage(relevant, "relevant-marks"), ["delivery_id"], ["line_no"], "mark_no")
 
     mark_no, line_no = F.col("mark_no"), F.col("line_no")
     openers = in_order.where("opens").select("delivery_id", mark_no, line_no.alias("first_line"))

@@ -89,8 +89,8 @@ def stream_datasheet_upserts(
         set_aside = quarantine.upsert(bad_requests.union(bad_sheets), batch)
 
         offered = sheets.tally_offers(requests.join(set_aside, "delivery_id", "left_anti"))
-        touched = tallies.upsert(offered.withColumn("batch", F.lit(batch)), batch)
-        winners = sheets.winning_offers(sheets.combine_tallies(tallies.read(touched)), accepted)
+        touched = tallies.upsert_and_read(offered.withColumn("batch", F.lit(batch)), batch)
+        winners = sheets.winning_offers(sheets.combine_tallies(touched), accepted)
         choices = winners.select("topic", "delivery_id", "offers")
         collection.upsert(sheets.fetch_sheets(choices, incoming, accepted), batch)
 
@@ -115,8 +115,7 @@ def stream_csv_validation(
     def apply(records: DataFrame, batch: int) -> None:
         lookup = DeliveryLookup(in_range_of(declared, records, "delivery_id"))
         new = record_tallies.tally_records(records, lookup).withColumn("batch", F.lit(batch))
-        touched = tallies.upsert(new, batch)
-        status.upsert(record_tallies.delivery_status(tallies.read(touched)), batch)
+        status.upsert(record_tallies.delivery_status(tallies.upsert_and_read(new, batch)), batch)
 
     run_stream(tables.stream("csv_records", pace.files_per_batch), apply, output_dir, pace)
     return status.read()

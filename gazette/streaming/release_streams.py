@@ -21,8 +21,7 @@ def stream_release_readback(
     status = UpsertTable(spark, f"{output_dir}/status", ["release_id"])
 
     def apply(changed: DataFrame, batch: int) -> None:
-        touched = pairs.upsert(changed, batch)
-        status.upsert(verification_status(pairs.read(touched)), batch)
+        status.upsert(verification_status(pairs.upsert_and_read(changed, batch)), batch)
 
     files = open_tables(spark, data_dir).stream("release_files", pace.files_per_batch)
     run_stream(pair_copies(files), apply, output_dir, pace)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gazette.files import Folder
 from gazette.operators.skew import join_summary, last_per_group
-from gazette.workspace import temporary_staging
+from gazette.workspace import stage, temporary_staging
 
 logger = logging.getLogger(__name__)
 
@@ -70,21 +70,28 @@ class UpsertTable:
         schema, added = changes.schema.toNullable().toDDL(), self._store(changes, f"batch-{batch}")
         folders = [*self._contents()["folders"], added] if self._folder.exists(CONTENTS_FILE) else [added]
         if len(folders) > self._batches_per_snapshot:
-            latest = last_per_group(self._load(schema, folders), self._key, self._order)
+            latest = self._latest(self._load(schema, folders))
             folders = [self._store(latest.sort(*self._key), f"snapshot-{batch}")]
         self._folder.write_text(CONTENTS_FILE, json.dumps({"schema": schema, "folders": folders}))
         return self._load(schema, [added]).drop("_batch")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those whose first key column has a value that it has in ``matching``."""
+    def upsert_and_read(self, rows: DataFrame, batch: int) -> DataFrame:
+        """Upsert, and return all rows of the table that agree with a changed one in the first key column."""
+        is_new = not self._folder.exists(CONTENTS_FILE)
+        changed, key = self.upsert(rows, batch), self._key[0]
+        if is_new:
+            return changed
+        nearby = in_range_of(self._load(**self._contents()), changed, key)
+        related = stage(join_summary(nearby, changed.select(key).distinct(), [key], "left_semi"), "related")
+        return self._latest(related).drop("_batch")
+
+    def read(self) -> DataFrame:
         contents = self._contents()
         rows = self._load(**contents)
-        if matching is not None:
-            key = self._key[0]
-            rows = join_summary(in_range_of(rows, matching, key), matching.select(key).distinct(), [key], "left_semi")
-        if len(contents["folders"]) > 1:
-            rows = last_per_group(rows, self._key, self._order).select(*rows.columns)
-        return rows.drop("_batch")
+        return (self._latest(rows) if len(contents["folders"]) > 1 else rows).drop("_batch")
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_group(rows, self._key, self._order).select(*rows.columns)
 
     def _contents(self) -> dict:
         return json.loads(self._folder.read_text(CONTENTS_FILE))
