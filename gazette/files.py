@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
@@ -65,8 +65,8 @@ class Folder:
         folder = self._parts_folder(name)
         return [part for part, _ in self.entries(folder)] if folder else []
 
-    def open(self, name: str) -> BinaryIO:
-        return self._fs.open_input_stream(self._path(name), compression=None)
+    def open(self, name: str) -> NativeFile:
+        return self._fs.open_input_file(self._path(name))
 
     def blocks(self, name: str) -> Iterator[bytes]:
         with self.open(name) as stream:
