@@ -88,10 +88,15 @@ def jaccard_pairs(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep the rows with the smallest id of each group, and rows without an id, with all their columns."""
+    """Keep one row of each group, that with the smallest id, and the rows without an id, with all their columns."""
     groups = jaccard_groups(docs, shingle_words, threshold, count_links=False)
     rows, surplus = look_up(docs, groups.where("doc_id != component_id").select("doc_id"), doc_id=F.col("doc_id"))
-    return rows.where(F.isnull(surplus)).drop(surplus)
+    kept, has_id = rows.where(F.isnull(surplus)).drop(surplus), F.isnotnull("doc_id")
+    if docs.where(has_id).count() == groups.count():
+        return kept
+    # Some ids stand in several rows. Of these, the row with the longest text stays.
+    longest = F.max_by(F.struct("*"), F.struct(F.length("text"), "text")).alias("row")
+    return kept.where(has_id).groupBy("doc_id").agg(longest).select("row.*").union(kept.where(~has_id))
 
 
 def _exact(threshold: float) -> Fraction:
