@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.llm.frames import annotate, right_sized, scratch_space
+from gazette.llm.words import strings
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
@@ -79,7 +80,7 @@ class LanguageModel:
         """A struct of ``lang_pred, score, ambiguous`` for each text."""
         has_letter = regex.compile(_LETTER).search
         margins, judged = np.zeros((len(texts), self.codes.shape[1])), np.zeros(len(texts), bool)
-        for row, text in enumerate(_strings(texts) if self.languages else ()):
+        for row, text in enumerate(strings(texts) if self.languages else ()):
             if has_letter(text):
                 margins[row], judged[row] = self.bit_margins(text), True
         # Two columns of zeros stand for "undetermined", and for the runner-up if there is no other.
@@ -129,10 +130,6 @@ def _prediction(model: LanguageModel, min_lead: float) -> Column:
     return F.arrow_udf(lambda texts: model.predict(texts, min_lead), _PREDICTION).asNondeterministic()("text")
 
 
-def _strings(texts: pa.Array) -> Iterator[str]:
-    return (text.as_py().decode(errors="replace") for text in texts.fill_null("").cast(pa.large_binary()))
-
-
 def _features(text: str) -> Iterator[np.ndarray]:
     """The hashed n-grams of a text in lower case with single spaces, a slice of it at a time."""
     words = text.lower().encode().translate(_NORMAL_BYTES).split()
@@ -164,7 +161,7 @@ def _sums_by_language(sample: DataFrame, measure, width: int) -> dict[str, np.nd
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
-            for language, text in zip(batch["lang"].to_pylist(), _strings(batch["text"])):
+            for language, text in zip(batch["lang"].to_pylist(), strings(batch["text"])):
                 if language not in sums:
                     sums[language] = np.zeros(width, np.int64)
                 for places in measure(language, text):

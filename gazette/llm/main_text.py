@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gazette.llm.frames import right_sized
 from gazette.llm.html_blocks import HEADINGS, Page, TextBlock, parse_page
+from gazette.llm.words import strings
 
 # The most frequent function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -67,8 +68,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """
 
     def extract(markup: pa.Array) -> pa.Array:
-        documents = (page.as_py().decode(errors="replace") for page in markup.fill_null("").cast(pa.large_binary()))
-        return pa.array((" ".join(main_blocks(document, rules)) for document in documents), pa.string())
+        return pa.array((" ".join(main_blocks(page, rules)) for page in strings(markup)), pa.string())
 
     return right_sized(pages, "page_id").withColumn("text", F.arrow_udf(extract, "string").asNondeterministic()("html"))
 

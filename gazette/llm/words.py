@@ -23,6 +23,11 @@ def byte_lengths(values: pa.Array) -> np.ndarray:
     return pc.binary_length(values).fill_null(0).to_numpy()
 
 
+def strings(texts: pa.Array) -> Iterator[str]:
+    """Each text in turn, null as empty. Spark lets in invalid UTF-8, which becomes replacement characters."""
+    return (text.as_py().decode(errors="replace") for text in texts.fill_null("").cast(pa.large_binary()))
+
+
 def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``limit`` bytes in each; a longer value stays whole."""
     for batch in batches:
