@@ -10,7 +10,7 @@ from gazette.operators.requests import by_topic, describe_requests, fitting, req
 from gazette.operators.skew import DeliveryLookup
 from gazette.schemas import RESOURCE_KEY
 from gazette.sources.tables import Source, open_tables
-from gazette.streaming.runner import Pace, UpsertTable, in_range_of, run_stream
+from gazette.streaming.runner import Pace, UpsertTable, in_range_of, key_filter, run_stream
 from gazette.workspace import output_folder, stage
 
 
@@ -57,9 +57,11 @@ def stream_catalog_updates(
     catalog.initialize(reconcile.select_fields(reconcile.line_up(entries, accepted), fields))
 
     def apply(targets: DataFrame, batch: int) -> None:
-        delivered = fitting(stage(targets, "targets"), accepted)
-        changed = reconcile.line_up(entries, accepted, delivered).where(reconcile.is_delivered())
-        catalog.upsert(reconcile.select_fields(changed, fields), batch)
+        targets = stage(targets, "targets")
+        of_topics = key_filter(targets, "topic")
+        described = of_topics(accepted, "identifier")
+        touched = reconcile.line_up(of_topics(entries, "topic"), described, fitting(targets, described))
+        catalog.upsert(reconcile.select_fields(touched.where(reconcile.is_delivered()), fields), batch)
 
     requests = describe_requests(tables.stream("deliveries", pace.files_per_batch))
     run_stream(tally_targets(requests), apply, output_dir, pace)
@@ -83,16 +85,18 @@ def stream_datasheet_upserts(
     collection.initialize(by_topic(accepted).withColumns(no_offers))
 
     def apply(requests: DataFrame, batch: int) -> None:
+        known = key_filter(requests, "topic")(accepted, "identifier")
         brought = in_range_of(incoming, requests, "delivery_id").join(requests, "delivery_id", "left_semi")
-        bad_requests = request_violations(requests, brought, by_topic(accepted)).drop("topic")
+        bad_requests = request_violations(requests, brought, by_topic(known)).drop("topic")
         bad_sheets = sheets.sheet_violations(brought, tables.offices).drop("sheets")
         set_aside = quarantine.upsert(bad_requests.union(bad_sheets), batch)
 
         offered = sheets.tally_offers(requests.join(set_aside, "delivery_id", "left_anti"))
         touched = tallies.upsert_and_read(offered.withColumn("batch", F.lit(batch)), batch)
-        winners = sheets.winning_offers(sheets.combine_tallies(touched), accepted)
-        choices = winners.select("topic", "delivery_id", "offers")
-        collection.upsert(sheets.fetch_sheets(choices, incoming, accepted), batch)
+        winners = sheets.winning_offers(sheets.combine_tallies(touched), known)
+        choices = stage(winners.select("topic", "delivery_id", "offers"), "choices")
+        chosen = key_filter(choices, "delivery_id")(incoming, "delivery_id")
+        collection.upsert(sheets.fetch_sheets(choices, chosen, known), batch)
 
     run_stream(describe_requests(tables.stream("deliveries", pace.files_per_batch)), apply, output_dir, pace)
     labels = joined("issues.issue_label").alias("issue_labels")

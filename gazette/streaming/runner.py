@@ -17,9 +17,12 @@ logger = logging.getLogger(__name__)
 
 # The batch number under which a table gets the rows that it has before any input arrives.
 INITIAL_BATCH = -1
-BATCHES_PER_SNAPSHOT = 32
+FOLDERS_PER_MERGE = 16
 CONTENTS_FILE = "contents.json"
 
+# Up to this many keys of a batch enter a plan as a list of constants.
+MAX_LISTED_KEYS = 1_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,12 +41,25 @@ def in_range_of(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return table.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
 
 
+def key_filter(batch: DataFrame, key: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that keeps the rows of a table in whose given column one of the batch's keys stands.
+
+    A few keys become a filter that reaches the scan, so the rest of the table is neither shuffled nor unpacked.
+    """
+    keys = batch.select(F.col(key).alias("_key")).distinct()
+    if len(listed := keys.take(MAX_LISTED_KEYS + 1)) <= MAX_LISTED_KEYS:
+        return lambda table, column: table.where(F.col(column).isin([value for (value,) in listed]))
+    keys = stage(keys, "batch-keys")
+    return lambda table, column: table.join(keys, F.col(column) == F.col("_key"), "left_semi")
+
+
 class UpsertTable:
     """A keyed Parquet table to which a stream writes only what each batch changes.
 
     Every batch adds a folder, and readers take the last row of each key: by ``order``, then by batch. A batch
     that runs again after a stop adds equal rows, which changes nothing. A small file lists the folders that
-    count, so a half-written one is never read. Now and then a snapshot takes the place of them all.
+    count, so a half-written one is never read. Whenever enough folders of one tier have gathered, they are merged
+    into one of the next. So a row is rewritten only a few times, and the initial rows never.
     """
 
     def __init__(
@@ -52,12 +68,12 @@ class UpsertTable:
         path: str,
         key: Sequence[str],
         order: Sequence[str] = (),
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
     ):
         self._spark = spark
         self._folder = Folder.at(spark, path)
         self._key, self._order = list(key), [*order, "_batch"]
-        self._batches_per_snapshot = batches_per_snapshot
+        self._folders_per_merge = folders_per_merge
 
     def initialize(self, rows: DataFrame) -> None:
         """Give a new table its first rows; an existing one is left as it is."""
@@ -67,11 +83,13 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store the rows of a batch, at most one per key, and return them as stored."""
         changes = rows.withColumn("_batch", F.lit(batch).cast("bigint"))
-        schema, added = changes.schema.toNullable().toDDL(), self._store(changes, f"batch-{batch}")
+        schema, tier = changes.schema.toNullable().toDDL(), 0
+        added = self._store(changes, "initial" if batch == INITIAL_BATCH else f"tier0-{batch}")
         folders = [*self._contents()["folders"], added] if self._folder.exists(CONTENTS_FILE) else [added]
-        if len(folders) > self._batches_per_snapshot:
-            latest = self._latest(self._load(schema, folders))
-            folders = [self._store(latest.sort(*self._key), f"snapshot-{batch}")]
+        while len(peers := [name for name in folders if name.startswith(f"tier{tier}-")]) >= self._folders_per_merge:
+            tier += 1
+            merged = self._store(self._latest(self._load(schema, peers)).sort(*self._key), f"tier{tier}-{batch}")
+            folders = [*(name for name in folders if name not in peers), merged]
         self._folder.write_text(CONTENTS_FILE, json.dumps({"schema": schema, "folders": folders}))
         return self._load(schema, [added]).drop("_batch")
 
