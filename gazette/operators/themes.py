@@ -4,9 +4,13 @@ The vocabulary grows with the sheets, so it is never gathered in one place: a sh
 to the counts of the themes in which they occur, and all other themes share one smoothed default.
 """
 
+import json
+from math import log
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gazette.settings import configuration_rows
 from gazette.workspace import stage
 
 TEXTS = ["title", "description", "keywords"]
@@ -28,31 +32,27 @@ def _words() -> Column:
 
 def suggest(training: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     """``(key, suggested_theme, confidence)`` for each candidate; no rows if no training sheet has a theme."""
-    # Every sheet also has the empty word, whose count is the size of its theme and gives the prior.
-    words = F.explode(F.array_prepend(_words(), "")).alias("word")
-    is_prior, count = F.col("word") == "", F.col("count")
-    labelled = training.select(main_theme().alias("theme"), words).where(F.isnotnull("theme"))
-    counts = stage(labelled.groupBy("word", "theme").count(), "theme-counts")
-    vocabulary = stage(counts.where(~is_prior).select("word").distinct(), "vocabulary")
+    labelled = training.select(main_theme().alias("theme"), _words().alias("words")).where(F.isnotnull("theme"))
+    counts = stage(labelled.withColumn("word", F.explode("words")).groupBy("word", "theme").count(), "theme-counts")
+    vocabulary = stage(counts.select("word").distinct(), "vocabulary")
     slots = SMOOTHING * max(vocabulary.count(), 1)
-    defaults = counts.groupBy("theme").agg(
-        F.log(SMOOTHING / (F.sum(F.when(is_prior, 0).otherwise(count)) + slots)).alias("default")
-    )
+    # Themes come from a hand-maintained vocabulary, so their priors enter the plan as one constant.
+    sizes = configuration_rows(labelled.groupBy("theme").agg(F.count("*"), F.sum(F.size("words"))))
+    priors = [{"theme": theme, "prior": log(n), "default": log(SMOOTHING / (words + slots))} for theme, n, words in sizes]
+    priors = F.from_json(F.lit(json.dumps(priors)), "array<struct<theme string, prior double, default double>>")
 
-    asked = candidates.select(key, words)
+    asked = candidates.select(key, F.explode(_words()).alias("word"))
     lengths = asked.join(vocabulary, "word", "left_semi").groupBy(key).agg(F.count("*").alias("known_words"))
-    evidence = F.when(is_prior, F.log(count)).otherwise(F.log1p(count / SMOOTHING)).cast(EXACT)
-    score = F.col("evidence").cast("double") + F.coalesce("known_words", F.lit(0)) * F.col("default")
-    # One candidate has at most one score per theme.
+    evidence = F.sum(F.log1p(F.col("count") / SMOOTHING).cast(EXACT)).cast("double").alias("evidence")
+    score = F.col("prior") + F.zeroifnull("evidence") + F.zeroifnull("known_words") * F.col("default")
+    # One candidate has one score per theme.
     ranking = F.sort_array(F.collect_list(F.struct(score.alias("score"), "theme")), asc=False)
     best = F.get("ranking", 0)
     odds = F.aggregate("ranking", F.lit(0.0), lambda total, rival: total + F.exp(rival["score"] - best["score"]))
     return (
-        asked.join(counts, "word")
-        .groupBy(key, "theme")
-        .agg(F.sum(evidence).alias("evidence"))
-        .join(defaults, "theme")
-        .join(lengths, key, "left")
+        candidates.join(lengths, key, "left")
+        .select(key, "known_words", F.inline(priors))
+        .join(asked.join(counts, "word").groupBy(key, "theme").agg(evidence), [key, "theme"], "left")
         .groupBy(key)
         .agg(ranking.alias("ranking"))
         .select(key, best["theme"].alias("suggested_theme"), (1 / odds).alias("confidence"))
