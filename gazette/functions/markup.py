@@ -6,6 +6,7 @@ leave out exactly the elements whose content is null.
 
 import re
 from collections.abc import Callable
+from urllib.parse import quote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from gazette.functions.text import ColumnOrName, replace_each
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 # Parsers normalise a literal CR in text, and all literal white space in attributes.
-TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-ATTRIBUTE_ESCAPES = TEXT_ESCAPES | {'"': "&quot;", "\n": "&#10;", "\t": "&#9;"}
+# Without literal line feeds, an element stays on one line.
+TEXT_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;", "\n": "&#10;"}
+ATTRIBUTE_ESCAPES = TEXT_ESCAPES | {'"': "&quot;", "\t": "&#9;"}
 
 # Characters that XML 1.0 cannot hold, not even as character references.
 FORBIDDEN = re.compile(r"[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
@@ -57,5 +59,11 @@ def repeated(values: ColumnOrName, render: Callable[[Column], Column]) -> Column
 
 
 def encode_xml(markup: str) -> bytes:
-    """Markup as UTF-8, with each character that XML cannot hold replaced by the instruction for it."""
-    return FORBIDDEN.sub(lambda match: CHARACTER_INSTRUCTION % ord(match[0]), markup).encode()
+    """Markup as UTF-8 that is well-formed even if it has characters that XML cannot hold.
+
+    In text, such a character becomes the instruction for it. In an attribute, which is a URI, it is percent-encoded.
+    """
+    if FORBIDDEN.search(markup):
+        markup = re.sub("<[^>]*>", lambda tag: FORBIDDEN.sub(lambda found: quote(found[0]), tag[0]), markup)
+        markup = FORBIDDEN.sub(lambda found: CHARACTER_INSTRUCTION % ord(found[0]), markup)
+    return markup.encode()

@@ -5,7 +5,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from gazette.plans import audits, catalog, data_review, exports, intake, metadata, publication, vote_analysis, votes
+from gazette.plans import (
+    audits,
+    catalog,
+    data_review,
+    exports,
+    imports,
+    intake,
+    metadata,
+    publication,
+    vote_analysis,
+    votes,
+)
 from gazette.streaming import delivery_streams, release_streams, vote_streams
 
 MODULES = [
@@ -15,6 +26,7 @@ MODULES = [
     metadata,
     catalog,
     exports,
+    imports,
     audits,
     votes,
     vote_analysis,

@@ -1,15 +1,17 @@
 """Public addresses: resource URIs, landing pages, file names and download links."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.files import PARTS_FOLDER
 from gazette.functions.rules import first_broken, is_true
 from gazette.functions.urls import decode, encode_file_name, encode_segment
 from gazette.operators.requests import SUBMISSION_ORDER
 from gazette.operators.skew import join_summary
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY, SERIES
 from gazette.settings import Settings
+from gazette.workspace import stage
 
 FORMATS = ["csv", "xlsx", "parquet"]
 MAX_NAME_BYTES = 255
@@ -55,7 +57,7 @@ def name_in(url: Column) -> Column:
     return decode(F.regexp_extract(url, r"\A[^?#]*/([^/?#]*)", 1), plus_is_space=True)
 
 
-def file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
+def file_names(requests: DataFrame, entries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The three file names of each data delivery. A published name is reused so that links stay valid."""
 
     def published(file_format: Column) -> Column:
@@ -72,7 +74,8 @@ def file_names(requests: DataFrame, entries: DataFrame) -> DataFrame:
         .join(published_names, RESOURCE_KEY, "left")
         .select("*", F.posexplode(F.lit(FORMATS)).alias("index", "format"))
         .withColumn("file_name", F.when(F.isnull(stored), derived).otherwise(stored["name"]))
-        .select("delivery_id", "format", name, F.isnotnull(stored).alias("reused"), (~is_true(safe)).alias("unsafe"))
+        .withColumns({"reused": F.isnotnull(stored), "unsafe": ~is_true(safe)})
+        .select("delivery_id", "format", name, "reused", "unsafe", *keep)
     )
 
 
@@ -103,20 +106,26 @@ def fresh_distributions(identifier: Column, stored: Column, settings: Settings)
     return F.transform(F.lit(FORMATS), distribution)
 
 
-def assign_downloads(files: DataFrame, names: DataFrame, requests: DataFrame) -> DataFrame:
-    """Give each of the ``written_files`` its ``public_name``, with a ``problem`` where it cannot have it.
+def plan_downloads(requests: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``file_name`` of each download of the requests, with a ``problem`` where it cannot be published.
 
-    Where resources share a name, the latest delivery takes it, as if they had been published in turn.
-    Parts keep the path by which their pointer refers to them.
+    The requests say whether their table ``fits_workbook``. Where resources share a name, the latest delivery
+    takes it, as if they had been published in turn.
     """
-    name, submission = F.col("file_name"), F.struct(*SUBMISSION_ORDER)
-    named = files.join(names, ["delivery_id", "format"]).join(requests.select(*SUBMISSION_ORDER), "delivery_id")
-    owners = named.groupBy(name).agg(F.max(submission).alias("owner"))
-    problems = {
-        "unstorable_name": (F.octet_length(name) > MAX_NAME_BYTES) | name.contains("\0") | (name == PARTS_FOLDER),
-        "name_taken": submission != F.col("owner"),
+    name, claim = F.col("file_name"), F.struct(*SUBMISSION_ORDER, "format")
+    own_problems = {
+        "unstorable_name": (F.octet_length(name) > MAX_NAME_BYTES) | name.contains("\0"),
+        "too_large": (F.col("format") == "xlsx") & ~F.col("fits_workbook"),
     }
-    public_name = F.when(F.col("is_part"), F.regexp_replace("stored_name", r"\A[^/]*/", "")).otherwise(name)
-    return join_summary(named, owners, ["file_name"]).select(
-        *files.columns, public_name.alias("public_name"), first_broken(problems).alias("problem")
-    )
+    named = file_names(requests, entries, keep=[*RESOURCE_KEY, "submitted_at", "fits_workbook"])
+    named = stage(named.withColumn("problem", first_broken(own_problems)), "downloads")
+    owners = named.where(F.isnull("problem")).groupBy(name).agg(F.max(claim).alias("owner"))
+    problem = F.coalesce("problem", F.when(claim != F.col("owner"), "name_taken")).alias("problem")
+    return named.join(owners, "file_name", "left").select(*RESOURCE_KEY, "delivery_id", "format", name, problem)
+
+
+def without_left_out(entries: DataFrame, downloads: DataFrame) -> DataFrame:
+    """The entries without their links to downloads that have a ``problem``."""
+    left_out = downloads.where(F.isnotnull("problem")).groupBy(*RESOURCE_KEY).agg(F.collect_set("format").alias("_lost"))
+    kept = F.filter("distributions", lambda link: ~is_true(F.array_contains("_lost", link["format"])))
+    return entries.join(left_out, RESOURCE_KEY, "left").withColumn("distributions", kept).select(*entries.columns)

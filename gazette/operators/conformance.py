@@ -1,136 +1,84 @@
-"""Check XML transfers element by element against the metadata models.
+"""Check XML transfers element by element against the pinned metadata models.
 
 Importing reads only the elements that it knows. This check finds what importing would silently lose:
-unknown, misplaced and repeated elements, stray text and values that do not parse.
+unknown, misplaced and repeated elements, and values that are missing, too long or not of their kind.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from gazette import schemas
-from gazette.functions.rules import any_of, each_fault, first_broken
-from gazette.functions.text import is_blank, or_empty, unless_blank
-from gazette.sources.transfers import sheet_elements
-from gazette.transfer import STRUCTURE, TEXT, Element, elements_of, parse_text
-
-SHEET_MODEL, CATALOG_MODEL = "datasheet", "catalog"
-
-# The elements that each class must have, by model.
-_SHEET_ROOT = ["identifier", "title", "description", "publicationStatus", "creatorRef", "contactPoint"]
-_CATALOG_ENTRY = ["identifier", "title", "description", "publicationStatus", "resourceUri", "creator"]
-_PARTS = {"transfer": ["datasection"], "DatasetAttribute": ["name", "dataType"], "ContactPoint": ["email"]}
-REQUIRED = {
-    SHEET_MODEL: {
-        **_PARTS,
-        "Dataset": _SHEET_ROOT,
-        "DatasetSeries": _SHEET_ROOT,
-        "DatasetIssue": ["identifier", "issueLabel", "publicationStatus"],
-    },
-    CATALOG_MODEL: {
-        **_PARTS,
-        "Dataset": _CATALOG_ENTRY,
-        "DatasetIssue": _CATALOG_ENTRY,
-        "Office": ["officeUri", "name"],
-        "Distribution": ["distributionUri", "accessURL", "downloadURL", "format"],
-    },
-}
-CODE_LISTS = {
-    "publicationStatus": schemas.STATUSES,
-    "kind": [schemas.DATASET, schemas.SERIES, schemas.ISSUE],
-    "format": ["csv", "xlsx", "parquet", "other"],
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from gazette.functions.rules import each_fault, first_broken
+from gazette.functions.text import WHITE_SPACE, is_blank, matches, or_empty, size_of, unless_blank
+from gazette.functions.values import to_date
+from gazette.settings import configuration_rows
+from gazette.sources.xml_elements import read_element_rows
+
+UNREADABLE = "unreadable"
+GROUP = "group"
+
+# What a text of each kind must look like. A date must be a real day, and other kinds take any text.
+VALUE_PATTERNS = {
+    "boolean": "true|false",
+    "count": "[0-9]{1,18}",
+    "uri": f"[A-Za-z][A-Za-z0-9+.-]*+:[^{WHITE_SPACE}]++",
 }
 
 
-class Placement(NamedTuple):
-    """An element that a model allows in a parent, with the type of its content."""
-
-    parent: str
-    name: str
-    content: str = STRUCTURE
-    repeatable: bool = False
-
-
-def _placements(owners: list[str], elements: list[Element]) -> Iterator[Placement]:
-    for element in elements:
-        yield from (Placement(owner, element.name, element.content, element.repeats) for owner in owners)
-        yield from (Placement(element.name, wrapper) for wrapper in element.classes)
-        yield from _placements(element.classes, element.children)
-
-
-def _nested(*paths: str) -> Iterator[Placement]:
-    """The placements along paths of structural elements, where ``*`` marks a repeatable one."""
-    for path in paths:
-        steps = path.split("/")
-        for parent, name in zip(steps, steps[1:]):
-            yield Placement(parent.rstrip("*"), name.rstrip("*"), repeatable=name.endswith("*"))
-
-
-def models() -> dict[str, set[Placement]]:
-    """Both metadata models, derived from the schemas that the transfers are read into."""
-    envelope = {
-        *_nested("/transfer/headersection/models", "transfer/datasection"),
-        Placement("models", "model", TEXT, repeatable=True),
-        Placement("headersection", "sender", TEXT),
-    }
-    sheets = {
-        *_nested("datasection/Metadata*/Dataset*", "Metadata/DatasetSeries*"),
-        *_placements(["Dataset", "DatasetSeries"], sheet_elements()),
-    }
-    catalog = {
-        *_nested("datasection/Publication/Catalog/datasets*/Dataset", "Catalog/datasetSeries*/DatasetSeries"),
-        *_nested("DatasetSeries/issues*/DatasetIssue"),
-        *_placements(["Catalog"], elements_of(schemas.CATALOG_HEADER)),
-        *_placements(["Dataset", "DatasetSeries", "DatasetIssue"], elements_of(schemas.CATALOG_ENTRY)),
+class ModelRules:
+    """The rows of ``metadata_models``, a configuration table of bounded size."""
+
+    def __init__(self, metadata_models: DataFrame):
+        rules = {(row.model, row.path): row.asDict() for row in configuration_rows(metadata_models)}
+        required = defaultdict(list)
+        for (model, path), rule in rules.items():
+            parent, _, name = path.rpartition("/")
+            required[model, parent] += [name] * rule["mandatory"]
+        schema = to_arrow_schema(metadata_models.schema).append(pa.field("required", pa.list_(pa.string())))
+        table = pa.Table.from_pylist([rule | {"required": required[key] or None} for key, rule in rules.items()], schema)
+        self._rules = F.broadcast(metadata_models.sparkSession.createDataFrame(table))
+        self._models = sorted({model for model, _ in rules})
+
+    def violations(self, documents: DataFrame, content: str, model: str) -> DataFrame:
+        """The other columns of ``documents`` with ``identifier, path, rule, value`` for each departure from a model.
+
+        A blank text counts as no value. Tags that a piece of a transfer has only borrowed are not judged.
+        Of a model without any rule, documents need only be well-formed.
+        """
+        elements = read_element_rows(documents, content)
+        is_unreadable, is_own = F.col("path") == "", F.lit(model in self._models)
+        if "borrowed_levels" in documents.columns:
+            is_own &= F.col("depth") > F.col("borrowed_levels")
+        rules = self._rules.where(F.col("model") == model).drop("model")
+        judged = elements.where(is_unreadable | is_own).join(rules, ["path", "namespace"], "left")
+        missing = F.array_except("required", "children")
+        own_rule = F.when(is_unreadable, UNREADABLE).otherwise(_broken_rule())
+
+        def fault(path: Column, rule: Column, value: Column) -> Column:
+            return F.when(F.isnotnull(rule), F.struct(path.alias("path"), rule.alias("rule"), value.alias("value")))
+
+        def lack(name: Column) -> Column:
+            return fault(F.concat_ws("/", "path", name), F.lit("missing_element"), F.lit(None).cast("string"))
+
+        faults = F.array_prepend(F.transform(or_empty(missing), lack), fault(F.col("path"), own_rule, unless_blank("text")))
+        faulty = judged.where(F.isnotnull(own_rule) | (F.array_size(missing) > 0)).withColumn("faults", faults)
+        place = documents.drop(content, "borrowed_levels").columns
+        return each_fault(faulty, "faults").select(*place, "identifier", "fault.*")
+
+
+def _broken_rule() -> Column:
+    text, kind = F.col("text"), F.col("value_kind")
+    unsuitable = F.when(kind == "date", F.isnull(to_date(text)))
+    for name, pattern in VALUE_PATTERNS.items():
+        unsuitable = unsuitable.when(kind == name, ~matches(text, pattern))
+    value_rules = {
+        "invalid_value": unsuitable,
+        "too_long": F.length(text) > F.col("max_length"),
+        "unknown_code": (size_of("codes") > 0) & ~F.array_contains("codes", text),
     }
-    return {SHEET_MODEL: envelope | sheets, CATALOG_MODEL: envelope | catalog}
-
-
-def _allowed_elements() -> pa.Table:
-    """The few hundred placements of both models, each with what the model demands of its element."""
-    return pa.Table.from_pylist(
-        [
-            {
-                "model": model,
-                **placement._asdict(),
-                "mandatory": placement.name in REQUIRED[model].get(placement.parent, []),
-                "required": REQUIRED[model].get(placement.name),
-                "codes": CODE_LISTS.get(placement.name),
-            }
-            for model, placements in models().items()
-            for placement in sorted(placements)
-        ]
-    )
-
-
-def conformance_violations(elements: DataFrame) -> DataFrame:
-    """The faults in the rows of ``read_element_rows``, whose ``model`` column names the model to meet."""
-    text, content = F.col("text"), F.col("content")
-    typed = ("date", "boolean", "int", "bigint")
-    unparsed = any_of((content == name) & F.isnull(parse_text(text, name)) for name in typed)
-    own_rule = first_broken(
-        {
-            "unreadable": F.col("name") == "",
-            "unexpected_element": F.isnull(content),
-            "repeated_element": ~F.col("repeatable") & (F.col("occurrence") > 1),
-            "stray_text": (content == STRUCTURE) & ~is_blank(text),
-            "blank_value": (content != STRUCTURE) & F.col("mandatory") & is_blank(text),
-            "invalid_value": unparsed | ~F.array_contains("codes", text),
-        }
-    )
-
-    def fault(rule: Column, value: Column) -> Column:
-        return F.when(F.isnotnull(rule), F.struct(rule.alias("rule"), value.alias("value")))
-
-    missing = F.array_except("required", "children")
-    lacks = F.transform(or_empty(missing), lambda name: fault(F.lit("missing_element"), name))
-    faults = F.array_prepend(lacks, fault(own_rule, unless_blank(text)))
-    allowed = F.broadcast(elements.sparkSession.createDataFrame(_allowed_elements()))
-    judged = elements.join(allowed, ["model", "parent", "name"], "left")
-    faulty = judged.where(F.isnotnull(own_rule) | (F.array_size(missing) > 0)).withColumn("faults", faults)
-    place = elements.drop("parent", "name", "occurrence", "text", "children").columns
-    element = F.concat("parent", F.lit("/"), "name").alias("element")
-    return each_fault(faulty, "faults").select(*place, element, "fault.*")
+    value_rule = F.when(is_blank(text), F.when(F.col("mandatory"), "blank_value")).otherwise(first_broken(value_rules))
+    placement = {"unexpected_element": F.isnull(kind), "repeated_element": F.col("occurrence") > F.col("max_occurs")}
+    return first_broken(placement, otherwise=F.when(kind != GROUP, value_rule))

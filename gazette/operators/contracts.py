@@ -9,6 +9,7 @@ from gazette.functions.rules import any_of, first_broken, first_with, is_true, v
 from gazette.functions.text import is_blank, or_empty, size_of, unless_blank
 from gazette.functions.values import UNSUPPORTED, column_type
 from gazette.operators.requests import sole_sheets
+from gazette.operators.skew import join_optional
 from gazette.schemas import RESOURCE_KEY
 
 # The declared types of which no value can meet a value rule of each kind.
@@ -76,7 +77,8 @@ def resolve_contracts(
 
 def with_value_models(contracts: DataFrame, value_models: DataFrame) -> DataFrame:
     """Add each model's ``field_rules`` and ``unique_keys``; ``model_known`` is null without a model."""
-    found = contracts.join(value_models.withColumn("model_known", F.lit(True)), "model", "left")
+    spread_by = ["delivery_id"] if "delivery_id" in contracts.columns else RESOURCE_KEY
+    found = join_optional(contracts, value_models.withColumn("model_known", F.lit(True)), "model", spread_by)
     return found.withColumn("model_known", F.when(F.isnotnull("model"), is_true("model_known")))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.csv_fields import split_escaped, unescape
-from gazette.functions.text import unless_empty
+from gazette.functions.text import or_empty, unless_empty
 from gazette.functions.values import convert
 from gazette.operators import cells
 from gazette.operators.headers import check_headers, is_header, lay_out_columns
@@ -48,6 +48,25 @@ def _key_text(key: Column) -> Column:
     return unescape(F.array_join(F.transform(key["cells"], lambda cell: F.get("fields", cell["index"])), "|"))
 
 
+def _findings(records: DataFrame, reasons: Sequence[str], further: Column | None = None) -> DataFrame:
+    """One row per cell and ``finding``: a broken rule, whose ``check`` numbers the reasons, or a ``further`` text."""
+    checks = {
+        "malformed": lambda: F.when(F.isnull("position"), "malformed"),
+        "type": lambda: F.when(cells.fails_to_convert(), "wrong_type"),
+        "mandatory": cells.missing_value,
+        "domain": cells.domain_fault,
+    }
+    findings = F.array(*(checks[reason]() for reason in reasons))
+    if further is not None:
+        findings = F.concat(findings, or_empty(further))
+    return (
+        cells.explode_cells(records, keep_malformed=True)
+        .transform(cells.with_values, for_rules="domain" in reasons)
+        .select(*RECORD_KEY, "column_name", "text", F.posexplode(findings).alias("check", "finding"))
+        .where(F.isnotnull("finding"))
+    )
+
+
 class DeliveredFiles:
     """Raw CSV records together with the layout of each data delivery."""
 
@@ -111,33 +130,45 @@ class DeliveredFiles:
 
     def record_faults(self, reasons: Sequence[str] = OWN_REASONS) -> DataFrame:
         """The faults of the given kinds that records show on their own, all found in one pass."""
-        checks = {
-            "malformed": lambda: F.when(F.isnull("position"), "malformed"),
-            "type": lambda: F.when(cells.fails_to_convert(), "wrong_type"),
-            "mandatory": cells.missing_value,
-            "domain": cells.domain_fault,
-        }
-        rules = F.array(*(checks[reason]() for reason in reasons))
+        return _findings(self._split_records(), reasons).select(
+            *RECORD_KEY,
+            F.get(F.lit(list(reasons)), F.col("check")).alias("reason"),
+            F.col("finding").alias("rule"),
+            "column_name",
+            F.col("text").alias("value"),
+        )
+
+    def all_faults(self) -> DataFrame:
+        """The ``record_faults``, and the last record of each repeated key value, from one split of each record.
+
+        Faults pass through the aggregation that counts the key values, each as a group of its own.
+        """
+        key_values = F.when(cells.is_well_formed(), F.transform("keys", _key_value))
+        records = self._split_records().withColumn("key_values", key_values).drop("keys")
+        found = _findings(records, OWN_REASONS, further=F.when(F.col("position") == 1, F.col("key_values")))
+        is_fault = F.col("check") < len(OWN_REASONS)
+        cell = (F.when(is_fault, F.col(name)).alias(f"own_{name}") for name in ("record_no", "column_name", "text"))
         return (
-            cells.explode_cells(self._split_records(), keep_malformed=True)
-            .transform(cells.with_values, for_rules="domain" in reasons)
-            .select(*RECORD_KEY, "column_name", "text", F.posexplode(rules).alias("check", "rule"))
-            .where(F.isnotnull("rule"))
+            found.groupBy("delivery_id", "check", "finding", *cell)
+            .agg(F.max("record_no").alias("record_no"), F.count("*").alias("occurrences"))
+            .where(is_fault | (F.col("occurrences") > 1))
             .select(
                 *RECORD_KEY,
-                F.get(F.lit(list(reasons)), F.col("check")).alias("reason"),
-                "rule",
-                "column_name",
-                F.col("text").alias("value"),
+                F.when(is_fault, F.col("finding")).otherwise("repeated_key").alias("rule"),
+                F.col("own_column_name").alias("column_name"),
+                F.when(is_fault, F.col("own_text")).otherwise(F.col("finding")).alias("value"),
             )
         )
 
-    def sort_out_records(self) -> DataFrame:
-        """Every data record of a data delivery with the first ``reason`` why it is bad, or null."""
+    def records_sharing_a_key(self) -> DataFrame:
+        """One row per record and key whose value other records have too, with the ``first_record_no`` of these."""
         first_uses = stage(self.repeated_keys().select(*KEY_VALUE, "first_record_no"), "repeated-keys")
         affected = self.restricted_to(self.layouts.join(first_uses.select("delivery_id").distinct(), "delivery_id"))
-        uses = affected._key_values().join(first_uses, KEY_VALUE)
-        repeats = uses.where(F.col("record_no") > F.col("first_record_no"))
+        return affected._key_values().join(first_uses, KEY_VALUE)
+
+    def sort_out_records(self) -> DataFrame:
+        """Every data record of a data delivery with the first ``reason`` why it is bad, or null."""
+        repeats = self.records_sharing_a_key().where(F.col("record_no") > F.col("first_record_no"))
         reasons = F.lit(REASONS)
         first_reason = F.element_at(reasons, F.min(F.array_position(reasons, F.col("reason")).cast("int")))
         bad_records = (

@@ -146,6 +146,26 @@ def version_history(offered: DataFrame, incoming: DataFrame, datasheets: DataFra
     return fetch_sheets(spans, incoming, datasheets)
 
 
+def continued_history(stored: DataFrame, offered: DataFrame, incoming: DataFrame, datasheets: DataFrame) -> DataFrame:
+    """A ``version_history`` that keeps every version of the ``stored`` one and adds the new offers.
+
+    For a topic with a history, today's datasheet is only the outcome of that history and no further version.
+    """
+    sheet = datasheets.columns
+    unseen = datasheets.join(stored.select("identifier").distinct(), "identifier", "left_anti").select(*sheet)
+    delivered = stored.where(F.isnotnull("delivery_id"))
+    past = delivered.withColumns({"submitted_at": F.col("valid_from"), "replaces_metadata": F.lit(True)})
+
+    def with_past(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.join(delivered, "delivery_id", "left_anti").select(*columns).union(past.select(*columns))
+
+    return version_history(
+        with_past(offered, "topic", *SUBMISSION_ORDER, "replaces_metadata"),
+        with_past(incoming, "delivery_id", *sheet),
+        unseen.union(stored.where(F.isnull("delivery_id")).select(*sheet)),
+    )
+
+
 def write_back_dates(sheets: DataFrame, datasheets: DataFrame, entries: DataFrame) -> DataFrame:
     """Replace hand-edited ``issued`` and ``modified`` dates by those that the system owns.
 

@@ -1,9 +1,7 @@
 """Joins and per-group ordering that hold up when one key owns a large share of all rows."""
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,6 +55,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: Sequence[str], how: st
     return rows.join(stage(summary, "summary"), list(on), how)
 
 
+def join_optional(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left join on a key that most rows may lack. Those are spread by other columns, not sent to one task."""
+    salted = rows.withColumn("_salt", F.when(F.isnull(key), F.hash(*spread_by)).otherwise(0))
+    return salted.join(table.withColumn("_salt", F.isnull(key).cast("int")), [key, "_salt"], "left").drop("_salt")
+
+
 def last_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group. Every task keeps one candidate per group before the shuffle."""
     others = F.struct(*(name for name in rows.columns if name not in by))
@@ -113,21 +117,17 @@ def successions(rows: DataFrame, by: Sequence[str], order: Sequence[str], key: s
     return steps.join(before, [*by, "_step"]).select(key, previous)
 
 
-def positions(keys: DataFrame) -> tuple[DataFrame, int]:
-    """Add each row's ``position`` from 1 in the order of all its columns, and count the rows.
+def positions(rows: DataFrame, order: Sequence[str] | None = None) -> tuple[DataFrame, int]:
+    """Add each row's ``position`` from 1 by the columns of ``order``, or by all, and count the rows.
 
-    Rows must differ. They are sorted into slices and numbered within each; only the size of each slice
-    is collected, to learn where the next one begins.
+    Rows must differ in these. They are sorted into slices and numbered within each; only the size of each
+    slice is collected, to learn where the next one begins. The result is read from the slices as they are.
     """
     places = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    sliced = stage(keys.sort(*keys.columns).withColumns(places), "sorted")
+    sliced = stage(rows.sort(*(order or rows.columns)).withColumns(places), "sorted")
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
-    *starts, total = accumulate((size for _, _, size in slices), initial=0)
-    shifts = pa.table(
-        {
-            "_slice": pa.array([number for number, _, _ in slices], pa.int32()),
-            "_shift": pa.array([start + 1 - first_id for (_, first_id, _), start in zip(slices, starts)], pa.int64()),
-        }
-    )
-    shifted = sliced.join(F.broadcast(keys.sparkSession.createDataFrame(shifts)), "_slice")
-    return shifted.select(*keys.columns, (F.col("_id") + F.col("_shift")).alias("position")), total
+    shifts, total = [0] * (slices[-1][0] + 1 if slices else 0), 0
+    for number, first_id, size in slices:
+        shifts[number], total = total + 1 - first_id, total + size
+    shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_slice")]
+    return sliced.withColumn("position", F.col("_id") + shift).drop(*places), total

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gazette import manifest
 from gazette.functions.text import joined
-from gazette.operators import conformance, dcat
+from gazette.operators import dcat
 from gazette.operators.addresses import office_uri
 from gazette.operators.catalog import public_entries
 from gazette.operators.skew import positions
@@ -16,8 +16,8 @@ from gazette.sinks.transfers import CATALOG_FILE, OFFICES_FILE, SHEETS_FILE, wri
 from gazette.sinks.versions import write_version
 from gazette.sinks.views import write_view_script
 from gazette.sources.tables import Source, open_tables
-from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices, read_pages
-from gazette.sources.xml_elements import read_element_rows
+from gazette.sources.transfer_lines import CATALOG, SHEETS, Container, read_pieces
+from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices
 from gazette.workspace import concurrently, output_folder, stage
 
 
@@ -68,7 +68,7 @@ def export_dcat_catalog(spark: SparkSession, data_dir: Source, output_dir: str |
     """Write ``opendata.rdf`` and list its datasets. Entries that would spoil it go to ``held_back`` instead."""
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "dcat")
     public = public_entries(tables.catalog_entries)
-    datasets = export_dcat(public, tables.settings, f"{output_dir}/{manifest.DCAT_FILE}", f"{output_dir}/held_back")
+    datasets, _ = export_dcat(public, tables.settings, f"{output_dir}/{manifest.DCAT_FILE}", f"{output_dir}/held_back")
     lists = {"theme": "theme_uris", "keyword": "keywords", "period": "periods", "distribution": "distributions"}
     counts = (F.size(values).alias(f"{name}_count") for name, values in lists.items())
     return datasets.select("position", "resource_uri", "export_id", "title", *counts)
@@ -109,7 +109,7 @@ def load_office_list(spark: SparkSession, data_dir: Source, output_dir: str | No
     """Write the offices to ``offices.xtf``, load that file, and number its agents."""
     tables = open_tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir, 'offices')}/{OFFICES_FILE}"
-    write_offices(tables.offices, path)
+    write_offices(tables.offices, path, tables.models)
     offices, _ = positions(stage(load_offices(spark, path), "offices"))
     return offices.select(
         "identifier",
@@ -126,26 +126,22 @@ def load_office_list(spark: SparkSession, data_dir: Source, output_dir: str | No
 def validate_transfer_files(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Every departure from the metadata models, in the editors' sheet files and in both exported transfers.
 
-    ``origin`` is ``repository`` or ``export``; ``element_no`` counts a file's elements level by level.
+    ``origin`` is ``repository`` or ``export``, and ``identifier`` names the sheet or entry with the fault.
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "transfers")
-    _, entry_count = concurrently(
+    models = tables.models
+    _, entry_count, rules = concurrently(
         spark,
-        lambda: write_sheets(tables.datasheets, f"{output_dir}/{SHEETS_FILE}"),
+        lambda: write_sheets(tables.datasheets, f"{output_dir}/{SHEETS_FILE}", models=models),
         lambda: write_catalog(tables.catalog_entries, tables.offices, tables.settings, f"{output_dir}/{CATALOG_FILE}"),
+        lambda: tables.model_rules,
     )
 
-    def elements(origin: str, model: str, files: DataFrame) -> DataFrame:
-        labelled = files.select(F.lit(origin).alias("origin"), F.lit(model).alias("model"), "file_path", "file_text")
-        return read_element_rows(labelled, "file_text")
-
-    def pages(name: str) -> DataFrame:
-        page_name = F.concat(F.lit(name), F.regexp_extract("path", r"/part-[0-9]+\.xtf\z", 0))
-        return read_pages(spark, f"{output_dir}/{name}").select(page_name, "content").toDF("file_path", "file_text")
+    def in_export(name: str, container: Container, model: str) -> DataFrame:
+        found = rules.violations(read_pieces(spark, f"{output_dir}/{name}", container), "content", model)
+        return found.select(F.lit("export"), F.lit(name), "*")
 
     sheet_files = tables.sheet_files.where(F.col("file_path").rlike(SHEET_FILE))
-    found = elements("repository", conformance.SHEET_MODEL, sheet_files)
-    found = found.union(elements("export", conformance.SHEET_MODEL, pages(SHEETS_FILE)))
-    if entry_count:
-        found = found.union(elements("export", conformance.CATALOG_MODEL, pages(CATALOG_FILE)))
-    return conformance.conformance_violations(found)
+    found = rules.violations(sheet_files, "file_text", models.sheet_model)
+    found = found.select(F.lit("repository").alias("origin"), "*").union(in_export(SHEETS_FILE, SHEETS, models.sheet_model))
+    return found.union(in_export(CATALOG_FILE, CATALOG, models.catalog_model)) if entry_count else found

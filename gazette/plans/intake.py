@@ -4,18 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.functions.csv_fields import unescape
+from gazette.functions.rules import violations
 from gazette.operators import cells, headers
 from gazette.operators.contracts import resolve_contracts, with_value_models
 from gazette.operators.delivered_files import RECORD_KEY, DeliveredFiles, count_data_records
 from gazette.operators.requests import SUBMISSION_ORDER, by_topic, delivered_resources
 from gazette.operators.skew import last_per_group
+from gazette.operators.table_statistics import column_statistics, workbook_statistics
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY
-from gazette.sinks.deliveries import column_statistics, workbook_statistics, write_deliveries
-from gazette.sinks.versions import write_version
-from gazette.sinks.workbook import MAX_ROWS
+from gazette.sinks.deliveries import fits_workbook, write_deliveries
+from gazette.sinks.versions import new_version, write_version
+from gazette.sinks.workbook import MAX_CELL_LENGTH, MAX_COLUMNS, MAX_ROWS
 from gazette.sources.tables import Source, Tables, open_tables
-from gazette.workspace import concurrently, output_folder, stage
+from gazette.workspace import concurrently, output_folder, stage, store
 
 
 def contracts_of(tables: Tables, *, with_models: bool = False) -> DataFrame:
@@ -103,16 +105,16 @@ def count_rows_and_columns(spark: SparkSession, data_dir: Source) -> DataFrame:
 def convert_csv_deliveries(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
     """Write each faultless delivery as typed Parquet beside its unchanged CSV, and describe the columns.
 
-    Tables go to ``tables/<delivery_id>/``, where a rerun replaces them. A delivery with any violation
-    gets no table and is listed in ``violations``.
+    Each run makes a new version of ``output_dir``, which holds ``tables/<delivery_id>/`` and ``violations``.
+    So a delivery that is listed there has no table, whatever earlier runs made of it.
     """
-    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "converted")
+    tables = open_tables(spark, data_dir)
     files = delivered_files(tables, with_models=True)
-    faultless = faultless_layouts(files, write_version(data_violations(files), f"{output_dir}/violations"))
-    written = write_deliveries(
-        faultless, files.records, f"{output_dir}/tables", ["csv", "parquet"], csv_folder=tables.csv_folder
-    )
-    return column_statistics(written)
+    with new_version(spark, output_folder(spark, output_dir, "converted")) as folder:
+        faultless = files.restricted_to(faultless_layouts(files, store(data_violations(files), f"{folder}/violations")))
+        formats = ["csv", "parquet"]
+        write_deliveries(faultless.layouts, files.records, f"{folder}/tables", formats, csv_folder=tables.csv_folder)
+    return column_statistics(faultless).drop("longest_text")
 
 
 def export_workbooks(
@@ -120,17 +122,26 @@ def export_workbooks(
 ) -> DataFrame:
     """Write the latest usable delivery of each resource to ``<delivery_id>/data.xlsx``, and count its cells.
 
-    A table with more rows than a sheet can hold is reported as ``too_large`` and is never cut short.
+    A table with more rows than a sheet can hold is ``too_large`` and is never cut short. The table ``beyond_limits``
+    lists these, and the written ones with more columns or longer texts than spreadsheet programs accept.
     """
-    files = delivered_files(open_tables(spark, data_dir))
+    files, output_dir = delivered_files(open_tables(spark, data_dir)), output_folder(spark, output_dir, "workbooks")
     usable = faultless_layouts(files, files.record_faults(["malformed", "type"]))
-    latest = last_per_group(usable, RESOURCE_KEY, SUBMISSION_ORDER)
-    output_dir = output_folder(spark, output_dir, "workbooks")
-    written = write_deliveries(
-        latest, files.records, output_dir, ["xlsx"], records_per_part=max_rows - 1, write_parts=False
-    )
-    workbooks = workbook_statistics(written, max_rows)
-    return workbooks.join(files.layouts, "delivery_id").select(*RESOURCE_KEY, *workbooks.columns)
+    latest = files.restricted_to(last_per_group(usable, RESOURCE_KEY, SUBMISSION_ORDER))
+
+    def measure() -> DataFrame:
+        measured = stage(workbook_statistics(latest, max_rows), "workbooks")
+        limits = {
+            "too_many_rows": F.col("sheet_rows") > max_rows,
+            "too_many_columns": F.col("sheet_columns") > MAX_COLUMNS,
+            "text_too_long": F.col("longest_text") > MAX_CELL_LENGTH,
+        }
+        write_version(violations(measured, ["delivery_id"], limits), f"{output_dir}/beyond_limits")
+        return measured.drop("longest_text")
+
+    fitting = latest.layouts.where(fits_workbook(max_rows))
+    workbooks, _ = concurrently(spark, measure, lambda: write_deliveries(fitting, files.records, output_dir, ["xlsx"]))
+    return workbooks.join(latest.layouts, "delivery_id").select(*RESOURCE_KEY, *workbooks.columns)
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:

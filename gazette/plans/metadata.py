@@ -8,7 +8,7 @@ from gazette.operators import changes, contracts, inventory, resources, sheets,
 from gazette.operators.requests import by_topic, request_violations, sole_sheets
 from gazette.schemas import OPTIONAL_TEXTS, RESOURCE_KEY
 from gazette.sinks.transfers import SHEETS_FILE, write_sheet_files, write_sheets
-from gazette.sinks.versions import write_version
+from gazette.sinks.versions import has_version, read_latest, write_version
 from gazette.sources.tables import Source, Tables, open_tables
 from gazette.sources.transfers import load_sheets, read_roots, read_sheet_files
 from gazette.sources.xml import Value
@@ -123,10 +123,17 @@ def write_back_sheet_dates(spark: SparkSession, data_dir: Source, output_dir: st
 
 
 def datasheet_version_history(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
-    """Write every version of every sheet to ``sheet_history``, and list when each was in force."""
-    tables = open_tables(spark, data_dir)
-    history = sheets.version_history(_offers(tables), tables.incoming_sheets, tables.datasheets)
-    return write_version(history, f"{output_folder(spark, output_dir, 'history')}/sheet_history").select(
+    """Write every version of every sheet to ``sheet_history``, and list when each was in force.
+
+    A later run adds to the stored history and never takes a version away.
+    """
+    tables, path = open_tables(spark, data_dir), f"{output_folder(spark, output_dir, 'history')}/sheet_history"
+    sources = (_offers(tables), tables.incoming_sheets, tables.datasheets)
+    if has_version(spark, path):
+        history = sheets.continued_history(read_latest(spark, path), *sources)
+    else:
+        history = sheets.version_history(*sources)
+    return write_version(history, path).select(
         "topic",
         "version_no",
         "delivery_id",
@@ -196,8 +203,8 @@ def export_datasheet_files(
     spark: SparkSession, data_dir: Source, output_dir: str | None = None, topics: list[str] | None = None
 ) -> DataFrame:
     """Write the accepted sheets, or those of some topics, to ``datasheets.xtf`` and read them back."""
-    path = f"{output_folder(spark, output_dir, 'sheets')}/{SHEETS_FILE}"
-    write_sheets(open_tables(spark, data_dir).datasheets, path, topics)
+    tables, path = open_tables(spark, data_dir), f"{output_folder(spark, output_dir, 'sheets')}/{SHEETS_FILE}"
+    write_sheets(tables.datasheets, path, topics, tables.models)
     return load_sheets(spark, path).select(
         "identifier",
         "basket_no",
@@ -220,7 +227,7 @@ def export_sheet_tree(spark: SparkSession, data_dir: Source, output_dir: str | N
     tables = open_tables(spark, data_dir)
     places = stage(inventory.places_in_tree(tables.datasheets, _root_identifiers(tables)), "places")
     placed = by_topic(tables.datasheets).join(places.where(F.isnotnull("file_path")), "topic")
-    write_sheet_files(placed, output_folder(spark, output_dir, "sheet-tree"))
+    write_sheet_files(placed, output_folder(spark, output_dir, "sheet-tree"), tables.models)
     return places
 
 

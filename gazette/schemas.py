@@ -89,7 +89,11 @@ TABLES = {
         field_rules array<struct<name string, value_kind string, mandatory boolean,
             min_value decimal(18,2), max_value decimal(18,2), max_length int>>,
         unique_keys array<array<string>>""",
+    "model_files": "file_path string, file_text string",
+    "metadata_models": """model string, path string, namespace string, mandatory boolean, max_occurs int,
+        value_kind string, max_length int, codes array<string>""",
     "catalog_entries": CATALOG_ENTRY,
+    "catalog_files": "file_id bigint, portal_id bigint, received_at timestamp, file_text string",
     "deliveries": """delivery_id bigint, topic string, label string, is_series boolean,
         publication_mode string, metadata_file string, data_file string, submitted_at timestamp""",
     "incoming_sheets": f"delivery_id bigint, {SHEET}",

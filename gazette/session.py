@@ -5,11 +5,12 @@ Results never depend on these settings, so every job also runs in a session made
 
 from pyspark.sql import SparkSession
 
+# One topic or delivery can dominate a join; splitting it is worth an extra shuffle.
+SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # One topic or delivery can dominate a join; splitting it is worth an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # HotSpot never compiles a larger method, so Spark does better to split such a stage.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams keep their state for good, so it must not live on the heap.
@@ -27,3 +28,9 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("gazette").config(map=RECOMMENDED | (conf or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def split_hot_keys(spark: SparkSession) -> None:
+    """Let any session divide the hot keys of joins among tasks, unless its owner has decided otherwise."""
+    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(SPLIT_HOT_KEYS, "true")

@@ -1,66 +1,60 @@
 """Write many files under names of our choosing, in parallel.
 
 Spark's writers choose their own file names and need one schema for all files. Here rows are shuffled
-and sorted by file, and each task streams its files to the shared file system. No task writes more than
-a bounded number of rows to one file. Beyond that a file is split into parts, each complete in itself.
+and sorted by file, and each task streams its files to the shared file system. A file that is too large
+for one task is written as fragments by many, and their bytes are joined afterwards.
 """
 
-import posixpath
-import uuid
+import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gazette.files import PARTS_FOLDER, PARTS_POINTER, Folder
-from gazette.functions.text import ColumnOrName, column
+from gazette.files import Folder
+from gazette.workspace import shared_folder
 
-# The part number of a file that is not split. Real parts count from 1.
-WHOLE = 0
-
-# Writes one file or part from its key and its sorted rows, and returns what it has to report, if anything.
+# Writes one file or fragment from its key and its sorted rows, and returns what it has to report, if anything.
 GroupWriter = Callable[[dict, Iterator[pa.RecordBatch]], dict | None]
 
 
-def part_of(row_no: ColumnOrName, rows_per_part: int) -> Column:
-    """The part that holds a row, where both count from 1."""
-    return F.greatest(F.ceil(column(row_no) / rows_per_part), F.lit(1))
+class Fragments:
+    """The numbered pieces of some files. A task that is run again replaces the fragments that it wrote."""
 
+    def __init__(self, folder: Folder):
+        self.folder = folder
 
-class NamedFiles:
-    """The files of one run below a folder.
+    def create(self, file: str, number: int) -> AbstractContextManager[BinaryIO]:
+        return self.folder.create(f"{self._subfolder(file)}/{number:020}")
 
-    Parts go to folders that no other run uses, so a reader sees either all old parts or all new ones.
-    """
+    def names(self, file: str) -> list[str]:
+        """The fragments of a file in the order of their numbers."""
+        subfolder = self._subfolder(file)
+        return [name for name, _ in self.folder.entries(subfolder)] if self.folder.exists(subfolder) else []
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
-        self._run = uuid.uuid4()
-
-    def stored_name(self, name: str, part: int) -> str:
-        """The name under which a file, or one of its parts, is written."""
-        if part == WHOLE:
-            return name
-        part_name = f"part-{part:012}{posixpath.splitext(name)[1]}"
-        return posixpath.join(posixpath.dirname(name), PARTS_FOLDER, self._parts_id(name), part_name)
-
-    def point_to_parts(self, name: str) -> None:
-        """Make the parts the content of ``name``, once all of them are written."""
-        self.folder.write_text(name, PARTS_POINTER % self._parts_id(name))
-
-    def point_each_to_parts(self, names: DataFrame) -> None:
-        """Run ``point_to_parts`` in tasks, for the names in a table of one column."""
-        if not names.isEmpty():
-            write_now(names.toDF("name").distinct(), ["name"], lambda key, _: self.point_to_parts(key["name"]))
-
-    def _parts_id(self, name: str) -> str:
-        return uuid.uuid5(self._run, name).hex
+    def copy(self, file: str, stream: BinaryIO) -> None:
+        """Write the bytes of all fragments of a file to ``stream``."""
+        for name in self.names(file):
+            for block in self.folder.blocks(name):
+                stream.write(block)
+
+    @staticmethod
+    def _subfolder(file: str) -> str:
+        return hashlib.sha256(file.encode()).hexdigest()
+
+
+@contextmanager
+def fragment_space(spark: SparkSession) -> Iterator[Fragments]:
+    """A new place for fragments in the shared folder, removed when the block ends."""
+    with Folder.at(spark, shared_folder(spark)).temporary_subfolder() as uri:
+        yield Fragments(Folder(uri))
 
 
 def write_groups(arranged: DataFrame, key: Sequence[str], write: GroupWriter, report_ddl: str = "") -> DataFrame:

@@ -8,24 +8,39 @@ ever deleted.
 import logging
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.files import Folder
+from gazette.workspace import store
 
 logger = logging.getLogger(__name__)
 
 POINTER = "LATEST"
 
 
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a new folder below ``path``, which becomes the latest version if the block ends without an error."""
+    version = _new_version()
+    yield f"{path}/{version}"
+    _switch(Folder.at(spark, path), [version])
+
+
+def latest_version(spark: SparkSession, path: str) -> str:
+    """The folder that ``new_version`` completed last."""
+    (version,) = _listed(Folder.at(spark, path))
+    return f"{path}/{version}"
+
+
 def write_version(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the content of the table at ``path``, and return them as stored."""
-    spark, version = rows.sparkSession, _new_version()
-    rows.write.parquet(f"{path}/{version}")
-    _switch(Folder.at(spark, path), [version])
-    return spark.read.schema(rows.schema).parquet(f"{path}/{version}")
+    with new_version(rows.sparkSession, path) as folder:
+        return store(rows, folder)
 
 
 def replace_partitions(rows: DataFrame, path: str, by: str) -> None:

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from gazette.files import Folder
 from gazette.functions.csv_fields import join_record, quote_if_needed
 from gazette.functions.values import wall_clock
+from gazette.operators import skew
 from gazette.operators.headers import HEADER_RECORD
-from gazette.operators.skew import TASK_ROWS, largest_group, numbered
 from gazette.operators.vote_conversion import POLLING
 from gazette.schemas import VOTE_RESULT
-from gazette.sinks.named_files import WHOLE, NamedFiles, part_of, write_groups
-from gazette.sinks.table_files import RECORDS_PER_PART, table_writer
+from gazette.sinks.named_files import fragment_space, write_groups
+from gazette.sinks.table_files import BLOCK_REPORT, TableFiles
 from gazette.workspace import stage
 
 FILE_PREFIX = "abstimmungsresultate_"
@@ -48,68 +48,64 @@ def _base_name() -> Column:
     return F.concat(F.lit(FILE_PREFIX), F.col("abstimmungstag").cast("string"))
 
 
-def _numbered_in_parts(records: DataFrame, largest_day: int, records_per_part: int) -> DataFrame:
-    """Add ``record_no`` and ``part``, splitting only the days that have too many records."""
-    records = stage(numbered(records, POLLING, RECORD_ORDER, "record_no", largest_day), "vote-records")
-    if largest_day <= records_per_part:
-        return records.withColumn("part", F.lit(WHOLE))
-    too_large = records.where(F.col("record_no") == records_per_part + 1).select(*POLLING, F.lit(True).alias("split"))
-    part = F.when(F.col("split"), part_of("record_no", records_per_part)).otherwise(WHOLE)
-    return records.join(stage(too_large, "large-days"), POLLING, "left").withColumn("part", part)
+def _numbered(records: DataFrame, largest_day: int) -> DataFrame:
+    return stage(skew.numbered(records, POLLING, RECORD_ORDER, "record_no", largest_day), "vote-records")
 
 
-def _write(records: DataFrame, output_dir: str, columns: Sequence[str], formats: Collection[str]) -> None:
-    files = NamedFiles(Folder.at(records.sparkSession, output_dir))
-    typed_columns = [] if set(formats) == {"csv"} else list(columns)
+def _in_blocks(records: DataFrame, largest_day: int) -> DataFrame:
+    """Add ``block`` and ``is_sole``. If any day is too large for one task, the records must be numbered."""
+    if largest_day <= skew.TASK_ROWS:
+        return records.withColumns({"block": F.lit(0), "is_sole": F.lit(True)})
+    blocks = records.withColumn("block", F.floor((F.col("record_no") - 1) / skew.TASK_ROWS))
+    return skew.join_summary(blocks, blocks.groupBy(*POLLING).agg((F.max("block") == 0).alias("is_sole")), POLLING)
 
-    def write(key: dict, pieces: Iterator[pa.RecordBatch]) -> dict:
-        names = {file_format: f"{key['stem']}.{file_format}" for file_format in formats}
-        stored = {file_format: files.stored_name(name, key["part"]) for file_format, name in names.items()}
-        first = next(pieces)
-        with table_writer(files.folder, stored, ";".join(columns), first.select(typed_columns).schema) as append:
-            for piece in chain([first], pieces):
-                append(piece["record_text"], piece.select(typed_columns))
-        return {"names": list(names.values())}
 
-    stem = F.concat_ws("/", "sender_id", _base_name()).alias("stem")
+def _write(blocks: DataFrame, output_dir: str, columns: Sequence[str], formats: Collection[str]) -> None:
+    typed_columns = [] if set(formats) == {"csv"} else list(columns)
+    block_key = [F.concat_ws("/", "sender_id", _base_name()).alias("stem"), "block", "is_sole"]
     arranged = (
-        records.repartition(*POLLING, "part")
-        .sortWithinPartitions(*POLLING, "part", *RECORD_ORDER)
-        .select(stem, "part", "record_text", *typed_columns)
+        blocks.repartition(*POLLING, "block")
+        .sortWithinPartitions(*POLLING, "block", *RECORD_ORDER)
+        .select(*block_key, "record_text", *typed_columns)
     )
-    written = stage(write_groups(arranged, ["stem", "part"], write, "names array<string>"), "written")
-    files.point_each_to_parts(written.where(F.col("part") != WHOLE).select(F.explode("names")))
+    with fragment_space(blocks.sparkSession) as fragments:
+        files = TableFiles(Folder.at(blocks.sparkSession, output_dir), fragments)
+
+        def write(key: dict, pieces: Iterator[pa.RecordBatch]) -> dict:
+            names, first = [f"{key['stem']}.{file_format}" for file_format in formats], next(pieces)
+            schema = first.select(typed_columns).schema
+            with files.block_writer(names, key["block"], key["is_sole"], ";".join(columns), schema) as append:
+                for piece in chain([first], pieces):
+                    append(piece["record_text"], piece.select(typed_columns))
+            return {"unjoined": [] if key["is_sole"] else names}
+
+        files.join_blocks(write_groups(arranged, ["stem", "block", "is_sole"], write, BLOCK_REPORT))
 
 
 def write_vote_files(
-    results: DataFrame,
-    output_dir: str,
-    columns: Sequence[str] = ALL_COLUMNS,
-    formats: Collection[str] = ("csv",),
-    records_per_part: int = RECORDS_PER_PART,
+    results: DataFrame, output_dir: str, columns: Sequence[str] = ALL_COLUMNS, formats: Collection[str] = ("csv",)
 ) -> None:
     """Write ``<sender_id>/abstimmungsresultate_<day>.<format>``, replacing these days' files and no others.
 
-    Results must not repeat. They are shuffled once, unless a day is so large that it has to be split.
+    Results must not repeat. They are shuffled once, unless a day is so large that several tasks share it.
     """
     records = _with_record_text(results.select("sender_id", *columns), columns)
-    if (largest_day := largest_group(results, POLLING)) > records_per_part:
-        _write(_numbered_in_parts(records, largest_day, records_per_part), output_dir, columns, formats)
-    else:
-        _write(records.withColumn("part", F.lit(WHOLE)), output_dir, columns, formats)
+    if (largest_day := skew.largest_group(results, POLLING)) > skew.TASK_ROWS:
+        records = _numbered(records, largest_day)
+    _write(_in_blocks(records, largest_day), output_dir, columns, formats)
 
 
-def export_archive(archive: DataFrame, output_dir: str, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+def export_archive(archive: DataFrame, output_dir: str) -> DataFrame:
     """Write the CSV files of an archive, with copies of a result once, and return all their records.
 
     The result has ``(sender_id, file_name, record_no, record_text)``, where record 0 is the header.
     """
-    largest_day = largest_group(archive, POLLING)
+    largest_day = skew.largest_group(archive, POLLING)
     # With small days, this one shuffle also serves to drop the copies and to number the records.
-    shared_out = archive.repartition(*POLLING, *(RECORD_ORDER if largest_day > TASK_ROWS else []))
+    shared_out = archive.repartition(*POLLING, *(RECORD_ORDER if largest_day > skew.TASK_ROWS else []))
     texts = _with_record_text(shared_out, ALL_COLUMNS).select(*POLLING, *RECORD_ORDER, "record_text")
-    records = _numbered_in_parts(texts.distinct(), largest_day, records_per_part)
-    _write(records, output_dir, ALL_COLUMNS, ["csv"])
+    records = _numbered(texts.distinct(), largest_day)
+    _write(_in_blocks(records, largest_day), output_dir, ALL_COLUMNS, ["csv"])
 
     header = {"record_no": F.lit(HEADER_RECORD), "record_text": F.lit(";".join(ALL_COLUMNS))}
     headers = records.where(F.col("record_no") == 1).withColumns(header)

@@ -2,13 +2,17 @@
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gazette import schemas
+from gazette.operators.conformance import ModelRules
 from gazette.operators.requests import describe_requests
 from gazette.operators.skew import spread
+from gazette.session import split_hot_keys
 from gazette.settings import Settings
 from gazette.sources.vote_files import NAMESPACES, read_vote_documents
+from gazette.transfer import Models
 
 
 def _table(name: str) -> cached_property:
@@ -37,6 +41,8 @@ class Tables:
     release_files = _table("release_files")
     csv_records = _table("csv_records")
     sheet_files = _documents("sheet_files")
+    model_files = _documents("model_files")
+    catalog_files = _documents("catalog_files")
     vote_files = _documents("vote_files")
     vote_archive = _table("vote_archive")
 
@@ -50,6 +56,7 @@ class Tables:
     ):
         if unknown := replacements.keys() - schemas.TABLES.keys():
             raise ValueError(f"Unknown tables: {sorted(unknown)}")
+        split_hot_keys(spark)
         self.spark = spark
         self.data_dir = str(data_dir)
         self.vote_namespaces = vote_namespaces
@@ -65,6 +72,16 @@ class Tables:
     def settings(self) -> Settings:
         return Settings.from_table(self.portal_settings)
 
+    @cached_property
+    def models(self) -> Models:
+        """The models of transfers. Jobs that need no other setting also run without the table of settings."""
+        return Models.from_settings(Settings.from_table(self._optional("portal_settings")))
+
+    @cached_property
+    def model_rules(self) -> ModelRules:
+        """The pinned models. Without their table, transfers are only checked for being well-formed."""
+        return ModelRules(self._optional("metadata_models"))
+
     @cached_property
     def requests(self) -> DataFrame:
         """The deliveries with their target and intent worked out."""
@@ -77,6 +94,14 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
+    def _optional(self, name: str) -> DataFrame:
+        try:
+            return self._replacements[name] if name in self._replacements else self.read(name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schemas.TABLES[name])
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its Parquet files, taking up new ones as they appear."""
         reader = self.spark.readStream.schema(schemas.TABLES[name])

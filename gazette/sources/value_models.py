@@ -1,19 +1,18 @@
 """The constraints of flat table models in INTERLIS notation, as rows of ``value_models``.
 
-This is no parser for the language. It picks out the declarations that a model of one table consists of::
+This is no parser for the language. It knows the declarations that a model of one table consists of::
 
     name : MANDATORY TEXT*100;
     share : 0.0 .. 100.0;
     day : INTERLIS.XMLDate;
     UNIQUE NameAndDay: name, day;
-
-Of an attribute with any other domain, only whether it is mandatory is checked.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.rules import first_broken
+from gazette.functions.text import WHITE_SPACE
 from gazette.operators.skew import last_per_group
 
 MODEL_FILE = r"(?i)\.ili\z"
@@ -25,6 +24,23 @@ _TEXT = r"\AM?TEXT\b\s*+(?:\*\s*+([0-9]++))?"
 _RANGE = r"\A([-+]?[0-9]++(?:\.[0-9]++)?)\s*+\.\.\s*+([-+]?[0-9]++(?:\.[0-9]++)?)"
 _DATE = r"\bXMLDate\b"
 
+# A closed quoted text leaves two quotes, and a comment that is never closed leaves a slash.
+_SKIPPED = r'(?s)(")[^"]*+"|/\*.*?\*/|(/)\*.*+|!![^\r\n]*+'
+_NAME = "[A-Za-z][A-Za-z0-9_]*+"
+_WORD_OR_SIGN = rf'{_NAME}|-?[0-9]++(?:\.[0-9]++)?+|""|\.\.|[^{WHITE_SPACE}]'
+
+# A whole model file, once all its words and signs are one space apart.
+_LIMIT = r"-?[0-9]{1,16}(?:\.[0-9]{1,2})?"
+_DOMAIN = rf"(?:TEXT(?: \* [0-9]{{1,9}})?|{_LIMIT} \.\. {_LIMIT}|INTERLIS \. XMLDate)"
+_GRAMMAR = (
+    rf'\AINTERLIS 2\.4 ; MODEL ({_NAME}) \( {_NAME} \) AT "" VERSION "" = '
+    rf"TOPIC ({_NAME}) = (?:OID AS INTERLIS \. ANYOID ; )?"
+    rf"CLASS ({_NAME}) = ((?:{_NAME} : (?:MANDATORY )?{_DOMAIN} ; )++)END \3 ; "
+    rf"(?:CONSTRAINTS OF \1 \. \2 \. \3 = ((?:UNIQUE (?:{_NAME} : )?{_NAME}(?: , {_NAME})*+ ; )*+)END ; )?"
+    rf"END \2 ; END \1 \.\z"
+)
+_MODEL_GROUP, _FIELDS_GROUP, _KEYS_GROUP = 1, 4, 5
+
 
 def _field_rule(declaration: Column) -> Column:
     name, mandatory, domain = (F.regexp_extract(declaration, _ATTRIBUTE, group) for group in (1, 2, 3))
@@ -39,16 +55,35 @@ def _field_rule(declaration: Column) -> Column:
     )
 
 
+def _constraints(fields: Column, keys: Column) -> list[Column]:
+    """``field_rules`` and ``unique_keys`` from the texts that declare them."""
+    lists = F.regexp_extract_all(keys, F.lit(_UNIQUE), 1)
+    return [
+        F.transform(F.regexp_extract_all(fields, F.lit(_ATTRIBUTE), 0), _field_rule).alias("field_rules"),
+        F.transform(lists, lambda names: F.regexp_extract_all(names, F.lit(r"\w++"), 0)).alias("unique_keys"),
+    ]
+
+
+def parse_model_files(files: DataFrame) -> DataFrame:
+    """Each model file with its model, whose name is null unless the whole text is exactly one table's model."""
+    bare = F.regexp_replace(F.col("file_text").cast("string"), _SKIPPED, " $1$1$2 ")
+    spaced = F.array_join(F.regexp_extract_all(bare, F.lit(_WORD_OR_SIGN), 0), " ")
+    texts = files.where(F.col("file_path").rlike(MODEL_FILE)).withColumn("text", spaced)
+    model, fields, keys = (F.regexp_extract("text", _GRAMMAR, no) for no in (_MODEL_GROUP, _FIELDS_GROUP, _KEYS_GROUP))
+    return texts.select("file_path", F.nullif(model, F.lit("")).alias("model"), *_constraints(fields, keys))
+
+
 def read_value_models(files: DataFrame) -> DataFrame:
-    """One model per ``(file_path, file_text)``. Of files that declare the same name, the last by path counts."""
+    """One model per ``(file_path, file_text)``, picked out of whatever else the text declares.
+
+    Of an attribute with any other domain, only whether it is mandatory is checked. Of files that declare the
+    same name, the last by path counts.
+    """
     text = F.col("text")
-    attributes = F.regexp_extract_all(F.regexp_replace(text, _UNIQUE, ""), F.lit(_ATTRIBUTE), 0)
-    keys = F.regexp_extract_all(text, F.lit(_UNIQUE), 1)
     declarations = F.regexp_replace(F.col("file_text").cast("string"), _COMMENT_OR_STRING, " ")
     models = files.withColumn("text", declarations).select(
         "file_path",
         F.regexp_extract(text, r"\bMODEL\s++(\w++)", 1).alias("model"),
-        F.transform(attributes, _field_rule).alias("field_rules"),
-        F.transform(keys, lambda names: F.regexp_extract_all(names, F.lit(r"\w++"), 0)).alias("unique_keys"),
+        *_constraints(F.regexp_replace(text, _UNIQUE, ""), text),
     )
     return last_per_group(models.where(F.col("model") != ""), ["model"], ["file_path"]).drop("file_path")

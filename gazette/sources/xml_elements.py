@@ -9,53 +9,75 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gazette.sources.xml_forest import Forest, Nodes, parse, sized_batches
+from gazette.sources.xml_forest import Forest, Nodes, local_name, parse, sized_batches
 
-ELEMENT = """element_no bigint, object_id string, parent string, name string, occurrence bigint, text string,
+ELEMENT = """identifier string, path string, depth bigint, namespace string, occurrence bigint, text string,
     children array<string>"""
 
+# Paths are cut here, so that a document nested without end does not grow with the square of its size.
+LONGEST_PATH = 1_000
+
 
 def read_element_rows(files: DataFrame, content: str) -> DataFrame:
-    """Replace column ``content`` by its elements, all by local name and numbered level by level.
+    """Replace column ``content`` by its elements.
 
-    ``occurrence`` numbers equally named siblings, and ``object_id`` is the nearest transfer id on the way
-    to the root. A document that is not well-formed gives one row with an empty name.
+    ``path`` has the local names from the root, which is at ``depth`` 1. ``occurrence`` numbers equally named
+    siblings, and ``identifier`` is that of the nearest element with one on the way to the root.
+    A document that is not well-formed gives one row with an empty path.
     """
     schema = StructType([*files.drop(content).schema, *StructType.fromDDL(ELEMENT)])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sized_batches(batches, content):
-            forest = Forest(map(parse, batch[content].to_pylist()), with_attributes=True)
-            elements = _elements(forest)
+            elements = _elements(Forest(map(parse, batch[content].to_pylist())))
             others = batch.drop_columns(content).take(elements["document"])
             yield pa.record_batch(others.columns + elements.drop_columns("document").columns, schema.names)
 
     return files.mapInArrow(read, schema)
 
 
+def _paths(forest: Forest) -> tuple[pa.Array, np.ndarray]:
+    """Each element's path and depth. Each distinct path is spelled out only once."""
+    spelled, numbers, depths = [""], np.zeros(len(forest.sizes), np.int64), np.zeros(len(forest.sizes), np.int64)
+    level = forest.documents
+    while len(level):
+        children, parents = Nodes(forest, level).children
+        codes, steps = pd.factorize(numbers[level[parents]] * len(forest.tags) + forest.tag_numbers[children])
+        numbers[children], depths[children] = len(spelled) + codes, depths[level[0]] + 1
+        for above, tag in zip(*np.divmod(steps, len(forest.tags))):
+            spelled.append(f"{spelled[above]}/{local_name(forest.tags[tag])}".removeprefix("/")[:LONGEST_PATH])
+        level = children
+    return pa.array(spelled).take(numbers), depths
+
+
 def _elements(forest: Forest) -> pa.RecordBatch:
     index = np.arange(len(forest.sizes))
     nodes = Nodes(forest, index)
-    names, ids = nodes.names(), nodes.attribute("tid")
+    names, texts = nodes.names(), nodes.texts()
     children, their_parents = nodes.children
     parents = index.copy()
     parents[children] = their_parents
 
-    identified = np.where(ids.is_valid(), index, parents)
+    identifiers = np.flatnonzero(pc.equal(names, "identifier"))
+    own_identifier = np.full(len(index), -1)
+    own_identifier[parents[identifiers]] = identifiers
+    identified = np.where(own_identifier >= 0, index, parents)
     while not np.array_equal(identified, further := identified[identified]):
         identified = further
+    nearest = own_identifier[identified]
 
-    document = forest.documents.searchsorted(index, side="right") - 1
-    siblings = pd.Series(index).groupby([parents, names.dictionary_encode().indices.to_numpy()], sort=False)
+    paths, depths = _paths(forest)
+    namespaces = [tag.rpartition("}")[0].removeprefix("{") if isinstance(tag, str) else "" for tag in forest.tags]
+    siblings = pd.Series(index).groupby(parents * len(forest.tags) + forest.tag_numbers, sort=False)
     elements = pa.record_batch(
         {
-            "document": document,
-            "element_no": index - forest.documents[document],
-            "object_id": ids.take(identified),
-            "parent": names.take(parents),
-            "name": names,
+            "document": forest.documents.searchsorted(index, side="right") - 1,
+            "identifier": texts.take(pa.array(nearest, mask=nearest < 0)),
+            "path": paths,
+            "depth": depths,
+            "namespace": pa.array(namespaces).take(forest.tag_numbers),
             "occurrence": siblings.cumcount().to_numpy() + 1,
-            "text": nodes.texts(),
+            "text": texts,
             "children": pa.ListArray.from_arrays(np.append(0, np.cumsum(forest.sizes)), names.take(children)),
         }
     )

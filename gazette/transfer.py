@@ -6,15 +6,17 @@ element, and a struct is wrapped in one more element that names its class.
 
 import re
 from collections.abc import Callable, Collection, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gazette.functions import markup
+from gazette.functions.rules import any_of
 from gazette.functions.text import unless_empty
 from gazette.functions.values import INTEGER, cast_matching, to_date
+from gazette.settings import Settings
 from gazette.sources.xml import Each, First, Layout, Value
 
 # The class of each structured field. Where several are read, the first is written.
@@ -34,6 +36,9 @@ CLASSES = {
     "distributions": ["Distribution"],
 }
 
+# The fields whose classes belong to the base model. They are written with its prefix.
+BASE_FIELDS = ["attributes", "temporal_coverage", "contact_point"]
+
 # The elements whose name is not that of their field.
 ELEMENT_NAMES = {
     "label": "issueLabel",
@@ -54,6 +59,28 @@ XML_BOOLEAN = "true|false|1|0"
 Getter = Callable[[str], Column]
 
 
+def camel_case(name: str) -> str:
+    return re.sub("_(.)", lambda match: match[1].upper(), name)
+
+
+@dataclass(frozen=True)
+class Models:
+    """The names and namespaces of the models that transfers are written in and checked against."""
+
+    transfer_namespace: str = "http://standards.example/xtf/2.4/Transfer"
+    base_namespace: str = "http://standards.example/xtf/2.4/Base"
+    sheet_namespace: str = "http://standards.example/xtf/2.4/Datasheet"
+    catalog_namespace: str = "http://standards.example/xtf/2.4/Catalog"
+    base_model: str = "EX_Base"
+    sheet_model: str = "EX_Datasheet"
+    catalog_model: str = "EX_Catalog"
+
+    @classmethod
+    def from_settings(cls, settings: Settings) -> "Models":
+        """Each field can be set under its name in camelCase, such as ``catalogNamespace``."""
+        return cls(**{name: settings.get(camel_case(name)) or default for name, default in asdict(cls()).items()})
+
+
 @dataclass(frozen=True)
 class Element:
     """The element for one field. ``content`` is the Spark type of its text, or ``STRUCTURE``."""
@@ -80,8 +107,7 @@ def elements_of(schema: str | T.StructType, without: Collection[str] = (), owner
     def element(field: T.StructField) -> Element:
         repeats = isinstance(field.dataType, T.ArrayType)
         entry = field.dataType.elementType if repeats else field.dataType
-        camel_case = re.sub("_(.)", lambda match: match[1].upper(), field.name)
-        name = ELEMENT_NAMES.get(owner + field.name, camel_case)
+        name = ELEMENT_NAMES.get(owner + field.name, camel_case(field.name))
         if isinstance(entry, T.StructType):
             return Element(field.name, name, repeats, STRUCTURE, elements_of(entry, owner=f"{field.name}."))
         return Element(field.name, name, repeats, entry.simpleString(), [])
@@ -147,19 +173,25 @@ def parse_fields(gathered: Getter, elements: list[Element]) -> dict[str, Column]
     return {element.field: parse(element) for element in elements if _needs_parsing(element)}
 
 
-def render_fields(value: Getter, elements: list[Element]) -> Column:
-    """The markup for all fields. A null field is left out; a null list entry keeps its place, empty."""
+def render_fields(value: Getter, elements: list[Element], prefix: str = "") -> Column:
+    """The markup for all fields, without null ones and structs of nulls. A null list entry keeps its place, empty."""
 
     def render(element: Element) -> Column:
+        name, inner_prefix = prefix + element.name, "b:" if element.field in BASE_FIELDS else prefix
+
         def content(item: Column) -> Column:
             if element.children:
-                wrapped = markup.element(element.classes[0], render_fields(item.getField, element.children))
-                return wrapped if element.repeats else F.when(F.isnotnull(item), wrapped)
+                fields = render_fields(item.getField, element.children, inner_prefix)
+                return markup.element(inner_prefix + element.classes[0], fields)
             text = markup.escape(item) if element.content == TEXT else item.cast("string")
             return markup.siblings(text) if element.repeats else text
 
+        item = value(element.field)
         if element.repeats:
-            return markup.repeated(value(element.field), lambda item: markup.element(element.name, content(item)))
-        return markup.element(element.name, content(value(element.field)))
+            return markup.repeated(item, lambda entry: markup.element(name, content(entry)))
+        if element.children:
+            is_filled = any_of(F.isnotnull(item[child.field]) for child in element.children)
+            return F.when(is_filled, markup.element(name, content(item)))
+        return markup.element(name, content(item))
 
     return markup.siblings(*map(render, elements))

@@ -50,8 +50,13 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = f"{_staging_folder.get() or shared_folder(spark)}/{_unused_name(purpose)}"
     logger.debug("Staging %s", path)
+    return store(rows, path)
+
+
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder, and return them as stored."""
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

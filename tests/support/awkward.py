@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
 from tests.support import builders as build
-from tests.support import vote_xml
+from tests.support import outside_files, vote_xml
 
 TEXTS = ["Wald", " padded ", "", " \t\n", "\f", "\xa0", 'a "b" <c> & ]]>', "two\r\nlines", "😀 \x01", "_x0041_", None]
 LABELS = ["2025", "2026", "q 1*~+", "Ü/2", "2026 ", "x" * 101, "é" * 40]
@@ -308,6 +308,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "datasheets": list(accepted.values()),
         "catalog_entries": [dice.entry(*key) for key in dice.sample(keys, 130)],
         "value_models": _value_models(),
+        "model_files": outside_files.model_files(),
+        "metadata_models": outside_files.metadata_models(),
+        "catalog_files": outside_files.catalog_files(),
         **_deliveries(dice, kinds, accepted),
         "sheet_files": _sheet_files(dice, kinds),
         "release_files": _release_files(dice),

@@ -1,7 +1,6 @@
 """Compare results as bags of rows, and run the expected SQL."""
 
 from collections import Counter
-from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -9,7 +8,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from gazette import expected_sql, schemas
-from gazette.files import Folder
 
 
 def rows_of(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
@@ -42,11 +40,6 @@ def read_table(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def parts_of(path: Path) -> list[Path]:
-    """The files that a split file points to."""
-    return [path.parent / name for name in Folder(f"file:{path.parent}").parts(path.name)]
-
-
 class Expected:
     """DuckDB over the tables in a folder."""
 

@@ -5,7 +5,7 @@ from functools import cache
 import pyarrow as pa
 
 from gazette import expected_sql
-from tests.support import metadata_by_hand
+from tests.support import imports_by_hand, metadata_by_hand
 from tests.support.compare import Expected, assert_same_rows, read_table, rows_of
 from tests.support.votes_by_hand import vote_results
 
@@ -34,6 +34,9 @@ BY_HAND = {
     "scan_datasheet_files": metadata_by_hand.scanned_sheets,
     "check_sheet_inventory": lambda data_dir: [row for row, _ in metadata_by_hand.folders(data_dir)],
     "check_dcat_links": metadata_by_hand.link_faults,
+    "import_catalog_files": imports_by_hand.imported_catalogs,
+    "import_value_models": imports_by_hand.imported_models,
+    "revalidate_delivered_data": imports_by_hand.revalidated,
 }
 EXACT_JOBS = [*BY_HAND, *VOTE_JOBS, *expected_sql.job_names()]
 

@@ -8,8 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from gazette.operators.catalog import public_entries
 from gazette.plans import exports, metadata
+from gazette.settings import Settings
 from gazette.sinks import rdf
 from gazette.sinks.transfers import write_catalog, write_sheets
 from gazette.sinks.versions import read_latest
@@ -17,10 +17,17 @@ from gazette.sinks.views import register_views
 from gazette.sources.folders import read_sheet_folder
 from gazette.sources.tables import Tables
 from gazette.sources.transfers import load_accepted_sheets, load_catalog, read_sheet_files
+from gazette.transfer import Models
 from tests.support import builders as build
-from tests.support.compare import assert_same_rows, parts_of, rows_of, values_of
+from tests.support.compare import assert_same_rows, read_table, rows_of, values_of
+from tests.support.imports_by_hand import conforms
 
 RESOURCE, ABOUT = (f"{{{rdf.NAMESPACES['rdf']}}}{name}" for name in ("resource", "about"))
+OTHER_MODELS = Settings(
+    build.SETTINGS
+    | {"transferNamespace": "urn:transfer", "baseNamespace": "urn:base", "sheetNamespace": "urn:sheets?a&b"}
+    | {"catalogNamespace": "urn:catalog", "catalogModel": "Our_Catalog"}
+)
 
 
 def without_nothing(value):
@@ -36,21 +43,25 @@ def assert_same_content(*tables):
     assert_same_rows(*(without_nothing(rows_of(table)) for table in tables))
 
 
-@pytest.mark.parametrize("page_size", [1000, 7])
-def test_every_field_of_the_sheets_survives_the_transfer(spark, awkward_dir, tmp_path, page_size):
+def namespaces_in(path) -> set[str]:
+    return {element.tag[1:].partition("}")[0] for element in ET.parse(path).iter()}
+
+
+def test_every_field_of_the_sheets_survives_a_transfer_in_other_namespaces(spark, awkward_dir, tmp_path):
     sheets, path = Tables(spark, awkward_dir).datasheets, tmp_path / "sheets.xtf"
-    write_sheets(sheets, str(path), page_size=page_size)
+    write_sheets(sheets, str(path), models=Models.from_settings(OTHER_MODELS))
     assert_same_content(load_accepted_sheets(spark, path), sheets)
-    pages = parts_of(path) if page_size == 7 else [path]
-    order = [element.text for page in pages for element in ET.parse(page).findall(".//{*}Metadata/*/{*}identifier")]
+    order = [element.text for element in ET.parse(path).findall(".//{*}Metadata/*/{*}identifier")]
     assert order == sorted(order)
+    assert namespaces_in(path) == {"urn:transfer", "urn:base", "urn:sheets?a&b"}
 
 
-@pytest.mark.parametrize("page_size", [1000, 7])
-def test_every_field_of_the_catalog_survives_the_transfer(spark, awkward_dir, tmp_path, page_size):
+def test_every_field_of_the_catalog_survives_a_transfer_in_other_namespaces(spark, awkward_dir, tmp_path):
     tables, path = Tables(spark, awkward_dir), f"{tmp_path}/catalog.xtf"
-    write_catalog(tables.catalog_entries, tables.offices, tables.settings, path, page_size)
+    write_catalog(tables.catalog_entries, tables.offices, OTHER_MODELS, path)
     assert_same_content(load_catalog(spark, path).drop("sequence_no"), tables.catalog_entries)
+    assert namespaces_in(path) == {"urn:transfer", "urn:base", "urn:catalog"}
+    assert ET.parse(path).findtext(".//{urn:transfer}model") == "Our_Catalog"
 
 
 def test_chosen_topics_can_be_exported_alone(spark, awkward_dir):
@@ -91,7 +102,8 @@ def test_the_catalog_transfer_nests_issues_and_lists_agents(spark, tmp_path):
 def test_entries_with_irregular_keys_survive_the_transfer(spark, tmp_path):
     keys = [("D", "a", "x"), ("I", "a", ""), ("K", "a", ""), ("S", "a", ""), ("S", "a", "x")]
     data = build.write_tables(tmp_path, catalog_entries=[build.entry(*key, identifier="other") for key in keys])
-    assert values_of(exports.exchange_catalog_xml(spark, data), "kind", "topic", "label") == keys
+    loaded = values_of(exports.exchange_catalog_xml(spark, data), "sequence_no", "kind", "topic", "label")
+    assert loaded == [(number, *key) for number, key in enumerate(keys, 101)]
 
 
 def test_a_catalog_from_elsewhere_gets_its_keys_from_its_nesting(spark, tmp_path):
@@ -116,13 +128,13 @@ def test_a_catalog_from_elsewhere_gets_its_keys_from_its_nesting(spark, tmp_path
     ]
 
 
-def test_a_document_replaces_one_of_any_other_number_of_pages(spark, awkward_dir, tmp_path):
+def test_a_document_replaces_one_of_any_other_size(spark, awkward_dir, tmp_path):
     sheets, path = Tables(spark, awkward_dir).datasheets, tmp_path / "sheets.xtf"
-    for size in (1, 6, 3, 2):
+    for size in (1, 6, 0, 2):
         topics = [topic for (topic,) in values_of(sheets, "identifier")[:size]]
-        write_sheets(sheets, str(path), topics, page_size=2)
-        pages = map(ET.parse, parts_of(path) or [path])
-        assert [name.text for page in pages for name in page.findall(".//{*}Metadata/*/{*}identifier")] == topics
+        write_sheets(sheets, str(path), topics)
+        assert [name.text for name in ET.parse(path).findall(".//{*}Metadata/*/{*}identifier")] == topics
+    assert list(tmp_path.iterdir()) == [path]
 
 
 def test_only_a_catalog_declared_absent_loads_as_empty(spark, tmp_path):
@@ -170,13 +182,34 @@ def test_the_dcat_document_describes_public_entries_only(spark, tmp_path):
     assert values_of(read_latest(spark, f"{tmp_path}/held_back"), "topic", "rule") == [("untitled", "title")]
 
 
-def test_the_pages_of_a_large_dcat_export_hold_every_dataset_in_order(spark, sample_dir, tmp_path):
-    tables, path = Tables(spark, sample_dir), tmp_path / "opendata.rdf"
-    datasets = rdf.export_dcat(
-        public_entries(tables.catalog_entries), tables.settings, str(path), f"{tmp_path}/held", 50
-    )
-    written = [node.get(ABOUT) for page in parts_of(path) for node in ET.parse(page).findall("{*}Dataset")]
-    assert list(enumerate(written, 1)) == values_of(datasets, "position", "resource_uri")
+def test_control_characters_in_any_uri_leave_the_dcat_document_well_formed(spark, tmp_path):
+    odd = "https://odd.example/\x01"
+    link = build.distribution("a", distribution_uri=f"{odd}d", access_url=odd, download_url=odd)
+    uris = {
+        "resource_uri": odd,
+        "landing_page": odd,
+        "creator": {"office_uri": odd, "name": "\x01"},
+        "contact_point": {"name": "Desk", "email": "mailto:\x01@odd.example", "url": odd},
+        "themes": [{"uri": odd}],
+        "accrual_periodicity": {"uri": odd},
+        "distributions": [link],
+    }
+    entries = Tables(spark, build.write_tables(tmp_path, catalog_entries=[build.entry("D", "a", **uris)])).catalog_entries
+    settings = Settings({key: f"{value}\x01" if "://" in value else value for key, value in build.SETTINGS.items()})
+    assert rdf.export_dcat(entries, settings, f"{tmp_path}/opendata.rdf", f"{tmp_path}/held")[1] == 1
+    written = [node.get(RESOURCE, node.get(ABOUT)) for node in ET.parse(tmp_path / "opendata.rdf").iter()]
+    assert ["%01" in uri for uri in written if uri] == [True] * 22
+
+
+def test_any_damage_to_the_dcat_document_is_found(spark, tmp_path):
+    data = build.write_tables(tmp_path / "in", catalog_entries=[build.entry("D", "a"), build.entry("D", "b")])
+    exports.export_dcat_catalog(spark, data, tmp_path)
+    text = (tmp_path / "opendata.rdf").read_text()
+    changes = [("</rdf:RDF>\n", ""), ("About a", "<"), ("/dataset/a", "/dataset/b"), ("</dcat:Catalog>", "")]
+    for change in changes:
+        (tmp_path / "damaged.rdf").write_text(text.replace(*change, 1))
+        with pytest.raises(RuntimeError, match="is damaged"):
+            rdf.verify_dcat(spark, f"{tmp_path}/damaged.rdf", Settings(build.SETTINGS), 2)
 
 
 def test_views_with_reachable_files_answer_sql(spark, tmp_path):
@@ -191,24 +224,33 @@ def test_views_with_reachable_files_answer_sql(spark, tmp_path):
     assert values_of(spark.sql("SELECT sum(n) FROM opendata.b_here")) == [(3,)]
 
 
-def test_transfers_are_checked_against_their_models(spark, tmp_path):
-    good = build.sheet_xml(build.sheet("a.b", issued=date(2026, 1, 1), issues=[build.issue("1")]))
-    texts = {
-        "good": good,
-        "unreadable": good[:-2],
-        "unexpected_element": good.replace("<d:issued>", "<colour/><d:issued>"),
-        "repeated_element": good.replace("<d:issued>", "<d:title>Again</d:title><d:issued>"),
-        "missing_element": good.replace("<d:issueLabel>1</d:issueLabel>", ""),
-        "stray_text": good.replace("<ContactPoint>", "<ContactPoint>call us"),
-        "blank_value": good.replace(">Figures<", "> <"),
-        "invalid_value": good.replace("2026-01-01", "2026-13-01"),
-    }
+def test_sheet_files_have_findings_exactly_if_they_depart_from_the_pinned_model(spark, sample_dir):
+    rules = {rule["path"]: rule for rule in read_table(sample_dir, "metadata_models") if rule["model"] == "EX_Datasheet"}
+
+    def is_sound(text: str) -> bool:
+        try:
+            return conforms(ET.fromstring(text), "", rules)
+        except ET.ParseError:
+            return False
+
+    files = [tuple(file.values()) for file in read_table(sample_dir, "sheet_files")]
+    faulty = {(path,) for path, text in files if path.lower().endswith((".xtf", ".xml")) and not is_sound(text)}
+    found = exports.validate_transfer_files(spark, sample_dir)
+    assert set(values_of(found.where("origin = 'repository'"), "file_path")) == faulty
+    assert found.where("origin = 'export' AND rule IN ('unreadable', 'unexpected_element', 'repeated_element')").isEmpty()
+
+
+def test_exported_transfers_depart_from_the_pinned_models_only_where_their_tables_do(spark, sample_dir, tmp_path):
+    good = {"access_level": "open"}
+    issue = build.entry("I", "s", "1", is_current_issue=True, attributes=[build.attribute("a")])
     data = build.write_tables(
         tmp_path,
-        sheet_files=[{"file_path": f"{name}.xtf", "file_text": text} for name, text in texts.items()],
-        datasheets=[build.sheet("a.b"), build.sheet("a.c", publication_status="final")],
-        catalog_entries=[build.entry("D", "a.b", title=None), build.entry("S", "s"), build.entry("I", "s", "1")],
+        metadata_models=read_table(sample_dir, "metadata_models"),
+        datasheets=[build.sheet("a.b", **good), build.sheet("a.c", publication_status="final", **good)],
+        catalog_entries=[build.entry("D", "a.b", title=None, is_current_issue=False), build.entry("S", "s"), issue],
     )
-    expected = [(f"{name}.xtf", name) for name in texts if name != "good"]
-    expected += [("datasheets.xtf", "invalid_value"), ("published-catalog.xtf", "missing_element")]
-    assert values_of(exports.validate_transfer_files(spark, data), "file_path", "rule") == sorted(expected)
+    found = values_of(exports.validate_transfer_files(spark, data), "file_path", "identifier", "rule", "value")
+    assert found == [
+        ("datasheets.xtf", "a.c", "unknown_code", "final"),
+        ("published-catalog.xtf", "a.b", "missing_element", None),
+    ]

@@ -9,8 +9,10 @@ import pytest
 from gazette.jobs import JOBS
 from gazette.operators.delivered_files import count_data_records
 from gazette.operators.headers import read_headers
+from gazette.operators.verdicts import faultless_layouts
 from gazette.operators.vote_conversion import check_circles
 from gazette.plans.intake import delivered_files
+from gazette.sinks.deliveries import arrange
 from gazette.sources.tables import Tables
 
 # HotSpot only interprets a method with more bytecode than this.
@@ -36,11 +38,22 @@ def test_cells_are_checked_in_one_scan_without_python_or_a_shuffle_by_key(files)
 
 def test_the_code_that_checks_cells_and_circles_is_small_enough_to_be_compiled(spark, sample_dir, files, spark_conf):
     spark_conf({"spark.sql.adaptive.enabled": "false"})
-    for checked in (files.record_faults(), check_circles(Tables(spark, sample_dir).vote_documents())):
+    for checked in (files.all_faults(), check_circles(Tables(spark, sample_dir).vote_documents())):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(checked, "codegen"))
         assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
+def test_faults_and_repeated_keys_come_from_one_scan_and_one_shuffle(files):
+    plan = plan_of(files.all_faults())
+    assert (plan.count("csv_records.parquet"), plan.count("hashpartitioning")) == (1, 1)
+
+
+def test_records_are_chosen_before_they_are_shuffled_to_the_writer(files):
+    layouts = faultless_layouts(files, files.all_faults())
+    operators = re.findall(r"Exchange hashpartitioning|\w+Join", plan_of(arrange(layouts, files.records), "simple"))
+    assert operators == ["Exchange hashpartitioning", "BroadcastHashJoin"]
+
+
 def test_key_values_are_counted_before_they_are_shuffled(files):
     plan = plan_of(files.repeated_keys())
     assert "partial_count" in plan

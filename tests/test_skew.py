@@ -8,10 +8,22 @@ from pyspark.sql import functions as F
 
 from gazette.operators import skew
 from gazette.operators.skew import DeliveryLookup, join_summary, numbered, positions, running_sums, successions
+from gazette.plans.intake import contracts_of
+from gazette.session import SPLIT_HOT_KEYS
+from gazette.sources.tables import Tables
+from tests.support import builders as build
 from tests.support.compare import assert_same_rows, values_of
 
 ROWS = 6000
 
+# No broadcasts, and limits at which a few thousand rows count as skew.
+SMALL_LIMITS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
+}
+
 
 @pytest.fixture
 def rows(spark, spark_conf, monkeypatch):
@@ -56,14 +68,7 @@ def test_successions_equal_lag(rows):
 
 
 def test_a_hot_key_meets_its_summary_in_several_tasks(rows, spark_conf):
-    spark_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1000",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1000",
-        }
-    )
+    spark_conf(SMALL_LIMITS)
     sizes = rows.groupBy("group").count()
     assert_same_rows(join_summary(rows, sizes, ["group"]), rows.join(sizes, "group"))
     assert largest_task(join_summary(rows, sizes, ["group"])) < ROWS / 2 <= largest_task(rows.join(sizes, "group"))
@@ -78,3 +83,19 @@ def test_a_lookup_beyond_the_limit_is_joined_in_blocks(spark, rows):
     assert "Broadcast" not in in_blocks._jdf.queryExecution().executedPlan().toString()
     hot = in_blocks.select(F.spark_partition_id().alias("task"), "delivery_id").where("delivery_id = 7")
     assert len(values_of(hot.distinct())) > 4
+
+
+def test_a_hot_topic_without_a_model_is_split_in_a_session_made_elsewhere(spark, tmp_path):
+    foreign = spark.newSession()
+    for key, value in (SMALL_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}).items():
+        foreign.conf.set(key, value)
+    assert foreign.conf.get(SPLIT_HOT_KEYS) == "false"
+    requests = [build.delivery(number, f"t.{number % 2 * number}") for number in range(ROWS)]
+    sheets = [build.sheet("t.0"), build.sheet("t.1", model="m", issues=[build.issue("1")])]
+    data = build.write_tables(tmp_path, deliveries=requests, datasheets=sheets, value_models=[{"model": "m"}])
+    tables = Tables(foreign, data)
+    contracts = contracts_of(tables.replacing(deliveries=tables.deliveries.repartition(8)), with_models=True)
+    assert len(contracts.collect()) == ROWS
+    plan = contracts._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Join(skew=true) [topic") == 2
+    assert largest_task(contracts) < ROWS / 4

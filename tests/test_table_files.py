@@ -3,17 +3,19 @@
 import xml.etree.ElementTree as ET
 import zipfile
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from gazette.operators import skew
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.plans import intake
 from gazette.sinks.deliveries import write_deliveries
-from gazette.sinks.versions import read_latest
+from gazette.sinks.versions import latest_version, read_latest
 from gazette.sources.tables import Tables
 from tests.support import builders as build
-from tests.support.compare import Expected, assert_same_rows, parts_of, values_of
+from tests.support.compare import Expected, assert_same_rows, values_of
 
 TYPES = {"code": "TEXT", "n": "integer", "x": "Real", "ok": "BOOLEAN", "day": "DATE", "at (local)": "DATETIME"}
 LINES = [
@@ -47,26 +49,37 @@ def cells_of(path) -> list[list[tuple]]:
     return [[(cell.get("t") or cell.get("s"), "".join(cell.itertext())) for cell in row] for row in rows]
 
 
+def convert(spark, data, output_dir) -> Path:
+    intake.convert_csv_deliveries(spark, data, output_dir)
+    return Path(latest_version(spark, output_dir))
+
+
 def test_conversion_writes_typed_tables_and_can_be_repeated(spark, data, tmp_path):
-    for _ in range(2):
-        intake.convert_csv_deliveries(spark, data, tmp_path)
-    written = sorted(str(path.relative_to(tmp_path / "tables")) for path in (tmp_path / "tables").glob("*/*"))
+    _, folder = (convert(spark, data, tmp_path) for _ in range(2))
+    written = sorted(str(path.relative_to(folder / "tables")) for path in (folder / "tables").glob("*/*"))
     assert written == ["1/data.csv", "1/data.parquet", "3/data.csv", "3/data.parquet"]
-    assert (tmp_path / "tables/1/data.csv").read_bytes() == "".join(f"{line}\n" for line in LINES).encode()
-    table = spark.read.parquet(str(tmp_path / "tables/1/data.parquet"))
+    assert (folder / "tables/1/data.csv").read_bytes() == "".join(f"{line}\n" for line in LINES).encode()
+    table = spark.read.parquet(str(folder / "tables/1/data.parquet"))
     assert table.dtypes == list(zip(TYPES, ["string", "bigint", "double", "boolean", "date", "timestamp_ntz"]))
     assert [tuple(row.values()) for row in table.toArrow().to_pylist()] == [
         ("007", 12, 0.5, True, date(2024, 2, 29), datetime(2026, 3, 29, 6)),
         (' a;"b"\r\n<\x0b', None, None, False, date(1899, 12, 31), None),
         (None, -3, 100.0, None, None, None),
     ]
-    assert pq.read_table(tmp_path / "tables/3/data.parquet").shape == (0, 6)
-    assert values_of(read_latest(spark, f"{tmp_path}/violations")) == [(2, "records", "wrong_type", 1, "n", "1.5")]
+    assert pq.read_table(folder / "tables/3/data.parquet").shape == (0, 6)
+    assert values_of(spark.read.parquet(f"{folder}/violations")) == [(2, "records", "wrong_type", 1, "n", "1.5")]
+
+
+def test_a_newly_rejected_delivery_has_no_current_table(spark, data, tmp_path):
+    convert(spark, data, tmp_path)
+    records = Tables(spark, data).csv_records.replace(LINES[3], "too;short")
+    folder = convert(spark, Tables(spark, data, csv_records=records), tmp_path)
+    assert [path.name for path in folder.glob("tables/*")] == ["3"]
 
 
 def test_written_values_equal_the_typed_cells(spark, awkward_dir, tmp_path):
-    intake.convert_csv_deliveries(spark, awkward_dir, tmp_path)
-    tables = {int(path.parent.name): pq.read_table(path) for path in tmp_path.glob("tables/*/data.parquet")}
+    folder = convert(spark, awkward_dir, tmp_path)
+    tables = {int(path.parent.name): pq.read_table(path) for path in folder.glob("tables/*/data.parquet")}
     typed = Expected(awkward_dir).result("type_delivered_values")
     expected = {key: [] for key in tables}
     for cell in typed.sort_by([("record_no", "ascending"), ("position", "ascending")]).to_pylist():
@@ -92,18 +105,24 @@ def test_a_table_too_large_for_a_workbook_is_reported_and_not_cut(spark, data, t
         (1, "too_large", 4, 4),
         (3, "written", 1, 0),
     ]
-    assert [path.parent.name for path in tmp_path.glob("*/*")] == ["3"]
+    assert [path.parent.name for path in tmp_path.glob("*/*.xlsx")] == ["3"]
+    assert values_of(read_latest(spark, f"{tmp_path}/beyond_limits")) == [(1, "too_many_rows")]
+
+
+def test_texts_beyond_what_spreadsheet_programs_accept_are_reported(spark, data, tmp_path):
+    records = Tables(spark, data).csv_records.replace(LINES[3], "x" * 32_768 + ";;;;;")
+    intake.export_workbooks(spark, Tables(spark, data, csv_records=records), tmp_path)
+    assert values_of(read_latest(spark, f"{tmp_path}/beyond_limits")) == [(1, "text_too_long")]
 
 
-def test_a_large_table_is_written_as_complete_parts(spark, data, tmp_path):
+def test_a_table_written_in_blocks_is_the_same_as_one_written_whole(spark, data, tmp_path, monkeypatch):
     files = intake.delivered_files(Tables(spark, data), with_models=True)
-    layouts = faultless_layouts(files, data_violations(files))
-    write_deliveries(layouts, files.records, tmp_path / "parts", ["csv", "parquet"], records_per_part=2)
-    write_deliveries(layouts, files.records, tmp_path / "whole", ["parquet"])
-    parts = [path.read_bytes().decode() for path in parts_of(tmp_path / "parts/1/data.csv")]
-    assert parts == ["".join(f"{LINES[no]}\n" for no in numbers) for numbers in ([0, 1, 2], [0, 3])]
-    in_parts = spark.read.parquet(*map(str, parts_of(tmp_path / "parts/1/data.parquet")))
-    assert_same_rows(in_parts, spark.read.parquet(f"{tmp_path}/whole/1/data.parquet"))
+    layouts = files.restricted_to(faultless_layouts(files, data_violations(files))).layouts
+    write_deliveries(layouts, files.records, tmp_path / "whole", ["csv", "parquet", "xlsx"])
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+    write_deliveries(layouts, files.records, tmp_path / "blocks", ["csv", "parquet", "xlsx"])
+    for ending, read in {"csv": Path.read_bytes, "parquet": pq.read_table, "xlsx": cells_of}.items():
+        assert read(tmp_path / f"blocks/1/data.{ending}") == read(tmp_path / f"whole/1/data.{ending}")
 
 
 def test_good_and_bad_records_are_exactly_the_data_records(spark, awkward_dir, tmp_path):

@@ -5,13 +5,14 @@ from datetime import date
 
 import pyarrow.parquet as pq
 
+from gazette.operators import skew
 from gazette.plans import votes
 from gazette.schemas import VOTE_RESULT
 from gazette.sinks.versions import read_latest
 from gazette.sinks.vote_csv import write_vote_files
 from gazette.sources.tables import Tables
 from tests.support import builders as build
-from tests.support.compare import assert_same_rows, parts_of, values_of
+from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.vote_xml import DAMAGED, GOOD, PUBLISHED, TITLE, document, vote_file
 
 DAY = date(2026, 6, 14)
@@ -117,11 +118,11 @@ def test_exported_files_hold_exactly_the_returned_records(spark, awkward_dir, tm
     assert {path: path.read_bytes() for path in tmp_path.glob("*/*")} == expected
 
 
-def test_a_very_large_day_is_written_in_ordered_parts(spark, tmp_path):
+def test_a_very_large_day_is_written_in_blocks_that_make_one_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 5)
     rows = [build.archived(1, DAY, "a", str(town)) for town in range(12)] + [build.archived(2, DAY, "a", "1")]
     archive = Tables(spark, build.write_tables(tmp_path / "in", vote_archive=rows)).vote_archive
-    write_vote_files(archive, tmp_path / "out", records_per_part=5)
-    parts = parts_of(tmp_path / f"out/1/{NAME}.csv")
-    assert len(parts) == 3
-    assert [row["gemeinde_bfs_nr"] for part in parts for row in read_csv(part)] == sorted(map(str, range(12)))
+    write_vote_files(archive, tmp_path / "out", formats=["csv", "parquet"])
+    for written in (read_csv(tmp_path / f"out/1/{NAME}.csv"), pq.read_table(tmp_path / f"out/1/{NAME}.parquet")):
+        assert [row["gemeinde_bfs_nr"] for row in rows_of(written)] == sorted(map(str, range(12)))
     assert len(read_csv(tmp_path / f"out/2/{NAME}.csv")) == 1
