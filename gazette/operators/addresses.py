@@ -126,6 +126,7 @@ def plan_downloads(requests: DataFrame, entries: DataFrame) -> DataFrame:
 
 def without_left_out(entries: DataFrame, downloads: DataFrame) -> DataFrame:
     """The entries without their links to downloads that have a ``problem``."""
-    left_out = downloads.where(F.isnotnull("problem")).groupBy(*RESOURCE_KEY).agg(F.collect_set("format").alias("_lost"))
+    left_out = downloads.where(F.isnotnull("problem")).groupBy(*RESOURCE_KEY)
+    left_out = left_out.agg(F.collect_set("format").alias("_lost"))
     kept = F.filter("distributions", lambda link: ~is_true(F.array_contains("_lost", link["format"])))
     return entries.join(left_out, RESOURCE_KEY, "left").withColumn("distributions", kept).select(*entries.columns)

@@ -38,8 +38,8 @@ class ModelRules:
             parent, _, name = path.rpartition("/")
             required[model, parent] += [name] * rule["mandatory"]
         schema = to_arrow_schema(metadata_models.schema).append(pa.field("required", pa.list_(pa.string())))
-        table = pa.Table.from_pylist([rule | {"required": required[key] or None} for key, rule in rules.items()], schema)
-        self._rules = F.broadcast(metadata_models.sparkSession.createDataFrame(table))
+        rows = [rule | {"required": required[key] or None} for key, rule in rules.items()]
+        self._rules = F.broadcast(metadata_models.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema)))
         self._models = sorted({model for model, _ in rules})
 
     def violations(self, documents: DataFrame, content: str, model: str) -> DataFrame:
@@ -63,7 +63,8 @@ class ModelRules:
         def lack(name: Column) -> Column:
             return fault(F.concat_ws("/", "path", name), F.lit("missing_element"), F.lit(None).cast("string"))
 
-        faults = F.array_prepend(F.transform(or_empty(missing), lack), fault(F.col("path"), own_rule, unless_blank("text")))
+        own_fault = fault(F.col("path"), own_rule, unless_blank("text"))
+        faults = F.array_prepend(F.transform(or_empty(missing), lack), own_fault)
         faulty = judged.where(F.isnotnull(own_rule) | (F.array_size(missing) > 0)).withColumn("faults", faults)
         place = documents.drop(content, "borrowed_levels").columns
         return each_fault(faulty, "faults").select(*place, "identifier", "fault.*")

@@ -10,12 +10,14 @@ from gazette.schemas import ISSUE
 
 LOADED = ["added", "replaced"]
 
+_KEY = "struct<identifier string, rule string, value string>"
+
 
 def repeated_entry_keys(entries: DataFrame) -> DataFrame:
     """``(file_id, identifier, rule, value)`` where entries of a file share an identifier, or issues a label."""
-    identifier = F.struct("identifier", F.lit("repeated_identifier").alias("rule"), F.col("identifier").alias("value"))
-    label = F.struct(F.col("topic").alias("identifier"), F.lit("repeated_label").alias("rule"), F.col("label").alias("value"))
-    keys = entries.select("file_id", F.inline(F.array(identifier, F.when(F.col("kind") == ISSUE, label)))).dropna()
+    identifier = F.struct("identifier", F.lit("repeated_identifier"), "identifier").cast(_KEY)
+    label = F.when(F.col("kind") == ISSUE, F.struct("topic", F.lit("repeated_label"), "label").cast(_KEY))
+    keys = entries.select("file_id", F.inline(F.array(identifier, label))).dropna()
     return keys.groupBy(*keys.columns).count().where("count > 1").drop("count")
 
 

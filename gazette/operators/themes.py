@@ -38,7 +38,10 @@ def suggest(training: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
     slots = SMOOTHING * max(vocabulary.count(), 1)
     # Themes come from a hand-maintained vocabulary, so their priors enter the plan as one constant.
     sizes = configuration_rows(labelled.groupBy("theme").agg(F.count("*"), F.sum(F.size("words"))))
-    priors = [{"theme": theme, "prior": log(n), "default": log(SMOOTHING / (words + slots))} for theme, n, words in sizes]
+    priors = [
+        {"theme": theme, "prior": log(n_sheets), "default": log(SMOOTHING / (n_words + slots))}
+        for theme, n_sheets, n_words in sizes
+    ]
     priors = F.from_json(F.lit(json.dumps(priors)), "array<struct<theme string, prior double, default double>>")
 
     asked = candidates.select(key, F.explode(_words()).alias("word"))

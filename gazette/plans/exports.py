@@ -143,5 +143,6 @@ def validate_transfer_files(spark: SparkSession, data_dir: Source, output_dir: s
 
     sheet_files = tables.sheet_files.where(F.col("file_path").rlike(SHEET_FILE))
     found = rules.violations(sheet_files, "file_text", models.sheet_model)
-    found = found.select(F.lit("repository").alias("origin"), "*").union(in_export(SHEETS_FILE, SHEETS, models.sheet_model))
+    found = found.select(F.lit("repository").alias("origin"), "*")
+    found = found.union(in_export(SHEETS_FILE, SHEETS, models.sheet_model))
     return found.union(in_export(CATALOG_FILE, CATALOG, models.catalog_model)) if entry_count else found

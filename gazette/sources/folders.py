@@ -21,26 +21,34 @@ def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
     """``(file_path, modified_at, file_text)`` for every file below ``path``.
 
     Unlike with Spark's file sources, empty files are included, because they are faults to report. Only files
-    whose path holds the pattern ``wanted`` are opened, as bytes. Tasks list the top-level folders and then
-    share the files out, so one large folder is not read by one task.
+    whose path holds the pattern ``wanted`` are opened, as bytes. A task lists the top folder, others the folders
+    in it, and then the files are shared out, so one large folder is not read by one task.
     """
-    folder = Folder.at(spark, path)
-
-    def list_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for below in (name for batch in batches for name in batch["below"].to_pylist()):
-            found = folder.entries(below, recursive=bool(below))
-            if files := [{"file_path": name, "micros": info.mtime_ns // 1000} for name, info in found if info.is_file]:
-                yield pa.RecordBatch.from_pylist(files)
+    folder, cores = Folder.at(spark, path), spark.sparkContext.defaultParallelism
+    if not folder.exists(""):
+        raise FileNotFoundError(path)
+
+    def entries_in(folders: DataFrame, recursive: bool) -> DataFrame:
+        def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for below in (name for batch in batches for name in batch["file_path"].to_pylist()):
+                found = [
+                    {"file_path": name, "micros": (info.mtime_ns or 0) // 1000, "is_file": info.is_file}
+                    for name, info in folder.entries(below, recursive)
+                ]
+                if found:
+                    yield pa.RecordBatch.from_pylist(found)
+
+        return stage(folders.mapInArrow(list_entries, f"{LISTING}, is_file boolean"), "listing")
 
     def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             content = folder.read_bytes(file["file_path"][0].as_py()) if file["is_wanted"][0].as_py() else None
             yield file.drop_columns("is_wanted").append_column("file_text", pa.array([content], pa.binary()))
 
-    top_folders = [(name,) for name, info in folder.entries() if not info.is_file]
-    starts = spark.createDataFrame([("",), *top_folders], "below string")
-    listed = stage(starts.mapInArrow(list_files, LISTING), "listing")
-    tasks = max(spark.sparkContext.defaultParallelism, listed.count() // FILES_PER_TASK)
+    top = entries_in(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), recursive=False)
+    below = entries_in(top.where("NOT is_file").repartition(cores, "file_path"), recursive=True)
+    listed = top.union(below).where("is_file").drop("is_file")
+    tasks = max(cores, listed.count() // FILES_PER_TASK)
     return (
         listed.repartition(tasks, "file_path")
         .withColumn("is_wanted", F.col("file_path").rlike(wanted))

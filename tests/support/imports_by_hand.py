@@ -88,7 +88,8 @@ def imported_catalogs(data_dir: str) -> list[dict]:
             continue
         rows = [entry_row("D", entry, entry) for entry in root.findall(".//{*}Dataset")]
         for series in root.findall(".//{*}DatasetSeries"):
-            rows += [entry_row("S", series, series), *(entry_row("I", series, i) for i in series.findall("{*}issues/*"))]
+            rows.append(entry_row("S", series, series))
+            rows += [entry_row("I", series, issue) for issue in series.findall("{*}issues/*")]
         keys = [row["identifier"] for row in rows] + [(row["kind"], row["topic"], row["label"]) for row in rows]
         if len(set(keys)) == len(keys):
             origin = {"portal_id": file["portal_id"], "file_id": file["file_id"]}

@@ -194,7 +194,8 @@ def test_control_characters_in_any_uri_leave_the_dcat_document_well_formed(spark
         "accrual_periodicity": {"uri": odd},
         "distributions": [link],
     }
-    entries = Tables(spark, build.write_tables(tmp_path, catalog_entries=[build.entry("D", "a", **uris)])).catalog_entries
+    data = build.write_tables(tmp_path, catalog_entries=[build.entry("D", "a", **uris)])
+    entries = Tables(spark, data).catalog_entries
     settings = Settings({key: f"{value}\x01" if "://" in value else value for key, value in build.SETTINGS.items()})
     assert rdf.export_dcat(entries, settings, f"{tmp_path}/opendata.rdf", f"{tmp_path}/held")[1] == 1
     written = [node.get(RESOURCE, node.get(ABOUT)) for node in ET.parse(tmp_path / "opendata.rdf").iter()]
@@ -225,7 +226,7 @@ def test_views_with_reachable_files_answer_sql(spark, tmp_path):
 
 
 def test_sheet_files_have_findings_exactly_if_they_depart_from_the_pinned_model(spark, sample_dir):
-    rules = {rule["path"]: rule for rule in read_table(sample_dir, "metadata_models") if rule["model"] == "EX_Datasheet"}
+    rules = {row["path"]: row for row in read_table(sample_dir, "metadata_models") if row["model"] == "EX_Datasheet"}
 
     def is_sound(text: str) -> bool:
         try:
@@ -237,7 +238,8 @@ def test_sheet_files_have_findings_exactly_if_they_depart_from_the_pinned_model(
     faulty = {(path,) for path, text in files if path.lower().endswith((".xtf", ".xml")) and not is_sound(text)}
     found = exports.validate_transfer_files(spark, sample_dir)
     assert set(values_of(found.where("origin = 'repository'"), "file_path")) == faulty
-    assert found.where("origin = 'export' AND rule IN ('unreadable', 'unexpected_element', 'repeated_element')").isEmpty()
+    in_exports = {rule for (rule,) in values_of(found.where("origin = 'export'"), "rule")}
+    assert in_exports.isdisjoint({"unreadable", "unexpected_element", "repeated_element"})
 
 
 def test_exported_transfers_depart_from_the_pinned_models_only_where_their_tables_do(spark, sample_dir, tmp_path):

@@ -49,7 +49,8 @@ def test_a_model_with_thousands_of_fields_is_read(spark, tmp_path):
 
 
 def test_revalidation_writes_the_violations_of_the_data_in_force(spark, tmp_path):
-    sheet = build.sheet("x.a", model="bare", attributes=[build.attribute("integer", "INTEGER"), build.attribute("text")])
+    columns = [build.attribute("integer", "INTEGER"), build.attribute("text")]
+    sheet = build.sheet("x.a", model="bare", attributes=columns)
     data = build.write_tables(
         tmp_path / "in",
         datasheets=[sheet],
