@@ -1,67 +1,95 @@
 """Token ids of many texts inside a task, by a tokenizer file of the ``tokenizers`` library."""
 
-from itertools import islice
+import os
+from array import array
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gazette.llm.arrays import offsets_of
-from gazette.llm.words import split_words
+from gazette.llm.arrays import offsets_of, to_binaries
+from gazette.llm.words import split_words, strings
 
 # Ids travel as little-endian unsigned 32-bit integers in one binary value.
 ID_TYPE = np.dtype("<u4")
 
-# How many words a task remembers. Frequent words turn up early, so the first ones are kept.
-REMEMBERED_WORDS = 600_000
+# How many bytes of words and their ids a task remembers. Frequent words turn up early, so the first ones are kept.
+MEMORY_BYTES = 32 << 20
 
-_ENCODE_BATCH = 2_000
+# A plain word has Latin or Cyrillic letters, and perhaps punctuation after them.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x131, 0x180), *range(0x400, 0x460)])))
+_PUNCTUATION = ".,;:!?"
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]*)(?P<punctuation>[{_PUNCTUATION}]*)$"
 _SPACING_PROBE = " It's  a\tsmall\r\ntest,\x0bof 12\x0cwords . "
 
 
 class TextEncoder:
-    """Encodes texts without special tokens.
+    """Encodes texts without special tokens, with two shortcuts where probing shows that they give the same ids.
 
-    A tokenizer that drops white space treats each word alone. Then a word is encoded once and remembered,
-    which is several times as fast and gives the same ids. Any other tokenizer gets the whole texts.
+    A tokenizer that drops white space treats each word alone, so a word is encoded once and remembered. And if
+    it prepares a run of letters one by one, such a run goes straight to its model, sparing most of the time.
     """
 
     def __init__(self, definition: str):
+        # A task owns one core, and each further thread would keep memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._encode([_SPACING_PROBE])[0] == b"".join(self._encode(_SPACING_PROBE.split()))
-        self._known: dict[str, bytes] = {}
+        self._by_word = self._encodes_apart(_SPACING_PROBE, _SPACING_PROBE.split())
+        self._spelling = self._letter_spelling()
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. Null has none."""
         if not self._by_word:
-            return self._encode(_strings(texts.fill_null("")))
+            return _packed(map(self._ids, strings(texts))).to_pylist()
         words, counts = split_words(texts)
-        words = pc.dictionary_encode(words)
-        ids = pa.array(self._encode_words(_strings(words.dictionary)), pa.large_binary()).take(words.indices)
-        per_text = pa.LargeListArray.from_arrays(offsets_of(counts), ids)
-        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        unknown = [word for word, ids in zip(words, found) if ids is None]
-        encoded = self._encode(unknown)
-        self._known.update(islice(zip(unknown, encoded), REMEMBERED_WORDS - len(self._known)))
-        fresh = iter(encoded)
-        return [next(fresh) if ids is None else ids for ids in found]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, ID_TYPE).tobytes()
-            for start in range(0, len(texts), _ENCODE_BATCH)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _ENCODE_BATCH], add_special_tokens=False
-            )
-        ]
-
-
-def _strings(values: pa.Array) -> list[str]:
-    """Spark lets invalid UTF-8 into its strings; such bytes become replacement characters."""
-    return [value.decode(errors="replace") for value in values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+        n_known = len(self._known_words)
+        numbered = pc.dictionary_encode(pa.concat_arrays([self._known_words, words.cast(pa.string())]))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
+        if numbered.dictionary.nbytes + ids.nbytes <= MEMORY_BYTES:
+            self._known_words, self._known_ids = numbered.dictionary, ids
+        per_text = pa.LargeListArray.from_arrays(offsets_of(counts), ids.take(numbered.indices[n_known:]))
+        return pc.binary_join(per_text, b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if not self._spelling:
+            return _packed(map(self._ids, strings(words)))
+        letters, punctuation = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        runs = letters.fill_null("").to_numpy(zero_copy_only=False)
+        first = _packed([token.id for token in tokenize(run.translate(spelling))] if run else () for run in runs)
+        rests = pc.dictionary_encode(pc.coalesce(punctuation, words))
+        second = _packed(map(self._ids, strings(rests.dictionary))).take(rests.indices)
+        return pc.binary_join_element_wise(first, second, b"")
+
+    def _letter_spelling(self) -> dict[int, str] | None:
+        """What each letter has become when it reaches the model; None if that depends on its neighbours."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        if normalizer is None or splitter is None or not all(word.strip(_LETTERS + _PUNCTUATION) for word in added):
+            return None
+
+        def prepared(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spelling = {ord(letter): "".join(prepared(letter)) for letter in _LETTERS}
+        splits_off = self._encodes_apart(_LETTERS + _PUNCTUATION, [_LETTERS, _PUNCTUATION])
+        return spelling if splits_off and prepared(_LETTERS) == [_LETTERS.translate(spelling)] else None
+
+    def _encodes_apart(self, text: str, parts: list[str]) -> bool:
+        return self._ids(text) == [token for part in parts for token in self._ids(part)]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, ends = array("I"), array("q")
+    for own in id_lists:
+        ids.extend(own)
+        ends.append(len(ids))
+    return to_binaries(np.asarray(ids, ID_TYPE), np.diff(np.asarray(ends, np.int64), prepend=0))

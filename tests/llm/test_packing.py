@@ -44,7 +44,7 @@ def encoders(request):
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text() | st.text("aZ's1.é́ \t\n\v\x85") | st.sampled_from(ODD_TEXTS)))
+@given(texts=st.lists(st.text() | st.text("aZЖİſµ,!'s1.é́ \t\n\v\x85") | st.sampled_from(ODD_TEXTS)))
 def test_remembered_words_give_the_ids_of_the_tokenizer(encoders, texts):
     encoder, tokenizer = encoders
     expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
@@ -60,7 +60,7 @@ def test_no_choice_of_pieces_leaves_less_slack(available, room):
     assert sum(chosen.elements()) == max(total for total in totals if total <= room)
 
 
-def test_sequences_give_back_every_token_of_every_row(spark, monkeypatch):
+def test_sequences_give_back_every_token_of_every_row(spark, many_tasks, monkeypatch):
     monkeypatch.setattr(packing, "POOL_SEQUENCES", 5)
     dice, tokenizer = random.Random(10), Tokenizer.from_file(jobs.tokenizer_path())
     texts = [*ODD_TEXTS, prose(dice, "lo", 30_000), *(prose(dice, "ka", dice.randint(1, 60)) for _ in range(150))]
