@@ -4,31 +4,38 @@ One Spark row per hash would shuffle several times the text. Instead a task take
 counts its hashes, and sends each distinct one to its bucket, all those of one bucket in a single row.
 Buckets add up the counts and answer only for the repeated hashes, so most of the corpus travels one way.
 A block asks once per hash, however many of its documents hold it, so a hot hash cannot overload a bucket.
+
+With very many buckets, such a row would hold hardly any hashes. Then questions go through relays: each
+adds up those of some blocks for a range of buckets, asks in their place, and passes the answers back.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from math import ceil, log
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gazette.llm.arrays import dense_codes, groups_of, owners
+from gazette.llm.arrays import dense_codes, groups_of
 
-# The number of hashes that one bucket is meant to hold.
+# The number of hashes that one bucket or relay is meant to hold, and the most that one task sends to.
 BUCKET_HASHES = 1_000_000
+MAX_FAN_OUT = 8_192
 
 # Bytes of prose per word, on the low side.
 _BYTES_PER_WORD = 6
 
-_QUESTIONS, _ANSWERS, _DOCUMENTS, _FOLLOWERS = range(4)
-_PACKET_DDL = "bucket long, block long, kind long, hashes binary, numbers binary"
+# The kinds of packets. All but the first two are notes that an asker sends itself, to read its answers by.
+_QUESTIONS, _ANSWERS, _DOCUMENTS, _FOLLOWERS, _RELAYED = range(5)
+_PACKET_DDL = "bucket long, asker long, kind long, hashes binary, numbers binary"
 _PACKET = pa.schema(
-    {"bucket": pa.int64(), "block": pa.int64(), "kind": pa.int64(), "hashes": pa.binary(), "numbers": pa.binary()}
+    {"bucket": pa.int64(), "asker": pa.int64(), "kind": pa.int64(), "hashes": pa.binary(), "numbers": pa.binary()}
 )
 
 
@@ -58,8 +65,8 @@ class Repeats(NamedTuple):
     seen_before: np.ndarray
 
 
-# Turns a task's rows into blocks. Beside each comes a second hash of what was hashed, which picks the
-# bucket. If it is independent, hashes can collide only within a bucket, whatever the size of the corpus.
+# Turns a task's rows into blocks. Beside each comes a second hash of what was hashed, which picks the way
+# that a question takes. If it is independent of the first, it makes false matches that much rarer.
 BlockMaker = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[Block, np.ndarray]]]
 
 
@@ -74,55 +81,115 @@ def find_repeats(
     """Apply ``finish`` to the repeated hashes of each block that ``make_blocks`` builds from ``rows``.
 
     ``rows`` needs a ``doc_id`` that is never null. ``n_hashes`` is an estimate that only sizes the buckets.
-    Rows are sorted within their partitions, so a task that is run again builds the same blocks.
+    Rows are sorted within their partitions and packets within their groups, so a task that is run again
+    sends exactly what it sent before.
     """
     buckets = max(2 * rows.sparkSession.sparkContext.defaultParallelism, n_hashes // BUCKET_HASHES)
-    questions = rows.sortWithinPartitions("doc_id", *rows.columns).mapInArrow(
-        partial(_ask_for_blocks, make_blocks, buckets), _PACKET_DDL
-    )
-    answers = questions.groupBy("bucket").applyInArrow(_answer, _PACKET_DDL)
-    return answers.groupBy("block").applyInArrow(lambda packets: finish(_gather(packets)), schema)
+    n_hops = ceil(log(buckets, MAX_FAN_OUT))
+    fan_out = ceil(buckets ** (1 / n_hops))
+    first, *further = (_Hop(fan_out, fan_out**remaining) for remaining in reversed(range(n_hops)))
+
+    packets = rows.sortWithinPartitions("doc_id", *rows.columns)
+    packets = packets.mapInArrow(partial(_ask_for_blocks, make_blocks, first), _PACKET_DDL)
+    steps = [("bucket", partial(_relay_questions, hop)) for hop in further]
+    steps += [("bucket", _answer), *[("asker", _relay_answers)] * len(further)]
+    for key, step in steps:
+        packets = _for_each(packets, key, step, _PACKET_DDL)
+    return _for_each(packets, "asker", lambda own: finish(_gather(own)), schema)
+
+
+def _for_each(packets: DataFrame, key: str, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return packets.groupBy(key).applyInArrow(lambda group: step(group), schema)
+
+
+class _Hop(NamedTuple):
+    """One step towards the buckets: it chooses among ``fan_out`` ranges, each of ``width`` buckets and relays."""
+
+    fan_out: int
+    width: int
 
+    def questions(self, origin: int, asker: int, routes: np.ndarray, hashes: np.ndarray, *numbers) -> Iterator[tuple]:
+        """Packets for the ranges from ``origin`` on. ``numbers`` are each hash's slot, count and smallest id."""
+        for choice, own in groups_of(routes % self.fan_out):
+            bucket = origin + choice * self.width + asker % self.width
+            yield bucket, asker, _QUESTIONS, hashes[own].tobytes(), _pack(*(column[own] for column in numbers))
 
-def _ask_for_blocks(make_blocks: BlockMaker, buckets: int, batches: Iterator) -> Iterator[pa.RecordBatch]:
-    for number, (block, routes) in enumerate(make_blocks(batches), TaskContext.get().partitionId() << 24):
-        yield from _table(_ask(block, number, routes % buckets, hash((number,)) % buckets)).to_batches()
+    def note(self, origin: int, asker: int, kind: int, *numbers: np.ndarray) -> tuple:
+        return origin + asker % (self.fan_out * self.width), asker, kind, b"", _pack(*numbers)
 
 
-def _ask(block: Block, number: int, buckets: np.ndarray, waiting_bucket: int) -> Iterator[tuple]:
+class _Tally:
+    """The questions in some packets, and for each distinct hash its total count and its smallest id."""
+
+    def __init__(self, packets: pa.Table):
+        self.hashes, (self.slots, counts, doc_ids), self.askers = _contents(packets, _QUESTIONS, 3)
+        self.codes = dense_codes(self.hashes)
+        self.totals = np.bincount(self.codes, counts).astype(np.int64)
+        self.smallest_ids = np.full(len(self.totals), np.iinfo(np.int64).max)
+        np.minimum.at(self.smallest_ids, self.codes, doc_ids)
+        self.seen_before = self.smallest_ids[self.codes] < doc_ids
+
+
+def _ask_for_blocks(make_blocks: BlockMaker, hop: _Hop, batches: Iterator) -> Iterator[pa.RecordBatch]:
     """The first occurrence of a hash leads and asks. Later ones follow, and wait for their leader's answer."""
-    codes = dense_codes(block.hashes)
-    leads = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
-    slots, hashes, counts = block.slots[leads], block.hashes[leads], np.bincount(codes)
-    doc_ids = block.doc_ids[block.rows_at(slots)]
-    yield waiting_bucket, number, _DOCUMENTS, b"", _pack(block.doc_ids, block.tags, block.first_slots)
-    yield waiting_bucket, number, _FOLLOWERS, b"", _pack(block.slots[~leads], slots[codes[~leads]])
-    for bucket, own in groups_of(buckets[leads]):
-        yield bucket, number, _QUESTIONS, hashes[own].tobytes(), _pack(slots[own], counts[own], doc_ids[own])
+    for number, (block, routes) in enumerate(make_blocks(batches)):
+        asker, codes = _asker_id("block", TaskContext.get().partitionId(), number), dense_codes(block.hashes)
+        leads = _first_occurrences(codes)
+        slots = block.slots[leads]
+        numbers = slots, np.bincount(codes), block.doc_ids[block.rows_at(slots)]
+        packets = [
+            hop.note(0, asker, _DOCUMENTS, block.doc_ids, block.tags, block.first_slots),
+            hop.note(0, asker, _FOLLOWERS, block.slots[~leads], slots[codes[~leads]]),
+            *hop.questions(0, asker, routes[leads], block.hashes[leads], *numbers),
+        ]
+        yield from _table(packets).to_batches()
+
+
+def _relay_questions(hop: _Hop, packets: pa.Table) -> pa.Table:
+    relay, tally = packets["bucket"][0].as_py(), _Tally(packets)
+    origin, asker = relay - relay % (hop.fan_out * hop.width), _asker_id("relay", hop.width, relay)
+    hashes = tally.hashes[_first_occurrences(tally.codes)]
+    routes = hashes // (hop.fan_out * hop.width)
+    questions = hop.questions(origin, asker, routes, hashes, np.arange(len(hashes)), tally.totals, tally.smallest_ids)
+    note = hop.note(origin, asker, _RELAYED, tally.askers, tally.slots, tally.codes, tally.seen_before)
+    return pa.concat_tables([_table([note, *questions]), _without(packets, _QUESTIONS)])
 
 
 def _answer(packets: pa.Table) -> pa.Table:
-    questions = _of_kind(packets, _QUESTIONS)
-    hashes, (slots, counts, doc_ids), askers = _contents(questions, 3)
-    codes = dense_codes(hashes)
-    totals = np.bincount(codes, counts).astype(np.int64)
-    smallest_ids = np.full(len(totals), np.iinfo(np.int64).max)
-    np.minimum.at(smallest_ids, codes, doc_ids)
-
-    repeated = np.flatnonzero(totals[codes] > 1)
-    asking_blocks, answers = questions["block"].to_pylist(), []
-    for asker, positions in groups_of(askers[repeated]):
-        own = repeated[positions]
-        numbers = _pack(slots[own], totals[codes[own]], smallest_ids[codes[own]] < doc_ids[own])
-        answers.append((0, asking_blocks[asker], _ANSWERS, hashes[own].tobytes(), numbers))
-    waiting = packets.filter(packets["kind"].to_numpy() != _QUESTIONS)
-    return pa.concat_tables([_table(answers), waiting.cast(_PACKET)])
+    tally = _Tally(packets)
+    answers = _answers(tally.askers, tally.hashes, tally.slots, tally.totals[tally.codes], tally.seen_before)
+    return pa.concat_tables([answers, _without(packets, _QUESTIONS)])
+
+
+def _relay_answers(packets: pa.Table) -> pa.Table:
+    """Hand a relay's answers on to those that asked it. Askers whose turn has not come keep their notes."""
+    if _ANSWERS not in packets["kind"].to_numpy():
+        return packets
+    _, (askers, slots, codes, seen_here), _ = _contents(packets, _RELAYED, 4)
+    hashes, (answered, totals, seen_elsewhere), _ = _contents(packets, _ANSWERS, 3)
+    by_code = np.zeros((3, len(codes)), np.int64)
+    by_code[:, answered] = hashes, totals, seen_elsewhere
+    hashes, totals, seen_elsewhere = by_code[:, codes]
+    return _answers(askers, hashes, slots, totals, seen_here | seen_elsewhere)
+
+
+def _answers(
+    askers: np.ndarray, hashes: np.ndarray, slots: np.ndarray, totals: np.ndarray, seen: np.ndarray
+) -> pa.Table:
+    """A packet for each asker of a repeated hash. Entries come asker by asker."""
+    repeated = np.flatnonzero(totals > 1)
+    return _table(
+        (0, askers[own[0]], _ANSWERS, hashes[own].tobytes(), _pack(slots[own], totals[own], seen[own]))
+        for own in np.split(repeated, np.flatnonzero(np.diff(askers[repeated])) + 1)
+        if len(own)
+    )
 
 
 def _gather(packets: pa.Table) -> Repeats:
-    _, documents, _ = _contents(_of_kind(packets, _DOCUMENTS), 3)
-    _, (followers, their_leaders), _ = _contents(_of_kind(packets, _FOLLOWERS), 2)
-    hashes, (leaders, totals, seen_before), _ = _contents(_of_kind(packets, _ANSWERS), 3)
+    """A block's repeats. A relay that got no answer ends up here too, as a block without documents."""
+    _, documents, _ = _contents(packets, _DOCUMENTS, 3)
+    _, (followers, their_leaders), _ = _contents(packets, _FOLLOWERS, 2)
+    hashes, (leaders, totals, seen_before), _ = _contents(packets, _ANSWERS, 3)
 
     by_slot = np.argsort(leaders)
     slots = np.concatenate([leaders[by_slot], followers])
@@ -134,26 +201,36 @@ def _gather(packets: pa.Table) -> Repeats:
     return Repeats(block, totals[answers], after_leader | (seen_before[answers] == 1))
 
 
-def _table(packets) -> pa.Table:
+def _asker_id(*names: object) -> int:
+    return xxhash.xxh3_64_intdigest(repr(names).encode()) >> 1
+
+
+def _first_occurrences(codes: np.ndarray) -> np.ndarray:
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
+
+
+def _table(packets: Iterable[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(_PACKET.names, packet)) for packet in packets], _PACKET)
 
 
-def _of_kind(packets: pa.Table, kind: int) -> pa.Table:
-    return packets.filter(packets["kind"].to_numpy() == kind)
+def _without(packets: pa.Table, kind: int) -> pa.Table:
+    return packets.filter(packets["kind"].to_numpy() != kind).cast(_PACKET)
 
 
-def _contents(packets: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes and the ``width`` columns of numbers in all packets, and the packet that each entry is from."""
+def _contents(packets: pa.Table, kind: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes and the ``width`` columns of numbers in all packets of a kind, and each entry's asker."""
+    packets = packets.filter(packets["kind"].to_numpy() == kind).sort_by("asker")
     columns = [_unpack(numbers, width) for numbers in packets["numbers"].to_pylist()]
     hashes = np.frombuffer(b"".join(packets["hashes"].to_pylist()), np.int64)
-    origins = owners(np.array([part.shape[1] for part in columns], np.int64))
-    return hashes, np.hstack([np.empty((width, 0), np.int64), *columns]), origins
+    askers = np.repeat(packets["asker"].to_numpy(), [part.shape[1] for part in columns])
+    return hashes, np.hstack([np.empty((width, 0), np.int64), *columns]), askers
 
 
 def _pack(*columns: np.ndarray) -> bytes:
     """Compress integer columns. Their steps are small, so bytes of equal weight are put side by side."""
-    steps = np.diff(np.stack(columns, dtype=np.int64), prepend=0)
-    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    steps = np.array(columns, np.int64)
+    steps[:, 1:] -= steps[:, :-1].copy()
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 8).T.copy(), 1)
 
 
 def _unpack(packed: bytes, width: int) -> np.ndarray:

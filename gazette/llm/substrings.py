@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, measure_repeats:
 
     A null text stays null and has no words. A passage repeated within one document stays. Rows that share
     an id are judged one by one and take nothing from each other; rows without an id take no part.
-    Windows are compared by hashes; the chance of a false match is about 1e-13 per window.
+    Windows are compared by hashes; even among 1e12 candidates, only one in 1e10 gets a false match.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")

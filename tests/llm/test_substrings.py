@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from gazette.llm import jobs
+from gazette.llm import jobs, repeats
 from gazette.llm.substrings import remove_repeated_passages
 from tests.llm.made_up import edited, fresh_words, table
 from tests.support.compare import assert_same_rows, read_table, rows_of, values_of
@@ -49,7 +49,8 @@ def longest_by_brute_force(docs: list[tuple], length: int) -> list[int]:
 def awkward_docs() -> list[tuple]:
     dice = random.Random(1)
     passage, article = fresh_words(dice, 9), fresh_words(dice, 30)
-    texts = [None, "", " \n ", "one", "ab " * 25, "Ab ab ab ab ab ab", " ".join(passage), "ü\xa0x " * 7, "ü\xa0x " * 6]
+    texts = [None, "", " \n ", "one", "ab " * 25, "Ab ab ab ab ab ab", " ".join(passage)]
+    texts += ["ü\xa0x " * 7, "ü\xa0x " * 6]
     texts += [dice.choice(" \n\t\v").join(edited(dice, article, edits)) for edits in (0, 0, 1, 1, 2, 5)]
     texts += ["  ".join([*fresh_words(dice, size), *passage, *fresh_words(dice, 4 - size)]) for size in range(5)] * 3
     texts += [" ".join(dice.choices("xyz", k=25)) for _ in range(20)]
@@ -57,8 +58,9 @@ def awkward_docs() -> list[tuple]:
     return [*docs, docs[10], (docs[10][0], " ".join(passage)), (None, " ".join(article))]
 
 
-@pytest.mark.parametrize("window", [1, 5, 6])
-def test_the_same_words_go_as_by_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(1, 5), (5, repeats.MAX_FAN_OUT), (6, 3)])
+def test_the_same_words_go_as_by_brute_force_with_and_without_relays(spark, many_tasks, monkeypatch, window, fan_out):
+    monkeypatch.setattr(repeats, "MAX_FAN_OUT", fan_out)
     docs = awkward_docs()
     clashing = "n_words N_REMOVED starts length text_key _added_0"
     result = remove_repeated_passages(table(spark, docs, clashing=clashing), window, measure_repeats=window > 1)
