@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.files import Folder
-from gazette.workspace import shared_folder, stage
+from gazette.workspace import shared_folder, stage, store
 
 # Below this much stored input, a task of its own is not worth starting.
 LEAST_TASK_BYTES = 1 << 20
@@ -35,10 +35,8 @@ class Scratch:
 
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         """Compute ``rows`` once into a table that lasts until the ``scratch_space`` block ends."""
-        path = f"{self._folder}/{purpose}-{uuid.uuid4().hex}"
         with _shuffles_released(rows.sparkSession):
-            rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+            return store(rows, f"{self._folder}/{purpose}-{uuid.uuid4().hex}")
 
     @staticmethod
     def keep(rows: DataFrame, purpose: str) -> DataFrame:

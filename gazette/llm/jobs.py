@@ -112,3 +112,17 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+JOBS = (
+    warc_round_trip,
+    page_texts,
+    url_verdicts,
+    language_id,
+    similar_documents,
+    substring_dedup,
+    benchmark_overlap,
+    packed_pieces,
+    chat_snapshots,
+    nearest_vectors,
+)

@@ -21,6 +21,7 @@ from gazette.llm.frames import right_sized
 from gazette.llm.warc_format import Gap, Record, record_bytes, salvage, sha1_base32
 from gazette.llm.words import blocks
 from gazette.operators.skew import join_summary
+from gazette.workspace import store
 
 # A task starts a new archive once this many bytes are written.
 ARCHIVE_BYTES = 256 << 20
@@ -83,8 +84,7 @@ def write_warc(
     archives = records.mapInArrow(
         partial(_write_archives, uri, stamp, archive_bytes), "name string, n_records long, n_bytes long"
     )
-    archives.write.parquet(f"{uri}/index")
-    return pages.sparkSession.read.schema(archives.schema).parquet(f"{uri}/index")
+    return store(archives, f"{uri}/index")
 
 
 def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:

@@ -21,7 +21,7 @@ def maximal_by_brute_force(turns: list[tuple]) -> dict[int, list[tuple]]:
     return {
         own_id: own
         for own_id, own in chats.items()
-        if not any(other[: len(own)] == own and (other != own or other_id < own_id) for other_id, other in chats.items())
+        if not any(other[: len(own)] == own and (other != own or its_id < own_id) for its_id, other in chats.items())
     }
 
 
@@ -35,7 +35,8 @@ def test_exactly_the_maximal_conversations_stay(spark, monkeypatch, task_rows):
     dice = random.Random(17)
     contents = [("user", "hi"), ("assistant", "hi"), ("user", ""), ("user", None), (None, "user"), ("use", "rhi")]
     long = dice.choices(contents, k=200)
-    chats = [long[:size] for size in (200, 199, 50)] + [dice.choices(contents, k=dice.randint(1, 4)) for _ in range(150)]
+    chats = [long[:size] for size in (200, 199, 50)]
+    chats += [dice.choices(contents, k=dice.randint(1, 4)) for _ in range(150)]
     turns = [
         (conv_id, 3 * place + conv_id % 5, *content)
         for conv_id, chat in zip(dice.sample(range(500), len(chats)), chats)

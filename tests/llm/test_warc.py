@@ -68,10 +68,11 @@ def test_a_gap_names_the_failed_check(reason, damaged):
 def test_members_with_several_records_and_records_beyond_the_limit():
     member = gzip.compress(PLAIN[0] + PLAIN[1][:-9] + PLAIN[3])
     assert outcome(member) == [BLOCKS[0], BLOCKS[3], "wrong_length"]
-    assert outcome(PLAIN[2] + gzip.compress(bytes(9 << 20)) + PLAIN[3], max_record_bytes=999) == ["too_large", BLOCKS[3]]
+    bomb = gzip.compress(bytes(9 << 20))
+    assert outcome(PLAIN[2] + bomb + PLAIN[3], max_record_bytes=999) == ["too_large", BLOCKS[3]]
 
 
-def test_odd_pages_survive_the_round_trip(spark, tmp_path):
+def test_odd_pages_survive_the_round_trip(spark, many_tasks, tmp_path):
     long = "<p>é</p>" * 400_000
     pages = [(1, "http://a.example/é x\r\nInjected: 1", long), (2, None, None), (3, "", ""), (3, "", "")]
     pages += [(4, "http://a.example/WARC/1.0", long), (None, "u", long), (5, "u", "\r\n\r\nWARC/1.1\r\n")]
