@@ -162,8 +162,8 @@ class _Reader:
         suspect = outer.suspect
         if is_suspect and is_block:
             self.page.suspects.append(suspect := Suspect(outer.suspect))
-        # A phrase with such a name is cut out of its block, unless it is a link or the anchor of a heading.
-        is_hidden |= is_suspect and not is_block and name != "a" and outer.block not in HEADINGS
+        # A phrase with such a name is cut out of its block, unless it is a link, in a heading or in a listing.
+        is_hidden |= is_suspect and not is_block and name != "a" and outer.block not in (*HEADINGS, "pre")
         is_main = name == "main" or "role:main" in words
         return Place(
             name=name,

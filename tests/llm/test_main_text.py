@@ -25,6 +25,7 @@ BODY = "<h1>{}</h1><p>{}<p>{}</p><h2>{}</h2><p>{}</p><p>{}</p><p>{}</p>".format(
 LINKS = '<ul><li><a href="/">Home</a><li><a href="/a">All of the news</a></ul>'
 OTHER = f"<p>{paragraph('offer')}</p>"
 TAGS = " ".join(f"keyword{number}" for number in range(30))
+SCRAPS = [*"<>/=\"'&; x", *"<p <a </a> </p> <h1> <![ <!-- <nav> <li> <script class=ad".split()]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{OTHER}</header><nav>{LINKS}</nav><main><article>{BODY}</article>
@@ -61,7 +62,7 @@ def test_text_is_decoded_and_spaced_but_otherwise_kept():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from([*"<>/=\"'&; x", *"<p <a </a> </p> <h1> <![ <!-- <nav> <li> <script class=ad".split()])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks("<article>" + "".join(parts)))
 
