@@ -18,7 +18,7 @@ Shingle sets need three additions, none of which loses a pair:
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -35,15 +35,19 @@ from gazette.llm.words import hash_pairs
 REGION_LOAD = 1_000_000
 SET_LOAD = 500
 
-# Each pivot has three subregions, and a set of subregions is a mask of 63 bits.
+# A split draws enough pivots to halve the load that its cells may have, within these limits.
+_LEAST_ROOT_PIVOTS, _MOST_PIVOTS = 32, 252
+
+# Each pivot has three subregions. A set of subregions is a list of masks, each of which covers 21 pivots.
 _RIM, _CORE, _BALL = range(3)
-_MOST_PIVOTS = 21
+_MASK_BITS = 63
 
 # A set farther than this from all pivots is unrelated to them.
 _UNRELATED = 0.9
 _ROUNDING = 1e-9
 
-_PLACED = "region string, doc_id long, load long, split_left boolean, hosts long, visits long, rarest array<long>"
+_PLACED = """region string, doc_id long, load long, split_left boolean,
+    hosts array<long>, visits array<long>, rarest array<long>"""
 
 
 class Regions(NamedTuple):
@@ -70,17 +74,20 @@ def _finished_regions(
     sets: DataFrame, threshold: Fraction, core_radius: float, scratch: Scratch, region_load: int
 ) -> Iterator[DataFrame]:
     root = {"region": F.lit(""), "left": F.lit(True), "right": F.lit(True), "ball": F.lit(False)}
-    members = sets.select("doc_id", (F.col("n_shared") + SET_LOAD).alias("load")).withColumns(root)
-    crowded = scratch.stage(_plan_splits(members, region_load), "splits")
-    place = partial(_place, threshold, core_radius)
+    crowded = sets.withColumns(root | {"load": F.col("n_shared") + SET_LOAD})
+    if not (split := _plan_splits(crowded, region_load).first()):
+        yield crowded
+        return
+    crowded = crowded.withColumns({name: F.lit(value) for name, value in split.asDict().items()})
     while True:
-        placed = scratch.stage(_place_members(members.join(crowded, "region"), sets, place), "placed")
+        placed = scratch.stage(_place_members(crowded, sets, threshold, core_radius, scratch), "placed")
         members = scratch.stage(_subregions(_narrow_windows(placed, scratch)), "members")
-        crowded = scratch.stage(_plan_splits(members, region_load), "splits")
-        if crowded.isEmpty():
+        splits = scratch.stage(_plan_splits(members, region_load), "splits")
+        if splits.isEmpty():
             yield members
             return
-        yield members.join(crowded, "region", "left_anti")
+        yield members.join(splits, "region", "left_anti")
+        crowded = members.join(splits, "region")
 
 
 def _plan_splits(members: DataFrame, region_load: int) -> DataFrame:
@@ -90,39 +97,45 @@ def _plan_splits(members: DataFrame, region_load: int) -> DataFrame:
         loads = F.when(F.col(side), F.col("load"))
         return (F.sum(loads) * (F.count(loads) > 1).cast("long")).alias(side)
 
-    sides = members.where("not ball").groupBy("region")
-    sides = sides.agg(divisible_load("left"), divisible_load("right"), F.sum("load").alias("load")).dropna()
+    loads = [divisible_load("left"), divisible_load("right"), F.sum("load").alias("load"), F.avg("load").alias("mean")]
+    sides = members.where("not ball").groupBy("region").agg(*loads).dropna()
     heavier, is_root = F.greatest("left", "right"), F.col("region") == ""
-    n_pivots = F.when(is_root, _MOST_PIVOTS).otherwise(F.least(F.ceil(2 * heavier / region_load), F.lit(_MOST_PIVOTS)))
+    wanted = F.greatest(F.ceil(2 * heavier / region_load), F.when(is_root, _LEAST_ROOT_PIVOTS))
+    affordable = F.greatest(F.floor(region_load / F.col("mean")), F.lit(2))
     return sides.where(is_root | (heavier > region_load)).select(
         "region",
         (F.col("left") >= F.col("right")).alias("split_left"),
-        n_pivots.alias("n_pivots"),
+        F.least(wanted, affordable, F.lit(_MOST_PIVOTS)).alias("n_pivots"),
         F.ceil(F.col("load") / region_load).alias("n_chunks"),
     )
 
 
-def _place_members(members: DataFrame, sets: DataFrame, place) -> DataFrame:
+def _place_members(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, core_radius: float, scratch: Scratch
+) -> DataFrame:
     """Draw each region's pivots, and measure its members against them chunk by chunk."""
+
+    def with_shingles(rows: DataFrame, *columns: str) -> DataFrame:
+        """Members of the root still have theirs, and need no join."""
+        joined = rows if "shared" in rows.columns else rows.join(sets.select("doc_id", "size", "shared"), "doc_id")
+        return joined.select(*(F.col(name).alias(name) for name in ("region", "doc_id", "size", "shared", *columns)))
+
     members = members.withColumns(_swapped_unless_split_left(host=F.col("left"), guest=F.col("right")))
     draw = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("region", "doc_id"), "doc_id"))
     pivots = members.where("host").withColumn("draw", draw).where(F.col("draw") <= _MOST_PIVOTS)
-    shingles = sets.select("doc_id", "size", "shared")
-    pivots = (
-        pivots.where("draw <= n_pivots")
-        .join(shingles, "doc_id")
-        .select(
-            *(F.col(name).alias(name) for name in ["region", *shingles.columns]),
-            F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"),
-        )
-    )
-    chunks = members.join(shingles, "doc_id").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "n_chunks"))
+    pivots = scratch.stage(pivots.where("draw <= n_pivots").select("region", "doc_id", "n_chunks"), "pivots")
+    pivots = with_shingles(pivots, "n_chunks")
+    pivots = pivots.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks").cast("long") - 1)))
+    chunks = with_shingles(members, "load", "split_left", "host", "guest", "n_chunks")
+    chunks = chunks.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "n_chunks"))
     both = chunks.groupBy("region", "chunk").cogroup(pivots.groupBy("region", "chunk"))
-    return both.applyInArrow(lambda chunk, drawn: place(chunk, drawn), _PLACED)
+    return both.applyInArrow(lambda chunk, drawn: _place(threshold, core_radius, chunk, drawn), _PLACED)
 
 
 def _place(threshold: Fraction, core_radius: float, chunk: pa.Table, drawn: pa.Table) -> pa.Table:
     """Work out in which subregions each member is a host, and which ones its window lets it visit."""
+    if not len(chunk):
+        return pa.table({})
     members, pivots = Sets(chunk), Sets(drawn.sort_by("doc_id"))
     shared, union = members.overlaps(pivots)
     distances = 1 - shared / union
@@ -137,13 +150,14 @@ def _place(threshold: Fraction, core_radius: float, chunk: pa.Table, drawn: pa.T
     window = distances <= nearest + tolerance + 2 * radius + _ROUNDING
     near_core = window & ~in_core & (distances <= core_radius + radius + _ROUNDING)
 
-    def mask(role: str, *subregions: np.ndarray) -> np.ndarray:
-        bits = np.stack(subregions, axis=2).reshape(len(members), -1)
-        return bits @ (1 << np.arange(bits.shape[1])) * chunk[role].to_numpy()
+    def masks(role: str, *subregions: np.ndarray) -> pa.Array:
+        bits = np.stack(subregions, axis=2).reshape(len(members), -1) & chunk[role].to_numpy()[:, None]
+        bits = np.pad(bits, ((0, 0), (0, -bits.shape[1] % _MASK_BITS))).reshape(len(members), -1, _MASK_BITS)
+        return pa.array(list(bits @ (1 << np.arange(_MASK_BITS))))
 
     placed = {
-        "hosts": mask("host", home & ~in_core, home & in_core, home & in_core),
-        "visits": mask("guest", window, near_core, in_core),
+        "hosts": masks("host", home & ~in_core, home & in_core, home & in_core),
+        "visits": masks("guest", window, near_core, in_core),
         "rarest": members.rarest(threshold),
     }
     return pa.table({name: chunk[name] for name in ("region", "doc_id", "load", "split_left")} | placed)
@@ -158,25 +172,25 @@ def _break_ties(members: Sets, pivots: Sets, choices: np.ndarray, nearest: np.nd
 
 
 def _narrow_windows(placed: DataFrame, scratch: Scratch) -> DataFrame:
-    """Keep a visit only if a host there shares one of the guest's rarest shingles."""
-    shingles = placed.withColumn("shingle", F.explode("rarest"))
-    hosted = shingles.where("hosts != 0").groupBy("region", "shingle").agg(F.bit_or("hosts").alias("hosted"))
+    """One row per member and mask. A visit stays only if a host there shares one of the guest's rarest shingles."""
+    homes = placed.select("region", "rarest", F.posexplode("hosts").alias("mask_no", "bits")).where("bits != 0")
+    hosted = homes.withColumn("shingle", F.explode("rarest")).groupBy("region", "shingle", "mask_no")
     reach = (
-        shingles.where("visits != 0")
-        .join(scratch.stage(hosted, "hosted"), ["region", "shingle"])
-        .groupBy("region", "doc_id")
-        .agg(F.bit_or("hosted").alias("reach"))
+        placed.select("region", "doc_id", F.explode("rarest").alias("shingle"))
+        .join(scratch.stage(hosted.agg(F.bit_or("bits").alias("bits")), "hosted"), ["region", "shingle"])
+        .groupBy("region", "doc_id", "mask_no")
+        .agg(F.bit_or("bits").alias("reach"))
     )
-    visits = F.col("visits").bitwiseAND(F.coalesce("reach", F.lit(0)))
-    return placed.drop("rarest").join(reach, ["region", "doc_id"], "left").withColumn("visits", visits)
+    masks = {"hosts": F.get("hosts", "mask_no"), "visits": F.get("visits", "mask_no").bitwiseAND(F.col("reach"))}
+    return placed.drop("rarest").join(reach, ["region", "doc_id"]).withColumns(masks)
 
 
 def _subregions(placed: DataFrame) -> DataFrame:
-    parts = placed.withColumn("part", F.explode(F.lit(list(range(3 * _MOST_PIVOTS)))))
+    parts = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
     is_host, is_guest = F.bit_get("hosts", "part") == 1, F.bit_get("visits", "part") == 1
     sides = _swapped_unless_split_left(left=is_host, right=is_guest)
     return parts.where(is_host | is_guest).select(
-        F.concat_ws("/", "region", "part").alias("region"),
+        F.concat_ws("/", "region", F.col("mask_no") * _MASK_BITS + F.col("part")).alias("region"),
         "doc_id",
         "load",
         *(side.alias(name) for name, side in sides.items()),
