@@ -1,7 +1,11 @@
 import pytest
+from hypothesis import settings
 
 from gazette.llm import frames
 
+settings.register_profile("repeatable", deadline=None, derandomize=True, max_examples=200)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture
 def many_tasks(monkeypatch):

@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from gazette.llm import jobs
@@ -74,7 +74,6 @@ def test_empty_tables_on_either_side(spark):
     assert drop_contaminated(table(spark, []), items).isEmpty()
 
 
-@settings(deadline=None, database=None)
 @given(st.lists(st.text("ab  ", max_size=700), max_size=4), st.lists(st.text("ab ", max_size=50)), st.integers(1, 9))
 def test_any_texts_over_few_words(texts, item_texts, window):
     items = [(str(number), text) for number, text in enumerate(item_texts)]

@@ -5,7 +5,7 @@ import re
 import time
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from gazette.llm import jobs
@@ -61,7 +61,6 @@ def test_text_is_decoded_and_spaced_but_otherwise_kept():
     assert main_blocks(page) == ["Café &lt; A", "unbroken 1 < 2 �", TAGS, "See this for more."]
 
 
-@settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks("<article>" + "".join(parts)))

@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -43,7 +43,6 @@ def encoders(request):
     return TextEncoder(definition), Tokenizer.from_str(definition)
 
 
-@settings(deadline=None, database=None)
 @given(texts=st.lists(st.text() | st.text("aZЖİſµ,!'s1.é́ \t\n\v\x85") | st.sampled_from(ODD_TEXTS)))
 def test_remembered_words_give_the_ids_of_the_tokenizer(encoders, texts):
     encoder, tokenizer = encoders
@@ -51,7 +50,6 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(encoders, texts):
     assert list(map(ids_of, encoder.encode(pa.array(texts, pa.string())))) == expected
 
 
-@settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4), st.integers(0, 100))
 def test_no_choice_of_pieces_leaves_less_slack(available, room):
     chosen = least_slack(available.items(), room)

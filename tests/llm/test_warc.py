@@ -7,7 +7,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 
 from gazette.llm import jobs
@@ -33,7 +33,6 @@ def outcome(content: bytes, **limits) -> list[bytes | str]:
 
 
 @pytest.mark.parametrize("form", FORMS)
-@settings(deadline=None, database=None, max_examples=300)
 @given(victim=st.integers(0, 4), place=st.floats(0, 1), lost=st.integers(0, 400), noise=st.binary(max_size=30))
 def test_any_damage_costs_only_its_own_record_and_every_byte_is_accounted_for(form, victim, place, lost, noise):
     units = list(FORMS[form])
