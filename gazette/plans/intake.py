@@ -1,5 +1,7 @@
 """Jobs on delivered CSV files: reading, checking, typing and converting them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,9 +114,13 @@ def convert_csv_deliveries(spark: SparkSession, data_dir: Source, output_dir: st
     files = delivered_files(tables, with_models=True)
     with new_version(spark, output_folder(spark, output_dir, "converted")) as folder:
         faultless = files.restricted_to(faultless_layouts(files, store(data_violations(files), f"{folder}/violations")))
-        formats = ["csv", "parquet"]
-        write_deliveries(faultless.layouts, files.records, f"{folder}/tables", formats, csv_folder=tables.csv_folder)
-    return column_statistics(faultless).drop("longest_text")
+        write = partial(write_deliveries, faultless.layouts, files.records, csv_folder=tables.csv_folder)
+        statistics, _ = concurrently(
+            spark,
+            lambda: stage(column_statistics(faultless).drop("longest_text"), "columns"),
+            lambda: write(f"{folder}/tables", ["csv", "parquet"]),
+        )
+    return statistics
 
 
 def export_workbooks(
