@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from gazette.llm.components import connected_components, local_components
 from gazette.llm.frames import Scratch, look_up, scratch_space
-from gazette.llm.shingles import Sets, ShingledCorpus, shingle_corpus
+from gazette.llm.shingles import Sets, ShingledCorpus, least_overlap, shingle_corpus
 from gazette.llm.voronoi import REGION_LOAD, voronoi_regions
 
 
@@ -124,14 +124,13 @@ def _ball_summary(balls: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFr
 
 
 def _links(members: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The positions of the left and the right member of each link in a region, and its similarity."""
-    left, right = (np.flatnonzero(members[side].to_numpy()) for side in ("left", "right"))
+    """The positions of the left and the right member of each link in a region, and how many shingles they share."""
+    left, right = (np.flatnonzero(members[side].to_numpy()).astype(np.int32) for side in ("left", "right"))
     if not len(left) or not len(right):
-        return left[:0], right[:0], np.empty(0)
+        return left[:0], right[:0], left[:0]
     shared, union = Sets(members.take(left)).overlaps(Sets(members.take(right)))
-    linked = shared * threshold.denominator >= union * threshold.numerator
-    rows, columns = np.nonzero(linked)
-    return left.astype(np.int32)[rows], right.astype(np.int32)[columns], shared[linked] / union[linked]
+    linked = np.stack([own >= least_overlap(both, threshold) for own, both in zip(shared, union)])
+    return np.repeat(left, linked.sum(axis=1)), np.broadcast_to(right, linked.shape)[linked], shared[linked]
 
 
 def _link_summary(members: pa.Table, threshold: Fraction) -> pa.Table:
@@ -146,7 +145,8 @@ def _link_summary(members: pa.Table, threshold: Fraction) -> pa.Table:
 
 
 def _pairs(members: pa.Table, threshold: Fraction) -> pa.Table:
-    left, right, similarity = _links(members, threshold)
-    doc_ids = members["doc_id"].to_numpy()
+    left, right, shared = _links(members, threshold)
+    doc_ids, sizes = members["doc_id"].to_numpy(), members["size"].to_numpy()
+    similarity = shared / (sizes[left] + sizes[right] - shared)
     pairs = pa.table({"doc_id": doc_ids[left], "other_id": doc_ids[right], "similarity": similarity})
     return pairs.filter(doc_ids[left] < doc_ids[right])

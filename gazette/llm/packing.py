@@ -25,6 +25,9 @@ from gazette.llm.words import blocks
 # A pool is packed once it holds tokens for this many sequences.
 POOL_SEQUENCES = 2_000
 
+# How much text is tokenized at once. Each time, the remembered words are looked through again.
+ENCODED_BYTES = 6 << 20
+
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])
 _PIECES_DDL = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
@@ -141,7 +144,7 @@ def _pack_split(
 ) -> Iterator[pa.RecordBatch]:
     def sequences() -> Iterator[tuple[int, list[_Piece]]]:
         pool, encoder, end = _Pool(capacity, max_slack), None, np.array(end_id, ID_TYPE).tobytes()
-        for batch in blocks(batches, "text"):
+        for batch in blocks(batches, "text", ENCODED_BYTES):
             encoder, split = encoder or TextEncoder(definition), batch["split"][0].as_py()
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"])):
                 n_tokens = len(ids) // ID_TYPE.itemsize + 1

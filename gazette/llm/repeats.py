@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazette.llm.arrays import dense_codes, groups_of
+from gazette.llm.words import blocks
 
 # The number of hashes that one bucket or relay is meant to hold, and the most that one task sends to.
 BUCKET_HASHES = 1_000_000
@@ -65,9 +66,9 @@ class Repeats(NamedTuple):
     seen_before: np.ndarray
 
 
-# Turns a task's rows into blocks. Beside each comes a second hash of what was hashed, which picks the way
+# Turns some rows into a block. Beside it comes a second hash of what was hashed, which picks the way
 # that a question takes. If it is independent of the first, it makes false matches that much rarer.
-BlockMaker = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[Block, np.ndarray]]]
+BlockMaker = Callable[[pa.RecordBatch], tuple[Block, np.ndarray]]
 
 
 def estimate_words(docs: DataFrame) -> int:
@@ -76,11 +77,12 @@ def estimate_words(docs: DataFrame) -> int:
 
 
 def find_repeats(
-    rows: DataFrame, make_blocks: BlockMaker, n_hashes: int, finish: Callable[[Repeats], pa.Table], schema: str
+    rows: DataFrame, make_block: BlockMaker, n_hashes: int, finish: Callable[[Repeats], pa.Table], schema: str
 ) -> DataFrame:
-    """Apply ``finish`` to the repeated hashes of each block that ``make_blocks`` builds from ``rows``.
+    """Apply ``finish`` to the repeated hashes of each block that ``make_block`` builds from ``rows``.
 
-    ``rows`` needs a ``doc_id`` that is never null. ``n_hashes`` is an estimate that only sizes the buckets.
+    ``rows`` needs a ``doc_id`` that is never null, and its last column decides how many rows make a block.
+    ``n_hashes`` is an estimate that only sizes the buckets.
     Rows are sorted within their partitions and packets within their groups, so a task that is run again
     sends exactly what it sent before.
     """
@@ -90,7 +92,7 @@ def find_repeats(
     first, *further = (_Hop(fan_out, fan_out**remaining) for remaining in reversed(range(n_hops)))
 
     packets = rows.sortWithinPartitions("doc_id", *rows.columns)
-    packets = packets.mapInArrow(partial(_ask_for_blocks, make_blocks, first), _PACKET_DDL)
+    packets = packets.mapInArrow(partial(_ask_for_blocks, make_block, first), _PACKET_DDL)
     steps = [("bucket", partial(_relay_questions, hop)) for hop in further]
     steps += [("bucket", _answer), *[("asker", _relay_answers)] * len(further)]
     for key, step in steps:
@@ -130,19 +132,23 @@ class _Tally:
         self.seen_before = self.smallest_ids[self.codes] < doc_ids
 
 
-def _ask_for_blocks(make_blocks: BlockMaker, hop: _Hop, batches: Iterator) -> Iterator[pa.RecordBatch]:
+def _ask_for_blocks(make_block: BlockMaker, hop: _Hop, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    for number, batch in enumerate(blocks(batches, column=-1)):
+        yield from _ask(hop, _asker_id("block", TaskContext.get().partitionId(), number), *make_block(batch))
+
+
+def _ask(hop: _Hop, asker: int, block: Block, routes: np.ndarray) -> list[pa.RecordBatch]:
     """The first occurrence of a hash leads and asks. Later ones follow, and wait for their leader's answer."""
-    for number, (block, routes) in enumerate(make_blocks(batches)):
-        asker, codes = _asker_id("block", TaskContext.get().partitionId(), number), dense_codes(block.hashes)
-        leads = _first_occurrences(codes)
-        slots = block.slots[leads]
-        numbers = slots, np.bincount(codes), block.doc_ids[block.rows_at(slots)]
-        packets = [
-            hop.note(0, asker, _DOCUMENTS, block.doc_ids, block.tags, block.first_slots),
-            hop.note(0, asker, _FOLLOWERS, block.slots[~leads], slots[codes[~leads]]),
-            *hop.questions(0, asker, routes[leads], block.hashes[leads], *numbers),
-        ]
-        yield from _table(packets).to_batches()
+    codes = dense_codes(block.hashes)
+    leads = _first_occurrences(codes)
+    slots = block.slots[leads]
+    numbers = slots, np.bincount(codes), block.doc_ids[block.rows_at(slots)]
+    packets = [
+        hop.note(0, asker, _DOCUMENTS, block.doc_ids, block.tags, block.first_slots),
+        hop.note(0, asker, _FOLLOWERS, block.slots[~leads], slots[codes[~leads]]),
+        *hop.questions(0, asker, routes[leads], block.hashes[leads], *numbers),
+    ]
+    return _table(packets).to_batches()
 
 
 def _relay_questions(hop: _Hop, packets: pa.Table) -> pa.Table:

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from gazette.llm.arrays import dense_codes, expand_ranges, from_binaries, offsets_of, owners, portions
 from gazette.llm.frames import Scratch, right_sized
 from gazette.llm.repeats import Block, Repeats, estimate_words, find_repeats
-from gazette.llm.words import blocks, hash_windows, hash_words, split_words
+from gazette.llm.words import hash_windows, hashed_words
 
 # How many pairs, or cells of an indicator matrix, ``Sets.overlaps`` spells out at once.
-_WORK_CELLS = 1 << 21
+_WORK_CELLS = 1 << 20
 
 
 class ShingledCorpus(NamedTuple):
@@ -40,7 +40,7 @@ def shingle_corpus(docs: DataFrame, shingle_words: int, threshold: Fraction, scr
     texts = right_sized(docs, "doc_id").select(F.col("doc_id").cast("long"), "text").dropna(subset="doc_id")
     rows = find_repeats(
         texts,
-        partial(_shingle_blocks, shingle_words),
+        partial(_shingle_block, shingle_words),
         estimate_words(docs),
         partial(_set_rows, threshold),
         "doc_id long, size long, n_shared long, digest binary, shared binary",
@@ -67,7 +67,7 @@ class Sets:
 
     def rarest(self, threshold: Fraction) -> pa.Array:
         """So many of each set's rarest shingles that two similar sets have one of them in common."""
-        lengths = self.lengths - _least_overlap(self.sizes, threshold) + 1
+        lengths = self.lengths - least_overlap(self.sizes, threshold) + 1
         offsets = pa.array(offsets_of(lengths), pa.int32())
         return pa.ListArray.from_arrays(offsets, self.shingles[expand_ranges(self.starts, lengths)])
 
@@ -84,7 +84,7 @@ class Sets:
         common = 200 * n_pairs > (len(self) + 16) * (len(other) + 16)
         rare = ~common & (n_pairs > 0)
 
-        shared = np.zeros((len(self), len(other)), np.int64)
+        shared = np.zeros((len(self), len(other)), np.int32)
         _count_common(shared, mine[:, common[mine[0]]], theirs[:, common[theirs[0]]], np.cumsum(common) - 1)
         _count_rare(shared, mine[:, rare[mine[0]]], theirs[:, rare[theirs[0]]])
         _, here, there = np.intersect1d(self.doc_ids, other.doc_ids, return_indices=True)
@@ -112,28 +112,25 @@ def _count_rare(shared: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> Non
     offsets = offsets_of(np.bincount(theirs[0]))
     starts, n_holders = offsets[mine[0]], np.diff(offsets)[mine[0]]
     for part in portions(n_holders, _WORK_CELLS):
-        rows = np.repeat(mine[1][part].astype(np.int64), n_holders[part])
-        np.add.at(shared.ravel(), rows * shared.shape[1] + holders[expand_ranges(starts[part], n_holders[part])], 1)
+        cells = np.repeat(mine[1][part].astype(np.int64) * shared.shape[1], n_holders[part])
+        np.add.at(shared.ravel(), cells + holders[expand_ranges(starts[part], n_holders[part])], np.int32(1))
 
 
-def _least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """The share ``threshold`` of each size, rounded up."""
     return -(-sizes * threshold.numerator // threshold.denominator)
 
 
-def _shingle_blocks(shingle_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
-    for batch in blocks(batches, "text"):
-        words, counts = split_words(pc.ascii_lower(batch["text"]))
-        # A short text is filled up with blanks, so that its whole sequence is one shingle.
-        missing = np.where(counts > 0, np.maximum(shingle_words - counts, 0), 0)
-        hashes = np.insert(hash_words(words), np.repeat(np.cumsum(counts), missing), 0)
-        shingles, counts = hash_windows(hashes, counts + missing, shingle_words)
-        for own in np.split(shingles, np.cumsum(counts)[:-1]):
-            own.sort()
-        rows = owners(counts)
-        is_new = (np.diff(shingles, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0)
-        shingles, sizes = shingles[is_new], np.bincount(rows[is_new], minlength=len(counts))
-        doc_ids = batch["doc_id"].to_numpy()
-        yield Block(doc_ids, sizes, offsets_of(sizes)[:-1], np.arange(len(shingles)), shingles), shingles
+def _shingle_block(shingle_words: int, batch: pa.RecordBatch) -> tuple[Block, np.ndarray]:
+    hashes, counts = hashed_words(pc.ascii_lower(batch["text"]))
+    # A short text is filled up with blanks, so that its whole sequence is one shingle.
+    missing = np.where(counts > 0, np.maximum(shingle_words - counts, 0), 0)
+    hashes = np.insert(hashes, np.repeat(np.cumsum(counts), missing), 0)
+    hashes, counts = hash_windows(hashes, counts + missing, shingle_words)
+    sets = [np.sort(own) for own in np.split(hashes, np.cumsum(counts)[:-1])]
+    sets = [own[np.append(True, own[1:] != own[:-1])[: len(own)]] for own in sets]
+    hashes, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+    return Block(batch["doc_id"].to_numpy(), sizes, offsets_of(sizes)[:-1], np.arange(len(hashes)), hashes), hashes
 
 
 def _set_rows(threshold: Fraction, repeats: Repeats) -> pa.Table:
@@ -141,7 +138,7 @@ def _set_rows(threshold: Fraction, repeats: Repeats) -> pa.Table:
     n_shared = np.bincount(block.rows_at(block.slots), minlength=len(sizes))
     offsets = offsets_of(n_shared)
     digests, shared = [None] * len(sizes), [None] * len(sizes)
-    for row in np.flatnonzero((n_shared >= _least_overlap(sizes, threshold)) & (sizes > 0)):
+    for row in np.flatnonzero((n_shared >= least_overlap(sizes, threshold)) & (sizes > 0)):
         own = slice(offsets[row], offsets[row + 1])
         shared[row] = block.hashes[own][np.argsort(repeats.occurrences[own], kind="stable")].tobytes()
         # A set with shingles of its own equals no other.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gazette.llm.arrays import expand_ranges, from_binaries, merge_ranges, offsets_of, span_lists, to_binaries
 from gazette.llm.frames import Scratch, annotate, look_up, right_sized, scratch_space
 from gazette.llm.repeats import Block, Repeats, estimate_words, find_repeats
-from gazette.llm.words import SPANS, blocks, hash_pairs, hash_windows, hash_words, split_words
+from gazette.llm.words import SPANS, hash_pairs, hash_windows, hashed_words
 
 # One row per document with repeated windows: the ranges in which they start, their names, and the ranges
 # in which those start that a document with a smaller id has too.
@@ -77,27 +77,24 @@ def repeated_windows(texts: DataFrame, window: int, scratch: Scratch) -> Iterato
         length += step
 
 
-def _all_windows(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
-    for batch in blocks(batches, "text"):
-        words, counts = split_words(batch["text"])
-        names, windows = hash_windows(hash_words(words), counts, length)
-        first_slots = offsets_of(windows + 1)[:-1]
-        yield _block(batch, first_slots, expand_ranges(first_slots, windows), names), names
+def _all_windows(length: int, batch: pa.RecordBatch) -> tuple[Block, np.ndarray]:
+    names, windows = hash_windows(*hashed_words(batch["text"]), length)
+    first_slots = offsets_of(windows + 1)[:-1]
+    return _block(batch, first_slots, expand_ranges(first_slots, windows), names), names
 
 
-def _doubled_windows(step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Block, np.ndarray]]:
+def _doubled_windows(step: int, batch: pa.RecordBatch) -> tuple[Block, np.ndarray]:
     """Join each surviving window with the survivor that starts ``step`` words later, if there is one."""
-    for batch in blocks(batches, "names"):
-        ranges, counts = batch["starts"].flatten(), batch["starts"].value_lengths().to_numpy()
-        starts, stops = ranges.field("start").to_numpy(), ranges.field("stop").to_numpy()
-        # Documents lie more than a step apart, so that no window finds its other half in the next one.
-        first_slots = offsets_of(stops[np.cumsum(counts) - 1] + step)[:-1]
-        slots = expand_ranges(starts + np.repeat(first_slots, counts), stops - starts)
-        partners = np.minimum(np.searchsorted(slots, slots + step), len(slots) - 1)
-        extends = slots[partners] == slots + step
-        names, _ = from_binaries(batch["names"])
-        left, right = names[extends], names[partners[extends]]
-        yield _block(batch, first_slots, slots[extends], hash_pairs(left, right)), hash_pairs(right, ~left)
+    ranges, counts = batch["starts"].flatten(), batch["starts"].value_lengths().to_numpy()
+    starts, stops = ranges.field("start").to_numpy(), ranges.field("stop").to_numpy()
+    # Documents lie more than a step apart, so that no window finds its other half in the next one.
+    first_slots = offsets_of(stops[np.cumsum(counts) - 1] + step)[:-1]
+    slots = expand_ranges(starts + np.repeat(first_slots, counts), stops - starts)
+    partners = np.minimum(np.searchsorted(slots, slots + step), len(slots) - 1)
+    extends = slots[partners] == slots + step
+    names, _ = from_binaries(batch["names"])
+    left, right = names[extends], names[partners[extends]]
+    return _block(batch, first_slots, slots[extends], hash_pairs(left, right)), hash_pairs(right, ~left)
 
 
 def _block(batch: pa.RecordBatch, first_slots: np.ndarray, slots: np.ndarray, names: np.ndarray) -> Block:

@@ -9,8 +9,8 @@ import xxhash
 
 from gazette.llm.arrays import expand_ranges, offsets_of, portions
 
-# How much text a task works on at once. The arrays made from it are about ten times as large.
-BLOCK_BYTES = 6 << 20
+# How much text a task works on at once. The arrays made from it are about thirty times as large.
+BLOCK_BYTES = 4 << 20
 
 # A list of half-open ranges of words, counted from 0.
 SPANS = "array<struct<start: long, stop: long>>"
@@ -28,7 +28,7 @@ def strings(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts.fill_null("").cast(pa.large_binary()))
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(batches: Iterable[pa.RecordBatch], column: str | int, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``limit`` bytes in each; a longer value stays whole."""
     for batch in batches:
         for rows in portions(byte_lengths(batch[column]), limit):
@@ -46,12 +46,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), np.diff(offsets_of(is_word)[offsets_of(counts)])
 
 
-def hash_words(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word. Only the distinct words pass through Python."""
-    encoded = pc.dictionary_encode(words)
-    distinct = encoded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``split_words`` with a 64-bit hash for each word. Only the distinct words pass through Python."""
+    words, counts = split_words(texts)
+    words = pc.dictionary_encode(words)
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.view(np.int64)[encoded.indices.to_numpy()]
+    return hashes.view(np.int64)[words.indices.to_numpy()], counts
 
 
 def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
