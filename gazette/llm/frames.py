@@ -13,6 +13,9 @@ from gazette.workspace import shared_folder, stage, store
 # Below this much stored input, a task of its own is not worth starting.
 LEAST_TASK_BYTES = 1 << 20
 
+# The largest table of findings that is broadcast, measured uncompressed.
+LOOKUP_BYTES = 16 << 20
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -78,8 +81,11 @@ def annotate(rows: DataFrame, result: Column) -> DataFrame:
 def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
     """Add to each row the row of ``table`` whose columns equal ``keys``, as one struct, or null.
 
-    Returns the rows and the struct's name, which clashes with none of their columns.
+    Returns the rows and the struct's name, which clashes with none of their columns. The table is measured
+    first and should be staged. Up to ``LOOKUP_BYTES`` it is broadcast, and the rows stay where they are.
     """
     name = unused_name(rows)
+    if (table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= LOOKUP_BYTES:
+        table = F.broadcast(table)
     matches = [value == F.col(name)[column] for column, value in keys.items()]
     return rows.join(table.select(F.struct("*").alias(name)), matches, "left"), name

@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from gazette.llm import jobs, repeats
+from gazette.llm import frames, jobs, repeats
 from gazette.llm.substrings import remove_repeated_passages
 from tests.llm.made_up import edited, fresh_words, table
 from tests.support.compare import assert_same_rows, read_table, rows_of, values_of
@@ -77,7 +77,9 @@ def test_the_same_words_go_as_by_brute_force_with_and_without_relays(spark, many
     assert {"starts", "length", "text_key", "_added_0"} <= set(result.columns)
 
 
-def test_white_space_stays_and_very_long_texts_count_to_their_end(spark):
+def test_white_space_stays_and_very_long_texts_count_to_their_end(spark, monkeypatch, spark_conf):
+    monkeypatch.setattr(frames, "LOOKUP_BYTES", -1)
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     long = " ".join(fresh_words(random.Random(2), 600_000))
     docs = [(1, f"{long} a b c"), (2, " x\n\na b  c\ny\tz a b c \n"), (3, None), (4, " left\talone ")]
     result = remove_repeated_passages(table(spark, docs, splits=1), window=3)
