@@ -186,7 +186,9 @@ def _narrow_windows(placed: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _subregions(placed: DataFrame) -> DataFrame:
-    parts = placed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
+    entered = F.col("hosts").bitwiseOR(F.col("visits"))
+    numbers = F.filter(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.bit_get(entered, bit) == 1)
+    parts = placed.withColumn("part", F.explode_outer(numbers))
     is_host, is_guest = F.bit_get("hosts", "part") == 1, F.bit_get("visits", "part") == 1
     sides = _swapped_unless_split_left(left=is_host, right=is_guest)
     return parts.where(is_host | is_guest).select(
