@@ -142,17 +142,17 @@ def _features(text: str) -> Iterator[np.ndarray]:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The texts with the lowest lots. The last lot is found from the ids, so that other texts are not shuffled."""
-    rows = labelled.where(F.isnotnull("lang"))
-    rows = rows.select(F.col("lang").cast("string"), F.xxhash64("doc_id").alias("lot"), "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    drawn = rows.select("lang", "lot", place.alias("place")).where(F.col("place") <= per_language)
-    last_lots = drawn.groupBy("lang").agg(F.max("lot")).limit(MOST_LANGUAGES + 1).collect()
-    if len(last_lots) > MOST_LANGUAGES:
+    """The texts with the lowest lots. Languages are counted first, so that hardly more than these are shuffled."""
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    rows = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), lot.alias("lot"), "text")
+    if len(sizes := rows.groupBy("lang").count().take(MOST_LANGUAGES + 1)) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values.")
-    last_lot = F.create_map(*(F.lit(value) for pair in last_lots for value in pair)).cast("map<string, long>")
-    chosen = rows.where((F.col("lot") <= last_lot[F.col("lang")]) & F.col("text").rlike(_LETTER))
-    return chosen.groupBy("lang", "lot").agg(F.max("text").alias("text")).drop("lot")
+    shares = (F.lit(value) for language, size in sizes for value in (language, (1.2 * per_language + 20) / size))
+    share = F.create_map(*shares).cast("map<string, double>")[F.col("lang")]
+    drawn = rows.where((F.col("lot") <= share) & F.col("text").rlike(_LETTER)).groupBy("lang", "lot")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
+    ranked = drawn.agg(F.max("text").alias("text")).withColumn("place", place)
+    return ranked.where(F.col("place") <= per_language).repartition("lot").select("lang", "text")
 
 
 def _sums_by_language(sample: DataFrame, measure, width: int) -> dict[str, np.ndarray]:
