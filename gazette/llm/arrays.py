@@ -49,9 +49,16 @@ def groups_of(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(labels[positions[0]]), positions
 
 
+def dictionary_encode(values: pa.Array) -> pa.DictionaryArray:
+    """Encode, and hand the hash table's memory back. Arrow would keep it, out of reach for NumPy."""
+    encoded = pc.dictionary_encode(values)
+    pa.default_memory_pool().release_unused()
+    return encoded
+
+
 def dense_codes(values: np.ndarray) -> np.ndarray:
     """Number the distinct values from 0 in order of first appearance."""
-    return pc.dictionary_encode(pa.array(values)).indices.to_numpy()
+    return dictionary_encode(pa.array(values)).indices.to_numpy()
 
 
 def to_binaries(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

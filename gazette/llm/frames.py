@@ -16,6 +16,7 @@ LEAST_TASK_BYTES = 1 << 20
 # The largest table of findings that is broadcast, measured uncompressed.
 LOOKUP_BYTES = 16 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -56,7 +57,13 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
 
 
 def right_sized(rows: DataFrame, key: str) -> DataFrame:
-    """Unite tiny splits, and deal out a scan that has too few for the cores. A large scan is left alone."""
+    """Unite tiny splits, and deal out a scan that has too few for the cores. A large scan is left alone.
+
+    Rows then reach Python in small batches, unless the session's owner has set their size. With Spark's
+    default, a batch of whole texts takes far more memory on both sides than the work on it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
     stored_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     worthwhile = max(1, stored_bytes // LEAST_TASK_BYTES)
     wanted = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)

@@ -26,8 +26,8 @@ from gazette.llm.arrays import dense_codes, groups_of
 from gazette.llm.words import blocks
 
 # The number of hashes that one bucket or relay is meant to hold, and the most that one task sends to.
-BUCKET_HASHES = 1_000_000
-MAX_FAN_OUT = 8_192
+BUCKET_HASHES = 750_000
+MAX_FAN_OUT = 4_096
 
 # Bytes of prose per word, on the low side.
 _BYTES_PER_WORD = 6

@@ -9,14 +9,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from gazette.llm.arrays import offsets_of, to_binaries
+from gazette.llm.arrays import dictionary_encode, offsets_of, to_binaries
 from gazette.llm.words import split_words, strings
 
 # Ids travel as little-endian unsigned 32-bit integers in one binary value.
 ID_TYPE = np.dtype("<u4")
 
 # How many bytes of words and their ids a task remembers. Frequent words turn up early, so the first ones are kept.
-MEMORY_BYTES = 32 << 20
+MEMORY_BYTES = 24 << 20
 
 # A plain word has Latin or Cyrillic letters, and perhaps punctuation after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x131, 0x180), *range(0x400, 0x460)])))
@@ -48,7 +48,7 @@ class TextEncoder:
             return _packed(map(self._ids, strings(texts))).to_pylist()
         words, counts = split_words(texts)
         n_known = len(self._known_words)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._known_words, words.cast(pa.string())]))
+        numbered = dictionary_encode(pa.concat_arrays([self._known_words, words.cast(pa.string())]))
         ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
         if numbered.dictionary.nbytes + ids.nbytes <= MEMORY_BYTES:
             self._known_words, self._known_ids = numbered.dictionary, ids

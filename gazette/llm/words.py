@@ -7,10 +7,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from gazette.llm.arrays import expand_ranges, offsets_of, portions
+from gazette.llm.arrays import dictionary_encode, expand_ranges, offsets_of, portions
 
 # How much text a task works on at once. The arrays made from it are about thirty times as large.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 3 << 20
+
+# What a row counts for beside its text, so that empty ones do not gather without bound.
+_ROW_BYTES = 32
 
 # A list of half-open ranges of words, counted from 0.
 SPANS = "array<struct<start: long, stop: long>>"
@@ -29,10 +32,14 @@ def strings(texts: pa.Array) -> Iterator[str]:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str | int, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that ``column`` holds at most ``limit`` bytes in each; a longer value stays whole."""
-    for batch in batches:
-        for rows in portions(byte_lengths(batch[column]), limit):
-            yield batch[rows]
+    """Regroup batches so that ``column`` holds up to ``limit`` bytes in each; a longer value stays whole."""
+    rest = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*rest, batch])
+        *full, last = (batch[rows] for rows in portions(byte_lengths(batch[column]) + _ROW_BYTES, limit))
+        yield from full
+        rest = [last]
+    yield from rest
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -49,7 +56,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``split_words`` with a 64-bit hash for each word. Only the distinct words pass through Python."""
     words, counts = split_words(texts)
-    words = pc.dictionary_encode(words)
+    words = dictionary_encode(words)
     distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
     return hashes.view(np.int64)[words.indices.to_numpy()], counts
