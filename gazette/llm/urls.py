@@ -1,6 +1,7 @@
 """Judge URLs by hand-written rules, and where none fits, by association rules mined from labelled pages."""
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -54,26 +55,26 @@ def mine_block_rules(
     """Find token combinations that mark unwanted pages, from rows of ``url`` and the boolean ``unwanted``.
 
     FP-growth finds the combinations in at least ``min_support`` of the unwanted rows and ``min_count`` of
-    them. Its output doubles with each token of a frequent URL, so a URL proposes combinations of only its
-    ``basket_tokens`` most telling tokens. Support and confidence are then counted on all tokens of all rows.
-    A rule stays if ``min_confidence`` of its rows are unwanted and no shorter rule makes it redundant.
+    them. Support and confidence are then counted on all rows. A rule stays if ``min_confidence`` of its rows
+    are unwanted and no shorter rule makes it redundant. Every such rule of up to ``max_rule_tokens`` is found:
+    ``basket_tokens`` only says above how many tokens a URL is mined as several overlapping baskets.
 
     Returns ``tokens``, their rarest as ``anchor``, ``support`` (unwanted rows) and ``confidence``. Rows with
     a null in either column are ignored, repeated rows count each time, and no unwanted row gives no rule.
     """
     with scratch_space(labelled.sparkSession) as scratch:
-        examples = labelled.select("url", "unwanted").dropna()
-        examples = examples.select(url_tokens(F.col("url")).alias("url_tokens"), "unwanted")
-        examples = scratch.stage(examples.withColumn("example", F.monotonically_increasing_id()), "examples")
-        least = max(min_count, min_support * examples.where("unwanted").count(), 1)
-        occurrences = examples.select("example", "unwanted", F.explode("url_tokens").alias("token"))
-        frequent = _scored(occurrences, "token").where(F.col("support") >= least)
-        frequent = scratch.stage(frequent, "tokens")
-        baskets = scratch.stage(_baskets(occurrences.where("unwanted"), frequent, basket_tokens), "baskets")
-        candidates = scratch.stage(_anchored(_itemsets(baskets, least, max_rule_tokens), frequent), "candidates")
+        examples = scratch.stage(_examples(labelled), "examples")
+        least = ceil(max(min_count, min_support * (examples.agg(F.sum("support")).first()[0] or 0), 1))
+        occurrences = examples.select("example", "n_rows", "support", F.explode("url_tokens").alias("token"))
+        frequent = scratch.stage(_scored(occurrences, "token").where(F.col("support") >= least), "tokens")
+        # A token that is a rule by itself makes all its combinations redundant.
+        is_sure = F.col("confidence") >= min_confidence
+        combinable = occurrences.where("support > 0").join(frequent.where(~is_sure), "token", "left_semi")
+        baskets = scratch.stage(_baskets(combinable, least, basket_tokens, max_rule_tokens), "baskets")
+        itemsets = _itemsets(baskets, least, max_rule_tokens).union(frequent.where(is_sure).select(F.array("token")))
+        candidates = scratch.stage(_anchored(itemsets, frequent), "candidates")
         rules = _scored(_matches(examples, candidates), "tokens", "anchor").drop("n_rows")
-        rules = rules.where((F.col("support") >= least) & (F.col("confidence") >= min_confidence))
-        rules = scratch.stage(rules, "rules")
+        rules = scratch.stage(rules.where((F.col("support") >= least) & is_sure), "rules")
         implied = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules).where("tokens != url_tokens")
         redundant = implied.select(F.col("url_tokens").alias("tokens"))
         return scratch.keep(rules.join(redundant, "tokens", "left_anti"), "url-rules")
@@ -110,18 +111,40 @@ def _longest_fitting(site_rules: Sequence[SiteRule], host: Column, path: Column)
     return F.coalesce(*map(outcome, in_order), F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
+def _examples(labelled: DataFrame) -> DataFrame:
+    """One numbered row per set of ``url_tokens``, so that a frequent URL costs no more than a rare one."""
+    rows = labelled.select("url", "unwanted").dropna()
+    alike = rows.select(F.sort_array(url_tokens(F.col("url"))).alias("url_tokens"), "unwanted").groupBy("url_tokens")
+    counted = alike.agg(F.count("*").alias("n_rows"), F.count_if("unwanted").alias("support"))
+    return counted.withColumn("example", F.monotonically_increasing_id())
+
+
 def _scored(rows: DataFrame, *keys: str) -> DataFrame:
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.count_if("unwanted").alias("support"))
+    counts = rows.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), F.sum("support").alias("support"))
     return counts.withColumn("confidence", F.col("support") / F.col("n_rows"))
 
 
-def _baskets(occurrences: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
-    telling_first = F.sort_array(F.collect_list(F.struct("confidence", "support", "token")), asc=False)
-    baskets = occurrences.join(frequent, "token").groupBy("example")
-    return baskets.agg(F.slice(telling_first["token"], 1, size).alias("items")).select("items")
+def _baskets(occurrences: DataFrame, least: int, size: int, max_rule_tokens: int) -> DataFrame:
+    """Small baskets in which each combination that ``least`` unwanted rows share occurs at least as often.
 
-
-def _itemsets(baskets: DataFrame, least: float, max_size: int) -> DataFrame:
+    FP-growth's output doubles with each token of a frequent basket. So a list of more than ``size`` tokens is
+    cut into groups, and each choice of ``max_rule_tokens`` groups is a basket: any rule lies within one of them.
+    """
+    baskets = occurrences.groupBy("example", "support").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    group_size = F.when(F.size("tokens") <= size, size).otherwise(max(1, size // max_rule_tokens))
+    n_groups = F.greatest(F.ceil(F.size("tokens") / group_size).cast("int"), F.lit(max_rule_tokens))
+    last, chosen = F.lit(-1), []
+    for still_to_choose in range(max_rule_tokens, 0, -1):
+        name = f"group_{still_to_choose}"
+        baskets = baskets.withColumn(name, F.explode(F.sequence(last + 1, n_groups - still_to_choose)))
+        last = F.col(name)
+        chosen.append(F.slice("tokens", last * group_size + 1, group_size))
+    # Repeated ``least`` times, a basket makes all its combinations frequent, and more copies change nothing.
+    copies = F.least("support", F.lit(least)).cast("int")
+    return baskets.select(F.concat(*chosen).alias("items"), F.explode(F.sequence(F.lit(1), copies))).select("items")
+
+
+def _itemsets(baskets: DataFrame, least: int, max_size: int) -> DataFrame:
     if (n_baskets := baskets.count()) < least:
         return baskets.limit(0).toDF("tokens")
     cores = baskets.sparkSession.sparkContext.defaultParallelism

@@ -51,16 +51,31 @@ def rules(spark):
     return mine_block_rules(table(spark, rows, LABELLED, clashing="tokens support example"))
 
 
-def test_mined_rules_are_the_minimal_confident_combinations(rules):
+def minimal_rules(rows: list[tuple[str, bool]], max_tokens: int = 3) -> list[tuple[list[str], int]]:
     total, unwanted = Counter(), Counter()
-    for url, label in NOISY:
-        found = [tokens for size in (1, 2, 3) for tokens in combinations(sorted(tokens_of(url)), size)]
+    for url, label in rows:
+        found = [tokens for size in range(max_tokens) for tokens in combinations(sorted(tokens_of(url)), size + 1)]
         total.update(found)
         unwanted.update(found * label)
-    sure = [tokens for tokens, count in unwanted.items() if count >= max(10, 0.8 * total[tokens])]
-    minimal = [(list(own), unwanted[own]) for own in sure if not any(set(other) < set(own) for other in sure)]
-    assert values_of(rules, "tokens", "support") == sorted(minimal)
-    assert [tokens for tokens, _ in sorted(minimal)] == [["host:casino"], ["host:shop", "path:pills"]]
+    sure = {tokens for tokens, count in unwanted.items() if count >= 10 and count / total[tokens] >= 0.8}
+    minimal = (own for own in sure if all(sure.isdisjoint(combinations(own, size)) for size in range(len(own))))
+    return sorted((list(own), unwanted[own]) for own in minimal)
+
+
+def test_mined_rules_are_the_minimal_confident_combinations(rules):
+    assert values_of(rules, "tokens", "support") == minimal_rules(NOISY)
+    assert [tokens for tokens, _ in minimal_rules(NOISY)] == [["host:casino"], ["host:shop", "path:pills"]]
+
+
+@pytest.mark.parametrize("max_rule_tokens, basket_tokens", [(3, 10), (2, 1)])
+def test_long_urls_lose_no_rule(spark, max_rule_tokens, basket_tokens):
+    dice, words = random.Random(20), [letter * 2 for letter in "abcdefghijklmnopqrstuvwxyz"]
+    paths = [set(dice.sample(words, dice.randint(1, 20))) for _ in range(300)]
+    rows = [(f"http://a.example/{'/'.join(own)}", own >= {"aa", "mm", "zz"} or own >= {"cc", "ww"}) for own in paths]
+    mined = mine_block_rules(table(spark, rows, LABELLED), max_rule_tokens=max_rule_tokens, basket_tokens=basket_tokens)
+    expected = minimal_rules(rows, max_rule_tokens)
+    assert max(len(tokens) for tokens, _ in expected) == max_rule_tokens
+    assert values_of(mined, "tokens", "support") == expected
 
 
 @pytest.mark.parametrize("broadcast_bytes", [urls.BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
@@ -93,7 +108,7 @@ def test_the_longest_site_rule_goes_before_mined_ones(spark, rules):
 def test_a_frequent_url_with_many_tokens_does_not_blow_up_the_mining(spark):
     url = "http://a.example/" + "/".join("x" * size for size in range(1, 60))
     mined = mine_block_rules(table(spark, [(url, True), ("http://a.example/", False)] * 50, LABELLED))
-    assert [len(tokens) for (tokens,) in values_of(mined, "tokens")] == [1] * 10
+    assert [len(tokens) for (tokens,) in values_of(mined, "tokens")] == [1] * 59
 
 
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
