@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gazette.llm.frames import scratch_space
 from gazette.operators.skew import largest_group, numbered, running_sums
 
-# One rendered row holds the turns whose numbers lie in one range of this length.
+# The most turns in one rendered row.
 TURNS_PER_PART = 4_096
 
 _ORDER = ["turn", "role", "content_high", "content_low"]
@@ -55,8 +55,8 @@ def render_conversations(
     """Give ``conv_id, part, n_turns``, the rendered ``text``, and ``trained_spans`` for the loss mask.
 
     The spans are half-open ranges of code points: each text of the trained role with the marker that ends it.
-    A null text is rendered empty. So that no row grows without bound, turns numbered ``turns_per_part`` or
-    higher go into further rows, whose texts follow each other in the order of ``part``.
+    A null text is rendered empty. So that no row grows without bound, each holds at most ``turns_per_part``
+    turns, however they are numbered. The texts of a conversation follow each other in the order of ``part``.
     """
     return _render(_in_parts(turns, turns_per_part), template)
 
@@ -64,7 +64,7 @@ def render_conversations(
 def collapse_and_render(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Render the maximal conversations. Texts are shuffled once, by conversation and part."""
+    """Render the maximal conversations. Texts are shuffled once, or twice in conversations of several parts."""
     parts = _in_parts(turns, turns_per_part)
     kept = parts.select("conv_id", "part").distinct().join(maximal_conversations(turns), "conv_id", "left_semi")
     return _render(parts.join(kept, ["conv_id", "part"], "left_semi"), template)
@@ -94,14 +94,26 @@ def _rolling_hashes(hashed: DataFrame) -> DataFrame:
 
 
 def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part)
-    return turns.select("conv_id", "turn", "role", "text", part.alias("part"))
+    """Add each turn's hashes and ``part``. Only long conversations are numbered for it, and without their texts."""
+    rows = _with_content_hashes(turns.select("conv_id", "turn", "role", "text"))
+    key, first_part = F.struct("conv_id", *_ORDER), F.lit(0).cast("long")
+    with scratch_space(turns.sparkSession) as scratch:
+        sizes = rows.groupBy("conv_id").count()
+        long = scratch.keep(sizes.where(F.col("count") > turns_per_part), "long-conversations")
+        if not (longest := long.agg(F.max("count")).first()[0]):
+            return rows.withColumn("part", first_part)
+        in_long = rows.join(long, "conv_id", "left_semi")
+        hashed = scratch.stage(in_long.select("conv_id", *_ORDER).distinct(), "turns")
+        places = numbered(hashed, ["conv_id"], _ORDER, "place", longest)
+        parts = places.select(key.alias("key"), F.floor((F.col("place") - 1) / turns_per_part).alias("part"))
+        in_parts = in_long.withColumn("key", key).join(scratch.keep(parts, "turn-parts"), "key").drop("key")
+    return rows.join(long, "conv_id", "left_anti").withColumn("part", first_part).unionByName(in_parts)
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     in_order = Window.partitionBy("conv_id", "part").orderBy(*_ORDER)
     is_repeat = F.struct(*_ORDER).eqNullSafe(F.lag(F.struct(*_ORDER)).over(in_order))
-    turns = _with_content_hashes(parts).withColumn("is_repeat", is_repeat).where("not is_repeat")
+    turns = parts.withColumn("is_repeat", is_repeat).where("not is_repeat")
 
     role = F.coalesce("role", F.lit(template.unknown_role))
     body = F.concat(F.coalesce("text", F.lit("")), F.lit(template.after_text))

@@ -70,6 +70,23 @@ def test_a_long_conversation_is_rendered_in_parts_without_python(spark):
     assert "Python" not in parts._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("task_rows", [skew.TASK_ROWS, 3], ids=["in one task", "in slices"])
+def test_parts_are_full_and_bounded_however_turns_are_numbered(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(skew, "TASK_ROWS", task_rows)
+    numberings = [[None] * 10, [7] * 10, range(-10, 0), range(0, 10**10, 10**9), [0, 10**9]]
+    turns = [
+        (conv_id, turn, None, f"{conv_id}.{place}")
+        for conv_id, numbers in enumerate(numberings)
+        for place, turn in enumerate(numbers)
+    ]
+    rows = table(spark, turns * 2, TURNS, clashing="key place count")
+    parts = values_of(collapse_and_render(rows, turns_per_part=4), "conv_id", "part", "n_turns", "text")
+    sizes = [(conv_id, part, size) for conv_id in range(4) for part, size in enumerate([4, 4, 2])]
+    assert [part[:3] for part in parts] == [*sizes, (4, 0, 2)]
+    joined = [(conv_id, "".join(part[3] for part in parts if part[0] == conv_id)) for conv_id in range(5)]
+    assert joined == values_of(render_conversations(rows), "conv_id", "text")
+
+
 def test_an_empty_log_has_no_conversations(spark):
     assert collapse_and_render(table(spark, [], TURNS)).isEmpty()
 
