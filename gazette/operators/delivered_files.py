@@ -15,8 +15,8 @@ from gazette.functions.text import or_empty, unless_empty
 from gazette.functions.values import convert
 from gazette.operators import cells
 from gazette.operators.headers import check_headers, is_header, lay_out_columns
-from gazette.operators.skew import DeliveryLookup, spread
-from gazette.workspace import stage
+from gazette.operators.skew import DeliveryLookup, spread, total_bytes
+from gazette.workspace import observed, stage
 
 RECORD_KEY = ["delivery_id", "record_no"]
 KEY_VALUE = ["delivery_id", "key_no", "key_value"]
@@ -72,7 +72,9 @@ class DeliveredFiles:
 
     def __init__(self, records: DataFrame, layouts: DataFrame):
         self.records = records
-        self.layouts = stage(layouts, "layouts")
+        needed = [name for name in ("delivery_id", "topic", "columns", "keys") if name in layouts.columns]
+        self.layouts, size = observed(stage, layouts, "layouts", total_bytes(layouts.select(needed).schema))
+        self._lookup = DeliveryLookup(self.layouts.select(needed), size)
 
     @classmethod
     def under(cls, contracts: DataFrame, records: DataFrame) -> "DeliveredFiles":
@@ -83,11 +85,6 @@ class DeliveredFiles:
         """The same records with a selection of the layouts, so that other files are not even split."""
         return DeliveredFiles(self.records, layouts)
 
-    @cached_property
-    def _lookup(self) -> DeliveryLookup:
-        needed = [name for name in ("delivery_id", "topic", "columns", "keys") if name in self.layouts.columns]
-        return DeliveryLookup(self.layouts.select(*needed))
-
     @cached_property
     def _data_records(self) -> DataFrame:
         return spread(self.records).where(~is_header())

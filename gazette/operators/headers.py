@@ -7,7 +7,6 @@ from gazette.functions.csv_fields import split_escaped, split_record, without_by
 from gazette.functions.rules import each_fault, first_broken, first_with, is_true
 from gazette.functions.text import first_repeat, is_blank, unless_blank
 from gazette.operators.skew import DeliveryLookup, spread
-from gazette.workspace import stage
 
 HEADER_RECORD = 0
 
@@ -40,7 +39,7 @@ def scan_records(records: DataFrame) -> DataFrame:
         },
         otherwise="ok",
     )
-    joined = DeliveryLookup(stage(widths, "widths")).join(spread(records), how="left")
+    joined = DeliveryLookup.staged(widths, "widths").join(spread(records), how="left")
     split = joined.withColumn("fields", split_escaped(record_content()))
     return split.select("delivery_id", "record_no", status.alias("status"), "fields")
 

@@ -8,7 +8,6 @@ from gazette.operators.headers import is_header, record_content
 from gazette.operators.requests import SUBMISSION_ORDER
 from gazette.operators.skew import DeliveryLookup, spread, successions
 from gazette.schemas import RESOURCE_KEY
-from gazette.workspace import stage
 
 
 def diff_redeliveries(requests: DataFrame, records: DataFrame) -> DataFrame:
@@ -19,7 +18,7 @@ def diff_redeliveries(requests: DataFrame, records: DataFrame) -> DataFrame:
     """
     pairs = successions(requests.where("has_data"), RESOURCE_KEY, SUBMISSION_ORDER, "delivery_id", "previous_id")
     successors = pairs.select(F.col("previous_id").alias("delivery_id"), F.col("delivery_id").alias("next_id"))
-    neighbours = DeliveryLookup(stage(pairs.join(successors, "delivery_id", "full"), "neighbours"))
+    neighbours = DeliveryLookup.staged(pairs.join(successors, "delivery_id", "full"), "neighbours")
 
     new, old, header = F.col("new"), F.col("old"), F.col("is_header")
     frequencies = (

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from gazette.workspace import stage
+from gazette.workspace import observed, stage
 
 # The largest table that is broadcast, measured uncompressed.
 BROADCAST_BYTES = 64 << 20
@@ -13,6 +14,9 @@ BROADCAST_BYTES = 64 << 20
 # The most rows of one key that a join or a window hands to a single task.
 TASK_ROWS = 100_000
 
+# What any value is taken to need in memory beside its content: a slot, and padding or a header.
+_VALUE_BYTES = 16
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; a wide scan is not shuffled."""
@@ -20,21 +24,55 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
+def total_bytes(schema: StructType) -> Column:
+    """An aggregate: about how much memory the columns of ``schema`` take uncompressed."""
+    return F.coalesce(F.sum(sum(_value_bytes(F.col(field.name), field.dataType) for field in schema)), F.lit(0))
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    fixed = F.lit(_VALUE_BYTES).cast("long")
+    match data_type:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case ArrayType(elementType=item_type):
+            content = F.aggregate(value, fixed, lambda total, item: total + _value_bytes(item, item_type))
+        case MapType(keyType=key_type, valueType=value_type):
+            entry = StructType().add("key", key_type).add("value", value_type)
+            content = _value_bytes(F.map_entries(value), ArrayType(entry))
+        case StructType():
+            content = sum(_value_bytes(value[field.name], field.dataType) for field in data_type)
+        case _:
+            return fixed
+    return F.coalesce(fixed + content, fixed)
+
+
 class DeliveryLookup:
     """A table with one row per delivery, measured for joining to the delivered records.
 
     Up to ``broadcast_bytes`` of uncompressed content it is broadcast, and the records stay where they
     are. Beyond that, records meet it in blocks of consecutive record numbers, so that a delivery of
     any size is shared among tasks and only large deliveries have their row repeated.
-    The table is read more than once and should be staged.
+    The table is read more than once and should be staged. It is measured here, unless its ``size`` is known.
     """
 
-    def __init__(self, table: DataFrame, broadcast_bytes: int | None = None, block_rows: int | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        size: int | None = None,
+        *,
+        broadcast_bytes: int | None = None,
+        block_rows: int | None = None,
+    ):
         self.table = table
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self._is_small = (size or 0) <= (broadcast_bytes or BROADCAST_BYTES)
+        self.size = table.agg(total_bytes(table.schema)).first()[0] if size is None else size
+        self._is_small = self.size <= (broadcast_bytes or BROADCAST_BYTES)
         self._block_rows = block_rows or TASK_ROWS
 
+    @classmethod
+    def staged(cls, table: DataFrame, purpose: str) -> "DeliveryLookup":
+        """Stage the table, and measure it while it is written."""
+        return cls(*observed(stage, table, purpose, total_bytes(table.schema)))
+
     def join(self, records: DataFrame, only: Column | None = None, how: str = "inner") -> DataFrame:
         """Add the table's columns to the records of its deliveries, or of those that meet ``only``."""
         table = self.table if only is None else self.table.where(only)

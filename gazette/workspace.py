@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gazette.files import Folder
 
@@ -59,6 +59,15 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def observed(write: Callable[[DataFrame, str], DataFrame], rows: DataFrame, name: str, *figures: Column) -> tuple:
+    """The result of ``write(rows, name)``, followed by aggregates that are taken on the way, without a second pass."""
+    observation = Observation()
+    names = [f"figure_{number}" for number in range(len(figures))]
+    stored = write(rows.observe(observation, *(figure.alias(own) for figure, own in zip(figures, names))), name)
+    values = observation.get
+    return stored, *(values[own] for own in names)
+
+
 @contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
     """Stage into a new folder that is removed when the block ends.

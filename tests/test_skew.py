@@ -85,6 +85,19 @@ def test_a_lookup_beyond_the_limit_is_joined_in_blocks(spark, rows):
     assert len(values_of(hot.distinct())) > 4
 
 
+def test_a_lookup_is_measured_uncompressed_while_it_is_staged(spark, monkeypatch):
+    text = F.when(F.col("id") > 0, F.lit("ä" * 500))
+    columns = F.array_repeat(F.struct(text.alias("name"), F.create_map(F.lit("note"), text).alias("notes")), 10)
+    table = spark.range(101).select(F.col("id").alias("delivery_id"), columns.alias("columns"))
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1_000_000)
+    lookup = DeliveryLookup.staged(table, "lookup")
+    assert 2_000_000 < lookup.size == DeliveryLookup(table).size < 2_200_000
+    joined = lookup.join(table.select("delivery_id", F.lit(1).alias("record_no")))
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    for nothing in (table.limit(0), table.join(table.select("delivery_id"), "delivery_id", "left_anti")):
+        assert DeliveryLookup.staged(nothing, "lookup").size == 0
+
+
 def test_a_hot_topic_without_a_model_is_split_in_a_session_made_elsewhere(spark, tmp_path):
     foreign = spark.newSession()
     for key, value in (SMALL_LIMITS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}).items():
