@@ -72,6 +72,16 @@ def right_sized(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(wanted, key) if len(rows.inputFiles()) * 2 <= wanted else rows.coalesce(worthwhile)
 
 
+def tasks_for(rows: DataFrame, n_groups: int, per_task: int) -> int:
+    """How many tasks should share so many groups of bounded size, whatever the session's number of partitions."""
+    return max(1, min(n_groups, 2 * rows.sparkSession.sparkContext.defaultParallelism), n_groups // per_task)
+
+
+def digest_of(value: Column | str) -> Column:
+    """128 bits of SHA-256, which stand for a text in joins."""
+    return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
+
+
 def unused_name(rows: DataFrame) -> str:
     """A column name that ``rows`` does not have in any spelling."""
     taken = {name.lower() for name in rows.columns}

@@ -1,6 +1,7 @@
 """Each corpus operator applied to its whole table in a folder of Parquet tables, with the settings for production."""
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,11 @@ from gazette.llm.jaccard import jaccard_groups
 from gazette.llm.language import identify_language, train_language_model
 from gazette.llm.main_text import extract_main_text
 from gazette.llm.packing import pack_documents
+from gazette.llm.ranking import rank_documents
 from gazette.llm.search import quantize, top_inner_products
 from gazette.llm.substrings import remove_repeated_passages
+from gazette.llm.suffixes import remove_repeated_bytes
+from gazette.llm.trie import build_trie, with_end_digests
 from gazette.llm.urls import SiteRule, judge_urls, mine_block_rules
 from gazette.llm.warc import read_warc, resolve_revisits, write_warc
 from gazette.workspace import output_folder, stage
@@ -28,6 +32,9 @@ SITE_RULES = (
     SiteRule("block", "com", "/de/"),
 )
 
+# The result of ``ranked_documents``, stated a second time for the tests.
+RANKED_DOCUMENTS_SQL = (Path(__file__).parent / "expected" / "ranked_documents.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -114,6 +121,30 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the ten documents with the highest BM25 score."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every distinct opening of the conversations: who shares it, where they part, and what sharing saves."""
+    return trie_report(read_table(spark, data_dir, "conversations"))
+
+
+def trie_report(turns: DataFrame, further_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of ``build_trie`` with a digest of their end lists. A code point counts as a token."""
+    nodes = with_end_digests(build_trie(turns, further_ids)).withColumnRenamed("saved_chars", "saved_tokens")
+    figures = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    return nodes.select("conv_id", "depth", "parent_conv_id", *figures, "ends_sha256")
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove every occurrence of 400 bytes or more that stand twice in the corpus, and give a digest of the rest."""
+    cleaned = remove_repeated_bytes(read_table(spark, data_dir, "documents"), threshold=400)
+    n_spans = F.size("removed_spans").cast("long").alias("n_spans")
+    return cleaned.select("doc_id", "n_bytes", "n_removed", n_spans, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 JOBS = (
     warc_round_trip,
     page_texts,
@@ -121,8 +152,11 @@ JOBS = (
     language_id,
     similar_documents,
     substring_dedup,
+    suffix_dedup,
     benchmark_overlap,
     packed_pieces,
     chat_snapshots,
+    conversation_trie,
     nearest_vectors,
+    ranked_documents,
 )

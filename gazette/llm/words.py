@@ -18,6 +18,9 @@ _ROW_BYTES = 32
 # A list of half-open ranges of words, counted from 0.
 SPANS = "array<struct<start: long, stop: long>>"
 
+# Turns A to Z into lower case, and all other ASCII characters but letters and digits into spaces.
+_TERM_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+
 # Odd multipliers with well-spread bits, from the SplitMix64 generator.
 _MIXERS = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9], np.uint64)
 
@@ -53,6 +56,12 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), np.diff(offsets_of(is_word)[offsets_of(counts)])
 
 
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words``, for the runs of ASCII letters, ASCII digits and all beyond ASCII, with A to Z lowered."""
+    normal = [text.translate(_TERM_BYTES) for text in texts.fill_null("").cast(pa.large_binary()).to_pylist()]
+    return split_words(pa.array(normal, pa.binary()).view(pa.string()))
+
+
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """``split_words`` with a 64-bit hash for each word. Only the distinct words pass through Python."""
     words, counts = split_words(texts)
