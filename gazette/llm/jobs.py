@@ -18,8 +18,8 @@ from gazette.llm.substrings import remove_repeated_passages
 from gazette.llm.suffixes import remove_repeated_bytes
 from gazette.llm.trie import build_trie, with_end_digests
 from gazette.llm.urls import SiteRule, judge_urls, mine_block_rules
-from gazette.llm.warc import read_warc, resolve_revisits, write_warc
-from gazette.workspace import output_folder, stage
+from gazette.llm.warc import resolve_revisits, verify_archives, write_warc
+from gazette.workspace import output_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -49,8 +49,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Archive all pages, storing equal payloads once, and report what the salvage reader finds in the archives."""
     folder = output_folder(spark, output_dir, "warc")
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    entries = read_warc(spark, folder).withColumn("payload_bytes", F.length("payload").cast("long"))
-    records = resolve_revisits(stage(entries.drop("payload"), "warc-entries"), "payload_bytes", "payload_digest")
+    records = resolve_revisits(verify_archives(spark, folder), "payload_bytes", "payload_digest")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
@@ -69,7 +68,7 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the highest inner product after quantization."""
-    vectors = stage(quantize(read_table(spark, data_dir, "embeddings"), scale=64), "vectors")
+    vectors = quantize(read_table(spark, data_dir, "embeddings"), scale=64)
     return top_inner_products(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
 
 

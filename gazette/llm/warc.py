@@ -21,12 +21,12 @@ from gazette.llm.frames import right_sized
 from gazette.llm.warc_format import Gap, Record, record_bytes, salvage, sha1_base32
 from gazette.llm.words import blocks
 from gazette.operators.skew import join_summary
-from gazette.workspace import store
+from gazette.workspace import observed, stage, store
 
 # A task starts a new archive once this many bytes are written.
 ARCHIVE_BYTES = 256 << 20
 
-# The largest record that the reader holds in memory.
+# The largest record that the reader holds in memory, unless it knows what was written.
 MAX_RECORD_BYTES = 512 << 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -35,6 +35,7 @@ _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCo
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]|(?<=WARC/\d)\.(?=\d\d?\Z)")
 _BATCH_BYTES = 8 << 20
 
+_INDEX = pa.schema({"name": pa.string(), "n_records": pa.int64(), "n_bytes": pa.int64(), "largest_record": pa.int64()})
 _ENTRIES = pa.schema(
     {
         "path": pa.string(),
@@ -65,7 +66,8 @@ def write_warc(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the largest id is written as the response
     and the others as revisits of it. A null html is an empty payload, a null or empty url is ``about:blank``,
     and spaces and control characters in urls are percent-encoded. A null id is smaller than any other.
-    Repeated rows give repeated records. Returns ``name, n_records, n_bytes`` of the archives.
+    Repeated rows give repeated records. Returns the folder's table ``index``, which has each archive's
+    ``name, n_records, n_bytes`` and the uncompressed size of its ``largest_record``.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = right_sized(pages, "page_id").select(F.col("page_id").cast("long"), "url", payload.alias("payload"))
@@ -81,9 +83,7 @@ def write_warc(
     records = join_summary(rows, originals, ["digest"], "left").sortWithinPartitions("page_id", "digest", "url")
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     uri = Folder.at(pages.sparkSession, folder).uri
-    archives = records.mapInArrow(
-        partial(_write_archives, uri, stamp, archive_bytes), "name string, n_records long, n_bytes long"
-    )
+    archives = records.mapInArrow(partial(_write_archives, uri, stamp, archive_bytes), from_arrow_schema(_INDEX))
     return store(archives, f"{uri}/index")
 
 
@@ -93,7 +93,7 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
     A record must pass the gzip checksum and the checks of its version line, header, length and digest.
     Otherwise the reader searches for the next gzip member or version line that does, and logs the bytes in
     between: a row with only ``path, offset, length`` and the failed check as ``damage``. A record over
-    ``max_record_bytes`` is logged too, and so is a larger file that was compressed as a single member.
+    ``max_record_bytes`` is logged too. A damaged member of several records keeps those whose own digest holds.
     ``payload_digest`` is computed from the payload as read; revisits have neither. Files are streamed.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -101,6 +101,22 @@ def read_warc(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECO
     return paths.mapInArrow(partial(_read_archives, max_record_bytes), from_arrow_schema(_ENTRIES))
 
 
+def verify_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Read back what ``write_warc`` has written, with ``payload_bytes`` in place of each payload.
+
+    The reader's limit is the largest record written. The quarantined gaps are stored in the folder's new
+    table ``gaps``, and it is an error if the sound records are not as many as the index says.
+    """
+    index = spark.read.parquet(f"{folder}/index")
+    written, largest = index.agg(F.zeroifnull(F.sum("n_records")), F.zeroifnull(F.max("largest_record"))).first()
+    entries = read_warc(spark, folder, largest).withColumn("payload_bytes", F.length("payload").cast("long"))
+    entries, found = observed(stage, entries.drop("payload"), "warc-entries", F.count_if(F.isnull("damage")))
+    store(quarantined_gaps(entries), f"{folder}/gaps")
+    if found != written:
+        raise RuntimeError(f"{written} records were written, but {found} read back. See {folder}/gaps.")
+    return entries
+
+
 def quarantined_gaps(entries: DataFrame) -> DataFrame:
     """The log of what ``read_warc`` had to skip."""
     return entries.where(F.isnotnull("damage")).select("path", "offset", "length", "damage")
@@ -127,16 +143,16 @@ def _write_archives(
     uri: str, date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in blocks(batches, "payload") for page in batch.to_pylist())
-    members = (zlib.compress(_page_record(page, date), level=3, wbits=31) for page in pages)
-    for number, first in enumerate(members):
-        name, n_records, n_bytes = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.gz", 0, 0
+    records = (_page_record(page, date) for page in pages)
+    for number, first in enumerate(records):
+        name, n_records, n_bytes, largest = f"part-{TaskContext.get().partitionId():06}-{number:04}.warc.gz", 0, 0, 0
         with Folder(uri).create(name) as stream:
-            for member in chain([first], members):
-                stream.write(member)
-                n_records, n_bytes = n_records + 1, n_bytes + len(member)
+            for record in chain([first], records):
+                n_bytes += stream.write(zlib.compress(record, level=3, wbits=31))
+                n_records, largest = n_records + 1, max(largest, len(record))
                 if n_bytes >= archive_bytes:
                     break
-        yield pa.record_batch({"name": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
+        yield pa.record_batch([[name], [n_records], [n_bytes], [largest]], _INDEX)
 
 
 def _page_record(page: dict, date: str) -> bytes:
@@ -178,7 +194,7 @@ def _read_archives(max_record_bytes: int, batches: Iterator[pa.RecordBatch]) ->
         with Folder(folder).open(name) as file:
             for entry in salvage(file, max_record_bytes):
                 rows.append({"path": path, "offset": entry.offset, "length": entry.length} | _describe(entry))
-                n_bytes += 1024 + len(rows[-1].get("payload", b""))
+                n_bytes += 1024 + len(rows[-1].get("payload", b"")) + len(rows[-1].get("url") or "")
                 if n_bytes >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
                     rows, n_bytes = [], 0

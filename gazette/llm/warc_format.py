@@ -5,6 +5,7 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,6 @@ _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 _BUFFER_BYTES = 1 << 20
 _STEP_BYTES = 1 << 13
-_MOST_HEADER_BYTES = 1 << 22
 
 
 class Record(NamedTuple):
@@ -46,7 +46,10 @@ class Gap(NamedTuple):
 
 
 class _Damage(Exception):
-    pass
+    """A failed check. ``offset`` says where the loss begins, if that is later than what was being read."""
+
+    def __init__(self, reason: str, offset: int = 0):
+        self.reason, self.offset = reason, offset
 
 
 def sha1_base32(content: bytes) -> str:
@@ -64,26 +67,50 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
     """All records that pass every check, plain or in gzip members, and the gaps between them.
 
     After a failed check the search goes on one byte past the start of the failed record, not at its declared
-    end, because that length may be the damage. Memory is bounded by ``max_record_bytes``.
+    end, because that length may be the damage. Memory is bounded by ``max_record_bytes``, whatever a member's size.
     """
-    source, position, gap = _Source(file), 0, None
-    while position < source.size:
+    source, position, gap = _File(file), 0, None
+    while start := source.read(position, len(_GZIP_START)):
+        read = _member_at if start == _GZIP_START else _plain_at
         try:
-            read = _member_at if source.read(position, len(_GZIP_START)) == _GZIP_START else _plain_at
-            found, end = read(source, position, max_record_bytes)
+            for entry in read(source, position, max_record_bytes):
+                if gap:
+                    yield gap._replace(length=position - gap.offset)
+                gap = None
+                if isinstance(entry, int):
+                    position = entry
+                else:
+                    yield entry
         except _Damage as damage:
-            gap = gap or Gap(position, 0, str(damage))
+            position = max(position, damage.offset)
+            gap = gap or Gap(position, 0, damage.reason)
             position = source.next_start(position + 1)
-            continue
-        if gap:
-            yield gap._replace(length=position - gap.offset)
-        yield from found
-        position, gap = end, None
     if gap:
         yield gap._replace(length=source.size - gap.offset)
 
 
 class _Source:
+    """Bytes that are searched from front to back. Reading beyond their end gives fewer than were asked for."""
+
+    def read(self, offset: int, length: int) -> bytes:
+        raise NotImplementedError
+
+    def release(self, offset: int) -> None:
+        """Declare that nothing before ``offset`` will be read again."""
+
+    def next_start(self, offset: int) -> int:
+        """Where the next gzip member or version line may begin; the end if there is none."""
+        while True:
+            self.release(offset)
+            chunk = self.read(offset, _STEP_BYTES + _LONGEST_START)
+            if found := _POSSIBLE_START.search(chunk):
+                return offset + found.start()
+            if len(chunk) <= _STEP_BYTES:
+                return offset + len(chunk)
+            offset += _STEP_BYTES
+
+
+class _File(_Source):
     """Reads any range of a file through one buffer."""
 
     def __init__(self, file: pa.NativeFile):
@@ -97,42 +124,124 @@ class _Source:
             self._start, self._buffer = offset, self._file.read_at(wanted, offset)
         return self._buffer[offset - self._start : offset - self._start + length] if length > 0 else b""
 
-    def next_start(self, offset: int) -> int:
-        """Where the next gzip member or version line may begin; the end of the file if there is none."""
-        for start in range(offset, self.size, _STEP_BYTES):
-            if found := _POSSIBLE_START.search(self.read(start, _STEP_BYTES + _LONGEST_START)):
-                return start + found.start()
-        return self.size
 
+class _Member(_Source):
+    """The content of a gzip member, inflated only as far as it is read, and at most up to any ``damage``.
+
+    ``offset`` is that of the first byte of the file that has not been inflated. A step that fails gives nothing,
+    so from ``careful_from`` on the file is fed byte by byte.
+    """
+
+    def __init__(self, file: _File, offset: int, careful_from: float = inf):
+        self.offset, self.damage = offset, None
+        self._file, self._careful_from = file, careful_from
+        self._inflater, self._stop, self._buffer = zlib.decompressobj(wbits=31), 0, bytearray()
+
+    @property
+    def has_ended(self) -> bool:
+        return self._inflater.eof or self.damage is not None
+
+    def read(self, offset: int, length: int) -> bytes:
+        while self._stop < offset + length and not self.has_ended:
+            self._inflate(_BUFFER_BYTES)
+        start = offset - self._stop + len(self._buffer)
+        return bytes(self._buffer[start : start + length])
+
+    def release(self, offset: int) -> None:
+        del self._buffer[: max(0, offset - self._stop + len(self._buffer))]
+
+    def skipped_to(self, stop: float) -> "_Member":
+        while self._stop < stop and not self.has_ended:
+            self._inflate(min(_BUFFER_BYTES, stop - self._stop))
+            self._buffer.clear()
+        return self
+
+    def _inflate(self, limit: int) -> None:
+        chunk = self._file.read(self.offset, max(1, min(_STEP_BYTES, self._careful_from - self.offset)))
+        try:
+            content = self._inflater.decompress(chunk, limit)
+        except zlib.error:
+            self.damage = "bad_gzip"
+            return
+        self.offset += len(chunk) - len(self._inflater.unused_data or self._inflater.unconsumed_tail)
+        self._buffer += content
+        self._stop += len(content)
+        if not (chunk or content or self._inflater.eof):
+            self.damage = "truncated"
+
+
+def _plain_at(file: _File, offset: int, max_record_bytes: int) -> Iterator[Record | int]:
+    """The uncompressed record at ``offset``, followed by where it ends."""
+    record, _ = _record_at(file, offset, max_record_bytes)
+    yield from (record, offset + record.length)
+
+
+def _member_at(file: _File, offset: int, max_record_bytes: int) -> Iterator[Record | Gap | int]:
+    """The records of the member at ``offset``, followed by where it ends. It is a gap too, from its first loss on.
 
-def _plain_at(source: _Source, offset: int, max_record_bytes: int) -> tuple[list[Record], int]:
-    headers, start = _headers_at(source, offset)
+    A sole record stands or falls with the member's checksum. Of several in a damaged member, each stays
+    whose own digest holds.
+    """
+    content = whole = _Member(file, offset)
+    content.read(_BUFFER_BYTES, 1)
+    if not content.has_ended:
+        whole = _Member(file, offset).skipped_to(inf)
+    if whole.damage:
+        content = _Member(file, offset, careful_from=whole.offset)
+
+    position, last_sound, loss = 0, 0, None
+    while content.read(position, 1):
+        content.release(position)
+        try:
+            record, is_verified = _record_at(content, position, max_record_bytes)
+            if whole.damage and not (is_verified and (position or content.read(record.length, 5) == b"WARC/")):
+                raise _Damage(whole.damage)
+        except _Damage as damage:
+            loss, position = loss or Gap(position, 0, damage.reason), content.next_start(position + 1)
+        else:
+            position = last_sound = position + record.length
+            yield record._replace(offset=offset, length=whole.offset - offset)
+
+    if not last_sound and (loss or whole.damage):
+        raise _Damage(whole.damage or loss.reason)
+    end = _Member(file, offset).skipped_to(last_sound).offset if whole.damage else whole.offset
+    if loss and (loss.offset < last_sound or not whole.damage):
+        start = _Member(file, offset).skipped_to(loss.offset).offset
+        yield Gap(start, end - start, loss.reason)
+    if whole.damage:
+        raise _Damage(whole.damage, end - 1)
+    yield end
+
+
+def _record_at(source: _Source, offset: int, max_record_bytes: int) -> tuple[Record, bool]:
+    """The record at ``offset``, and whether it has a digest that could be checked."""
+    headers, start = _headers_at(source, offset, max_record_bytes)
     if (length := int(headers["content-length"])) > max_record_bytes:
         raise _Damage("too_large")
-    if (end := start + length + len(_BLANK_LINE)) > source.size:
-        raise _Damage("truncated")
-    if source.read(start + length, len(_BLANK_LINE)) != _BLANK_LINE:
-        raise _Damage("wrong_length")
-    record = Record(offset, end - offset, headers, source.read(start, length))
+    if (ending := source.read(start + length, len(_BLANK_LINE))) != _BLANK_LINE:
+        raise _Damage("truncated" if len(ending) < len(_BLANK_LINE) else "wrong_length")
+    record = Record(offset, start + length + len(ending) - offset, headers, source.read(start, length))
     if "warc-block-digest" in headers:
-        _verify(record.block, headers["warc-block-digest"])
-    elif headers["warc-type"] != "revisit" and "warc-truncated" not in headers:
-        _verify(record.payload, headers.get("warc-payload-digest", ""))
-    return [record], end
+        return record, _verify(record.block, headers["warc-block-digest"])
+    has_payload = headers["warc-type"] != "revisit" and "warc-truncated" not in headers
+    return record, has_payload and _verify(record.payload, headers.get("warc-payload-digest", ""))
 
 
-def _headers_at(source: _Source, offset: int) -> tuple[dict[str, str], int]:
+def _headers_at(source: _Source, offset: int, max_bytes: int) -> tuple[dict[str, str], int]:
     """The headers of the record at ``offset``, and where its block starts."""
     head = source.read(offset, length := _STEP_BYTES)
     if not (version := _VERSION_LINE.match(head)):
         raise _Damage("no_version_line")
-    while (end := head.find(_BLANK_LINE)) < 0:
-        if len(head) < length or length >= _MOST_HEADER_BYTES:
-            raise _Damage("truncated" if len(head) < length else "bad_header")
-        head = source.read(offset, length := 8 * length)
-    # A header that was cut off runs into the version line of the next record.
-    if _VERSION_LINE.search(head, version.end(), end + 2):
-        raise _Damage("bad_header")
+    while True:
+        end = head.find(_BLANK_LINE)
+        # A header that was cut off runs into the version line of the next record.
+        if _VERSION_LINE.search(head, version.end(), end + 2 if end >= 0 else len(head)):
+            raise _Damage("bad_header")
+        if end >= 0:
+            break
+        if len(head) < length or length >= max_bytes:
+            raise _Damage("truncated" if len(head) < length else "too_large")
+        head = source.read(offset, length := min(8 * length, max_bytes))
     lines = _FOLDED_LINE.sub(" ", head[version.end() : end].decode(errors="replace")).split("\r\n")
     fields = [line.partition(":") for line in lines]
     headers = {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
@@ -142,40 +251,12 @@ def _headers_at(source: _Source, offset: int) -> tuple[dict[str, str], int]:
     return headers, offset + end + len(_BLANK_LINE)
 
 
-def _verify(content: bytes, labelled_digest: str) -> None:
-    """Check a digest in base 32 or 16. One of an unknown algorithm cannot be checked and passes."""
+def _verify(content: bytes, labelled_digest: str) -> bool:
+    """Check a digest in base 32 or 16, and say whether that was possible. One of an unknown algorithm passes."""
     label, _, expected = labelled_digest.partition(":")
-    if (algorithm := label.lower().replace("-", "")) in _ALGORITHMS:
-        digest = hashlib.new(algorithm, content).digest()
-        if expected.upper().rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()):
-            raise _Damage("wrong_digest")
-
-
-def _member_at(source: _Source, offset: int, max_record_bytes: int) -> tuple[list[Record | Gap], int]:
-    """The records of an intact member. If only some of them are sound, the member is logged as a gap too."""
-    content, end = _inflate(source, offset, max_record_bytes + _MOST_HEADER_BYTES)
-    inner, position, records, reason = _Source(pa.BufferReader(content)), 0, [], None
-    while position < inner.size:
-        try:
-            (record,), position = _plain_at(inner, position, max_record_bytes)
-            records.append(record._replace(offset=offset, length=end - offset))
-        except _Damage as damage:
-            reason, position = reason or str(damage), inner.next_start(position + 1)
-    if reason and not records:
-        raise _Damage(reason)
-    return [*records, Gap(offset, end - offset, reason)] if reason else records, end
-
-
-def _inflate(source: _Source, position: int, room: int) -> tuple[bytes, int]:
-    inflater, parts = zlib.decompressobj(wbits=31), []
-    while not inflater.eof:
-        if not (chunk := source.read(position, _STEP_BYTES)):
-            raise _Damage("truncated")
-        try:
-            parts.append(inflater.decompress(chunk, room + 1))
-        except zlib.error:
-            raise _Damage("bad_gzip") from None
-        if (room := room - len(parts[-1])) < 0:
-            raise _Damage("too_large")
-        position += len(chunk)
-    return b"".join(parts), position - len(inflater.unused_data)
+    if (algorithm := label.lower().replace("-", "")) not in _ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, content).digest()
+    if expected.upper().rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()):
+        raise _Damage("wrong_digest")
+    return True

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gazette.llm import jobs
-from gazette.llm.warc import quarantined_gaps, read_warc, resolve_revisits, write_warc
+from gazette.llm.warc import quarantined_gaps, read_warc, resolve_revisits, verify_archives, write_warc
 from gazette.llm.warc_format import Gap, Record, record_bytes, salvage
 from tests.llm.made_up import table
 from tests.support.compare import read_table, values_of
@@ -71,6 +72,41 @@ def test_members_with_several_records_and_records_beyond_the_limit():
     assert outcome(PLAIN[2] + bomb + PLAIN[3], max_record_bytes=999) == ["too_large", BLOCKS[3]]
 
 
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "compressed"])
+@pytest.mark.parametrize("following", [[], [4]], ids=["at the end", "before another member"])
+def test_a_cut_member_keeps_the_records_before_the_cut(level, following):
+    blocks = [random.Random(number).randbytes(60) for number in range(1_000)]
+    member = gzip.compress(b"".join(record_bytes({"WARC-Type": "resource"}, block) for block in blocks), level)[:-20]
+    entries = salvaged(member + b"".join(FORMS["gzip"][number] for number in following))
+    gap = entries.pop(999)
+    assert [entry.block for entry in entries] == blocks[:999] + [BLOCKS[number] for number in following]
+    assert gap.offset + gap.length == len(member) and gap.length < 200
+
+
+def test_a_damaged_member_gives_no_record_that_lacks_a_digest():
+    bare = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 1\r\n\r\nx\r\n\r\n"
+    member = gzip.compress(PLAIN[0] + bare + PLAIN[3])
+    assert outcome(member) == [BLOCKS[0], b"x", BLOCKS[3]]
+    assert outcome(member[:-8] + bytes(8)) == [BLOCKS[0], BLOCKS[3], "bad_gzip", "bad_gzip"]
+
+
+def test_a_member_far_beyond_the_limit_is_streamed():
+    member = gzip.compress(PLAIN[2] * 3_000, 1)
+    tracemalloc.start()
+    n_sound = sum(entry.block == BLOCKS[2] for entry in salvage(pa.BufferReader(member), 30_000))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_sound == 3_000 and peak < 10 << 20
+
+
+def test_the_job_gives_a_row_for_a_page_with_a_huge_url(spark, tmp_path):
+    pages = [(1, "http://a.example/" + "x" * (5 << 20), "one"), (2, "u", "two")]
+    table(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    found = jobs.warc_round_trip(spark, tmp_path, tmp_path / "archives")
+    assert values_of(found, "page_id", "payload_bytes") == [(1, 3), (2, 3)]
+    assert spark.read.parquet(f"{tmp_path}/archives/gaps").isEmpty()
+
+
 def test_odd_pages_survive_the_round_trip(spark, many_tasks, tmp_path):
     long = "<p>é</p>" * 400_000
     pages = [(1, "http://a.example/é x\r\nInjected: 1", long), (2, None, None), (3, "", ""), (3, "", "")]
@@ -100,6 +136,9 @@ def test_a_damaged_archive_gives_its_other_records_and_a_log(spark, tmp_path):
     entries = read_warc(spark, tmp_path)
     assert values_of(quarantined_gaps(entries), "offset", "length") == [(offset, length)]
     assert values_of(resolve_revisits(entries, "payload"), "page_id", "payload") == [(1, None), (3, b"other")]
+    with pytest.raises(RuntimeError, match="3 records were written, but 2"):
+        verify_archives(spark, tmp_path)
+    assert values_of(spark.read.parquet(f"{tmp_path}/gaps"), "offset", "length") == [(offset, length)]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
