@@ -2,8 +2,9 @@
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
+from enum import IntEnum
 from typing import NamedTuple
 
 # Element names of HTML, by what they mean for the text.
@@ -15,16 +16,22 @@ _BLOCKS = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_NEXT = frozenset("a dd dt li option td th tr".split())
-_FURNITURE = frozenset(
-    "aside audio button canvas dialog footer label menu nav noscript object search select svg template video".split()
-)
+_CONTROLS = frozenset("audio button canvas label noscript object select svg template video".split())
+_FURNITURE = frozenset("aside dialog footer form menu nav search".split())
 
-# Words in a class, id or role that mark what surrounds an article.
+# Words in a class, id or role that speak of what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     """ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar
     navigation newsletter notice pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    sponsor sponsored subscribe toolbar topbar""".split()
+)
+
+# Words that go with those in names such as "related-posts", and say only how or where something is laid out.
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons col column container content entry form global
+    icons inline inner item items js layout left links list main message outer page panel post posts primary reader
+    right row secondary section side site slot stories text thread top unit user widget wrap wrapper""".split()
 )
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+"""
@@ -44,24 +51,32 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
+class Suspicion(IntEnum):
+    """How clearly markup calls an element furniture. A name like ``related-work`` has only a word in common with it."""
+
+    NONE = 0
+    SLIGHT = 1
+    CLEAR = 2
+
+
 @dataclass(eq=False)
 class Suspect:
-    """An element whose name marks it as furniture, with what it holds. Some pages wrap everything in one."""
+    """An element that may be furniture, within the next such one."""
 
     outer: "Suspect | None"
-    n_chars: int = 0
-    has_title: bool = False
+    suspicion: Suspicion
 
 
 class Place(NamedTuple):
-    """What the open elements say about a text. ``landmark`` is ``article``, ``main`` or None."""
+    """What the open elements say about a text. ``article`` numbers the innermost such element from 1."""
 
     name: str = ""
     block: str = ""
     depth: int = 0
     in_link: bool = False
-    is_furniture: bool = False
-    landmark: str | None = None
+    is_hidden: bool = False
+    in_main: bool = False
+    article: int = 0
     suspect: Suspect | None = None
 
 
@@ -99,14 +114,16 @@ def parse_page(markup: str) -> Page:
 class _Reader:
     def __init__(self):
         self.page = Page()
-        self._stack, self._open = [Place()], Counter()
+        self._stack, self._n_articles = [Place()], 0
+        # For each name, the depths of the open elements that have it.
+        self._open: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
         self._place: Place | None = None
         self._link_chars = self._lowest_depth = self._shared_depth = 0
 
     def add_text(self, text: str) -> None:
         place = self._stack[-1]
-        if place.is_furniture:
+        if place.is_hidden:
             return
         if "&" in text:
             text = html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
@@ -131,7 +148,7 @@ class _Reader:
             self._parts.append(" ")
         if name not in _EMPTY and not (attributes.endswith("/") and attributes[-2:-1] in "\"' "):
             self._stack.append(self._place_inside(name, attributes))
-            self._open[name] += 1
+            self._open[name].append(self._stack[-1].depth)
 
     def close(self, name: str) -> None:
         """End the innermost open element of that name, and all that were left open inside it."""
@@ -141,44 +158,51 @@ class _Reader:
             return
         while self._open[name]:
             closed = self._stack.pop().name
-            self._open[closed] -= 1
+            self._open[closed].pop()
             if closed == name:
                 break
         self._lowest_depth = min(self._lowest_depth, self._stack[-1].depth)
 
     def _is_open_in_block(self, name: str) -> bool:
-        """A stray end tag of a phrase must not close the blocks around it; links and furniture do end."""
-        if name == "a" or name in _FURNITURE:
-            return True
-        depth = self._stack[-1].depth
-        return any(place.name == name and place.depth == depth for place in self._stack[-16:])
+        """A stray end tag of a phrase must not close the blocks around it; links and controls do end."""
+        return name == "a" or name in _CONTROLS or self._open[name][-1:] == [self._stack[-1].depth]
 
     def _place_inside(self, name: str, attributes: str) -> Place:
         outer = self._stack[-1]
-        words, is_hidden, is_link = _read_attributes(attributes) if attributes else (set(), False, False)
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
         is_block, is_frame = name in _BLOCKS, name in ("html", "body", "main")
-        is_header = (name == "header" or "header" in words) and not outer.landmark
-        is_suspect = not is_frame and (name == "form" or is_header or not words.isdisjoint(_FURNITURE_WORDS))
-        suspect = outer.suspect
-        if is_suspect and is_block:
-            self.page.suspects.append(suspect := Suspect(outer.suspect))
-        # A phrase with such a name is cut out of its block, unless it is a link, in a heading or in a listing.
-        is_hidden |= is_suspect and not is_block and name != "a" and outer.block not in (*HEADINGS, "pre")
-        is_main = name == "main" or "role:main" in words
+        is_hidden = "hidden" in values or "style" in values and bool(_INVISIBLE_STYLE.search(values["style"]))
+        suspect, suspicion = outer.suspect, Suspicion.NONE if is_frame else _suspicion(name, values, outer)
+        if suspicion and is_block:
+            self.page.suspects.append(suspect := Suspect(outer.suspect, suspicion))
+        # A phrase that is called furniture stays in its block, and weighs on it as a link does.
+        is_link = name == "a" and "href" in values or suspicion is Suspicion.CLEAR and not is_block
+        self._n_articles += name == "article"
         return Place(
             name=name,
             block=name if is_block else outer.block,
             depth=outer.depth + (is_block and name not in ("html", "body")),
-            in_link=outer.in_link or name == "a" and is_link,
-            is_furniture=outer.is_furniture or name in _FURNITURE or is_hidden and not is_frame,
-            landmark="article" if name == "article" else outer.landmark or ("main" if is_main else None),
+            in_link=outer.in_link or is_link,
+            is_hidden=outer.is_hidden or name in _CONTROLS or is_hidden and not is_frame,
+            in_main=outer.in_main or "main" in (name, values.get("role")),
+            article=self._n_articles if name == "article" else outer.article,
             suspect=suspect,
         )
 
 
-def _read_attributes(attributes: str) -> tuple[set[str], bool, bool]:
-    """The words that name an element, whether it is hidden, and whether it leads somewhere."""
-    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join([_DESCRIBING_CLASS.sub("", values.get("class", "")), values.get("id", ""), values.get("role", "")])
-    words = {word.lower() for word in _NAME_PARTS.findall(names)} | {f"role:{values.get('role')}"}
-    return words, "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", ""))), "href" in values
+def _suspicion(name: str, attributes: dict[str, str], outer: Place) -> Suspicion:
+    """What an element's tag and names say. A heading's id repeats its text, and a listing's classes only colour it."""
+    heads_page = not (outer.article or outer.in_main)
+    if name in _FURNITURE or name == "header" and heads_page:
+        return Suspicion.CLEAR
+    if not attributes or outer.block == "pre":
+        return Suspicion.NONE
+    classes = _DESCRIBING_CLASS.sub("", attributes.get("class", "")).split()
+    suspicion = Suspicion.NONE
+    for given in (*classes, attributes.get("role", ""), "" if name in HEADINGS else attributes.get("id", "")):
+        words = [word.lower() for word in _NAME_PARTS.findall(given)]
+        if n_telling := sum(word in _FURNITURE_WORDS or word == "header" and heads_page for word in words):
+            if 2 * (n_telling + sum(word in _LAYOUT_WORDS for word in words)) > len(words):
+                return Suspicion.CLEAR
+            suspicion = Suspicion.SLIGHT
+    return suspicion

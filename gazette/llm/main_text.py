@@ -2,10 +2,12 @@
 
 The first pass judges each block alone, by its length, its share of stop words and its share of link text.
 That leaves headings and short paragraphs undecided, and in the second pass they inherit from their nearest
-decided neighbours. Markup that says what a part of the page is, such as ``nav`` or ``article``, is believed.
+decided neighbours. Every visible block goes through both. What the markup says of a block, such as ``nav``,
+``article`` or a class name, is further evidence in the first pass.
 """
 
-from collections.abc import Iterator
+import re
+from collections import Counter
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -15,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazette.llm.frames import right_sized
-from gazette.llm.html_blocks import HEADINGS, Page, TextBlock, parse_page
+from gazette.llm.html_blocks import HEADINGS, Page, Suspicion, TextBlock, parse_page
 from gazette.llm.words import strings
 
 # The most frequent function words of English, German, French and Spanish.
@@ -29,6 +31,12 @@ STOP_WORDS = frozenset(
 
 _PUNCTUATION = ".,;:!?\"'()«»“”„"
 _RUNNING_TEXT = HEADINGS | {"p", "li", "blockquote", "pre"}
+_SENTENCE_END = re.compile(r"[^\W\d][.!?](?!\S)")
+_BEYOND_LATIN = re.compile(r"[^\W\x00-\u024f]")
+
+# What the markup adds to a block's points, for the element that it stands in and for where that lies.
+_SUSPICION_POINTS = {Suspicion.NONE: 0, Suspicion.SLIGHT: -1, Suspicion.CLEAR: -6}
+_INSIDE_POINTS, _OUTSIDE_POINTS, _OTHER_ARTICLE_POINTS = 1, -3, -5
 
 
 @dataclass(frozen=True)
@@ -63,8 +71,11 @@ class _Neighbour(NamedTuple):
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """Add or replace ``text``: the article in each row's whole ``html``, its blocks joined by one space.
 
-    Character references are decoded, and white space within a block becomes one space. A null html or a
-    page without an article gives an empty text. Rows are handled one by one and nothing is shuffled.
+    Character references are decoded, and white space within a block becomes one space. Blocks stay or go whole.
+    Prose outweighs a name that only hints at furniture, like ``related-work``. It does not outweigh an element
+    that clearly is furniture, like ``footer`` or ``comment-list``, unless that wraps the title and most of the page.
+
+    A null html or a page without an article gives an empty text. Rows are handled one by one and nothing is shuffled.
     """
 
     def extract(markup: pa.Array) -> pa.Array:
@@ -75,17 +86,16 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_blocks(markup: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The texts of the article's blocks, in page order."""
-    blocks = list(_without_furniture(parse_page(markup.removeprefix("\ufeff"))))
-    labels = [classify(block, rules) for block in blocks]
-    edge = Label.BAD
-    if landmark := _trusted_landmark(blocks, labels):
-        inside = [number for number, block in enumerate(blocks) if block.place.landmark in landmark]
-        blocks, labels, edge = [blocks[number] for number in inside], [labels[number] for number in inside], Label.GOOD
-    elif Label.GOOD not in labels:
-        _promote_best(blocks, labels)
-
-    before = _neighbours(blocks, labels, edge, [block.shared_depth for block in blocks])
-    after = _neighbours(blocks[::-1], labels[::-1], edge, [0, *(block.shared_depth for block in blocks[:0:-1])])
+    page = parse_page(markup.removeprefix("\ufeff"))
+    blocks = page.blocks
+    points = [text_points(block, rules) + hint for block, hint in zip(blocks, _furniture_points(page))]
+    if any(inside := _marked_article(blocks, points)):
+        points = [own + _position_points(block, is_inside) for own, block, is_inside in zip(points, blocks, inside)]
+    best = max(points, default=0)
+    labels = [classify(own, best) for own in points]
+
+    before = _neighbours(blocks, labels, inside, [block.shared_depth for block in blocks])
+    after = _neighbours(blocks[::-1], labels[::-1], inside[::-1], [0, *(block.shared_depth for block in blocks[:0:-1])])
     return [
         block.text
         for block, label, earlier, later in zip(blocks, labels, before, reversed(after))
@@ -93,70 +103,95 @@ def main_blocks(markup: str, rules: BlockRules = BlockRules()) -> list[str]:
     ]
 
 
-def classify(block: TextBlock, rules: BlockRules) -> Label:
-    """The first pass: what a block is, judged without its neighbours."""
+def text_points(block: TextBlock, rules: BlockRules) -> int:
+    """The evidence of a block's length, stop words and links: 3 for long prose, 0 if it says nothing, less against."""
+    text, is_long = block.text, len(block.text) >= rules.long_length
+    if block.place.block == "h1" and (block.place.article or block.link_density <= rules.high_link_density):
+        return 2
     if block.link_density > rules.high_link_density:
-        return Label.UNKNOWN if block.place.block == "h1" and block.place.landmark else Label.BAD
-    if len(block.text) < rules.long_length and "©" in block.text and not block.place.landmark:
-        return Label.BAD
-    if len(block.text) < rules.short_length:
-        return Label.UNKNOWN
-    words = block.text.lower().split()
+        return -3
+    if not is_long and "©" in text:
+        return -2
+    if len(text) < rules.short_length:
+        return 0
+    words = text.lower().split()
     stop_density = sum(word.strip(_PUNCTUATION) in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and block.link_density <= rules.low_link_density:
-        return Label.GOOD if len(block.text) >= rules.long_length else Label.LIKELY
-    is_marked_as_text = block.place.landmark or block.place.block in _RUNNING_TEXT
-    return Label.BAD if stop_density < rules.low_stop_density and not is_marked_as_text else Label.UNKNOWN
+    if stop_density < rules.low_stop_density and not _is_in_another_language(text, rules):
+        return 0 if block.place.block in _RUNNING_TEXT else -2
+    return 1 + is_long + (stop_density >= rules.high_stop_density) - 2 * (block.link_density > rules.low_link_density)
+
+
+def classify(points: int, best: int) -> Label:
+    """The first pass: what a block is, whatever its neighbours are. On a page without long prose, the best will do."""
+    if points >= 3 or points == best > 0:
+        return Label.GOOD
+    return Label.BAD if points <= -2 else Label.LIKELY if points == 2 else Label.UNKNOWN
+
 
+def _is_in_another_language(text: str, rules: BlockRules) -> bool:
+    """Whether a text may lack stop words only because these are not known: it has sentences, or another script."""
+    has_sentences = 2 * rules.long_length * len(_SENTENCE_END.findall(text)) >= len(text)
+    return has_sentences or 2 * len(_BEYOND_LATIN.findall(text)) > len(text)
 
-def _without_furniture(page: Page) -> Iterator[TextBlock]:
-    """Drop the blocks in suspect elements, except in one that has the title and most of the page's own text."""
-    total = 0
+
+def _furniture_points(page: Page) -> list[int]:
+    """The evidence of the suspect elements around each block. One with the title and most of the text is a wrapper."""
+    n_chars, titled = Counter(), set()
     for block in page.blocks:
-        total += (n_chars := len(block.text) * (1 - block.link_density))
-        if suspect := block.place.suspect:
-            suspect.n_chars += n_chars * (block.place.block != "h1")
-            suspect.has_title |= block.place.block == "h1"
+        if block.place.block == "h1":
+            titled.add(block.place.suspect)
+        else:
+            n_chars[block.place.suspect] += len(block.text) * (1 - block.link_density)
     for suspect in reversed(page.suspects):
-        if suspect.outer:
-            suspect.outer.n_chars += suspect.n_chars
-            suspect.outer.has_title |= suspect.has_title
+        n_chars[suspect.outer] += n_chars[suspect]
+        if suspect in titled:
+            titled.add(suspect.outer)
+
+    suspicions = {None: Suspicion.NONE}
+    for suspect in page.suspects:
+        is_wrapper = suspect in titled and 2 * n_chars[suspect] > n_chars[None]
+        suspicions[suspect] = max(suspicions[suspect.outer], Suspicion.NONE if is_wrapper else suspect.suspicion)
+    return [_SUSPICION_POINTS[suspicions[block.place.suspect]] for block in page.blocks]
 
-    shared_depth = 0
-    for block in page.blocks:
-        shared_depth, suspect = min(shared_depth, block.shared_depth), block.place.suspect
-        if not suspect or suspect.has_title and 2 * suspect.n_chars > total:
-            yield block._replace(shared_depth=shared_depth)
-            shared_depth = block.place.depth
-
-
-def _trusted_landmark(blocks: list[TextBlock], labels: list[Label]) -> tuple[str, ...] | None:
-    """The page's own marking of its article, unless that holds only teasers and the prose stands elsewhere."""
-    for landmark in (("article",), ("article", "main")):
-        for block, label in zip(blocks, labels):
-            if block.place.landmark in landmark and (label is Label.GOOD or block.place.block == "h1"):
-                return landmark
-    if Label.GOOD in labels:
-        return None
-    marked = {block.place.landmark for block, label in zip(blocks, labels) if label is not Label.BAD}
-    return next(((name,) for name in ("article", "main") if name in marked), None)
-
-
-def _promote_best(blocks: list[TextBlock], labels: list[Label]) -> None:
-    """Give a page without long prose a start: its title, or else its longest likely block."""
-    starts = [
-        (block.place.block == "h1", len(block.text), number)
-        for number, (block, label) in enumerate(zip(blocks, labels))
-        if label is Label.LIKELY or label is Label.UNKNOWN and block.place.block == "h1"
-    ]
-    if starts:
-        labels[max(starts)[2]] = Label.GOOD
 
+def _marked_article(blocks: list[TextBlock], points: list[int]) -> list[bool]:
+    """Which blocks lie in the page's own ``article`` or else its ``main``, counted from the title before it.
 
-def _neighbours(blocks: list[TextBlock], labels: list[Label], edge: Label, steps: list[int]) -> list[_Neighbour]:
-    """For each block, the last decided one before it. ``steps`` has the depth shared with the previous block."""
-    found, last = [], _Neighbour(edge, None, 0)
-    for block, label, step in zip(blocks, labels, steps):
+    Of several articles, that with a title is the page's own, or else the first with a fair share of their prose.
+    An element without prose holds only teasers, unless the page has no prose elsewhere either.
+    """
+    least, prose, titled, has_main = 2 if max(points, default=0) >= 2 else 0, Counter(), set(), False
+    for block in (block for block, own in zip(blocks, points) if own >= least):
+        has_main |= block.place.in_main
+        if block.place.article:
+            prose[block.place.article] += len(block.text)
+            if block.place.block == "h1":
+                titled.add(block.place.article)
+    most = max(prose.values(), default=0)
+    chosen = max(sorted(titled), key=prose.get, default=0) or next((no for no in prose if 3 * prose[no] >= most), 0)
+    inside = [block.place.article == chosen if chosen else has_main and block.place.in_main for block in blocks]
+
+    titles = [number for number, block in enumerate(blocks) if block.place.block == "h1" and points[number] > 0]
+    if any(inside) and not any(inside[number] for number in titles):
+        start = inside.index(True)
+        title = max((number for number in titles if number < start), default=start)
+        inside[title:start] = [True] * (start - title)
+    return inside
+
+
+def _position_points(block: TextBlock, is_inside: bool) -> int:
+    return _INSIDE_POINTS if is_inside else _OTHER_ARTICLE_POINTS if block.place.article else _OUTSIDE_POINTS
+
+
+def _neighbours(blocks: list[TextBlock], labels: list[Label], inside: list[bool], steps: list[int]) -> list[_Neighbour]:
+    """For each block, the last decided one before it. ``steps`` has the depth shared with the previous block.
+
+    The edge of the page counts as a bad neighbour, and from within, the edge of the marked article as a good one.
+    """
+    found, last, has_entered = [], _Neighbour(Label.BAD, None, 0), False
+    for block, label, is_inside, step in zip(blocks, labels, inside, steps):
+        if is_inside and not has_entered:
+            last, has_entered = _Neighbour(Label.GOOD, None, 0), True
         found.append(last := _Neighbour(last.label, last.block, min(last.shared_depth, step)))
         if label in (Label.GOOD, Label.BAD):
             last = _Neighbour(label, block, block.place.depth)

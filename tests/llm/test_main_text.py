@@ -1,6 +1,7 @@
 """Article extraction from made-up pages, some of them broken on purpose."""
 
 import html
+import random
 import re
 import time
 
@@ -8,8 +9,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gazette.llm import jobs
-from gazette.llm.main_text import extract_main_text, main_blocks
+from gazette.llm import jobs, main_text
+from gazette.llm.main_text import Label, extract_main_text, main_blocks
 from tests.llm.made_up import table
 from tests.support.compare import read_table, values_of
 
@@ -50,6 +51,75 @@ def test_only_the_article_is_left_of_any_layout(layout):
     assert main_blocks(f"<!DOCTYPE html><html><body class='sidebar'>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+RIVER, LAKE = paragraph("river"), paragraph("lake")
+RUSSIAN = " ".join(["Река течёт через город, и люди гуляют по её берегам каждый день."] * 4)
+FINNISH = " ".join(["Joki virtaa kaupungin halki, ja ihmiset kävelevät sen rannoilla."] * 4)
+MISLEADING = {
+    "section id": (
+        f'<article><p>{RIVER}</p><section id="related-work"><h2>Work</h2><p>{LAKE}</p></section></article>',
+        [RIVER, "Work", LAKE],
+    ),
+    "heading id": (f'<article><p>{RIVER}</p><h2 id="social-policy">Aid</h2><p>{LAKE}</article>', [RIVER, "Aid", LAKE]),
+    "phrase": (f'<p>{RIVER} <span class="share-price">12</span> <i class="ad">francs</i>.', [f"{RIVER} 12 francs."]),
+    "container": (f'<h1>T</h1><div class="elementor-widget-container"><p>{RIVER}<p>End.</div>', ["T", RIVER, "End."]),
+    "title before": (f"<main><h1>T</h1><p>Lead.</p><article><p>{RIVER}</article></main>", ["T", "Lead.", RIVER]),
+    "other script": (f"{LINKS}<div><p>{RUSSIAN}</p><div>{RUSSIAN}</div></div>{LINKS}", [RUSSIAN, RUSSIAN]),
+    "other language": (f"{LINKS}<div><p>{FINNISH}<p>Kiitos.</div><div>{TAGS}</div>", [FINNISH, "Kiitos."]),
+    "comment after": (f"<article><h1>T</h1><p>{RIVER}</article><article>{OTHER * 5}<p>Hi</article>", ["T", RIVER]),
+    "comment within": (f"<article><p>{RIVER}</p><article>{OTHER}</article></article>", [RIVER]),
+    "deep hidden phrase": (f"<p>{RIVER} <span hidden>{'<b>' * 40}no</span>Yes.", [f"{RIVER} Yes."]),
+}
+
+
+@pytest.mark.parametrize("case", MISLEADING)
+def test_markup_is_weighed_against_the_text(case):
+    markup, expected = MISLEADING[case]
+    assert main_blocks(markup) == expected
+
+
+def restated(sections: list[list[tuple[str, int, float, float]]]) -> list[bool]:
+    """Both passes as plain loops, for blocks of ``(tag, length, stop density, link density)`` in plain sections."""
+    blocks = [(number, *block) for number, section in enumerate(sections) for block in section]
+    points = [
+        -3 if links > 0.5 else 0 if length < 70 else (0 if tag == "p" else -2) if stops < 0.05
+        else 1 + (length >= 200) + (stops >= 0.15) - 2 * (links > 0.2)
+        for _, tag, length, stops, links in blocks
+    ]
+    decided = {at: own > 0 for at, own in enumerate(points) if own <= -2 or own == max(points) > 0}
+
+    def is_kept(at: int) -> bool:
+        sides = max((n for n in decided if n <= at), default=None), min((n for n in decided if n >= at), default=None)
+        votes = [decided.get(side, False) for side in sides]
+        near = [vote for side, vote in zip(sides, votes) if side is not None and blocks[side][0] == blocks[at][0]]
+        return votes[0] if votes[0] == votes[1] else blocks[at][1] == "p" if len(near) == 2 else any(near)
+
+    return [is_kept(at) for at in range(len(blocks))]
+
+
+def test_the_job_equals_a_restatement_of_the_passes_on_generated_pages(spark, tmp_path):
+    dice, pages, expected = random.Random(7), [], []
+
+    def words_of(length: int, stops: float) -> list[str]:
+        n_words = length // 4
+        return ["the" if place < stops * n_words else f"x{dice.randrange(10, 99)}" for place in range(n_words)]
+
+    for page_id in range(400):
+        choices = [["p", "div"], [20, 20, 120, 400], [0, 0.1, 0.4, 0.4], [0, 0, 0, 0.4, 1]]
+        sections = [[tuple(map(dice.choice, choices)) for _ in range(dice.randint(1, 4))] for _ in range(4)]
+        markup, texts = "", []
+        for section in sections:
+            markup += "<section>"
+            for tag, length, stops, links in section:
+                texts.append(" ".join(words := words_of(length, stops)))
+                cut = int(links * len(words))
+                markup += f'<{tag}><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</{tag}>'
+            markup += "</section>"
+        pages.append((page_id, markup))
+        expected.append((page_id, " ".join(text for text, kept in zip(texts, restated(sections)) if kept)))
+    table(spark, pages, PAGES, clashing="url").write.parquet(f"{tmp_path}/pages.parquet")
+    assert values_of(jobs.page_texts(spark, tmp_path), "page_id", "text") == expected
+
+
 def test_a_short_block_follows_its_neighbours():
     assert main_blocks(f"{OTHER}<div>Short.</div>{OTHER}")[1] == "Short."
     assert "Short." not in main_blocks(f"{OTHER}{LINKS}<div>Short.</div>{LINKS}{OTHER}")
@@ -92,6 +162,13 @@ def test_the_job_gives_the_articles_of_the_sample(spark, sample_dir):
     assert values_of(jobs.page_texts(spark, sample_dir)) == sorted(expected)
 
 
+@pytest.mark.parametrize("label", [Label.GOOD, Label.BAD])
+def test_the_first_pass_decides_what_the_job_gives(spark, sample_dir, monkeypatch, label):
+    monkeypatch.setattr(main_text, "classify", lambda *_: label)
+    found = dict(values_of(jobs.page_texts(spark, sample_dir), "page_id", "text"))
+    assert not any(found[page["page_id"]] == article_of(page) != "" for page in read_table(sample_dir, "pages"))
+
+
 def test_the_block_rules_alone_find_most_articles_of_the_sample(sample_dir):
     pages = read_table(sample_dir, "pages")
     unmarked = [re.sub(r'<(/?)(?:article|nav|footer|div class="ad")>', r"<\1div>", page["html"]) for page in pages]
