@@ -1,43 +1,46 @@
 """Exact top-k search by inner product, pruned with segment statistics from coarse to fine.
 
-Cut two vectors into segments of ``n`` components. Their squared distance is at least the sum, over the
-segments, of ``n * (difference of means ** 2 + difference of deviations ** 2)``, and shorter segments give a
-tighter bound. As ``2 * q.x = |q|**2 + |x|**2 - distance**2``, this bounds the score from above. A candidate
-whose bound cannot beat a query's k-th best so far is dropped, and only the survivors are scored exactly.
+``gazette.llm.segments`` searches one block of candidates. Its bounds prune only against a high bar, so blocks are
+made of similar vectors, the cells of some pivots, and the search has two passes. In the first, each query visits a
+block of its most promising cell, which sets its bar. In the second it visits the other blocks, except those of
+the cells in which nothing can reach that bar. Blocks are copied only to the queries that visit them.
 """
 
-from math import ceil
+from dataclasses import dataclass
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazette.llm.arrays import expand_ranges, offsets_of, owners
+from gazette.llm.arrays import offsets_of
+from gazette.llm.frames import Scratch, annotate, scratch_space, tasks_for
+from gazette.llm.segments import NO_SCORE, OVERFLOW, ROUNDING, as_matrix, search_block
+from gazette.workspace import observed
 
-# The most vector components on either side of one task.
+# The most vector components on either side of one task, and in all pivots together.
 BLOCK_VALUES = 4_000_000
+PIVOT_VALUES = 1 << 16
 
-# Queries and candidates meet in tiles, after each of which the queries' thresholds rise.
-_TILE_QUERIES, _TILE_CANDIDATES = 256, 1_024
-_GATHERED_VALUES = 1 << 18
-
-# With squared lengths below this, every score fits into 64 bits.
-_LARGEST_SQUARED_LENGTH = 2.0**62
-_NO_SCORE = np.iinfo(np.int64).min + 1
+_MOST_PIVOTS = 1_024
 _SCORES = "query_id long, vec_id long, score long"
+_MEETING = ["cell", "part", "party"]
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
+    """``vec_id`` and the ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
-    Left out are rows without an id or a vector, vectors with a null or non-finite component, and those so
-    long, over 2**31 after scaling, that a score could overflow.
+    These whole numbers are kept as doubles, which hold them exactly at any size. Left out are only rows
+    without an id or a vector, and vectors with a null or non-finite component.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = embeddings.where(F.isnotnull("vec_id") & (squared_length < _LARGEST_SQUARED_LENGTH))
-    return usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**52, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    usable = embeddings.where(F.isnotnull("vec_id") & F.forall("embedding", lambda x: F.abs(x) < float("inf")))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", whole).alias("vector"))
 
 
 def top_inner_products(
@@ -47,129 +50,117 @@ def top_inner_products(
 
     Both sides are as ``quantize`` gives them. Ties go to the smaller id, and a query does not find its own
     id. A shorter vector counts as filled up with zeros. Of rows that share an id, the greatest vector counts.
-    Both sides are cut into blocks and every two blocks meet in one task, so neither is broadcast.
+    Scores are exact however long the vectors are; it is an error only if a returned one does not fit 64 bits.
     """
-    greatest = F.max("vector").alias("vector")
-    queries, candidates = (side.groupBy("vec_id").agg(greatest) for side in (queries, candidates))
-    (n_queries, query_width), (n_candidates, candidate_width) = (
-        side.agg(F.count("*"), F.max(F.size("vector"))).first() for side in (queries, candidates)
-    )
-    # Components beyond the longest vector of the other side add nothing to any score.
-    width = max(1, min(query_width or 0, candidate_width or 0))
-    candidate_blocks = max(1, ceil(n_candidates * width / block_values))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    query_blocks = max(ceil(n_queries * (width + 4 * k) / block_values), ceil(cores / candidate_blocks))
-
-    def dealt(side: DataFrame, query_block: Column, candidate_block: Column) -> DataFrame:
-        vectors = side.select(F.col("vec_id").alias("id"), F.col("vector").alias("components"))
-        return vectors.withColumn("query_block", query_block).withColumn("candidate_block", candidate_block)
-
-    left = dealt(queries, _one_of(query_blocks), _each_of(candidate_blocks))
-    right = dealt(candidates, _each_of(query_blocks), _one_of(candidate_blocks))
-    best_per_block = (
-        left.groupBy("query_block", "candidate_block")
-        .cogroup(right.groupBy("query_block", "candidate_block"))
-        .applyInArrow(lambda asked, offered: _search(asked, offered, k, width), _SCORES)
-    )
+    with scratch_space(queries.sparkSession) as scratch:
+        queries, n_queries, query_width = _distinct(queries, scratch)
+        candidates, n_candidates, candidate_width = _distinct(candidates, scratch)
+        if not (n_queries and n_candidates):
+            return _best(queries.sparkSession.createDataFrame([], _SCORES), k)
+        # Components beyond the longest vector of the other side add nothing to any score.
+        width = max(1, min(query_width, candidate_width))
+        cells = _Cells(candidates, n_candidates, width, max(1, block_values // width), scratch)
+        search = _Search(cells, k, width, ceil(n_queries * (width + 4 * k) / block_values))
+
+        queries = scratch.stage(queries.withColumn("home", cells.most_promising()), "queries")
+        home_part = F.pmod(F.xxhash64("id"), cells.n_parts("home"))
+        no_bar = {"bar": F.lit(NO_SCORE).cast("long"), "bar_id": F.lit(0).cast("long")}
+        first = search.meet(queries.withColumns({"cell": F.col("home"), "part": home_part} | no_bar))
+        first = scratch.stage(_best(first, k), "first-pass")
+
+        bars = first.where(F.col("rank") == k).select("query_id", "score", "vec_id").toDF("id", *no_bar)
+        barred = queries.join(bars, "id", "left").withColumns({name: F.coalesce(name, no_bar[name]) for name in no_bar})
+        barred = scratch.stage(barred.withColumn("cells", cells.within_reach()), "routes")
+        visits = barred.withColumn("cell", F.explode("cells"))
+        visits = visits.withColumn("part", F.explode(F.sequence(F.lit(0), cells.n_parts("cell") - 1)))
+        second = search.meet(visits.where((F.col("cell") != F.col("home")) | (F.col("part") != home_part)))
+
+        complaint = F.format_string("The score of %d for the query %d does not fit 64 bits.", "vec_id", "query_id")
+        checked = F.when(F.abs("score") < OVERFLOW, F.col("score")).otherwise(F.raise_error(complaint))
+        return scratch.keep(_best(first.drop("rank").union(second), k).withColumn("score", checked), "nearest")
+
+
+def _distinct(side: DataFrame, scratch: Scratch) -> tuple[DataFrame, int, int]:
+    """One row of ``id, components`` per id, how many there are, and the most components in one."""
+    vectors = side.groupBy(F.col("vec_id").alias("id")).agg(F.max("vector").cast("array<double>").alias("components"))
+    return observed(scratch.stage, vectors, "vectors", F.count("*"), F.zeroifnull(F.max(F.size("components"))))
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return best_per_block.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def segment_lengths(width: int) -> list[int]:
-    """The resolutions from coarse to fine. Segments of two components are the finest that say less than all."""
-    lengths = [2]
-    while 4 * lengths[0] < width:
-        lengths.insert(0, 4 * lengths[0])
-    return lengths
+class _Cells:
+    """All candidates as ``blocks``: each lies in the ``cell`` of its nearest pivot. A large cell has several parts.
 
-
-def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
-    """Each segment's mean and deviation, weighted so that distances between rows are the lower bounds.
-
-    The rows keep the lengths of the vectors, so their inner products are the upper bounds of the scores.
+    The pivots are a sample of bounded size. They change the work, and never the result.
     """
-    padded = np.pad(vectors.astype(np.float64), ((0, 0), (0, -vectors.shape[1] % length)))
-    segments = padded.reshape(len(vectors), -1, length)
-    return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * np.sqrt(length)
-
-
-class _Tile:
-    """Some vectors in order of id, with their statistics at every resolution."""
-
-    def __init__(self, rows: pa.Table, width: int):
-        self.ids = rows["id"].to_numpy()
-        lists = rows["components"].combine_chunks()
-        lengths = lists.value_lengths().to_numpy()
-        used = np.minimum(lengths, width)
-        self.vectors = np.zeros((len(rows), width), np.int64)
-        values = lists.flatten().to_numpy()[expand_ranges(offsets_of(lengths)[:-1], used)]
-        self.vectors[np.arange(width) < used[:, None]] = values
-        self.statistics = [segment_statistics(self.vectors, length) for length in segment_lengths(width)]
-        self.longest = np.linalg.norm(self.vectors, axis=1).max()
-
-
-class _Leaders:
-    """The best candidates so far for a tile of queries."""
-
-    def __init__(self, queries: _Tile, k: int):
-        self._queries = queries
-        self._scores = np.full((len(queries.ids), k), _NO_SCORE)
-        self._ids = np.zeros_like(self._scores)
-
-    def challenge(self, tile: _Tile) -> None:
-        """Take in candidates whose ids are larger than all before, so that a tie does not get them in."""
-        rows, columns = np.nonzero(self._survivors(tile))
-        scores = np.empty(len(rows), np.int64)
-        step = max(1, _GATHERED_VALUES // tile.vectors.shape[1])
-        for start in range(0, len(rows), step):
-            part = slice(start, start + step)
-            scores[part] = np.einsum("ij,ij->i", self._queries.vectors[rows[part]], tile.vectors[columns[part]])
-        better = scores > self._scores[rows, -1]
-        self._merge(rows[better], tile.ids[columns[better]], scores[better])
-
-    def table(self) -> pa.Table:
-        found = self._scores != _NO_SCORE
-        query_ids = np.repeat(self._queries.ids, found.sum(axis=1))
-        return pa.table({"query_id": query_ids, "vec_id": self._ids[found], "score": self._scores[found]})
-
-    def _survivors(self, tile: _Tile) -> np.ndarray:
-        """Which pairs pass every resolution. Each one looks only at the vectors that still have a partner."""
-        rounding = 1e-9 * (1 + self._queries.longest * tile.longest)
-        needed = self._scores[:, -1:] + (1 - rounding)
-        alive = self._queries.ids[:, None] != tile.ids
-        for asked, offered in zip(self._queries.statistics, tile.statistics):
-            rows, columns = np.flatnonzero(alive.any(axis=1)), alive.any(axis=0)
-            passed = np.zeros((len(rows), len(columns)), bool)
-            passed[:, slice(None) if columns.all() else columns] = asked[rows] @ offered[columns].T >= needed[rows]
-            alive[rows] &= passed
-        return alive
-
-    def _merge(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        changed, n_new = np.unique(rows, return_counts=True)
-        k = self._scores.shape[1]
-        groups = np.concatenate([np.repeat(np.arange(len(changed)), k), owners(n_new)])
-        ids, scores = np.append(self._ids[changed], ids), np.append(self._scores[changed], scores)
-        best = np.lexsort((-scores, groups))[offsets_of(n_new + k)[:-1, None] + np.arange(k)]
-        self._ids[changed], self._scores[changed] = ids[best], scores[best]
-
-
-def _search(asked: pa.Table, offered: pa.Table, k: int, width: int) -> pa.Table:
-    def tiles(rows: pa.Table, size: int):
-        rows = rows.sort_by("id")
-        return (_Tile(rows.slice(start, size), width) for start in range(0, len(rows), size))
-
-    leaders = [_Leaders(tile, k) for tile in tiles(asked, _TILE_QUERIES)]
-    if not leaders:
-        return pa.table(dict.fromkeys(["query_id", "vec_id", "score"], np.empty(0, np.int64)))
-    for tile in tiles(offered, _TILE_CANDIDATES):
-        for own in leaders:
-            own.challenge(tile)
-    return pa.concat_tables(own.table() for own in leaders)
-
-
-def _one_of(n_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(n_blocks))
-
-
-def _each_of(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1)))
+
+    def __init__(self, candidates: DataFrame, count: int, width: int, block_rows: int, scratch: Scratch):
+        wanted = min(max(2 * count // block_rows, isqrt(count) // 8), _MOST_PIVOTS, PIVOT_VALUES // width)
+        drawn = candidates.sort(F.xxhash64(F.lit("pivot"), "id")).limit(max(1, wanted)).toArrow()
+        self._pivots = pivots = as_matrix(drawn["components"].combine_chunks(), width)
+
+        def place(lists: pa.Array) -> pa.Array:
+            vectors = as_matrix(lists, width)
+            cells = (2 * vectors @ pivots.T - (pivots**2).sum(axis=1)).argmax(axis=1)
+            distances = np.linalg.norm(vectors - pivots[cells], axis=1)
+            return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
+
+        placed = annotate(candidates, F.arrow_udf(place, "cell long, distance double")("components"))
+        placed = scratch.stage(placed, "cells")
+        self._radii, self._parts = np.zeros(len(pivots)), np.zeros(len(pivots), np.int64)
+        for cell, radius, size in placed.groupBy("cell").agg(F.max("distance"), F.count("*")).collect():
+            self._radii[cell], self._parts[cell] = radius, ceil(size / block_rows)
+        self.n_blocks = int(self._parts.sum())
+        self.blocks = placed.withColumn("part", F.pmod(F.xxhash64("id"), self.n_parts("cell")))
+
+    def n_parts(self, cell: str) -> Column:
+        return F.from_json(F.lit(str(self._parts.tolist())), "array<bigint>")[F.col(cell)]
+
+    def most_promising(self) -> Column:
+        """The occupied cell whose pivot scores highest for a query."""
+        occupied = np.flatnonzero(self._parts)
+        pivots = self._pivots[occupied]
+
+        def choose(lists: pa.Array) -> pa.Array:
+            return pa.array(occupied[(as_matrix(lists, pivots.shape[1]) @ pivots.T).argmax(axis=1)])
+
+        return F.arrow_udf(choose, "long")("components")
+
+    def within_reach(self) -> Column:
+        """The cells in which a score can reach a query's bar. It exceeds the pivot's by at most length times radius."""
+        pivots, is_occupied = self._pivots, self._parts > 0
+        radii = self._radii + ROUNDING * (self._radii + np.linalg.norm(pivots, axis=1))
+
+        def choose(lists: pa.Array, bars: pa.Array) -> pa.Array:
+            vectors, bars = as_matrix(lists, pivots.shape[1]), bars.to_numpy()[:, None]
+            bounds = vectors @ pivots.T + np.linalg.norm(vectors, axis=1, keepdims=True) * radii
+            chosen = is_occupied & ((bars == NO_SCORE) | ~(bounds < bars))
+            return pa.ListArray.from_arrays(pa.array(offsets_of(chosen.sum(axis=1)), pa.int32()), np.nonzero(chosen)[1])
+
+        return F.arrow_udf(choose, "array<long>")("components", "bar")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The queries are divided into ``n_parties`` of bounded size, and a party meets a block in one task."""
+
+    cells: _Cells
+    k: int
+    width: int
+    n_parties: int
+
+    def meet(self, visits: DataFrame) -> DataFrame:
+        """The best of each visited block for each of its visitors."""
+        k, width, n_tasks = self.k, self.width, tasks_for(visits, self.cells.n_blocks * self.n_parties, 4)
+
+        def grouped(side: DataFrame, *further: str):
+            own = side.select(*(F.col(name).alias(name) for name in (*_MEETING, "id", "components", *further)))
+            return own.repartition(n_tasks, *_MEETING).groupBy(*_MEETING)
+
+        visits = visits.withColumn("party", F.pmod(F.xxhash64(F.lit("party"), "id"), F.lit(self.n_parties)))
+        visited = self.cells.blocks.join(visits.select(*_MEETING).distinct(), ["cell", "part"])
+        both = grouped(visits, "bar", "bar_id").cogroup(grouped(visited))
+        return both.applyInArrow(lambda asked, offered: search_block(asked, offered, k, width), _SCORES)

@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gazette.llm import jobs, search
-from gazette.llm.search import BLOCK_VALUES, quantize, segment_lengths, segment_statistics, top_inner_products
+from gazette.llm import jobs, search, segments
+from gazette.llm.search import BLOCK_VALUES, quantize, top_inner_products
+from gazette.llm.segments import NO_SCORE, search_block, segment_lengths, segment_statistics
 from tests.llm.made_up import table
 from tests.support.compare import read_table, values_of
 
@@ -32,8 +33,8 @@ def test_results_equal_brute_force_with_ties_and_odd_vectors(spark, block_values
     dice = np.random.default_rng(14)
     vectors = (dice.integers(-8, 8, (2_600, 11)) / 32).tolist()
     vectors[::3] = [vectors[0]] * len(vectors[::3])
-    usable = list(enumerate([*vectors, [], [0.0] * 11, [-0.5, 3e4], [0.25] * 40], -100))
-    unusable = [(3_000, None), (3_050, [1.0, None]), (3_100, [math.nan]), (3_150, [-math.inf]), (3_200, [1e30])]
+    usable = list(enumerate([*vectors, [], [0.0] * 11, [-0.5, 3e4], [0.25] * 40, [2.0**45, 0.25]], -100))
+    unusable = [(3_000, None), (3_050, [1.0, None]), (3_100, [math.nan]), (3_150, [-math.inf])]
     rows = table(spark, [*usable, usable[0], *unusable, (None, [9.0])], EMBEDDINGS, clashing="vector score rank")
     candidates = quantize(rows, 64)
     found = top_inner_products(candidates.where("vec_id % 50 = 0"), candidates, 5, block_values)
@@ -55,14 +56,49 @@ def test_finer_segments_give_tighter_lower_bounds_on_distances():
     assert (np.diff([*bounds, np.linalg.norm(a - b, axis=1)], axis=0) > -1e-9).all()
 
 
-def test_few_pairs_of_clustered_vectors_are_scored_exactly(monkeypatch):
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [(0, [1.0, 0.0]), (1, [0.5, 0.0]), (2, [4e7, 0.0]), (20, [0.0, 4e7])],
+        [(0, [2.0**100, 2.0**100, 1.0]), (1, [2.0**100, -(2.0**100), 0.5]), (2, [0.0, 0.0, 0.25])],
+        [(0, [2.0**24, 1 / 64]), (1, [2.0**24, 1 / 64]), (2, [2.0**24, 3 / 64])],
+    ],
+    ids=["long vectors", "huge terms that cancel", "scores that doubles cannot tell apart"],
+)
+def test_every_finite_vector_takes_part_and_is_scored_exactly(spark, rows):
+    vectors = quantize(table(spark, rows, EMBEDDINGS), 64)
+    found = top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, 20)
+    assert values_of(found) == best_by_brute_force(quantized(rows), 20, 20)
+
+
+def test_an_overflow_is_an_error_only_in_a_returned_score(spark):
+    vectors = quantize(table(spark, [(0, [1.0]), (1, [2.0]), (2, [-1e30])], EMBEDDINGS), 64)
+    assert values_of(top_inner_products(vectors.where("vec_id = 0"), vectors, 1)) == [(0, 1, 1, 8_192)]
+    with pytest.raises(Exception, match="does not fit"):
+        top_inner_products(vectors.where("vec_id = 0"), vectors, 2)
+
+
+def clustered(count: int) -> np.ndarray:
     dice = np.random.default_rng(16)
-    vectors = dice.integers(-40, 40, (20, 64))[dice.integers(0, 20, 20_000)] + dice.integers(-4, 4, (20_000, 64))
-    rows = pa.table({"id": np.arange(len(vectors)), "components": vectors.tolist()})
-    scored, einsum = [], np.einsum
-    monkeypatch.setattr(np, "einsum", lambda formula, a, b: scored.append(len(a)) or einsum(formula, a, b))
-    search._search(rows[:50], rows, 10, 64)
-    assert sum(scored) < 0.15 * 50 * len(vectors)
+    return dice.integers(-40, 40, (20, 64))[dice.integers(0, 20, count)] + dice.integers(-4, 4, (count, 64))
+
+
+def test_few_pairs_of_clustered_vectors_are_scored_exactly(monkeypatch):
+    vectors = clustered(20_000)
+    rows = pa.table({"id": np.arange(len(vectors)), "components": vectors.astype(float).tolist()})
+    scored, exact = [], segments._exact_scores
+    monkeypatch.setattr(segments, "_exact_scores", lambda *pairs: scored.append(len(pairs[-1])) or exact(*pairs))
+    search_block(rows[:50].append_column("bar", [[NO_SCORE] * 50]).append_column("bar_id", [[0] * 50]), rows, 10, 64)
+    assert 0 < sum(scored) < 0.15 * 50 * len(vectors)
+
+
+def test_queries_skip_most_blocks_of_clustered_vectors(spark, monkeypatch):
+    vectors, visits, meet = clustered(4_000), [], search._Search.meet
+    monkeypatch.setattr(search._Search, "meet", lambda self, own: visits.append(own.count()) or meet(self, own))
+    rows = table(spark, list(enumerate(vectors.astype(float).tolist())), "vec_id long, vector array<double>")
+    found = top_inner_products(rows.where("vec_id % 200 = 0"), rows, 5, block_values=64 * 40)
+    assert values_of(found) == best_by_brute_force(dict(enumerate(vectors.tolist())), 200, 5)
+    assert sum(visits) < 0.25 * 20 * len(vectors) / 40
 
 
 def test_the_job_agrees_with_brute_force_on_the_sample(spark, sample_dir):
