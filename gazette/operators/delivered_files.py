@@ -2,6 +2,9 @@
 
 All deliveries are handled in one plan, however much their columns differ: each record is joined to its
 file's layout, and a cell finds its type and rules there by position.
+
+Unique keys take two passes. The first counts 64-bit fingerprints of all key values, so no text is shuffled. The second
+reads only the files in which a fingerprint repeats, and compares the texts behind these, so a collision is harmless.
 """
 
 from collections.abc import Sequence
@@ -13,13 +16,17 @@ from pyspark.sql import functions as F
 from gazette.functions.csv_fields import split_escaped, unescape
 from gazette.functions.text import or_empty, unless_empty
 from gazette.functions.values import convert
-from gazette.operators import cells
+from gazette.operators import cells, skew
 from gazette.operators.headers import check_headers, is_header, lay_out_columns
 from gazette.operators.skew import DeliveryLookup, spread, total_bytes
 from gazette.workspace import observed, stage
 
 RECORD_KEY = ["delivery_id", "record_no"]
 KEY_VALUE = ["delivery_id", "key_no", "key_value"]
+FINGERPRINT = ["delivery_id", "fingerprint"]
+
+# What a repeated fingerprint takes in a broadcast table.
+_FINGERPRINT_BYTES = 64
 
 # Why a record can be bad, the most basic reason first, and those reasons that it shows on its own.
 REASONS = ["header", "malformed", "type", "mandatory", "domain", "repeated_key"]
@@ -44,6 +51,10 @@ def _key_value(key: Column) -> Column:
     return F.substr(F.aggregate(key["cells"], F.lit(""), append), F.lit(2))
 
 
+def _fingerprint(key_index: Column, key_value: Column) -> Column:
+    return F.xxhash64(key_index, key_value)
+
+
 def _key_text(key: Column) -> Column:
     return unescape(F.array_join(F.transform(key["cells"], lambda cell: F.get("fields", cell["index"])), "|"))
 
@@ -67,6 +78,14 @@ def _findings(records: DataFrame, reasons: Sequence[str], further: Column | None
     )
 
 
+def _repeats(values: DataFrame) -> DataFrame:
+    figures = {"first_record_no": F.min("record_no"), "last_record_no": F.max("record_no"), "occurrences": F.count("*")}
+    if "key_text" in values.columns:
+        figures["key_text"] = F.min_by("key_text", "record_no")
+    uses = values.groupBy(*KEY_VALUE).agg(*(figure.alias(name) for name, figure in figures.items()))
+    return uses.where(F.col("occurrences") > 1)
+
+
 class DeliveredFiles:
     """Raw CSV records together with the layout of each data delivery."""
 
@@ -89,41 +108,52 @@ class DeliveredFiles:
     def _data_records(self) -> DataFrame:
         return spread(self.records).where(~is_header())
 
-    def _split_records(self, only: Column | None = None) -> DataFrame:
+    def _split_records(self, only: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The data records under a sound header with their ``fields``, split after any shuffle."""
-        sound = F.isnotnull("columns")
-        joined = self._lookup.join(self._data_records, sound if only is None else sound & only)
+        sound, lookup = F.isnotnull("columns"), self._lookup if among is None else self._lookup.among(among)
+        joined = lookup.join(self._data_records, sound if only is None else sound & only)
         return joined.withColumn("fields", split_escaped("record_text"))
 
     def cells(self) -> DataFrame:
         """The fields of all well-formed records."""
         return cells.explode_cells(self._split_records())
 
-    def _key_values(self, with_text: bool = False) -> DataFrame:
-        """One row per well-formed record and unique key whose cells are all filled."""
+    def _key_values(self, with_text: bool = False, among: DataFrame | None = None) -> DataFrame:
+        """One row per well-formed record and unique key whose cells are all filled, with its ``fingerprint``."""
 
         def describe(key: Column) -> Column:
             text = [_key_text(key).alias("key_text")] if with_text else []
             return F.struct(key["key_no"].alias("key_no"), _key_value(key).alias("key_value"), *text)
 
         return (
-            self._split_records(F.size("keys") > 0)
+            self._split_records(F.size("keys") > 0, among)
             .select(*RECORD_KEY, "fields", F.when(cells.is_well_formed(), F.col("keys")).alias("keys"))
-            .select(*RECORD_KEY, F.inline(F.transform("keys", describe)))
+            .select(*RECORD_KEY, F.posexplode(F.transform("keys", describe)).alias("index", "key"))
+            .select(*RECORD_KEY, "key.*", _fingerprint(F.col("index"), F.col("key.key_value")).alias("fingerprint"))
             .where(F.isnotnull("key_value"))
         )
 
+    def repeated_fingerprints(self) -> DataFrame:
+        """The first pass over the keys: ``(delivery_id, fingerprint)`` wherever a value may be repeated."""
+        return self._key_values().groupBy(*FINGERPRINT).count().where("count > 1").drop("count")
+
+    def _staged_fingerprints(self) -> tuple[DataFrame, int]:
+        return observed(stage, self.repeated_fingerprints(), "fingerprints", F.count("*"))
+
+    def _suspected_values(self, fingerprints: DataFrame, count: int, with_text: bool = False) -> DataFrame:
+        """The second pass: the key values behind the repeated fingerprints, which are broadcast if they are few."""
+        values = self._key_values(with_text, among=fingerprints)
+        if not count:
+            return values.limit(0)
+        is_small = count * _FINGERPRINT_BYTES <= skew.BROADCAST_BYTES
+        return values.join(F.broadcast(fingerprints) if is_small else fingerprints, FINGERPRINT, "left_semi")
+
     def repeated_keys(self, with_text: bool = False) -> DataFrame:
         """One row per key value that several records of one delivery share.
 
         ``with_text`` adds the key cells as the first of these records wrote them.
         """
-        figures = {"first_record_no": F.min("record_no"), "last_record_no": F.max("record_no")}
-        figures["occurrences"] = F.count("*")
-        if with_text:
-            figures["key_text"] = F.min_by("key_text", "record_no")
-        uses = self._key_values(with_text).groupBy(*KEY_VALUE)
-        return uses.agg(*(figure.alias(name) for name, figure in figures.items())).where(F.col("occurrences") > 1)
+        return _repeats(self._suspected_values(*self._staged_fingerprints(), with_text))
 
     def record_faults(self, reasons: Sequence[str] = OWN_REASONS) -> DataFrame:
         """The faults of the given kinds that records show on their own, all found in one pass."""
@@ -135,33 +165,31 @@ class DeliveredFiles:
             F.col("text").alias("value"),
         )
 
-    def all_faults(self) -> DataFrame:
-        """The ``record_faults``, and the last record of each repeated key value, from one split of each record.
+    def screen(self) -> DataFrame:
+        """Each record's own ``fault`` and each repeated ``fingerprint``, from one split of every record.
 
-        Faults pass through the aggregation that counts the key values, each as a group of its own.
+        Faults pass through the aggregation that counts the fingerprints, each as a group of its own.
         """
         key_values = F.when(cells.is_well_formed(), F.transform("keys", _key_value))
         records = self._split_records().withColumn("key_values", key_values).drop("keys")
         found = _findings(records, OWN_REASONS, further=F.when(F.col("position") == 1, F.col("key_values")))
-        is_fault = F.col("check") < len(OWN_REASONS)
-        cell = (F.when(is_fault, F.col(name)).alias(f"own_{name}") for name in ("record_no", "column_name", "text"))
-        return (
-            found.groupBy("delivery_id", "check", "finding", *cell)
-            .agg(F.max("record_no").alias("record_no"), F.count("*").alias("occurrences"))
-            .where(is_fault | (F.col("occurrences") > 1))
-            .select(
-                *RECORD_KEY,
-                F.when(is_fault, F.col("finding")).otherwise("repeated_key").alias("rule"),
-                F.col("own_column_name").alias("column_name"),
-                F.when(is_fault, F.col("own_text")).otherwise(F.col("finding")).alias("value"),
-            )
-        )
+        key_index = F.col("check") - len(OWN_REASONS)
+        fault = F.struct("record_no", F.col("finding").alias("rule"), "column_name", F.col("text").alias("value"))
+        fingerprint = F.when(key_index >= 0, _fingerprint(key_index, F.col("finding"))).alias("fingerprint")
+        groups = found.groupBy("delivery_id", fingerprint, F.when(key_index < 0, fault).alias("fault")).count()
+        return groups.where(F.isnotnull("fault") | (F.col("count") > 1)).drop("count")
+
+    def all_faults(self) -> DataFrame:
+        """The ``record_faults``, and the last record of each repeated key value."""
+        screened, n_fingerprints = observed(stage, self.screen(), "screened", F.count("fingerprint"))
+        repeats = _repeats(self._suspected_values(screened.select(*FINGERPRINT).dropna(), n_fingerprints))
+        repeats = repeats.select("delivery_id", "last_record_no", F.lit("repeated_key"), F.lit(None), "key_value")
+        return screened.where(F.isnotnull("fault")).select("delivery_id", "fault.*").union(repeats)
 
     def records_sharing_a_key(self) -> DataFrame:
         """One row per record and key whose value other records have too, with the ``first_record_no`` of these."""
-        first_uses = stage(self.repeated_keys().select(*KEY_VALUE, "first_record_no"), "repeated-keys")
-        affected = self.restricted_to(self.layouts.join(first_uses.select("delivery_id").distinct(), "delivery_id"))
-        return affected._key_values().join(first_uses, KEY_VALUE)
+        values = stage(self._suspected_values(*self._staged_fingerprints()).drop("fingerprint"), "suspected-keys")
+        return skew.join_summary(values, _repeats(values).select(*KEY_VALUE, "first_record_no"), KEY_VALUE)
 
     def sort_out_records(self) -> DataFrame:
         """Every data record of a data delivery with the first ``reason`` why it is bad, or null."""

@@ -1,6 +1,7 @@
 """Joins and per-group ordering that hold up when one key owns a large share of all rows."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -73,6 +74,12 @@ class DeliveryLookup:
         """Stage the table, and measure it while it is written."""
         return cls(*observed(stage, table, purpose, total_bytes(table.schema)))
 
+    def among(self, rows: DataFrame) -> "DeliveryLookup":
+        """The part for the deliveries that occur in ``rows``. The size of the whole still bounds it."""
+        part = copy(self)
+        part.table = self.table.join(rows.select("delivery_id").distinct(), "delivery_id", "left_semi")
+        return part
+
     def join(self, records: DataFrame, only: Column | None = None, how: str = "inner") -> DataFrame:
         """Add the table's columns to the records of its deliveries, or of those that meet ``only``."""
         table = self.table if only is None else self.table.where(only)

@@ -38,13 +38,13 @@ def test_cells_are_checked_in_one_scan_without_python_or_a_shuffle_by_key(files)
 
 def test_the_code_that_checks_cells_and_circles_is_small_enough_to_be_compiled(spark, sample_dir, files, spark_conf):
     spark_conf({"spark.sql.adaptive.enabled": "false"})
-    for checked in (files.all_faults(), check_circles(Tables(spark, sample_dir).vote_documents())):
+    for checked in (files.screen(), check_circles(Tables(spark, sample_dir).vote_documents())):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(checked, "codegen"))
         assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
-def test_faults_and_repeated_keys_come_from_one_scan_and_one_shuffle(files):
-    plan = plan_of(files.all_faults())
+def test_faults_and_repeated_fingerprints_come_from_one_scan_and_one_shuffle(files):
+    plan = plan_of(files.screen())
     assert (plan.count("csv_records.parquet"), plan.count("hashpartitioning")) == (1, 1)
 
 
@@ -54,10 +54,11 @@ def test_records_are_chosen_before_they_are_shuffled_to_the_writer(files):
     assert operators == ["Exchange hashpartitioning", "BroadcastHashJoin"]
 
 
-def test_key_values_are_counted_before_they_are_shuffled(files):
-    plan = plan_of(files.repeated_keys())
+def test_fingerprints_are_counted_before_they_are_shuffled_without_their_texts(files):
+    plan = plan_of(files.repeated_fingerprints())
     assert "partial_count" in plan
-    assert plan.count("hashpartitioning") == 1
+    (shuffled,) = re.findall(r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["delivery_id", "fingerprint", "count"]
 
 
 def test_headers_and_counts_read_no_more_than_they_need(files):
