@@ -10,9 +10,10 @@ from gazette.functions.text import joined, size_of
 from gazette.operators import addresses, catalog, changes, reconcile, resources
 from gazette.operators.requests import delivered_resources
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY, SERIES
-from gazette.sinks.versions import write_version
+from gazette.sinks.bucketed import Stored, buckets_for, read_bucketed, write_bucketed
+from gazette.sinks.versions import has_version
 from gazette.sources.tables import Source, Tables, open_tables
-from gazette.workspace import output_folder, stage
+from gazette.workspace import concurrently, output_folder, stage
 
 # Reports take their date as an argument so that they can be repeated; the command line passes today.
 DEFAULT_RUN_DATE = datetime.date(2027, 1, 1)
@@ -51,11 +52,18 @@ def provisional_issues(spark: SparkSession, data_dir: Source) -> DataFrame:
 
 
 def reconcile_resources(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
-    """Merge current metadata and new data into a new version of the table ``resources``, deleting nothing."""
-    tables = open_tables(spark, data_dir)
-    lined_up = reconcile.line_up(tables.catalog_entries, tables.datasheets, _delivered(tables))
+    """Merge current metadata and new data into a new version of the table ``resources``, deleting nothing.
+
+    The first version is built on the input's ``catalog_entries``, and each further one on the version before it.
+    Versions are stored in buckets of the resource key, so from then on the stored rows are never shuffled.
+    """
+    tables, path = open_tables(spark, data_dir), f"{output_folder(spark, output_dir, 'reconciled')}/resources"
+    stored = read_bucketed(spark, path) if has_version(spark, path) else Stored(tables.catalog_entries)
+    delivered, n_stored = concurrently(spark, lambda: _delivered(tables), stored.rows.count)
+    lined_up = reconcile.line_up(stored.rows, tables.datasheets, delivered)
     merged = reconcile.select_fields(lined_up, {"delivered": reconcile.is_delivered()} | reconcile.descriptive_fields())
-    return write_version(merged, f"{output_folder(spark, output_dir, 'reconciled')}/resources")
+    n_buckets = buckets_for(max(n_stored, delivered.count()))
+    return write_bucketed(merged, path, RESOURCE_KEY, n_buckets, in_place=n_buckets == stored.n_buckets)
 
 
 def diff_catalog(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -95,7 +103,7 @@ def carry_forward_licences(spark: SparkSession, data_dir: Source) -> DataFrame:
     tables = open_tables(spark, data_dir)
     delivered = delivered_resources(tables.requests, tables.datasheets)
     entries = tables.catalog_entries
-    known = reconcile.join_series_terms(reconcile.known_resources(entries, delivered), entries)
+    known = reconcile.known_resources(entries, reconcile.join_series_terms(delivered, entries))
     carried = reconcile.carried_fields()
     quality = carried.pop("quality_summary")
     fields = {
