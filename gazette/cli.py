@@ -12,13 +12,14 @@ from pyspark.sql import SparkSession
 from gazette.functions.values import PORTAL_ZONE
 from gazette.jobs import JOBS
 from gazette.session import build_session
-from gazette.sources.raw import RAW_INPUTS, read_raw_tables
+from gazette.sources.raw import RAW_INPUTS, with_catalog, with_raw_input
 from gazette.sources.tables import Tables
-from gazette.sources.transfers import load_catalog
 from gazette.sources.vote_files import ECH_NAMESPACES, NAMESPACES
 from gazette.streaming.runner import Pace
 from gazette.workspace import temporary_staging
 
+logger = logging.getLogger(__name__)
+
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     """The options for those arguments that this job takes."""
@@ -63,11 +64,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> Tables:
     paths = {option: path for option in RAW_INPUTS if (path := getattr(options, option))}
-    replacements = read_raw_tables(spark, **paths)
-    if options.no_catalog:
-        replacements["catalog_entries"] = load_catalog(spark, None)
-    namespaces = ECH_NAMESPACES if options.ech else NAMESPACES
-    return Tables(spark, options.input, namespaces, options.csv_folder, **replacements)
+    tables = with_raw_input(Tables(spark, options.input, ECH_NAMESPACES if options.ech else NAMESPACES), **paths)
+    if tables.input_findings is not None:
+        for table, rule, count in tables.input_findings.groupBy("table", "rule").count().collect():
+            logger.warning("The raw files for %s break the rule %s (%d findings)", table, rule, count)
+    return with_catalog(tables, None) if options.no_catalog else tables
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

@@ -59,10 +59,17 @@ class Folder:
     def read_text(self, name: str) -> str:
         return self.read_bytes(name).decode()
 
-    def sha256(self, name: str) -> str:
+    def size(self, name: str) -> int | None:
+        """The bytes in a file, or None if there is no such file."""
+        return self._fs.get_file_info(self._path(name)).size
+
+    def sha256(self, name: str, offset: int, length: int) -> str:
+        """The digest of a range of bytes, as far as the file reaches."""
         digest = hashlib.sha256()
-        for block in self.blocks(name):
-            digest.update(block)
+        with self.open(name) as file:
+            stop = min(offset + length, file.size())
+            for start in range(offset, stop, BLOCK_BYTES):
+                digest.update(file.read_at(min(BLOCK_BYTES, stop - start), start))
         return digest.hexdigest()
 
     @contextmanager
@@ -89,14 +96,10 @@ class Folder:
         with self.create(name) as stream:
             stream.write(text.encode())
 
-    def copy_from(self, source: "Folder", source_name: str, name: str) -> str:
-        """Copy a file of another folder here, and return the SHA-256 of what was read."""
-        digest = hashlib.sha256()
+    def copy_from(self, source: "Folder", source_name: str, name: str) -> None:
         with self.create(name) as stream:
             for block in source.blocks(source_name):
-                digest.update(block)
                 stream.write(block)
-        return digest.hexdigest()
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:

@@ -5,17 +5,24 @@ unknown, misplaced and repeated elements, and values that are missing, too long
 """
 
 from collections import defaultdict
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from gazette.functions.rules import each_fault, first_broken
+from gazette import schemas
+from gazette.functions.rules import any_of, each_fault, first_broken
 from gazette.functions.text import WHITE_SPACE, is_blank, matches, or_empty, size_of, unless_blank
 from gazette.functions.values import to_date
 from gazette.settings import configuration_rows
+from gazette.sources.xml import First
+from gazette.sources.xml_documents import Documents
 from gazette.sources.xml_elements import read_element_rows
+from gazette.workspace import stage
 
 UNREADABLE = "unreadable"
 GROUP = "group"
@@ -28,34 +35,53 @@ VALUE_PATTERNS = {
 }
 
 
-class ModelRules:
-    """The rows of ``metadata_models``, a configuration table of bounded size."""
+class Checked(NamedTuple):
+    """What was read from some documents, and their other columns with ``identifier, path, rule, value`` per fault."""
 
-    def __init__(self, metadata_models: DataFrame):
-        rules = {(row.model, row.path): row.asDict() for row in configuration_rows(metadata_models)}
-        required = defaultdict(list)
-        for (model, path), rule in rules.items():
+    rows: DataFrame
+    violations: DataFrame
+
+
+class PinnedModel:
+    """The rules of one model, given as rows of ``metadata_models``. Without any, documents need only be well-formed.
+
+    A blank text counts as no value. Tags that a piece of a transfer has only borrowed are not judged.
+    """
+
+    def __init__(self, spark: SparkSession, rules: Iterable[dict], matched_by: Sequence[str] = ("path", "namespace")):
+        by_path, required = {rule["path"]: rule for rule in rules}, defaultdict(list)
+        for path, rule in by_path.items():
             parent, _, name = path.rpartition("/")
-            required[model, parent] += [name] * rule["mandatory"]
-        schema = to_arrow_schema(metadata_models.schema).append(pa.field("required", pa.list_(pa.string())))
-        rows = [rule | {"required": required[key] or None} for key, rule in rules.items()]
-        self._rules = F.broadcast(metadata_models.sparkSession.createDataFrame(pa.Table.from_pylist(rows, schema)))
-        self._models = sorted({model for model, _ in rules})
-
-    def violations(self, documents: DataFrame, content: str, model: str) -> DataFrame:
-        """The other columns of ``documents`` with ``identifier, path, rule, value`` for each departure from a model.
-
-        A blank text counts as no value. Tags that a piece of a transfer has only borrowed are not judged.
-        Of a model without any rule, documents need only be well-formed.
-        """
-        elements = read_element_rows(documents, content)
-        is_unreadable, is_own = F.col("path") == "", F.lit(model in self._models)
-        if "borrowed_levels" in documents.columns:
+            required[parent] += [name] * rule["mandatory"]
+        schema = to_arrow_schema(StructType.fromDDL(f"{schemas.TABLES['metadata_models']}, required array<string>"))
+        rows = [rule | {"required": required[path] or None} for path, rule in by_path.items()]
+        self._rules = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows, schema)).drop("model"))
+        self._has_rules, self._matched_by = bool(rows), list(matched_by)
+
+    @classmethod
+    def named(cls, name: str, metadata_models: DataFrame) -> "PinnedModel":
+        """One model of ``metadata_models``, a configuration table of bounded size."""
+        rules = configuration_rows(metadata_models.where(F.col("model") == name))
+        return cls(metadata_models.sparkSession, (rule.asDict() for rule in rules))
+
+    def violations(self, documents: Documents) -> DataFrame:
+        """Every departure from the model, as in ``Checked``."""
+        return _each_violation(self._judged(documents))
+
+    def read(self, documents: Documents, root: First) -> Checked:
+        """The rows of ``read_in_pieces`` and the ``violations``, from a single parse of each document."""
+        judged = stage(self._judged(documents, root), "checked-documents")
+        pieces = judged.where(F.isnotnull("gathered")).drop("identifier", "faults").select("*", "gathered.*")
+        return Checked(pieces.drop("gathered"), _each_violation(judged.drop("gathered")))
+
+    def _judged(self, documents: Documents, root: First | None = None) -> DataFrame:
+        """The elements that have ``faults`` or carry what was ``gathered``."""
+        elements = read_element_rows(documents, root)
+        is_own = F.lit(self._has_rules)
+        if "borrowed_levels" in elements.columns:
             is_own &= F.col("depth") > F.col("borrowed_levels")
-        rules = self._rules.where(F.col("model") == model).drop("model")
-        judged = elements.where(is_unreadable | is_own).join(rules, ["path", "namespace"], "left")
-        missing = F.array_except("required", "children")
-        own_rule = F.when(is_unreadable, UNREADABLE).otherwise(_broken_rule())
+        missing = F.when(is_own, F.array_except("required", "children"))
+        own_rule = F.when(F.col("path") == "", UNREADABLE).when(is_own, _broken_rule())
 
         def fault(path: Column, rule: Column, value: Column) -> Column:
             return F.when(F.isnotnull(rule), F.struct(path.alias("path"), rule.alias("rule"), value.alias("value")))
@@ -64,10 +90,16 @@ class ModelRules:
             return fault(F.concat_ws("/", "path", name), F.lit("missing_element"), F.lit(None).cast("string"))
 
         own_fault = fault(F.col("path"), own_rule, unless_blank("text"))
-        faults = F.array_prepend(F.transform(or_empty(missing), lack), own_fault)
-        faulty = judged.where(F.isnotnull(own_rule) | (F.array_size(missing) > 0)).withColumn("faults", faults)
-        place = documents.drop(content, "borrowed_levels").columns
-        return each_fault(faulty, "faults").select(*place, "identifier", "fault.*")
+        faults = F.array_prepend(F.transform(or_empty(missing), lack), own_fault).alias("faults")
+        carried = ["gathered"] if root else []
+        is_needed = any_of([F.isnotnull(own_rule), F.array_size(missing) > 0, *map(F.isnotnull, carried)])
+        place = [field.name for field in documents.other_fields if field.name != "borrowed_levels"]
+        judged = elements.join(self._rules, self._matched_by, "left").where(is_needed)
+        return judged.select(*place, "identifier", faults, *carried)
+
+
+def _each_violation(judged: DataFrame) -> DataFrame:
+    return each_fault(judged, "faults").select(*judged.drop("faults").columns, "fault.*")
 
 
 def _broken_rule() -> Column:

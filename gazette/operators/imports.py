@@ -39,3 +39,9 @@ def judge_model_files(parsed: DataFrame, value_models: DataFrame) -> DataFrame:
     status = first_broken({"conflict": F.col("count") > 1, "replaced": F.col("is_stored")}, otherwise="added")
     judged = join_summary(sound, claims.select("model", status.alias("status")), ["model"])
     return flawed.unionByName(judged.withColumn("reason", F.when(F.col("status") == "conflict", "defined_twice")))
+
+
+def with_loaded_models(value_models: DataFrame, judged: DataFrame) -> DataFrame:
+    """The stored models after the judged files: a loaded model replaces the stored one whole, and the others stay."""
+    loaded = judged.where(F.col("status").isin(LOADED)).select(value_models.columns)
+    return value_models.join(loaded, "model", "left_anti").unionByName(loaded)

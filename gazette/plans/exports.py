@@ -8,6 +8,7 @@ from gazette.functions.text import joined
 from gazette.operators import dcat
 from gazette.operators.addresses import office_uri
 from gazette.operators.catalog import public_entries
+from gazette.operators.conformance import PinnedModel
 from gazette.operators.skew import positions
 from gazette.operators.views import check_views
 from gazette.schemas import RESOURCE_KEY
@@ -16,8 +17,9 @@ from gazette.sinks.transfers import CATALOG_FILE, OFFICES_FILE, SHEETS_FILE, wri
 from gazette.sinks.versions import write_version
 from gazette.sinks.views import write_view_script
 from gazette.sources.tables import Source, open_tables
-from gazette.sources.transfer_lines import CATALOG, SHEETS, Container, read_pieces
+from gazette.sources.transfer_lines import CATALOG, SHEETS, Container, open_transfer
 from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices
+from gazette.sources.xml_documents import Documents, Reading
 from gazette.workspace import concurrently, output_folder, stage
 
 
@@ -129,20 +131,19 @@ def validate_transfer_files(spark: SparkSession, data_dir: Source, output_dir: s
     ``origin`` is ``repository`` or ``export``, and ``identifier`` names the sheet or entry with the fault.
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "transfers")
-    models = tables.models
-    _, entry_count, rules = concurrently(
+    _, entry_count, (sheet_model, catalog_model) = concurrently(
         spark,
-        lambda: write_sheets(tables.datasheets, f"{output_dir}/{SHEETS_FILE}", models=models),
+        lambda: write_sheets(tables.datasheets, f"{output_dir}/{SHEETS_FILE}", models=tables.models),
         lambda: write_catalog(tables.catalog_entries, tables.offices, tables.settings, f"{output_dir}/{CATALOG_FILE}"),
-        lambda: tables.model_rules,
+        lambda: (tables.sheet_model, tables.catalog_model),
     )
 
-    def in_export(name: str, container: Container, model: str) -> DataFrame:
-        found = rules.violations(read_pieces(spark, f"{output_dir}/{name}", container), "content", model)
+    def in_export(name: str, container: Container, model: PinnedModel) -> DataFrame:
+        found = model.violations(open_transfer(spark, f"{output_dir}/{name}", container))
         return found.select(F.lit("export"), F.lit(name), "*")
 
     sheet_files = tables.sheet_files.where(F.col("file_path").rlike(SHEET_FILE))
-    found = rules.violations(sheet_files, "file_text", models.sheet_model)
+    found = sheet_model.violations(Documents(sheet_files, Reading("file_text", SHEETS.record_paths)))
     found = found.select(F.lit("repository").alias("origin"), "*")
-    found = found.union(in_export(SHEETS_FILE, SHEETS, models.sheet_model))
-    return found.union(in_export(CATALOG_FILE, CATALOG, models.catalog_model)) if entry_count else found
+    found = found.union(in_export(SHEETS_FILE, SHEETS, sheet_model))
+    return found.union(in_export(CATALOG_FILE, CATALOG, catalog_model)) if entry_count else found

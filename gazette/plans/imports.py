@@ -1,4 +1,4 @@
-"""Jobs that take over files from outside: catalogs of other portals, and the editors' value models."""
+"""Jobs that take over files from outside: catalogs of other portals, and the editors' folders and value models."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,15 +7,16 @@ from gazette import schemas
 from gazette.functions.text import joined, unless_blank
 from gazette.operators.contracts import with_value_models
 from gazette.operators.delivered_files import DeliveredFiles
-from gazette.operators.imports import LOADED, judge_model_files, repeated_entry_keys
+from gazette.operators.imports import LOADED, judge_model_files, repeated_entry_keys, with_loaded_models
 from gazette.operators.requests import SUBMISSION_ORDER
 from gazette.operators.skew import last_per_group
+from gazette.operators.topic_folders import folder_findings, folder_verdicts, list_folders
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.plans.intake import contracts_of
 from gazette.schemas import RESOURCE_KEY
 from gazette.sinks.versions import has_version, read_latest, write_version
 from gazette.sources.tables import Source, Tables, open_tables
-from gazette.sources.transfers import entries_in_catalogs
+from gazette.sources.transfers import check_catalog_files, check_sheet_files
 from gazette.sources.value_models import parse_model_files
 from gazette.workspace import concurrently, output_folder, stage
 
@@ -29,13 +30,14 @@ def import_catalog_files(spark: SparkSession, data_dir: Source, output_dir: str
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "catalogs")
     texts = tables.catalog_files.select("file_id", "file_text")
-    departures = tables.model_rules.violations(texts, "file_text", tables.models.catalog_model)
-    repeats = repeated_entry_keys(entries_in_catalogs(texts, "file_text", fields=["identifier"]))
+    entries, departures = check_catalog_files(texts, "file_text", tables.catalog_model)
+    entries = stage(entries, "entries")
+    repeats = repeated_entry_keys(entries)
     unusable = write_version(departures.unionByName(repeats, allowMissingColumns=True), f"{output_dir}/unusable")
 
     usable = tables.catalog_files.drop("file_text").join(unusable.select("file_id").distinct(), "file_id", "left_anti")
     chosen = stage(last_per_group(usable, ["portal_id"], ["received_at", "file_id"]).drop("received_at"), "chosen")
-    entries = entries_in_catalogs(texts.join(chosen, "file_id"), "file_text")
+    entries = entries.join(chosen, "file_id")
     entries = entries.select("portal_id", "file_id", *schemas.column_names(schemas.CATALOG_ENTRY))
     path = f"{output_dir}/catalogs"
     if has_version(spark, path):
@@ -72,10 +74,9 @@ def import_value_models(spark: SparkSession, data_dir: Source, output_dir: str |
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "models")
     judged, is_loaded = _judged_model_files(tables), F.col("status").isin(LOADED)
     loaded, refused = judged.where(is_loaded), judged.where(~is_loaded)
-    kept = tables.value_models.join(loaded, "model", "left_anti")
     concurrently(
         spark,
-        lambda: write_version(kept.union(loaded.select(*kept.columns)), f"{output_dir}/value_models"),
+        lambda: write_version(with_loaded_models(tables.value_models, judged), f"{output_dir}/value_models"),
         lambda: write_version(refused.select("file_path", "status", "model", "reason"), f"{output_dir}/refused"),
     )
     keys = joined(F.transform("unique_keys", lambda names: F.array_join(names, ",")))
@@ -121,5 +122,23 @@ def revalidate_delivered_data(spark: SparkSession, data_dir: Source, output_dir:
     return report.select(*targets.columns, *figures, (F.col("bad_records") == 0).alias("still_valid"))
 
 
+def check_topic_folders(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
+    """Whether each topic folder of the editors' tree is ready to be published, or which check it fails first.
+
+    The checks are its inventory, its sheet's conformance with the pinned model, that sheet's content and kind, its
+    model files, and the agreement of sheet and model. A model counts from the folder itself, or else from the stored
+    ones. The table ``findings`` lists all that any check finds, with the file concerned; nothing stored changes.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "topic-folders")
+
+    def read_sheets() -> tuple:
+        sheet_files = check_sheet_files(tables.sheet_files, tables.sheet_model)
+        return stage(list_folders(sheet_files.rows, tables.model_files), "topic-folders"), sheet_files
+
+    (folders, sheet_files), models = concurrently(spark, read_sheets, lambda: _judged_model_files(tables))
+    found = folder_findings(folders, sheet_files, models, tables.datasheets, tables.value_models, tables.offices)
+    return folder_verdicts(folders, write_version(found, f"{output_dir}/findings"))
+
+
 def _judged_model_files(tables: Tables) -> DataFrame:
     return judge_model_files(stage(parse_model_files(tables.model_files), "model-files"), tables.value_models)

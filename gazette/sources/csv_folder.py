@@ -2,9 +2,14 @@
 
 Spark's multi-line CSV mode gives each file to one task. Here files are split at line ends, and the lines
 of a quoted field are put together afterwards, so a file of any size is read in parallel.
+
+Two stray quotes can seem to enclose most of a file. So each such span is measured by a prefix sum of line lengths
+before any of its text is gathered.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gazette.functions.csv_fields import FIELD, QUOTED_TEXT
@@ -14,23 +19,53 @@ from gazette.workspace import stage
 
 LINE_KEY = ["delivery_id", "line_no"]
 
+# The most memory that the lines of one record may take while they are joined, and what each needs beside its text.
+MAX_RECORD_BYTES = 64 << 20
+_LINE_BYTES = 48
+
 # A line that ends inside a quoted field, and the start of a line up to where such a field ends.
 OPENING = f'(?:{FIELD};)*+"{QUOTED_TEXT}'
 CLOSING = f'{QUOTED_TEXT}"'
 
 
+class CsvFolder(NamedTuple):
+    """Rows of ``csv_records``, and ``(delivery_id, file_path, record_no, rule, value)`` for each oversized span."""
+
+    records: DataFrame
+    oversized: DataFrame
+
+
 def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The records of ``scan_csv_folder``."""
+    return scan_csv_folder(spark, path).records
+
+
+def scan_csv_folder(spark: SparkSession, path: str) -> CsvFolder:
     """UTF-8 files named ``<delivery_id>.csv`` as records numbered from 0, without line ends and byte order marks.
 
-    Only the files that have a record of several lines are sorted and numbered anew.
+    Only the files that have a record of several lines are sorted and numbered anew. The lines of a span beyond
+    ``MAX_RECORD_BYTES`` are all kept, each as a record. The first has an open quote, which rejects the delivery.
     """
-    lines = _numbered_lines(spark, path)
-    spans = stage(_multi_line_records(lines), "spans")
+    measured = _numbered_lines(spark, path)
+    lines, spans = measured.select(*LINE_KEY, "line"), stage(_multi_line_records(measured), "spans")
     affected = stage(spans.select("delivery_id").distinct(), "affected-files")
-    simple = lines.join(affected, "delivery_id", "left_anti")
-    rebuilt = stage(_join_spans(lines.join(affected, "delivery_id"), spans), "joined-lines")
-    counted = numbered(rebuilt, ["delivery_id"], ["line_no"], "place")
-    records = simple.union(counted.select("delivery_id", F.col("place") - 1, "line"))
+    spans = stage(_with_sizes(spans, measured.join(affected, "delivery_id", "left_semi")), "sized-spans")
+    n_lines = F.col("last_line") - F.col("first_line") + 1
+    fits = F.col("n_bytes") + _LINE_BYTES * n_lines <= MAX_RECORD_BYTES
+
+    rebuilt = stage(_join_spans(lines.join(affected, "delivery_id"), spans.where(fits)), "joined-lines")
+    counted = numbered(rebuilt, ["delivery_id"], ["line_no"], "place").withColumn("record_no", F.col("place") - 1)
+    oversized = spans.where(~fits).withColumn("line_no", F.col("first_line")).join(counted, LINE_KEY)
+    reasons = {
+        "file_path": F.format_string("%d.csv", "delivery_id"),
+        "rule": F.lit("record_too_large"),
+        "value": F.format_string("a quoted field of %d lines in a record of %d bytes", n_lines, "n_bytes"),
+    }
+    records = lines.join(affected, "delivery_id", "left_anti").union(counted.select("delivery_id", "record_no", "line"))
+    return CsvFolder(_as_records(records), oversized.withColumns(reasons).select("delivery_id", "record_no", *reasons))
+
+
+def _as_records(records: DataFrame) -> DataFrame:
     # Cut as bytes, because a pattern would quietly repair a line that is not UTF-8.
     line = F.col("line")
     shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
@@ -39,19 +74,39 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``(delivery_id, line_no, line)``. Lines are counted within their split, so none has to be sorted."""
+    """``(delivery_id, line_no, line)``. Lines are counted within their split, so none has to be sorted.
+
+    Beside these stand ``line_bytes``, the ``split`` and the ``bytes_before`` that split.
+    """
     delivery_id = F.regexp_extract("_metadata.file_name", r"\A(0|[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
     found = spark.read.text(str(path), lineSep="\n", pathGlobFilter="*.csv").select(
         delivery_id.alias("delivery_id"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line"),
+        (F.octet_length("value") + 1).alias("line_bytes"),
     )
     lines = stage(found.where(F.isnotnull("delivery_id")), "lines")
-    lines_before = F.sum(F.count("*")).over(Window.partitionBy("delivery_id").orderBy("split")) - F.count("*")
-    shifts = lines.groupBy("delivery_id", "split").agg((lines_before - F.min("id")).alias("shift"))
+
+    def before(amount: Column) -> Column:
+        return F.sum(amount).over(Window.partitionBy("delivery_id").orderBy("split")) - amount
+
+    shifts = lines.groupBy("delivery_id", "split").agg(
+        (before(F.count("*")) - F.min("id")).alias("shift"), before(F.sum("line_bytes")).alias("bytes_before")
+    )
     shifted = lines.join(stage(shifts, "splits"), ["delivery_id", "split"])
-    return shifted.select("delivery_id", (F.col("id") + F.col("shift")).alias("line_no"), "line")
+    return shifted.withColumn("line_no", F.col("id") + F.col("shift")).drop("id", "shift")
+
+
+def _with_sizes(spans: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each span's ``n_bytes``: the difference of two prefix sums, for which no text is read."""
+    in_split = Window.partitionBy("delivery_id", "split").orderBy("line_no")
+    stop = F.col("bytes_before") + F.sum("line_bytes").over(in_split.rowsBetween(Window.unboundedPreceding, 0))
+    offsets = lines.select(*LINE_KEY, "line_bytes", stop.alias("stop"))
+    ends = spans.withColumn("line_no", F.explode(F.array("first_line", "last_line"))).join(offsets, LINE_KEY)
+    signed = F.when(F.col("line_no") == F.col("last_line"), F.col("stop") - 1)
+    signed = signed.otherwise(F.col("line_bytes") - F.col("stop"))
+    return ends.groupBy(*spans.columns).agg(F.sum(signed).alias("n_bytes"))
 
 
 def _multi_line_records(lines: DataFrame) -> DataFrame:
@@ -62,7 +117,7 @@ def _multi_line_records(lines: DataFrame) -> DataFrame:
     """
     is_mark = F.col("line").contains('"') & ~matches("line", f"{QUOTED_TEXT}|{CLOSING};{OPENING}")
     roles = {"opens": matches("line", OPENING), "closes": matches("line", f"{CLOSING}(?:;{FIELD})*+\r?")}
-    marks = stage(lines.where(is_mark).withColumns(roles).drop("line"), "marks")
+    marks = stage(lines.where(is_mark).withColumns(roles).select(*LINE_KEY, *roles), "marks")
     relevant = join_summary(marks, marks.where("opens").select("delivery_id").distinct(), ["delivery_id"])
     in_order = numbered(stage(relevant, "relevant-marks"), ["delivery_id"], ["line_no"], "mark_no")
 

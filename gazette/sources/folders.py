@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from gazette import schemas
 from gazette.files import Folder
-from gazette.sources.transfers import SHEET_FILE, read_sheet_files
-from gazette.sources.value_models import MODEL_FILE, read_value_models
+from gazette.operators.conformance import Checked, PinnedModel
+from gazette.sources.transfers import SHEET_FILE, check_sheet_files
+from gazette.sources.value_models import MODEL_FILE
 from gazette.workspace import stage
 
 FILES_PER_TASK = 1000
@@ -58,24 +59,25 @@ def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
 
 
 def read_sheet_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The editors' tree ``organisation/topic/file`` as rows of ``sheet_files``."""
-    return read_files(spark, path, SHEET_FILE).select("file_path", "file_text")
+    """The editors' tree ``organisation/topic/file``, whose rows serve as ``sheet_files`` and as ``model_files``."""
+    return read_files(spark, path, f"{SHEET_FILE}|{MODEL_FILE}").select("file_path", "file_text")
 
 
-def read_model_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The table models anywhere below ``path`` as rows of ``value_models``."""
-    return read_value_models(read_files(spark, path, MODEL_FILE).dropna())
+def read_model_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files anywhere below ``path`` as rows of ``model_files``."""
+    return read_files(spark, path, MODEL_FILE).select("file_path", "file_text")
 
 
-def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Sheet files named ``<delivery_id>.xtf`` or ``.xml`` as rows of ``incoming_sheets``.
+def check_upload_folder(spark: SparkSession, path: str, model: PinnedModel) -> Checked:
+    """Sheet files named ``<delivery_id>.xtf`` or ``.xml`` as rows of ``incoming_sheets``, and their violations.
 
-    A file that is damaged or has a false date gives no sheet, which rejects its delivery.
+    A file that is damaged or has a false date gives no sheet.
     """
     delivery_id = F.regexp_extract("file_path", r"\A([0-9]+)\.[^.]+\z", 1).try_cast("bigint")
-    sheets = read_sheet_files(read_sheet_folder(spark, path)).withColumn("delivery_id", delivery_id)
-    usable = sheets.where(F.isnotnull("delivery_id") & ~F.col("has_false_date"))
-    return usable.select(*schemas.column_names(schemas.TABLES["incoming_sheets"]))
+    files = read_files(spark, path, SHEET_FILE).where(F.isnotnull(delivery_id))
+    sheets, violations = (rows.withColumn("delivery_id", delivery_id) for rows in check_sheet_files(files, model))
+    usable = sheets.where(~F.col("has_false_date")).select(*schemas.column_names(schemas.TABLES["incoming_sheets"]))
+    return Checked(stage(usable, "uploaded-sheets"), violations)
 
 
 def read_vote_folder(spark: SparkSession, path: str) -> DataFrame:

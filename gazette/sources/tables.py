@@ -1,12 +1,13 @@
 """The portal's input tables: one Parquet file or folder per table, read with a fixed schema."""
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from gazette import schemas
-from gazette.operators.conformance import ModelRules
+from gazette.operators.conformance import PinnedModel
 from gazette.operators.requests import describe_requests
 from gazette.operators.skew import spread
 from gazette.session import split_hot_keys
@@ -28,7 +29,8 @@ class Tables:
     """The tables in ``data_dir``, each opened on first use.
 
     Keyword arguments replace single tables, for example with the state of a release or with rows
-    read from a folder of raw files. ``csv_folder`` names the raw files behind ``csv_records``, if there are any.
+    read from a folder of raw files. ``csv_folder`` names the raw files behind ``csv_records``, if there are any,
+    and ``findings`` are what was wrong with raw files; ``gazette.sources.raw`` provides both.
     """
 
     offices = _table("offices")
@@ -52,6 +54,7 @@ class Tables:
         data_dir: str,
         vote_namespaces: dict[str, str] = NAMESPACES,
         csv_folder: str | None = None,
+        findings: Sequence[DataFrame] = (),
         **replacements: DataFrame,
     ):
         if unknown := replacements.keys() - schemas.TABLES.keys():
@@ -61,12 +64,20 @@ class Tables:
         self.data_dir = str(data_dir)
         self.vote_namespaces = vote_namespaces
         self.csv_folder = csv_folder
-        self._replacements = replacements
+        self.replacements = replacements
+        self._findings = findings
         vars(self).update(replacements)
 
-    def replacing(self, **replacements: DataFrame) -> "Tables":
-        replacements = self._replacements | replacements
-        return Tables(self.spark, self.data_dir, self.vote_namespaces, self.csv_folder, **replacements)
+    def replacing(self, *findings: DataFrame, csv_folder: str | None = None, **replacements: DataFrame) -> "Tables":
+        """The same input with some tables replaced, and with the findings about the files behind these."""
+        findings, replacements = [*self._findings, *findings], self.replacements | replacements
+        csv_folder = csv_folder or self.csv_folder
+        return Tables(self.spark, self.data_dir, self.vote_namespaces, csv_folder, findings, **replacements)
+
+    @cached_property
+    def input_findings(self) -> DataFrame | None:
+        """All findings in the shape of ``gazette.operators.findings``; None if no raw file was checked."""
+        return reduce(DataFrame.union, self._findings).distinct() if self._findings else None
 
     @cached_property
     def settings(self) -> Settings:
@@ -75,12 +86,16 @@ class Tables:
     @cached_property
     def models(self) -> Models:
         """The models of transfers. Jobs that need no other setting also run without the table of settings."""
-        return Models.from_settings(Settings.from_table(self._optional("portal_settings")))
+        return Models.from_settings(Settings.from_table(self.optional("portal_settings")))
+
+    @cached_property
+    def sheet_model(self) -> PinnedModel:
+        """Without the table of pinned models, transfers are only checked for being well-formed."""
+        return PinnedModel.named(self.models.sheet_model, self.optional("metadata_models"))
 
     @cached_property
-    def model_rules(self) -> ModelRules:
-        """The pinned models. Without their table, transfers are only checked for being well-formed."""
-        return ModelRules(self._optional("metadata_models"))
+    def catalog_model(self) -> PinnedModel:
+        return PinnedModel.named(self.models.catalog_model, self.optional("metadata_models"))
 
     @cached_property
     def requests(self) -> DataFrame:
@@ -94,9 +109,10 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")
 
-    def _optional(self, name: str) -> DataFrame:
+    def optional(self, name: str) -> DataFrame:
+        """A table that is empty if it does not exist."""
         try:
-            return self._replacements[name] if name in self._replacements else self.read(name)
+            return self.replacements[name] if name in self.replacements else self.read(name)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

@@ -13,14 +13,12 @@ from pyspark.sql import functions as F
 
 from gazette.functions.rules import first_broken
 from gazette.functions.text import WHITE_SPACE
-from gazette.operators.skew import last_per_group
 
 MODEL_FILE = r"(?i)\.ili\z"
 
-_COMMENT_OR_STRING = r'(?s)/\*.*?\*/|!![^\n]*+|"[^"]*+"'
 _UNIQUE = r"\bUNIQUE\s++(?:\w++\s*+:)?([^;]*+);"
 _ATTRIBUTE = r"(\w++)\s*+:\s*+(MANDATORY\s++)?([^;]*+);"
-_TEXT = r"\AM?TEXT\b\s*+(?:\*\s*+([0-9]++))?"
+_TEXT = r"\ATEXT\b\s*+(?:\*\s*+([0-9]++))?"
 _RANGE = r"\A([-+]?[0-9]++(?:\.[0-9]++)?)\s*+\.\.\s*+([-+]?[0-9]++(?:\.[0-9]++)?)"
 _DATE = r"\bXMLDate\b"
 
@@ -47,7 +45,7 @@ def _field_rule(declaration: Column) -> Column:
     kinds = {"text": domain.rlike(_TEXT), "number": domain.rlike(_RANGE), "date": domain.rlike(_DATE)}
     return F.struct(
         name.alias("name"),
-        first_broken(kinds, otherwise="other").alias("value_kind"),
+        first_broken(kinds).alias("value_kind"),
         (mandatory != "").alias("mandatory"),
         F.regexp_extract(domain, _RANGE, 1).try_cast("decimal(18,2)").alias("min_value"),
         F.regexp_extract(domain, _RANGE, 2).try_cast("decimal(18,2)").alias("max_value"),
@@ -71,19 +69,3 @@ def parse_model_files(files: DataFrame) -> DataFrame:
     texts = files.where(F.col("file_path").rlike(MODEL_FILE)).withColumn("text", spaced)
     model, fields, keys = (F.regexp_extract("text", _GRAMMAR, no) for no in (_MODEL_GROUP, _FIELDS_GROUP, _KEYS_GROUP))
     return texts.select("file_path", F.nullif(model, F.lit("")).alias("model"), *_constraints(fields, keys))
-
-
-def read_value_models(files: DataFrame) -> DataFrame:
-    """One model per ``(file_path, file_text)``, picked out of whatever else the text declares.
-
-    Of an attribute with any other domain, only whether it is mandatory is checked. Of files that declare the
-    same name, the last by path counts.
-    """
-    text = F.col("text")
-    declarations = F.regexp_replace(F.col("file_text").cast("string"), _COMMENT_OR_STRING, " ")
-    models = files.withColumn("text", declarations).select(
-        "file_path",
-        F.regexp_extract(text, r"\bMODEL\s++(\w++)", 1).alias("model"),
-        *_constraints(F.regexp_replace(text, _UNIQUE, ""), text),
-    )
-    return last_per_group(models.where(F.col("model") != ""), ["model"], ["file_path"]).drop("file_path")

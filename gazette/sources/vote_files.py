@@ -100,4 +100,4 @@ def read_vote_documents(
     circles = Each("countingCircleInfo", CIRCLE | RESULT if with_results else CIRCLE)
     entries = Each("voteBaseDelivery/voteInfo", ENTRY | {"circles": circles})
     root = First("delivery", DELIVERY | {"entries": entries})
-    return read_documents(files, "file_text", root, namespaces=namespaces, allow_doctype=False)
+    return read_documents(files, "file_text", root, pulled="entries", namespaces=namespaces, allow_doctype=False)

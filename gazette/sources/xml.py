@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from gazette.functions.text import WHITE_SPACE
-from gazette.sources.xml_forest import Forest, Nodes, parse, sized_batches
+from gazette.sources.xml_documents import Documents, Parsed, Reading
+from gazette.sources.xml_forest import Forest, Nodes
 
 
 class Field(Protocol):
@@ -100,11 +101,37 @@ class Name:
         return nodes.names()
 
 
+def gather(forest: Forest, root: First, namespaces: dict[str, str] | None = None) -> dict[str, pa.Array]:
+    """Inside a task: ``well_formed``, ``has_root`` and the fields of ``root`` for each document of a forest."""
+    found = root.read(Nodes(forest, forest.documents, namespaces))
+    flags = {"well_formed": pa.array(forest.sizes[forest.documents] > 0), "has_root": found.is_valid()}
+    return flags | dict(zip(root.fields, found.flatten()))
+
+
+def gather_pieces(parsed: Parsed | None, root: First) -> pa.RecordBatch:
+    """The same with each piece's ``piece_no`` and ``owner_no``. Without any pieces, it gives the schema."""
+    numbers = {name: parsed.places[name] if parsed else pa.array([], pa.int64()) for name in ("piece_no", "owner_no")}
+    return pa.record_batch(numbers | gather(parsed.forest if parsed else Forest([]), root))
+
+
+def read_in_pieces(documents: Documents, root: First) -> DataFrame:
+    """One row per ``Piece`` of each document, with the columns of ``gather_pieces``. No row grows with its file."""
+    reading = documents.reading
+    schema = StructType([*documents.other_fields, *from_arrow_schema(gather_pieces(None, root).schema)])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parsed in reading.parse(batches):
+            yield pa.record_batch(parsed.others + gather_pieces(parsed, root).columns, schema.names)
+
+    return documents.rows.mapInArrow(read, schema)
+
+
 def read_documents(
     files: DataFrame,
     content: str,
     root: First,
     *,
+    pulled: str | None = None,
     namespaces: dict[str, str] | None = None,
     allow_doctype: bool = True,
     with_attributes: bool = False,
@@ -114,19 +141,35 @@ def read_documents(
     The path of ``root`` starts with the document's root element, and all fields are null where it has no
     match. With ``namespaces``, steps match by namespace URI and local name, '' being the prefix of
     unprefixed steps. Without, they match by local name alone.
-    """
 
-    def gather(documents: list[str | bytes | None]) -> pa.RecordBatch:
-        forest = Forest((parse(document, allow_doctype) for document in documents), with_attributes)
-        found = root.read(Nodes(forest, forest.documents, namespaces))
-        well_formed = pa.array(forest.sizes[forest.documents] > 0)
-        names = ["well_formed", "has_root", *root.fields]
-        return pa.record_batch([well_formed, found.is_valid(), *found.flatten()], names)
+    ``pulled`` names an ``Each`` among the fields into whose elements no other field looks. They are gathered and
+    freed while the document is parsed, so only their values are ever held together, and never their tree.
+    """
+    record_paths = [f"{root.path}/{root.fields[pulled].path}"] if pulled else []
+    reading = Reading(content, record_paths, allow_doctype=allow_doctype, with_attributes=with_attributes)
+    gathered = from_arrow_schema(pa.record_batch(gather(Forest([]), root, namespaces)).schema)
+    schema = StructType([*files.drop(content).schema, *gathered])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, content):
-            gathered = gather(batch[content].to_pylist())
-            yield pa.record_batch(batch.drop_columns(content).columns + gathered.columns, schema.names)
+        waiting = []
+        for parsed in reading.parse(batches):
+            rows = pa.record_batch([*parsed.others, *gather(parsed.forest, root, namespaces).values()], schema.names)
+            is_last = parsed.places["piece_no"].to_numpy() == 0
+            if waiting or not is_last.all():
+                rows, waiting = _rejoined(rows, pulled, is_last, waiting)
+            yield rows
 
-    schema = StructType([*files.drop(content).schema, *from_arrow_schema(gather([]).schema)])
     return files.mapInArrow(read, schema)
+
+
+def _rejoined(
+    pieces: pa.RecordBatch, pulled: str, is_last: np.ndarray, waiting: list[pa.Array]
+) -> tuple[pa.RecordBatch, list[pa.Array]]:
+    """Give each document's last piece the list entries of all its pieces. Those of an unfinished one keep waiting."""
+    lists, rows = pieces[pulled], pieces.filter(is_last)
+    if not len(rows):
+        return rows, [*waiting, lists.flatten()]
+    ends = sum(map(len, waiting)) + np.cumsum(lists.value_lengths().fill_null(0).to_numpy())[is_last]
+    values = pa.concat_arrays([*waiting, lists.flatten()])
+    whole = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), values, mask=rows[pulled].is_null())
+    return rows.set_column(rows.schema.get_field_index(pulled), pulled, whole), [values[ends[-1] :]]

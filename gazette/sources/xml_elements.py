@@ -7,33 +7,44 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from gazette.sources.xml_forest import Forest, Nodes, local_name, parse, sized_batches
+from gazette.sources.xml import First, gather_pieces
+from gazette.sources.xml_documents import Documents
+from gazette.sources.xml_forest import Forest, Nodes
+from gazette.sources.xml_pull import Taken, local_name
 
 ELEMENT = """identifier string, path string, depth bigint, namespace string, occurrence bigint, text string,
     children array<string>"""
 
-# Paths are cut here, so that a document nested without end does not grow with the square of its size.
+# Longer paths end in an ellipsis, so that a document nested without end does not grow with the square of its size.
 LONGEST_PATH = 1_000
 
 
-def read_element_rows(files: DataFrame, content: str) -> DataFrame:
-    """Replace column ``content`` by its elements.
+def read_element_rows(documents: Documents, root: First | None = None) -> DataFrame:
+    """Replace each document by its elements.
 
     ``path`` has the local names from the root, which is at ``depth`` 1. ``occurrence`` numbers equally named
     siblings, and ``identifier`` is that of the nearest element with one on the way to the root.
-    A document that is not well-formed gives one row with an empty path.
+    A document that is not well-formed ends in a row with an empty path.
+
+    With a ``root``, the same parse also serves for loading: the first row of each piece has as ``gathered``
+    what ``read_in_pieces`` would give.
     """
-    schema = StructType([*files.drop(content).schema, *StructType.fromDDL(ELEMENT)])
+    reading, schema = documents.reading, StructType([*documents.other_fields, *StructType.fromDDL(ELEMENT)])
+    if root:
+        schema.add("gathered", from_arrow_schema(gather_pieces(None, root).schema))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sized_batches(batches, content):
-            elements = _elements(Forest(map(parse, batch[content].to_pylist())))
-            others = batch.drop_columns(content).take(elements["document"])
-            yield pa.record_batch(others.columns + elements.drop_columns("document").columns, schema.names)
+        for parsed in reading.parse(batches):
+            pieces, *columns = _elements(parsed.forest, parsed.places).columns
+            if root:
+                firsts = pa.array(pieces.to_numpy(), mask=np.diff(pieces, prepend=-1) == 0)
+                columns.append(gather_pieces(parsed, root).to_struct_array().take(firsts))
+            yield pa.record_batch([other.take(pieces) for other in parsed.others] + columns, schema.names)
 
-    return files.mapInArrow(read, schema)
+    return documents.rows.mapInArrow(read, schema)
 
 
 def _paths(forest: Forest) -> tuple[pa.Array, np.ndarray]:
@@ -45,12 +56,13 @@ def _paths(forest: Forest) -> tuple[pa.Array, np.ndarray]:
         codes, steps = pd.factorize(numbers[level[parents]] * len(forest.tags) + forest.tag_numbers[children])
         numbers[children], depths[children] = len(spelled) + codes, depths[level[0]] + 1
         for above, tag in zip(*np.divmod(steps, len(forest.tags))):
-            spelled.append(f"{spelled[above]}/{local_name(forest.tags[tag])}".removeprefix("/")[:LONGEST_PATH])
+            path = f"{spelled[above]}/{local_name(forest.tags[tag])}".removeprefix("/")
+            spelled.append(path if len(path) <= LONGEST_PATH else f"{path[:LONGEST_PATH]}…")
         level = children
     return pa.array(spelled).take(numbers), depths
 
 
-def _elements(forest: Forest) -> pa.RecordBatch:
+def _elements(forest: Forest, places: pa.RecordBatch) -> pa.RecordBatch:
     index = np.arange(len(forest.sizes))
     nodes = Nodes(forest, index)
     names, texts = nodes.names(), nodes.texts()
@@ -58,28 +70,34 @@ def _elements(forest: Forest) -> pa.RecordBatch:
     parents = index.copy()
     parents[children] = their_parents
 
-    identifiers = np.flatnonzero(pc.equal(names, "identifier"))
+    naming = np.flatnonzero(pc.equal(names, "identifier"))
     own_identifier = np.full(len(index), -1)
-    own_identifier[parents[identifiers]] = identifiers
+    own_identifier[parents[naming]] = naming
     identified = np.where(own_identifier >= 0, index, parents)
     while not np.array_equal(identified, further := identified[identified]):
         identified = further
     nearest = own_identifier[identified]
+    identifiers = texts.take(pa.array(nearest, mask=nearest < 0))
 
     paths, depths = _paths(forest)
     namespaces = [tag.rpartition("}")[0].removeprefix("{") if isinstance(tag, str) else "" for tag in forest.tags]
     siblings = pd.Series(index).groupby(parents * len(forest.tags) + forest.tag_numbers, sort=False)
+    pieces = forest.documents.searchsorted(index, side="right") - 1
+    own_depths = depths - places["borrowed_levels"].to_numpy()[pieces]
+    first_occurrences = np.where(own_depths == 1, places["occurrence"].to_numpy()[pieces], 1)
+    child_names = pa.array([tag.name if isinstance(tag, Taken) else local_name(tag) for tag in forest.tags])
+    child_names = child_names.take(forest.tag_numbers[children])
     elements = pa.record_batch(
         {
-            "document": forest.documents.searchsorted(index, side="right") - 1,
-            "identifier": texts.take(pa.array(nearest, mask=nearest < 0)),
+            "piece": pieces,
+            "identifier": pc.coalesce(identifiers, places["identifier"].take(pieces)),
             "path": paths,
             "depth": depths,
             "namespace": pa.array(namespaces).take(forest.tag_numbers),
-            "occurrence": siblings.cumcount().to_numpy() + 1,
+            "occurrence": siblings.cumcount().to_numpy() + first_occurrences,
             "text": texts,
-            "children": pa.ListArray.from_arrays(np.append(0, np.cumsum(forest.sizes)), names.take(children)),
+            "children": pa.ListArray.from_arrays(np.append(0, np.cumsum(forest.sizes)), child_names),
         }
     )
     is_empty_document = (parents == index) & (forest.sizes == 0)
-    return elements.filter(pc.or_(pc.not_equal(names, ""), is_empty_document))
+    return elements.filter(pc.or_(pc.and_(pc.not_equal(names, ""), own_depths > 0), is_empty_document))

@@ -1,4 +1,4 @@
-"""The task-side half of reading XML: documents parsed by the standard library and held as flat arrays.
+"""The task-side half of reading XML: parsed documents held as flat arrays.
 
 Each tree is flattened and dropped at once. Paths are then followed with array operations over many
 documents, which costs a fraction of walking the trees in Python.
@@ -6,15 +6,15 @@ documents, which costs a fraction of walking the trees in Python.
 
 import xml.etree.ElementTree as ET
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import cached_property
-from itertools import count, pairwise
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from gazette.functions.markup import CHARACTER_INSTRUCTION
+from gazette.sources.xml_pull import local_name
 
 # A task flattens about this much XML at a time.
 BATCH_BYTES = 8 << 20
@@ -22,38 +22,6 @@ BATCH_BYTES = 8 << 20
 _SPELLED_OUT = {CHARACTER_INSTRUCTION % code: chr(code) for code in (*range(0x20), 0xFFFE, 0xFFFF)}
 
 
-def sized_batches(batches: Iterable[pa.RecordBatch], content: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the documents in column ``content`` add up to about ``BATCH_BYTES``."""
-    for batch in filter(len, batches):
-        filled = np.cumsum(pc.binary_length(batch[content]).fill_null(0).to_numpy()) // BATCH_BYTES
-        for start, end in pairwise([*np.unique(filled, return_index=True)[1], len(batch)]):
-            yield batch[start:end]
-
-
-def local_name(tag: object) -> str:
-    """The name without its namespace; '' for a processing instruction."""
-    return tag.rpartition("}")[2] if isinstance(tag, str) else ""
-
-
-class _DoctypeRefusing(ET.TreeBuilder):
-    def doctype(self, name: str, public_id: str, system_id: str) -> None:
-        raise ET.ParseError("DOCTYPE is not allowed")
-
-
-def parse(document: str | bytes | None, allow_doctype: bool = True) -> ET.Element | None:
-    """The root element, or None if the document is missing or not well-formed. Nothing external is fetched."""
-    if document is None:
-        return None
-    # Only the plain builder runs without calls into Python. Wide encodings show in their zero bytes.
-    marks = ["<!DOCTYPE"] if isinstance(document, str) else [b"<!DOCTYPE", b"\0"]
-    needs_guard = not allow_doctype and any(mark in document for mark in marks)
-    builder = _DoctypeRefusing if needs_guard else ET.TreeBuilder
-    try:
-        return ET.fromstring(document, ET.XMLParser(target=builder(insert_pis=True)))
-    except (ET.ParseError, ValueError, LookupError):
-        return None
-
-
 class Forest:
     """The elements of some documents as parallel arrays.
 

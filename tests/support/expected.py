@@ -5,7 +5,7 @@ from functools import cache
 import pyarrow as pa
 
 from gazette import expected_sql
-from tests.support import imports_by_hand, metadata_by_hand
+from tests.support import folders_by_hand, imports_by_hand, metadata_by_hand
 from tests.support.compare import Expected, assert_same_rows, read_table, rows_of
 from tests.support.votes_by_hand import vote_results
 
@@ -37,6 +37,7 @@ BY_HAND = {
     "import_catalog_files": imports_by_hand.imported_catalogs,
     "import_value_models": imports_by_hand.imported_models,
     "revalidate_delivered_data": imports_by_hand.revalidated,
+    "check_topic_folders": folders_by_hand.folder_verdicts,
 }
 EXACT_JOBS = [*BY_HAND, *VOTE_JOBS, *expected_sql.job_names()]
 

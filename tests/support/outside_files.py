@@ -18,6 +18,13 @@ MODEL_CHANGES = {
 }
 
 
+def table_model(name: str) -> str:
+    """A model for the columns of ``builders.sheet``."""
+    return f"""INTERLIS 2.4; MODEL {name} (de) AT "" VERSION "" = TOPIC T =
+        CLASS C = id : MANDATORY 1 .. 9; name : TEXT; END C;
+        CONSTRAINTS OF {name}.T.C = UNIQUE id; END; END T; END {name}."""
+
+
 def model_files() -> list[dict]:
     texts = {"replaced/a.ILI": MODEL, "unreadable/null.ili": None, "unreadable/more.ili": f"{MODEL} x", "a.txt": MODEL}
     texts |= {f"conflict/{name}.ili": MODEL.replace("bare", "keys") for name in "ab"}
@@ -53,7 +60,30 @@ def metadata_models() -> list[dict]:
     }
     series = entry | {"issues*": {"DatasetIssue": entry | {"issueLabel": text, "isCurrentIssue?": ("boolean", {})}}}
     catalog = {"Catalog": {"datasets*": {"Dataset": entry}, "datasetSeries*": {"DatasetSeries": series}}}
-    return _rules("EX_Catalog", "", {"transfer": {"datasection": {"Publication": catalog}}})
+    return _rules("EX_Catalog", "", {"transfer": {"datasection": {"Publication": catalog}}}) + _sheet_model()
+
+
+def _sheet_model() -> list[dict]:
+    """What ``builders.sheet_xml`` writes, which leaves the names of classes in the namespace of the transfer."""
+
+    def texts(names: str, kind: str = "text") -> dict:
+        return dict.fromkeys(names.split(), (kind, {}))
+
+    described = {
+        **texts("identifier? title? description? publicationStatus? model? accrualPeriodicity?"),
+        **texts("surveyMethod? dataAvailableFrom? furtherUses? auxiliaryData?"),
+        **texts("issued? modified?", "date"),
+        "attributes*": {"DatasetAttribute": texts("name? dataType? mandatory?")},
+        "temporalCoverage*": {"ClosedTemporalCoverage": texts("startDate? endDate? referenceDate?", "date")},
+    }
+    root = described | texts("creatorRef accessLevel? themes* keywords*")
+    root["contactPoint?"] = {"ContactPoint": texts("name? organizationUnit? email? phone? url?")}
+    series = root | {"issues*": {"DatasetIssue": described | texts("issueLabel? isCurrentIssue?")}}
+    basket = {"Metadata*": {"Dataset*": root, "DatasetSeries*": series}}
+    return [
+        rule | {"namespace": "urn:t"} if rule["path"].endswith(tuple(build.WRAPPERS.values())) else rule
+        for rule in _rules("EX_Datasheet", "", {"transfer": {"datasection": basket}})
+    ]
 
 
 def catalog(entries: str) -> str:

@@ -11,8 +11,8 @@ from gazette.sources.vote_files import ECH_NAMESPACES, NAMESPACES
 from tests.support import builders as build
 from tests.support import vote_xml
 from tests.support.compare import values_of
+from tests.support.outside_files import table_model
 
-MODEL = "MODEL Limits = TOPIC T = CLASS C = id : MANDATORY 1 .. 9; UNIQUE id; END C; END T; END Limits."
 OFFICES = """<transfer><datasection><Office>
     <Office.Office><identifier>stats</identifier><name>Statistics</name></Office.Office>
 </Office></datasection></transfer>"""
@@ -59,7 +59,7 @@ def test_uploads_are_published_from_raw_files(spark, tmp_path):
         "offices.xtf": OFFICES,
         "sheets.xtf": build.sheet_xml(),
         "tree/org/x.tree/meta.xtf": build.sheet_xml(in_tree),
-        "tree/org/x.tree/limits.ili": MODEL,
+        "tree/org/x.tree/limits.ili": table_model("Limits"),
         "uploads/1.csv": 'id;name\n1;"two\nlines"\n',
         "uploads/2.csv": "id;name\n10;a\n10;b\n",
         "uploads/3.csv": "\N{BYTE ORDER MARK}id;name\r\n10;a",
