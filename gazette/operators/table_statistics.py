@@ -1,11 +1,8 @@
 """What the tables and workbooks made from faultless deliveries hold."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.operators.cells import with_values
-from gazette.operators.delivered_files import DeliveredFiles
-
 # The column types behind each kind of workbook cell.
 CELL_KINDS = {
     "text_cells": ["string"],
@@ -15,43 +12,53 @@ CELL_KINDS = {
 }
 
 
-def column_statistics(files: DeliveredFiles) -> DataFrame:
-    """One row per column of each file. The layouts must come from ``faultless_layouts``."""
-    number, length = F.coalesce("double_value", F.col("long_value").cast("double")), F.length("text_value")
-    measured = (
-        with_values(files.cells())
+def column_statistics(layouts: DataFrame, summaries: DataFrame) -> DataFrame:
+    """One row per column of each of the ``faultless_layouts``, merged from the summaries of its written blocks.
+
+    Computing it fails if the blocks of a table do not hold exactly the delivered number of records.
+    """
+
+    def number(name: str) -> Column:
+        return F.nanvl(name, F.lit(None).cast("double"))
+
+    figures = {
+        "filled": F.sum("filled"),
+        "min_number": F.min(number("min_number")),
+        "max_number": F.max(number("max_number")),
+        "text_length": F.sum("text_length"),
+        "longest_text": F.max("longest_text"),
+    }
+    merged = (
+        summaries.select("delivery_id", "n_records", F.posexplode(F.arrays_zip(*figures)).alias("index", "figures"))
+        .select("delivery_id", (F.col("index") + 1).alias("position"), "n_records", "figures.*")
         .groupBy("delivery_id", "position")
-        .agg(
-            F.count("text").alias("filled"),
-            F.min(number).alias("min_number"),
-            F.max(number).alias("max_number"),
-            F.sum(length).alias("text_length"),
-            F.max(length).alias("longest_text"),
-        )
+        .agg(F.sum("n_records").alias("written"), *(figure.alias(name) for name, figure in figures.items()))
     )
-    columns = files.layouts.select("delivery_id", "object_count", F.inline("columns"))
-    return columns.join(measured, ["delivery_id", "position"], "left").select(
+    complaint = F.format_string("The table of delivery %d does not hold all its records once.", "delivery_id")
+    row_count = F.when(F.col("written") == F.col("object_count"), F.col("written")).otherwise(F.raise_error(complaint))
+    columns = layouts.select("delivery_id", "object_count", F.inline("columns"))
+    return columns.join(merged, ["delivery_id", "position"], "left").select(
         "delivery_id",
         "position",
         "column_name",
         "column_type",
-        F.col("object_count").alias("row_count"),
-        (F.col("object_count") - F.zeroifnull("filled")).alias("null_count"),
+        row_count.alias("row_count"),
+        (F.col("object_count") - F.col("filled")).alias("null_count"),
         "min_number",
         "max_number",
-        F.when(F.col("column_type") == "string", F.zeroifnull("text_length")).alias("text_length"),
+        F.when(F.col("column_type") == "string", F.col("text_length")).alias("text_length"),
         "longest_text",
     )
 
 
-def workbook_statistics(files: DeliveredFiles, max_rows: int) -> DataFrame:
+def workbook_statistics(layouts: DataFrame, summaries: DataFrame, max_rows: int) -> DataFrame:
     """Each file's size as a sheet, its filled cells by kind, its ``longest_text``, and whether it fits a workbook."""
     filled, sheet_rows = F.col("row_count") - F.col("null_count"), F.max("row_count") + 1
     cell_counts = (
         F.sum(F.when(F.col("column_type").isin(types), filled).otherwise(0)).alias(name)
         for name, types in CELL_KINDS.items()
     )
-    deliveries = column_statistics(files).groupBy("delivery_id")
+    deliveries = column_statistics(layouts, summaries).groupBy("delivery_id")
     return deliveries.agg(
         F.when(sheet_rows > max_rows, "too_large").otherwise("written").alias("status"),
         sheet_rows.alias("sheet_rows"),

@@ -1,7 +1,5 @@
 """Jobs on delivered CSV files: reading, checking, typing and converting them."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from gazette.operators.skew import last_per_group
 from gazette.operators.table_statistics import column_statistics, workbook_statistics
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.schemas import DATASET, ISSUE, RESOURCE_KEY
-from gazette.sinks.deliveries import fits_workbook, write_deliveries
+from gazette.sinks.deliveries import write_deliveries
 from gazette.sinks.versions import new_version, write_version
 from gazette.sinks.workbook import MAX_CELL_LENGTH, MAX_COLUMNS, MAX_ROWS
 from gazette.sources.tables import Source, Tables, open_tables
@@ -108,19 +106,17 @@ def convert_csv_deliveries(spark: SparkSession, data_dir: Source, output_dir: st
     """Write each faultless delivery as typed Parquet beside its unchanged CSV, and describe the columns.
 
     Each run makes a new version of ``output_dir``, which holds ``tables/<delivery_id>/`` and ``violations``.
-    So a delivery that is listed there has no table, whatever earlier runs made of it.
+    So a delivery that is listed there has no table, whatever earlier runs made of it. ``data.parquet`` is a folder of
+    part files. The version takes effect only once the parts of every table add up to its records.
     """
     tables = open_tables(spark, data_dir)
     files = delivered_files(tables, with_models=True)
     with new_version(spark, output_folder(spark, output_dir, "converted")) as folder:
-        faultless = files.restricted_to(faultless_layouts(files, store(data_violations(files), f"{folder}/violations")))
-        write = partial(write_deliveries, faultless.layouts, files.records, csv_folder=tables.csv_folder)
-        statistics, _ = concurrently(
-            spark,
-            lambda: stage(column_statistics(faultless).drop("longest_text"), "columns"),
-            lambda: write(f"{folder}/tables", ["csv", "parquet"]),
-        )
-    return statistics
+        found = store(data_violations(files, tables.input_findings), f"{folder}/violations")
+        faultless = stage(faultless_layouts(files, found), "faultless")
+        options = {"csv_folder": tables.csv_folder, "parquet_in_parts": True}
+        summaries = write_deliveries(faultless, files.records, f"{folder}/tables", ["csv", "parquet"], **options)
+        return stage(column_statistics(faultless, summaries).drop("longest_text"), "columns")
 
 
 def export_workbooks(
@@ -133,21 +129,16 @@ def export_workbooks(
     """
     files, output_dir = delivered_files(open_tables(spark, data_dir)), output_folder(spark, output_dir, "workbooks")
     usable = faultless_layouts(files, files.record_faults(["malformed", "type"]))
-    latest = files.restricted_to(last_per_group(usable, RESOURCE_KEY, SUBMISSION_ORDER))
-
-    def measure() -> DataFrame:
-        measured = stage(workbook_statistics(latest, max_rows), "workbooks")
-        limits = {
-            "too_many_rows": F.col("sheet_rows") > max_rows,
-            "too_many_columns": F.col("sheet_columns") > MAX_COLUMNS,
-            "text_too_long": F.col("longest_text") > MAX_CELL_LENGTH,
-        }
-        write_version(violations(measured, ["delivery_id"], limits), f"{output_dir}/beyond_limits")
-        return measured.drop("longest_text")
-
-    fitting = latest.layouts.where(fits_workbook(max_rows))
-    workbooks, _ = concurrently(spark, measure, lambda: write_deliveries(fitting, files.records, output_dir, ["xlsx"]))
-    return workbooks.join(latest.layouts, "delivery_id").select(*RESOURCE_KEY, *workbooks.columns)
+    latest = stage(last_per_group(usable, RESOURCE_KEY, SUBMISSION_ORDER), "latest")
+    summaries = write_deliveries(latest, files.records, output_dir, ["xlsx"], max_sheet_rows=max_rows)
+    workbooks = stage(workbook_statistics(latest, summaries, max_rows), "workbooks")
+    limits = {
+        "too_many_rows": F.col("sheet_rows") > max_rows,
+        "too_many_columns": F.col("sheet_columns") > MAX_COLUMNS,
+        "text_too_long": F.col("longest_text") > MAX_CELL_LENGTH,
+    }
+    write_version(violations(workbooks, ["delivery_id"], limits), f"{output_dir}/beyond_limits")
+    return workbooks.join(latest, "delivery_id").select(*RESOURCE_KEY, *workbooks.columns).drop("longest_text")
 
 
 def quarantine_bad_records(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ def _write(blocks: DataFrame, output_dir: str, columns: Sequence[str], formats:
             with files.block_writer(names, key["block"], key["is_sole"], ";".join(columns), schema) as append:
                 for piece in chain([first], pieces):
                     append(piece["record_text"], piece.select(typed_columns))
-            return {"unjoined": [] if key["is_sole"] else names}
+            return {"unjoined": files.unjoined(names, key["is_sole"])}
 
         files.join_blocks(write_groups(arranged, ["stem", "block", "is_sole"], write, BLOCK_REPORT))
 

@@ -1,5 +1,6 @@
 """The CSV, Parquet and XLSX files that made-up deliveries are converted to."""
 
+import re
 import xml.etree.ElementTree as ET
 import zipfile
 from datetime import date, datetime
@@ -7,11 +8,13 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from gazette.operators import skew
 from gazette.operators.verdicts import data_violations, faultless_layouts
 from gazette.plans import intake
 from gazette.sinks.deliveries import write_deliveries
+from gazette.sinks.table_files import TableFiles
 from gazette.sinks.versions import latest_version, read_latest
 from gazette.sources.tables import Tables
 from tests.support import builders as build
@@ -125,6 +128,39 @@ def test_a_table_written_in_blocks_is_the_same_as_one_written_whole(spark, data,
         assert read(tmp_path / f"blocks/1/data.{ending}") == read(tmp_path / f"whole/1/data.{ending}")
 
 
+def test_each_block_of_a_large_table_is_a_part_file_that_nothing_reads_again(spark, data, tmp_path, monkeypatch):
+    whole = intake.convert_csv_deliveries(spark, data, tmp_path)
+    table = pq.read_table(f"{latest_version(spark, tmp_path)}/tables/1/data.parquet")
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+    monkeypatch.delattr(TableFiles, "_join_parquet")
+    assert_same_rows(intake.convert_csv_deliveries(spark, data, tmp_path), whole)
+    parts = Path(latest_version(spark, tmp_path), "tables/1/data.parquet")
+    assert [pq.read_metadata(part).num_rows for part in sorted(parts.iterdir())] == [0, 1, 1, 1]
+    assert pq.read_table(parts) == table and spark.read.parquet(str(parts)).count() == 3
+
+
+def test_a_version_whose_parts_do_not_add_up_is_not_committed(spark, data, tmp_path, monkeypatch):
+    committed, write = convert(spark, data, tmp_path), intake.write_deliveries
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+    monkeypatch.setattr(intake, "write_deliveries", lambda *given, **more: write(*given, **more).where("block != 2"))
+    with pytest.raises(Exception, match="delivery 1 does not hold all its records"):
+        convert(spark, data, tmp_path)
+    assert Path(latest_version(spark, tmp_path)) == committed
+
+
+@pytest.mark.parametrize("job", [intake.convert_csv_deliveries, intake.export_workbooks])
+def test_records_are_split_once_to_check_them_and_once_to_write_them(spark, data, monkeypatch, job):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(writer._df._jdf.queryExecution().optimizedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    job(spark, data)
+    assert sum(len(re.findall(r"Filter .*NOT \(record_no#\d+L = 0\)", plan)) for plan in plans) == 2
+
+
 def test_good_and_bad_records_are_exactly_the_data_records(spark, awkward_dir, tmp_path):
     for _ in range(2):
         intake.quarantine_bad_records(spark, awkward_dir, tmp_path)
