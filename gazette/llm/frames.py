@@ -1,6 +1,8 @@
 """DataFrame helpers of the corpus operators: staging, task sizes, and adding results to foreign rows."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -20,15 +22,31 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete a write's shuffle files when it ends, and not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+class _ShufflesReleased:
+    """Lets Spark delete a write's shuffle files when it ends, and not at some later garbage collection.
+
+    The session's own setting comes back when the last of the writes that run side by side has ended.
+    """
+
+    def __init__(self):
+        self._lock, self._writes, self._before = threading.Lock(), Counter(), {}
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            self._before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+            self._writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._writes -= Counter([spark])
+                if spark not in self._writes:
+                    spark.conf.set(_SHUFFLE_CLEANUP, self._before.pop(spark))
+
+
+_shuffles_released = _ShufflesReleased()
 
 
 class Scratch:
@@ -95,6 +113,31 @@ def annotate(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the struct ``row``, in which no operator's output can replace the other columns.
+
+    The struct only keeps the text's place, so that a shuffle moves each text once.
+    """
+    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+def restored(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The columns that were ``set_aside``, with the present text and with ``changes`` to those that exist."""
+    row = F.col("row").withField("text", F.col("text"))
+    for field in rows.schema["row"].dataType:
+        if field.name in changes:
+            row = row.withField(field.name, changes[field.name].cast(field.dataType))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def united_spans(ranges: DataFrame, key: str) -> DataFrame:
+    """For each text's ``key`` the ``spans`` that its rows of ``start, stop`` cover, united where they touch."""
+    bounds = ranges.groupBy(key).agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop")))
+    starts = F.filter("start", lambda start, index: F.coalesce(start > F.get("stop", index - 1), F.lit(True)))
+    stops = F.filter("stop", lambda stop, index: F.coalesce(stop < F.get("start", index + 1), F.lit(True)))
+    return bounds.select(key, F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("spans"))
+
+
 def look_up(rows: DataFrame, table: DataFrame, **keys: Column) -> tuple[DataFrame, str]:
     """Add to each row the row of ``table`` whose columns equal ``keys``, as one struct, or null.
 

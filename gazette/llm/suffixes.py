@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 
 from gazette.functions.text import or_empty
 from gazette.llm.arrays import expand_ranges, merge_ranges, offsets_of, portions
-from gazette.llm.frames import Scratch, annotate, digest_of, look_up, right_sized, scratch_space, tasks_for
+from gazette.llm.frames import (
+    Scratch,
+    annotate,
+    digest_of,
+    look_up,
+    right_sized,
+    scratch_space,
+    tasks_for,
+    united_spans,
+)
 from gazette.llm.radix import leading_digits, sort_suffixes
 from gazette.llm.words import blocks, byte_lengths
 from gazette.workspace import observed
@@ -64,7 +73,7 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, bucket_suffixes
     texts = texts.select(key.alias("key"), F.lit(1).cast("long").alias("weight"), content.alias("content"))
     with scratch_space(docs.sparkSession) as scratch:
         starts = _SuffixSort(threshold, bucket_suffixes, scratch).repeated(texts, ceil(threshold / 4))
-        covered = _united(starts.withColumn("stop", F.col("stop") + threshold - 1))
+        covered = united_spans(starts.withColumn("stop", F.col("stop") + threshold - 1), "key")
         findings = scratch.keep(covered, "repeated-bytes")
 
     rows, finding = look_up(docs, findings, key=key)
@@ -180,14 +189,6 @@ def _equal_groups(depth: int, snippets: pa.Table) -> pa.Table:
     return pa.table({"key": snippets["key"].take(rows), "start": firsts - origins[rows], "stop": stops - origins[rows]})
 
 
-def _united(ranges: DataFrame) -> DataFrame:
-    """For each ``key`` the ``spans`` that its ranges cover, united where they touch or overlap."""
-    bounds = ranges.groupBy("key").agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in ("start", "stop")))
-    starts = F.filter("start", lambda start, index: F.coalesce(start > F.get("stop", index - 1), F.lit(True)))
-    stops = F.filter("stop", lambda stop, index: F.coalesce(stop < F.get("start", index + 1), F.lit(True)))
-    return bounds.select("key", F.arrays_zip(starts.alias("start"), stops.alias("stop")).alias("spans"))
-
-
 def _between(content: Column, spans: Column) -> Column:
     """The bytes around the spans. They are typed as strings, which Spark joins in one step without decoding them."""
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(content).cast("long"))

@@ -63,12 +63,17 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``split_words`` with a 64-bit hash for each word. Only the distinct words pass through Python."""
+    """``split_words`` with a hash in place of each word."""
     words, counts = split_words(texts)
+    return hash_words(words), counts
+
+
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word. Only the distinct words pass through Python."""
     words = dictionary_encode(words)
     distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes.view(np.int64)[words.indices.to_numpy()], counts
+    return hashes.view(np.int64)[words.indices.to_numpy()]
 
 
 def hash_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
