@@ -23,12 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gazette.llm.arrays import dense_codes, groups_of
+from gazette.llm.frames import tasks_for
 from gazette.llm.words import blocks
 
 # The number of hashes that one bucket or relay is meant to hold, and the most that one task sends to.
 BUCKET_HASHES = 750_000
 MAX_FAN_OUT = 4_096
 
+# With this many buckets, a task reads some 50 MB at any size of corpus.
+_BUCKETS_PER_TASK = 8
+
 # Bytes of prose per word, on the low side.
 _BYTES_PER_WORD = 6
 
@@ -95,9 +99,10 @@ def find_repeats(
     packets = packets.mapInArrow(partial(_ask_for_blocks, make_block, first), _PACKET_DDL)
     steps = [("bucket", partial(_relay_questions, hop)) for hop in further]
     steps += [("bucket", _answer), *[("asker", _relay_answers)] * len(further)]
+    n_tasks = tasks_for(rows, buckets, _BUCKETS_PER_TASK)
     for key, step in steps:
-        packets = _for_each(packets, key, step, _PACKET_DDL)
-    return _for_each(packets, "asker", lambda own: finish(_gather(own)), schema)
+        packets = _for_each(packets.repartition(n_tasks, key), key, step, _PACKET_DDL)
+    return _for_each(packets.repartition(n_tasks, "asker"), "asker", lambda own: finish(_gather(own)), schema)
 
 
 def _for_each(packets: DataFrame, key: str, step: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
