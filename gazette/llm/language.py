@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gazette.llm.frames import annotate, right_sized, scratch_space
+from gazette.llm.frames import annotate, restored, right_sized, scratch_space, set_aside
 from gazette.llm.words import strings
 
 UNDETERMINED = "und"
@@ -95,9 +95,12 @@ def train_language_model(labelled: DataFrame, sample_per_language: int = 1_000)
     """Learn from ``text`` and ``lang`` of at most ``sample_per_language`` documents of each language.
 
     The sample is drawn by a hash of ``doc_id``, and its texts count whole. Rows without a language or a
-    letter teach nothing, and of rows that share an id and a language one counts. Without any usable row
-    the model knows no language.
+    letter teach nothing, and of rows that share an id and a language one counts. Without any usable row, or
+    without the column ``lang``, the model knows no language. More than ``MOST_LANGUAGES`` are an error, because
+    the model travels to every task and takes a quarter of a megabyte for each.
     """
+    if "lang" not in labelled.columns:
+        return _fit_classifiers({})
     with scratch_space(labelled.sparkSession) as scratch:
         sample = scratch.stage(_sample(labelled, sample_per_language), "language-sample")
         counts = _sums_by_language(sample, _count_features, _N_FEATURES)
@@ -121,9 +124,10 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_lead: float = 0
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows that have a letter and are not ambiguous, with their own columns only."""
-    lettered = right_sized(docs, "doc_id").where(F.col("text").rlike(_LETTER))
-    return lettered.where(~_prediction(model, min_lead)["ambiguous"])
+    """The rows that have a letter and are not ambiguous, with their own columns. A null ``lang`` is filled in."""
+    judged = identify_language(set_aside(docs.where(F.col("text").rlike(_LETTER))), model, min_lead)
+    predicted = F.nullif("lang_pred", F.lit(UNDETERMINED))
+    return restored(judged.where("not ambiguous"), lang=F.coalesce("row.lang", predicted))
 
 
 def _prediction(model: LanguageModel, min_lead: float) -> Column:

@@ -1,7 +1,10 @@
-"""Language identification by held-out accuracy, on the sample and on made-up languages."""
+"""Language identification against plain loops and by held-out accuracy, on the sample and on made-up languages."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -44,6 +47,76 @@ def test_decoding_outvotes_wrong_bits_and_discounts_unreliable_ones():
     assert [winner(even, 7), winner(even, 9), winner(wary / wary.sum(axis=1, keepdims=True), 9)] == [2, 3, 2]
 
 
+def grams_of(text: str) -> list[int]:
+    normal = b" %b   " % b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    grams = (normal[start : start + order] for start in range(len(normal) - 3) for order in (2, 3, 4))
+    return [int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 16 for gram in grams]
+
+
+class PlainModel:
+    """Fitting and decoding as plain loops. Each bit splits some languages from the rest, which has the last one."""
+
+    def __init__(self, examples: list[tuple[str, str]]):
+        self.languages, self.shares = sorted({language for _, language in examples}), {}
+        for language in self.languages:
+            counts = Counter(gram for text, own in examples if own == language for gram in grams_of(text))
+            self.shares[language] = {gram: count / counts.total() for gram, count in counts.items()}
+        self.splits = [ones for n in range(1, len(self.languages)) for ones in combinations(self.languages[:-1], n)]
+        self.scales = {ones: self.scale(ones) for ones in self.splits}
+        self.right = Counter((language, ones) for language in self.languages for ones in self.splits)
+        for text, language in examples:
+            self.right.update((language, o) for o in self.splits if (self.margin(text, o) > 0) == (language in o))
+
+    def log_odds(self, gram: int, ones: tuple) -> float:
+        sides = ones, [language for language in self.languages if language not in ones]
+        means = [sum(0.95 * self.shares[own].get(gram, 0) + 0.05 / 2**16 for own in side) / len(side) for side in sides]
+        return math.log(means[0] / means[1])
+
+    def scale(self, ones: tuple) -> tuple[float, float]:
+        usual = {own: sum(s * self.log_odds(g, ones) for g, s in shares.items()) for own, shares in self.shares.items()}
+        upper, lower = min(usual.pop(own) for own in ones), max(usual.values())
+        return (upper + lower) / 2, (upper - lower) / 2
+
+    def margin(self, text: str, ones: tuple) -> float:
+        grams, (middle, spread) = grams_of(text), self.scales[ones]
+        mean = sum((self.log_odds(gram, ones) - middle) / spread for gram in grams) / len(grams)
+        return max(-1, min(mean, 1)) * len(grams) / (len(grams) + 15)
+
+    def predict(self, text: str) -> tuple[str, float, bool]:
+        odds = {}
+        for own in self.languages:
+            losses = [math.exp(self.margin(text, ones) * (-1 if own in ones else 1)) for ones in self.splits]
+            weights = [self.right[own, ones] for ones in self.splits]
+            odds[own] = math.exp(-4.5 * math.sumprod(losses, weights) / sum(weights))
+        second, best = (value / sum(odds.values()) for value in sorted(odds.values())[-2:])
+        return max(odds, key=odds.get), best, best - second < 0.1
+
+
+def test_fitting_and_decoding_equal_plain_loops(spark):
+    dice = random.Random(22)
+
+    def mixed(language: str) -> str:
+        return f"{prose(dice, language, dice.randint(1, 30))}, {prose(dice, dice.choice(list(SYLLABLES)), 9).upper()}"
+
+    examples = [(mixed(language), language) for language in list(SYLLABLES) * 15]
+    texts = [mixed(language) for language in list(SYLLABLES) * 40]
+    model = train_language_model(table(spark, [(number, *own) for number, own in enumerate(examples)], LABELLED))
+    found = values_of(identify_language(table(spark, list(enumerate(texts))), model).drop("text"))
+    expected = list(map(PlainModel(examples).predict, texts))
+    assert [row[1:] for row in found] == [pytest.approx(own, abs=1e-4) for own in expected]
+    assert {flag for *_, flag in expected} == {True, False}
+
+
+def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark):
+    model = train_language_model(table(spark, [(1, "kaki", "second"), (2, "kaki", "first")], LABELLED))
+    assert values_of(identify_language(table(spark, [(1, "kiku")]), model).drop("text")) == [(1, "first", 0.5, True)]
+
+
+def test_too_many_languages_are_an_error(spark):
+    with pytest.raises(ValueError, match="more than 256"):
+        train_language_model(table(spark, [(number, "kaki", str(number)) for number in range(257)], LABELLED))
+
+
 def test_odd_texts_get_defined_results(spark, model):
     dice = random.Random(12)
     mostly_later = f"{prose(dice, 'ka', 20_000)} {prose(dice, 'lo', 200_000)}"
