@@ -57,7 +57,7 @@ def mine_block_rules(
     FP-growth finds the combinations in at least ``min_support`` of the unwanted rows and ``min_count`` of
     them. Support and confidence are then counted on all rows. A rule stays if ``min_confidence`` of its rows
     are unwanted and no shorter rule makes it redundant. Every such rule of up to ``max_rule_tokens`` is found:
-    ``basket_tokens`` only says above how many tokens a URL is mined as several overlapping baskets.
+    ``basket_tokens`` only says above how many tokens a URL is mined as several baskets, built from its frequent pairs.
 
     Returns ``tokens``, their rarest as ``anchor``, ``support`` (unwanted rows) and ``confidence``. Rows with
     a null in either column are ignored, repeated rows count each time, and no unwanted row gives no rule.
@@ -67,14 +67,29 @@ def mine_block_rules(
         least = ceil(max(min_count, min_support * (examples.agg(F.sum("support")).first()[0] or 0), 1))
         occurrences = examples.select("example", "n_rows", "support", F.explode("url_tokens").alias("token"))
         frequent = scratch.stage(_scored(occurrences, "token").where(F.col("support") >= least), "tokens")
-        # A token that is a rule by itself makes all its combinations redundant.
+        # A token or pair that is a rule by itself makes all its combinations redundant.
         is_sure = F.col("confidence") >= min_confidence
+
+        def counted(itemsets: DataFrame) -> DataFrame:
+            candidates = scratch.stage(_anchored(itemsets, frequent), "candidates")
+            scored = _scored(_matches(examples, candidates), "tokens", "anchor").drop("n_rows")
+            return scratch.stage(scored.where(F.col("support") >= least), "rules")
+
         combinable = occurrences.where("support > 0").join(frequent.where(~is_sure), "token", "left_semi")
-        baskets = scratch.stage(_baskets(combinable, least, basket_tokens, max_rule_tokens), "baskets")
-        itemsets = _itemsets(baskets, least, max_rule_tokens).union(frequent.where(is_sure).select(F.array("token")))
-        candidates = scratch.stage(_anchored(itemsets, frequent), "candidates")
-        rules = _scored(_matches(examples, candidates), "tokens", "anchor").drop("n_rows")
-        rules = scratch.stage(rules.where((F.col("support") >= least) & is_sure), "rules")
+        lists = combinable.groupBy("example", "support").agg(F.sort_array(F.collect_list("token")).alias("items"))
+        lists = scratch.stage(lists.withColumn("is_long", F.size("items") > basket_tokens), "token-lists")
+        itemsets, baskets = frequent.where(is_sure).select(F.array("token")), lists.where("not is_long")
+        if max_rule_tokens > 1 and not lists.where("is_long").isEmpty():
+            held = _pairs(lists)
+            pairs = counted(held.groupBy("tokens").agg(F.sum("support").alias("n")).where(F.col("n") >= least))
+            extensible = held.where("is_long").join(pairs.where(~is_sure), "tokens", "left_semi")
+            itemsets = itemsets.union(pairs.where(is_sure).select("tokens"))
+            baskets = baskets.unionByName(_small_baskets(extensible, basket_tokens, max_rule_tokens), True)
+        # Repeated ``least`` times, a basket makes all its combinations frequent, and more copies change nothing.
+        copies = F.array_repeat("items", F.least("support", F.lit(least)).cast("int"))
+        baskets = scratch.stage(baskets.select(F.explode(copies).alias("items")), "baskets")
+
+        rules = counted(_itemsets(baskets, least, max_rule_tokens).union(itemsets)).where(is_sure)
         implied = _matches(rules.select(F.col("tokens").alias("url_tokens")), rules).where("tokens != url_tokens")
         redundant = implied.select(F.col("url_tokens").alias("tokens"))
         return scratch.keep(rules.join(redundant, "tokens", "left_anti"), "url-rules")
@@ -124,24 +139,30 @@ def _scored(rows: DataFrame, *keys: str) -> DataFrame:
     return counts.withColumn("confidence", F.col("support") / F.col("n_rows"))
 
 
-def _baskets(occurrences: DataFrame, least: int, size: int, max_rule_tokens: int) -> DataFrame:
-    """Small baskets in which each combination that ``least`` unwanted rows share occurs at least as often.
+def _pairs(lists: DataFrame) -> DataFrame:
+    """Every two ``tokens`` of each URL's list."""
+    firsts = lists.select("*", F.posexplode("items").alias("index", "first"))
+    pairs = firsts.withColumn("second", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))))
+    return pairs.select("example", "support", "is_long", F.array("first", "second").alias("tokens"))
+
+
+def _small_baskets(pairs: DataFrame, size: int, max_rule_tokens: int) -> DataFrame:
+    """Baskets of about ``size`` tokens, one of which holds any rule that can be built from a long URL's ``pairs``.
 
-    FP-growth's output doubles with each token of a frequent basket. So a list of more than ``size`` tokens is
-    cut into groups, and each choice of ``max_rule_tokens`` groups is a basket: any rule lies within one of them.
+    FP-growth's output doubles with each token of a frequent basket. But a rule's first token pairs with all its
+    others. So a basket has one token and its partners; many are cut into groups, and each choice of groups is one.
     """
-    baskets = occurrences.groupBy("example", "support").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    group_size = F.when(F.size("tokens") <= size, size).otherwise(max(1, size // max_rule_tokens))
-    n_groups = F.greatest(F.ceil(F.size("tokens") / group_size).cast("int"), F.lit(max_rule_tokens))
+    stars = pairs.groupBy("example", "support", F.slice("tokens", 1, 1).alias("first"))
+    baskets = stars.agg(F.sort_array(F.collect_list(F.col("tokens")[1])).alias("partners"))
+    group_size = F.when(F.size("partners") < size, size).otherwise(max(1, (size - 1) // (max_rule_tokens - 1)))
+    n_groups = F.greatest(F.ceil(F.size("partners") / group_size).cast("int"), F.lit(max_rule_tokens - 1))
     last, chosen = F.lit(-1), []
-    for still_to_choose in range(max_rule_tokens, 0, -1):
+    for still_to_choose in range(max_rule_tokens - 1, 0, -1):
         name = f"group_{still_to_choose}"
         baskets = baskets.withColumn(name, F.explode(F.sequence(last + 1, n_groups - still_to_choose)))
         last = F.col(name)
-        chosen.append(F.slice("tokens", last * group_size + 1, group_size))
-    # Repeated ``least`` times, a basket makes all its combinations frequent, and more copies change nothing.
-    copies = F.least("support", F.lit(least)).cast("int")
-    return baskets.select(F.concat(*chosen).alias("items"), F.explode(F.sequence(F.lit(1), copies))).select("items")
+        chosen.append(F.slice("partners", last * group_size + 1, group_size))
+    return baskets.select("support", F.concat("first", *chosen).alias("items")).where(F.size("items") > 2)
 
 
 def _itemsets(baskets: DataFrame, least: int, max_size: int) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -111,16 +111,43 @@ def test_a_frequent_url_with_many_tokens_does_not_blow_up_the_mining(spark):
     assert [len(tokens) for (tokens,) in values_of(mined, "tokens")] == [1] * 59
 
 
+def test_long_urls_with_few_frequent_pairs_give_few_baskets(spark, monkeypatch):
+    dice, words = random.Random(23), ["".join(letters) for letters in product("abcdefghijklmno", repeat=3)]
+    rows = [(f"x:///{'/'.join(dice.sample(words, 100))}", number % 2 == 0) for number in range(1_000)]
+    n_baskets, mine = [], urls._itemsets
+    monkeypatch.setattr(urls, "_itemsets", lambda own, *limits: n_baskets.append(own.count()) or mine(own, *limits))
+    mine_block_rules(table(spark, rows, LABELLED))
+    assert n_baskets[0] < len(rows)
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     nothing = mine_block_rules(table(spark, [], LABELLED))
     assert values_of(judge_urls(table(spark, [(1, "http://casino/")], PAGES), nothing), "verdict") == [("allow",)]
     assert judge_urls(table(spark, [], PAGES), nothing).isEmpty()
 
 
-def test_the_job_applies_the_site_rules_to_the_sample(spark, sample_dir):
-    judged = {row["page_id"]: row for row in rows_of(jobs.url_verdicts(spark, sample_dir))}
-    for page in read_table(sample_dir, "pages"):
-        row, rule = judged.pop(page["page_id"]), site_rule_of(page["url"])
-        assert (row["host"], row["path"], row["rule"]) == (*parts_of(page["url"])[:2], rule and rule.host + rule.path)
-        assert row["verdict"] == (rule.verdict if rule else "block" if row["mined_rule"] else "allow")
-    assert not judged
+def verdicts_by_enumeration(pages: list[tuple], labels: list[tuple]) -> list[tuple]:
+    urls_by_id, found = dict(pages), []
+    labelled = [(urls_by_id[key], toxic == 1 or quality == 0) for key, quality, toxic in labels if key in urls_by_id]
+    mined = minimal_rules(labelled)
+    for page_id, url in sorted(pages):
+        rule, is_mined = site_rule_of(url), any(tokens_of(url).issuperset(tokens) for tokens, _ in mined)
+        verdict = rule.verdict if rule else "block" if is_mined else "allow"
+        found.append((page_id, *parts_of(url)[:2], rule and rule.host + rule.path, verdict))
+    return found
+
+
+def test_the_job_agrees_with_enumeration_on_the_sample(spark, sample_dir):
+    pages = [(page["page_id"], page["url"]) for page in read_table(sample_dir, "pages")]
+    labels = [tuple(label.values()) for label in read_table(sample_dir, "labels")]
+    assert values_of(jobs.url_verdicts(spark, sample_dir).drop("mined_rule")) == verdicts_by_enumeration(pages, labels)
+
+
+def test_the_job_agrees_with_enumeration_on_labels_that_yield_rules(spark, tmp_path):
+    pages = list(enumerate([*(url for url, _ in NOISY), "https://casino.example.org/", None]))
+    labels = [(key, int(not bad or key % 2), int(bad and key % 2)) for key, (_, bad) in enumerate(NOISY[:600])]
+    table(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    expected = verdicts_by_enumeration(pages, labels)
+    assert values_of(jobs.url_verdicts(spark, tmp_path).drop("mined_rule")) == expected
+    assert {row[-2:] for row in expected} == {(None, "allow"), (None, "block"), ("org/", "allow")}
