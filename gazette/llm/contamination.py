@@ -1,11 +1,10 @@
 """Find benchmark passages in documents with a Wu-Manber search over words.
 
-The search tables travel to the documents, which are read once and not shuffled. A benchmark that is too
-large for that is cut into shards, which are searched one after the other.
+The search tables travel to the documents, which are read once and not shuffled. Of a benchmark that is too
+large for that, the buckets stay in the cluster; see ``gazette.llm.large_benchmarks``.
 """
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +12,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.llm.arrays import (
-    dense_codes,
-    expand_ranges,
-    groups_of,
-    merge_ranges,
-    offsets_of,
-    owners,
-    portions,
-    span_lists,
-)
-from gazette.llm.frames import annotate, look_up, right_sized, scratch_space
-from gazette.llm.words import BLOCK_BYTES, SPANS, byte_lengths, hash_pairs, split_words
-from gazette.llm.wu_manber import PatternSet
-from gazette.operators.skew import running_sums
-
-# The most benchmark text in one set of search tables, give or take one item.
-SHARD_BYTES = 16 << 20
-
-# A word is a run of ASCII letters, ASCII digits and other than ASCII characters, with A to Z in lower case.
-_NORMAL_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+from gazette.llm.arrays import dense_codes, expand_ranges, groups_of, merge_ranges, offsets_of, portions, span_lists
+from gazette.llm.frames import annotate, digest_of, look_up, restored, right_sized, scratch_space, set_aside
+from gazette.llm.large_benchmarks import search_by_join
+from gazette.llm.words import BLOCK_BYTES, SPANS, byte_lengths, hash_pairs, split_terms
+from gazette.llm.wu_manber import PatternSet, scanned_lengths, windows_of
+
+# The most benchmark text that is sent to the tasks. Its search tables take about twelve times as much.
+SENT_BYTES = 8 << 20
 
 _HITS = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20, sent_bytes: int = SENT_BYTES
 ) -> DataFrame:
     """Mark each word that lies in an occurrence of ``window`` consecutive words of a benchmark item.
 
@@ -54,40 +41,37 @@ def find_contamination(
     docs = right_sized(docs, "doc_id")
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset="text")
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    if (items.agg(F.sum(size)).first()[0] or 0) <= shard_bytes:
+    if (items.agg(F.sum(size)).first()[0] or 0) <= sent_bytes:
         rows = annotate(docs, _search(items, window))
     else:
-        rows = _search_in_shards(docs, items, size, window, shard_bytes)
+        rows = _with_joined_hits(docs, items, window)
     return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (one_in * F.col("n_hit") >= F.col("n_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, one_in: int = 20) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with their own columns only."""
-    judged = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, window, one_in)
-    return judged.where("not contaminated").select("row.*")
+    return restored(find_contamination(set_aside(docs), benchmark, window, one_in).where("not contaminated"))
 
 
 class BenchmarkIndex:
     """The windows of some items as patterns. A word's symbol is its place in their vocabulary, or 0."""
 
     def __init__(self, items: pa.Table, window: int):
-        words, counts = _words(items["text"].combine_chunks())
+        words, counts = split_terms(items["text"].combine_chunks())
         self._vocabulary = pc.unique(words)
         symbols = self._symbols(words)
-        n_windows = np.where(counts > 0, np.maximum(counts - window + 1, 1), 0)
-        starts = expand_ranges(offsets_of(counts)[:-1], n_windows)
-        lengths = np.repeat(np.minimum(counts, window), n_windows)
+        rows, starts, lengths = windows_of(counts, window)
 
         # A window that many items share, such as an instruction, becomes one pattern with a list of items.
         patterns = dense_codes(_fingerprints(symbols, starts, lengths))
         firsts = np.unique(patterns, return_index=True)[1]
         starts, self._lengths = starts[firsts].astype(np.int32), lengths[firsts].astype(np.int32)
         self._item_ids = pc.unique(items["item_id"]).drop_null().sort()
-        ranks = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy()[owners(n_windows)]
+        ranks = pc.index_in(items["item_id"], self._item_ids).fill_null(-1).to_numpy()[rows]
         listed_patterns, self._items = _distinct_pairs(patterns[ranks >= 0], ranks[ranks >= 0])
         self._item_offsets = offsets_of(np.bincount(listed_patterns, minlength=len(firsts)))
 
-        length_classes = np.where(self._lengths == window, window, np.log2(self._lengths).astype(np.int32))
+        length_classes = scanned_lengths(self._lengths, window)
         self._pattern_sets = [
             (PatternSet(symbols, starts[own], self._lengths[own]), own) for _, own in groups_of(length_classes)
         ]
@@ -98,7 +82,7 @@ class BenchmarkIndex:
         return pa.concat_arrays(parts or [self._search_block(texts)])
 
     def _search_block(self, texts: pa.Array) -> pa.Array:
-        words, counts = _words(texts)
+        words, counts = split_terms(texts)
         # A 0 after each text keeps occurrences from reaching into the next one.
         symbols = np.insert(self._symbols(words), np.cumsum(counts), 0)
         origins = offsets_of(counts + 1)[:-1]
@@ -131,11 +115,6 @@ class BenchmarkIndex:
         return pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy() + 1
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    normal = [text.translate(_NORMAL_BYTES) for text in texts.fill_null("").cast(pa.large_binary()).to_pylist()]
-    return split_words(pa.array(normal, pa.binary()).view(pa.string()))
-
-
 def _fingerprints(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     hashes = lengths
     for step in range(lengths.max(initial=0)):
@@ -154,37 +133,13 @@ def _search(items: DataFrame, window: int) -> Column:
     return F.arrow_udf(lambda texts: index.search(texts), _HITS).asNondeterministic()("text")
 
 
-def _search_in_shards(docs: DataFrame, items: DataFrame, size: Column, window: int, shard_bytes: int) -> DataFrame:
-    keys = {"text_key": F.sha2(F.coalesce("text", F.lit("")), 256)}
+def _with_joined_hits(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
+    key = digest_of(F.coalesce("text", F.lit("")))
     with scratch_space(docs.sparkSession) as scratch:
-        items = items.distinct().withColumns({"all": F.lit(0)} | keys)
-        items = running_sums(items, ["all"], ["text_key", "item_id"], bytes_so_far=size)
-        items = items.select("item_id", "text", F.floor(F.col("bytes_so_far") / shard_bytes).alias("shard"))
-        items = scratch.stage(items, "items")
-        found = []
-        for number, (shard,) in enumerate(items.select("shard").distinct().collect()):
-            hits = _search(items.where(F.col("shard") == shard), window)
-            hits = annotate(docs.select("text").withColumns(keys), hits).drop("text")
-            found.append(scratch.stage(hits.where("n_hit > 0") if number else hits, "hits"))
-        merged = (
-            reduce(DataFrame.union, found)
-            .groupBy("text_key", "n_words")
-            .agg(*(F.array_distinct(F.flatten(F.collect_set(name))).alias(name) for name in ("hit_spans", "item_ids")))
-            .withColumns({"hit_spans": _united(F.sort_array("hit_spans")), "item_ids": F.sort_array("item_ids")})
-        )
-        merged = scratch.keep(merged, "contamination")
-    rows, name = look_up(docs, merged, **keys)
+        found = search_by_join(docs.select(key.alias("text_key"), "text"), right_sized(items, "text"), window, scratch)
+        found = scratch.keep(found, "contamination")
+    rows, name = look_up(docs, found, text_key=key)
     hits = F.col(name)
     n_hit = F.aggregate(hits["hit_spans"], F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start)
     fields = {"n_words": hits["n_words"], "n_hit": n_hit, "hit_spans": hits["hit_spans"], "item_ids": hits["item_ids"]}
     return rows.withColumns(fields).drop(name)
-
-
-def _united(sorted_spans: Column) -> Column:
-    def add(so_far: Column, span: Column) -> Column:
-        last = F.try_element_at(so_far, F.lit(-1))
-        longer = last.withField("stop", F.greatest(last.stop, span.stop))
-        merged = F.array_append(F.slice(so_far, 1, F.size(so_far) - 1), longer)
-        return F.when(span.start <= last.stop, merged).otherwise(F.array_append(so_far, span))
-
-    return F.aggregate(sorted_spans, F.array().cast(SPANS), add)

@@ -11,8 +11,8 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from gazette.llm import jobs
-from gazette.llm.contamination import SHARD_BYTES, BenchmarkIndex, drop_contaminated, find_contamination
+from gazette.llm import jobs, large_benchmarks
+from gazette.llm.contamination import SENT_BYTES, BenchmarkIndex, drop_contaminated, find_contamination
 from gazette.llm.wu_manber import PatternSet
 from tests.llm.made_up import fresh_words, table
 from tests.support.compare import assert_same_rows, read_table, values_of
@@ -54,11 +54,11 @@ def awkward_tables() -> tuple[list[tuple], list[tuple]]:
     return [*enumerate(texts), (7, texts[7]), (None, "zwölf")], items
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 500], ids=["one shard", "several shards"])
-def test_hits_equal_brute_force(spark, shard_bytes):
+@pytest.mark.parametrize("sent_bytes", [SENT_BYTES, 500], ids=["sent", "joined"])
+def test_hits_equal_brute_force(spark, sent_bytes):
     docs, items = awkward_tables()
     rows = table(spark, docs, clashing="n_hit item_id text_key contaminated")
-    found = find_contamination(rows, table(spark, items, ITEMS, clashing="doc_id shard"), shard_bytes=shard_bytes)
+    found = find_contamination(rows, table(spark, items, ITEMS, clashing="doc_id shard"), sent_bytes=sent_bytes)
     expected = [
         {"doc_id": doc_id, "contaminated": 20 * hits["n_hit"] >= hits["n_words"] > 0} | hits
         for (doc_id, _), hits in zip(docs, hits_by_brute_force([text for _, text in docs], items))
@@ -67,6 +67,25 @@ def test_hits_equal_brute_force(spark, shard_bytes):
     assert values_of(found.where("doc_id = 10"), "hit_spans") == [([{"start": 0, "stop": 43}],)]
 
 
+def test_a_large_benchmark_takes_one_scan_from_which_few_positions_are_joined(spark, many_tasks, monkeypatch):
+    dice = random.Random(24)
+    words = fresh_words(dice, 300)
+    items = [(number, " ".join(dice.choices(words, k=dice.randint(3, 40)))) for number in range(2_000)]
+    texts = [" ".join([*dice.choices(words, k=500), items[number][1][:400], "x"]) for number in range(100)]
+    (n_texts, n_joined), scan = (spark.sparkContext.accumulator(0) for _ in range(2)), large_benchmarks._Sieve.scan
+
+    def watched(sieve, batches):
+        for batch in scan(sieve, batches):
+            n_texts.add(len(batch))
+            n_joined.add(len(batch["unskipped"].flatten()))
+            yield batch
+
+    monkeypatch.setattr(large_benchmarks._Sieve, "scan", watched)
+    found = find_contamination(table(spark, list(enumerate(texts))), table(spark, items, ITEMS), sent_bytes=10_000)
+    assert_same_rows(found.select("n_words", "n_hit", "item_ids"), hits_by_brute_force(texts, items))
+    assert n_texts.value == len(texts) and 0 < n_joined.value < 0.05 * 500 * len(texts)
+
+
 def test_empty_tables_on_either_side(spark):
     docs, items = table(spark, [(1, "a b"), (2, None)], clashing="n_hit"), table(spark, [(1, "a")], ITEMS)
     assert_same_rows(drop_contaminated(docs, table(spark, [], ITEMS)), docs)
@@ -89,8 +108,8 @@ def test_the_scan_skips_most_positions_and_misses_none(monkeypatch):
     planted = np.arange(0, 99_000, 997)
     text[planted[:, None] + np.arange(13)] = symbols[26:39]
     patterns = PatternSet(symbols, np.arange(0, 260, 13), np.full(20, 13))
-    looked_at, hashes = [], patterns._block_hashes
-    monkeypatch.setattr(patterns, "_block_hashes", lambda text, stops: looked_at.extend(stops) or hashes(text, stops))
+    looked_at, hashes = [], patterns.table._block_hashes
+    monkeypatch.setattr(patterns.table, "_block_hashes", lambda own, ends: looked_at.extend(ends) or hashes(own, ends))
     assert sorted(position for found, _ in patterns.occurrences(text) for position in found) == planted.tolist()
     assert len(looked_at) < len(text) / 8
 
