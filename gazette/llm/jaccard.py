@@ -7,6 +7,7 @@ Rows without an id are left out, and rows that share one are one document, with
 Shingles are compared by 64-bit hashes. Columns other than ``doc_id`` and ``text`` are not read.
 """
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -18,7 +19,12 @@ from pyspark.sql import functions as F
 from gazette.llm.components import connected_components, local_components
 from gazette.llm.frames import Scratch, look_up, scratch_space
 from gazette.llm.shingles import Sets, ShingledCorpus, least_overlap, shingle_corpus
-from gazette.llm.voronoi import REGION_LOAD, voronoi_regions
+from gazette.llm.voronoi import RANK, REGION_LOAD, Balls, voronoi_regions
+from gazette.operators.skew import running_sums
+from gazette.workspace import observed
+
+# A region's left members are compared in strips of this many, each only with the right members that rank below it.
+_STRIP_SETS = 512
 
 
 class SimilarPairs(NamedTuple):
@@ -44,27 +50,27 @@ def jaccard_groups(
     that it links with. Without ``count_links`` that column is left out, and members of a large group of
     near copies need not be compared once they are known to be connected.
     """
-    similarity = _exact(threshold)
-    core_radius = float(1 - similarity) / (2 if count_links else 1)
+    similarity, balls = _exact(threshold), Balls.LINKED if count_links else Balls.CONNECTED
     with scratch_space(docs.sparkSession) as scratch:
         corpus = shingle_corpus(docs, shingle_words, similarity, scratch)
-        regions = voronoi_regions(corpus.sets, similarity, core_radius, scratch, region_load)
+        regions = voronoi_regions(corpus.sets, similarity, balls, scratch, region_load)
         compared = (
             regions.to_join.join(corpus.sets.drop("digest"), "doc_id")
             .groupBy("region")
             .applyInArrow(lambda members: _link_summary(members, similarity), "doc_id long, anchor long, matches long")
         )
-        summary = scratch.stage(compared.union(_ball_summary(regions.balls, corpus.sets, scratch)), "links")
+        in_balls = _ball_summary(regions.balls, corpus.sets, count_links, scratch)
+        summary = scratch.stage(compared.union(in_balls), "links")
         roots = connected_components(summary.select("doc_id", "anchor"), scratch).toDF("doc_id", "root")
         matches = summary.groupBy("doc_id").agg(F.sum("matches").alias("matches"))
-        classes = corpus.sets.select("doc_id", "digest").join(matches, "doc_id").join(roots, "doc_id", "left")
-        # Every set has matched itself, which counts the document along with its exact copies.
-        classes = classes.select("digest", F.coalesce("root", "doc_id").alias("root"), "matches")
+        classes = corpus.sets.join(matches, "doc_id", "left").join(roots, "doc_id", "left")
+        n_links = (F.zeroifnull("matches") + F.col("copies") - 1).alias("n_links")
+        classes = classes.select("digest", F.coalesce("root", "doc_id").alias("root"), n_links)
         groups = _per_document(corpus, classes).select(
             "doc_id",
             "n_shingles",
             F.coalesce("root", "doc_id").alias("component_id"),
-            F.coalesce(F.col("matches") - 1, F.lit(0)).alias("n_links"),
+            F.zeroifnull("n_links").alias("n_links"),
         )
         return scratch.keep(groups if count_links else groups.drop("n_links"), "jaccard-groups")
 
@@ -77,7 +83,7 @@ def jaccard_pairs(
     with scratch_space(docs.sparkSession) as scratch:
         corpus = shingle_corpus(docs, shingle_words, similarity, scratch)
         pairs = (
-            voronoi_regions(corpus.sets, similarity, 0, scratch, region_load)
+            voronoi_regions(corpus.sets, similarity, Balls.NONE, scratch, region_load)
             .to_join.join(corpus.sets.drop("digest"), "doc_id")
             .groupBy("region")
             .applyInArrow(lambda members: _pairs(members, similarity), "doc_id long, other_id long, similarity double")
@@ -112,41 +118,51 @@ def _per_document(corpus: ShingledCorpus, classes: DataFrame) -> DataFrame:
     return documents.join(classes, "digest").unionByName(alone, allowMissingColumns=True).drop("digest")
 
 
-def _ball_summary(balls: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
+def _ball_summary(balls: DataFrame, sets: DataFrame, count_links: bool, scratch: Scratch) -> DataFrame:
     """What ``_link_summary`` would give for regions in which all pairs are links."""
-    totals = (
-        balls.join(sets.select("doc_id", "copies"), "doc_id")
-        .groupBy("region")
-        .agg(F.min("doc_id").alias("anchor"), F.sum(F.col("copies") * F.col("right").cast("long")).alias("copies"))
+    members = balls.join(sets.select("doc_id", "copies"), "doc_id")
+    left, right = (F.col(side).cast("long") for side in ("left", "right"))
+    lefts, rights, matches = left * F.col("copies"), right * F.col("copies"), F.lit(0)
+    totals = members.groupBy("region").agg(
+        F.min("doc_id").alias("anchor"), F.sum(lefts).alias("all_lefts"), F.count("*").alias("size")
     )
-    matches = F.col("copies") * F.col("left").cast("long")
-    return balls.join(scratch.stage(totals, "balls"), "region").select("doc_id", "anchor", matches)
-
-
-def _links(members: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    totals, largest = observed(scratch.stage, totals, "balls", F.zeroifnull(F.max("size")))
+    if count_links:
+        members = running_sums(members, ["region"], RANK, largest, lefts=lefts, rights=rights)
+        matches = left * (F.col("rights") - rights) + right * (F.col("all_lefts") - F.col("lefts"))
+    return members.join(totals, "region").select("doc_id", "anchor", matches)
+
+
+def _strips(members: pa.Table, threshold: Fraction) -> Iterator[np.ndarray]:
+    ranked = np.lexsort([members[name].to_numpy() for name in reversed(RANK)]).astype(np.int32)
+    lefts, rights = (np.flatnonzero(members[side].to_numpy()[ranked]) for side in ("left", "right"))
+    for start in range(0, len(lefts), _STRIP_SETS):
+        left = lefts[start : start + _STRIP_SETS]
+        if len(right := rights[rights < left[-1]]):
+            higher, lower = Sets(members.take(ranked[left])), Sets(members.take(ranked[right]))
+            shared = higher.overlaps(lower)
+            linked = shared >= least_overlap(higher.sizes[:, None] + lower.sizes - shared, threshold)
+            rows, columns = np.nonzero(linked & (right < left[:, None]))
+            yield np.stack([ranked[left][rows], ranked[right][columns], shared[rows, columns]])
+
+
+def _links(members: pa.Table, threshold: Fraction) -> np.ndarray:
     """The positions of the left and the right member of each link in a region, and how many shingles they share."""
-    left, right = (np.flatnonzero(members[side].to_numpy()).astype(np.int32) for side in ("left", "right"))
-    if not len(left) or not len(right):
-        return left[:0], right[:0], left[:0]
-    shared, union = Sets(members.take(left)).overlaps(Sets(members.take(right)))
-    linked = np.stack([own >= least_overlap(both, threshold) for own, both in zip(shared, union)])
-    return np.repeat(left, linked.sum(axis=1)), np.broadcast_to(right, linked.shape)[linked], shared[linked]
+    return np.hstack([np.empty((3, 0), np.int32), *_strips(members, threshold)])
 
 
 def _link_summary(members: pa.Table, threshold: Fraction) -> pa.Table:
     """One row per member, not per link: the smallest id it reaches here, and how many documents it matches."""
     members = members.sort_by("doc_id")
     left, right, _ = _links(members, threshold)
-    doc_ids = members["doc_id"].to_numpy()
+    doc_ids, copies = members["doc_id"].to_numpy(), members["copies"].to_numpy()
     anchors = doc_ids[local_components(len(doc_ids), left, right)]
-    matches = np.bincount(left, members["copies"].to_numpy()[right], len(doc_ids)).astype(np.int64)
-    summary = pa.table({"doc_id": doc_ids, "anchor": anchors, "matches": matches})
-    return summary.filter((matches > 0) | (anchors != doc_ids))
+    matches = np.bincount(left, copies[right], len(doc_ids)) + np.bincount(right, copies[left], len(doc_ids))
+    return pa.table({"doc_id": doc_ids, "anchor": anchors, "matches": matches.astype(np.int64)}).filter(matches > 0)
 
 
 def _pairs(members: pa.Table, threshold: Fraction) -> pa.Table:
     left, right, shared = _links(members, threshold)
-    doc_ids, sizes = members["doc_id"].to_numpy(), members["size"].to_numpy()
+    sizes, ends = members["size"].to_numpy(), members["doc_id"].to_numpy()[np.stack([left, right])]
     similarity = shared / (sizes[left] + sizes[right] - shared)
-    pairs = pa.table({"doc_id": doc_ids[left], "other_id": doc_ids[right], "similarity": similarity})
-    return pairs.filter(doc_ids[left] < doc_ids[right])
+    return pa.table({"doc_id": ends.min(axis=0), "other_id": ends.max(axis=0), "similarity": similarity})

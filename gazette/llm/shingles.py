@@ -2,6 +2,10 @@
 
 A shingle that no other document has counts towards its set's size and nothing else. So a set is kept as
 its size and its shared shingles, rarest first, and a document that shares too few can have no partner.
+
+Two sets are similar exactly if the shingles that only one of them has are at most ``(1 - t) / (1 + t)`` of both their
+sizes. Each set uses up its part of that allowance with the shingles that no other has, and the rest is its slack.
+So two sets link exactly if their shared shingles differ in no more places than their two slacks add up to.
 """
 
 from collections.abc import Iterator
@@ -13,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.llm.arrays import dense_codes, expand_ranges, from_binaries, offsets_of, owners, portions
@@ -65,14 +69,17 @@ class Sets:
     def __len__(self) -> int:
         return len(self.doc_ids)
 
+    def slacks(self, threshold: Fraction) -> np.ndarray:
+        return slack(self.sizes, self.lengths.astype(np.int64), threshold)
+
     def rarest(self, threshold: Fraction) -> pa.Array:
         """So many of each set's rarest shingles that two similar sets have one of them in common."""
         lengths = self.lengths - least_overlap(self.sizes, threshold) + 1
         offsets = pa.array(offsets_of(lengths), pa.int32())
         return pa.ListArray.from_arrays(offsets, self.shingles[expand_ranges(self.starts, lengths)])
 
-    def overlaps(self, other: "Sets") -> tuple[np.ndarray, np.ndarray]:
-        """The exact sizes of intersection and union of each set here with each set there.
+    def overlaps(self, other: "Sets") -> np.ndarray:
+        """Exactly how many of its shared shingles each set here has in common with each set there.
 
         Shingles that a good share of both sides hold are counted by a matrix product, the others one
         pair of holders at a time.
@@ -87,9 +94,7 @@ class Sets:
         shared = np.zeros((len(self), len(other)), np.int32)
         _count_common(shared, mine[:, common[mine[0]]], theirs[:, common[theirs[0]]], np.cumsum(common) - 1)
         _count_rare(shared, mine[:, rare[mine[0]]], theirs[:, rare[theirs[0]]])
-        _, here, there = np.intersect1d(self.doc_ids, other.doc_ids, return_indices=True)
-        shared[here, there] = self.sizes[here]
-        return shared, self.sizes[:, None] + other.sizes - shared
+        return shared
 
 
 def _count_common(shared: np.ndarray, mine: np.ndarray, theirs: np.ndarray, column_of_code: np.ndarray) -> None:
@@ -116,6 +121,15 @@ def _count_rare(shared: np.ndarray, mine: np.ndarray, theirs: np.ndarray) -> Non
         np.add.at(shared.ravel(), cells + holders[expand_ranges(starts[part], n_holders[part])], np.int32(1))
 
 
+def slack_unit(threshold: Fraction) -> int:
+    """How much slack one shingle takes. In these units all slacks are whole numbers."""
+    return threshold.denominator + threshold.numerator
+
+
+def slack(sizes: np.ndarray | Column, n_shared: np.ndarray | Column, threshold: Fraction) -> np.ndarray | Column:
+    return n_shared * slack_unit(threshold) - sizes * 2 * threshold.numerator
+
+
 def least_overlap(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The share ``threshold`` of each size, rounded up."""
     return -(-sizes * threshold.numerator // threshold.denominator)

@@ -1,14 +1,17 @@
 """Cut a self-join under the Jaccard distance into regions that one task can join, losing no close pair.
 
-A region stands for all pairs of its ``left`` and its ``right`` members; at first every set is both. To split
-it, pivots are drawn from its heavier side, the hosts. Each host moves into the Voronoi cell of a pivot. Each
-member of the other side, a guest, is replicated into all cells in its window: those where the triangle
-inequality allows a host within the radius. So each close ordered pair meets in exactly one cell. Cells that
+Distances are those between the sets' shared shingles. A set's ``radius`` is the farthest that a partner with no more
+slack can be, which for a loose copy is far less than the threshold allows. Sets are ranked by radius and id, and each
+pair is sought only from its higher side. So a region stands for the pairs of a ``left`` member with a lower ``right``.
+
+To split a region, pivots are drawn from its heavier side, the hosts. Each host moves into the Voronoi cell of a pivot.
+Each member of the other side, a guest, is replicated into all cells in its window: those where the triangle
+inequality allows a host within the radius. So each close pair is found in exactly one cell. Cells that
 are still too heavy are split again.
 
 Shingle sets need three additions, none of which loses a pair:
 
-- Unrelated sets are all at distance 1 and near copies all near 0, so pivots are mostly tied. A host takes
+- Unrelated sets are all at distance 1 and close copies all near 0, so their pivots are mostly tied. Such a host takes
   any pivot within a tolerance of its nearest, which keeps cells balanced; windows widen by the tolerance.
 - Between tied pivots the triangle inequality excludes nothing. So a guest also skips each cell in which no
   host has one of its rarest shingles.
@@ -17,6 +20,7 @@ Shingle sets need three additions, none of which loses a pair:
 """
 
 from collections.abc import Iterator
+from enum import Enum
 from fractions import Fraction
 from functools import reduce
 from typing import NamedTuple
@@ -27,7 +31,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gazette.llm.frames import Scratch
-from gazette.llm.shingles import Sets
+from gazette.llm.shingles import Sets, slack, slack_unit
 from gazette.llm.words import hash_pairs
 
 # The most load on one side of a finished region. A set weighs its shared shingles plus SET_LOAD,
@@ -46,41 +50,49 @@ _MASK_BITS = 63
 _UNRELATED = 0.9
 _ROUNDING = 1e-9
 
-_PLACED = """region string, doc_id long, load long, split_left boolean,
+RANK = ["radius", "doc_id"]
+
+_PLACED = """region string, doc_id long, radius double, load long, split_left boolean,
     hosts array<long>, visits array<long>, rarest array<long>"""
 
 
+class Balls(Enum):
+    """What is known of a ball's members. The less that needs to be, the more sets join one."""
+
+    NONE = "there are no balls"
+    LINKED = "each is within its own slack of the pivot, so any two link"
+    CONNECTED = "each links with the pivot"
+
+
 class Regions(NamedTuple):
-    """Members as ``region, doc_id, left, right``. In a ball, left and right members are known to be linked."""
+    """Members as ``region, doc_id, radius, left, right``: of regions that are to be compared, and of balls."""
 
     to_join: DataFrame
     balls: DataFrame
 
 
 def voronoi_regions(
-    sets: DataFrame, threshold: Fraction, core_radius: float, scratch: Scratch, region_load: int = REGION_LOAD
+    sets: DataFrame, threshold: Fraction, balls: Balls, scratch: Scratch, region_load: int = REGION_LOAD
 ) -> Regions:
-    """Split ``sets`` recursively until no side of a region exceeds ``region_load``, unless it is a single set.
-
-    With a ``core_radius`` of up to half the radius ``1 - threshold``, all pairs in a ball are links. Up to
-    the whole radius its members are still connected through the pivot. With 0 there are no balls.
-    """
-    members = reduce(DataFrame.unionByName, _finished_regions(sets, threshold, core_radius, scratch, region_load))
-    columns = ["region", "doc_id", "left", "right"]
+    """Split ``sets`` recursively until no side of a region exceeds ``region_load``, unless it is a single set."""
+    members = reduce(DataFrame.unionByName, _finished_regions(sets, threshold, balls, scratch, region_load))
+    columns = ["region", "doc_id", "radius", "left", "right"]
     return Regions(members.where("not ball").select(columns), members.where("ball").select(columns))
 
 
 def _finished_regions(
-    sets: DataFrame, threshold: Fraction, core_radius: float, scratch: Scratch, region_load: int
+    sets: DataFrame, threshold: Fraction, balls: Balls, scratch: Scratch, region_load: int
 ) -> Iterator[DataFrame]:
-    root = {"region": F.lit(""), "left": F.lit(True), "right": F.lit(True), "ball": F.lit(False)}
+    spare = slack(F.col("size"), F.col("n_shared"), threshold)
+    radius = F.least(2 * spare / (slack_unit(threshold) * F.col("n_shared")), F.lit(float(1 - threshold)))
+    root = {"region": F.lit(""), "radius": radius, "left": spare >= 0, "right": F.lit(True), "ball": F.lit(False)}
     crowded = sets.withColumns(root | {"load": F.col("n_shared") + SET_LOAD})
     if not (split := _plan_splits(crowded, region_load).first()):
-        yield crowded
+        yield crowded.limit(0)
         return
     crowded = crowded.withColumns({name: F.lit(value) for name, value in split.asDict().items()})
     while True:
-        placed = scratch.stage(_place_members(crowded, sets, threshold, core_radius, scratch), "placed")
+        placed = scratch.stage(_place_members(crowded, sets, threshold, balls, scratch), "placed")
         members = scratch.stage(_subregions(_narrow_windows(placed, scratch)), "members")
         splits = scratch.stage(_plan_splits(members, region_load), "splits")
         if splits.isEmpty():
@@ -98,20 +110,22 @@ def _plan_splits(members: DataFrame, region_load: int) -> DataFrame:
         return (F.sum(loads) * (F.count(loads) > 1).cast("long")).alias(side)
 
     loads = [divisible_load("left"), divisible_load("right"), F.sum("load").alias("load"), F.avg("load").alias("mean")]
-    sides = members.where("not ball").groupBy("region").agg(*loads).dropna()
+    widest = F.max(F.when(F.col("left"), F.col("radius"))).alias("widest")
+    sides = members.where("not ball").groupBy("region").agg(*loads, widest).dropna()
     heavier, is_root = F.greatest("left", "right"), F.col("region") == ""
     wanted = F.greatest(F.ceil(2 * heavier / region_load), F.when(is_root, _LEAST_ROOT_PIVOTS))
     affordable = F.greatest(F.floor(region_load / F.col("mean")), F.lit(2))
     return sides.where(is_root | (heavier > region_load)).select(
         "region",
-        (F.col("left") >= F.col("right")).alias("split_left"),
+        "widest",
+        (F.col("left") > F.col("right")).alias("split_left"),
         F.least(wanted, affordable, F.lit(_MOST_PIVOTS)).alias("n_pivots"),
         F.ceil(F.col("load") / region_load).alias("n_chunks"),
     )
 
 
 def _place_members(
-    members: DataFrame, sets: DataFrame, threshold: Fraction, core_radius: float, scratch: Scratch
+    members: DataFrame, sets: DataFrame, threshold: Fraction, balls: Balls, scratch: Scratch
 ) -> DataFrame:
     """Draw each region's pivots, and measure its members against them chunk by chunk."""
 
@@ -126,29 +140,39 @@ def _place_members(
     pivots = scratch.stage(pivots.where("draw <= n_pivots").select("region", "doc_id", "n_chunks"), "pivots")
     pivots = with_shingles(pivots, "n_chunks")
     pivots = pivots.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("n_chunks").cast("long") - 1)))
-    chunks = with_shingles(members, "load", "split_left", "host", "guest", "n_chunks")
+    chunks = with_shingles(members, "radius", "widest", "load", "split_left", "host", "guest", "n_chunks")
     chunks = chunks.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), "n_chunks"))
     both = chunks.groupBy("region", "chunk").cogroup(pivots.groupBy("region", "chunk"))
-    return both.applyInArrow(lambda chunk, drawn: _place(threshold, core_radius, chunk, drawn), _PLACED)
+    return both.applyInArrow(lambda chunk, drawn: _place(threshold, balls, chunk, drawn), _PLACED)
 
 
-def _place(threshold: Fraction, core_radius: float, chunk: pa.Table, drawn: pa.Table) -> pa.Table:
+def _place(threshold: Fraction, balls: Balls, chunk: pa.Table, drawn: pa.Table) -> pa.Table:
     """Work out in which subregions each member is a host, and which ones its window lets it visit."""
     if not len(chunk):
         return pa.table({})
     members, pivots = Sets(chunk), Sets(drawn.sort_by("doc_id"))
-    shared, union = members.overlaps(pivots)
-    distances = 1 - shared / union
-    nearest = distances.min(axis=1, keepdims=True)
-    radius = tolerance = float(1 - threshold)
-    in_core = distances <= core_radius - _ROUNDING
-
-    choices = distances <= nearest + tolerance
-    for better in (choices & in_core, members.doc_ids[:, None] == pivots.doc_ids):
+    shared = members.overlaps(pivots)
+    differing = members.lengths[:, None] + pivots.lengths - 2 * shared
+    distances, is_pivot = differing / (differing + shared), members.doc_ids[:, None] == pivots.doc_ids
+    nearest, limit = distances.min(axis=1, keepdims=True), float(1 - threshold)
+
+    allowed = members.slacks(threshold)[:, None] + (pivots.slacks(threshold) if balls is Balls.CONNECTED else 0)
+    in_core = (differing <= allowed // slack_unit(threshold)) & (balls is not Balls.NONE)
+    in_core |= is_pivot & (balls is Balls.CONNECTED)
+    core_radius = limit if balls is Balls.CONNECTED else float((1 - threshold) / (1 + threshold))
+
+    def tolerance(radius: np.ndarray, remoteness: np.ndarray) -> np.ndarray:
+        """It never falls as either argument rises, so a guest can bound that of its partners."""
+        return np.where(remoteness > _UNRELATED, limit, np.where(2 * radius >= limit, radius, 0))
+
+    own_radius = chunk["radius"].to_numpy()[:, None]
+    choices = distances <= nearest + tolerance(own_radius, nearest)
+    for better in (choices & in_core, is_pivot):
         choices = np.where(better.any(axis=1, keepdims=True), better, choices)
     home = np.arange(len(pivots)) == _break_ties(members, pivots, choices, nearest[:, 0])[:, None]
-    window = distances <= nearest + tolerance + 2 * radius + _ROUNDING
-    near_core = window & ~in_core & (distances <= core_radius + radius + _ROUNDING)
+    radius = (chunk["widest"].to_numpy()[:, None] if chunk["split_left"][0].as_py() else own_radius) + _ROUNDING
+    window = distances <= nearest + tolerance(radius, nearest + radius) + 2 * radius
+    near_core = window & ~in_core & (distances <= core_radius + radius)
 
     def masks(role: str, *subregions: np.ndarray) -> pa.Array:
         bits = np.stack(subregions, axis=2).reshape(len(members), -1) & chunk[role].to_numpy()[:, None]
@@ -160,7 +184,7 @@ def _place(threshold: Fraction, core_radius: float, chunk: pa.Table, drawn: pa.T
         "visits": masks("guest", window, near_core, in_core),
         "rarest": members.rarest(threshold),
     }
-    return pa.table({name: chunk[name] for name in ("region", "doc_id", "load", "split_left")} | placed)
+    return pa.table({name: chunk[name] for name in ("region", "doc_id", "radius", "load", "split_left")} | placed)
 
 
 def _break_ties(members: Sets, pivots: Sets, choices: np.ndarray, nearest: np.ndarray) -> np.ndarray:
@@ -194,6 +218,7 @@ def _subregions(placed: DataFrame) -> DataFrame:
     return parts.where(is_host | is_guest).select(
         F.concat_ws("/", "region", F.col("mask_no") * _MASK_BITS + F.col("part")).alias("region"),
         "doc_id",
+        "radius",
         "load",
         *(side.alias(name) for name, side in sides.items()),
         (F.col("part") % 3 == _BALL).alias("ball"),
