@@ -1,48 +1,64 @@
 """Turn raw documents into packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables, and works on all that
-the stage before it kept. All but the last return the columns that they were given, whatever their names,
-and an empty table stays empty.
+the stage before it kept. All but the last return the columns that they were given, whatever their names.
+Texts count whole at any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.llm.contamination import drop_contaminated
+from gazette.llm.frames import restored, set_aside
 from gazette.llm.jaccard import drop_near_duplicates
 from gazette.llm.jobs import END_OF_DOCUMENT, read_table, tokenizer_path
 from gazette.llm.language import drop_unidentified, train_language_model
-from gazette.llm.packing import pack_documents
+from gazette.llm.packing import assemble_sequences, pack_documents
 from gazette.llm.substrings import remove_repeated_passages
-from gazette.workspace import output_folder
+from gazette.workspace import output_folder, store
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop null, letterless and ambiguous texts."""
+    """Learn the languages from the labelled documents, and drop null, letterless and ambiguous texts.
+
+    A tie between two languages is ambiguous. A null ``lang`` becomes the predicted one; without any label, or
+    without that column, every text with a letter stays. Repeated rows and rows without an id are judged like others.
+    """
     return drop_unidentified(docs, train_language_model(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by a similarity of 0.8 or more in shingles of five words, keep the smallest id."""
+    """Of documents linked by a similarity of 0.8 or more in shingles of five words, keep the smallest id.
+
+    Null and blank texts and rows without an id link with nothing and stay. Of rows with one id, the longest stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that a smaller id has, and drop the documents that lose all their words."""
-    cleaned = remove_repeated_passages(docs.select("doc_id", "text", F.struct("*").alias("row")), measure_repeats=False)
-    row = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.where("n_removed = 0 or n_removed < n_words").select(row.alias("row")).select("row.*")
+    """Cut passages of 50 words or more that a smaller id has, and drop the documents that lose all their words.
+
+    ``n_chars`` follows the text. Null and blank texts and rows without an id stay as they are, and rows with one id
+    take nothing from each other.
+    """
+    cleaned = remove_repeated_passages(set_aside(docs), measure_repeats=False)
+    return restored(cleaned.where("n_removed = 0 or n_removed < n_words"), n_chars=F.length("text"))
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of whose words a twentieth or more lie in passages of the benchmark."""
+    """Drop the documents of whose words a twentieth or more lie in passages of the benchmark.
+
+    Rows are judged one by one, whatever their ids and however often they occur. Null and wordless texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give their pieces, with the token ids, placed in sequences of 2048 tokens."""
+    """Tokenize the documents and give their pieces, with the token ids, placed in sequences of 2048 tokens.
+
+    Every row is packed, also a repeated one or one without an id. A null or blank text is the end token alone,
+    and a long one is cut into as many pieces as it needs.
+    """
     return pack_documents(docs, tokenizer_path(), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -56,11 +72,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written below a new ``output_dir`` and read from there."""
+    """Apply all stages to ``documents``, and return the pieces that the last one gives.
+
+    Each result is written below a new ``output_dir`` and read from there. Beside them, ``sequences`` holds the pieces
+    put together and padded, ready for training.
+    """
     folder = output_folder(spark, output_dir, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        result = apply(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        docs = store(apply(spark, docs, sf_dir), f"{folder}/{name}")
+    store(assemble_sequences(docs), f"{folder}/sequences")
     return docs
