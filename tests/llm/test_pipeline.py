@@ -1,10 +1,12 @@
 """The corpus pipeline on made-up documents with one planted case for each stage."""
 
 import random
+import re
 
 import pytest
 
 import corpus_pipeline
+from gazette.llm import frames
 from tests.llm.made_up import prose, table
 from tests.support.compare import values_of
 
@@ -55,6 +57,47 @@ def test_each_stage_takes_its_cases_and_leaves_clean_documents_alone(spark, tmp_
     assert filtered[-1].where("n_chars != length(text)").isEmpty()
     assert all(stage.dtypes == table(spark, [], DOCUMENTS, CLASHING).dtypes for stage in filtered)
     assert {names[doc_id] for (doc_id,) in values_of(pieces, "doc_id")} == kept[-1].keys()
+    sequences = values_of(spark.read.parquet(f"{tmp_path}/out/sequences").selectExpr("n_tokens", "length(ids) div 4"))
+    assert sum(n_tokens for n_tokens, _ in sequences) == sum(length for (length,) in values_of(pieces, "length"))
+    assert all(padded == (n_tokens if n_tokens.bit_count() == 1 else 2048) for n_tokens, padded in sequences)
+
+
+# Which of the odd rows each stage keeps when it gets all of them.
+ODD_ROWS_KEPT = {
+    "language_id": [3, 4, 4, None],
+    "near_duplicates": [1, 2, 3, 4, None],
+    "substring_dedup": [1, 2, 3, 4, 4, None],
+    "decontamination": [1, 2, 3, 4, 4, None],
+    "packing": [1, 2, 3, 4, 4, None],
+}
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_and_a_very_long_text(spark, tmp_path, planted, name, apply):
+    texts = {1: None, 2: "", 3: prose(random.Random(26), "ka", 700_000), 4: planted["clean 1"], None: "kaki"}
+    rows = [(doc_id, texts[doc_id], "ka" if doc_id == 4 else None, None, None) for doc_id in [*texts, 4]]
+    table(spark, [(1, planted["question"])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    result = apply(spark, table(spark, rows, DOCUMENTS, f"{CLASHING} a.b score"), tmp_path)
+    if name == "packing":
+        assert [doc_id for (doc_id,) in values_of(result.where("start = 0"), "doc_id")] == ODD_ROWS_KEPT[name]
+        assert result.where("doc_id = 3").selectExpr("sum(length) = max(doc_tokens) and count(*) > 300").first()[0]
+    else:
+        assert values_of(result, "doc_id", "text") == [(doc_id, texts[doc_id]) for doc_id in ODD_ROWS_KEPT[name]]
+    if name == "language_id":
+        assert set(values_of(result, "lang")) == {("ka",)}
+
+
+def test_the_language_stage_needs_no_labels(spark):
+    kept = corpus_pipeline.keep_identified_languages(spark, table(spark, [(1, "kaki"), (2, "12")]), "")
+    assert values_of(kept) == [(1, "kaki")]
+
+
+def test_texts_are_shuffled_once_when_the_findings_are_too_large_to_broadcast(spark, spark_conf, monkeypatch):
+    monkeypatch.setattr(frames, "LOOKUP_BYTES", -1)
+    spark_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    cut = corpus_pipeline.cut_repeated_passages(spark, table(spark, [(1, "kaki", None, None, 4)], DOCUMENTS), "")
+    below_join = cut._jdf.queryExecution().executedPlan().toString().partition("SortMergeJoin")[2]
+    assert "text#" not in re.search(r"struct\((doc_id.*?)\) AS row#", below_join)[1]
 
 
 def test_repeated_rows_and_rows_without_id_or_language_pass_all_stages(spark, tmp_path, planted):
