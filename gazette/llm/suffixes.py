@@ -8,6 +8,7 @@ The leading digit deals the suffixes out over the cluster. Their first bytes wou
 buckets, each with a copy of its window. So the leading digit is the hash of an anchor within the window, which a
 whole run of neighbours shares. Runs are counted first, and only those that are not alone in their bucket fetch
 their snippet of text. Equal snippets merge into one with a weight. All further digits are the bytes themselves.
+A run of periodic text is sorted by itself beforehand, so that each of its windows travels only once.
 
 A bucket can be too large for one task, as when a common passage stands in many surroundings. Its snippets
 are then dealt out again by a longer anchor, until at the latest the anchor is the whole window.
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.text import or_empty
-from gazette.llm.arrays import expand_ranges, merge_ranges, offsets_of, portions
+from gazette.llm.arrays import expand_ranges, merge_ranges, offsets_of, owners, portions
 from gazette.llm.frames import (
     Scratch,
     annotate,
@@ -48,8 +49,8 @@ _SORTED_AT_ONCE = 1 << 16
 # Periodic text keeps its digit for as long as it goes on. Its runs end about here.
 _LONGEST_RUN = 2_048
 
-_RUNS = "key binary, start int, n_suffixes int, digit long, occurrences long"
 _RANGES = "key binary, start long, stop long"
+_RUNS = f"{_RANGES}, digit long, weight long"
 
 
 def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, bucket_suffixes: int = BUCKET_SUFFIXES) -> DataFrame:
@@ -102,7 +103,8 @@ class _SuffixSort:
         ``texts`` has a ``content`` of at least that depth, its digest as ``key``, and the copies that the row
         stands for as ``weight``.
         """
-        cut = self.scratch.stage(self._snippets(texts, anchor_bytes), "snippets")
+        runs = self.scratch.stage(texts.mapInArrow(partial(_cut_runs, self.depth, anchor_bytes), _RUNS), "runs")
+        cut = self.scratch.stage(self._snippets(texts, runs.where(F.isnotnull("digit"))), "snippets")
         merged = cut.groupBy("digit", "key", "content").agg(F.sum("weight").alias("weight"))
         n_suffixes = F.sum(F.length("content") - self.depth + 1)
         snippets, total = observed(self.scratch.stage, merged, "distinct-snippets", F.zeroifnull(n_suffixes))
@@ -115,18 +117,18 @@ class _SuffixSort:
             longer = ceil((anchor_bytes + self.depth) / 2)
             found = found.union(self.repeated(snippets.join(crowded, "digit", "left_semi").drop("digit"), longer))
 
-        origins = cut.select("key", "origin", "offset").distinct().join(self.scratch.stage(found, "groups"), "key")
-        start, stop = ((F.col("offset") + F.col(name)).alias(name) for name in ("start", "stop"))
-        return origins.select(F.col("origin").alias("key"), start, stop)
+        found = self.scratch.stage(united_spans(found, "key"), "groups")
+        origins = cut.select("key", "origin", "offset").distinct().join(found, "key").select("*", F.inline("spans"))
+        in_origins = origins.select("origin", F.col("offset") + F.col("start"), F.col("offset") + F.col("stop"))
+        return runs.where(F.isnull("digit")).select("key", "start", "stop").union(in_origins)
 
-    def _snippets(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+    def _snippets(self, texts: DataFrame, runs: DataFrame) -> DataFrame:
         """The first pass: the text of each run that is not alone in its bucket, and where that comes from."""
-        runs = self.scratch.stage(texts.mapInArrow(partial(_cut_runs, self.depth, anchor_bytes), _RUNS), "runs")
-        shared = runs.groupBy("digit").agg(F.sum("occurrences").alias("occurrences")).where("occurrences > 1")
+        shared = runs.groupBy("digit").agg(F.sum("weight").alias("weight")).where("weight > 1")
         undecided = runs.join(self.scratch.stage(shared.select("digit"), "shared-digits"), "digit", "left_semi")
-        wanted = undecided.groupBy("key").agg(F.collect_set(F.struct("digit", "start", "n_suffixes")).alias("runs"))
+        wanted = undecided.groupBy("key").agg(F.collect_set(F.struct("digit", "start", "stop")).alias("runs"))
         rows, name = look_up(texts, self.scratch.stage(wanted, "undecided-runs"), key=F.col("key"))
-        snippet = F.substring("content", F.col("start") + 1, F.col("n_suffixes") + self.depth - 1)
+        snippet = F.substring("content", F.col("start") + 1, F.col("stop") - F.col("start") + self.depth - 1)
         return (
             rows.select("key", "weight", "content", F.inline(F.col(name)["runs"]))
             .select("key", "start", "digit", "weight", snippet)
@@ -143,50 +145,71 @@ class _SuffixSort:
 
 
 def _cut_runs(depth: int, anchor_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's runs of suffixes with one leading digit. None of its windows is there over ``occurrences`` times."""
+    """Each text's runs of different suffixes with one leading digit. Ranges without a digit repeat within their run."""
     for batch in blocks(batches, "content"):
-        origins = offsets_of(byte_lengths(batch["content"]))
-        ends = origins[1:] - depth + 1
-        firsts, digits = leading_digits(b"".join(batch["content"].to_pylist()), depth, anchor_bytes)
-        cuts = np.unique(np.concatenate([firsts, origins[:-1], ends]))
-        rows = np.searchsorted(origins, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < ends[rows]
-        rows, sizes, cuts = rows[inside], np.diff(cuts)[inside], cuts[:-1][inside]
-        starts, digits = cuts - origins[rows], digits[np.searchsorted(firsts, cuts, "right") - 1]
-        opening = np.flatnonzero(np.append(True, np.diff([rows, digits, starts // _LONGEST_RUN]).any(axis=0)))
-        runs = {
-            "key": batch["key"].take(rows[opening]),
-            "start": starts[opening].astype(np.int32),
-            "n_suffixes": np.add.reduceat(sizes, opening).astype(np.int32),
-            "digit": digits[opening],
-            "occurrences": np.diff(opening, append=len(rows)) * batch["weight"].to_numpy()[rows[opening]],
-        }
-        yield pa.record_batch(runs)
+        data, origins = b"".join(batch["content"].to_pylist()), offsets_of(byte_lengths(batch["content"]))
+        rows, starts, sizes, digits, n_anchors = _runs_in(data, origins, depth, anchor_bytes)
+
+        def described(runs: np.ndarray, firsts: np.ndarray | int, stops: np.ndarray) -> pa.RecordBatch:
+            key, weight = (batch[name].take(rows[runs]) for name in ("key", "weight"))
+            ranges = {"key": key, "start": starts[runs] + firsts, "stop": starts[runs] + stops}
+            return pa.record_batch(ranges | {"digit": digits[runs], "weight": weight})
+
+        plain, periodic = np.flatnonzero(n_anchors == 1), np.flatnonzero(n_anchors > 1)
+        yield described(plain, 0, sizes[plain])
+        for runs in (periodic[part] for part in portions(sizes[periodic], _SORTED_AT_ONCE)):
+            places = zip(origins[rows[runs]] + starts[runs], sizes[runs])
+            groups = _groups([data[start : start + size + depth - 1] for start, size in places], runs, depth)
+            _, leaders, counts = np.unique(groups, return_index=True, return_counts=True)
+            owner, *ranges = _ranges(leaders[groups] == np.arange(len(groups)), sizes[runs])
+            yield described(runs[owner], *ranges)
+            owner, *ranges = _ranges(counts[groups] > 1, sizes[runs])
+            yield described(runs[owner], *ranges).set_column(3, "digit", pa.nulls(len(owner), pa.int64()))
+
+
+def _runs_in(data: bytes, origins: np.ndarray, depth: int, anchor_bytes: int) -> tuple[np.ndarray, ...]:
+    """For each run in consecutive texts: its text, its start there, its size, its digit and its number of anchors."""
+    (firsts, digits), ends = leading_digits(data, depth, anchor_bytes), origins[1:] - depth + 1
+    cuts = np.unique(np.concatenate([firsts, origins[:-1], ends]))
+    rows = np.searchsorted(origins, cuts[:-1], "right") - 1
+    inside = cuts[:-1] < ends[rows]
+    rows, sizes, cuts = rows[inside], np.diff(cuts)[inside], cuts[:-1][inside]
+    starts, digits = cuts - origins[rows], digits[np.searchsorted(firsts, cuts, "right") - 1]
+    opens = np.flatnonzero(np.append(True, np.diff([rows, digits, starts // _LONGEST_RUN]).any(axis=0)))
+    return rows[opens], starts[opens], np.add.reduceat(sizes, opens), digits[opens], np.diff(opens, append=len(rows))
 
 
 def _sort_buckets(depth: int, snippets: pa.Table) -> pa.Table:
-    snippets = snippets.sort_by("digit")
-    bounds = np.append(np.unique(snippets["digit"].to_numpy(), return_index=True)[1], len(snippets))
-    sizes = np.diff(offsets_of(byte_lengths(snippets["content"]) - depth + 1)[bounds])
-    parts = (snippets[bounds[part.start] : bounds[part.stop]] for part in portions(sizes, _SORTED_AT_ONCE))
-    return pa.concat_tables(_equal_groups(depth, part) for part in parts)
-
-
-def _equal_groups(depth: int, snippets: pa.Table) -> pa.Table:
     """The ranges of those suffixes whose group, once sorted to the depth, weighs more than one occurrence."""
-    lengths = byte_lengths(snippets["content"])
-    # A byte between two snippets keeps their ranges from touching.
-    origins, sizes = offsets_of(lengths + 1)[:-1], lengths - depth + 1
-    starts, buckets = expand_ranges(origins, sizes), np.repeat(snippets["digit"].to_numpy(), sizes)
-    data = b"\0".join(snippets["content"].to_pylist())
-    order, opens = sort_suffixes(data, starts, np.append(True, buckets[1:] != buckets[:-1]), depth)
-
-    weights = np.add.reduceat(np.repeat(snippets["weight"].to_numpy(), sizes)[order], np.flatnonzero(opens))
-    is_repeated = np.empty(len(starts), bool)
-    is_repeated[order] = (weights > 1)[np.cumsum(opens) - 1]
-    firsts, stops = merge_ranges(starts[is_repeated], starts[is_repeated] + 1)
-    rows = np.searchsorted(origins, firsts, "right") - 1
-    return pa.table({"key": snippets["key"].take(rows), "start": firsts - origins[rows], "stop": stops - origins[rows]})
+    snippets, found = snippets.sort_by("digit"), []
+    bounds = np.append(np.unique(snippets["digit"].to_numpy(), return_index=True)[1], len(snippets))
+    for part in portions(np.diff(offsets_of(byte_lengths(snippets["content"]) - depth + 1)[bounds]), _SORTED_AT_ONCE):
+        own = snippets[bounds[part.start] : bounds[part.stop]]
+        sizes = byte_lengths(own["content"]) - depth + 1
+        groups = _groups(own["content"].to_pylist(), own["digit"].to_numpy(), depth)
+        weights = np.bincount(groups, np.repeat(own["weight"].to_numpy(), sizes))
+        rows, starts, stops = _ranges(weights[groups] > 1, sizes)
+        found.append(pa.table({"key": own["key"].take(rows), "start": starts, "stop": stops}))
+    return pa.concat_tables(found)
+
+
+def _groups(snippets: list[bytes], buckets: np.ndarray, depth: int) -> np.ndarray:
+    """Sort the suffixes of snippets that come bucket by bucket, and give each the number of its group."""
+    sizes = np.fromiter(map(len, snippets), np.int64) - depth + 1
+    starts, buckets = expand_ranges(offsets_of(sizes + depth - 1)[:-1], sizes), np.repeat(buckets, sizes)
+    order, opens = sort_suffixes(b"".join(snippets), starts, np.append(True, buckets[1:] != buckets[:-1]), depth)
+    groups = np.empty_like(order)
+    groups[order] = np.cumsum(opens) - 1
+    return groups
+
+
+def _ranges(chosen: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal ranges of chosen suffixes in consecutive runs of these sizes: each one's run, start and stop."""
+    # A free place after each run keeps its ranges from touching those of the next.
+    origins, places = offsets_of(sizes + 1), np.flatnonzero(chosen) + owners(sizes)[chosen]
+    starts, stops = merge_ranges(places, places + 1)
+    runs = np.searchsorted(origins, starts, "right") - 1
+    return runs, starts - origins[runs], stops - origins[runs]
 
 
 def _between(content: Column, spans: Column) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -96,6 +97,14 @@ def test_a_passage_in_many_surroundings_is_dealt_out_again(spark, many_tasks, mo
     assert len(largest_buckets) > 1 and max(largest_buckets) <= 900
 
 
+def test_periodic_text_sends_each_window_once():
+    contents = [b"start" + b"on and " * 250 + b"end", b"z" * 1_000]
+    batch = pa.record_batch({"key": contents, "weight": [1, 1], "content": contents})
+    runs = pa.Table.from_batches(suffixes._cut_runs(40, 10, [batch])).drop_null().to_pylist()
+    sent = [run["key"][start : start + 40] for run in runs for start in range(run["start"], run["stop"])]
+    assert sorted(sent) == sorted({own[start : start + 40] for own in contents for start in range(len(own) - 39)})
+
+
 def test_the_text_loses_characters_that_a_cut_went_through(spark):
     docs = [(1, "aé-shared-é!"), (2, "bĩ-shared-è?"), (3, None), (4, "\N{REPLACEMENT CHARACTER}")]
     cleaned = remove_repeated_bytes(table(spark, docs, clashing="source"), 8)
