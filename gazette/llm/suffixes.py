@@ -30,11 +30,11 @@ from gazette.llm.frames import (
     Scratch,
     annotate,
     digest_of,
-    look_up,
     right_sized,
     scratch_space,
     tasks_for,
     united_spans,
+    unused_name,
 )
 from gazette.llm.radix import leading_digits, sort_suffixes
 from gazette.llm.words import blocks, byte_lengths
@@ -77,7 +77,8 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, bucket_suffixes
         covered = united_spans(starts.withColumn("stop", F.col("stop") + threshold - 1), "key")
         findings = scratch.keep(covered, "repeated-bytes")
 
-    rows, finding = look_up(docs, findings, key=key)
+    finding = unused_name(docs)
+    rows = docs.join(findings.select(F.struct("*").alias(finding)), key == F.col(finding)["key"], "left")
     spans = or_empty(F.col(finding)["spans"])
     pieces = _between(content, spans)
     mended = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")))
@@ -127,10 +128,10 @@ class _SuffixSort:
         shared = runs.groupBy("digit").agg(F.sum("weight").alias("weight")).where("weight > 1")
         undecided = runs.join(self.scratch.stage(shared.select("digit"), "shared-digits"), "digit", "left_semi")
         wanted = undecided.groupBy("key").agg(F.collect_set(F.struct("digit", "start", "stop")).alias("runs"))
-        rows, name = look_up(texts, self.scratch.stage(wanted, "undecided-runs"), key=F.col("key"))
         snippet = F.substring("content", F.col("start") + 1, F.col("stop") - F.col("start") + self.depth - 1)
         return (
-            rows.select("key", "weight", "content", F.inline(F.col(name)["runs"]))
+            texts.join(self.scratch.stage(wanted, "undecided-runs"), "key")
+            .select("key", "weight", "content", F.inline("runs"))
             .select("key", "start", "digit", "weight", snippet)
             .toDF("origin", "offset", "digit", "weight", "content")
             .withColumn("key", digest_of("content"))
