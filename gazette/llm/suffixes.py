@@ -141,7 +141,7 @@ class _SuffixSort:
         """The further passes, for which each task takes a share of whole buckets."""
         n_shares, depth = n_suffixes // self.bucket_suffixes + 1, self.depth
         shares = snippets.withColumn("share", F.pmod(F.xxhash64("digit"), F.lit(n_shares)))
-        by_share = shares.repartition(tasks_for(snippets, n_shares, 16), "share").groupBy("share")
+        by_share = shares.repartition(tasks_for(snippets, n_shares, 2), "share").groupBy("share")
         return by_share.applyInArrow(lambda share: _sort_buckets(depth, share), _RANGES)
 
 
