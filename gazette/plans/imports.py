@@ -29,8 +29,7 @@ def import_catalog_files(spark: SparkSession, data_dir: Source, output_dir: str
     Without ``portal_id``, the rows of one portal can serve as its ``catalog_entries``.
     """
     tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "catalogs")
-    texts = tables.catalog_files.select("file_id", "file_text")
-    entries, departures = check_catalog_files(texts, "file_text", tables.catalog_model)
+    entries, departures = check_catalog_files(tables.catalog_files, tables.catalog_model)
     entries = stage(entries, "entries")
     repeats = repeated_entry_keys(entries)
     unusable = write_version(departures.unionByName(repeats, allowMissingColumns=True), f"{output_dir}/unusable")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette import schemas
@@ -18,12 +18,11 @@ LISTING = "file_path string, micros bigint"
 XML_FILE = r"(?i)\.xml\z"
 
 
-def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
-    """``(file_path, modified_at, file_text)`` for every file below ``path``.
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """``(file_path, micros)`` for every file below ``path``, with the time of its last change.
 
-    Unlike with Spark's file sources, empty files are included, because they are faults to report. Only files
-    whose path holds the pattern ``wanted`` are opened, as bytes. A task lists the top folder, others the folders
-    in it, and then the files are shared out, so one large folder is not read by one task.
+    Unlike with Spark's file sources, empty files are included, because they are faults to report. A task lists the
+    top folder, others the folders in it, and then the files are shared out, so no large folder is read by one task.
     """
     folder, cores = Folder.at(spark, path), spark.sparkContext.defaultParallelism
     if not folder.exists(""):
@@ -41,17 +40,23 @@ def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
 
         return stage(folders.mapInArrow(list_entries, f"{LISTING}, is_file boolean"), "listing")
 
+    top = entries_in(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), recursive=False)
+    below = entries_in(top.where("NOT is_file").repartition(cores, "file_path"), recursive=True)
+    listed = top.union(below).where("is_file").drop("is_file")
+    return listed.repartition(max(cores, listed.count() // FILES_PER_TASK), "file_path")
+
+
+def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
+    """``(file_path, modified_at, file_text)`` for every file. Only those whose path holds ``wanted`` are opened."""
+    folder = Folder.at(spark, path)
+
     def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             content = folder.read_bytes(file["file_path"][0].as_py()) if file["is_wanted"][0].as_py() else None
             yield file.drop_columns("is_wanted").append_column("file_text", pa.array([content], pa.binary()))
 
-    top = entries_in(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), recursive=False)
-    below = entries_in(top.where("NOT is_file").repartition(cores, "file_path"), recursive=True)
-    listed = top.union(below).where("is_file").drop("is_file")
-    tasks = max(cores, listed.count() // FILES_PER_TASK)
     return (
-        listed.repartition(tasks, "file_path")
+        list_files(spark, path)
         .withColumn("is_wanted", F.col("file_path").rlike(wanted))
         .mapInArrow(open_files, f"{LISTING}, file_text binary")
         .select("file_path", F.timestamp_micros("micros").alias("modified_at"), "file_text")
@@ -86,13 +91,21 @@ def read_vote_folder(spark: SparkSession, path: str) -> DataFrame:
     A file's id is a hash of its path and its sender the number of its top folder, or 0 without one.
     It counts as received when it was last modified.
     """
-    name = F.col("file_path")
-    sender = F.regexp_extract(name, r"\A([0-9]+)/", 1).try_cast("bigint")
-    files = read_files(spark, path, XML_FILE).where(name.rlike(XML_FILE))
-    return files.select(
-        F.shiftrightunsigned(F.xxhash64(name), 1).alias("file_id"),
-        F.coalesce(sender, F.lit(0)).alias("sender_id"),
-        name.alias("file_name"),
-        F.col("modified_at").alias("received_at"),
-        "file_text",
-    )
+    files = read_files(spark, path, XML_FILE).where(F.col("file_path").rlike(XML_FILE))
+    named = files.select(*_ids("sender_id"), "file_path", "modified_at", "file_text")
+    return named.withColumnsRenamed({"file_path": "file_name", "modified_at": "received_at"})
+
+
+def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
+    """Transfers as rows of ``catalog_files``, with ids and times as in ``read_vote_folder``.
+
+    In place of its text, each has its ``file_uri``. It is streamed from there, so it may be of any size.
+    """
+    uri = F.concat(F.lit(f"{Folder.at(spark, path).uri}/"), "file_path").alias("file_uri")
+    files = list_files(spark, path).where(F.col("file_path").rlike(SHEET_FILE))
+    return files.select(*_ids("portal_id"), F.timestamp_micros("micros").alias("received_at"), uri)
+
+
+def _ids(owner: str) -> list[Column]:
+    top_folder = F.regexp_extract("file_path", r"\A([0-9]+)/", 1).try_cast("bigint")
+    return [F.shiftrightunsigned(F.xxhash64("file_path"), 1).alias("file_id"), F.zeroifnull(top_folder).alias(owner)]

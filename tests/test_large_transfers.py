@@ -8,7 +8,10 @@ import pytest
 
 from gazette.operators.conformance import PinnedModel
 from gazette.plans import imports
+from gazette.sinks.versions import read_latest
 from gazette.sources import xml_documents, xml_forest, xml_pull
+from gazette.sources.raw import with_raw_input
+from gazette.sources.tables import Tables
 from gazette.sources.transfer_lines import CATALOG
 from gazette.sources.transfers import check_catalog, load_accepted_sheets, load_catalog
 from gazette.sources.xml import Each, First, Value, read_documents
@@ -97,3 +100,13 @@ def test_an_import_parses_each_file_once(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(xml_documents, "pull", lambda *arguments: parses.add(1) or pull(*arguments))
     assert imports.import_catalog_files(spark, awkward_dir).collect()
     assert parses.value == len(outside_files.catalog_files())
+
+
+def test_catalogs_are_streamed_from_a_folder_and_a_cut_one_changes_nothing(spark, tmp_path):
+    text = large_catalog(6_000)
+    for name, content in {"1/whole.xtf": text, "2/cut.XML": text[:-30], "3/empty.xtf": "", "3/notes.txt": "<"}.items():
+        build.write_file(tmp_path / "inbox" / name, content)
+    tables = Tables(spark, build.write_tables(tmp_path / "tables", metadata_models=outside_files.metadata_models()))
+    loaded = imports.import_catalog_files(spark, with_raw_input(tables, catalog_folder=tmp_path / "inbox"), tmp_path)
+    assert values_of(loaded.groupBy("portal_id", "kind").count()) == [(1, "D", 4_000), (1, "I", 2_000), (1, "S", 1)]
+    assert values_of(read_latest(spark, f"{tmp_path}/unusable"), "rule") == [("unreadable",)] * 2
