@@ -26,7 +26,7 @@ from gazette.llm.words import blocks
 POOL_SEQUENCES = 2_000
 
 # How much text is tokenized at once. Each time, the remembered words are looked through again.
-ENCODED_BYTES = 6 << 20
+ENCODED_BYTES = 3 << 20
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])

@@ -16,7 +16,7 @@ from gazette.llm.words import split_words, strings
 ID_TYPE = np.dtype("<u4")
 
 # How many bytes of words and their ids a task remembers. Frequent words turn up early, so the first ones are kept.
-MEMORY_BYTES = 24 << 20
+MEMORY_BYTES = 8 << 20
 
 # A plain word has Latin or Cyrillic letters, and perhaps punctuation after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x131, 0x180), *range(0x400, 0x460)])))
