@@ -31,7 +31,7 @@ BUCKET_HASHES = 750_000
 MAX_FAN_OUT = 4_096
 
 # With this many buckets, a task reads some 50 MB at any size of corpus.
-_BUCKETS_PER_TASK = 8
+_BUCKETS_PER_TASK = 4
 
 # Bytes of prose per word, on the low side.
 _BYTES_PER_WORD = 6
