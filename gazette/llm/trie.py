@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gazette.llm.frames import Scratch, digest_of, scratch_space
+from gazette.llm.frames import digest_of, scratch_space
 from gazette.operators.skew import largest_group, numbered, running_sums
 from gazette.workspace import observed
 
