@@ -1,11 +1,15 @@
-"""The four checks of a vote file. Each adds a list of faults to its rows, so all can share one pass."""
+"""The four checks of a vote file. Each adds a list of faults to its rows, so all can share one pass.
+
+The checks of a file as a whole read its ``outline``, and so hold only on the first of its ``vote_parts``.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gazette.functions.rules import any_of, first_broken, is_true, rule_names
-from gazette.functions.text import ColumnOrName, first_repeat, has_repeats, matches
+from gazette.functions.text import first_repeat, has_repeats, matches
 from gazette.functions.values import INSTANT, cast_matching, to_date, to_instant
+from gazette.operators.vote_parts import SEPARATOR, has_padding
 from gazette.operators.vote_rows import (
     ANSWER_COUNTS,
     BALLOT_COUNTS,
@@ -17,6 +21,7 @@ from gazette.operators.vote_rows import (
     PERCENTAGE,
     TEXT_FIELDS,
     TURNOUT,
+    circle_count,
     exported_votes,
     federal,
     first_value,
@@ -26,10 +31,6 @@ from gazette.sources.vote_files import count_of
 
 ENTRY_COUNT = "[1-9][0-9]{0,2}"
 
-# XML cannot hold this character, so it can join texts that one pattern then judges together.
-SEPARATOR = "\0"
-PADDING = rf"(?<![^{SEPARATOR}]) | (?![^ {SEPARATOR}])|[\t\r\n]"
-
 OPTIONAL_COUNTS = [*MARGINALS, *CARD_COUNTS, "stimmen_ohne_antwort"]
 OPTIONAL_FIELDS = ["hauptgeschaeft_id", "bund_id", "kurztitel", *INSTANTS, TURNOUT, *OPTIONAL_COUNTS]
 
@@ -46,30 +47,29 @@ FORMS = {
 }
 
 
-def _not_all_one(counts: ColumnOrName) -> Column:
-    return F.size(F.array_remove(counts, 1)) > 0
+def _any_vote(flag: str) -> Column:
+    return F.array_contains(f"outline.{flag}", True)
 
 
 def with_file_faults(documents: DataFrame) -> DataFrame:
     """Add ``file_faults``, the rules that a file breaks as a whole. A fault of its frame stands alone."""
-    votes, circles, day = F.flatten("entries.votes"), F.flatten("entries.circles"), F.col("polling_day")
+    votes, day = F.flatten("outline.votes"), F.col("polling_day")
     declared = cast_matching("declared_entries", ENTRY_COUNT, "int")
-    vote_ids, circle_ids = "entries.untrimmed_vote_ids", "entries.untrimmed_circle_ids"
-    ids = F.flatten(F.concat(vote_ids, "entries.untrimmed_parent_ids", circle_ids))
-    odd_entry = F.exists("entries", lambda entry: (F.size(entry["votes"]) != 1) | (F.size(entry["circles"]) == 0))
+    vote_ids, parent_ids = F.flatten("outline.untrimmed_vote_ids"), F.flatten("outline.untrimmed_parent_ids")
+    odd_entry = F.exists("outline", lambda entry: (F.size(entry["votes"]) != 1) | (entry["circle_count"] == 0))
     frame = first_broken(
         {"unreadable": ~F.col("well_formed"), "root": ~F.col("has_root"), "base_count": F.col("base_count") != 1}
     )
     content = {
         "polling_day": (F.col(count_of("polling_day")) != 1) | F.isnull(to_date(day)),
-        "entry_count": (F.col(count_of("declared_entries")) != 1) | ~F.equal_null(declared, F.size("entries")),
-        "no_results": F.size(circles) == 0,
+        "entry_count": (F.col(count_of("declared_entries")) != 1) | ~F.equal_null(declared, F.size("outline")),
+        "no_results": circle_count() == 0,
         "no_exported_vote": exported_votes() == 0,
         "vote_day": F.exists(votes["polling_day"], lambda vote_day: ~is_true(vote_day == day)),
-        "repeated_vote": has_repeats(F.flatten(vote_ids)),
-        "repeated_circle": F.exists(circle_ids, has_repeats),
-        "padded_id": F.array_join(ids, SEPARATOR).rlike(PADDING),
-        "structure": odd_entry | _not_all_one(F.concat(circles["description_count"], circles["result_count"])),
+        "repeated_vote": has_repeats(vote_ids),
+        "repeated_circle": _any_vote("has_repeated_circle"),
+        "padded_id": has_padding(F.concat(vote_ids, parent_ids)) | _any_vote("has_padded_circle"),
+        "structure": odd_entry | _any_vote("has_odd_circle"),
         "german_title": F.exists(votes["titles"], lambda titles: F.size(german(titles)) != 1),
         "federal_id": F.exists(votes["other_ids"], lambda other_ids: F.size(federal(other_ids)) > 1),
     }
@@ -94,14 +94,14 @@ def with_parent_faults(documents: DataFrame) -> DataFrame:
             place = (index + 1).alias("vote_no")
             return F.struct(place, vote.alias("vote_id"), parent.alias("parent_id"), problem.alias("problem"))
 
-        return F.filter(F.transform("entries", judged), lambda vote: F.isnotnull(vote["problem"]))
+        return F.filter(F.transform("outline", judged), lambda vote: F.isnotnull(vote["problem"]))
 
     # Set differences leave only the faulty references to search, usually none. Handing them to a lambda
     # has them computed once per file; as plain columns they would be inlined and computed for every vote.
-    proposals = F.filter("entries", lambda entry: entry["geschaeftstyp_code"] == "1")
+    proposals = F.filter("outline", lambda entry: entry["geschaeftstyp_code"] == "1")
     suspects = F.struct(
-        F.array_except("entries.hauptgeschaeft_id", "entries.geschaeft_id").alias("unknown"),
-        F.array_except("entries.hauptgeschaeft_id", proposals["geschaeft_id"]).alias("improper"),
+        F.array_except("outline.hauptgeschaeft_id", "outline.geschaeft_id").alias("unknown"),
+        F.array_except("outline.hauptgeschaeft_id", proposals["geschaeft_id"]).alias("improper"),
     )
     return documents.withColumn("parent_faults", F.flatten(F.transform(F.array(suspects), faulty_votes)))
 
@@ -159,7 +159,7 @@ def with_balance_faults(circles: DataFrame) -> DataFrame:
 
 def with_federal_repeats(documents: DataFrame) -> DataFrame:
     """Add the number of ``repeats`` among a file's federal ids, and the ``first_repeated_id``."""
-    identifications = federal(F.flatten(F.flatten("entries.votes")["other_ids"]))
+    identifications = federal(F.flatten(F.flatten("outline.votes")["other_ids"]))
     ids = F.array_compact(F.transform(identifications["id"], first_value))
     warning = {
         "first_repeated_id": F.get("federal_ids", first_repeat("federal_ids") - 1),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gazette.functions.rules import translated
 from gazette.functions.text import ColumnOrName, trimmed, unless_empty
 from gazette.functions.values import cast_matching, to_date, to_instant
+from gazette.operators.vote_parts import is_first_part
 from gazette.schemas import VOTE_RESULT
 from gazette.sources.vote_files import count_of
 
@@ -62,11 +63,16 @@ def german(titles: Column) -> Column:
 
 def exported_votes() -> Column:
     """How many of a file's votes are federal or cantonal."""
-    return F.array_size(F.filter("entries.ebene_code", lambda level: level.isin(*LEVELS)))
+    return F.array_size(F.filter("outline.ebene_code", lambda level: level.isin(*LEVELS)))
+
+
+def circle_count() -> Column:
+    """How many circles a file has in all its votes."""
+    return F.aggregate("outline.circle_count", F.lit(0), lambda total, count: total + count)
 
 
 def file_headers(documents: DataFrame) -> DataFrame:
-    """The header and the control figures of each file, all null if it is not readable."""
+    """The header and the control figures in each file's first part, all null if it is not readable."""
     return documents.select(
         "file_id",
         F.col("has_root").alias("readable"),
@@ -76,8 +82,8 @@ def file_headers(documents: DataFrame) -> DataFrame:
         "polling_day",
         "declared_entries",
         "base_count",
-        F.array_size("entries").alias("vote_count"),
-        F.array_size(F.flatten("entries.circles")).alias("circle_count"),
+        F.array_size("outline").alias("vote_count"),
+        circle_count().alias("circle_count"),
         exported_votes().alias("exported_votes"),
     )
 
@@ -121,18 +127,18 @@ def explode_circles(
     ``keep`` names further columns of the file for all its rows, and ``keep_once`` for its first row alone.
     With ``keep_empty``, a file or vote without circles keeps one row.
     """
-    number = F.col("index") + 1
-    only_on_first = {name: F.when(F.coalesce("index", F.lit(0)) == 0, F.col(name)) for name in keep_once}
-    from_file = ["file_id", "polling_day", *keep, *keep_once]
+    number, is_first = F.col("index") + 1, is_first_part() & (F.zeroifnull("index") == 0)
+    only_on_first = {name: F.when(is_first, F.col(name)) for name in keep_once}
+    from_file = ["file_id", "polling_day", "entries_before", *keep, *keep_once]
     from_vote = [*from_file, "vote_no", *VOTE_FIELDS, *map(count_of, VOTE_FIELDS)]
     circles = (
         documents.select(*from_file, F.posexplode_outer("entries").alias("index", "entry"))
         .select(*from_file, "index", "entry.*")
-        .withColumns({"vote_no": number} | _vote_values() | only_on_first)
+        .withColumns({"vote_no": F.col("entries_before") + number} | _vote_values() | only_on_first)
         .select(*from_vote, F.posexplode_outer("circles").alias("index", "circle"))
         .select("*", "circle.*")
         .withColumns({"circle_no": number} | _marginal_values() | only_on_first)
-        .drop("index", "circle")
+        .drop("index", "circle", "entries_before")
     )
     return circles if keep_empty else circles.where(F.isnotnull("circle_no"))
 

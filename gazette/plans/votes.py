@@ -7,16 +7,18 @@ from gazette import schemas
 from gazette.functions.rules import each_fault
 from gazette.operators import vote_archive, vote_checks, vote_rows
 from gazette.operators.vote_conversion import POLLING, CheckedVoteFiles
+from gazette.operators.vote_parts import is_first_part
 from gazette.operators.vote_rows import CIRCLE_KEY
-from gazette.sinks.versions import has_version, read_latest, replace_partitions, write_version
+from gazette.sinks.uploads import with_copies
+from gazette.sinks.versions import has_version, new_version, read_latest, replace_partitions, write_version
 from gazette.sinks.vote_csv import export_archive, write_vote_files
 from gazette.sources.tables import Source, open_tables
 from gazette.workspace import concurrently, output_folder, stage
 
 
 def _frames(spark: SparkSession, data_dir: Source) -> DataFrame:
-    """The files without their counts."""
-    return open_tables(spark, data_dir).vote_documents(with_results=False)
+    """One row per file, without its counts."""
+    return open_tables(spark, data_dir).vote_documents(with_results=False).where(is_first_part())
 
 
 def _circles(spark: SparkSession, data_dir: Source) -> DataFrame:
@@ -100,10 +102,17 @@ def convert_vote_files(spark: SparkSession, data_dir: Source, output_dir: str |
 
 
 def vote_file_verdicts(spark: SparkSession, data_dir: Source, output_dir: str | None = None) -> DataFrame:
-    """Whether each file is rejected, superseded or in force. Rejected files go to ``quarantine``."""
-    tables = open_tables(spark, data_dir)
+    """Whether each file is rejected, superseded or in force. Rejected files go to ``quarantine``.
+
+    Those that were streamed from a folder are copied to ``rejected_files``, and the table has the copy's ``file_uri``.
+    """
+    tables, output_dir = open_tables(spark, data_dir), output_folder(spark, output_dir, "votes")
     checked = _checked(spark, tables)
-    write_version(checked.quarantine(tables.vote_files), f"{output_folder(spark, output_dir, 'votes')}/quarantine")
+    rejected = checked.quarantine(tables.vote_files)
+    if "file_uri" in rejected.columns:
+        with new_version(spark, f"{output_dir}/rejected_files") as folder:
+            rejected = with_copies(rejected, folder)
+    write_version(rejected, f"{output_dir}/quarantine")
     return checked.verdicts()
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette import schemas
@@ -47,7 +47,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
-    """``(file_path, modified_at, file_text)`` for every file. Only those whose path holds ``wanted`` are opened."""
+    """``(file_path, file_text)`` for every file. Only those whose path holds ``wanted`` are opened."""
     folder = Folder.at(spark, path)
 
     def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,22 +55,18 @@ def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
             content = folder.read_bytes(file["file_path"][0].as_py()) if file["is_wanted"][0].as_py() else None
             yield file.drop_columns("is_wanted").append_column("file_text", pa.array([content], pa.binary()))
 
-    return (
-        list_files(spark, path)
-        .withColumn("is_wanted", F.col("file_path").rlike(wanted))
-        .mapInArrow(open_files, f"{LISTING}, file_text binary")
-        .select("file_path", F.timestamp_micros("micros").alias("modified_at"), "file_text")
-    )
+    files = list_files(spark, path).select("file_path", F.col("file_path").rlike(wanted).alias("is_wanted"))
+    return files.mapInArrow(open_files, "file_path string, file_text binary")
 
 
 def read_sheet_folder(spark: SparkSession, path: str) -> DataFrame:
     """The editors' tree ``organisation/topic/file``, whose rows serve as ``sheet_files`` and as ``model_files``."""
-    return read_files(spark, path, f"{SHEET_FILE}|{MODEL_FILE}").select("file_path", "file_text")
+    return read_files(spark, path, f"{SHEET_FILE}|{MODEL_FILE}")
 
 
 def read_model_files(spark: SparkSession, path: str) -> DataFrame:
     """The files anywhere below ``path`` as rows of ``model_files``."""
-    return read_files(spark, path, MODEL_FILE).select("file_path", "file_text")
+    return read_files(spark, path, MODEL_FILE)
 
 
 def check_upload_folder(spark: SparkSession, path: str, model: PinnedModel) -> Checked:
@@ -89,23 +85,24 @@ def read_vote_folder(spark: SparkSession, path: str) -> DataFrame:
     """XML files as rows of ``vote_files``.
 
     A file's id is a hash of its path and its sender the number of its top folder, or 0 without one.
-    It counts as received when it was last modified.
+    It counts as received when it was last modified. In place of its text, each has its ``file_uri``.
+    It is streamed from there, so it may be of any size.
     """
-    files = read_files(spark, path, XML_FILE).where(F.col("file_path").rlike(XML_FILE))
-    named = files.select(*_ids("sender_id"), "file_path", "modified_at", "file_text")
-    return named.withColumnsRenamed({"file_path": "file_name", "modified_at": "received_at"})
+    return _located(spark, path, XML_FILE, "sender_id")
 
 
 def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Transfers as rows of ``catalog_files``, with ids and times as in ``read_vote_folder``.
-
-    In place of its text, each has its ``file_uri``. It is streamed from there, so it may be of any size.
-    """
-    uri = F.concat(F.lit(f"{Folder.at(spark, path).uri}/"), "file_path").alias("file_uri")
-    files = list_files(spark, path).where(F.col("file_path").rlike(SHEET_FILE))
-    return files.select(*_ids("portal_id"), F.timestamp_micros("micros").alias("received_at"), uri)
+    """Transfers as rows of ``catalog_files``, with ids, times and a ``file_uri`` as in ``read_vote_folder``."""
+    return _located(spark, path, SHEET_FILE, "portal_id").drop("file_name")
 
 
-def _ids(owner: str) -> list[Column]:
+def _located(spark: SparkSession, path: str, wanted: str, owner: str) -> DataFrame:
     top_folder = F.regexp_extract("file_path", r"\A([0-9]+)/", 1).try_cast("bigint")
-    return [F.shiftrightunsigned(F.xxhash64("file_path"), 1).alias("file_id"), F.zeroifnull(top_folder).alias(owner)]
+    files = list_files(spark, path).where(F.col("file_path").rlike(wanted))
+    return files.select(
+        F.shiftrightunsigned(F.xxhash64("file_path"), 1).alias("file_id"),
+        F.zeroifnull(top_folder).alias(owner),
+        F.col("file_path").alias("file_name"),
+        F.timestamp_micros("micros").alias("received_at"),
+        F.concat(F.lit(f"{Folder.at(spark, path).uri}/"), "file_path").alias("file_uri"),
+    )

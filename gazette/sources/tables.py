@@ -10,9 +10,10 @@ from gazette import schemas
 from gazette.operators.conformance import PinnedModel
 from gazette.operators.requests import describe_requests
 from gazette.operators.skew import spread
+from gazette.operators.vote_parts import vote_parts
 from gazette.session import split_hot_keys
 from gazette.settings import Settings
-from gazette.sources.vote_files import NAMESPACES, read_vote_documents
+from gazette.sources.vote_files import NAMESPACES
 from gazette.transfer import Models
 
 
@@ -103,8 +104,8 @@ class Tables:
         return describe_requests(self.deliveries)
 
     def vote_documents(self, with_results: bool = True) -> DataFrame:
-        """The vote files parsed into one nested row each."""
-        return read_vote_documents(self.vote_files, with_results=with_results, namespaces=self.vote_namespaces)
+        """The vote files parsed into nested rows, one for each of their parts."""
+        return vote_parts(self.vote_files, with_results=with_results, namespaces=self.vote_namespaces)
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.TABLES[name]).parquet(f"{self.data_dir}/{name}.parquet")

@@ -1,8 +1,8 @@
-"""Vote-result XML as one nested row per file: the file lists its ``entries``, and each entry its ``circles``."""
+"""Vote-result XML as nested rows: a file lists its ``entries``, and each entry its ``circles``."""
 
 from pyspark.sql import DataFrame
 
-from gazette.sources.xml import Count, Each, First, Layout, Value, read_documents
+from gazette.sources.xml import Count, Each, First, Layout, Value, read_documents, stream_documents
 
 # The namespaces of a result delivery: its own, that of its header and that of a domain of influence.
 NAMESPACES = {
@@ -97,7 +97,18 @@ def read_vote_documents(
 
     Checks of the file as a whole need no counts, and run faster with ``with_results`` off.
     """
-    circles = Each("countingCircleInfo", CIRCLE | RESULT if with_results else CIRCLE)
-    entries = Each("voteBaseDelivery/voteInfo", ENTRY | {"circles": circles})
-    root = First("delivery", DELIVERY | {"entries": entries})
+    root = _delivery(with_results)
     return read_documents(files, "file_text", root, pulled="entries", namespaces=namespaces, allow_doctype=False)
+
+
+def stream_vote_documents(
+    files: DataFrame, *, with_results: bool = True, namespaces: dict[str, str] = NAMESPACES
+) -> DataFrame:
+    """The same for files that are stored at ``file_uri``, as the rows of ``stream_documents``."""
+    root = _delivery(with_results)
+    return stream_documents(files, "file_uri", root, "entries", namespaces=namespaces, allow_doctype=False)
+
+
+def _delivery(with_results: bool) -> First:
+    circles = Each("countingCircleInfo", CIRCLE | RESULT if with_results else CIRCLE)
+    return First("delivery", DELIVERY | {"entries": Each("voteBaseDelivery/voteInfo", ENTRY | {"circles": circles})})

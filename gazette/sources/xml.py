@@ -162,6 +162,39 @@ def read_documents(
     return files.mapInArrow(read, schema)
 
 
+def stream_documents(
+    files: DataFrame,
+    uri: str,
+    root: First,
+    pulled: str,
+    *,
+    namespaces: dict[str, str] | None = None,
+    allow_doctype: bool = True,
+) -> DataFrame:
+    """Like ``read_documents`` for the files at column ``uri``, but a large one gives a row for each pulled element.
+
+    A row says as ``<pulled>_before`` how many of them its document gave before it. Only the row that ``is_last`` has
+    the other fields, and knows whether the document was well-formed to its end.
+    """
+    reading = Reading(uri, [f"{root.path}/{root.fields[pulled].path}"], by_uri=True, allow_doctype=allow_doctype)
+    gathered = from_arrow_schema(pa.record_batch(gather(Forest([]), root, namespaces)).schema)
+    place = StructType.fromDDL(f"{pulled}_before int, is_last boolean")
+    schema = StructType([*files.drop(uri).schema, *gathered, *place])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        so_far = 0
+        for parsed in reading.parse(batches):
+            fields, before = gather(parsed.forest, root, namespaces), []
+            is_last = parsed.places["piece_no"].to_numpy() == 0
+            for length, ends in zip(fields[pulled].value_lengths().fill_null(0).to_pylist(), is_last):
+                before.append(so_far)
+                so_far = 0 if ends else so_far + length
+            places = [pa.array(before, pa.int32()), pa.array(is_last)]
+            yield pa.record_batch([*parsed.others, *fields.values(), *places], schema.names)
+
+    return files.mapInArrow(read, schema)
+
+
 def _rejoined(
     pieces: pa.RecordBatch, pulled: str, is_last: np.ndarray, waiting: list[pa.Array]
 ) -> tuple[pa.RecordBatch, list[pa.Array]]:

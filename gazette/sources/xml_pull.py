@@ -5,15 +5,19 @@ elements at the record paths are taken out of the growing tree after each chunk.
 own by borrowing the tags that enclose it. Memory is then bounded by a chunk and a record, whatever the file's size.
 """
 
+import re
 import xml.etree.ElementTree as ET
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import chain, count
 from typing import NamedTuple
 
 # How much is parsed before records are taken out. A document of up to this size stays whole.
 CHUNK_BYTES = 256 << 10
 
+# A DOCTYPE can stand only before the root, so a document that starts like this needs no slow guard against one.
+_ROOT_AT_ONCE = re.compile(rb"(?:\xef\xbb\xbf)?(?:<\?xml[^>]*\?>)?\s*<[A-Za-z_]")
+
 
 class Taken(NamedTuple):
     """The tag of the one empty element that stays behind for all records of a name."""
@@ -46,11 +50,14 @@ def pull(
     chunks: Iterable[bytes], record_paths: Sequence[str], encoding: str | None = None, refuse_doctype: bool = False
 ) -> Iterator[Piece]:
     """The pieces of one document. Paths go by local names and may lie within each other. Nothing is fetched."""
-    builder = (_DoctypeRefusing if refuse_doctype else ET.TreeBuilder)(insert_pis=True)
+    chunks = iter(chunks)
+    start = next(chunks, b"")
+    is_guarded = refuse_doctype and not _ROOT_AT_ONCE.match(start)
+    builder = (_DoctypeRefusing if is_guarded else ET.TreeBuilder)(insert_pis=True)
     parser, numbers, n_chunks = ET.XMLParser(target=builder, encoding=encoding), count(1), 0
     document = _Branch(builder.start("", {}), [path.split("/") for path in record_paths], [], 0, None)
     try:
-        for n_chunks, chunk in enumerate(chunks, 1):
+        for n_chunks, chunk in enumerate(chain([start], chunks), 1):
             yield from document.take_records(numbers, is_closed=False)
             parser.feed(chunk)
         parser.close()

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gazette.operators.skew import spread
 from gazette.operators.vote_conversion import POLLING, RECEIPT_ORDER, CheckedVoteFiles
+from gazette.operators.vote_parts import vote_parts
 from gazette.operators.vote_totals import sender_totals
 from gazette.sources.tables import Source, open_tables
-from gazette.sources.vote_files import read_vote_documents
 from gazette.streaming.runner import Pace, UpsertTable, run_stream
 from gazette.workspace import concurrently, output_folder
 
@@ -27,7 +27,7 @@ def stream_vote_files(
     quarantine = UpsertTable(spark, f"{output_dir}/quarantine", ["file_id"])
 
     def apply(files: DataFrame, batch: int) -> None:
-        checked = CheckedVoteFiles(read_vote_documents(spread(files), namespaces=tables.vote_namespaces))
+        checked = CheckedVoteFiles(vote_parts(spread(files), namespaces=tables.vote_namespaces))
         votes = F.sort_array(F.collect_list(F.struct("geschaeft_id", *FIGURES))).alias("votes")
 
         def replace_days() -> None:
