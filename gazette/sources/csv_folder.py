@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gazette.functions.csv_fields import FIELD, QUOTED_TEXT
 from gazette.functions.text import matches
 from gazette.operators.skew import join_summary, numbered
+from gazette.sources.csv_lines import read_lines
 from gazette.workspace import stage
 
 LINE_KEY = ["delivery_id", "line_no"]
@@ -29,7 +30,7 @@ CLOSING = f'{QUOTED_TEXT}"'
 
 
 class CsvFolder(NamedTuple):
-    """Rows of ``csv_records``, and ``(delivery_id, file_path, record_no, rule, value)`` for each oversized span."""
+    """Rows of ``csv_records``, and ``(delivery_id, file_path, record_no, rule, value)`` for each oversized one."""
 
     records: DataFrame
     oversized: DataFrame
@@ -45,24 +46,25 @@ def scan_csv_folder(spark: SparkSession, path: str) -> CsvFolder:
 
     Only the files that have a record of several lines are sorted and numbered anew. The lines of a span beyond
     ``MAX_RECORD_BYTES`` are all kept, each as a record. The first has an open quote, which rejects the delivery.
+    So does the record that stands for a single line beyond that size, which is never read.
     """
     measured = _numbered_lines(spark, path)
     lines, spans = measured.select(*LINE_KEY, "line"), stage(_multi_line_records(measured), "spans")
-    affected = stage(spans.select("delivery_id").distinct(), "affected-files")
+    unread = measured.withColumn("n_bytes", F.col("line_bytes") - 1).where(F.col("line_bytes") > MAX_RECORD_BYTES + 1)
+    affected = stage(spans.select("delivery_id").union(unread.select("delivery_id")).distinct(), "affected-files")
     spans = stage(_with_sizes(spans, measured.join(affected, "delivery_id", "left_semi")), "sized-spans")
     n_lines = F.col("last_line") - F.col("first_line") + 1
     fits = F.col("n_bytes") + _LINE_BYTES * n_lines <= MAX_RECORD_BYTES
 
     rebuilt = stage(_join_spans(lines.join(affected, "delivery_id"), spans.where(fits)), "joined-lines")
     counted = numbered(rebuilt, ["delivery_id"], ["line_no"], "place").withColumn("record_no", F.col("place") - 1)
-    oversized = spans.where(~fits).withColumn("line_no", F.col("first_line")).join(counted, LINE_KEY)
-    reasons = {
-        "file_path": F.format_string("%d.csv", "delivery_id"),
-        "rule": F.lit("record_too_large"),
-        "value": F.format_string("a quoted field of %d lines in a record of %d bytes", n_lines, "n_bytes"),
-    }
+    of_span = F.format_string("a quoted field of %d lines in a record of %d bytes", n_lines, "n_bytes")
+    reasons = unread.select(*LINE_KEY, F.format_string("a line of %d bytes", "n_bytes").alias("value"))
+    reasons = reasons.union(spans.where(~fits).select("delivery_id", "first_line", of_span))
+    about = {"file_path": F.format_string("%d.csv", "delivery_id"), "rule": F.lit("record_too_large")}
+    oversized = reasons.join(counted, LINE_KEY).withColumns(about).select("delivery_id", "record_no", *about, "value")
     records = lines.join(affected, "delivery_id", "left_anti").union(counted.select("delivery_id", "record_no", "line"))
-    return CsvFolder(_as_records(records), oversized.withColumns(reasons).select("delivery_id", "record_no", *reasons))
+    return CsvFolder(_as_records(records), oversized)
 
 
 def _as_records(records: DataFrame) -> DataFrame:
@@ -78,15 +80,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Beside these stand ``line_bytes``, the ``split`` and the ``bytes_before`` that split.
     """
-    delivery_id = F.regexp_extract("_metadata.file_name", r"\A(0|[1-9][0-9]*)\.csv\z", 1).try_cast("bigint")
-    found = spark.read.text(str(path), lineSep="\n", pathGlobFilter="*.csv").select(
-        delivery_id.alias("delivery_id"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line"),
-        (F.octet_length("value") + 1).alias("line_bytes"),
-    )
-    lines = stage(found.where(F.isnotnull("delivery_id")), "lines")
+    lines = stage(read_lines(spark, path, MAX_RECORD_BYTES), "lines")
 
     def before(amount: Column) -> Column:
         return F.sum(amount).over(Window.partitionBy("delivery_id").orderBy("split")) - amount
