@@ -124,9 +124,12 @@ def plan_downloads(requests: DataFrame, entries: DataFrame) -> DataFrame:
     return named.join(owners, "file_name", "left").select(*RESOURCE_KEY, "delivery_id", "format", name, problem)
 
 
-def without_left_out(entries: DataFrame, downloads: DataFrame) -> DataFrame:
-    """The entries without their links to downloads that have a ``problem``."""
-    left_out = downloads.where(F.isnotnull("problem")).groupBy(*RESOURCE_KEY)
-    left_out = left_out.agg(F.collect_set("format").alias("_lost"))
-    kept = F.filter("distributions", lambda link: ~is_true(F.array_contains("_lost", link["format"])))
-    return entries.join(left_out, RESOURCE_KEY, "left").withColumn("distributions", kept).select(*entries.columns)
+def join_left_out(delivered: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add to each resource the formats that are ``left_out``, because their download has a ``problem``."""
+    failed = downloads.where(F.isnotnull("problem")).groupBy(*RESOURCE_KEY)
+    return delivered.join(failed.agg(F.collect_set("format").alias("left_out")), RESOURCE_KEY, "left")
+
+
+def without_left_out(distributions: Column) -> Column:
+    """The distributions of a row of ``join_left_out`` that lead to a file."""
+    return F.filter(distributions, lambda link: ~is_true(F.array_contains("left_out", link["format"])))
