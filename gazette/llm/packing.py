@@ -25,8 +25,8 @@ from gazette.llm.words import blocks
 # A pool is packed once it holds tokens for this many sequences.
 POOL_SEQUENCES = 2_000
 
-# How much text is tokenized at once. Each time, the remembered words are looked through again.
-ENCODED_BYTES = 3 << 20
+# How much text is tokenized at once.
+ENCODED_BYTES = 1 << 20
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("ids", pa.binary())])

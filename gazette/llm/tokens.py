@@ -2,7 +2,7 @@
 
 import os
 from array import array
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,13 +10,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from gazette.llm.arrays import dictionary_encode, offsets_of, to_binaries
-from gazette.llm.words import split_words, strings
+from gazette.llm.words import byte_lengths, hash_pairs, split_words, strings
 
 # Ids travel as little-endian unsigned 32-bit integers in one binary value.
 ID_TYPE = np.dtype("<u4")
 
 # How many bytes of words and their ids a task remembers. Frequent words turn up early, so the first ones are kept.
-MEMORY_BYTES = 8 << 20
+MEMORY_BYTES = 12 << 20
 
 # A plain word has Latin or Cyrillic letters, and perhaps punctuation after them.
 _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x41, 0x130), *range(0x131, 0x180), *range(0x400, 0x460)])))
@@ -25,6 +25,39 @@ _PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]*)(?P<punctuation>[{_PUNCTUATION}]*)$"
 _SPACING_PROBE = " It's  a\tsmall\r\ntest,\x0bof 12\x0cwords . "
 
 
+class _WordMemory:
+    """Words and their ids, found through a sorted list of hashes. A hash only proposes, and the word is compared.
+
+    That list takes twelve bytes a word and lasts, where a hash table would be built anew for each block of texts.
+    """
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+        # This entry ends every search.
+        self._hashes, self._places = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. The unknown ones are encoded, and remembered while there is room."""
+        hashes, places = _hash_ends(words), np.empty(len(words), np.int32)
+        # Searching in ascending order stays in the processor's cache.
+        order = np.argsort(hashes)
+        places[order] = self._places[np.searchsorted(self._hashes, hashes[order])]
+        is_new = pc.not_equal(self._words.take(places), words)
+        new_words = words.filter(is_new)
+        new_ids = encode(new_words)
+        if sum(part.nbytes for part in (self._words, self._ids, new_words, new_ids)) <= MEMORY_BYTES:
+            self._remember(new_words, new_ids, hashes[np.asarray(is_new)])
+        return pc.replace_with_mask(self._ids.take(places), is_new, new_ids)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        order = np.argsort(hashes)
+        gaps = np.searchsorted(self._hashes, hashes[order])
+        self._hashes = np.insert(self._hashes, gaps, hashes[order])
+        self._places = np.insert(self._places, gaps, len(self._words) + order)
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids = pa.concat_arrays([self._ids, ids])
+
+
 class TextEncoder:
     """Encodes texts without special tokens, with two shortcuts where probing shows that they give the same ids.
 
@@ -40,19 +73,16 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._by_word = self._encodes_apart(_SPACING_PROBE, _SPACING_PROBE.split())
         self._spelling = self._letter_spelling()
-        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text. Null has none."""
         if not self._by_word:
             return _packed(map(self._ids, strings(texts))).to_pylist()
         words, counts = split_words(texts)
-        n_known = len(self._known_words)
-        numbered = dictionary_encode(pa.concat_arrays([self._known_words, words.cast(pa.string())]))
-        ids = pa.concat_arrays([self._known_ids, self._encode_words(numbered.dictionary[n_known:])])
-        if numbered.dictionary.nbytes + ids.nbytes <= MEMORY_BYTES:
-            self._known_words, self._known_ids = numbered.dictionary, ids
-        per_text = pa.LargeListArray.from_arrays(offsets_of(counts), ids.take(numbered.indices[n_known:]))
+        numbered = dictionary_encode(words.cast(pa.string()))
+        ids = self._memory.ids_of(numbered.dictionary, self._encode_words)
+        per_text = pa.LargeListArray.from_arrays(offsets_of(counts), ids.take(numbered.indices))
         return pc.binary_join(per_text, b"").to_pylist()
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
@@ -87,6 +117,16 @@ class TextEncoder:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+def _hash_ends(words: pa.Array) -> np.ndarray:
+    """A hash of each word's length and of up to eight bytes at either end, taken without a loop in Python."""
+    lengths = byte_lengths(words).astype(np.int64)
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words.cast(pa.binary())), b"")[0].as_py()
+    octets = np.ndarray(len(joined) + 9, "<u8", bytes(8) + joined + bytes(8), strides=1)
+    offsets, foreign_bits = offsets_of(lengths), 8 * np.maximum(8 - lengths, 0).astype(np.uint64)
+    heads, tails = octets[offsets[:-1] + 8] << foreign_bits, octets[offsets[1:]] >> foreign_bits
+    return hash_pairs(hash_pairs(lengths, heads), tails)
+
+
 def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
     ids, ends = array("I"), array("q")
     for own in id_lists:

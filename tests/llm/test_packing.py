@@ -14,7 +14,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gazette.llm import jobs, packing
+from gazette.llm import jobs, packing, tokens
 from gazette.llm.packing import assemble_sequences, least_slack, pack_documents
 from gazette.llm.tokens import TextEncoder
 from tests.llm.made_up import prose, table
@@ -50,6 +50,22 @@ def test_remembered_words_give_the_ids_of_the_tokenizer(encoders, texts):
     assert list(map(ids_of, encoder.encode(pa.array(texts, pa.string())))) == expected
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 100, 1 << 20])
+def test_words_with_equal_hashes_keep_their_own_ids_however_few_are_remembered(monkeypatch, memory_bytes):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", memory_bytes)
+    twins = [f"beginning{middle}attheend" for middle in "xyz"]
+    assert len(set(tokens._hash_ends(pa.array(twins)))) == 1
+    memory, encoded = tokens._WordMemory(), []
+
+    def encode(words: pa.Array) -> pa.Array:
+        encoded.extend(words.to_pylist())
+        return words.cast(pa.binary())
+
+    for words in (["a", twins[0]], [], [*twins, "ü", "a"], ["a"], twins[::-1]):
+        assert memory.ids_of(pa.array(words, pa.string()), encode).to_pylist() == [word.encode() for word in words]
+    assert encoded.count("a") == (1 if memory_bytes else 3)
+
+
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 6), max_size=4), st.integers(0, 100))
 def test_no_choice_of_pieces_leaves_less_slack(available, room):
     chosen = least_slack(available.items(), room)
