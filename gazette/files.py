@@ -39,9 +39,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.get_file_info(self._path(name)).type != fs.FileType.NotFound
 
-    def entries(self, below: str = "", recursive: bool = False) -> list[tuple[str, fs.FileInfo]]:
+    def entries(self, below: str = "") -> list[tuple[str, fs.FileInfo]]:
         """The visible files and folders in a subfolder, sorted, each with its name from this folder."""
-        found = self._fs.get_file_info(fs.FileSelector(self._path(below), recursive=recursive))
+        found = self._fs.get_file_info(fs.FileSelector(self._path(below)))
         named = ((info.path.removeprefix(f"{self._root}/"), info) for info in found)
         return sorted((entry for entry in named if "/." not in f"/{entry[0]}"), key=lambda entry: entry[0])
 

@@ -1,8 +1,10 @@
 """Folders of raw documents, read into the shapes of the portal's tables."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,39 +13,42 @@ from gazette.files import Folder
 from gazette.operators.conformance import Checked, PinnedModel
 from gazette.sources.transfers import SHEET_FILE, check_sheet_files
 from gazette.sources.value_models import MODEL_FILE
-from gazette.workspace import stage
+from gazette.workspace import observed, stage
 
 FILES_PER_TASK = 1000
-LISTING = "file_path string, micros bigint"
+LISTING = "file_path string, micros bigint, is_file boolean"
 XML_FILE = r"(?i)\.xml\z"
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, micros)`` for every file below ``path``, with the time of its last change.
 
-    Unlike with Spark's file sources, empty files are included, because they are faults to report. A task lists the
-    top folder, others the folders in it, and then the files are shared out, so no large folder is read by one task.
+    Unlike with Spark's file sources, empty files are included, because they are faults to report. The tree is listed
+    level by level, each level's folders shared among tasks, so a branch with most of the files is no single task's work.
     """
     folder, cores = Folder.at(spark, path), spark.sparkContext.defaultParallelism
     if not folder.exists(""):
         raise FileNotFoundError(path)
 
-    def entries_in(folders: DataFrame, recursive: bool) -> DataFrame:
-        def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for below in (name for batch in batches for name in batch["file_path"].to_pylist()):
-                found = [
-                    {"file_path": name, "micros": (info.mtime_ns or 0) // 1000, "is_file": info.is_file}
-                    for name, info in folder.entries(below, recursive)
-                ]
-                if found:
-                    yield pa.RecordBatch.from_pylist(found)
-
-        return stage(folders.mapInArrow(list_entries, f"{LISTING}, is_file boolean"), "listing")
-
-    top = entries_in(spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), recursive=False)
-    below = entries_in(top.where("NOT is_file").repartition(cores, "file_path"), recursive=True)
-    listed = top.union(below).where("is_file").drop("is_file")
-    return listed.repartition(max(cores, listed.count() // FILES_PER_TASK), "file_path")
+    def list_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for below in (name for batch in batches for name in batch["file_path"].to_pylist()):
+            found = [
+                {"file_path": name, "micros": (info.mtime_ns or 0) // 1000, "is_file": info.is_file}
+                for name, info in folder.entries(below)
+                if info.type in (FileType.File, FileType.Directory)
+            ]
+            if found:
+                yield pa.RecordBatch.from_pylist(found)
+
+    folders, n_folders = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path")), 1
+    levels, n_files = [], 0
+    while n_folders:
+        dealt = folders.repartition(max(min(cores, n_folders), n_folders // FILES_PER_TASK), "file_path")
+        counts = F.count_if("is_file"), F.count_if(~F.col("is_file"))
+        level, n_found, n_folders = observed(stage, dealt.mapInArrow(list_entries, LISTING), "listing", *counts)
+        levels.append(level.where("is_file").drop("is_file"))
+        folders, n_files = level.where("NOT is_file"), n_files + n_found
+    return reduce(DataFrame.union, levels).repartition(max(cores, n_files // FILES_PER_TASK), "file_path")
 
 
 def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
