@@ -24,7 +24,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     """``(file_path, micros)`` for every file below ``path``, with the time of its last change.
 
     Unlike with Spark's file sources, empty files are included, because they are faults to report. The tree is listed
-    level by level, each level's folders shared among tasks, so a branch with most of the files is no single task's work.
+    level by level, each level's folders shared among tasks, so no task has to list a large branch alone.
     """
     folder, cores = Folder.at(spark, path), spark.sparkContext.defaultParallelism
     if not folder.exists(""):
