@@ -80,14 +80,13 @@ def remove_repeated_bytes(docs: DataFrame, threshold: int = 400, bucket_suffixes
     finding = unused_name(docs)
     rows = docs.join(findings.select(F.struct("*").alias(finding)), key == F.col(finding)["key"], "left")
     spans = or_empty(F.col(finding)["spans"])
-    pieces = _between(content, spans)
-    mended = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\N{REPLACEMENT CHARACTER}")))
+    kept_text = F.make_valid_utf8(_without(content, spans, whole_characters=True))
     columns = {
         "n_bytes": F.length(content).cast("long"),
         "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.stop - span.start),
         "removed_spans": spans,
-        "kept_bytes": F.when(F.isnull(finding), content).otherwise(F.array_join(pieces, "").cast("binary")),
-        "text": F.when(F.isnull(finding), F.col("text")).otherwise(F.array_join(mended, "")),
+        "kept_bytes": F.when(F.isnull(finding), content).otherwise(_without(content, spans).cast("binary")),
+        "text": F.when(F.isnull(finding), F.col("text")).otherwise(kept_text),
     }
     return annotate(rows, F.struct(*(value.alias(name) for name, value in columns.items()))).drop(finding)
 
@@ -213,7 +212,26 @@ def _ranges(chosen: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return runs, starts - origins[runs], stops - origins[runs]
 
 
-def _between(content: Column, spans: Column) -> Column:
+def _without(content: Column, spans: Column, whole_characters: bool = False) -> Column:
     """The bytes around the spans. They are typed as strings, which Spark joins in one step without decoding them."""
     starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(content).cast("long"))
-    return F.zip_with(starts, stops, lambda start, stop: F.substring(content, start + 1, stop - start).cast("string"))
+
+    def pieces_of(whole: Column) -> Column:
+        def piece(start: Column, stop: Column) -> Column:
+            if whole_characters:
+                start, stop = _character_border(whole, start, 1), _character_border(whole, stop, -1)
+            return F.substring(whole, start + 1, stop - start).cast("string")
+
+        return F.zip_with(starts, stops, piece)
+
+    # A column that is named inside a lambda is copied for each element. As a lambda's argument, it is copied once.
+    return F.array_join(F.transform(F.array(content), pieces_of)[0], "")
+
+
+def _character_border(content: Column, offset: Column, direction: int) -> Column:
+    """The nearest offset in a direction that is not inside a character. UTF-8 continues one for up to three bytes."""
+    border = offset + 3 * direction
+    for place in (offset + steps * direction for steps in (2, 1, 0)):
+        continues = F.substring(content, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+        border = F.when(continues, border).otherwise(place)
+    return border

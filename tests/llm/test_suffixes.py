@@ -3,7 +3,7 @@
 import hashlib
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import accumulate, compress, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +82,17 @@ def test_a_very_long_text(spark):
     assert spans == [(1, 70, 470), (1, 3_999_500, 4_000_000), (1, 4_000_001, 4_000_401), (2, 0, 500)]
 
 
+def test_a_very_long_text_with_many_spans(spark):
+    dice = random.Random(4)
+    passage = dice.randbytes(200).hex()
+    own = [f"<{dice.randbytes(150).hex()}>" for _ in range(15_000)]
+    cleaned = remove_repeated_bytes(table(spark, [(1, passage.join(own))]))
+    ((spans, kept, text),) = cleaned.select("removed_spans", "kept_bytes", "text").collect()
+    whole, bounds = passage.join(own), [0, *(bound for span in spans for bound in span), None]
+    assert len(spans) == len(own) - 1 and all(passage in whole[start:stop] for start, stop in spans)
+    assert text == kept.decode() == "".join(whole[start:stop] for start, stop in zip(bounds[::2], bounds[1::2]))
+
+
 def test_a_passage_in_many_surroundings_is_dealt_out_again(spark, many_tasks, monkeypatch):
     dice, largest_buckets, sort = random.Random(3), [], suffixes._SuffixSort._sorted
 
@@ -116,6 +127,17 @@ def test_the_text_loses_characters_that_a_cut_went_through(spark):
     ]
 
 
+def test_the_text_keeps_exactly_the_characters_that_lose_no_byte(spark):
+    dice = random.Random(5)
+    docs = [(number, "".join(dice.choices("aéĩ€₭\N{REPLACEMENT CHARACTER}😀😁𝘀", k=25))) for number in range(40)]
+    expected = []
+    for (doc_id, text), result in zip(docs, by_brute_force(docs, 10)):
+        removed = {place for span in result["removed_spans"] for place in range(span["start"], span["stop"])}
+        places = pairwise(accumulate((len(character.encode()) for character in text), initial=0))
+        expected.append((doc_id, "".join(compress(text, (removed.isdisjoint(range(*own)) for own in places)))))
+    assert values_of(remove_repeated_bytes(table(spark, docs), 10), "doc_id", "text") == expected
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_bytes(table(spark, [])).isEmpty()
 
