@@ -18,8 +18,7 @@ from gazette.sinks.versions import write_version
 from gazette.sinks.views import write_view_script
 from gazette.sources.tables import Source, open_tables
 from gazette.sources.transfer_lines import CATALOG, SHEETS, Container, open_transfer
-from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices
-from gazette.sources.xml_documents import Documents, Reading
+from gazette.sources.transfers import SHEET_FILE, load_catalog, load_offices, sheet_documents
 from gazette.workspace import concurrently, output_folder, stage
 
 
@@ -143,7 +142,7 @@ def validate_transfer_files(spark: SparkSession, data_dir: Source, output_dir: s
         return found.select(F.lit("export"), F.lit(name), "*")
 
     sheet_files = tables.sheet_files.where(F.col("file_path").rlike(SHEET_FILE))
-    found = sheet_model.violations(Documents(sheet_files, Reading("file_text", SHEETS.record_paths)))
+    found = sheet_model.violations(sheet_documents(sheet_files)).drop("is_sheet_file")
     found = found.select(F.lit("repository").alias("origin"), "*")
     found = found.union(in_export(SHEETS_FILE, SHEETS, sheet_model))
     return found.union(in_export(CATALOG_FILE, CATALOG, catalog_model)) if entry_count else found

@@ -51,36 +51,36 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, levels).repartition(max(cores, n_files // FILES_PER_TASK), "file_path")
 
 
-def read_files(spark: SparkSession, path: str, wanted: str) -> DataFrame:
-    """``(file_path, file_text)`` for every file. Only those whose path holds ``wanted`` are opened."""
-    folder = Folder.at(spark, path)
+def _with_uris(spark: SparkSession, path: str) -> DataFrame:
+    uri = F.concat(F.lit(f"{Folder.at(spark, path).uri}/"), "file_path")
+    return list_files(spark, path).withColumn("file_uri", uri)
+
+
+def read_sheet_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The editors' tree ``organisation/topic/file`` as ``sheet_files``, with a ``file_uri`` in place of each text."""
+    return _with_uris(spark, path).drop("micros")
+
+
+def read_model_files(spark: SparkSession, path: str, listing: DataFrame | None = None) -> DataFrame:
+    """The files anywhere below ``path``, or those of its ``listing``, as ``model_files``. Only models are opened."""
+    folder, listing = Folder.at(spark, path), list_files(spark, path) if listing is None else listing
 
     def open_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
             content = folder.read_bytes(file["file_path"][0].as_py()) if file["is_wanted"][0].as_py() else None
             yield file.drop_columns("is_wanted").append_column("file_text", pa.array([content], pa.binary()))
 
-    files = list_files(spark, path).select("file_path", F.col("file_path").rlike(wanted).alias("is_wanted"))
+    files = listing.select("file_path", F.col("file_path").rlike(MODEL_FILE).alias("is_wanted"))
     return files.mapInArrow(open_files, "file_path string, file_text binary")
 
 
-def read_sheet_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The editors' tree ``organisation/topic/file``, whose rows serve as ``sheet_files`` and as ``model_files``."""
-    return read_files(spark, path, f"{SHEET_FILE}|{MODEL_FILE}")
-
-
-def read_model_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files anywhere below ``path`` as rows of ``model_files``."""
-    return read_files(spark, path, MODEL_FILE)
-
-
 def check_upload_folder(spark: SparkSession, path: str, model: PinnedModel) -> Checked:
     """Sheet files named ``<delivery_id>.xtf`` or ``.xml`` as rows of ``incoming_sheets``, and their violations.
 
     A file that is damaged or has a false date gives no sheet.
     """
     delivery_id = F.regexp_extract("file_path", r"\A([0-9]+)\.[^.]+\z", 1).try_cast("bigint")
-    files = read_files(spark, path, SHEET_FILE).where(F.isnotnull(delivery_id))
+    files = read_sheet_folder(spark, path).where(F.isnotnull(delivery_id))
     sheets, violations = (rows.withColumn("delivery_id", delivery_id) for rows in check_sheet_files(files, model))
     usable = sheets.where(~F.col("has_false_date")).select(*schemas.column_names(schemas.TABLES["incoming_sheets"]))
     return Checked(stage(usable, "uploaded-sheets"), violations)
@@ -103,11 +103,11 @@ def read_catalog_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def _located(spark: SparkSession, path: str, wanted: str, owner: str) -> DataFrame:
     top_folder = F.regexp_extract("file_path", r"\A([0-9]+)/", 1).try_cast("bigint")
-    files = list_files(spark, path).where(F.col("file_path").rlike(wanted))
+    files = _with_uris(spark, path).where(F.col("file_path").rlike(wanted))
     return files.select(
         F.shiftrightunsigned(F.xxhash64("file_path"), 1).alias("file_id"),
         F.zeroifnull(top_folder).alias(owner),
         F.col("file_path").alias("file_name"),
         F.timestamp_micros("micros").alias("received_at"),
-        F.concat(F.lit(f"{Folder.at(spark, path).uri}/"), "file_path").alias("file_uri"),
+        "file_uri",
     )

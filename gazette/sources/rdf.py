@@ -20,7 +20,7 @@ def read_nodes(files: DataFrame, content: str) -> DataFrame:
     An absent URI is ''. A document without nodes keeps one row, which says whether it was ``well_formed``.
     """
     root = First("*", {"nodes": Each("Catalog|Dataset|Organization", NODE)})
-    documents = read_documents(files, content, root, with_attributes=True)
+    documents = read_documents(files, content, root, pulled="nodes", with_attributes=True)
     nothing = F.lit("")
     uris = {
         name: F.transform(f"{name}.resource", lambda resource: F.coalesce(resource, nothing))

@@ -101,6 +101,24 @@ class Name:
         return nodes.names()
 
 
+def _pulling(root: First, pulled: str | None, reading: Reading) -> Reading:
+    """Take out the elements of one field, and leave in each document's last piece all that the others look at."""
+    record_paths = [f"{root.path}/{root.fields[pulled].path}"] if pulled else []
+    return reading._replace(record_paths=record_paths, kept_paths=_paths_of(root))
+
+
+def _paths_of(field: Field) -> list[str]:
+    match field:
+        case Each(path, dict(fields)) | First(path, dict(fields)):
+            return [path, *(f"{path}/{below}" for inner in fields.values() for below in _paths_of(inner))]
+        case Each(path) | First(path) | Value(path):
+            # A text goes on after each child that interrupts it.
+            return [f"{path}/*"]
+        case Count(path):
+            return [path]
+    return []
+
+
 def gather(forest: Forest, root: First, namespaces: dict[str, str] | None = None) -> dict[str, pa.Array]:
     """Inside a task: ``well_formed``, ``has_root`` and the fields of ``root`` for each document of a forest."""
     found = root.read(Nodes(forest, forest.documents, namespaces))
@@ -116,7 +134,7 @@ def gather_pieces(parsed: Parsed | None, root: First) -> pa.RecordBatch:
 
 def read_in_pieces(documents: Documents, root: First) -> DataFrame:
     """One row per ``Piece`` of each document, with the columns of ``gather_pieces``. No row grows with its file."""
-    reading = documents.reading
+    reading = documents.reading._replace(kept_paths=[root.path])
     schema = StructType([*documents.other_fields, *from_arrow_schema(gather_pieces(None, root).schema)])
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,8 +163,7 @@ def read_documents(
     ``pulled`` names an ``Each`` among the fields into whose elements no other field looks. They are gathered and
     freed while the document is parsed, so only their values are ever held together, and never their tree.
     """
-    record_paths = [f"{root.path}/{root.fields[pulled].path}"] if pulled else []
-    reading = Reading(content, record_paths, allow_doctype=allow_doctype, with_attributes=with_attributes)
+    reading = _pulling(root, pulled, Reading(content, allow_doctype=allow_doctype, with_attributes=with_attributes))
     gathered = from_arrow_schema(pa.record_batch(gather(Forest([]), root, namespaces)).schema)
     schema = StructType([*files.drop(content).schema, *gathered])
 
@@ -176,7 +193,7 @@ def stream_documents(
     A row says as ``<pulled>_before`` how many of them its document gave before it. Only the row that ``is_last`` has
     the other fields, and knows whether the document was well-formed to its end.
     """
-    reading = Reading(uri, [f"{root.path}/{root.fields[pulled].path}"], by_uri=True, allow_doctype=allow_doctype)
+    reading = _pulling(root, pulled, Reading(uri, by_uri=True, allow_doctype=allow_doctype))
     gathered = from_arrow_schema(pa.record_batch(gather(Forest([]), root, namespaces)).schema)
     place = StructType.fromDDL(f"{pulled}_before int, is_last boolean")
     schema = StructType([*files.drop(uri).schema, *gathered, *place])

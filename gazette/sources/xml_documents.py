@@ -28,7 +28,8 @@ class Parsed(NamedTuple):
 class Reading(NamedTuple):
     """How documents are read. Column ``content`` has their text or bytes or, ``by_uri``, where they are stored.
 
-    A stored document is streamed and never becomes a row. Large documents are cut at the ``record_paths``.
+    A stored document is streamed and never becomes a row. Large documents are cut at the ``record_paths``, and what
+    else lies along the ``kept_paths`` is sure to be in their last piece. A null gives no well-formed document.
     """
 
     content: str
@@ -36,6 +37,7 @@ class Reading(NamedTuple):
     by_uri: bool = False
     allow_doctype: bool = True
     with_attributes: bool = False
+    kept_paths: Sequence[str] = ()
 
     def parse(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Parsed]:
         """Inside a task: the pieces of all documents in order, about ``BATCH_BYTES`` of XML at a time."""
@@ -73,11 +75,11 @@ class Reading(NamedTuple):
             content = value.as_py() or b""
             # Only the unguarded parser runs without calls into Python. Wide encodings show in their zero bytes.
             guarded = not self.allow_doctype and (self.by_uri or b"<!DOCTYPE" in content or b"\0" in content)
-            for piece in pull(chunks(content), self.record_paths, encoding, guarded):
+            for piece in pull(chunks(content), self.record_paths, encoding, guarded, self.kept_paths):
                 yield n_bytes, row, piece
 
     def _open(self, content: bytes) -> pa.NativeFile:
-        if not self.by_uri:
+        if not (self.by_uri and content):
             return pa.BufferReader(content)
         folder, name = posixpath.split(content.decode())
         return Folder(folder).open(name)

@@ -34,6 +34,7 @@ def read_element_rows(documents: Documents, root: First | None = None) -> DataFr
     """
     reading, schema = documents.reading, StructType([*documents.other_fields, *StructType.fromDDL(ELEMENT)])
     if root:
+        reading = reading._replace(kept_paths=[root.path])
         schema.add("gathered", from_arrow_schema(gather_pieces(None, root).schema))
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,11 +3,15 @@
 XML can be parsed only from its start, so one document is one task's work. But that task need not hold it: the
 elements at the record paths are taken out of the growing tree after each chunk. Each becomes a small document of its
 own by borrowing the tags that enclose it. Memory is then bounded by a chunk and a record, whatever the file's size.
+
+That must also hold for the wrappers around records, and for a file with quite another layout, in which no record is
+found. So beyond the first chunk, such elements are given up as well, as strays, unless the reader keeps their paths.
+A stray that lies within one chunk goes whole, with any records in it. A longer one gives up its children first.
 """
 
 import re
 import xml.etree.ElementTree as ET
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count
 from typing import NamedTuple
@@ -15,20 +19,23 @@ from typing import NamedTuple
 # How much is parsed before records are taken out. A document of up to this size stays whole.
 CHUNK_BYTES = 256 << 10
 
+# An element at this depth is given up whole, so that no piece borrows more tags.
+DEEPEST_STRAY = 16
+
 # A DOCTYPE can stand only before the root, so a document that starts like this needs no slow guard against one.
 _ROOT_AT_ONCE = re.compile(rb"(?:\xef\xbb\xbf)?(?:<\?xml[^>]*\?>)?\s*<[A-Za-z_]")
 
 
 class Taken(NamedTuple):
-    """The tag of the one empty element that stays behind for all records of a name."""
+    """The tag of the empty element that stays behind for all pieces of a name, and wherever text follows one."""
 
     name: str
 
 
 class Piece(NamedTuple):
-    """A record within its borrowed tags, or what is left of the document. That comes last and has the number 0.
+    """A record or stray within its borrowed tags, or the rest of the document. That comes last and has the number 0.
 
-    Records are numbered in the order of their start tags, and ``owner_no`` is that of the record around this one.
+    Pieces are numbered in the order of their start tags, and ``owner_no`` is that of the record around this one.
     ``occurrence`` counts equally named siblings, and ``identifier`` is the last one read in an enclosing element.
     If the document turns out not to be well-formed, its last piece has no ``root``.
     """
@@ -47,25 +54,33 @@ def local_name(tag: object) -> str:
 
 
 def pull(
-    chunks: Iterable[bytes], record_paths: Sequence[str], encoding: str | None = None, refuse_doctype: bool = False
+    chunks: Iterable[bytes],
+    record_paths: Sequence[str],
+    encoding: str | None = None,
+    refuse_doctype: bool = False,
+    kept_paths: Sequence[str] = (),
 ) -> Iterator[Piece]:
-    """The pieces of one document. Paths go by local names and may lie within each other. Nothing is fetched."""
+    """The pieces of one document. Paths go by local names and may lie within each other. Nothing is fetched.
+
+    No element along the ``kept_paths`` becomes a stray. Without ``record_paths``, the document stays whole.
+    """
     chunks = iter(chunks)
     start = next(chunks, b"")
     is_guarded = refuse_doctype and not _ROOT_AT_ONCE.match(start)
     builder = (_DoctypeRefusing if is_guarded else ET.TreeBuilder)(insert_pis=True)
     parser, numbers, n_chunks = ET.XMLParser(target=builder, encoding=encoding), count(1), 0
-    document = _Branch(builder.start("", {}), [path.split("/") for path in record_paths], [], 0, None)
+    document = _Branch([builder.start("", {})], _Ways(_steps(record_paths), _steps(kept_paths)), 0, 0, None)
     try:
         for n_chunks, chunk in enumerate(chain([start], chunks), 1):
-            yield from document.take_records(numbers, is_closed=False)
+            if record_paths:
+                yield from document.take_pieces(numbers, is_closed=False, is_late=n_chunks > 2)
             parser.feed(chunk)
         parser.close()
     except (ET.ParseError, ValueError, LookupError):
         yield Piece(None)
         return
-    if n_chunks > 1:
-        yield from document.take_records(numbers, is_closed=True)
+    if record_paths and n_chunks > 1:
+        yield from document.take_pieces(numbers, is_closed=True, is_late=True)
     yield Piece(next(child for child in document.element if local_name(child.tag)))
 
 
@@ -74,48 +89,72 @@ class _DoctypeRefusing(ET.TreeBuilder):
         raise ET.ParseError("DOCTYPE is not allowed")
 
 
+class _Ways(NamedTuple):
+    """The remaining steps of the record paths and of the kept paths that lead through an element."""
+
+    to_records: list[list[str]]
+    to_kept: list[list[str]]
+
+
+def _steps(paths: Sequence[str]) -> list[list[str]]:
+    return [[step.rpartition(":")[2] for step in path.split("/")] for path in paths]
+
+
+def _through(name: str, ways: list[list[str]]) -> list[list[str]]:
+    return [way[1:] for way in ways if name and way and (way[0] == "*" or name in way[0].split("|"))]
+
+
 class _Branch:
-    """An element on the way to records, and how far its children have been looked at.
+    """An element that may have to give up children, and how far these have been looked at.
 
     The parser builds the tree without calling into Python. That a child is closed shows in its having a next sibling.
     """
 
-    def __init__(
-        self, element: ET.Element, ways: list[list[str]], line: list[ET.Element], owner_no: int, identifier: str | None
-    ):
-        self.element, self.owner_no = element, owner_no
-        self._ways, self._line, self._identifier = ways, line, identifier
-        self._place, self._child, self._taken = 0, None, Counter()
-
-    def take_records(self, numbers: Iterator[int], is_closed: bool) -> Iterator[Piece]:
-        while any(self._ways) and self._place < len(self.element):
-            self._child = self._child or self._enter(self.element[self._place], numbers)
+    def __init__(self, line: list[ET.Element], ways: _Ways, piece_no: int, owner_no: int, identifier: str | None):
+        self.element, self.piece_no, self.owner_no, self.identifier = line[-1], piece_no, owner_no, identifier
+        is_stray = piece_no not in (0, owner_no)
+        self._line, self._ways, self._is_walked = line, ways, any(ways.to_records) and not is_stray
+        self._place, self._child, self._seen, self._taken = 0, None, defaultdict(int), set()
+
+    def take_pieces(self, numbers: Iterator[int], is_closed: bool, is_late: bool) -> Iterator[Piece]:
+        """Give up what has been closed since the last call. New elements are late unless the first chunk began them."""
+        if not is_closed and len(self._line) <= DEEPEST_STRAY:
+            self._is_walked = any(self._ways.to_records) or not self.owner_no
+        while self._is_walked and self._place < len(self.element):
+            self._child = self._child or self._enter(self.element[self._place], numbers, is_late)
             child_is_closed = is_closed or self._place + 1 < len(self.element)
-            yield from self._child.take_records(numbers, child_is_closed)
+            yield from self._child.take_pieces(numbers, child_is_closed, is_late)
             if not child_is_closed:
                 return
             child, self._child = self._child, None
-            if child.owner_no != self.owner_no:
-                yield self._take(child)
-                continue
+            self._seen[child.element.tag] += 1
             if local_name(child.element.tag) == "identifier":
-                self._identifier = child.element.text
-            self._place += 1
-
-    def _enter(self, element: ET.Element, numbers: Iterator[int]) -> "_Branch":
-        name = local_name(element.tag)
-        ways = [way[1:] for way in self._ways if name and way and (way[0] == "*" or name in way[0].split("|"))]
-        owner_no = next(numbers) if [] in ways else self.owner_no
-        return _Branch(element, ways, [*self._line, element], owner_no, self._identifier)
-
-    def _take(self, record: "_Branch") -> Piece:
-        root, tag = record.element, record.element.tag
-        self._taken[tag] += 1
+                self.identifier = child.element.text
+            if child.piece_no:
+                yield self._take(child)
+            else:
+                self._place += 1
+
+    def _enter(self, element: ET.Element, numbers: Iterator[int], is_late: bool) -> "_Branch":
+        name, line = local_name(element.tag), [*self._line, element]
+        if [] in (to_records := _through(name, self._ways.to_records)):
+            record_no = next(numbers)
+            return _Branch(line, _Ways(to_records, []), record_no, record_no, self.identifier)
+        ways, is_root = _Ways(to_records, _through(name, self._ways.to_kept)), len(self._line) == 1
+        is_field = self.owner_no and not to_records
+        is_stray = is_late and name and not (is_root or is_field or ways.to_kept)
+        return _Branch(line, ways, next(numbers) if is_stray else 0, self.owner_no, self.identifier)
+
+    def _take(self, child: "_Branch") -> Piece:
+        root, tag, borrowed = child.element, child.element.tag, self._line[1:]
+        text_after = root.tail if root.tail and not root.tail.isspace() else None
         del self.element[self._place]
-        if self._taken[tag] == 1:
+        if text_after or tag not in self._taken:
+            self._taken.add(tag)
             self.element.insert(self._place, ET.Element(Taken(local_name(tag))))
+            self.element[self._place].tail = text_after
             self._place += 1
-        for enclosing in reversed(self._line):
+        for enclosing in reversed(borrowed):
             inner, root = root, ET.Element(enclosing.tag, enclosing.attrib)
             root.append(inner)
-        return Piece(root, record.owner_no, self.owner_no, len(self._line), self._taken[tag], self._identifier)
+        return Piece(root, child.piece_no, self.owner_no, len(borrowed), self._seen[tag], child.identifier)

@@ -55,10 +55,11 @@ def test_memory_is_bounded_by_a_batch_and_not_by_the_file(tmp_path, monkeypatch)
     build.write_file(tmp_path / "large.xtf", large_catalog(12_000, "x" * 5_000))
     located = pa.record_batch({"uri": [f"file:{tmp_path}/large.xtf"]})
     tracemalloc.start()
-    n_pieces = sum(len(parsed.places) for parsed in Reading("uri", CATALOG.record_paths, by_uri=True).parse([located]))
+    forests = (parsed.forest for parsed in Reading("uri", CATALOG.record_paths, by_uri=True).parse([located]))
+    names = Counter(xml_pull.local_name(forest.tags[number]) for forest in forests for number in forest.tag_numbers)
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert n_pieces == 12_002 and 8 * peak < (tmp_path / "large.xtf").stat().st_size
+    assert names["keywords"] == 12_000 and 8 * peak < (tmp_path / "large.xtf").stat().st_size
 
 
 def test_a_large_catalog_is_loaded_and_checked_in_one_parse_and_refused_whole_if_cut(spark, tmp_path):
