@@ -3,6 +3,11 @@
 Results never depend on these settings, so every job also runs in a session made elsewhere.
 """
 
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
 from pyspark.sql import SparkSession
 
 # One topic or delivery can dominate a join; splitting it is worth an extra shuffle.
@@ -30,7 +35,48 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@dataclass
+class _Scope:
+    """How many ``scoped_settings`` blocks of a session are open, and what has been set since the first began."""
+
+    n_open: int = 0
+    settings: dict[str, str] = field(default_factory=dict)
+
+
+_scopes: dict[SparkSession, _Scope] = {}
+_scopes_lock = threading.Lock()
+
+
+def prefer(spark: SparkSession, key: str, value: str) -> None:
+    """Give a setting this value, unless the session's owner has chosen one.
+
+    The DataFrame that a job returns runs later and needs the setting then. So it lasts until the enclosing
+    ``scoped_settings`` block ends, or without one for the rest of the session.
+    """
+    with _scopes_lock:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            if spark in _scopes:
+                _scopes[spark].settings[key] = value
+
+
+@contextmanager
+def scoped_settings(spark: SparkSession) -> Iterator[None]:
+    """Take back what jobs ``prefer`` in this block. Of blocks that nest or run side by side, the last one does."""
+    with _scopes_lock:
+        scope = _scopes.setdefault(spark, _Scope())
+        scope.n_open += 1
+    try:
+        yield
+    finally:
+        with _scopes_lock:
+            scope.n_open -= 1
+            if not scope.n_open:
+                for key, value in _scopes.pop(spark).settings.items():
+                    if spark.conf.get(key, None) == value:
+                        spark.conf.unset(key)
+
+
 def split_hot_keys(spark: SparkSession) -> None:
     """Let any session divide the hot keys of joins among tasks, unless its owner has decided otherwise."""
-    if spark.conf.get(SPLIT_HOT_KEYS, None) is None:
-        spark.conf.set(SPLIT_HOT_KEYS, "true")
+    prefer(spark, SPLIT_HOT_KEYS, "true")

@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from gazette.files import Folder
+from gazette.session import scoped_settings
 
 logger = logging.getLogger(__name__)
 
@@ -70,11 +71,11 @@ def observed(write: Callable[[DataFrame, str], DataFrame], rows: DataFrame, name
 
 @contextmanager
 def temporary_staging(spark: SparkSession) -> Iterator[None]:
-    """Stage into a new folder that is removed when the block ends.
+    """Stage into a new folder that is removed when the block ends, as are the session settings that jobs made in it.
 
     The DataFrame that a job returns may still read staged tables, so use it inside the block.
     """
-    with Folder.at(spark, shared_folder(spark)).temporary_subfolder() as folder:
+    with scoped_settings(spark), Folder.at(spark, shared_folder(spark)).temporary_subfolder() as folder:
         outer = _staging_folder.set(folder)
         try:
             yield
