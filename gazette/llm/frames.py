@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gazette.files import Folder
+from gazette.session import prefer
 from gazette.workspace import shared_folder, stage, store
 
 # Below this much stored input, a task of its own is not worth starting.
@@ -34,7 +35,7 @@ class _ShufflesReleased:
     @contextmanager
     def __call__(self, spark: SparkSession) -> Iterator[None]:
         with self._lock:
-            self._before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+            self._before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP, None))
             self._writes[spark] += 1
             spark.conf.set(_SHUFFLE_CLEANUP, "true")
         try:
@@ -43,7 +44,13 @@ class _ShufflesReleased:
             with self._lock:
                 self._writes -= Counter([spark])
                 if spark not in self._writes:
-                    spark.conf.set(_SHUFFLE_CLEANUP, self._before.pop(spark))
+                    self._restore(spark)
+
+    def _restore(self, spark: SparkSession) -> None:
+        if (before := self._before.pop(spark)) is None:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 _shuffles_released = _ShufflesReleased()
@@ -80,8 +87,7 @@ def right_sized(rows: DataFrame, key: str) -> DataFrame:
     Rows then reach Python in small batches, unless the session's owner has set their size. With Spark's
     default, a batch of whole texts takes far more memory on both sides than the work on it.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "2m")
+    prefer(rows.sparkSession, _BATCH_BYTES, "2m")
     stored_bytes = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
     worthwhile = max(1, stored_bytes // LEAST_TASK_BYTES)
     wanted = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
