@@ -40,3 +40,18 @@ def test_revalidation_shuffles_a_file_only_once_if_its_model_stays(spark, tmp_pa
     rows, shuffled = with_shuffled_bytes(spark, JOBS["revalidate_delivered_data"], data)
     assert rows == [("D", "x.a", "", 1, "bare", 3, 1, 1, 2, False)]
     assert 0 < shuffled < 1.5 * FILE_BYTES
+
+
+def test_a_replay_shuffles_a_file_only_in_the_pass_that_judges_it(spark, tmp_path):
+    sheet, repeating = build.sheet("x.a", model="keyed"), ["id;name", "1;a", "1;b"]
+    data = build.write_tables(
+        tmp_path,
+        datasheets=[sheet],
+        deliveries=[build.delivery(1, "x.a", metadata_file="meta.xtf"), *(build.delivery(n, "x.a") for n in (2, 3))],
+        incoming_sheets=[sheet | {"delivery_id": number} for number in (1, 2, 3)],
+        csv_records=[*bulky_records(1), *bulky_records(2), *build.records(3, *repeating)],
+        value_models=[KEYED],
+    )
+    rows, shuffled = with_shuffled_bytes(spark, JOBS["replay_delivery_history"], data)
+    assert rows == [(1, "x.a", 1, "accepted", 1), (2, "x.a", 2, "accepted", 1), (3, "x.a", 3, "records", 1)]
+    assert 0 < shuffled < 2.5 * FILE_BYTES
