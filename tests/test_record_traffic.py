@@ -55,3 +55,21 @@ def test_a_replay_shuffles_a_file_only_in_the_pass_that_judges_it(spark, tmp_pat
     rows, shuffled = with_shuffled_bytes(spark, JOBS["replay_delivery_history"], data)
     assert rows == [(1, "x.a", 1, "accepted", 1), (2, "x.a", 2, "accepted", 1), (3, "x.a", 3, "records", 1)]
     assert 0 < shuffled < 2.5 * FILE_BYTES
+
+
+def test_the_quarantine_shuffles_good_records_only_to_check_them(spark, tmp_path):
+    data = build.write_tables(
+        tmp_path,
+        datasheets=[build.sheet("x.a", model="keyed")],
+        deliveries=[build.delivery(number, "x.a") for number in (1, 2, 3)],
+        csv_records=[
+            *bulky_records(1, "x;a"),
+            *build.records(2, "id;name", "1;a", "1;b"),
+            *build.records(3, "other", "c"),
+            *build.records(4, "id;name", "of no delivery"),
+        ],
+        value_models=[KEYED],
+    )
+    rows, shuffled = with_shuffled_bytes(spark, JOBS["quarantine_bad_records"], data)
+    assert rows == [(1, 1_001, "type", "x;a"), (2, 2, "repeated_key", "1;b"), (3, 1, "header", "c")]
+    assert 0 < shuffled < 1.5 * FILE_BYTES
