@@ -57,6 +57,36 @@ def test_a_replay_shuffles_a_file_only_in_the_pass_that_judges_it(spark, tmp_pat
     assert 0 < shuffled < 2.5 * FILE_BYTES
 
 
+def test_a_replay_shuffles_no_file_if_the_layouts_fit_a_few_broadcasts(spark, tmp_path, monkeypatch):
+    # Room for the layout of one file, but not of two.
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 800)
+    sheet = build.sheet("x.a", model="keyed")
+    data = build.write_tables(
+        tmp_path,
+        datasheets=[sheet],
+        deliveries=[build.delivery(number, "x.a") for number in (1, 2, 3)],
+        incoming_sheets=[sheet | {"delivery_id": number} for number in (1, 2, 3)],
+        csv_records=[*bulky_records(1), *bulky_records(2, "7;again"), *bulky_records(3, "one field")],
+        value_models=[KEYED],
+    )
+    rows, shuffled = with_shuffled_bytes(spark, JOBS["replay_delivery_history"], data)
+    assert rows == [(1, "x.a", 1, "accepted", None), (2, "x.a", 2, "records", None), (3, "x.a", 3, "records", None)]
+    assert 0 < shuffled < 0.1 * FILE_BYTES
+
+
+def test_when_the_portions_run_out_only_the_smallest_files_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MOST_PORTIONS", 3)
+    numbers = [*range(20), 3, None]
+    table = spark.createDataFrame(list(zip(numbers, range(22))), "delivery_id long, place long")
+    lengths = "explode(sequence(1, if(id IN (5, 15), 500, 2))) AS record_no"
+    records = spark.range(1, 25).selectExpr("id AS delivery_id", lengths)
+    portions = skew.DeliveryLookup(table, broadcast_bytes=32).portions(records)
+    assert [portion.size for portion in portions] == [32, 32, 18 * 32]
+    assert sorted(values_of(portion.table, "delivery_id") for portion in portions[:2]) == [[(5,)], [(15,)]]
+    joined = [row for portion in portions for row in values_of(portion.join(records))]
+    assert sorted(joined) == values_of(records.join(table, "delivery_id"))
+
+
 def test_the_quarantine_shuffles_good_records_only_to_check_them(spark, tmp_path):
     data = build.write_tables(
         tmp_path,
